@@ -2,24 +2,31 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.learning.training import fit_model, training_set
+from tallyloom.learning.training import training_set
 
 
-def k_means(examples: DataFrame, k: int, seed: int = 101, tolerance: float = 2e-3) -> tuple[DataFrame, list[list[float]]]:
-    """The examples with their ``cluster_no`` and ``distance`` to its centre, and the centres.
+def fit_centres(examples: DataFrame, k: int, seed: int = 101, **settings) -> list[list[float]]:
+    """Up to ``k`` centres; ``settings`` are MLlib's. By default it stops once no centre moves further than 0.002."""
+    with training_set(examples.select("id", "features")) as (rows, count):
+        first, last = rows.agg(F.min("features"), F.max("features")).first()
+        # MLlib needs two different points.
+        if first == last:
+            return [first] if count else []
+        learner = KMeans(k=k, seed=seed, **{"tol": 2e-3, "maxIter": 300, **settings})
+        model = learner.fit(rows.select(array_to_vector("features").alias("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
 
-    Iteration stops once no centre moves further than ``tolerance``.
-    """
-    points = examples.withColumn("vector", array_to_vector("features"))
-    with training_set(points.select("id", "vector")) as (rows, count):
-        if not count:
-            return examples.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), []
-        learner = KMeans(featuresCol="vector", predictionCol="cluster_no", k=k, seed=seed, tol=tolerance, maxIter=300)
-        model = fit_model(learner, rows)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    offsets = F.zip_with("features", F.get(F.lit(centres), "cluster_no"), lambda value, centre: value - centre)
-    distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset))
-    return model.transform(points).drop("vector").withColumn("distance", distance), centres
+
+def with_clusters(examples: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the ``cluster_no`` of the nearest centre and the ``distance`` to it."""
+
+    def candidate(centre: Column, number: Column) -> Column:
+        offsets = F.zip_with("features", centre, lambda value, middle: value - middle)
+        squared = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
+        return F.struct(F.sqrt(squared).alias("distance"), number.alias("cluster_no"))
+
+    nearest = F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), candidate))
+    return examples.select("*", F.inline(F.array(nearest))).select(*examples.columns, "cluster_no", "distance")

@@ -12,16 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import uniform_hash
 from tallyloom.learning.arrays import squared_distances, to_matrix
+from tallyloom.learning.clustering import fit_centres
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import top_k_per_group
-from tallyloom.workspace import cached, literal_table, materialize, side_by_side, spread
+from tallyloom.workspace import literal_table, materialize, side_by_side, spread
 
 ROWS_PER_CELL = 1_500
 
@@ -99,8 +98,7 @@ def _centres(train: DataFrame, count: int, rows_per_cell: int) -> np.ndarray:
     """Cell centres from a few k-means steps on a sample. They decide only how fast the search is."""
     cells = min(MAX_CELLS, max(2, math.ceil(count / rows_per_cell)))
     sample = train.filter(uniform_hash(0, "id") < _SAMPLED_PER_CELL * cells / count)
-    with cached(sample.select(array_to_vector("features").alias("features"))) as rows:
-        return np.array(KMeans(k=cells, initMode="random", maxIter=3, seed=0).fit(rows).clusterCenters())
+    return np.array(fit_centres(sample, cells, initMode="random", maxIter=3))
 
 
 def _point_type(centres: Broadcast) -> np.dtype:

@@ -12,6 +12,8 @@ from tallyloom.functions.html import element_bodies, inner_text
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 _EXACT_XML = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_bad"}
+_AROUND_ROOT = r"(?:[\s﻿]|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
+_XML_DOCUMENT = rf"(?s)\A(?:{_AROUND_ROOT}<([^\s/>]++)(?:[^>]*/(>)|(.*)</\1\s*>){_AROUND_ROOT}|.*)\z"
 
 
 def with_json(frame: DataFrame, text: ColumnOrName, data_type: str, name: str) -> DataFrame:
@@ -34,18 +36,14 @@ def may_mention(json_text: ColumnOrName, word: str) -> Column:
 
 
 def with_xml(frame: DataFrame, text: ColumnOrName, children: str, name: str) -> DataFrame:
-    """Add column ``name``: the root element's ``children`` (a DDL field list), or null if the XML is malformed."""
-    parsed = F.from_xml(text, f"{children}, _bad string", _EXACT_XML)
-    document = F.col(name)
-    well_formed = document["_bad"].isNull() & _ends_with_its_root(text)
-    opened = frame.withColumn(name, F.explode(F.array(parsed)))
-    return opened.withColumn(name, F.when(well_formed, document.dropFields("_bad")))
-
-
-def _ends_with_its_root(xml: ColumnOrName) -> Column:
-    """``from_xml`` ignores whatever follows the root element, where only comments and instructions are allowed."""
-    elements = F.regexp_replace(xml, r"(?s)<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>", "")
-    return elements.rlike(r"(?s)\A\s*<([^\s/>]++)(?:[^>]*/>|.*</\1\s*>)\s*\z")
+    """Add column ``name``: the root element's ``children`` (a DDL field list), or null if the XML is malformed.
+
+    ``from_xml`` alone ignores whatever follows the root. Renaming the document's first and last tag makes it read to
+    the end; text without such a pair of tags turns into something that it rejects.
+    """
+    renamed = F.regexp_replace(text, _XML_DOCUMENT, "<_root$2$3</_root>")
+    opened = frame.withColumn(name, F.explode(F.array(F.from_xml(renamed, f"{children}, _bad string", _EXACT_XML))))
+    return opened.withColumn(name, F.when(F.col(name)["_bad"].isNull(), F.col(name).dropFields("_bad")))
 
 
 def html_rows(pages: DataFrame, markup: str) -> DataFrame:

@@ -32,11 +32,11 @@ def transpose(frame: DataFrame, key: str, columns: Mapping[object, str], data_ty
     """
     measures = [name for name in frame.columns if name != key]
     packed = frame.select(key, F.array(*(F.col(name).cast(data_type) for name in measures)).alias("_values"))
-    wide = packed.agg(
-        *(F.max(F.when(F.col(key) == value, F.col("_values"))).alias(name) for value, name in columns.items())
-    )
+    by_key = F.map_from_entries(F.collect_list(F.struct(key, "_values"))).alias("_by_key")
+    wide = packed.filter(F.col(key).isin(list(columns))).agg(by_key)
     rows = wide.select("*", F.posexplode(F.lit(measures)).alias("_index", "measure"))
-    return rows.select("measure", *(F.get(name, "_index").alias(name) for name in columns.values()))
+    rows = rows.withColumn("_cells", F.transform_values("_by_key", lambda _, values: F.get(values, "_index")))
+    return rows.select("measure", *(F.col("_cells")[F.lit(value)].alias(name) for value, name in columns.items()))
 
 
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

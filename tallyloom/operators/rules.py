@@ -30,12 +30,13 @@ def apply_to_values(frame: DataFrame, column: str, rule: Rule, name: str) -> Dat
 
 def apply_to_rows(frame: DataFrame, rule: Rule) -> DataFrame:
     """Widen each row by the fields of the struct that the rule returns for it."""
-    return frame.select("*", F.inline(F.array(rule(F.struct("*")))))
+    return frame.withColumn("_added", rule(F.struct("*"))).select(*frame.columns, "_added.*")
 
 
 def expand_rows(frame: DataFrame, rule: Rule) -> DataFrame:
     """Replace each row by the array of structs, possibly empty or null, that the rule returns for it."""
-    return frame.select(F.inline(rule(F.struct("*"))))
+    # In a projection of its own the rule gets its unused columns pruned; the coalesce keeps it from being run twice.
+    return frame.select(rule(F.struct("*")).alias("_rows")).select(F.inline(F.coalesce("_rows", F.array())))
 
 
 @dataclass(frozen=True)

@@ -125,7 +125,7 @@ def scan_pair_upload(
     scans = materialize(scanned_pairs(read_table(spark, data_dir, "event_archive")))
     recorded = scans
     if path_exists(spark, ledger):
-        recorded = stack([scans, read_csv(spark, ledger, PAIR_LEDGER_SCHEMA).toDF(*scans.columns)])
+        recorded = stack([scans, read_csv(spark, ledger, PAIR_LEDGER_SCHEMA).toDF(*scans.columns).fillna("")])
     users = read_table(spark, data_dir, "user_profiles").select("login_id").dropna()
     unpaired = materialize(PagedValues(scans.select("facility_code")).missing_for(users, recorded))
     batches = unpaired.select(

@@ -209,10 +209,11 @@ def approximate_neighbours(spark: SparkSession, data_dir: str, *, k: int = 23, r
 @job
 def kmeans_segments(spark: SparkSession, data_dir: str, *, k: int = 4, output_dir: str | None = None) -> DataFrame:
     """Cluster the members by their signals, and count how the clusters overlap with the known segments."""
-    clustered, centres = clustering.k_means(_examples(_with_signals(_members(spark, data_dir)), SIGNALS, "true_segment"), k)
+    examples = _examples(_with_signals(_members(spark, data_dir)), SIGNALS, "true_segment")
+    centres = clustering.fit_centres(examples, k)
+    clustered = clustering.with_clusters(examples, centres).drop("features")
     report = Report(spark, output_dir)
-    clustered = clustered.drop("features").withColumnsRenamed({"id": "shopper_id", "label": "true_segment"})
-    clustered = report.publish("clusters", clustered)
+    clustered = report.publish("clusters", clustered.withColumnsRenamed({"id": "shopper_id", "label": "true_segment"}))
     report.publish_all(
         {
             "centres": literal_table(spark, enumerate(centres), "cluster_no int, centre array<double>"),

@@ -66,7 +66,7 @@ def predict_from_items(train: DataFrame, wanted: DataFrame, tile_size: int = TIL
     per_user = cells.groupBy("user_id").agg(F.sum("rating").alias("user_total"), F.sum("weight").alias("units"))
     per_item = lookup(cells, per_user, "user_id").groupBy("item_id")
     per_item = per_item.agg(F.sum(F.col("weight") * F.col("units")).alias("cosines"))
-    sums = _with_products(wanted, cells, cells, tile_size)
+    sums = _with_products(wanted, cells.withColumn("weight", F.col("rating")), cells, tile_size)
     sums = lookup(lookup(sums, per_user, "user_id", "left"), per_item, "item_id", "left")
     # An item without training ratings resembles only itself.
     sums = sums.fillna({"cosines": 1.0, "product": 0.0, "user_total": 0.0})

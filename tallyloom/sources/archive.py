@@ -23,8 +23,8 @@ def _read_days(
     spark: SparkSession, file_format: str, schema: str, root: str, parents: str, days: DayRange | None
 ) -> DataFrame | None:
     """Read the day folders under ``root/parents``; with ``days``, the others are not even listed."""
-    pattern = root if days is None else f"{root}/{parents}archive_day={{{','.join(map(str, days))}}}"
-    folders = matching_paths(spark, pattern)
+    wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
+    folders = matching_paths(spark, f"{root}/{parents}archive_day={wanted}")
     return spark.read.format(file_format).schema(schema).option("basePath", root).load(folders) if folders else None
 
 

@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom import plans
 from tallyloom.sources.tables import SCHEMAS
 
+SQL_FOLDER = Path(plans.__file__).parent / "sql"
+
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -83,3 +87,19 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for actual_row, expected_row in zip(actual, expected):
         assert _same(actual_row, expected_row, tolerance), f"{actual_row} != {expected_row}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def library_sql(name: str) -> str:
+    return (SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def archive_lines(lines: Iterable[str], day: int = 1, name: str = "a.gz") -> list[dict]:
+    """The rows of one archived file of February 2019."""
+    file = {"object_key": f"{day}/{name}", "archive_day": date(2019, 2, day), "topic": "event-prod"}
+    return [{**file, "line_no": number, "raw_line": line} for number, line in enumerate(lines, 1)]
