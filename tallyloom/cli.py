@@ -7,6 +7,8 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import UnionType
+from typing import Union, get_args, get_origin
 
 from tallyloom import plans
 from tallyloom.session import build_session
@@ -20,11 +22,11 @@ def all_jobs() -> dict[str, Callable]:
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Text stays text; numbers, lists and mappings are written as JSON. Functions can only be passed from Python."""
-    annotation = str(parameter.annotation)
-    if "Callable" in annotation:
+    is_union = get_origin(parameter.annotation) in (Union, UnionType)
+    accepted = get_args(parameter.annotation) if is_union else (parameter.annotation,)
+    if Callable in map(get_origin, accepted):
         return
-    is_text = parameter.annotation is str or "str" in annotation.split(" | ")
-    read = str if is_text else json.loads
+    read = str if str in accepted else json.loads
     if parameter.kind is parameter.KEYWORD_ONLY:
         default = None if parameter.default is None else f"default: {json.dumps(parameter.default, ensure_ascii=False)}"
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", type=read, help=default)
@@ -37,7 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in all_jobs().items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")

@@ -3,6 +3,7 @@
 import math
 import operator
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
-POINTS_PER_UNIT = 100
+POINT_VALUE = Decimal("0.01")
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -51,7 +52,7 @@ def money(amount: ColumnOrName) -> Column:
 
 def points_value(points: ColumnOrName) -> Column:
     """What a signed number of points is worth, as an exact, unsigned amount of money."""
-    return (F.abs(as_column(points).cast("decimal(20,0)")) / POINTS_PER_UNIT).cast(MONEY)
+    return (F.abs(points) * POINT_VALUE).cast(MONEY)
 
 
 def whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:

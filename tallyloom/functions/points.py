@@ -33,7 +33,9 @@ def plain_number(value: ColumnOrName) -> Column:
 
 
 def _escaped(text: Column) -> Column:
-    return F.regexp_replace(text, "[ ,=]", r"\\$0")
+    for separator in " ,=":
+        text = F.replace(text, F.lit(separator), F.lit("\\" + separator))
+    return text
 
 
 def series_key(measurement: ColumnOrName, tags: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """MLlib's classifiers, set up for examples whose labels run from 0 to the number of classes minus 1."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -13,50 +14,55 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.learning.training import fit_model, training_set
+from tallyloom.learning.training import HEAVY_WORK, LIGHT_WORK, fit_model, training_set
 
-# Builds an estimator once the number of training rows is known.
-Learner = Callable[[int], Estimator]
+
+class Learner(NamedTuple):
+    """``build`` makes the estimator once the number of training rows is known."""
+
+    build: Callable[[int], Estimator]
+    min_rows_per_task: int
 
 
 def logistic(c: float = 1.0) -> Learner:
     """Minimises ``c`` times the summed log loss plus half the squared coefficients of the unscaled features."""
-    return lambda rows: LogisticRegression(
-        family="binomial", regParam=1 / (c * rows), standardization=False, tol=1e-12, maxIter=200
-    )
+    model = LogisticRegression(family="binomial", standardization=False, tol=1e-12, maxIter=200)
+    return Learner(lambda rows: model.setRegParam(1 / (c * rows)), LIGHT_WORK)
 
 
 def softmax(c: float = 1.0, max_iterations: int = 100) -> Learner:
     """A linear model for many classes. The light penalty keeps it finite when classes are separable."""
-    return lambda rows: LogisticRegression(family="multinomial", regParam=1 / (c * rows), tol=1e-3, maxIter=max_iterations)
+    model = LogisticRegression(family="multinomial", tol=1e-3, maxIter=max_iterations)
+    return Learner(lambda rows: model.setRegParam(1 / (c * rows)), LIGHT_WORK)
 
 
 def decision_tree(max_depth: int = 20, thresholds: int = 64, seed: int = 101) -> Learner:
     """An unpruned Gini tree that tries this many quantiles of each feature as thresholds."""
-    return lambda rows: DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=thresholds, seed=seed)
+    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=thresholds, seed=seed)
+    return Learner(lambda rows: tree, LIGHT_WORK)
 
 
 def random_forest(trees: int = 100, max_depth: int = 6, seed: int = 101) -> Learner:
     """Gini trees on bootstrap samples. Each further level doubles the statistics that every task shuffles."""
-    return lambda rows: RandomForestClassifier(impurity="gini", numTrees=trees, maxDepth=max_depth, seed=seed)
+    forest = RandomForestClassifier(impurity="gini", numTrees=trees, maxDepth=max_depth, seed=seed)
+    return Learner(lambda rows: forest, HEAVY_WORK)
 
 
 def neural_network(layers: Sequence[int], max_iterations: int = 50, seed: int = 101) -> Learner:
     """A feed-forward network of sigmoid units; ``layers`` runs from the features to the classes."""
-    return lambda rows: MultilayerPerceptronClassifier(
-        layers=list(layers), maxIter=max_iterations, blockSize=256, tol=1e-9, seed=seed
-    )
+    network = MultilayerPerceptronClassifier(layers=list(layers), maxIter=max_iterations, tol=1e-9, seed=seed)
+    return Learner(lambda rows: network, HEAVY_WORK)
 
 
 def fit_and_predict(learner: Learner, train: DataFrame, test: DataFrame, classes: int = 2) -> DataFrame:
-    """Add ``probabilities`` and ``prediction`` to the test examples; both are null if there is nothing to learn from."""
+    """Add ``probabilities`` and ``prediction`` to the test examples; both are null without training examples."""
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
     vector = array_to_vector("features").alias("vector")
-    with training_set(train.select("id", label, vector)) as (rows, count):
+    with training_set(train.select("id", label, vector), learner.min_rows_per_task) as (rows, count):
         if not count:
             unknown = {"probabilities": F.lit(None).cast("array<double>"), "prediction": F.lit(None).cast("int")}
             return test.withColumns(unknown)
-        model = fit_model(learner(count).setFeaturesCol("vector"), rows)
+        model = fit_model(learner.build(count).setFeaturesCol("vector"), rows)
     return model.transform(test.select("*", vector)).select(
         *test.columns, vector_to_array("probability").alias("probabilities"), F.col("prediction").cast("int")
     )

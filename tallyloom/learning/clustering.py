@@ -5,17 +5,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.learning.training import training_set
+from tallyloom.learning.training import LIGHT_WORK, training_set
 
 
-def fit_centres(examples: DataFrame, k: int, seed: int = 101, **settings) -> list[list[float]]:
-    """Up to ``k`` centres; ``settings`` are MLlib's. By default it stops once no centre moves further than 0.002."""
-    with training_set(examples.select("id", "features")) as (rows, count):
+def fit_centres(examples: DataFrame, k: int, seed: int = 101, tolerance: float = 2e-3) -> list[list[float]]:
+    """Up to ``k`` centres. Iteration stops once none of them moves further than ``tolerance``."""
+    with training_set(examples.select("id", "features"), LIGHT_WORK) as (rows, count):
         first, last = rows.agg(F.min("features"), F.max("features")).first()
         # MLlib needs two different points.
         if first == last:
             return [first] if count else []
-        learner = KMeans(k=k, seed=seed, **{"tol": 2e-3, "maxIter": 300, **settings})
+        learner = KMeans(k=k, seed=seed, tol=tolerance, maxIter=300)
         model = learner.fit(rows.select(array_to_vector("features").alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -25,34 +25,36 @@ def regression_errors(frame: DataFrame, truth: str, prediction: str) -> DataFram
 def confusion_counts(frame: DataFrame, truth: str, prediction: str) -> DataFrame:
     """The ``row_count`` of each ``true_class`` and ``predicted_class`` that occur together."""
     pairs = frame.select(F.col(truth).alias("true_class"), F.col(prediction).alias("predicted_class"))
-    return pin(value_counts(pairs, "true_class", "predicted_class"))
+    return value_counts(pairs, "true_class", "predicted_class")
 
 
 def with_empty_cells(counts: DataFrame) -> DataFrame:
     """Complete ``confusion_counts`` to a square matrix over all classes that occur on either side."""
+    counts = pin(counts)
     classes = counts.select(F.explode(F.array("true_class", "predicted_class")))
     absent = PagedValues(classes.toDF("predicted_class")).missing_for(classes.toDF("true_class"), counts)
-    return stack([counts, absent.select("true_class", F.explode("missing").alias("predicted_class"))]).fillna(0, "row_count")
-
-
-def class_scores(counts: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support per class from ``confusion_counts``, then their averages and the accuracy."""
-    rows, nothing = F.col("row_count"), F.lit(0)
-    correct = F.when(F.col("true_class") == F.col("predicted_class"), rows).otherwise(nothing)
-    as_truth = counts.select(F.col("true_class").alias("name"), rows.alias("support"), correct.alias("correct"))
-    as_prediction = counts.select(F.col("predicted_class").alias("name"), rows.alias("predicted"))
-    correct, support, predicted = (F.sum(name) for name in ("correct", "support", "predicted"))
-    classes = stack([as_truth, as_prediction]).fillna(0).groupBy(F.col("name").cast("string").alias("class_name"))
-    classes = classes.agg(
+    empty_cells = absent.select("true_class", F.explode("missing").alias("predicted_class"))
+    return stack([counts, empty_cells]).fillna({"row_count": 0})
+
+
+def class_scores(frame: DataFrame, truth: str, prediction: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, followed by their averages and the accuracy."""
+    roles = frame.dropna(subset=[truth, prediction]).select(
+        (F.col(truth) == F.col(prediction)).alias("hit"), F.posexplode(F.array(truth, prediction)).alias("role", "name")
+    )
+    is_truth = F.col("role") == 0
+    correct, actual, predicted = F.count_if(is_truth & F.col("hit")), F.count_if(is_truth), F.count_if(~is_truth)
+    classes = roles.groupBy(F.col("name").cast("string").alias("class_name")).agg(
         ratio_or_zero(correct, predicted).alias("precision_score"),
-        ratio_or_zero(correct, support).alias("recall_score"),
-        ratio_or_zero(2 * correct, predicted + support).alias("f1_score"),
-        support.alias("support"),
+        ratio_or_zero(correct, actual).alias("recall_score"),
+        ratio_or_zero(2 * correct, predicted + actual).alias("f1_score"),
+        actual.alias("support"),
     )
 
-    weighted = [F.sum(F.col(score) * F.col("support")) / support for score in _SCORES]
+    total = F.sum("support")
+    weighted = [F.sum(F.col(score) * F.col("support")) / total for score in _SCORES]
     # Recall weighted by support is the share of correct rows.
     summaries = {"macro avg": map(F.avg, _SCORES), "weighted avg": weighted, "accuracy": [weighted[1]] * len(_SCORES)}
-    lines = (F.struct(F.lit(name), *scores, support).cast(classes.schema.toNullable()) for name, scores in summaries.items())
-    overall = classes.agg(F.array(*lines).alias("lines")).select(F.inline("lines")).dropna(subset="support")
-    return classes.unionByName(overall)
+    line_type = classes.schema.toNullable()
+    lines = F.array(*(F.struct(F.lit(name), *scores, total).cast(line_type) for name, scores in summaries.items()))
+    return classes.unionByName(classes.agg(lines.alias("lines")).select(F.inline("lines")).dropna(subset="support"))

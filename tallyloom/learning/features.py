@@ -38,9 +38,10 @@ class Scaler:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Centre and scale the fitted columns. A value that is not finite becomes null."""
-        return frame.withColumns(
-            {name: (finite_or_null(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in self.moments.items()}
-        )
+        scaled = {}
+        for name, (mean, deviation) in self.moments.items():
+            scaled[name] = (finite_or_null(name) - mean) / (deviation or 1.0)
+        return frame.withColumns(scaled)
 
 
 @dataclass(frozen=True)

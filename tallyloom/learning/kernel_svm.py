@@ -1,11 +1,12 @@
 """Support-vector classifiers with the kernel ``exp(-gamma * squared distance)``, for labels 0 and 1.
 
-The kernel is approximated through a fixed number of landmark rows (Williams and Seeger, 2001). The squared hinge loss of
-all training rows is then minimised by Newton's method (Keerthi and DeCoste, 2005). A Newton step needs only one small
-matrix summed over the rows, so any number of models share the same few passes: a whole cross-validated grid costs about
-as many Spark jobs as a single fit.
+The kernel is approximated through a fixed number of landmark rows (Williams and Seeger, 2001). The squared hinge loss
+of all training rows is then minimised by Newton's method (Keerthi and DeCoste, 2005). A Newton step needs only one
+small matrix summed over the rows, so any number of models share the same few passes: a whole cross-validated grid costs
+about as many Spark jobs as a single fit.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, product
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.learning.arrays import squared_distances, sum_over_batches, to_matrix
-from tallyloom.learning.training import training_set
+from tallyloom.learning.training import HEAVY_WORK, training_set
 
 LANDMARKS = 100
 MAX_PASSES = 30
@@ -61,10 +62,10 @@ class KernelSvm:
         return predict(features)
 
     def violations(self, mapped: np.ndarray, signs: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        """The Gram matrix of coordinates and sign, over the training rows inside the margin of the trial weights."""
+        """Half the Gram matrix of coordinates and sign, over the training rows inside the trial weights' margin."""
         inside = (folds != self.held_out) & (signs * (mapped @ self._trial) < 1)
         rows = np.column_stack([mapped[inside], signs[inside]])
-        return (rows.T @ rows).ravel()
+        return (rows.T @ rows)[np.tri(rows.shape[1], dtype=bool)]
 
     def held_out_hits(self, mapped: np.ndarray, signs: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """How many held-out rows are classified correctly, and how many there are."""
@@ -73,7 +74,9 @@ class KernelSvm:
 
     def step(self, violations: np.ndarray) -> None:
         """Accept the trial weights and aim at the next Newton point, or back off halfway if they were worse."""
-        gram = violations.reshape(self.kernel.width + 1, -1)
+        lower = np.tri(self.kernel.width + 1, dtype=bool)
+        gram = np.zeros(lower.shape)
+        gram[lower] = gram.T[lower] = violations
         objective = self._objective_at(self._trial, gram)
         if objective > self._objective:
             self._trial = (self._trial + self.weights) / 2
@@ -92,7 +95,8 @@ def _one_pass(rows: DataFrame, models: Sequence[KernelSvm], statistic) -> np.nda
     """Each model's statistic summed over all rows, end to end. Neighbouring models share their kernel's work."""
 
     def parts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        points, signs, folds = to_matrix(batch["features"]), 2.0 * batch["label"].to_numpy() - 1, batch["fold"].to_numpy()
+        points, folds = to_matrix(batch["features"]), batch["fold"].to_numpy()
+        signs = 2.0 * batch["label"].to_numpy() - 1
         for kernel, sharing in groupby(models, attrgetter("kernel")):
             mapped = kernel(points)
             yield from (statistic(model, mapped, signs, folds) for model in sharing)
@@ -105,7 +109,7 @@ def _train(rows: DataFrame, models: Sequence[KernelSvm]) -> None:
         models = [model for model in models if not model.converged]
         if not models:
             return
-        ends = np.cumsum([(model.kernel.width + 1) ** 2 for model in models])
+        ends = np.cumsum([math.comb(model.kernel.width + 2, 2) for model in models])
         for model, violations in zip(models, np.split(_one_pass(rows, models, KernelSvm.violations), ends)):
             model.step(violations)
 
@@ -120,7 +124,7 @@ def _landmarks(rows: DataFrame, seed: int) -> np.ndarray:
 
 def fit(examples: DataFrame, c: float, gamma: float, seed: int = 101) -> KernelSvm | None:
     """A classifier with penalty ``c``, or None without examples."""
-    with training_set(_folded(examples, 1, seed)) as (rows, count):
+    with training_set(_folded(examples, 1, seed), HEAVY_WORK) as (rows, count):
         if not count:
             return None
         model = KernelSvm(KernelMap(_landmarks(rows, seed), gamma), c)
@@ -140,7 +144,7 @@ def grid_search(
     examples: DataFrame, cs: Sequence[float], gammas: Sequence[float], folds: int = 3, seed: int = 101
 ) -> GridSearch | None:
     """Cross-validate every setting on the same folds. Ties go to the smallest ``c``, then the largest ``gamma``."""
-    with training_set(_folded(examples, folds, seed)) as (rows, count):
+    with training_set(_folded(examples, folds, seed), HEAVY_WORK) as (rows, count):
         if not count:
             return None
         landmarks = _landmarks(rows, seed)

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import varies
+from tallyloom.learning.arrays import sum_over_batches
 
 
 @dataclass(frozen=True)
@@ -23,20 +24,22 @@ class Moments:
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> "Moments":
-        upper = np.triu_indices(len(columns))
-        count, means, varying, products = frame.agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*map(varies, columns)),
-            F.array(*(F.covar_pop(columns[a], columns[b]) for a, b in zip(*upper))),
-        ).first()
-        covariances = np.zeros((len(columns), len(columns)))
-        if count:
-            covariances[upper] = covariances.T[upper] = products
-            covariances *= np.outer(varying, varying)
-        deviations = np.sqrt(covariances.diagonal())
-        scales = np.where(deviations > 0, deviations, 1.0)
-        return cls(count, np.array(means, dtype=float), scales, covariances / np.outer(scales, scales))
+        values, width = frame.select(*(F.col(name).cast("double") for name in columns)), len(columns)
+        first_row = values.first()
+        if first_row is None:
+            return cls(0, np.zeros(width), np.ones(width), np.zeros((width, width)))
+        # Measured from one of the rows, large close values keep their precision and a constant column is exactly 0.
+        origin = np.array(first_row)
+
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            rows = np.column_stack([np.ones(batch.num_rows), np.column_stack(batch.columns) - origin])
+            return (rows.T @ rows).ravel()
+
+        sums = sum_over_batches(values, products).reshape(width + 1, -1)
+        count, offsets = int(sums[0, 0]), sums[0, 1:] / sums[0, 0]
+        covariances = sums[1:, 1:] / count - np.outer(offsets, offsets)
+        scales = np.sqrt(np.where(covariances.diagonal() > 0, covariances.diagonal(), 1.0))
+        return cls(count, origin + offsets, scales, covariances / np.outer(scales, scales))
 
 
 @dataclass(frozen=True)

@@ -65,7 +65,7 @@ class TextClassifier:
         return {"terms": self.table, "prior": literal_table(self.table.sparkSession, [(self.prior,)], _PRIOR_SCHEMA)}
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Replace the ``text`` of distinct rows by ``log_odds`` of the positive class; null if training lacked a class."""
+        """Replace the ``text`` of distinct rows by the positive class's ``log_odds``; null if a class was unseen."""
         others = [name for name in documents.columns if name != "text"]
         known = terms.known_terms(documents.select(*others, self.tokenise("text").alias("tokens")), self.table)
         count, weight = F.col("term_count"), F.col("term_count") * F.col("idf")

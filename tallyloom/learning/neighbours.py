@@ -1,8 +1,8 @@
 """Nearest neighbours by Euclidean distance, and classification by their votes.
 
-Space is divided into the cells of k-means centres (Lu, Shen, Chen and Ooi, 2012). A query's own cell bounds the distance
-to its k-th neighbour, and the query then visits only the cells whose border lies within that bound. Points travel in
-blocks of bounded size, so neither side is broadcast and a crowded cell is shared by many tasks.
+Space is divided into the cells of k-means centres (Lu, Shen, Chen and Ooi, 2012). A query's own cell bounds the
+distance to its k-th neighbour, and the query then visits only the cells whose border lies within that bound. Points
+travel in blocks of bounded size, so neither side has to be broadcast and a crowded cell is shared by many tasks.
 """
 
 import math
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import uniform_hash
 from tallyloom.learning.arrays import squared_distances, to_matrix
-from tallyloom.learning.clustering import fit_centres
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import top_k_per_group
 from tallyloom.workspace import literal_table, materialize, side_by_side, spread
@@ -27,7 +26,8 @@ ROWS_PER_CELL = 1_500
 # Bounds the centres, which are the only thing broadcast.
 MAX_CELLS = 50_000
 
-_SAMPLED_PER_CELL = 40
+_SAMPLED_PER_CELL = 50
+_MAX_SAMPLE = 100_000
 _MATRIX_CELLS = 250_000
 _SLACK = 1e-9
 _BLOCK_SCHEMA = "cell int, points binary"
@@ -46,8 +46,8 @@ def nearest_neighbours(
     if not count:
         return literal_table(train.sparkSession, [], f"{_PAIR_SCHEMA}, neighbour_rank int")
     centres = train.sparkSession.sparkContext.broadcast(_centres(train, count, rows_per_cell))
-    # Of any number of copies of one point, only the first k can ever be chosen.
-    train = top_k_per_group(train, k, ["features"], ["id"]).drop("place")
+    # Of any number of copies of one point, only the first k can ever be chosen. Two hashes identify a point.
+    train = top_k_per_group(train, k, [F.xxhash64(F.lit(salt), "features") for salt in (0, 1)], ["id"])
     train_blocks, query_blocks = side_by_side(
         train.sparkSession, *(partial(materialize, _blocks(side, centres)) for side in (train, queries))
     )
@@ -95,10 +95,21 @@ def error_curve(neighbours: DataFrame, max_k: int) -> DataFrame:
 
 
 def _centres(train: DataFrame, count: int, rows_per_cell: int) -> np.ndarray:
-    """Cell centres from a few k-means steps on a sample. They decide only how fast the search is."""
-    cells = min(MAX_CELLS, max(2, math.ceil(count / rows_per_cell)))
-    sample = train.filter(uniform_hash(0, "id") < _SAMPLED_PER_CELL * cells / count)
-    return np.array(fit_centres(sample, cells, initMode="random", maxIter=3))
+    """Cell centres from a few k-means steps on a sample of bounded size. They decide only how fast the search is."""
+    cells = min(MAX_CELLS, math.ceil(count / rows_per_cell))
+    share = min(_SAMPLED_PER_CELL * cells, _MAX_SAMPLE) / count
+    drawn = train.select("features", uniform_hash(0, "id").alias("luck")).filter(F.col("luck") < share)
+    sample = to_matrix(drawn.toArrow().sort_by("luck")["features"])
+    centres = sample[:cells]
+    for _ in range(3):
+        _, members, sizes = np.unique(_nearest_centres(sample, centres), return_inverse=True, return_counts=True)
+        centres = np.column_stack([np.bincount(members, column) / sizes for column in sample.T])
+    return centres
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    parts = _slices(len(points), len(centres))
+    return np.concatenate([squared_distances(points[part], centres).argmin(axis=1) for part in parts])
 
 
 def _point_type(centres: Broadcast) -> np.dtype:
@@ -131,9 +142,7 @@ def _blocks(examples: DataFrame, centres: Broadcast) -> DataFrame:
 
     @F.arrow_udf("int")
     def nearest_cell(features: pa.Array) -> pa.Array:
-        x, anchors = to_matrix(features), centres.value
-        cells = [squared_distances(x[part], anchors).argmin(axis=1) for part in _slices(len(x), len(anchors))]
-        return pa.array(np.concatenate(cells), pa.int32())
+        return pa.array(_nearest_centres(to_matrix(features), centres.value), pa.int32())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +154,9 @@ def _blocks(examples: DataFrame, centres: Broadcast) -> DataFrame:
     return placed.hint("rebalance", "cell").sortWithinPartitions("cell").mapInArrow(pack, _BLOCK_SCHEMA)
 
 
-def _plan_visits(centres: Broadcast, k: int, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plan_visits(
+    centres: Broadcast, k: int, reach: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Give each query its bound, and repack the queries by the cells that they must visit."""
     anchors = centres.value
     for home, queries, candidates in _unpacked(batches, centres):

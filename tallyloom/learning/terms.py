@@ -16,11 +16,17 @@ def term_counts(corpus: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``term`` and ``term_count``. Runs are counted within the sorted row, without a shuffle."""
     others = [name for name in corpus.columns if name != "tokens"]
     ordered, ends = F.col("_ordered"), F.col("_ends")
-    run_ends = F.array_compact(F.transform(ordered, lambda term, n: F.when(~term.eqNullSafe(F.get(ordered, n + 1)), n)))
-    runs = F.transform(ends, lambda end, n: F.struct(F.get(ordered, end), end - F.coalesce(F.get(ends, n - 1), F.lit(-1))))
-    documents = corpus.withColumn("_ordered", F.sort_array("tokens")).withColumn("_ends", run_ends)
-    counts = documents.select(*others, F.inline(runs).alias("term", "term_count"))
-    return counts.withColumn("term_count", F.col("term_count").cast("bigint"))
+
+    def if_last_of_run(term: Column, position: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(ordered, position + 1)), position)
+
+    def run(end: Column, number: Column) -> Column:
+        previous_end = F.coalesce(F.get(ends, number - 1), F.lit(-1))
+        return F.struct(F.get(ordered, end).alias("term"), (end - previous_end).cast("bigint").alias("term_count"))
+
+    documents = corpus.withColumn("_ordered", F.sort_array("tokens"))
+    documents = documents.withColumn("_ends", F.array_compact(F.transform(ordered, if_last_of_run)))
+    return documents.select(*others, F.inline(F.transform(ends, run)))
 
 
 def document_frequencies(corpus: DataFrame) -> DataFrame:

@@ -6,29 +6,37 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.workspace import cached
 
-# Below the first number a task's overhead outweighs its work; above the second its rows may not stay in memory.
-MIN_ROWS_PER_TASK = 2_000
+# More rows than this might not stay in a task's memory.
 MAX_ROWS_PER_TASK = 1_000_000
 
+# How many rows make a task worth starting, for learners that spend little and much time on each.
+LIGHT_WORK = 20_000
+HEAVY_WORK = 3_000
+
 
 class TrainingSet(NamedTuple):
     rows: DataFrame
     count: int
 
 
+def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """One task per core, but fewer for little data and more for a lot."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // min_rows_per_task)
+    return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 @contextmanager
-def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
+def training_set(examples: DataFrame, min_rows_per_task: int) -> Iterator[TrainingSet]:
     """Cache the examples in evenly sized partitions for the length of the block.
 
     They are placed and sorted by ``id``, so seeded draws repeat exactly when a lost partition is computed again.
     """
     count = examples.count()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
+    partitions = task_count(examples.sparkSession, count, min_rows_per_task)
     with cached(examples.repartition(partitions, "id").sortWithinPartitions("id")) as rows:
         yield TrainingSet(rows, count)
 

@@ -32,7 +32,8 @@ _REPORT_KEY = ("crawl_id", "service")
 
 def start_times(pages: DataFrame) -> DataFrame:
     """``started_at`` of each report whose last fetched page has a readable start time."""
-    texts = pages.groupBy(*_REPORT_KEY).agg(F.max_by(F.regexp_extract("body", _START_TIME, 1), "capture_id").alias("text"))
+    latest_text = F.max_by(F.regexp_extract("body", _START_TIME, 1), "capture_id")
+    texts = pages.groupBy(*_REPORT_KEY).agg(latest_text.alias("text"))
     return texts.select(*_REPORT_KEY, short_us_time("text").alias("started_at")).dropna(subset="started_at")
 
 
@@ -41,7 +42,8 @@ def load_test_rows(scripts: DataFrame, pages: DataFrame) -> DataFrame:
     argument = F.regexp_extract("body", _STATISTICS_ARGUMENT, 1).alias("argument")
     dated = lookup(scripts.select("capture_id", *_REPORT_KEY, argument), start_times(pages), _REPORT_KEY)
     table_rows = F.concat(F.array("table.overall.data"), F.coalesce("table.items.data", F.array()))
-    rows = with_json(dated, "argument", _TABLE_TYPE, "table").select("*", F.posexplode(table_rows).alias("row_no", "row"))
+    tables = with_json(dated, "argument", _TABLE_TYPE, "table")
+    rows = tables.select("*", F.posexplode(table_rows).alias("row_no", "row"))
     return rows.filter(F.size("row") == 1 + len(STATISTICS)).select(
         "capture_id",
         "row_no",

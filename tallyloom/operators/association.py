@@ -56,8 +56,8 @@ def mean_intervals(frame: DataFrame, value: str, by: Sequence[str] = (), z: floa
 def profile_distances(cells: DataFrame, row: str, column: str, value: str, rows: Sequence) -> DataFrame:
     """The Euclidean distance between every two rows of a heat map, after scaling each column to the range 0 to 1.
 
-    ``cells`` is the map in long form, where an absent cell is 0. The caller lists the ``rows`` to compare; those without
-    any cell take no part. There may be any number of columns.
+    ``cells`` is the map in long form, where an absent cell is 0. The caller lists the ``rows`` to compare; those
+    without any cell take no part. There may be any number of columns.
     """
     cells = pin(cells.select(row, column, value).filter(F.col(row).isin(*rows)))
     present = sorted(cells.agg(F.collect_set(row)).first()[0])

@@ -1,11 +1,14 @@
 """Missing values and recoding. Null and NaN are missing; empty text is a value."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
+from tallyloom.operators.joins import with_summary
+from tallyloom.operators.quantiles import exact_quantile, ranked_values
+from tallyloom.workspace import pin
 
 
 def missing_mask(frame: DataFrame) -> DataFrame:
@@ -16,6 +19,13 @@ def missing_mask(frame: DataFrame) -> DataFrame:
     )
 
 
+def missing_patterns(frame: DataFrame) -> DataFrame:
+    """The ``row_count`` of each sorted set of ``missing_columns`` that occurs."""
+    patterns = missing_mask(frame).groupBy(frame.columns).agg(F.count("*").alias("_rows"))
+    names = F.array_compact(F.array(*(F.when(F.col(name), name) for name in sorted(frame.columns))))
+    return patterns.select(names.alias("missing_columns"), F.col("_rows").alias("row_count"))
+
+
 def presence_counts(frame: DataFrame) -> DataFrame:
     """One row per ``column_name`` with the table's ``row_count`` and the column's ``present_count``."""
     present = F.array(*(F.count_if(~F.col(name)) for name in frame.columns))
@@ -38,6 +48,14 @@ def fill_with_mean(frame: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def fill_with_group_median(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Replace the missing values of a column by the exact median of the row's group, if it has one."""
+    frame = frame.withColumn(column, F.nanvl(column, F.lit(None)))
+    medians = pin(ranked_values(frame, column, by).groupBy(*by).agg(exact_quantile(0.5).alias("_median")))
+    filled = with_summary(frame, medians, by).withColumn(column, F.coalesce(column, "_median"))
+    return filled.select(frame.columns)
+
+
 def map_values(value: ColumnOrName, mapping: Mapping, default=None) -> Column:
     """Look each value up in a small dictionary; null and unlisted values give ``default``."""
     table = F.create_map(*(F.lit(part) for pair in mapping.items() for part in pair))

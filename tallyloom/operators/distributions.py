@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import all_finite, bin_number, finite_or_null, is_finite, ratio_or_zero, varies
-from tallyloom.operators.joins import lookup, stack
+from tallyloom.operators.joins import stack, with_summary
 from tallyloom.workspace import pin
 
 # Beyond this many bandwidths a normal kernel is below 1e-42 of its peak, so no number of rows makes it visible.
@@ -19,9 +19,7 @@ _SMALLEST_KERNEL_SUM = 1e-12
 _CELLS_PER_BANDWIDTH = 8
 _SURFACE_REACH = 5
 
-
-def _with_facet(frame: DataFrame, facets: DataFrame, by: Sequence[str]) -> DataFrame:
-    return lookup(frame, facets, by, match_nulls=True)
+_BIN_PAIR_TYPE = "struct<measure_a:string, measure_b:string, bin_a:int, bin_b:int>"
 
 
 def _each_of(count: int) -> Column:
@@ -37,13 +35,15 @@ def histogram(frame: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -
     """Equal-width bins over each facet's own range, empty ones included. A single value gets a range of width 1."""
     values = frame.select(*by, value).filter(is_finite(value))
     widening = F.when(varies(value), 0.0).otherwise(0.5)
-    facets = pin(values.groupBy(*by).agg((F.min(value) - widening).alias("_low"), (F.max(value) + widening).alias("_high")))
+    limits = (F.min(value) - widening).alias("_low"), (F.max(value) + widening).alias("_high")
+    facets = pin(values.groupBy(*by).agg(*limits))
     low, high = F.col("_low"), F.col("_high")
-    hits = _with_facet(values, facets, by).withColumn("bin_no", bin_number(value, low, high, bins))
+    hits = with_summary(values, facets, by).withColumn("bin_no", bin_number(value, low, high, bins))
     all_bins = facets.dropna(subset="_low").withColumn("bin_no", _each_of(bins))
     counts = stack([hits, all_bins]).groupBy(*facets.columns, "bin_no").agg(F.count(value).alias("row_count"))
     start = low + F.col("bin_no") * (high - low) / bins
-    return counts.select(*by, "bin_no", start.alias("bin_start"), (start + (high - low) / bins).alias("bin_end"), "row_count")
+    end = start + (high - low) / bins
+    return counts.select(*by, "bin_no", start.alias("bin_start"), end.alias("bin_end"), "row_count")
 
 
 class _Axis:
@@ -83,12 +83,12 @@ def density_curve(
     bandwidth = F.when(varies(value), F.stddev_pop(value) * (4 / (3 * F.count("*"))) ** 0.2)
     definition = axis.defined_by(F.min(value) - margin, F.max(value) + margin, bandwidth)
     facets = pin(values.groupBy(*by).agg(*definition, F.count("*").alias("_count")).filter(axis.bandwidth > 0))
-    kernels = axis.spread(_with_facet(values, facets, by).withColumn("_weight", F.lit(1.0)), value, _EXACT_REACH)
+    kernels = axis.spread(with_summary(values, facets, by).withColumn("_weight", F.lit(1.0)), value, _EXACT_REACH)
     whole_grid = facets.select(*by, _each_of(points).alias(axis.index), F.lit(0.0).alias("_weight"))
     sums = stack([kernels.select(whole_grid.columns), whole_grid]).groupBy(*by, axis.index)
     total = F.sum("_weight")
     sums = sums.agg(F.when(total < _SMALLEST_KERNEL_SUM, 0.0).otherwise(total).alias("kernel_sum"))
-    return _with_facet(sums, facets, by).select(
+    return with_summary(sums, facets, by).select(
         *by,
         axis.index,
         axis.position.alias("x"),
@@ -113,14 +113,14 @@ def density_surface(frame: DataFrame, x: str, y: str, by: Sequence[str] = (), po
     facets = pin(facets.filter((axes["_x"].bandwidth > 0) & (axes["_y"].bandwidth > 0)))
 
     cell = [F.floor(_CELLS_PER_BANDWIDTH * (F.col(value) - axis.low) / axis.bandwidth) for value, axis in axes.items()]
-    kernels = _with_facet(values, facets, by).groupBy(*by, *cell)
+    kernels = with_summary(values, facets, by).groupBy(*by, *cell)
     kernels = kernels.agg(F.avg("_x").alias("_x"), F.avg("_y").alias("_y"), F.count("*").alias("_weight"))
-    kernels, whole_grid = _with_facet(kernels, facets, by), facets.select(*by, F.lit(0.0).alias("_weight"))
+    kernels, whole_grid = with_summary(kernels, facets, by), facets.select(*by, F.lit(0.0).alias("_weight"))
     for value, axis in axes.items():
         kernels = axis.spread(kernels, value, _SURFACE_REACH)
         whole_grid = whole_grid.withColumn(axis.index, _each_of(points))
     sums = stack([kernels.select(whole_grid.columns), whole_grid]).groupBy(*by, "x_no", "y_no")
-    return _with_facet(sums.agg(F.sum("_weight").alias("_sum")), facets, by).select(
+    return with_summary(sums.agg(F.sum("_weight").alias("_sum")), facets, by).select(
         *by,
         "x_no",
         "y_no",
@@ -154,9 +154,6 @@ def joint_bins(frame: DataFrame, measures: Sequence[str], bins: int, by: Sequenc
     names = sorted(measures)
     ranges = _finite_ranges(frame, names)
     binned = frame.select(*by, *(F.when(is_finite(n), bin_number(n, *ranges[n], bins)).alias(n) for n in names))
-    pairs = (
-        F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.col(a).alias("bin_a"), F.col(b).alias("bin_b"))
-        for a, b in combinations(names, 2)
-    )
+    pairs = (F.struct(F.lit(a), F.lit(b), a, b).cast(_BIN_PAIR_TYPE) for a, b in combinations(names, 2))
     cells = binned.select(*by, F.inline(F.array(*pairs))).dropna(subset=["bin_a", "bin_b"])
     return cells.groupBy("measure_a", "measure_b", *by, "bin_a", "bin_b").agg(F.count("*").alias("row_count"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.workspace import pin
+from tallyloom.workspace import literal_table, materialize
 
 # How many values travel together in one array when every row must meet all of them.
 PAGE_SIZE = 5_000
@@ -29,11 +29,11 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A local table (see ``workspace.pin``) is broadcast. Otherwise
     Spark decides by measured size, and splits the partitions of hot keys if it has to shuffle.
-    With ``match_nulls`` a null key equals a null key, and an empty key list matches a table of one row.
+    With ``match_nulls`` a null key equals a null key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if match_nulls:
-        packed = F.struct(F.lit(True).alias("_packed"), *keys)
+        packed = F.struct(*keys)
         joined = lookup(rows.withColumn("_key", packed), table.withColumn("_key", packed).drop(*keys), "_key", how)
         return joined.drop("_key")
     if table.isLocal():
@@ -41,6 +41,18 @@ def lookup(
     return _unpartitioned(_unpartitioned(rows, keys).join(_unpartitioned(table, keys), keys, how), keys)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each row the columns of its group's row in ``summary``; rows of other groups are dropped.
+
+    Null is a group like any other. Without ``by`` the summary has at most one row, whose values become constants.
+    """
+    if by:
+        return lookup(rows, summary, by, match_nulls=True)
+    only = summary.first()
+    constants = {name: F.lit(only and only[name]).cast(data_type) for name, data_type in summary.dtypes}
+    return rows.withColumns(constants).filter(F.lit(only is not None))
+
+
 def rows_with_key(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key occurs in ``wanted``, whose columns name the key. Null matches nothing."""
     return lookup(rows, wanted.distinct(), wanted.columns, "semi").select(rows.columns)
@@ -91,17 +103,26 @@ def with_chunks(frame: DataFrame, group: Sequence[str], member: str, size: int)
 
 
 class PagedValues:
-    """The distinct values of one column, packed into arrays of bounded size."""
+    """The distinct values of one column, packed into arrays of bounded size.
+
+    Values that fit one page are broadcast. More are hashed onto the pages of a stored table.
+    """
 
     def __init__(self, values: DataFrame, page_size: int = PAGE_SIZE):
-        (self.name,) = values.columns
-        distinct = pin(values.dropna().distinct())
-        self.page_count = max(1, math.ceil(distinct.count() / page_size))
+        (field,) = values.schema
+        distinct = values.dropna().distinct()
+        first_page = sorted(row[0] for row in distinct.take(page_size + 1))
+        self.name = field.name
+        self.page_count = 1 if len(first_page) <= page_size else math.ceil(distinct.count() / page_size)
         self._page_no = F.pmod(F.hash(self.name), F.lit(self.page_count)).alias("_page")
-        self._pages = pin(distinct.groupBy(self._page_no).agg(F.sort_array(F.collect_list(self.name)).alias("_all")))
+        self._pages = distinct.groupBy(self._page_no).agg(F.sort_array(F.collect_list(self.name)).alias("_all"))
+        if self.page_count == 1:
+            self._pages = literal_table(values.sparkSession, [(0, first_page)], self._pages.schema)
+        else:
+            self._pages = materialize(self._pages)
 
     def missing_for(self, owners: DataFrame, recorded: DataFrame) -> DataFrame:
-        """For each distinct owner, the sorted array ``missing`` of the values that ``recorded`` does not pair it with.
+        """For each distinct owner, the sorted array ``missing`` of the values that ``recorded`` lacks for it.
 
         An owner has one row per page on which something is missing; the pairs themselves are never shuffled.
         ``owners`` may be a stream.

@@ -36,23 +36,26 @@ def rows_between(frame: DataFrame, order: Sequence[ColumnOrName], start: int = 0
     return rows if stop is None else rows.filter(F.col("row_position") < stop)
 
 
-def with_running_total(frame: DataFrame, by: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
-    """Add each group's ``running_total`` of ``weight`` up to and including the row, and its ``group_total``.
+def with_running_total(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, **group_sums: ColumnOrName
+) -> DataFrame:
+    """Add each group's ``running_total`` of ``weight`` up to and including the row, and any named whole-group sums.
 
     A group may span many ranges of the order. Windows run within one range, or over one subtotal per range.
     """
     ranges = materialize(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    sums = {"_subtotal": weight, **group_sums}
+    subtotals = ranges.groupBy(*by, "_range").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    subtotals = ranges.groupBy(*by, "_range").agg(F.sum(weight).alias("_subtotal"))
     carried = subtotals.select(
         *by,
         "_range",
         (F.sum("_subtotal").over(so_far.partitionBy(*by).orderBy("_range")) - F.col("_subtotal")).alias("_carried"),
-        F.sum("_subtotal").over(Window.partitionBy(*by)).alias("group_total"),
+        *(F.sum(name).over(Window.partitionBy(*by)).alias(name) for name in group_sums),
     )
     within = ranges.withColumn("_within", F.sum(weight).over(so_far.partitionBy(*by, "_range").orderBy(*order)))
     return lookup(within, carried, [*by, "_range"], match_nulls=True).select(
-        *frame.columns, (F.col("_carried") + F.col("_within")).alias("running_total"), "group_total"
+        *frame.columns, (F.col("_carried") + F.col("_within")).alias("running_total"), *group_sums
     )
 
 
@@ -65,7 +68,7 @@ def top_k(frame: DataFrame, k: int, score: ColumnOrName, ties: Sequence[str], na
 
 
 def top_k_per_group(
-    frame: DataFrame, k: int, by: Sequence[str], order: Sequence[ColumnOrName], name: str = "place"
+    frame: DataFrame, k: int, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], name: str = "place"
 ) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1. Spark keeps only ``k`` per group and task before shuffling."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

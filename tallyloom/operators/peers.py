@@ -17,7 +17,8 @@ from tallyloom.workspace import spread
 def _packed_series(frame: DataFrame, group: str, series: str, day: str, value: str) -> DataFrame:
     """One row per group and series with its distinct ``points``; copies of a row vanish before the shuffle."""
     point = F.struct(F.col(day).alias("day"), F.col(value).alias("value"))
-    return frame.dropna(subset=[group, series]).groupBy(group, series).agg(F.collect_set(point).alias("points"))
+    complete = frame.dropna(subset=[group, series, day, value])
+    return complete.groupBy(group, series).agg(F.collect_set(point).alias("points"))
 
 
 def spreads_to_lead(frame: DataFrame, group: str, series: str, day: str, value: str) -> DataFrame:

@@ -9,22 +9,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup
+from tallyloom.functions.numeric import or_zero
+from tallyloom.operators.joins import with_summary
 from tallyloom.operators.ordering import with_running_total
 from tallyloom.workspace import pin
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
+_SKETCH_BITS = 14
+
 
 def ranked_values(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct ``value``s with their ``copies``, ``running_total`` and ``group_total``; null has none."""
+    """Each group's distinct ``value``s with their ``copies`` (none for null) and the ``running_total`` of those.
+
+    ``group_count`` and ``group_sum`` are the number and the sum of all the group's values.
+    """
     counts = frame.groupBy(*by, F.col(value).alias("value")).agg(F.count(value).alias("copies"))
-    return with_running_total(counts, by, ["value"], "copies")
+    amount = F.col("value").cast("double") * F.col("copies")
+    return with_running_total(counts, by, ["value"], "copies", group_count="copies", group_sum=amount)
 
 
 def exact_quantile(p: float) -> Column:
     """Aggregate over ``ranked_values``: the value at position ``p * (n - 1)``, interpolated linearly."""
-    position = (F.col("group_total") - 1) * p
+    position = (F.col("group_count") - 1) * p
     below, above = (
         F.min(F.when(F.col("running_total") > index, F.col("value"))).cast("double")
         for index in (F.floor(position), F.ceil(position))
@@ -38,29 +45,19 @@ def _quartiles() -> list[Column]:
 
 def describe(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, both deviations, extremes and exact quartiles of each group's non-null values."""
-    ranked = ranked_values(frame, value, by)
-    number, copies = F.col("value").cast("double"), F.col("copies")
-    summary = ranked.groupBy(*by).agg(
-        F.coalesce(F.sum(copies), F.lit(0)).alias("value_count"),
-        F.try_divide(F.sum(number * copies), F.sum(copies)).alias("mean_value"),
+    count, mean = or_zero(F.sum("copies")), F.try_divide("group_sum", "group_count")
+    # Squares are taken around the mean, which stays accurate when the values are large and close together.
+    squares = F.sum(F.col("copies") * (F.col("value") - mean) ** 2)
+    groups = ranked_values(frame, value, by).groupBy(*by)
+    return groups.agg(
+        count.alias("value_count"),
+        F.max(mean).alias("mean_value"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("std_sample"),
+        F.sqrt(F.try_divide(squares, count)).alias("std_population"),
         F.min("value").alias("min_value"),
         *_quartiles(),
         F.max("value").alias("max_value"),
     )
-    summary = pin(summary)
-    # Squares are taken around the mean, which stays accurate when the values are large and close together.
-    centred = lookup(ranked.select(*by, "value", "copies"), summary, by, match_nulls=True)
-    squares = centred.groupBy(*by).agg(F.sum(copies * (number - F.col("mean_value")) ** 2).alias("squares"))
-    return lookup(summary, squares, by, "left", match_nulls=True).select(
-        *by,
-        "value_count",
-        "mean_value",
-        F.sqrt(F.try_divide("squares", F.col("value_count") - 1)).alias("std_sample"),
-        F.sqrt(F.try_divide("squares", "value_count")).alias("std_population"),
-        "min_value",
-        *QUARTILES,
-        "max_value",
-    )
 
 
 def box_plot(frame: DataFrame, value: str, by: Sequence[str] = (), reach: float = 1.5) -> DataFrame:
@@ -70,7 +67,7 @@ def box_plot(frame: DataFrame, value: str, by: Sequence[str] = (), reach: float
     margin = reach * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - margin, F.col("q3") + margin)
     return (
-        lookup(ranked.select(*by, "value", "copies"), boxes, by, match_nulls=True)
+        with_summary(ranked.select(*by, "value", "copies"), boxes, by)
         .groupBy(boxes.columns)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("low_whisker"),
@@ -85,12 +82,14 @@ def sketch(frame: DataFrame, value: str, distinct: str, by: Sequence[str] = (),
 
     Counts and extremes are exact. The distinct count of column ``distinct`` has a standard error below 1%.
     """
+    # Hashed first, because the sketch would skip empty text.
+    fingerprint = F.when(F.isnotnull(distinct), F.xxhash64(distinct))
     sketched = frame.groupBy(*by).agg(
         F.count(value).alias("value_count"),
         F.min(value).alias("min_value"),
         F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error)).alias("quartiles"),
         F.max(value).alias("max_value"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(distinct), F.xxhash64(distinct)), 14)).alias("distinct"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS)).alias("distinct"),
     )
     quartiles = (F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES))
     return sketched.select(

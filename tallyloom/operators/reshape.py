@@ -47,5 +47,5 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def fill_day_gaps(daily: DataFrame, day: str, days: DayRange) -> DataFrame:
     """Give a table with one row per day a row of zeros for each day of the range that it lacks."""
     aligned = align_on_key([daily, days.calendar(daily.sparkSession, day)], day)
-    measures = [field for field in daily.schema if field.name != day]
-    return aligned.withColumns({field.name: F.coalesce(field.name, F.lit(0).cast(field.dataType)) for field in measures})
+    zeros = {name: F.coalesce(name, F.lit(0).cast(data_type)) for name, data_type in daily.dtypes if name != day}
+    return aligned.withColumns(zeros)

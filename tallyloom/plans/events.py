@@ -116,16 +116,16 @@ def scan_pair_upload(
 ) -> DataFrame:
     """Send each user one batch of scan events for the devices they have not been paired with, and return the batches.
 
-    A pair is known from the archive or from the CSV ledger in the store. It enters the ledger only after delivery, so
-    a failed send is tried again. Batches go to ``transport``, by default the folder ``received`` in the store.
-    With more devices than fit a page (``joins.PAGE_SIZE``), a user gets one batch per page.
+    A pair is known from the archive or from the CSV ledger in the store, which starts with the archive's pairs. A sent
+    pair enters it only after delivery, so a failed send is tried again. Batches go to ``transport``, by default the
+    folder ``received`` in the store. With more devices than ``joins.PAGE_SIZE``, a user gets one batch per page.
     """
     store_dir = store_dir or new_folder(spark, "scans")
     ledger = f"{store_dir}/pair_ledger"
     scans = materialize(scanned_pairs(read_table(spark, data_dir, "event_archive")))
-    recorded = scans
-    if path_exists(spark, ledger):
-        recorded = stack([scans, read_csv(spark, ledger, PAIR_LEDGER_SCHEMA).toDF(*scans.columns).fillna("")])
+    if not path_exists(spark, ledger):
+        write_csv(scans.withColumnRenamed("login_id", "loginId"), ledger)
+    recorded = stack([scans, read_csv(spark, ledger, PAIR_LEDGER_SCHEMA).toDF(*scans.columns).fillna("")])
     users = read_table(spark, data_dir, "user_profiles").select("login_id").dropna()
     unpaired = materialize(PagedValues(scans.select("facility_code")).missing_for(users, recorded))
     batches = unpaired.select(
@@ -140,5 +140,5 @@ def scan_pair_upload(
     outbox.enqueue(batches.select(request_key.alias("request_key"), F.col("payload").alias("body")))
     outbox.deliver(transport or FolderTransport(spark, f"{store_dir}/received"))
     pairs = unpaired.select(F.col("login_id").alias("loginId"), F.explode("missing").alias("facility_code"))
-    write_csv(pairs, ledger, mode="append")
+    write_csv(pairs, ledger, append=True)
     return batches

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import WEEKDAY_NAMES, day_of, time_literal
+from tallyloom.functions.dates import WEEKDAY_NAMES, Day, day_of, time_literal
 from tallyloom.functions.numeric import or_zero
 from tallyloom.operators import quantiles, sampling
-from tallyloom.operators.association import profile_distances
+from tallyloom.operators.association import profile_distances, trend_lines
 from tallyloom.operators.joins import match_rows, rows_with_key
 from tallyloom.operators.ordering import rows_between, with_running_total
+from tallyloom.operators.profiling import value_counts
 from tallyloom.operators.reshape import crosstab, stack_labelled
 from tallyloom.operators.rules import Estimator, estimate_groups
 from tallyloom.plans import codes, job, spend
@@ -30,21 +31,34 @@ def points_by_type(
 ) -> DataFrame:
     """Export the ledger entries after a time, and total their signed movement per subtype."""
     recent = _ledger(spark, data_dir).filter(F.col("create_date") > time_literal(after))
-    totals = recent.dropna(subset="specific_type").groupBy("specific_type")
-    report = Report(spark, output_dir)
-    report.publish("entries", recent)
-    return report.publish("totals", totals.agg(or_zero(F.sum("point_change")).alias("total_change")))
+    subtypes = recent.dropna(subset="specific_type").groupBy("specific_type")
+    totals = subtypes.agg(or_zero(F.sum("point_change")).alias("total_change"))
+    return Report(spark, output_dir).publish_all({"entries": recent, "totals": totals})["totals"]
+
+
+def _reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's day and reason, which is its description up to the first colon."""
+    reason = F.substring_index("short_describe", ":", 1)
+    return _ledger(spark, data_dir).select(day_of("create_date").alias("entry_date"), reason.alias("reason"))
+
+
+@job
+def monthly_entry_trend(spark: SparkSession, data_dir: str, *, origin: Day = "2018-10-01") -> DataFrame:
+    """Fit a line through each reason's monthly entry counts. The intercept is its height in the month of ``origin``."""
+    month_no = F.months_between(F.trunc("entry_date", "month"), F.trunc(F.lit(str(origin)), "month"))
+    monthly = value_counts(_reasons(spark, data_dir).withColumn("month_no", month_no), "reason", "month_no", name="n")
+    return trend_lines(monthly, "month_no", "n", ["reason"]).withColumnRenamed("row_count", "month_count")
 
 
 @job
 def daily_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count entries per day and reason (the description up to its colon), per month, and stacked across reasons."""
-    entries = _ledger(spark, data_dir).dropna(subset=["create_date", "short_describe"])
-    reason = F.substring_index("short_describe", ":", 1).alias("reason")
-    daily = entries.groupBy(day_of("create_date").alias("entry_date"), reason).agg(F.count("*").alias("entry_count"))
+    """Count entries per day and reason, per month, and stacked across reasons."""
+    daily = value_counts(_reasons(spark, data_dir), "entry_date", "reason", name="entry_count")
     month = Window.partitionBy(F.trunc("entry_date", "month"), "reason")
     return with_running_total(daily, ["entry_date"], ["reason"], "entry_count").select(
-        *daily.columns, F.sum("entry_count").over(month).alias("month_count"), F.col("running_total").alias("stacked_count")
+        *daily.columns,
+        F.sum("entry_count").over(month).alias("month_count"),
+        F.col("running_total").alias("stacked_count"),
     )
 
 
@@ -84,7 +98,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each day's point changes and distinct logins in a single pass."""
     entries = _ledger(spark, data_dir).dropna(subset=["create_date", "point_change"])
-    daily = quantiles.sketch(entries.withColumn("entry_date", day_of("create_date")), "point_change", "login_id", ["entry_date"])
+    entries = entries.withColumn("entry_date", day_of("create_date"))
+    daily = quantiles.sketch(entries, "point_change", "login_id", ["entry_date"])
     return daily.withColumnRenamed("distinct_count", "login_count")
 
 
@@ -92,7 +107,7 @@ def approximate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_outer_join(spark: SparkSession, data_dir: str, *, how: str = "full") -> DataFrame:
     """Match coupon uses with coupons.
 
-    ``how`` keeps uses of unknown coupons (``left``), unused coupons (``right``), both (``full``) or neither (``inner``).
+    ``how`` keeps uses of unknown coupons (left), unused coupons (right), both (full) or neither (inner).
     """
     uses = read_table(spark, data_dir, "coupon_uses").withColumnRenamed("user_discount_id", "coupon_id")
     matches = match_rows(uses, read_table(spark, data_dir, "coupons"), ["coupon_id"], how)
@@ -108,7 +123,8 @@ def activity_union(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders.withColumnsRenamed({"flow_number": "login_id", "created_date": "happened_at"})
     uses = read_table(spark, data_dir, "coupon_uses").withColumnRenamed("create_time", "happened_at")
     activity = stack_labelled({"ledger": ledger, "order": orders, "coupon": uses}, "origin")
-    return activity.groupBy("origin", "login_id", "happened_at", "points", "order_amount").agg(F.count("*").alias("copies"))
+    copies = activity.groupBy("origin", "login_id", "happened_at", "points", "order_amount")
+    return copies.agg(F.count("*").alias("copies"))
 
 
 @job

@@ -10,9 +10,10 @@ from tallyloom.operators import association, cleaning, distributions, profiling,
 from tallyloom.operators.reshape import pivot_table, stack_labelled
 from tallyloom.operators.rules import Rule, apply_to_rows, apply_to_values
 from tallyloom.plans import job
-from tallyloom.sources.files import read_csv, write_csv
 from tallyloom.sources.reports import Report
+from tallyloom.sources.stores import CsvExport
 from tallyloom.sources.tables import read_table
+from tallyloom.workspace import new_folder
 
 USAGE_MEASURES = ("session_length", "app_time", "site_time", "membership_years")
 SIGNUP_CHANNELS = ("app", "referral", "store", "web")
@@ -60,6 +61,20 @@ def clean_and_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the members by which of their columns are missing, to see whether gaps come together."""
+    return cleaning.missing_patterns(_members(spark, data_dir))
+
+
+@job
+def median_age_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill each missing age with the current median age of the member's tier, instead of a fixed typical age."""
+    age = finite_or_null("age")
+    ages = _members(spark, data_dir).select("shopper_id", "tier", age.alias("age"), age.isNull().alias("age_imputed"))
+    return cleaning.fill_with_group_median(ages, "age", ["tier"])
+
+
 @job
 def drop_missing(spark: SparkSession, data_dir: str, *, threshold: int = 7, output_dir: str | None = None) -> DataFrame:
     """Publish the members as cleaned by three rules for missing values, and count what each rule leaves."""
@@ -121,7 +136,8 @@ def pivot_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate mean yearly spend with job title and tier down and the sign-up channels across."""
     index = ["job_title", "tier"]
     spenders = _members(spark, data_dir).filter(is_finite("yearly_spend")).dropna(subset=index)
-    return pivot_table(spenders, index, "signup_channel", {name: name for name in SIGNUP_CHANNELS}, F.avg("yearly_spend"))
+    columns = {channel: channel for channel in SIGNUP_CHANNELS}
+    return pivot_table(spenders, index, "signup_channel", columns, F.avg("yearly_spend"))
 
 
 def impute_age(member: Column) -> Column:
@@ -142,19 +158,14 @@ def apply_row_functions(
 
 
 @job
-def csv_export_import(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, mode: str = "errorifexists"
-) -> DataFrame:
-    """Export the gold members' contact details as CSV, append everyone else's, and return the export as read back.
-
-    With ``mode="overwrite"`` the first write replaces an earlier export.
-    """
+def csv_export_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Replace the CSV export by the gold members' contact details, append everyone else's, and read it all back."""
     members, is_gold = _members(spark, data_dir), F.col("tier").eqNullSafe(1)
     columns = ["shopper_id", "email", "address", "job_title", "yearly_spend"]
-    export = Report(spark, output_dir).path("members")
-    write_csv(members.filter(is_gold).select(columns), export, mode)
-    write_csv(members.filter(~is_gold).select(columns), export, "append")
-    return read_csv(spark, export, members.select(columns).schema)
+    export = CsvExport(spark, store_dir or new_folder(spark, "export"))
+    export.overwrite(members.filter(is_gold).select(columns))
+    export.append(members.filter(~is_gold).select(columns))
+    return export.read(members.select(columns).schema)
 
 
 @job
@@ -191,7 +202,8 @@ def hexbin_counts(spark: SparkSession, data_dir: str, *, grid_size: int = 25) ->
 @job
 def pairwise_bins(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
     """Count members in the joint bins of every two usage measures, split by churn."""
-    return distributions.joint_bins(_members(spark, data_dir), USAGE_MEASURES, bins, ["churned"]).dropna(subset="churned")
+    cells = distributions.joint_bins(_members(spark, data_dir), USAGE_MEASURES, bins, ["churned"])
+    return cells.dropna(subset="churned")
 
 
 @job
@@ -206,7 +218,8 @@ def group_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean yearly spend per job title with a 95% interval."""
     members = _members(spark, data_dir).dropna(subset="job_title")
-    return association.mean_intervals(members, "yearly_spend", ["job_title"]).withColumnRenamed("mean_value", "mean_spend")
+    intervals = association.mean_intervals(members, "yearly_spend", ["job_title"])
+    return intervals.withColumnRenamed("mean_value", "mean_spend")
 
 
 @job

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import all_finite, is_finite
+from tallyloom.functions.numeric import all_finite
 from tallyloom.learning import classifiers, clustering, evaluation, kernel_svm, linear, neighbours
 from tallyloom.learning.features import CategoryEncoder, Scaler
 from tallyloom.operators.sampling import random_split, split_by_last_digit
@@ -30,8 +30,8 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_signals(members: DataFrame) -> DataFrame:
     """The members with a complete set of signals, each in a column of its own."""
-    complete = members.filter((F.size("signals") == len(SIGNALS)) & F.forall("signals", is_finite))
-    return complete.withColumns({name: F.get("signals", index) for index, name in enumerate(SIGNALS)})
+    signals = {name: F.get("signals", index) for index, name in enumerate(SIGNALS)}
+    return members.withColumns(signals).filter((F.size("signals") == len(SIGNALS)) & all_finite(*SIGNALS))
 
 
 def _examples(members: DataFrame, features: Sequence[str], label: str | None, standardise: bool = True) -> DataFrame:
@@ -77,7 +77,8 @@ def standard_scale(spark: SparkSession, data_dir: str, *, output_dir: str | None
 @job
 def train_test_split(spark: SparkSession, data_dir: str, *, test_share: float = 0.3, seed: int = 101) -> DataFrame:
     """Assign every member at random, but repeatably, to ``train`` or ``test``."""
-    return _members(spark, data_dir).select("shopper_id", random_split("shopper_id", test_share, seed).alias("split_name"))
+    side = random_split("shopper_id", test_share, seed)
+    return _members(spark, data_dir).select("shopper_id", side.alias("split_name"))
 
 
 @job
@@ -89,14 +90,17 @@ def spend_regression(spark: SparkSession, data_dir: str, *, output_dir: str | No
     scored = test.select("shopper_id", "yearly_spend", model.column().alias("prediction"))
     scored = scored.withColumn("residual", F.col("yearly_spend") - F.col("prediction"))
     scored = Report(spark, output_dir).publish("predictions", scored)
-    errors = evaluation.regression_errors(scored, "yearly_spend", "prediction").withColumnRenamed("row_count", "test_rows")
+    errors = evaluation.regression_errors(scored, "yearly_spend", "prediction")
+    errors = errors.withColumnRenamed("row_count", "test_rows")
     fitted = {"intercept": model.intercept, **model.coefficients, "train_rows": train_rows}
     terms = errors.withColumns({term: F.lit(value).cast("double") for term, value in fitted.items()})
     return terms.unpivot([], terms.columns, "term", "estimate")
 
 
 @job
-def ad_click_logistic(spark: SparkSession, data_dir: str, *, c: float = 1.0, output_dir: str | None = None) -> DataFrame:
+def ad_click_logistic(
+    spark: SparkSession, data_dir: str, *, c: float = 1.0, output_dir: str | None = None
+) -> DataFrame:
     """Estimate each held-out member's probability of clicking the ad with a logistic model."""
     usable = _members(spark, data_dir).dropna(subset="tier")
     usable = usable.filter(F.col("clicked_ad").isin(0, 1) & all_finite("session_length", "site_time"))
@@ -246,5 +250,4 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the declared segments as predictions of the true ones: precision, recall and F1 per class and overall."""
-    counts = evaluation.confusion_counts(_members(spark, data_dir), "true_segment", "declared_segment")
-    return evaluation.class_scores(counts)
+    return evaluation.class_scores(_members(spark, data_dir), "true_segment", "declared_segment")

@@ -31,12 +31,10 @@ RANKING_TYPE = """struct<data: array<struct<
     user: struct<entranceYear: string, avatar: string, major: string, name: string, school: string>>>>"""
 
 
-def redeemed_products(
-    orders: DataFrame, days: DayRange, product_labels: Mapping[str, str], status_labels: Mapping[str, str]
-) -> DataFrame:
+def redeemed_products(orders: DataFrame, days: DayRange) -> DataFrame:
     """One row per product of each promotion order; an order without products has one row, at position 0."""
     promoted = orders.filter((F.col("specific_type") == codes.PROMOTION) & days.holds_time("created_date"))
-    products = promoted.select("*", F.posexplode_outer("sku_nos").alias("index", "product")).select(
+    return promoted.select("*", F.posexplode_outer("sku_nos").alias("index", "product")).select(
         "order_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("sku_position"),
         "order_no",
@@ -44,7 +42,6 @@ def redeemed_products(
         "product",
         "order_status",
     )
-    return products.replace(dict(product_labels), subset="product").replace(dict(status_labels), subset="order_status")
 
 
 def first_addresses(extra_profiles: DataFrame) -> DataFrame:
@@ -66,7 +63,9 @@ def redemption_report(
 ) -> DataFrame:
     """List each redeemed product with a readable status and the buyer's delivery details. Missing text is ''."""
     days = codes.CLOSING_MONTH.unless_given(start, end)
-    products = redeemed_products(read_table(spark, data_dir, "app_orders"), days, product_labels, status_labels)
+    products = redeemed_products(read_table(spark, data_dir, "app_orders"), days)
+    products = products.replace(dict(product_labels), subset="product")
+    products = products.replace(dict(status_labels), subset="order_status")
     addresses = first_addresses(read_table(spark, data_dir, "extra_profiles"))
     rows = lookup(products, addresses, "login_id", "left").select(*products.columns, *DELIVERY_FIELDS)
     return Report(spark, output_dir).publish(REDEMPTIONS_TABLE, rows.fillna(""))
@@ -110,14 +109,15 @@ def pending_shipments(
 ) -> DataFrame:
     """Ask for the shipment of every promotion report row that awaits it, and return the delivered requests.
 
-    The rows are read from the report in ``report_dir``; without one, a report of the range is written first. Requests
-    go to ``transport``, by default the folder ``received`` in the store. A restart sends only what is undelivered.
+    The rows are those with ``awaiting_label`` in the report in ``report_dir``. Without one, an unlabelled report of the
+    range is written first. Requests go to ``transport``, by default the folder ``received`` in the store. A restart
+    sends only what is undelivered.
     """
     report = Report(spark, report_dir)
     if report_dir is None:
-        days, labels = codes.CLOSING_MONTH.unless_given(start, end), {codes.AWAITING_SHIPMENT: awaiting_label}
-        orders = read_table(spark, data_dir, "app_orders")
-        report.publish(REDEMPTIONS_TABLE, redeemed_products(orders, days, PRODUCT_LABELS, labels).fillna(""))
+        orders, days = read_table(spark, data_dir, "app_orders"), codes.CLOSING_MONTH.unless_given(start, end)
+        report.publish(REDEMPTIONS_TABLE, redeemed_products(orders, days).fillna(""))
+        awaiting_label = codes.AWAITING_SHIPMENT
     rows = report.read(REDEMPTIONS_TABLE, "order_id bigint, sku_position int, order_no string, order_status string")
     requests = rows.filter(F.col("order_status") == awaiting_label).select(
         F.concat_ws("/", "order_id", "sku_position").alias("request_key"),

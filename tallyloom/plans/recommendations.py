@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import pearson
+from tallyloom.operators import distributions
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import top_k, top_k_per_group
 from tallyloom.operators.sampling import split_where
@@ -24,28 +25,42 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews").filter(F.col("rating").between(1, 5))
 
 
+def _titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ratings(spark, data_dir).filter(F.isnotnull("title"))
+
+
 def _latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last rating of each item."""
     pairs = _ratings(spark, data_dir).groupBy("user_id", "item_id")
-    return materialize(pairs.agg(F.max_by("rating", "review_id").alias("rating"), F.max("review_id").alias("review_id")))
+    latest = pairs.agg(F.max_by("rating", "review_id").alias("rating"), F.max("review_id").alias("review_id"))
+    return materialize(latest)
 
 
-def _hold_out(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [part.drop("review_id") for part in split_where(_latest_ratings(spark, data_dir), F.col("review_id") % 4 == 0)]
+def _hold_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    train, test = split_where(_latest_ratings(spark, data_dir), F.col("review_id") % 4 == 0)
+    return train.drop("review_id"), test.drop("review_id")
 
 
 def _title_stats(titled: DataFrame) -> DataFrame:
-    return pin(titled.groupBy("title").agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating")))
+    return titled.groupBy("title").agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
 
 
 @job
 def title_rating_stats(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Give each title's number of ratings and their mean, and rank the ``k`` most rated."""
-    titles = _title_stats(_ratings(spark, data_dir).filter(F.isnotnull("title")))
+    titles = materialize(_title_stats(_titled_ratings(spark, data_dir)))
     ranks = top_k(titles, k, "rating_count", ["title"], "top_rank").select("title", "top_rank")
     return lookup(titles, ranks, "title", "left")
 
 
+@job
+def title_rating_histograms(spark: SparkSession, data_dir: str, *, bins: int = 70) -> DataFrame:
+    """Bin the titles by their number of ratings and by their mean, to choose how many a recommendation needs."""
+    titles = _title_stats(_titled_ratings(spark, data_dir))
+    measures = materialize(titles.unpivot([], ["rating_count", "mean_rating"], "measure", "value"))
+    return distributions.histogram(measures, "value", bins, ["measure"])
+
+
 @job
 def similar_titles(
     spark: SparkSession, data_dir: str, *, anchors: int = 2, k: int = 5, min_ratings: int = 101
@@ -54,8 +69,8 @@ def similar_titles(
 
     For each such anchor, ``top_rank`` recommends the ``k`` best correlated titles that have ``min_ratings``.
     """
-    titled = _ratings(spark, data_dir).filter(F.isnotnull("title"))
-    titles = _title_stats(titled)
+    titled = _titled_ratings(spark, data_dir)
+    titles = materialize(_title_stats(titled))
     scores = titled.groupBy("user_id", "title").agg(F.avg("rating").alias("score"))
     anchor_titles = pin(top_k(titles, anchors, "rating_count", ["title"]).select("title"))
     anchor_scores = lookup(scores, anchor_titles, "title", "semi")
@@ -66,7 +81,7 @@ def similar_titles(
         F.count("*").alias("shared_users"),
         F.when(F.abs(correlation) <= 1e-9, 0.0).otherwise(correlation).alias("correlation"),
     )
-    pairs = pin(lookup(pairs.dropna(subset="correlation"), titles, "title").drop("mean_rating"))
+    pairs = materialize(lookup(pairs.dropna(subset="correlation"), titles, "title").drop("mean_rating"))
     # Rounding keeps floating-point noise from deciding between equal correlations.
     order = [F.round("correlation", 9).desc(), "title"]
     ranks = top_k_per_group(pairs.filter(F.col("rating_count") >= min_ratings), k, ["anchor_title"], order, "top_rank")
@@ -93,7 +108,9 @@ def item_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def similar_users(spark: SparkSession, data_dir: str, *, k: int = 10, block_size: int = similarity.BLOCK_SIZE) -> DataFrame:
+def similar_users(
+    spark: SparkSession, data_dir: str, *, k: int = 10, block_size: int = similarity.BLOCK_SIZE
+) -> DataFrame:
     """Find about the ``k`` most similar users of every user, at a cost linear in the ratings."""
     found = similarity.nearest_users(_latest_ratings(spark, data_dir), k, block_size)
     return found.select("user_id", "neighbour_rank", "neighbour_id", "cosine")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import STOP_WORDS, content_words, lowercase_terms, words
 from tallyloom.learning import terms
 from tallyloom.learning.naive_bayes import TextClassifier
-from tallyloom.operators import association, profiling, quantiles
+from tallyloom.operators import association, distributions, profiling, quantiles
 from tallyloom.operators.reshape import stack_labelled
 from tallyloom.operators.rules import Rule, expand_rows
 from tallyloom.operators.sampling import split_by_last_digit, split_where
@@ -26,12 +26,16 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews").filter(F.isnotnull("review_text"))
 
 
+def _moderated_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _texts(spark, data_dir).filter(F.isnotnull("spam_label")).withColumn("length", F.length("review_text"))
+
+
 def _verdict(positive, negative) -> Column:
     return F.when(F.col("log_odds") > 0, positive).when(F.col("log_odds") <= 0, negative).alias("prediction")
 
 
 def _labelled(reviews: DataFrame, is_positive: Column) -> DataFrame:
-    return reviews.select(F.col("review_id").alias("id"), F.col("review_text").alias("text"), is_positive.alias("positive"))
+    return reviews.select("review_id", "review_text", is_positive).toDF("id", "text", "positive")
 
 
 @job
@@ -85,7 +89,8 @@ def spam_filter(
     """
     moderated = _texts(spark, data_dir).filter(F.col("spam_label").isin("ham", "spam"))
     train, test = split_where(moderated, F.col("review_id") % 5 == 0)
-    model = TextClassifier.fit(_labelled(train, F.col("spam_label") == "spam"), partial(content_words, stop_words=stop_words))
+    tokenise = partial(content_words, stop_words=stop_words)
+    model = TextClassifier.fit(_labelled(train, F.col("spam_label") == "spam"), tokenise)
     scored = model.score(test.select("review_id", "spam_label", F.col("review_text").alias("text")))
     report = Report(spark, output_dir)
     report.publish_all(model.tables())
@@ -94,7 +99,7 @@ def spam_filter(
 
 @job
 def review_star_classifier(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Tell held-out one-star from five-star reviews by their text, once from raw counts and once from TF-IDF weights."""
+    """Tell held-out one-star from five-star reviews by their text, from raw counts and from TF-IDF weights."""
     extremes = _texts(spark, data_dir).filter(F.col("rating").isin(1, 5))
     train, test = split_by_last_digit(extremes, "review_id")
     train = _labelled(train, F.col("rating") == 5)
@@ -114,7 +119,7 @@ def review_star_classifier(spark: SparkSession, data_dir: str, *, output_dir: st
 @job
 def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the texts of each spam label: how many, how repetitive and how long."""
-    texts = _texts(spark, data_dir).filter(F.isnotnull("spam_label")).withColumn("length", F.length("review_text"))
+    texts = _moderated_lengths(spark, data_dir)
     repetition = profiling.describe_values(texts, "review_text", ["spam_label"])
     return repetition.join(quantiles.describe(texts, "length", ["spam_label"]), "spam_label").select(
         "spam_label",
@@ -130,6 +135,12 @@ def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def text_length_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
+    """Bin the lengths of the texts of each spam label."""
+    return distributions.histogram(_moderated_lengths(spark, data_dir), "length", bins, ["spam_label"])
+
+
 @job
 def review_vote_correlation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Average votes and text length per star level, publish those averages, and correlate them across the levels."""

@@ -10,8 +10,12 @@ from tallyloom.sources.reports import Report
 def publish_classification(report: Report, predictions: DataFrame, truth: str, prefix: str = "") -> DataFrame:
     """Publish ``predictions`` with their confusion counts and per-class scores, and return them as stored."""
     predictions = report.publish(f"{prefix}predictions", predictions)
-    counts = evaluation.confusion_counts(predictions, truth, "prediction")
-    report.publish_all({f"{prefix}confusion_counts": counts, f"{prefix}class_scores": evaluation.class_scores(counts)})
+    report.publish_all(
+        {
+            f"{prefix}confusion_counts": evaluation.confusion_counts(predictions, truth, "prediction"),
+            f"{prefix}class_scores": evaluation.class_scores(predictions, truth, "prediction"),
+        }
+    )
     return predictions
 
 

@@ -180,9 +180,11 @@ def settlement_reconciliation(
     if store_dir is None:
         store.add_days(fill_day_gaps(settlement_measures(spark, data_dir, days), "settle_date", days), days)
     payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days)
-    report = Report(spark, output_dir)
-    report.publish("payouts_by_payee", payout_summary(spark, data_dir, days.start, days.end))
-    return report.publish("settled_days", reconcile(store.days(days), payouts))
+    tables = {
+        "settled_days": reconcile(store.days(days), payouts),
+        "payouts_by_payee": payout_summary(spark, data_dir, days.start, days.end),
+    }
+    return Report(spark, output_dir).publish_all(tables)["settled_days"]
 
 
 @job
@@ -244,6 +246,12 @@ def settlement_overview(
     return Report(spark, output_dir).publish("settlement_overview", sideways.withColumn("total", total))
 
 
+@job
+def order_detail(spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
+    """List the campus orders behind the settlement's daily figures, for checking a disputed day."""
+    return spend.order_details(read_table(spark, data_dir, "app_orders"), codes.SEASON.unless_given(start, end))
+
+
 @job
 def merchant_attribution(
     spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None
@@ -252,7 +260,7 @@ def merchant_attribution(
 
     Orders whose content names no merchant, or cannot be read, go to ``other``.
     """
-    orders = spend.order_details(read_table(spark, data_dir, "app_orders"), codes.SEASON.unless_given(start, end))
+    orders = order_detail(spark, data_dir, start, end)
     orders = with_json(orders, "content_json", "struct<deviceMerchant:string>", "content")
     merchant = F.coalesce("content.deviceMerchant", F.lit("other")).alias("merchant")
     daily = orders.groupBy(merchant, "order_day").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Day, DayRange
 from tallyloom.functions.numeric import is_finite
-from tallyloom.operators import peers, timeseries
+from tallyloom.operators import distributions, peers, timeseries
 from tallyloom.plans import job
 from tallyloom.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def return_risk_summary(spark: SparkSession, data_dir: str, *, year: int = 2019) -> DataFrame:
-    """Find each ticker's peak, its worst and best day (the earliest on a tie), and its volatility overall and in a year."""
+    """Find each ticker's peak, its first worst and best day, and its volatility overall and in one year."""
     change, day = F.col("daily_return"), F.col("trade_date")
     worst, best = (F.min_by(day, F.when(change.isNotNull(), F.struct(loss, day))) for loss in (change, -change))
     return (
@@ -49,6 +49,15 @@ def return_risk_summary(spark: SparkSession, data_dir: str, *, year: int = 2019)
     )
 
 
+@job
+def return_histograms(
+    spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None, *, bins: int = 100
+) -> DataFrame:
+    """Bin each ticker's daily returns in a range of days; the first of them may use an earlier close."""
+    returns = daily_returns(spark, data_dir).filter(FISCAL_YEAR.unless_given(start, end).holds_day("trade_date"))
+    return distributions.histogram(returns, "daily_return", bins, ["ticker"])
+
+
 @job
 def moving_averages(
     spark: SparkSession,
@@ -75,6 +84,13 @@ def close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.peer_correlations(_quotes(spark, data_dir), "basket", *_SERIES)
 
 
+@job
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the daily returns of every two tickers of a basket, which a shared trend cannot inflate."""
+    returns = timeseries.with_returns(_quotes(spark, data_dir).select("basket", *_SERIES).distinct(), *_SERIES)
+    return peers.peer_correlations(returns, "basket", "ticker", "trade_date", "daily_return")
+
+
 @job
 def series_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily difference between each ticker's close and that of its basket's first ticker."""

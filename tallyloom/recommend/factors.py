@@ -1,21 +1,22 @@
 """A factor model of the observed ratings, by MLlib's alternating least squares."""
 
-import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import clip, dot, or_zero
+from tallyloom.learning.training import LIGHT_WORK, task_count
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import with_position
 from tallyloom.recommend.matrix import CELL
-from tallyloom.workspace import shared_folder
+from tallyloom.workspace import shared_folder, side_by_side
 
-# The number of blocks follows the cores, but keeps a block's ratings between these two sizes.
-_MIN_BLOCK_RATINGS = 20_000
-_MAX_BLOCK_RATINGS = 5_000_000
-_LARGEST_INT = 2**31 - 1
+# ALS solves for a user or item in one task. One with more ratings than this is trained as several shards instead, each
+# with plenty of ratings to learn nearly the same factors.
+MAX_SHARD_RATINGS = 100_000
 
 
 def predict_from_factors(
@@ -26,35 +27,47 @@ def predict_from_factors(
     iterations: int = 8,
     scale: tuple[float, float] = (1.0, 5.0),
     seed: int = 101,
+    shard_size: int = MAX_SHARD_RATINGS,
 ) -> DataFrame:
     """Add a ``prediction`` within ``scale`` to each wanted cell.
 
     The factors explain deviations from the mean rating, so a user or item without training ratings gets that mean.
     """
-    widest = (F.max(F.abs(F.col(side).cast("double"))) for side in CELL)
-    count, mean, *largest_ids = train.agg(F.count("*"), F.avg("rating"), *widest).first()
+    spark = train.sparkSession
+    count, mean = train.agg(F.count("*"), F.avg("rating")).first()
     if not count:
         return wanted.withColumn("prediction", F.lit(None).cast("double"))
+    number_users, number_items = side_by_side(spark, *(partial(_numbering, train, side, shard_size) for side in CELL))
 
-    numbered = wanted
-    for side, largest in zip(CELL, largest_ids):
-        train, numbered = _with_numbers(train, numbered, side, renumber=largest > _LARGEST_INT)
-    # ALS cuts its own lineage with checkpoints once a folder is set.
-    shared_folder(train.sparkSession)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, min(cores, count // _MIN_BLOCK_RATINGS), math.ceil(count / _MAX_BLOCK_RATINGS))
-    learner = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed, userCol="user_id_no", itemCol="item_id_no")
-    model = learner.setNumBlocks(blocks).fit(train.withColumn("rating", F.col("rating") - mean))
-
-    scored = lookup(numbered, model.userFactors.toDF("user_id_no", "user_factors"), "user_id_no", "left")
+    # ALS cuts its own lineage with checkpoints once the session has a folder for them.
+    shared_folder(spark)
+    learner = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed)
+    learner.setUserCol("user_id_no").setItemCol("item_id_no").setNumBlocks(task_count(spark, count, LIGHT_WORK))
+    model = learner.fit(number_items(number_users(train)).withColumn("rating", F.col("rating") - mean))
+
+    scored = number_items(number_users(wanted))
+    scored = lookup(scored, model.userFactors.toDF("user_id_no", "user_factors"), "user_id_no", "left")
     scored = lookup(scored, model.itemFactors.toDF("item_id_no", "item_factors"), "item_id_no", "left")
-    return scored.select(*wanted.columns, clip(mean + or_zero(dot("user_factors", "item_factors")), *scale).alias("prediction"))
+    prediction = clip(mean + or_zero(dot("user_factors", "item_factors")), *scale)
+    return scored.select(*wanted.columns, prediction.alias("prediction"))
+
+
+def _numbering(train: DataFrame, side: str, shard_size: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``<side>_no``, the 32-bit number by which ALS knows a cell's user or item.
+
+    That is the id itself, unless some id does not fit or has to be split into shards.
+    """
+    name, own_id = f"{side}_no", F.col(side).try_cast("int")
+    sizes = train.groupBy(side).agg(F.ceil(F.count("*") / shard_size).cast("int").alias("shards"))
+    if sizes.filter(own_id.isNull() | (F.col("shards") > 1)).isEmpty():
+        return lambda cells: cells.withColumn(name, own_id)
+
+    shards = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    shards = with_position(shards, [side, "shard"], name).withColumn(name, F.col(name).cast("int"))
 
+    def number(cells: DataFrame) -> DataFrame:
+        sized = lookup(cells, shards.filter(F.col("shard") == 0).select(side, "shards"), side, "left")
+        sharded = sized.withColumn("shard", F.pmod(F.hash(*CELL), "shards"))
+        return lookup(sharded, shards.drop("shards"), [side, "shard"], "left").select(*cells.columns, name)
 
-def _with_numbers(train: DataFrame, wanted: DataFrame, side: str, renumber: bool) -> tuple[DataFrame, DataFrame]:
-    """Add the 32-bit number by which ALS knows each user or item: its id if all fit, otherwise its position."""
-    name = f"{side}_no"
-    if not renumber:
-        return train.withColumn(name, F.col(side).cast("int")), wanted.withColumn(name, F.col(side).try_cast("int"))
-    numbers = with_position(train.select(side).distinct(), [side], name).withColumn(name, F.col(name).cast("int"))
-    return lookup(train, numbers, side), lookup(wanted, numbers, side, "left")
+    return number

@@ -23,83 +23,101 @@ def with_lengths(ratings: DataFrame, side: str) -> DataFrame:
     return lookup(ratings, sizes, side)
 
 
-def busy_users(cells: DataFrame, threshold: int) -> DataFrame:
-    """The users with more than ``threshold`` cells, and their ``degree``."""
-    return pin(cells.groupBy("user_id").agg(F.count("*").alias("degree")).filter(F.col("degree") > threshold))
-
-
-def _paired_by_user(left: DataFrame, right: DataFrame, busy: DataFrame, tile_size: int) -> DataFrame:
-    """Join ``left`` (with ``item_a``) to ``right`` (with ``item_b``) by user, cutting busy users into a grid of tiles."""
-    keys = ["user_id"]
-    if not busy.isEmpty():
-        strips = F.coalesce(F.ceil(F.col("degree") / tile_size).cast("int"), F.lit(1))
-        left, right = (
-            lookup(side, busy, "user_id", "left")
-            .withColumn(own, F.pmod(F.hash(item), strips))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), strips - 1)))
+class UserTiles:
+    """Pairs up the items of each user, cutting the pairs of the ``busy`` users of ``cells`` into a grid of tiles."""
+
+    def __init__(self, cells: DataFrame, tile_size: int = TILE_SIZE):
+        degrees = cells.groupBy("user_id").agg(F.count("*").alias("degree"))
+        self.busy = pin(degrees.filter(F.col("degree") > tile_size))
+        self._strips = F.coalesce(F.ceil(F.col("degree") / tile_size).cast("int"), F.lit(1))
+
+    def pair_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join rows with an ``item_a`` to rows with an ``item_b`` by user."""
+        keys = ["user_id"]
+        if not self.busy.isEmpty():
+            left, right = self._across_strip(left, "a", "b"), self._across_strip(right, "b", "a")
+            keys += ["strip_a", "strip_b"]
+        return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys)
+
+    def _across_strip(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one strip of the grid, and copy it to every tile of that strip."""
+        return (
+            lookup(rows, self.busy, "user_id", "left")
+            .withColumn(f"strip_{own}", F.pmod(F.hash(f"item_{own}"), self._strips))
+            .withColumn(f"strip_{other}", F.explode(F.sequence(F.lit(0), self._strips - 1)))
             .drop("degree")
-            for side, item, own, other in ((left, "item_a", "strip_a", "strip_b"), (right, "item_b", "strip_b", "strip_a"))
         )
-        keys += ["strip_a", "strip_b"]
-    return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys)
 
 
-def item_products(cells: DataFrame, tile_size: int = TILE_SIZE, busy: DataFrame | None = None) -> DataFrame:
+def item_products(cells: DataFrame, tiles: UserTiles) -> DataFrame:
     """The dot ``product`` and ``shared_users`` of every two items with a common user, for ``item_a <= item_b``."""
-    busy = busy_users(cells, tile_size) if busy is None else busy
-    left, right = (cells.select(*CELL, "weight").toDF("user_id", f"item_{x}", f"weight_{x}") for x in "ab")
-    pairs = _paired_by_user(left, right, busy, tile_size).filter(F.col("item_a") <= F.col("item_b"))
+    left, right = (cells.select(*CELL, "weight").toDF("user_id", f"item_{side}", f"weight_{side}") for side in "ab")
+    pairs = tiles.pair_up(left, right).filter(F.col("item_a") <= F.col("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(
         F.count("*").alias("shared_users"), F.sum(F.col("weight_a") * F.col("weight_b")).alias("product")
     )
 
 
-def sampled_triple_product(wanted: DataFrame, first: DataFrame, second: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def user_products(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The dot ``product`` of each ``user_id`` of one matrix with each ``other_id`` of another.
+
+    One of the two must have few users, or a popular item makes the result quadratic.
+    """
+    shared = lookup(first.select(*CELL, "weight"), _as_others(second), "item_id")
+    return shared.groupBy("user_id", "other_id").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
+
+
+def sampled_triple_product(
+    wanted: DataFrame, first: DataFrame, second: DataFrame, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """The ``wanted`` cells of ``first @ second.T @ second`` as ``product``; cells that are 0 may be absent.
 
-    Multiplying from the right costs the square of each user's degree, however popular the items are. Multiplying from
-    the left costs up to the whole matrix per user. Each user goes the cheaper way, which keeps the work within the
+    Going through item products costs the square of a user's degree, however popular the items are. Going through user
+    products costs up to the whole matrix per user. Each user goes the cheaper way, which keeps the work within the
     matrix size to the power 1.5 even if one user or item holds a large share of it (Yuster and Zwick, 2005).
     """
     involved = stack([wanted.select(*CELL), second.select(*CELL)])
-    busy = busy_users(involved, tile_size)
-    giants = busy
-    if not busy.isEmpty():
-        giants = pin(busy.filter(F.col("degree") > math.isqrt(involved.count())).select("user_id"))
+    tiles = UserTiles(involved, tile_size)
+    giants = tiles.busy
+    if not giants.isEmpty():
+        giants = pin(giants.filter(F.col("degree") > math.isqrt(involved.count())))
+
+    def of_giants(cells: DataFrame) -> DataFrame:
+        return lookup(cells, giants, "user_id", "semi")
+
+    def of_others(cells: DataFrame) -> DataFrame:
+        return lookup(cells, giants, "user_id", "anti")
+
     if giants.isEmpty():
-        terms = _through_items(wanted, first, second, busy, tile_size)
+        terms = [_through_items(wanted, first, second, tiles)]
     else:
-        small, large = ([lookup(m, giants, "user_id", how) for m in (wanted, first, second)] for how in ("anti", "semi"))
-        by_items = _through_items(*small, busy, tile_size)
-        terms = stack([by_items, _through_users(wanted, first, large[2]), _through_users(large[0], large[1], small[2])])
-    return terms.groupBy(*CELL).agg(F.sum("term").alias("product"))
+        terms = [
+            _through_items(of_others(wanted), of_others(first), of_others(second), tiles),
+            _through_users(of_giants(wanted), of_giants(first), of_others(second)),
+            _through_users(wanted, first, of_giants(second)),
+        ]
+    return stack(terms).groupBy(*CELL).agg(F.sum("term").alias("product"))
 
 
-def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, busy: DataFrame, tile_size: int) -> DataFrame:
+def _as_others(cells: DataFrame) -> DataFrame:
+    return cells.select(F.col("user_id").alias("other_id"), "item_id", F.col("weight").alias("other_weight"))
+
+
+def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles) -> DataFrame:
     targets = wanted.select("user_id", F.col("item_id").alias("item_a"))
     rated = first.select("user_id", F.col("item_id").alias("item_b"), "weight")
-    needed = _paired_by_user(targets, rated, busy, tile_size).select(
+    needed = tiles.pair_up(targets, rated).select(
         "user_id",
         F.col("item_a").alias("item_id"),
         F.least("item_a", "item_b").alias("item_a"),
         F.greatest("item_a", "item_b").alias("item_b"),
         "weight",
     )
-    terms = lookup(needed, item_products(second, tile_size, busy), ["item_a", "item_b"])
+    terms = lookup(needed, item_products(second, tiles), ["item_a", "item_b"])
     return terms.select(*CELL, (F.col("weight") * F.col("product")).alias("term"))
 
 
 def _through_users(wanted: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
-    raters = second.select(F.col("user_id").alias("other_id"), "item_id", F.col("weight").alias("other_weight"))
-    paths = lookup(lookup(wanted.select(*CELL), raters, "item_id"), user_products(first, second), ["user_id", "other_id"])
-    return paths.select(*CELL, (F.col("product") * F.col("other_weight")).alias("term"))
-
-
-def user_products(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The dot ``product`` of each ``user_id`` of one matrix with each ``other_id`` of another.
-
-    One of the two must have few users, or a popular item makes the result quadratic.
-    """
-    others = second.select(F.col("user_id").alias("other_id"), "item_id", F.col("weight").alias("other_weight"))
-    shared = lookup(first.select(*CELL, "weight"), others, "item_id")
-    return shared.groupBy("user_id", "other_id").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
+    raters = lookup(wanted.select(*CELL), _as_others(second), "item_id")
+    terms = lookup(raters, user_products(first, second), ["user_id", "other_id"])
+    return terms.select(*CELL, (F.col("product") * F.col("other_weight")).alias("term"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import uniform_hash
 from tallyloom.operators.joins import lookup, stack
 from tallyloom.operators.ordering import top_k_per_group, with_position
-from tallyloom.recommend.matrix import CELL, TILE_SIZE, item_products, user_products, with_lengths
+from tallyloom.recommend.matrix import CELL, TILE_SIZE, UserTiles, item_products, user_products, with_lengths
 from tallyloom.workspace import materialize, spread
 
 BLOCK_SIZE = 512
@@ -23,7 +23,7 @@ _MATCH_SCHEMA = "user_id bigint, neighbour_id bigint, cosine double"
 def item_cosines(ratings: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """The exact ``cosine`` and ``shared_users`` of every two items, ``item_a < item_b``, that share a rater."""
     unit = with_lengths(ratings, "item_id").select(*CELL, (F.col("rating") / F.col("length")).alias("weight"))
-    products = item_products(materialize(unit), tile_size)
+    products = item_products(materialize(unit), UserTiles(ratings, tile_size))
     return products.filter(F.col("item_a") < F.col("item_b")).withColumnRenamed("product", "cosine")
 
 
@@ -54,16 +54,20 @@ def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_
 
 
 def _block_matches(cells: DataFrame, k: int, block_size: int) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("draw", "item_id", "weight"))).alias("entries")
-    vectors = cells.groupBy("user_id").agg(entries)
-    vectors = materialize(vectors.select("user_id", "entries.item_id", "entries.weight").toDF("user_id", "items", "weights"))
-    first, second = F.get("items", 0), F.get("items", 1)
-    line = vectors.select("*", F.inline(F.arrays_zip("items", "weights")).alias("item_id", "weight")).select(
-        "item_id", F.when(first == F.col("item_id"), second).otherwise(first).alias("other_item"), "weight", "user_id"
-    )
-    seats = with_position(line, line.columns).select("user_id", F.floor(F.col("row_position") / block_size).alias("block"))
-    blocks = spread(seats.distinct().join(vectors, "user_id"), "block").groupBy("block")
-    return blocks.applyInArrow(lambda block: _best_in_block(block, k), _MATCH_SCHEMA)
+    """Each user's best ``k`` matches in every block that they sit in."""
+    entries = F.sort_array(F.collect_list(F.struct("draw", "item_id", "weight")))
+    vectors = cells.groupBy("user_id").agg(entries["item_id"].alias("items"), entries["weight"].alias("weights"))
+    vectors = materialize(vectors)
+
+    first_pick, second_pick = F.get("items", 0), F.get("items", 1)
+    other_item = F.when(first_pick == F.col("item_id"), second_pick).otherwise(first_pick)
+    line = vectors.select("*", F.inline(F.arrays_zip("items", "weights")).alias("item_id", "weight"))
+    line = line.select("item_id", other_item.alias("other_item"), "weight", "user_id")
+    block = F.floor(F.col("row_position") / block_size)
+    seats = with_position(line, line.columns).select("user_id", block.alias("block")).distinct()
+
+    blocks = spread(seats.join(vectors, "user_id"), "block").groupBy("block")
+    return blocks.applyInArrow(lambda users: _best_in_block(users, k), _MATCH_SCHEMA)
 
 
 def _best_in_block(block: pa.Table, k: int) -> pa.Table:
@@ -75,8 +79,8 @@ def _best_in_block(block: pa.Table, k: int) -> pa.Table:
     k = min(k, len(users))
     others = np.argpartition(cosines, -k, axis=1)[:, -k:].ravel()
     rows = np.repeat(np.arange(len(users)), k)
-    best = cosines[rows, others]
-    return pa.table({"user_id": users[rows], "neighbour_id": users[others], "cosine": np.minimum(best, 1)}).filter(best > 0)
+    best = np.minimum(cosines[rows, others], 1)
+    return pa.table({"user_id": users[rows], "neighbour_id": users[others], "cosine": best}).filter(best > 0)
 
 
 def _gram_matrix(size: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:

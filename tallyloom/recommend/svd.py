@@ -1,59 +1,134 @@
 """The truncated singular value decomposition of the zero-filled rating matrix R.
 
 The leading right singular vectors are found by Chebyshev-accelerated subspace iteration on ``R.T @ R`` (Rutishauser,
-1970). The vectors are a table with one row per item, and each multiplication is a join and a sum, so nothing whose size
-depends on the number of users or items leaves the cluster: only square matrices as wide as the subspace do.
+1970). The subspace's basis has a row per item. While it is small enough to broadcast, a step is one pass over the
+ratings without a shuffle. For a larger catalogue the basis is a table, a step is two joins and two sums, and only
+square matrices as wide as the subspace leave the executors.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import dot, or_zero, uniform_hash
 from tallyloom.learning.arrays import sum_over_batches, to_lists, to_matrix
 from tallyloom.operators.joins import lookup
-from tallyloom.workspace import materialize
+from tallyloom.workspace import cached, literal_table, materialize
 
-MAX_STEPS = 200
+MAX_BROADCAST_BYTES = 16 << 20
+MAX_STEPS = 300
 
-# Shifting by these shares of the smallest kept eigenvalue, in turn, damps all smaller ones as fast as a polynomial can.
+# Shifting by these shares of the smallest kept eigenvalue, in turn, damps all smaller ones as fast as possible.
 _CHEBYSHEV_ROOTS = tuple((1 + math.cos(math.pi * odd / 8)) / 2 for odd in (5, 3, 7, 1))
+_VECTOR_SCHEMA = "item_id bigint, vector array<double>"
 
 
-def predict_from_svd(train: DataFrame, wanted: DataFrame, rank: int = 20, tolerance: float = 1e-3) -> DataFrame:
+def predict_from_svd(train: DataFrame, wanted: DataFrame, rank: int = 20, **options) -> DataFrame:
     """Add to each wanted cell its ``prediction``: its value in the nearest matrix of at most that rank."""
-    items = right_singular_vectors(train, rank, tolerance)
+    items = right_singular_vectors(train, rank, **options)
     users = _multiply(train, items, "item_id", "user_id", rank)
     scored = lookup(wanted, users.toDF("user_id", "user_vector"), "user_id", "left")
     scored = lookup(scored, items.toDF("item_id", "item_vector"), "item_id", "left")
     return scored.select(*wanted.columns, or_zero(dot("user_vector", "item_vector")).alias("prediction"))
 
 
-def right_singular_vectors(ratings: DataFrame, rank: int, tolerance: float = 1e-3) -> DataFrame:
+def right_singular_vectors(
+    ratings: DataFrame, rank: int, tolerance: float = 1e-4, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Each item's ``vector`` of ``rank`` coordinates; those beyond the matrix's own rank are 0.
 
-    ``tolerance`` bounds the estimated sine of the angle between each computed singular vector and the true subspace.
+    ``tolerance`` bounds the estimated sine of the angle between each computed vector and the true subspace.
     """
     width = 3 * rank + 4
-    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda column: uniform_hash(0, "item_id", column) - 0.5)
-    basis = materialize(ratings.select("item_id").distinct().withColumn("vector", noise))
+    max_items = max_broadcast_bytes // (8 * width)
+    items = ratings.select("item_id").distinct().limit(max_items + 1).toArrow()["item_id"].to_numpy()
+    if len(items) == 0:
+        return literal_table(ratings.sparkSession, [], _VECTOR_SCHEMA)
+    if len(items) > max_items:
+        return _iterate(_TableBasis(ratings, width), rank, width, tolerance)
+    # A user's row is no longer than the catalogue, whose size was just checked.
+    user_rows = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("cells"))
+    with cached(user_rows.select("cells.item_id", "cells.rating")) as rows:
+        return _iterate(_BroadcastBasis(rows, np.sort(items), width), rank, width, tolerance)
+
+
+class _BroadcastBasis:
+    """A basis held as one matrix, whose rows follow the sorted ``items``."""
+
+    def __init__(self, user_rows: DataFrame, items: np.ndarray, width: int):
+        self._user_rows = user_rows
+        self._items = items
+        self._basis = self._with_image = np.random.default_rng(0).standard_normal((len(items), width))
+
+    def gram_with_image(self) -> np.ndarray:
+        shared = self._user_rows.sparkSession.sparkContext.broadcast((self._items, self._basis.T.copy()))
+
+        def image(batch: pa.RecordBatch) -> np.ndarray:
+            items, vectors = shared.value
+            users, ratings = pc.list_parent_indices(batch["rating"]).to_numpy(), batch["rating"].flatten().to_numpy()
+            places = np.searchsorted(items, batch["item_id"].flatten())
+            scores = (np.bincount(users, ratings * vector[places]) for vector in vectors)
+            return np.concatenate([np.bincount(places, ratings * score[users], len(items)) for score in scores])
+
+        images = sum_over_batches(self._user_rows, image)
+        shared.destroy()
+        self._with_image = np.hstack([self._basis, images.reshape(-1, len(self._items)).T])
+        return self._with_image.T @ self._with_image
+
+    def recombine(self, mixture: np.ndarray) -> None:
+        self._basis = self._with_image @ mixture
+
+    def table(self) -> DataFrame:
+        vectors = pa.table({"item_id": self._items, "vector": to_lists(self._basis)})
+        return self._user_rows.sparkSession.createDataFrame(vectors, _VECTOR_SCHEMA)
+
+
+class _TableBasis:
+    """A basis held as a table of ``item_id`` and ``vector``, written down at every step."""
+
+    def __init__(self, ratings: DataFrame, width: int):
+        self._ratings = ratings
+        self._width = width
+        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: uniform_hash(0, "item_id", n) - 0.5)
+        self._basis = self._with_image = materialize(ratings.select("item_id").distinct().withColumn("vector", noise))
+
+    def gram_with_image(self) -> np.ndarray:
+        def gram(batch: pa.RecordBatch) -> np.ndarray:
+            vectors = to_matrix(batch["vector"])
+            return (vectors.T @ vectors).ravel()
+
+        scores = _multiply(self._ratings, self._basis, "item_id", "user_id", self._width)
+        image = _multiply(self._ratings, scores, "user_id", "item_id", self._width).toDF("item_id", "image")
+        both = self._basis.join(image, "item_id").select("item_id", F.concat("vector", "image").alias("vector"))
+        self._with_image = materialize(both)
+        return sum_over_batches(self._with_image, gram).reshape(2 * self._width, -1)
+
+    def recombine(self, mixture: np.ndarray) -> None:
+        @F.arrow_udf("array<double>")
+        def mixed(rows: pa.Array) -> pa.Array:
+            return to_lists(to_matrix(rows) @ mixture)
+
+        self._basis = self._with_image.withColumn("vector", mixed("vector"))
+
+    def table(self) -> DataFrame:
+        return materialize(self._basis)
+
+
+def _iterate(basis: _BroadcastBasis | _TableBasis, rank: int, width: int, tolerance: float) -> DataFrame:
+    """Each step sets the basis beside its image under ``R.T @ R`` and mixes their columns into the next basis."""
     for step in range(MAX_STEPS):
-        image = _multiply(ratings, _multiply(ratings, basis, "item_id", "user_id", width), "user_id", "item_id", width)
-        both = basis.join(image.toDF("item_id", "image"), "item_id")
-        both = materialize(both.select("item_id", F.concat("vector", "image").alias("vector")))
-        gram = sum_over_batches(both, _gram_matrix)
-        if gram is None:
-            return basis
-        values, rotation, residuals = _ritz_pairs(gram.reshape(2 * width, 2 * width), width)
-        gaps = np.maximum(values[:rank] - values[-1], 1e-3 * values[:rank])
-        if np.all(residuals[:rank] <= tolerance * gaps + 1e-7 * values[0]):
-            return materialize(_combined(both, np.vstack([rotation, np.zeros_like(rotation)])[:, :rank]))
+        values, rotation, residuals = _ritz_pairs(basis.gram_with_image(), width)
+        gaps = np.maximum(values - values[-1], 0.01 * values)
+        if np.all((residuals <= tolerance * gaps + 1e-13 * values[0])[:rank]):
+            basis.recombine(np.vstack([rotation, np.zeros_like(rotation)])[:, :rank])
+            return basis.table()
         shift = _CHEBYSHEV_ROOTS[step % len(_CHEBYSHEV_ROOTS)] * values[-1] if step else 0.0
-        rotation = rotation / np.where(values > 0, values, 1.0)
-        basis = _combined(both, np.vstack([-shift * rotation, rotation]))
+        rotation /= np.where(values > 0, np.hypot(values - shift, residuals), 1.0)
+        basis.recombine(np.vstack([-shift * rotation, rotation]))
     raise RuntimeError(f"The singular vectors did not converge in {MAX_STEPS} steps")
 
 
@@ -63,11 +138,6 @@ def _multiply(ratings: DataFrame, vectors: DataFrame, source: str, target: str,
     return lookup(ratings, vectors, source).groupBy(target).agg(F.expr(f"array({sums})").alias("vector"))
 
 
-def _gram_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    vectors = to_matrix(batch["vector"])
-    return (vectors.T @ vectors).ravel()
-
-
 def _ritz_pairs(gram: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the Gram matrix of a basis beside its image: the best eigenpairs within the basis, largest first.
 
@@ -76,7 +146,7 @@ def _ritz_pairs(gram: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, n
     """
     overlap, cross, image = gram[:width, :width], gram[:width, width:], gram[width:, width:]
     lengths, directions = np.linalg.eigh(overlap)
-    independent = lengths > 1e-12 * lengths[-1]
+    independent = lengths > 1e-14 * lengths[-1]
     orthonormal = directions[:, independent] / np.sqrt(lengths[independent])
     found, vectors = np.linalg.eigh(orthonormal.T @ cross @ orthonormal)
     values, rotation = np.zeros(width), np.zeros((width, width))
@@ -85,13 +155,3 @@ def _ritz_pairs(gram: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, n
     values[negligible], rotation[:, negligible] = 0, 0
     residuals = np.sqrt(np.maximum(np.einsum("ij,ij->j", rotation, image @ rotation) - values**2, 0))
     return values, rotation, residuals
-
-
-def _combined(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Each row's vector times a small matrix."""
-
-    @F.arrow_udf("array<double>")
-    def times_matrix(rows: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(rows) @ matrix)
-
-    return vectors.withColumn("vector", times_matrix("vector"))

@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled JSON and text compress well but are costly per row, so small partitions still deserve their own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Iterative jobs and streams run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs several JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

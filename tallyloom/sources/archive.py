@@ -42,7 +42,7 @@ def read_archive(spark: SparkSession, folder: str, days: DayRange | None = None)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Add the event columns and ``line_kind``: ``event`` for a JSON object, else ``bad``. Only bad lines keep their text."""
+    """Add the event columns and ``line_kind``: ``event`` for a JSON object, else ``bad``. Only bad lines keep text."""
     declared = ", ".join(f"`{key}`:string" for _, key, _ in EVENT_FIELDS)
     event = F.col("event")
     columns = {name: event[key].try_cast(data_type) for name, key, data_type in EVENT_FIELDS}

@@ -1,7 +1,4 @@
-"""CSV, delimited and plain text files.
-
-Writers refuse to touch an existing folder unless the caller passes Spark's ``append`` or ``overwrite`` mode.
-"""
+"""CSV, delimited and plain text files. Writers create a folder or append to one; none removes a file."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +13,13 @@ _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTraili
 MAX_CSV_ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(
-    frame: DataFrame, path: str, mode: str = "errorifexists", *, separator: str = ",", header: bool = True
-) -> None:
+def write_csv(frame: DataFrame, path: str, *, append: bool = False, separator: str = ",", header: bool = True) -> None:
     """Write UTF-8 CSV. Null and empty text are both written as an empty field."""
-    writer = frame.write.mode(mode).options(**_CSV_DIALECT, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
-    writer.csv(path, sep=separator, header=header, emptyValue="", lineSep="\n")
+    writer = frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
+    writer.csv(path, "append" if append else "errorifexists", sep=separator, header=header, emptyValue="", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, *, separator: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructType, separator: str = ",") -> DataFrame:
     """Read CSV files whose header must match ``schema`` and whose quoted fields may span lines."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
     return reader.csv(path, sep=separator, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
@@ -35,10 +30,10 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
     return spark.read.schema(schema).csv(path, sep=separator, quote="", mode="FAILFAST")
 
 
-def write_lines(frame: DataFrame, line: ColumnOrName, path: str, mode: str = "errorifexists") -> None:
+def write_lines(frame: DataFrame, line: ColumnOrName, path: str) -> None:
     """Write the non-null values of ``line`` as UTF-8 text. A line break inside a value is written as ``\\n``."""
     lines = frame.select(F.explode(F.array(as_column(line))).alias("line")).dropna()
-    lines.select(F.regexp_replace("line", r"\r\n?|\n", r"\\n")).write.mode(mode).text(path)
+    lines.select(F.regexp_replace("line", r"\r\n?|\n", r"\\n")).write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

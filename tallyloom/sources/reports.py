@@ -31,6 +31,8 @@ class Report:
 
     def publish(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table and return it as stored, so that later steps do not compute it again."""
+        if table.isLocal():
+            table = table.coalesce(1)
         if self.file_format == "csv":
             write_csv(table, self.path(name))
         else:

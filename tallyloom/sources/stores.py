@@ -1,11 +1,12 @@
-"""Keyed Parquet tables that can be written again after a stop without repeating or losing a row.
+"""Tables that can be written again after a stop without repeating or losing a row.
 
-Each table expects one writer at a time. Neither kind ever changes or removes a stored file.
+Each table expects one writer at a time. None of them ever changes or removes a stored file.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import lookup, stack
+from tallyloom.sources.files import read_csv, write_csv
 from tallyloom.workspace import literal_table, matching_paths, path_exists
 
 
@@ -44,66 +46,89 @@ class _Commit(NamedTuple):
     path: str
 
 
-class UpsertTable:
-    """A table that takes inserts and updates at a cost that follows the size of the change.
-
-    Every upsert writes its rows to a new numbered folder, which counts once Spark has marked it complete. Reading
-    passes those folders' rows, with their ``commit_no``, to ``merge``, which returns one row per key. After
-    ``max_changes`` folders the merged table is written as a snapshot, and reading starts there.
-    """
+class _CommitLog:
+    """Numbered folders, each a ``snapshot`` or ``changes``. One counts once Spark has marked it with ``_SUCCESS``."""
 
     _COMPLETE = re.compile(r"(.*/(\d+)-(snapshot|changes)-\w+)/_SUCCESS")
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], max_changes: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self.merge = merge
-        self.max_changes = max_changes
 
     def is_new(self) -> bool:
         return not self._commits()
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later upserts do not affect the returned rows."""
-        return self._merged([self._rows(commit.path) for commit in self._live_commits()])
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Store ``changes``, which have one row per key and any of the table's columns, and return them as stored."""
-        changes = changes.to(self.schema)
-        live = self._live_commits()
-        number = live[-1].number + 1 if live else 0
-        stored = self._write(changes, number, "changes")
-        if len(live) >= self.max_changes:
-            self._write(self.read(), number + 1, "snapshot")
-        return stored
-
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced. Their owner may remove them once no reader uses them."""
-        live = self._live_commits()
-        return [commit.path for commit in self._commits() if commit not in live]
+        live = self._live_folders()
+        return [commit.path for commit in self._commits() if commit.path not in live]
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
+    def _commit(self, kind: str, write: Callable[[str], None]) -> str:
+        number = max((commit.number + 1 for commit in self._commits()), default=0)
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self._rows(folder)
+        write(folder)
+        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+            raise RuntimeError("Stores need mapreduce.fileoutputcommitter.marksuccessfuljobs to be on")
+        return folder
 
-    def _rows(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _commits(self) -> list[_Commit]:
+        found = map(self._COMPLETE.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
+        return [_Commit(int(match[2]), match[3] == "snapshot", match[1]) for match in found if match]
+
+    def _live_folders(self) -> list[str]:
+        commits = self._commits()
+        newest_snapshot = max((commit.number for commit in commits if commit.is_snapshot), default=0)
+        return [commit.path for commit in commits if commit.number >= newest_snapshot]
+
+
+class UpsertTable(_CommitLog):
+    """A Parquet table that takes inserts and updates at a cost that follows the size of the change.
+
+    Every upsert writes its rows to a folder of its own. Reading passes those folders' rows, with their ``commit_no``,
+    to ``merge``, which returns one row per key. After ``max_changes`` folders the merged table is written as a
+    snapshot, and reading starts there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        max_changes: int = 16,
+    ):
+        super().__init__(spark, path)
+        self.schema = StructType.fromDDL(schema)
+        self.merge = merge
+        self.max_changes = max_changes
 
-    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The table as of now. Later upserts do not affect the returned rows."""
+        parts = [self._rows(folder) for folder in self._live_folders()]
         if len(parts) <= 1:
             return parts[0] if parts else literal_table(self.spark, [], self.schema)
         numbered = [part.withColumn("commit_no", F.lit(number)) for number, part in enumerate(parts)]
         return self.merge(stack(numbered)).select(self.schema.names)
 
-    def _commits(self) -> list[_Commit]:
-        found = map(self._COMPLETE.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return [_Commit(int(match[2]), match[3] == "snapshot", match[1]) for match in found if match]
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Store ``changes``, which have one row per key and any of the table's columns, and return them as stored."""
+        folder = self._commit("changes", changes.to(self.schema).write.parquet)
+        if len(self._live_folders()) > self.max_changes:
+            self._commit("snapshot", self.read().write.parquet)
+        return self._rows(folder)
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        newest_snapshot = max((commit.number for commit in commits if commit.is_snapshot), default=0)
-        return [commit for commit in commits if commit.number >= newest_snapshot]
+    def _rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+
+class CsvExport(_CommitLog):
+    """CSV files that can be replaced or added to. Until an overwrite is complete, readers see the old rows."""
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self._commit("snapshot", partial(write_csv, rows))
+
+    def append(self, rows: DataFrame) -> None:
+        self._commit("changes", partial(write_csv, rows))
+
+    def read(self, schema: str | StructType) -> DataFrame:
+        return read_csv(self.spark, self._live_folders(), schema)

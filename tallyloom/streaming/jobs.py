@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import day_of
@@ -53,11 +53,14 @@ def apply_profile_patches(extra_profiles: DataFrame, store_dir: str) -> DataFram
     def newest(entries: DataFrame) -> DataFrame:
         return entries.groupBy("login_id").agg(*(F.max(name).alias(name) for name in (*SUPPLEMENT_FIELDS, "extra_id")))
 
+    def versioned(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.struct("extra_id", F.col(name).alias("value")))
+
     fields = ", ".join(f"{name} struct<extra_id:bigint, value:string>" for name in SUPPLEMENT_FIELDS)
-    table = UpsertTable(extra_profiles.sparkSession, f"{store_dir}/index", f"login_id string, {fields}, extra_id bigint", newest)
-    patches = extra_profiles.dropna(subset="login_id").withColumns(
-        {name: F.when(F.isnotnull(name), F.struct("extra_id", F.col(name).alias("value"))) for name in SUPPLEMENT_FIELDS}
-    )
+    schema = f"login_id string, {fields}, extra_id bigint"
+    table = UpsertTable(extra_profiles.sparkSession, f"{store_dir}/index", schema, newest)
+    patches = extra_profiles.dropna(subset="login_id")
+    patches = patches.withColumns({name: versioned(name) for name in SUPPLEMENT_FIELDS})
     return upsert_stream(patches.select(table.schema.names), store_dir, table, newest).select(
         "login_id",
         *(F.col(name)["value"].alias(name) for name in SUPPLEMENT_FIELDS),
@@ -73,4 +76,5 @@ def keep_daily_point_spend(point_ledger: DataFrame, store_dir: str) -> DataFrame
     )
     schema = f"spend_date date, entry_count bigint, top_up_amount {MONEY}"
     newest = partial(latest_row, keys=["spend_date"], order=["commit_no"])
-    return upsert_stream(totals, store_dir, UpsertTable(point_ledger.sparkSession, f"{store_dir}/spend", schema, newest))
+    table = UpsertTable(point_ledger.sparkSession, f"{store_dir}/spend", schema, newest)
+    return upsert_stream(totals, store_dir, table)

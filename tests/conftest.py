@@ -98,7 +98,8 @@ def odd_dir(tmp_path_factory, small_dir):
 
     tables = {}
     for table in SCHEMAS:
-        source = table_rows(small_dir, table)
+        # Copies are made after the damage, so that rows which share a key stay equal.
+        source = list({repr(row): row for row in table_rows(small_dir, table)}.values())
         rows = [{key: damaged(table, key, value, source[0][key]) for key, value in row.items()} for row in source]
         tables[table] = rows + (chance.choices(rows, k=len(rows) // 5) if table in WITH_COPIES else [])
         chance.shuffle(tables[table])

@@ -26,10 +26,12 @@ def finite(*values):
 
 def with_signals(data_dir, labelled=False):
     """The usable members in id order, their standardised signals, and which of them are held out."""
-    members = [row for row in table_rows(data_dir, "shoppers") if len(row["signals"] or ()) == 10 and finite(*row["signals"])]
-    members = sorted((row for row in members if row["true_segment"] is not None or not labelled), key=lambda row: row["shopper_id"])
+    members = sorted(table_rows(data_dir, "shoppers"), key=lambda row: row["shopper_id"])
+    members = [row for row in members if len(row["signals"] or ()) == 10 and finite(*row["signals"])]
+    members = [row for row in members if row["true_segment"] is not None or not labelled]
     signals = np.array([row["signals"] for row in members])
-    return members, (signals - signals.mean(0)) / signals.std(0), np.array([row["shopper_id"] % 10 < 3 for row in members])
+    held_out = np.array([row["shopper_id"] % 10 < 3 for row in members])
+    return members, (signals - signals.mean(0)) / signals.std(0), held_out
 
 
 def nearest(points, query, k):
@@ -49,7 +51,8 @@ def filled_dir(request):
 
 def test_regression_matches_least_squares(spark, filled_dir, tmp_path):
     columns = ("shopper_id", "yearly_spend", *USAGE_MEASURES)
-    rows = np.array([values for row in table_rows(filled_dir, "shoppers") if finite(*(values := [row[c] for c in columns]))])
+    rows = ([row[name] for name in columns] for row in table_rows(filled_dir, "shoppers"))
+    rows = np.array([row for row in rows if finite(*row)])
     held_out, design = rows[:, 0] % 10 < 3, np.column_stack([np.ones(len(rows)), rows[:, 2:]])
     weights = np.linalg.lstsq(design[~held_out], rows[~held_out, 1])[0]
     errors = rows[held_out, 1] - design[held_out] @ weights
@@ -61,7 +64,8 @@ def test_regression_matches_least_squares(spark, filled_dir, tmp_path):
 
 
 def test_least_squares_survives_constant_and_collinear_features(spark):
-    rows = literal_table(spark, [(x, 2 * x, 0.1, 3 * x + 1) for x in range(7)], "a double, b double, c double, y double")
+    line = [(x, 2 * x, 0.1, 3 * x + 1) for x in range(7)]
+    rows = literal_table(spark, line, "a double, b double, c double, y double")
     model, count = least_squares(rows, ["a", "b", "c"], "y")
     assert count == 7
     assert_same_rows(rows.select(model.column()), tuples(rows.select("y")))
@@ -74,7 +78,9 @@ def test_click_probabilities_are_those_of_the_exact_optimum(spark, filled_dir):
         if None not in (row["clicked_ad"], row["tier"], row["sex"], row["signup_channel"])
         and finite(row["session_length"], row["site_time"])
     ]
-    categories = [(name, value) for name in ("sex", "signup_channel") for value in sorted({m[name] for m in members})[1:]]
+    categories = [
+        (name, value) for name in ("sex", "signup_channel") for value in sorted({row[name] for row in members})[1:]
+    ]
 
     def features(member):
         age = member["age"] if finite(member["age"]) else {1: 37, 2: 29}.get(member["tier"], 24)
@@ -99,7 +105,7 @@ def test_neighbour_votes_match_brute_force(spark, filled_dir):
     ballots = [labels[~held_out][nearest(points[~held_out], query, 39)[0]] for query in points[held_out]]
     expected = [(*member, *vote(ballot[:23])) for *member, ballot in zip(ids[held_out], labels[held_out], ballots)]
     assert_same_rows(models.knn_classify(spark, filled_dir), expected)
-    wrong = [sum(vote(ballot[:k])[0] != label for ballot, label in zip(ballots, labels[held_out])) for k in range(1, 40)]
+    wrong = [sum(labels[held_out] != [vote(ballot[:k])[0] for ballot in ballots]) for k in range(1, 40)]
     curve = [(k, len(ballots), errors, errors / len(ballots)) for k, errors in enumerate(wrong, 1)]
     assert_same_rows(models.knn_error_curve(spark, filled_dir), curve)
 
@@ -108,7 +114,8 @@ def test_search_is_exact_across_many_cells_with_ties_and_copies(spark, many_task
     points = np.random.default_rng(1).integers(0, 9, (900, 3)) / 7
     points[::3] = points[0]
     train, queries = points[:700], np.vstack([points[700:], [[50, 50, 50]]])
-    frames = (literal_table(spark, [(n, 0, x) for n, x in enumerate(side.tolist())], EXAMPLES) for side in (train, queries))
+    sides = ([(n, 0, x) for n, x in enumerate(side.tolist())] for side in (train, queries))
+    frames = (literal_table(spark, side, EXAMPLES) for side in sides)
     found = neighbours.nearest_neighbours(*frames, k=9, rows_per_cell=20)
     expected = [
         (query_id, rank, *match)
@@ -193,7 +200,8 @@ def test_no_members_give_no_rows(spark, empty_dir, job):
 
 def test_softmax_gives_a_probability_for_every_segment(spark, tmp_path):
     members = [{"shopper_id": n, "true_segment": n % 2 * 3, "signals": [n % 2 + n / 99] * 10} for n in range(40)]
-    for _, segment, probabilities, prediction in tuples(models.segment_softmax(spark, write_tables(tmp_path, shoppers=members))):
+    scored = models.segment_softmax(spark, write_tables(tmp_path, shoppers=members))
+    for _, segment, probabilities, prediction in tuples(scored):
         assert len(probabilities) == 10 and sum(probabilities) == pytest.approx(1)
         assert prediction == np.argmax(probabilities) == segment
 
@@ -218,7 +226,8 @@ def test_the_kernel_classifier_reaches_the_optimum_on_a_ring(spark, many_tasks):
     mapped, signs = model.kernel(points), 2 * labels - 1
     kernel = np.exp(-0.5 * ((points[:, None] - points) ** 2).sum(axis=2))
     assert np.abs(mapped[:, :-1] @ mapped[:, :-1].T - kernel).mean() < 1e-3
-    gradient = np.append(model.weights[:-1], 0) - 20 * (signs * np.maximum(1 - signs * (mapped @ model.weights), 0)) @ mapped
+    shortfall = np.maximum(1 - signs * (mapped @ model.weights), 0)
+    gradient = np.append(model.weights[:-1], 0) - 20 * (signs * shortfall) @ mapped
     assert np.linalg.norm(gradient) < 0.05 * np.linalg.norm(model.weights)
     assert np.mean((mapped @ model.weights > 0) == labels) > 0.97
 
@@ -257,4 +266,5 @@ def test_an_identifier_is_refused_as_a_category(spark):
 
 def test_partial_sums_are_combined_over_many_partitions(spark):
     rows = spark.range(1000, numPartitions=20)
-    assert sum_over_batches(rows, lambda batch: np.array([len(batch), batch["id"].sum().as_py()])).tolist() == [1000, 499500]
+    totals = sum_over_batches(rows, lambda batch: np.array([len(batch), batch["id"].sum().as_py()]))
+    assert totals.tolist() == [1000, 499500]

@@ -70,7 +70,7 @@ def test_positions_and_running_totals_cross_task_borders(spark, many_tasks):
         group = [row for row in rows if row[0] == key]
         totals = list(accumulate(row[2] for row in group))
         expected += [(*row, total, totals[-1]) for row, total in zip(group, totals)]
-    assert_same_rows(ordering.with_running_total(frame, ["key"], ["n"], "weight"), expected)
+    assert_same_rows(ordering.with_running_total(frame, ["key"], ["n"], "weight", whole="weight"), expected)
 
 
 def test_a_description_is_exact_for_large_close_values(spark, many_tasks):
@@ -96,7 +96,8 @@ def test_sketched_quartiles_stay_within_their_error(spark, medium_dir):
         assert (count, low, high) == (len(values), values.min(), values.max())
         assert logins == pytest.approx(days[day].login_id.nunique(), rel=0.03)
         for p, value in zip((0.25, 0.5, 0.75), quartiles):
-            assert (values < value).sum() <= (p + 0.005) * count + 1 and (values <= value).sum() >= (p - 0.005) * count - 1
+            assert (values < value).sum() <= (p + 0.005) * count + 1
+            assert (values <= value).sum() >= (p - 0.005) * count - 1
 
 
 def test_a_long_series_is_cut_into_segments_without_changing_its_windows(spark):
@@ -132,7 +133,8 @@ def test_a_single_value_fills_the_middle_bin_and_has_no_density(spark):
     frame = literal_table(spark, [(0.1, 1.0), (0.1, 2.0), (math.nan, 3.0)], "x double, y double")
     expected = [(0, -0.4, -0.4 + 1 / 3, 0), (1, -0.4 + 1 / 3, -0.4 + 2 / 3, 2), (2, -0.4 + 2 / 3, 0.6, 0)]
     assert_same_rows(distributions.histogram(frame, "x", 3), expected)
-    assert distributions.density_curve(frame, "x").count() == distributions.density_surface(frame, "x", "y").count() == 0
+    assert distributions.density_curve(frame, "x").count() == 0
+    assert distributions.density_surface(frame, "x", "y").count() == 0
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
@@ -157,7 +159,8 @@ def test_each_facet_gets_its_own_density(spark):
 
 def test_samples_have_the_right_size_and_ignore_the_layout(spark):
     rows = spark.range(20_000)
-    for draw, amount, total, slack in ((sampling.sample_fraction, 0.1, 2000, 200), (sampling.sample_size, 1000, 1000, 0)):
+    cases = ((sampling.sample_fraction, 0.1, 2000, 200), (sampling.sample_size, 1000, 1000, 0))
+    for draw, amount, total, slack in cases:
         sample = tuples(draw(rows, "id", amount, 1))
         assert abs(sum(count for _, count in sample) - total) <= slack
         assert abs(sum(count for key, count in sample if key < 10_000) - total / 2) < 3 * math.sqrt(total)

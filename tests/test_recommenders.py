@@ -88,7 +88,8 @@ def test_busy_users_are_tiled_or_rerouted_without_changing_the_result(spark, lop
     assert_same_rows(collaborative.predict_from_users(train, wanted, tile_size=6), lopsided.from_users())
     assert_same_rows(collaborative.predict_from_items(train, wanted, tile_size=6), lopsided.from_items())
     shared, weights = (lopsided.matrix > 0).T.astype(int) @ (lopsided.matrix > 0), cosines(lopsided.matrix.T)
-    pairs = [(lopsided.items[a], lopsided.items[b], shared[a, b], weights[a, b]) for a, b in np.argwhere(np.triu(shared, 1))]
+    items = lopsided.items
+    pairs = [(items[a], items[b], shared[a, b], weights[a, b]) for a, b in np.argwhere(np.triu(shared, 1))]
     assert_same_rows(similarity.item_cosines(train, tile_size=6), pairs)
 
 
@@ -97,8 +98,14 @@ def test_identical_users_have_no_distance_to_weigh_by(spark):
     assert_same_rows(collaborative.predict_from_users(*twins.frames(spark)), [(1, 2, 5.0, None, 0.0)])
 
 
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_decomposition(spark, lopsided):
+    predictions = svd.predict_from_svd(*lopsided.frames(spark), rank=4, max_broadcast_bytes=1_000)
+    assert_same_rows(predictions, lopsided.low_rank(4), 2e-3)
+
+
 def test_a_matrix_of_low_rank_is_reproduced_whole(spark):
-    tiny = Dense([(1, 1, 4.0), (2, 1, 4.0), (3, 2, 1.0), (3, 3, 2.0)], [(1, 1, 4.0), (3, 1, 1.0), (3, 3, 2.0), (9, 9, 1.0)])
+    train = [(1, 1, 4.0), (2, 1, 4.0), (3, 2, 1.0), (3, 3, 2.0)]
+    tiny = Dense(train, [(1, 1, 4.0), (3, 1, 1.0), (3, 3, 2.0), (9, 9, 1.0)])
     assert_same_rows(svd.predict_from_svd(*tiny.frames(spark)), tiny.low_rank(20), 1e-6)
 
 
@@ -108,7 +115,7 @@ def test_similar_users_carry_true_cosines(spark, lopsided, many_tasks, block_siz
     found = tuples(similarity.nearest_users(lopsided.frames(spark)[0], 5, block_size, max_vector=30))
     totals = np.zeros(len(weights))
     for user, neighbour, cosine, _ in found:
-        assert cosine == pytest.approx(weights[lopsided.users.index(user), lopsided.users.index(neighbour)]) and cosine > 0
+        assert 0 < cosine == pytest.approx(weights[lopsided.users.index(user), lopsided.users.index(neighbour)])
         totals[lopsided.users.index(user)] += cosine
     best = np.sort(weights, axis=1)[:, -5:].sum(axis=1)
     assert len({row[:2] for row in found}) == len(found)
@@ -125,11 +132,12 @@ def test_factors_beat_the_mean_and_report_their_error(spark, medium_dir, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/errors").first().rmse == pytest.approx(rmse(rows))
 
 
-def test_factors_take_wide_ids_and_give_strangers_the_mean(spark, lopsided):
-    predictions = {row[:2]: row[3] for row in tuples(factors.predict_from_factors(*lopsided.frames(spark)))}
+def test_factors_take_wide_ids_and_hot_keys_and_give_strangers_the_mean(spark, lopsided):
+    rows = tuples(factors.predict_from_factors(*lopsided.frames(spark), shard_size=25))
+    predictions = {row[:2]: row[3] for row in rows}
     mean = pytest.approx(np.mean([rating for *_, rating in lopsided.train]))
     assert predictions[-1, 2**40] == mean and predictions[0, -1] == mean
-    assert len(predictions) == len(lopsided.wanted) and len(set(predictions.values())) > 50
+    assert len(rows) == len(predictions) == len(lopsided.wanted) and len(set(predictions.values())) > 50
 
 
 @pytest.mark.parametrize(

@@ -28,7 +28,8 @@ def test_a_python_rule_expands_rows(spark, odd_dir):
         lambda review: [(review.review_id, *word) for word in enumerate(review.review_text.split(), 1)],
         "array<struct<review_id:bigint, word_no:int, word:string>>",
     )
-    assert_same_rows(reviews.flat_map_words(spark, odd_dir, rule=rule), reviews.flat_map_words(spark, odd_dir).toArrow())
+    expected = reviews.flat_map_words(spark, odd_dir).toArrow()
+    assert_same_rows(reviews.flat_map_words(spark, odd_dir, rule=rule), expected)
 
 
 def test_python_estimators_count_the_busiest_login_in_full(spark, odd_dir, many_tasks):

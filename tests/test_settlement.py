@@ -141,8 +141,9 @@ def test_only_a_complete_object_names_a_merchant(spark, tmp_path):
         "{'deviceMerchant':'x'}",
         None,
     ]
-    order = {"flow_number": "1", "points": -100, "order_type": 2, "specific_type": 4, "created_date": datetime(2019, 2, 1)}
-    data = write_tables(tmp_path, app_orders=[{**order, "order_id": n, "content_json": c} for n, c in enumerate(contents)])
+    order = {"flow_number": "1", "order_type": 2, "specific_type": 4, "created_date": datetime(2019, 2, 1)}
+    orders = [{**order, "order_id": n, "points": -100, "content_json": text} for n, text in enumerate(contents)]
+    data = write_tables(tmp_path, app_orders=orders)
     overall = settlement.merchant_attribution(spark, data).filter("order_day IS NULL")
     assert tuples(overall) == [("", None, 1, 1), ("A é", None, 1, 1), ("other", None, 6, 6)]
 

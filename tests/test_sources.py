@@ -22,17 +22,18 @@ from tallyloom.workspace import literal_table
 from tests.support import assert_same_rows, tuples, write_tables
 
 # Made-up texts that CSV readers tend to damage.
-AWKWARD = ['a,"b"', "back\\slash\\", '\\"', "lf\nlf", "crlf\r\ncrlf", "\r", " outer ", "#hash", "email", "云🙂", '""', " "]
+AWKWARD = ['a,"b"', "a\\b\\", '\\"', "lf\nlf", "crlf\r\ncrlf", "\r", " outer ", "#hash", "email", "云🙂", '""', " "]
+NUMBERS = [math.nan, -math.inf, math.inf, 1e-300, 0.1, None]
 
 
 def test_csv_survives_a_round_trip_and_can_replace_an_export(spark, small_dir, tmp_path):
     rows = [
         {"shopper_id": n, "email": text, "address": text and text * 3, "job_title": text, "yearly_spend": spend}
-        for n, (text, spend) in enumerate(zip([*AWKWARD, "", None], [math.nan, -math.inf, math.inf, 1e-300, 0.1, None] * 3))
+        for n, (text, spend) in enumerate(zip([*AWKWARD, "", None], NUMBERS * 3))
     ]
     data = write_tables(tmp_path, shoppers=[{**row, "tier": (1, 2, None)[row["shopper_id"] % 3]} for row in rows])
-    members.csv_export_import(spark, small_dir, output_dir=f"{tmp_path}/out")
-    exported = members.csv_export_import(spark, data, output_dir=f"{tmp_path}/out", mode="overwrite")
+    members.csv_export_import(spark, small_dir, store_dir=f"{tmp_path}/out")
+    exported = members.csv_export_import(spark, data, store_dir=f"{tmp_path}/out")
     assert_same_rows(exported, [[None if value == "" else value for value in row.values()] for row in rows], 0)
 
 
@@ -52,7 +53,8 @@ def test_flat_files_are_read_by_their_declared_columns(spark, tmp_path):
         (1, 10, None, None, "One, Two "),
         (1, 10, 4.5, 99, "One, Two "),
     ]
-    (tmp_path / "statement").write_text("#day payee\n2019-02-01   b  ok  9.50\n-  a  -  10\n\n  -  b  ok  0.50  \n- - - -\n")
+    statement = ["#day payee", "2019-02-01   b  ok  9.50", "-  a  -  10", "", "  -  b  ok  0.50  ", "- - - -"]
+    (tmp_path / "statement").write_text("\n".join(statement))
     totals = imports.statement_totals(spark, f"{tmp_path}/statement")
     assert tuples(totals) == [("-", 1, 0, 3), ("a", 1, 10, 1), ("b", 2, 10, 2)]
 
@@ -66,7 +68,8 @@ def test_archives_load_by_day_and_only_once(spark, tmp_path):
     # Made-up lines, some deliberately damaged. The second day's file is not gzip at all, so reading it would fail.
     arrive(1, "a.gz", gzip.compress(b'{"loginId":7,"deviceToken":"","time":5}\r\n  \r\n\r\n[]\r\n{"cut\r\n{}'))
     arrive(2, "a.gz", b"not compressed")
-    load = partial(imports.load_event_archive, spark, f"{tmp_path}/archive", "2019-02-01", store_dir=f"{tmp_path}/events")
+    archive, store = f"{tmp_path}/archive", f"{tmp_path}/events"
+    load = partial(imports.load_event_archive, spark, archive, "2019-02-01", store_dir=store)
     assert tuples(load()) == tuples(load()) == [(date(2019, 2, 1), "007", 2, 2, 1)]
     arrive(1, "late.gz", gzip.compress(b"{}\r\n"))
     assert tuples(load()) == [(date(2019, 2, 1), "007", 3, 2, 1)]
@@ -76,7 +79,8 @@ def test_archives_load_by_day_and_only_once(spark, tmp_path):
 
 
 def test_orders_pass_through_an_embedded_database_unchanged(spark, tmp_path):
-    order = {"flow_number": "1", "order_type": 2, "specific_type": 4, "created_date": datetime(2019, 2, 28, 23, 59, 59, 9)}
+    last_moment = datetime(2019, 2, 28, 23, 59, 59, 9)
+    order = {"flow_number": "1", "order_type": 2, "specific_type": 4, "created_date": last_moment}
     orders = [
         {**order, "order_id": -5, "points": -150, "content_json": "é" * 70_000},
         {**order, "order_id": 2**40, "content_json": "", "flow_number": "10000000000 "},
@@ -128,7 +132,12 @@ def test_only_failed_batches_are_sent_again(spark, tmp_path):
 
 def test_http_requests_carry_an_idempotency_key():
     sent = []
-    transport = HttpTransport("https://shop.example/ship", opener=lambda request, timeout: sent.append(request) or io.BytesIO())
+
+    def opener(request, timeout):
+        sent.append(request)
+        return io.BytesIO()
+
+    transport = HttpTransport("https://shop.example/ship", opener=opener)
     transport({"a": "é", "b": "{}"})
     transport({"a": "é"})
     keys = [request.get_header("Idempotency-key") for request in sent]

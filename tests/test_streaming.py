@@ -41,7 +41,8 @@ def test_a_late_line_cannot_restore_a_withdrawn_token(feed):
 
 def test_a_late_patch_sets_only_what_no_newer_one_set(feed):
     run = partial(feed, jobs.apply_profile_patches, "extra_profiles")
-    run([{"extra_id": 9, "login_id": "a", "activity_image": ""}], [{"extra_id": 1, "login_id": "a", "entrance_year": "1"}])
+    newest = {"extra_id": 9, "login_id": "a", "activity_image": ""}
+    run([newest], [{"extra_id": 1, "login_id": "a", "entrance_year": "1"}])
     late = [{"extra_id": 5, "login_id": "a", "activity_image": "x", "entrance_year": "5"}, {"extra_id": 6}]
     assert run(late) == [("a", "", "5", 9)]
 

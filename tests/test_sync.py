@@ -25,7 +25,8 @@ def test_null_never_erases_but_empty_text_and_the_default_phone_overwrite(spark,
     data = write_tables(tmp_path / "b", user_profiles=newer)
     for run in ("first", "again"):
         index = profiles.profile_index_upsert(spark, data, store_dir=store, output_dir=f"{tmp_path}/{run}")
-        assert tuples(index) == [("u", "email", "old"), ("u", "loginId", "u"), ("u", "major", ""), ("u", "phoneNo", "u")]
+        fields = {name: value for _, name, value in tuples(index)}
+        assert fields == {"email": "old", "loginId": "u", "major": "", "phoneNo": "u"} and index.count() == 4
     (request,) = map(json.loads, text_lines(tmp_path / "first" / "upsert_requests"))
     assert request == {"doc_as_upsert": True, "doc": {"loginId": "u", "phoneNo": "u", "major": ""}}
 
@@ -49,7 +50,7 @@ def test_merging_keeps_other_fields_and_can_be_repeated(spark, tmp_path):
 
 def test_the_last_token_wins_and_bad_lines_are_set_aside(spark, tmp_path):
     sequences = {"replaced": ["a", "b"], "kept": ["a", None], "withdrawn": ["a", ""], 42: [7]}
-    lines = [json.dumps({"loginId": who, "deviceToken": token}) for who, tokens in sequences.items() for token in tokens]
+    lines = [json.dumps({"loginId": who, "deviceToken": token}) for who in sequences for token in sequences[who]]
     bad = ['{"loginId":"kept","deviceToken":"cut', '[{"loginId":"kept","deviceToken":"z"}]', "null"]
     quiet_day = archive_lines(['{"loginId":"x","deviceToken":""}'], day=2)
     data = write_tables(tmp_path, event_archive=archive_lines(lines + bad) + quiet_day + archive_lines(lines, day=3))

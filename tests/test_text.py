@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, tuples, write_tables
 
 
 def with_texts(folder, *texts, **columns):
-    rows = [{"review_id": n, "user_id": 1, "item_id": 1, "review_text": text, **columns} for n, text in enumerate(texts)]
+    rows = [{"review_id": n, "review_text": text, **columns} for n, text in enumerate(texts)]
     return write_tables(folder, reviews=rows)
 
 
@@ -26,9 +26,10 @@ def test_cleaning_keeps_case_and_takes_a_stop_list(spark, tmp_path):
 
 def test_idf_is_smoothed(spark, tmp_path):
     rare = math.log(3 / 2) + 1
+    length = math.hypot(1, rare)
     assert_same_rows(
         reviews.tfidf_weights(spark, with_texts(tmp_path, "both", "both one")),
-        [(0, "both", 1, 1, 1), (1, "both", 1, 1, 1 / math.hypot(1, rare)), (1, "one", 1, rare, rare / math.hypot(1, rare))],
+        [(0, "both", 1, 1, 1), (1, "both", 1, 1, 1 / length), (1, "one", 1, rare, rare / length)],
     )
 
 
