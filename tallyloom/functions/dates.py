@@ -37,13 +37,16 @@ class DayRange:
         """A range of dates or ISO texts. Without ``end`` it is the start day alone."""
         return cls(_as_date(start), _as_date(start if end is None else end))
 
+    @classmethod
+    def if_given(cls, start: Day | None, end: Day | None) -> "DayRange | None":
+        """The range a caller asked for, or None if they named no day."""
+        if start is None and end is not None:
+            raise ValueError("An end day needs a start day")
+        return None if start is None else cls.of(start, end)
+
     def unless_given(self, start: Day | None, end: Day | None) -> "DayRange":
         """The range a caller asked for, or this one if they named no day."""
-        if start is not None:
-            return DayRange.of(start, end)
-        if end is not None:
-            raise ValueError("An end day needs a start day")
-        return self
+        return self.if_given(start, end) or self
 
     def __len__(self) -> int:
         return (self.end - self.start).days + 1

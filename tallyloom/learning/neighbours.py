@@ -6,7 +6,7 @@ travel in blocks of bounded size, so neither side has to be broadcast and a crow
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -29,6 +29,7 @@ MAX_CELLS = 50_000
 _SAMPLED_PER_CELL = 50
 _MAX_SAMPLE = 100_000
 _MATRIX_CELLS = 250_000
+_BLOCKS_PER_PLAN = 16
 _SLACK = 1e-9
 _BLOCK_SCHEMA = "cell int, points binary"
 _PAIR_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
@@ -130,11 +131,11 @@ def _packed(points: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"cell": names.astype(np.int32), "points": pa.array(blocks, pa.binary())})
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch], centres: Broadcast) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _unpacked(batch: pa.RecordBatch, centres: Broadcast) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each joined row as its cell, its queries and its candidates."""
     layout = _point_type(centres)
-    for batch in batches:
-        for cell, *blocks in zip(batch["cell"], batch["points"], batch["candidates"]):
-            yield cell.as_py(), *(np.frombuffer(block.as_py() or b"", layout) for block in blocks)
+    for cell, *blocks in zip(batch["cell"], batch["points"], batch["candidates"]):
+        yield cell.as_py(), *(np.frombuffer(block.as_buffer() or b"", layout) for block in blocks)
 
 
 def _blocks(examples: DataFrame, centres: Broadcast) -> DataFrame:
@@ -157,26 +158,40 @@ def _blocks(examples: DataFrame, centres: Broadcast) -> DataFrame:
 def _plan_visits(
     centres: Broadcast, k: int, reach: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Give each query its bound, and repack the queries by the cells that they must visit."""
-    anchors = centres.value
-    for home, queries, candidates in _unpacked(batches, centres):
-        queries = queries.copy()
-        queries["bound"] = np.inf
-        separation = np.linalg.norm(anchors - anchors[home], axis=1)
-        visitors, cells = [], []
-        for part in _slices(len(queries), max(len(candidates), len(anchors))):
-            x = queries["x"][part]
-            slack = _SLACK * (1 + np.einsum("ij,ij->i", x, x))
-            if len(candidates) >= k:
-                kth = np.partition(squared_distances(x, candidates["x"]), k - 1, axis=1)[:, k - 1]
-                queries["bound"][part] = np.abs(kth) * (1 + _SLACK) + slack
-            # A cell lies beyond the plane halfway between its centre and the home centre.
-            to_centres = squared_distances(x, anchors)
-            allowance = 2 * reach * np.outer(np.sqrt(queries["bound"][part]), separation + _SLACK)
-            rows, columns = np.nonzero(to_centres - to_centres[:, [home]] <= allowance + slack[:, None])
-            visitors.append(rows + part.start)
-            cells.append(columns)
-        yield _packed(queries[np.concatenate(visitors)], np.concatenate(cells))
+    """Repack the queries, with their bounds, by the cells that they must visit."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BLOCKS_PER_PLAN):
+            homes = _unpacked(batch.slice(start, _BLOCKS_PER_PLAN), centres)
+            visits = [
+                _visits(_bounded(queries[part], candidates, k), home, centres.value, reach)
+                for home, queries, candidates in homes
+                for part in _slices(len(queries), max(len(candidates), len(centres.value)))
+            ]
+            yield _packed(*map(np.concatenate, zip(*visits)))
+
+
+def _rounding_error(points: np.ndarray) -> np.ndarray:
+    """A generous limit on the error of ``squared_distances`` from each point to those around it."""
+    return _SLACK * (1 + np.einsum("ij,ij->i", points, points))
+
+
+def _bounded(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
+    """The queries, bound by their k-th nearest candidate; with fewer candidates they must look everywhere."""
+    queries = queries.copy()
+    queries["bound"] = np.inf
+    if len(candidates) >= k:
+        kth = np.partition(squared_distances(queries["x"], candidates["x"]), k - 1, axis=1)[:, k - 1]
+        queries["bound"] = np.abs(kth) * (1 + _SLACK) + _rounding_error(queries["x"])
+    return queries
+
+
+def _visits(queries: np.ndarray, home: int, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each query repeated for the cells within reach. A cell lies beyond the plane halfway to its centre from home."""
+    to_centres = squared_distances(queries["x"], centres)
+    lead = to_centres - (to_centres[:, home] + _rounding_error(queries["x"]))[:, None]
+    to_planes = lead / (2 * np.linalg.norm(centres - centres[home], axis=1) + _SLACK)
+    rows, cells = np.nonzero(to_planes <= reach * np.sqrt(queries["bound"])[:, None])
+    return queries[rows], cells
 
 
 def _search(centres: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +199,7 @@ def _search(centres: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         found = [
             _closest(queries[part], candidates, k)
-            for _, queries, candidates in _unpacked([batch], centres)
+            for _, queries, candidates in _unpacked(batch, centres)
             for part in _slices(len(queries), len(candidates))
         ]
         columns = [np.concatenate(column) for column in zip(*found)]

@@ -9,7 +9,7 @@ from tallyloom.functions.numeric import all_of
 from tallyloom.functions.points import entries
 from tallyloom.operators.parsing import with_xml
 
-INSTANCES = "instance array<struct<ipAddr:string, port:string, status:string>>"
+INSTANCES = "instance array<struct<ipAddr:array<string>, port:array<string>, status:array<string>>>"
 
 # Dashboards plot an instance at 5 while it is up, and know one service by a newer name than the registry does.
 UP_VALUE = 5
@@ -24,7 +24,7 @@ def parse_answers(captures: DataFrame) -> DataFrame:
 def instance_statuses(answers: DataFrame, aliases: Mapping[str, str] = SERVICE_ALIASES) -> DataFrame:
     """One row per instance that has an address, a port and a status, numbered by its place in the answer."""
     instances = answers.select("capture_id", "service", "ts_ns", F.posexplode("answer.instance").alias("index", "item"))
-    address, port, status = (F.col("item")[name] for name in ("ipAddr", "port", "status"))
+    address, port, status = (F.get(F.col("item")[name], 0) for name in ("ipAddr", "port", "status"))
     statuses = instances.filter(all_of(value != "" for value in (address, port, status))).select(
         "capture_id",
         (F.col("index") + 1).alias("instance_no"),

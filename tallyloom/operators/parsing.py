@@ -1,8 +1,4 @@
-"""Typed records from columns of JSON, XML and HTML text.
-
-Each parse runs inside a generator. The optimizer cannot copy it from there into later filters, so a text is parsed
-exactly once however often its fields are used.
-"""
+"""Typed records from columns of JSON, XML and HTML text. A text is parsed once however often its fields are used."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +12,27 @@ _AROUND_ROOT = r"(?:[\s﻿]|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 _XML_DOCUMENT = rf"(?s)\A(?:{_AROUND_ROOT}<([^\s/>]++)(?:[^>]*/(>)|(.*)</\1\s*>){_AROUND_ROOT}|.*)\z"
 
 
+def _with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, from where the optimizer cannot copy it into later filters."""
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def with_json(frame: DataFrame, text: ColumnOrName, data_type: str, name: str) -> DataFrame:
-    """Add column ``name``: ``text`` read as ``data_type``, or null unless it is exactly one JSON value of that shape.
+    """Add column ``name``: ``text`` read as ``data_type``, or null unless it is exactly one complete JSON value.
 
+    A part that does not fit its declared type is null; declare leaves as strings to accept any scalar there.
     ``from_json`` alone stops reading after the first value and salvages parts of damaged text. Placing the text in an
-    envelope, whose end must be reached, exposes both. Declare leaves as strings to accept any scalar there.
+    envelope, whose end must be reached, exposes both.
     """
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    parsed = F.from_json(envelope, f"_values array<{data_type}>, _closed boolean, _bad string", _STRICT_JSON)
-    complete = F.col("_closed") & F.col("_bad").isNull() & (F.size("_values") == 1)
-    opened = frame.select("*", F.inline(F.array(parsed)))
-    return opened.withColumn(name, F.when(complete, F.get("_values", 0))).drop("_values", "_closed", "_bad")
+    envelope_type = f"struct<values:array<{data_type}>, closed:boolean, _bad:string>"
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    frame = _with_once(frame, name, F.from_json(wrapped, envelope_type, _STRICT_JSON))
+    # The few texts it rejects are read again as variants, which tell damaged JSON from a merely unexpected type.
+    envelope = F.col(name)
+    second_try = F.try_variant_get(F.try_parse_json(envelope["_bad"]), "$", envelope_type)
+    frame = _with_once(frame, name, F.when(envelope["_bad"].isNull(), envelope).otherwise(second_try))
+    complete = envelope["closed"] & (F.size(envelope["values"]) == 1)
+    return frame.withColumn(name, F.when(complete, F.get(envelope["values"], 0)))
 
 
 def may_mention(json_text: ColumnOrName, word: str) -> Column:
@@ -42,7 +48,7 @@ def with_xml(frame: DataFrame, text: ColumnOrName, children: str, name: str) ->
     the end; text without such a pair of tags turns into something that it rejects.
     """
     renamed = F.regexp_replace(text, _XML_DOCUMENT, "<_root$2$3</_root>")
-    opened = frame.withColumn(name, F.explode(F.array(F.from_xml(renamed, f"{children}, _bad string", _EXACT_XML))))
+    opened = _with_once(frame, name, F.from_xml(renamed, f"{children}, _bad string", _EXACT_XML))
     return opened.withColumn(name, F.when(F.col(name)["_bad"].isNull(), F.col(name).dropFields("_bad")))
 
 

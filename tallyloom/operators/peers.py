@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numeric import all_present
 from tallyloom.operators.joins import lookup, with_chunks
 from tallyloom.workspace import spread
 
@@ -17,7 +18,7 @@ from tallyloom.workspace import spread
 def _packed_series(frame: DataFrame, group: str, series: str, day: str, value: str) -> DataFrame:
     """One row per group and series with its distinct ``points``; copies of a row vanish before the shuffle."""
     point = F.struct(F.col(day).alias("day"), F.col(value).alias("value"))
-    complete = frame.dropna(subset=[group, series, day, value])
+    complete = frame.filter(all_present(group, series, day, value))
     return complete.groupBy(group, series).agg(F.collect_set(point).alias("points"))
 
 

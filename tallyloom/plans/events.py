@@ -68,8 +68,8 @@ def device_token_sync(
     delivery fails the run. Lines that are not JSON objects are published as ``unreadable_lines``.
     """
     archive = read_table(spark, data_dir, "event_archive").filter(F.col("topic") == topic)
-    if start is not None:
-        archive = archive.filter(DayRange.of(start, end).holds_day("archive_day"))
+    if days := DayRange.if_given(start, end):
+        archive = archive.filter(days.holds_day("archive_day"))
     readable = F.col("readable")
     lines = token_lines(archive).filter(~readable | all_present("login_id", "ios_device_token"))
     lines = materialize(lines.withColumn("raw_line", F.when(~readable, F.col("raw_line"))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import WEEKDAY_NAMES, Day, day_of, time_literal
-from tallyloom.functions.numeric import or_zero
+from tallyloom.functions.numeric import all_present, or_zero
 from tallyloom.operators import quantiles, sampling
 from tallyloom.operators.association import profile_distances, trend_lines
 from tallyloom.operators.joins import match_rows, rows_with_key
@@ -31,7 +31,7 @@ def points_by_type(
 ) -> DataFrame:
     """Export the ledger entries after a time, and total their signed movement per subtype."""
     recent = _ledger(spark, data_dir).filter(F.col("create_date") > time_literal(after))
-    subtypes = recent.dropna(subset="specific_type").groupBy("specific_type")
+    subtypes = recent.filter(F.isnotnull("specific_type")).groupBy("specific_type")
     totals = subtypes.agg(or_zero(F.sum("point_change")).alias("total_change"))
     return Report(spark, output_dir).publish_all({"entries": recent, "totals": totals})["totals"]
 
@@ -63,7 +63,7 @@ def daily_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weekday_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = _ledger(spark, data_dir).dropna(subset="create_date")
+    entries = _ledger(spark, data_dir).filter(F.isnotnull("create_date"))
     return entries.select(F.weekday(day_of("create_date")).alias("weekday"), F.hour("create_date").alias("hour"))
 
 
@@ -97,7 +97,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approximate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each day's point changes and distinct logins in a single pass."""
-    entries = _ledger(spark, data_dir).dropna(subset=["create_date", "point_change"])
+    entries = _ledger(spark, data_dir).filter(all_present("create_date", "point_change"))
     entries = entries.withColumn("entry_date", day_of("create_date"))
     daily = quantiles.sketch(entries, "point_change", "login_id", ["entry_date"])
     return daily.withColumnRenamed("distinct_count", "login_count")
@@ -159,4 +159,5 @@ def sample_with_replacement(
 @job
 def apply_group_estimator(spark: SparkSession, data_dir: str, *, estimator: Estimator = F.stddev_pop) -> DataFrame:
     """Reduce each login's point changes with the caller's estimator, by default the population deviation."""
-    return estimate_groups(_ledger(spark, data_dir).dropna(subset="login_id"), ["login_id"], "point_change", estimator)
+    entries = _ledger(spark, data_dir).filter(F.isnotnull("login_id"))
+    return estimate_groups(entries, ["login_id"], "point_change", estimator)

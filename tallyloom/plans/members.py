@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
-from tallyloom.functions.numeric import finite_or_null, is_finite, or_zero
+from tallyloom.functions.numeric import all_present, finite_or_null, is_finite, or_zero
 from tallyloom.functions.text import delimited_field
 from tallyloom.operators import association, cleaning, distributions, profiling, quantiles
 from tallyloom.operators.reshape import pivot_table, stack_labelled
@@ -135,7 +135,7 @@ def rows_at_extreme(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate mean yearly spend with job title and tier down and the sign-up channels across."""
     index = ["job_title", "tier"]
-    spenders = _members(spark, data_dir).filter(is_finite("yearly_spend")).dropna(subset=index)
+    spenders = _members(spark, data_dir).filter(is_finite("yearly_spend")).filter(all_present(*index))
     columns = {channel: channel for channel in SIGNUP_CHANNELS}
     return pivot_table(spenders, index, "signup_channel", columns, F.avg("yearly_spend"))
 
@@ -171,7 +171,8 @@ def csv_export_import(spark: SparkSession, data_dir: str, *, store_dir: str | No
 @job
 def histogram_by_label(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
     """Bin the ages of the members who clicked the ad, and of those who did not."""
-    return distributions.histogram(_members(spark, data_dir).dropna(subset="clicked_ad"), "age", bins, ["clicked_ad"])
+    labelled = _members(spark, data_dir).filter(F.isnotnull("clicked_ad"))
+    return distributions.histogram(labelled, "age", bins, ["clicked_ad"])
 
 
 @job
@@ -189,7 +190,7 @@ def kernel_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the quartiles, whiskers and outliers of yearly spend by tier and sex."""
-    spenders = _members(spark, data_dir).filter(is_finite("yearly_spend")).dropna(subset=["tier", "sex"])
+    spenders = _members(spark, data_dir).filter(is_finite("yearly_spend")).filter(all_present("tier", "sex"))
     return quantiles.box_plot(spenders, "yearly_spend", ["tier", "sex"])
 
 
@@ -203,21 +204,21 @@ def hexbin_counts(spark: SparkSession, data_dir: str, *, grid_size: int = 25) ->
 def pairwise_bins(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
     """Count members in the joint bins of every two usage measures, split by churn."""
     cells = distributions.joint_bins(_members(spark, data_dir), USAGE_MEASURES, bins, ["churned"])
-    return cells.dropna(subset="churned")
+    return cells.filter(F.isnotnull("churned"))
 
 
 @job
 def group_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line of yearly spend on years of membership for each tier and sign-up channel."""
     groups = ["tier", "signup_channel"]
-    members = _members(spark, data_dir).dropna(subset=groups)
+    members = _members(spark, data_dir).filter(all_present(*groups))
     return association.trend_lines(members, "membership_years", "yearly_spend", groups)
 
 
 @job
 def group_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean yearly spend per job title with a 95% interval."""
-    members = _members(spark, data_dir).dropna(subset="job_title")
+    members = _members(spark, data_dir).filter(F.isnotnull("job_title"))
     intervals = association.mean_intervals(members, "yearly_spend", ["job_title"])
     return intervals.withColumnRenamed("mean_value", "mean_spend")
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import all_finite
+from tallyloom.functions.numeric import all_finite, all_present
 from tallyloom.learning import classifiers, clustering, evaluation, kernel_svm, linear, neighbours
 from tallyloom.learning.features import CategoryEncoder, Scaler
 from tallyloom.operators.sampling import random_split, split_by_last_digit
@@ -43,7 +43,7 @@ def _examples(members: DataFrame, features: Sequence[str], label: str | None, st
 
 def _encoded(members: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Add ``features``: the numbers, with a typical age where one is missing, followed by the category indicators."""
-    members = members.dropna(subset=CATEGORIES).withColumn("age", age_or_typical("age", "tier"))
+    members = members.filter(all_present(*CATEGORIES)).withColumn("age", age_or_typical("age", "tier"))
     indicators = CategoryEncoder.fit(members, CATEGORIES).indicators()
     return members.withColumn("features", F.concat(F.array(*numbers), indicators))
 
@@ -102,7 +102,7 @@ def ad_click_logistic(
     spark: SparkSession, data_dir: str, *, c: float = 1.0, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate each held-out member's probability of clicking the ad with a logistic model."""
-    usable = _members(spark, data_dir).dropna(subset="tier")
+    usable = _members(spark, data_dir).filter(F.isnotnull("tier"))
     usable = usable.filter(F.col("clicked_ad").isin(0, 1) & all_finite("session_length", "site_time"))
     examples = _encoded(usable, ["tier", "age", "session_length", "site_time"]).select(
         F.col("shopper_id").alias("id"), F.col("clicked_ad").alias("label"), "features"
@@ -185,7 +185,7 @@ def segment_softmax(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def _segment_neighbours(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    usable = _with_signals(_members(spark, data_dir).dropna(subset="true_segment"))
+    usable = _with_signals(_members(spark, data_dir).filter(F.isnotnull("true_segment")))
     return neighbours.nearest_neighbours(*split_by_last_digit(_examples(usable, SIGNALS, "true_segment"), "id"), k)
 
 

@@ -53,7 +53,7 @@ def profile_index(spark: SparkSession, store_dir: str | None = None) -> UpsertTa
 
 def profile_documents(profiles: DataFrame) -> DataFrame:
     """One sparse document per saved profile that has a login. Logins are phone numbers, so the phone defaults to it."""
-    documents = profiles.dropna(subset="login_id").select("profile_id", *PROFILE_FIELDS)
+    documents = profiles.filter(F.isnotnull("login_id")).select("profile_id", *PROFILE_FIELDS)
     return documents.withColumn("phone_no", F.coalesce("phone_no", "login_id"))
 
 
@@ -77,7 +77,7 @@ def profile_index_upsert(
     index.upsert(merge_patches(documents, ["login_id"], "profile_id"))
     entries = index.read()
     fields = entries.select("login_id", *(F.col(name).alias(document_field(name)) for name in entries.columns))
-    return fields.unpivot("login_id", None, "field_name", "field_value").dropna(subset="field_value")
+    return fields.unpivot("login_id", None, "field_name", "field_value").filter(F.isnotnull("field_value"))
 
 
 @job
@@ -93,7 +93,7 @@ def profile_merge_backfill(spark: SparkSession, data_dir: str, *, store_dir: str
     known = index.read().select("login_id", F.lit(False).alias("inserted"))
 
     supplements = read_table(spark, data_dir, "extra_profiles").select("login_id", "extra_id", *SUPPLEMENT_FIELDS)
-    index.upsert(merge_patches(supplements.dropna(subset="login_id"), ["login_id"], "extra_id"))
+    index.upsert(merge_patches(supplements.filter(F.isnotnull("login_id")), ["login_id"], "extra_id"))
     filled = index.upsert(backfill_patches(index.read(), ["login_id"], "image", "activity_image"))
 
     entries = index.read().select("login_id", "email", "image", *SUPPLEMENT_FIELDS)

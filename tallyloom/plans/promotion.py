@@ -46,8 +46,8 @@ def redeemed_products(orders: DataFrame, days: DayRange) -> DataFrame:
 
 def first_addresses(extra_profiles: DataFrame) -> DataFrame:
     """Each login's first saved delivery details, provided that they name a recipient."""
-    saved = extra_profiles.select("login_id", "extra_id", *DELIVERY_FIELDS).dropna(subset="login_id")
-    return earliest_row(saved, ["login_id"], ["extra_id"]).dropna(subset="delivery_name").drop("extra_id")
+    saved = extra_profiles.select("login_id", "extra_id", *DELIVERY_FIELDS).filter(F.isnotnull("login_id"))
+    return earliest_row(saved, ["login_id"], ["extra_id"]).filter(F.isnotnull("delivery_name")).drop("extra_id")
 
 
 @job
@@ -85,7 +85,7 @@ def full_attendance(
     Several sign-ins on one day all count; ``every_day`` marks the users who really missed none.
     """
     days = codes.CLOSING_MONTH.unless_given(start, end)
-    ledger = read_table(spark, data_dir, "point_ledger").dropna(subset="login_id")
+    ledger = read_table(spark, data_dir, "point_ledger").filter(F.isnotnull("login_id"))
     sign_ins = ledger.filter((F.col("specific_type") == codes.SIGN_IN) & days.holds_time("create_date"))
     attendance = sign_ins.groupBy("login_id").agg(
         F.count("*").alias("signin_count"), F.count_distinct(day_of("create_date")).alias("signin_days")

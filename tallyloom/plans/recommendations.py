@@ -81,7 +81,7 @@ def similar_titles(
         F.count("*").alias("shared_users"),
         F.when(F.abs(correlation) <= 1e-9, 0.0).otherwise(correlation).alias("correlation"),
     )
-    pairs = materialize(lookup(pairs.dropna(subset="correlation"), titles, "title").drop("mean_rating"))
+    pairs = materialize(lookup(pairs.filter(F.isnotnull("correlation")), titles, "title").drop("mean_rating"))
     # Rounding keeps floating-point noise from deciding between equal correlations.
     order = [F.round("correlation", 9).desc(), "title"]
     ranks = top_k_per_group(pairs.filter(F.col("rating_count") >= min_ratings), k, ["anchor_title"], order, "top_rank")

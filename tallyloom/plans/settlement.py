@@ -146,7 +146,7 @@ def payee_split(
 def payout_summary(spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """Total the completed payouts per day and payee."""
     days = codes.CLOSING_MONTH.unless_given(start, end)
-    payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days).dropna(subset="merchant_name")
+    payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days).filter(F.isnotnull("merchant_name"))
     return payouts.groupBy("settle_date", "merchant_name").agg(money(F.sum("amount")).alias("amount"))
 
 

@@ -1,7 +1,13 @@
 WITH marked AS (
     SELECT [
-        shopper_id IS NOT NULL, tier IS NOT NULL, NOT isnan(age), card_expiry IS NOT NULL,
-        NOT isnan(session_length), NOT isnan(app_time), NOT isnan(site_time), NOT isnan(membership_years)
+        shopper_id IS NOT NULL,
+        tier IS NOT NULL,
+        age::VARCHAR <> 'nan',
+        card_expiry IS NOT NULL,
+        session_length::VARCHAR <> 'nan',
+        app_time::VARCHAR <> 'nan',
+        site_time::VARCHAR <> 'nan',
+        membership_years::VARCHAR <> 'nan'
     ] AS present, list_sum([flag::INT FOR flag IN present]) AS filled
     FROM shoppers
 ), rules AS (

@@ -5,6 +5,7 @@ A request has a ``request_key`` and a text ``body``. Spark may run a task twice,
 
 import hashlib
 import json
+import re
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -87,7 +88,8 @@ class FolderTransport:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._uri = qualified_path(spark, folder)
+        # Tasks write through Arrow's file systems, which know Hadoop's s3a scheme as s3.
+        self._uri = re.sub("^s3a:", "s3:", qualified_path(spark, folder))
 
     def __call__(self, batch: Mapping[str, str]) -> None:
         file_system, folder = FileSystem.from_uri(self._uri)

@@ -59,7 +59,7 @@ def apply_profile_patches(extra_profiles: DataFrame, store_dir: str) -> DataFram
     fields = ", ".join(f"{name} struct<extra_id:bigint, value:string>" for name in SUPPLEMENT_FIELDS)
     schema = f"login_id string, {fields}, extra_id bigint"
     table = UpsertTable(extra_profiles.sparkSession, f"{store_dir}/index", schema, newest)
-    patches = extra_profiles.dropna(subset="login_id")
+    patches = extra_profiles.filter(F.isnotnull("login_id"))
     patches = patches.withColumns({name: versioned(name) for name in SUPPLEMENT_FIELDS})
     return upsert_stream(patches.select(table.schema.names), store_dir, table, newest).select(
         "login_id",
@@ -70,7 +70,7 @@ def apply_profile_patches(extra_profiles: DataFrame, store_dir: str) -> DataFram
 
 def keep_daily_point_spend(point_ledger: DataFrame, store_dir: str) -> DataFrame:
     """Keep each day's campus point spend current. The state is one signed sum per day, so reversals cancel whenever."""
-    totals = spend.campus_point_entries(point_ledger).dropna(subset="create_date")
+    totals = spend.campus_point_entries(point_ledger).filter(F.isnotnull("create_date"))
     totals = totals.groupBy(day_of("create_date").alias("spend_date")).agg(
         F.count("*").alias("entry_count"), money(points_value(F.sum("point_change"))).alias("top_up_amount")
     )

@@ -34,6 +34,12 @@ def test_json_must_be_one_complete_value(spark):
     assert {row.text: row.value.a for row in parsed.collect() if row.value is not None} == good
 
 
+def test_a_part_of_another_type_costs_only_that_part(spark):
+    texts = literal_table(spark, [('[7, {"a": 12, "b": "text"}, {"b": {"c": "x"}}]',)], "text string")
+    parsed = with_json(texts, "text", "array<struct<a:string, b:struct<c:string>>>", "value")
+    assert parsed.first().value == [None, ("12", None), (None, ("x",))]
+
+
 @pytest.mark.parametrize(
     ("how", "match_nulls", "kinds"),
     [

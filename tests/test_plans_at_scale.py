@@ -1,14 +1,15 @@
 """Properties of the physical plans that decide whether a job holds up on large, lopsided data."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup, match_rows
-from tallyloom.operators.ordering import top_k_per_group
+from tallyloom.operators.ordering import top_k_per_group, with_position
 from tallyloom.plans import codes, members, monitoring, reviews, settlement, stocks
-from tests.support import final_plan
+from tests.support import final_plan, tuples
 
 
 @pytest.fixture
@@ -36,6 +37,28 @@ def test_a_hot_key_is_split_in_a_full_outer_join(spark, lopsided_rows):
     assert "skew=true" in final_plan(match_rows(lopsided_rows, spark.range(2000).toDF("key"), ["key"]))
 
 
+@pytest.fixture
+def vanishing_executors(spark):
+    """Make Spark forget its shuffle output a few times, as it does when it loses executors."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_output():
+        for _ in range(3):
+            if not finished.wait(0.3):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
+def test_positions_survive_lost_shuffle_output(spark, many_tasks, vanishing_executors):
+    positions = with_position(spark.range(200_000).repartition(5), ["id"])
+    assert tuples(positions.agg(F.count("*"), F.bool_and(F.col("id") == F.col("row_position")))) == [(200_000, True)]
+
+
 def test_each_task_trims_a_group_before_the_shuffle(lopsided_rows):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(top_k_per_group(lopsided_rows, 3, ["key"], ["x"])))
 
