@@ -58,7 +58,7 @@ class DayRange:
         return as_column(day).between(self.start, self.end)
 
     def holds_time(self, time: ColumnOrName) -> Column:
-        """A half-open test on the bare column, which scans and databases can apply themselves."""
+        """A half-open test on the bare column, so that the whole of the end day counts."""
         time = as_column(time)
         return (time >= time_literal(self.start)) & (time < time_literal(self.end + timedelta(days=1)))
 

@@ -1,9 +1,10 @@
 """MLlib's classifiers, set up for examples whose labels run from 0 to the number of classes minus 1."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -11,7 +12,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.learning.training import HEAVY_WORK, LIGHT_WORK, fit_model, training_set
@@ -54,15 +55,29 @@ def neural_network(layers: Sequence[int], max_iterations: int = 50, seed: int =
     return Learner(lambda rows: network, HEAVY_WORK)
 
 
-def fit_and_predict(learner: Learner, train: DataFrame, test: DataFrame, classes: int = 2) -> DataFrame:
-    """Add ``probabilities`` and ``prediction`` to the test examples; both are null without training examples."""
-    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-    vector = array_to_vector("features").alias("vector")
-    with training_set(train.select("id", label, vector), learner.min_rows_per_task) as (rows, count):
-        if not count:
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted MLlib ``model``, which can be saved and loaded as usual; None if there was nothing to learn from."""
+
+    model: Model | None
+
+    @classmethod
+    def fit(cls, learner: Learner, examples: DataFrame, classes: int = 2) -> "Classifier":
+        # Declaring the classes saves a pass, and keeps those that the examples happen to lack.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+        label = F.col("label").cast("double").alias("label", metadata=declared)
+        with training_set(examples.select("id", label, _vector()), learner.min_rows_per_task) as (rows, count):
+            return cls(fit_model(learner.build(count).setFeaturesCol("vector"), rows) if count else None)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add ``probabilities`` and ``prediction``; both are null without a model."""
+        if self.model is None:
             unknown = {"probabilities": F.lit(None).cast("array<double>"), "prediction": F.lit(None).cast("int")}
-            return test.withColumns(unknown)
-        model = fit_model(learner.build(count).setFeaturesCol("vector"), rows)
-    return model.transform(test.select("*", vector)).select(
-        *test.columns, vector_to_array("probability").alias("probabilities"), F.col("prediction").cast("int")
-    )
+            return examples.withColumns(unknown)
+        return self.model.transform(examples.select("*", _vector())).select(
+            *examples.columns, vector_to_array("probability").alias("probabilities"), F.col("prediction").cast("int")
+        )
+
+
+def _vector() -> Column:
+    return array_to_vector("features").alias("vector")

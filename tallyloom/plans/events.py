@@ -74,10 +74,12 @@ def device_token_sync(
     lines = token_lines(archive).filter(~readable | all_present("login_id", "ios_device_token"))
     lines = materialize(lines.withColumn("raw_line", F.when(~readable, F.col("raw_line"))))
 
-    report = Report(spark, output_dir)
-    report.publish("unreadable_lines", lines.filter(~readable).select(archive.columns))
     tokens = latest_tokens(lines, ["archive_day", "login_id"]).filter(F.col("ios_device_token") != "")
-    tokens = report.publish("device_tokens", tokens.select("archive_day", "login_id", "ios_device_token"))
+    tables = {
+        "device_tokens": tokens.select("archive_day", "login_id", "ios_device_token"),
+        "unreadable_lines": lines.filter(~readable).select(archive.columns),
+    }
+    tokens = Report(spark, output_dir).publish_all(tables)["device_tokens"]
 
     store_dir = store_dir or new_folder(spark, "tokens")
     outbox = Outbox(spark, f"{store_dir}/outbox")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import all_finite, all_present
 from tallyloom.learning import classifiers, clustering, evaluation, kernel_svm, linear, neighbours
+from tallyloom.learning.classifiers import Classifier
 from tallyloom.learning.features import CategoryEncoder, Scaler
 from tallyloom.operators.sampling import random_split, split_by_last_digit
 from tallyloom.plans import job
@@ -107,7 +108,8 @@ def ad_click_logistic(
     examples = _encoded(usable, ["tier", "age", "session_length", "site_time"]).select(
         F.col("shopper_id").alias("id"), F.col("clicked_ad").alias("label"), "features"
     )
-    scored = classifiers.fit_and_predict(classifiers.logistic(c), *split_by_last_digit(examples, "id"))
+    train, test = split_by_last_digit(examples, "id")
+    scored = Classifier.fit(classifiers.logistic(c), train).predict(test)
     probability = F.get("probabilities", 1).alias("probability")
     return _publish(Report(spark, output_dir), scored, "clicked_ad", probability, "prediction")
 
@@ -115,7 +117,8 @@ def ad_click_logistic(
 @job
 def churn_decision_tree(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Predict which held-out members leave, with a single decision tree."""
-    scored = classifiers.fit_and_predict(classifiers.decision_tree(), *_churn_split(spark, data_dir, standardise=False))
+    train, test = _churn_split(spark, data_dir, standardise=False)
+    scored = Classifier.fit(classifiers.decision_tree(), train).predict(test)
     return _publish(Report(spark, output_dir), scored, "churned", "prediction")
 
 
@@ -124,8 +127,8 @@ def churn_random_forest(
     spark: SparkSession, data_dir: str, *, trees: int = 100, max_depth: int = 6, output_dir: str | None = None
 ) -> DataFrame:
     """Predict which held-out members leave, with a random forest."""
-    forest = classifiers.random_forest(trees, max_depth)
-    scored = classifiers.fit_and_predict(forest, *_churn_split(spark, data_dir, standardise=False))
+    train, test = _churn_split(spark, data_dir, standardise=False)
+    scored = Classifier.fit(classifiers.random_forest(trees, max_depth), train).predict(test)
     return _publish(Report(spark, output_dir), scored, "churned", "prediction")
 
 
@@ -135,7 +138,8 @@ def churn_neural_network(
 ) -> DataFrame:
     """Predict which held-out members leave, with a small feed-forward network."""
     network = classifiers.neural_network([len(USAGE_MEASURES), *hidden_layers, 2])
-    scored = classifiers.fit_and_predict(network, *_churn_split(spark, data_dir, standardise=True))
+    train, test = _churn_split(spark, data_dir, standardise=True)
+    scored = Classifier.fit(network, train).predict(test)
     return _publish(Report(spark, output_dir), scored, "churned", "prediction")
 
 
@@ -180,7 +184,7 @@ def segment_softmax(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     """Place held-out members in segments with a linear softmax model of their signals."""
     usable = _with_signals(_members(spark, data_dir).filter(F.col("true_segment").between(0, SEGMENTS - 1)))
     train, test = split_by_last_digit(_examples(usable, SIGNALS, "true_segment", standardise=False), "id")
-    scored = classifiers.fit_and_predict(classifiers.softmax(), train, test, SEGMENTS)
+    scored = Classifier.fit(classifiers.softmax(), train, SEGMENTS).predict(test)
     return _publish(Report(spark, output_dir), scored, "true_segment", "probabilities", "prediction")
 
 

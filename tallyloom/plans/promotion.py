@@ -63,7 +63,7 @@ def redemption_report(
 ) -> DataFrame:
     """List each redeemed product with a readable status and the buyer's delivery details. Missing text is ''."""
     days = codes.CLOSING_MONTH.unless_given(start, end)
-    products = redeemed_products(read_table(spark, data_dir, "app_orders"), days)
+    products = redeemed_products(read_table(spark, data_dir, "app_orders", days), days)
     products = products.replace(dict(product_labels), subset="product")
     products = products.replace(dict(status_labels), subset="order_status")
     addresses = first_addresses(read_table(spark, data_dir, "extra_profiles"))
@@ -85,7 +85,7 @@ def full_attendance(
     Several sign-ins on one day all count; ``every_day`` marks the users who really missed none.
     """
     days = codes.CLOSING_MONTH.unless_given(start, end)
-    ledger = read_table(spark, data_dir, "point_ledger").filter(F.isnotnull("login_id"))
+    ledger = read_table(spark, data_dir, "point_ledger", days).filter(F.isnotnull("login_id"))
     sign_ins = ledger.filter((F.col("specific_type") == codes.SIGN_IN) & days.holds_time("create_date"))
     attendance = sign_ins.groupBy("login_id").agg(
         F.count("*").alias("signin_count"), F.count_distinct(day_of("create_date")).alias("signin_days")
@@ -115,7 +115,8 @@ def pending_shipments(
     """
     report = Report(spark, report_dir)
     if report_dir is None:
-        orders, days = read_table(spark, data_dir, "app_orders"), codes.CLOSING_MONTH.unless_given(start, end)
+        days = codes.CLOSING_MONTH.unless_given(start, end)
+        orders = read_table(spark, data_dir, "app_orders", days)
         report.publish(REDEMPTIONS_TABLE, redeemed_products(orders, days).fillna(""))
         awaiting_label = codes.AWAITING_SHIPMENT
     rows = report.read(REDEMPTIONS_TABLE, "order_id bigint, sku_position int, order_no string, order_status string")

@@ -31,13 +31,13 @@ Ratios = Mapping[str, str | float | Decimal]
 
 def settlement_measures(spark: SparkSession, data_dir: str, days: DayRange, with_orders: bool = True) -> DataFrame:
     """The measures of each day that has any. The amount due, ``elimination_amount``, is points plus coupons."""
-    uses, coupons = read_table(spark, data_dir, "coupon_uses"), read_table(spark, data_dir, "coupons")
+    uses, coupons = read_table(spark, data_dir, "coupon_uses", days), read_table(spark, data_dir, "coupons")
     sources = [
-        spend.daily_point_spend(read_table(spark, data_dir, "point_ledger"), days),
+        spend.daily_point_spend(read_table(spark, data_dir, "point_ledger", days), days),
         spend.daily_coupon_deduction(uses, coupons, days),
     ]
     if with_orders:
-        sources.insert(0, spend.daily_order_summary(read_table(spark, data_dir, "app_orders"), days))
+        sources.insert(0, spend.daily_order_summary(read_table(spark, data_dir, "app_orders", days), days))
     daily = align_on_key(sources, "day").withColumnRenamed("day", "settle_date").fillna(0)
     return daily.withColumn("elimination_amount", money(F.col("top_up_amount") + F.col("deduction_amount")))
 
@@ -146,8 +146,9 @@ def payee_split(
 def payout_summary(spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """Total the completed payouts per day and payee."""
     days = codes.CLOSING_MONTH.unless_given(start, end)
-    payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days).filter(F.isnotnull("merchant_name"))
-    return payouts.groupBy("settle_date", "merchant_name").agg(money(F.sum("amount")).alias("amount"))
+    payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days)
+    payees = payouts.filter(F.isnotnull("merchant_name")).groupBy("settle_date", "merchant_name")
+    return payees.agg(money(F.sum("amount")).alias("amount"))
 
 
 def reconcile(settled_days: DataFrame, completed_payouts: DataFrame) -> DataFrame:
@@ -201,11 +202,11 @@ def subsidy_overview(
     The report also holds the table sideways, with measures as rows and one column per day.
     """
     days = codes.SEASON.unless_given(start, end)
-    uses, coupons = read_table(spark, data_dir, "coupon_uses"), read_table(spark, data_dir, "coupons")
+    uses, coupons = read_table(spark, data_dir, "coupon_uses", days), read_table(spark, data_dir, "coupons")
     sources = [
-        spend.daily_point_spend(read_table(spark, data_dir, "point_ledger"), days),
+        spend.daily_point_spend(read_table(spark, data_dir, "point_ledger", days), days),
         spend.daily_coupon_subsidy(uses, coupons, days),
-        spend.daily_order_summary(read_table(spark, data_dir, "app_orders"), days),
+        spend.daily_order_summary(read_table(spark, data_dir, "app_orders", days), days),
     ]
     unrounded = "decimal(20,4)"
     points, vouchers = money("top_up_amount"), money("voucher_amount")
@@ -249,7 +250,8 @@ def settlement_overview(
 @job
 def order_detail(spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """List the campus orders behind the settlement's daily figures, for checking a disputed day."""
-    return spend.order_details(read_table(spark, data_dir, "app_orders"), codes.SEASON.unless_given(start, end))
+    days = codes.SEASON.unless_given(start, end)
+    return spend.order_details(read_table(spark, data_dir, "app_orders", days), days)
 
 
 @job

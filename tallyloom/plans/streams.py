@@ -1,4 +1,4 @@
-"""Running the streaming jobs over a folder of arriving files."""
+"""Running the streaming jobs over a folder of arriving files: once, or ``every`` so often until stopped."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,31 +9,35 @@ from tallyloom.streaming.runner import arriving_rows
 
 
 @job
-def follow_tokens(spark: SparkSession, inbox_dir: str, store_dir: str) -> DataFrame:
+def follow_tokens(spark: SparkSession, inbox_dir: str, store_dir: str, *, every: str | None = None) -> DataFrame:
     """Bring every login's latest push token up to date with the event_archive files in the inbox."""
-    return jobs.keep_latest_tokens(arriving_rows(spark, inbox_dir, "event_archive"), store_dir)
+    return jobs.keep_latest_tokens(arriving_rows(spark, inbox_dir, "event_archive"), store_dir, every)
 
 
 @job
-def follow_metrics(spark: SparkSession, inbox_dir: str, store_dir: str) -> DataFrame:
+def follow_metrics(spark: SparkSession, inbox_dir: str, store_dir: str, *, every: str | None = None) -> DataFrame:
     """Store the points of the new service_captures files in the inbox."""
-    return jobs.store_metric_points(arriving_rows(spark, inbox_dir, "service_captures"), store_dir)
+    return jobs.store_metric_points(arriving_rows(spark, inbox_dir, "service_captures"), store_dir, every)
 
 
 @job
-def follow_new_users(spark: SparkSession, inbox_dir: str, store_dir: str, data_dir: str) -> DataFrame:
+def follow_new_users(
+    spark: SparkSession, inbox_dir: str, store_dir: str, data_dir: str, *, every: str | None = None
+) -> DataFrame:
     """Emit the unrecorded device pairs of the logins that are new in the inbox's user_profiles files."""
     archive = read_table(spark, data_dir, "event_archive")
-    return jobs.emit_new_pairs(arriving_rows(spark, inbox_dir, "user_profiles"), archive, store_dir)
+    return jobs.emit_new_pairs(arriving_rows(spark, inbox_dir, "user_profiles"), archive, store_dir, every)
 
 
 @job
-def follow_profile_patches(spark: SparkSession, inbox_dir: str, store_dir: str) -> DataFrame:
+def follow_profile_patches(
+    spark: SparkSession, inbox_dir: str, store_dir: str, *, every: str | None = None
+) -> DataFrame:
     """Apply the new extra_profiles files in the inbox to a stored index."""
-    return jobs.apply_profile_patches(arriving_rows(spark, inbox_dir, "extra_profiles"), store_dir)
+    return jobs.apply_profile_patches(arriving_rows(spark, inbox_dir, "extra_profiles"), store_dir, every)
 
 
 @job
-def follow_point_spend(spark: SparkSession, inbox_dir: str, store_dir: str) -> DataFrame:
+def follow_point_spend(spark: SparkSession, inbox_dir: str, store_dir: str, *, every: str | None = None) -> DataFrame:
     """Bring each day's campus point spend up to date with the point_ledger files in the inbox."""
-    return jobs.keep_daily_point_spend(arriving_rows(spark, inbox_dir, "point_ledger"), store_dir)
+    return jobs.keep_daily_point_spend(arriving_rows(spark, inbox_dir, "point_ledger"), store_dir, every)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import DayRange
 from tallyloom.operators.parsing import with_json
+from tallyloom.sources.files import appending
 from tallyloom.workspace import literal_table, matching_paths, pin
 
 # Each column of the event table, with its JSON key and its type.
@@ -78,4 +79,4 @@ class EventTable:
         lines = typed_lines(read_archive(self.spark, archive_folder, days))
         loaded = pin(self.read(days).select("line_kind", "archive_day", "topic", "source_file").distinct())
         fresh = lines.join(loaded, loaded.columns, "anti")
-        fresh.write.mode("append").partitionBy("line_kind", "archive_day").parquet(self.path)
+        appending(fresh).partitionBy("line_kind", "archive_day").parquet(self.path)

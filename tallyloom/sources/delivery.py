@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import time_literal
 from tallyloom.operators.joins import lookup
+from tallyloom.sources.files import appending
 from tallyloom.sources.stores import AppendTable
 from tallyloom.workspace import literal_table, path_exists, qualified_path
 
@@ -75,7 +76,7 @@ class Outbox:
 
         now = time_literal(datetime.now(timezone.utc))
         attempts = self.undelivered().mapInArrow(send, "request_key string, error string")
-        attempts.withColumn("attempted_at", now).write.mode("append").parquet(self._outcomes.path)
+        appending(attempts.withColumn("attempted_at", now)).parquet(self._outcomes.path)
         recorded = self.outcomes().filter(F.col("attempted_at") == now)
         sent, failed, example = recorded.agg(F.count("*"), F.count("error"), F.min("error")).first()
         if failed:

@@ -1,6 +1,8 @@
 """CSV, delimited and plain text files. Writers create a folder or append to one; none removes a file."""
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +15,20 @@ _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTraili
 MAX_CSV_ROWS_PER_FILE = 1_000_000
 
 
+def appending(frame: DataFrame) -> DataFrameWriter:
+    """A writer that appends ``frame`` and nothing else.
+
+    Hadoop stages every write to a folder in the same place, so a plain append also publishes the finished tasks of an
+    earlier write whose application died. An attempt number of its own keeps the two apart.
+    """
+    return frame.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+
+
 def write_csv(frame: DataFrame, path: str, *, append: bool = False, separator: str = ",", header: bool = True) -> None:
     """Write UTF-8 CSV. Null and empty text are both written as an empty field."""
-    writer = frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
-    writer.csv(path, "append" if append else "errorifexists", sep=separator, header=header, emptyValue="", lineSep="\n")
+    writer = appending(frame) if append else frame.write
+    writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
+    writer.csv(path, sep=separator, header=header, emptyValue="", lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructType, separator: str = ",") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import lookup, stack
-from tallyloom.sources.files import read_csv, write_csv
+from tallyloom.sources.files import appending, read_csv, write_csv
 from tallyloom.workspace import literal_table, matching_paths, path_exists
 
 
@@ -37,7 +37,7 @@ class AppendTable:
         if path_exists(self.spark, self.path):
             stored_keys = self.read(rows.select(self.keys).schema)
             rows = lookup(rows, stored_keys, self.keys, "anti").select(rows.columns)
-        rows.write.mode("append").parquet(self.path)
+        appending(rows).parquet(self.path)
 
 
 class _Commit(NamedTuple):

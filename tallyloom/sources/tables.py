@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.functions.dates import DayRange
+
 SCHEMAS = {
     "point_ledger": """
         entry_id bigint, login_id string, point_change bigint, entry_type int, specific_type int,
@@ -45,6 +47,13 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, days: DayRange | None = None) -> DataFrame:
+    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema.
+
+    A large table should be laid out in folders ``day=<day of the row>``, because Spark cannot skip Parquet data by a
+    time without a zone. Only the folders of ``days`` are then read. Callers still filter the rows themselves.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if "day" not in table.columns:
+        return table
+    return (table.filter(days.holds_day("day")) if days else table).drop("day")

@@ -1,5 +1,7 @@
 """Incremental versions of the batch jobs.
 
 Each job works through the rows that have arrived since it last ran with the same ``store_dir``, stops, and returns the
-stored result. No job uses a watermark: however late a row arrives, the result equals that of a batch over all rows.
+stored result. Given an interval as ``every``, such as "1 minute", it keeps looking for rows until it is stopped.
+
+No job uses a watermark: however late a row arrives, the result equals that of a batch over all rows.
 """

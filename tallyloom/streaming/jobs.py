@@ -19,7 +19,9 @@ from tallyloom.streaming.runner import append_stream, upsert_stream
 from tallyloom.workspace import materialize
 
 
-def keep_latest_tokens(event_archive: DataFrame, store_dir: str, topic: str = codes.PRODUCTION_TOPIC) -> DataFrame:
+def keep_latest_tokens(
+    event_archive: DataFrame, store_dir: str, every: str | None = None, topic: str = codes.PRODUCTION_TOPIC
+) -> DataFrame:
     """Keep every login's latest push token current as archived lines arrive.
 
     A withdrawn token stays in the store as '', so that an older line arriving late cannot bring the token back.
@@ -28,26 +30,29 @@ def keep_latest_tokens(event_archive: DataFrame, store_dir: str, topic: str = co
     schema = "login_id string, archive_day date, object_key string, line_no bigint, ios_device_token string"
     table = UpsertTable(event_archive.sparkSession, f"{store_dir}/tokens", schema, latest)
     lines = events.token_lines(event_archive.filter((F.col("topic") == topic) & may_mention("raw_line", "deviceToken")))
-    tokens = upsert_stream(lines, store_dir, table, latest)
+    tokens = upsert_stream(lines, store_dir, table, latest, every)
     return tokens.filter(F.col("ios_device_token") != "").select("login_id", "ios_device_token", "archive_day")
 
 
-def store_metric_points(service_captures: DataFrame, store_dir: str) -> DataFrame:
+def store_metric_points(service_captures: DataFrame, store_dir: str, every: str | None = None) -> DataFrame:
     """Append the points of arriving metric snapshots to the table ``points``, and count them per capture."""
     metrics = snapshots.snapshot_metrics(snapshots.parse_snapshots(successful_captures(service_captures, "actuator")))
-    stored = append_stream(snapshots.metric_points(metrics), store_dir, "points")
+    stored = append_stream(snapshots.metric_points(metrics), store_dir, "points", every)
     series = ("capture_id", "measurement", "service", "host_port")
     return stored.groupBy(*series).agg(F.count("*").alias("point_count"), F.max("ts_ns").alias("ts_ns"))
 
 
-def emit_new_pairs(user_profiles: DataFrame, event_archive: DataFrame, store_dir: str) -> DataFrame:
+def emit_new_pairs(
+    user_profiles: DataFrame, event_archive: DataFrame, store_dir: str, every: str | None = None
+) -> DataFrame:
     """When a login first arrives, append to the table ``pairs`` the devices that the static archive lacks for it."""
     scans = materialize(events.scanned_pairs(event_archive))
     unpaired = PagedValues(scans.select("facility_code")).missing_for(user_profiles.select("login_id").dropna(), scans)
-    return append_stream(unpaired.select("login_id", F.explode("missing").alias("facility_code")), store_dir, "pairs")
+    pairs = unpaired.select("login_id", F.explode("missing").alias("facility_code"))
+    return append_stream(pairs, store_dir, "pairs", every)
 
 
-def apply_profile_patches(extra_profiles: DataFrame, store_dir: str) -> DataFrame:
+def apply_profile_patches(extra_profiles: DataFrame, store_dir: str, every: str | None = None) -> DataFrame:
     """Apply partial profile updates in any order. Each stored field remembers the id of the patch that set it."""
 
     def newest(entries: DataFrame) -> DataFrame:
@@ -61,14 +66,14 @@ def apply_profile_patches(extra_profiles: DataFrame, store_dir: str) -> DataFram
     table = UpsertTable(extra_profiles.sparkSession, f"{store_dir}/index", schema, newest)
     patches = extra_profiles.filter(F.isnotnull("login_id"))
     patches = patches.withColumns({name: versioned(name) for name in SUPPLEMENT_FIELDS})
-    return upsert_stream(patches.select(table.schema.names), store_dir, table, newest).select(
+    return upsert_stream(patches.select(table.schema.names), store_dir, table, newest, every).select(
         "login_id",
         *(F.col(name)["value"].alias(name) for name in SUPPLEMENT_FIELDS),
         F.col("extra_id").alias("last_extra_id"),
     )
 
 
-def keep_daily_point_spend(point_ledger: DataFrame, store_dir: str) -> DataFrame:
+def keep_daily_point_spend(point_ledger: DataFrame, store_dir: str, every: str | None = None) -> DataFrame:
     """Keep each day's campus point spend current. The state is one signed sum per day, so reversals cancel whenever."""
     totals = spend.campus_point_entries(point_ledger).filter(F.isnotnull("create_date"))
     totals = totals.groupBy(day_of("create_date").alias("spend_date")).agg(
@@ -77,4 +82,4 @@ def keep_daily_point_spend(point_ledger: DataFrame, store_dir: str) -> DataFrame
     schema = f"spend_date date, entry_count bigint, top_up_amount {MONEY}"
     newest = partial(latest_row, keys=["spend_date"], order=["commit_no"])
     table = UpsertTable(point_ledger.sparkSession, f"{store_dir}/spend", schema, newest)
-    return upsert_stream(totals, store_dir, table)
+    return upsert_stream(totals, store_dir, table, every=every)

@@ -1,4 +1,4 @@
-"""Reading arriving files, and running a stream until it has caught up."""
+"""Reading arriving files, and running a stream into a store."""
 
 from collections.abc import Callable
 
@@ -14,19 +14,24 @@ def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _catch_up(writer: DataStreamWriter, store_dir: str) -> None:
-    writer.option("checkpointLocation", f"{store_dir}/progress").trigger(availableNow=True).start().awaitTermination()
+def _run(writer: DataStreamWriter, store_dir: str, every: str | None) -> None:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{store_dir}/progress").start().awaitTermination()
 
 
-def append_stream(rows: DataFrame, store_dir: str, name: str) -> DataFrame:
+def append_stream(rows: DataFrame, store_dir: str, name: str, every: str | None = None) -> DataFrame:
     """Append the stream to table ``name`` exactly once, and return that table."""
     path = f"{store_dir}/{name}"
-    _catch_up(rows.writeStream.format("parquet").option("path", path), store_dir)
+    _run(rows.writeStream.format("parquet").option("path", path), store_dir, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def upsert_stream(
-    rows: DataFrame, store_dir: str, table: UpsertTable, changes: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rows: DataFrame,
+    store_dir: str,
+    table: UpsertTable,
+    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    every: str | None = None,
 ) -> DataFrame:
     """Upsert the ``changes`` of each batch, and return the table.
 
@@ -36,5 +41,5 @@ def upsert_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(changes(batch))
 
-    _catch_up(rows.writeStream.outputMode("update").foreachBatch(upsert), store_dir)
+    _run(rows.writeStream.outputMode("update").foreachBatch(upsert), store_dir, every)
     return table.read()

@@ -6,9 +6,11 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import DayRange, day_of
 from tallyloom.operators.joins import lookup, match_rows
 from tallyloom.operators.ordering import top_k_per_group, with_position
 from tallyloom.plans import codes, members, monitoring, reviews, settlement, stocks
+from tallyloom.sources.tables import read_table
 from tests.support import final_plan, tuples
 
 
@@ -72,6 +74,17 @@ def test_settlement_filters_and_columns_reach_the_scans(spark, small_dir, config
     assert len(scans) == 4 and not any("content_json" in scan for scan in scans)
 
 
+def test_a_table_in_day_folders_is_read_only_for_the_wanted_days(spark, small_dir, tmp_path):
+    days = DayRange.of("2019-02-01", "2019-02-09")
+    orders = read_table(spark, small_dir, "app_orders").filter(days.holds_time("created_date"))
+    orders.withColumn("day", day_of("created_date")).write.partitionBy("day").parquet(f"{tmp_path}/app_orders.parquet")
+    # A deliberately unreadable file, in a day that must not be touched.
+    (tmp_path / "app_orders.parquet" / "day=2019-02-10").mkdir()
+    (tmp_path / "app_orders.parquet" / "day=2019-02-10" / "part-0.parquet").write_text("not Parquet")
+    expected = tuples(settlement.order_detail(spark, small_dir, days.start, days.end))
+    assert tuples(settlement.order_detail(spark, str(tmp_path), days.start, days.end)) == expected != []
+
+
 @pytest.mark.parametrize(
     "job", [monitoring.http_request_totals, monitoring.summary_metric_points, monitoring.service_status]
 )

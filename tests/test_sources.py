@@ -7,6 +7,8 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom import workspace
@@ -16,7 +18,7 @@ from tallyloom.sources.archive import EventTable
 from tallyloom.sources.database import Database
 from tallyloom.sources.delivery import DeliveryError, FolderTransport, HttpTransport, Outbox
 from tallyloom.sources.reports import Report
-from tallyloom.sources.stores import UpsertTable
+from tallyloom.sources.stores import AppendTable, UpsertTable
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import literal_table
 from tests.support import assert_same_rows, tuples, write_tables
@@ -98,6 +100,15 @@ def test_orders_pass_through_an_embedded_database_unchanged(spark, tmp_path):
     ]
 
 
+def test_an_append_does_not_publish_the_leftovers_of_a_dead_application(spark, tmp_path):
+    leftover = tmp_path / "_temporary" / "0" / "task_201902010000001_0001_m_000000"
+    leftover.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [0]}), leftover / "part-0.parquet")
+    table = AppendTable(spark, str(tmp_path), ["id"])
+    table.append_missing(spark.range(2))
+    assert tuples(table.read("id bigint")) == [(0,), (1,)]
+
+
 def test_an_upsert_table_ignores_unfinished_writes_and_compacts(spark, tmp_path):
     merge = partial(merge_patches, keys=["key"], order="commit_no")
     table = UpsertTable(spark, str(tmp_path), "key int, a int, b int", merge, max_changes=2)

@@ -1,12 +1,15 @@
 """Streams fed out of order, stopped, and made to replay a batch. All logins and tokens are made up."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallyloom.plans import streams
 from tallyloom.sources.stores import UpsertTable
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import jobs
@@ -77,3 +80,17 @@ def test_a_returning_login_emits_no_more_pairs(spark, feed, tmp_path):
     run = partial(feed, partial(jobs.emit_new_pairs, event_archive=archive), "user_profiles")
     assert run([{"login_id": "a"}, {"login_id": None}]) == [("a", "0b")]
     assert run([{"login_id": "a"}, {"login_id": "c"}]) == [("a", "0b"), ("c", "0a"), ("c", "0b")]
+
+
+def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with ThreadPoolExecutor() as pool:
+        result = pool.submit(streams.follow_tokens, spark, str(inbox), f"{tmp_path}/store", every="1 second")
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        spark.createDataFrame(arrow_table("event_archive", tokens(1, a="x"))).write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+        query.stop()
+    assert tuples(result.result()) == [("a", "x", date(2019, 2, 1))]
