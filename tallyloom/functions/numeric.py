@@ -91,3 +91,8 @@ def bin_number(value: ColumnOrName, low: Column, high: Column, bins: int) -> Col
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The dot product of two arrays; null if either is."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def each_below(count: Column | int) -> Column:
+    """Generator: one row for each of 0 to ``count - 1``. The count must be positive."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))

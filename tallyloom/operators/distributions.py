@@ -7,7 +7,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import all_finite, bin_number, finite_or_null, is_finite, ratio_or_zero, varies
+from tallyloom.functions.numeric import (
+    all_finite,
+    bin_number,
+    each_below,
+    finite_or_null,
+    is_finite,
+    ratio_or_zero,
+    varies,
+)
 from tallyloom.operators.joins import stack, with_summary
 from tallyloom.workspace import pin
 
@@ -22,10 +30,6 @@ _SURFACE_REACH = 5
 _BIN_PAIR_TYPE = "struct<measure_a:string, measure_b:string, bin_a:int, bin_b:int>"
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _finite_ranges(frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple[Column, Column]]:
     extremes = frame.agg(*(F.array(F.min(finite_or_null(name)), F.max(finite_or_null(name))) for name in columns))
     return {name: tuple(F.lit(end).cast("double") for end in ends) for name, ends in zip(columns, extremes.first())}
@@ -39,7 +43,7 @@ def histogram(frame: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -
     facets = pin(values.groupBy(*by).agg(*limits))
     low, high = F.col("_low"), F.col("_high")
     hits = with_summary(values, facets, by).withColumn("bin_no", bin_number(value, low, high, bins))
-    all_bins = facets.dropna(subset="_low").withColumn("bin_no", _each_of(bins))
+    all_bins = facets.dropna(subset="_low").withColumn("bin_no", each_below(bins))
     counts = stack([hits, all_bins]).groupBy(*facets.columns, "bin_no").agg(F.count(value).alias("row_count"))
     start = low + F.col("bin_no") * (high - low) / bins
     end = start + (high - low) / bins
@@ -84,7 +88,7 @@ def density_curve(
     definition = axis.defined_by(F.min(value) - margin, F.max(value) + margin, bandwidth)
     facets = pin(values.groupBy(*by).agg(*definition, F.count("*").alias("_count")).filter(axis.bandwidth > 0))
     kernels = axis.spread(with_summary(values, facets, by).withColumn("_weight", F.lit(1.0)), value, _EXACT_REACH)
-    whole_grid = facets.select(*by, _each_of(points).alias(axis.index), F.lit(0.0).alias("_weight"))
+    whole_grid = facets.select(*by, each_below(points).alias(axis.index), F.lit(0.0).alias("_weight"))
     sums = stack([kernels.select(whole_grid.columns), whole_grid]).groupBy(*by, axis.index)
     total = F.sum("_weight")
     sums = sums.agg(F.when(total < _SMALLEST_KERNEL_SUM, 0.0).otherwise(total).alias("kernel_sum"))
@@ -118,7 +122,7 @@ def density_surface(frame: DataFrame, x: str, y: str, by: Sequence[str] = (), po
     kernels, whole_grid = with_summary(kernels, facets, by), facets.select(*by, F.lit(0.0).alias("_weight"))
     for value, axis in axes.items():
         kernels = axis.spread(kernels, value, _SURFACE_REACH)
-        whole_grid = whole_grid.withColumn(axis.index, _each_of(points))
+        whole_grid = whole_grid.withColumn(axis.index, each_below(points))
     sums = stack([kernels.select(whole_grid.columns), whole_grid]).groupBy(*by, "x_no", "y_no")
     return with_summary(sums.agg(F.sum("_weight").alias("_sum")), facets, by).select(
         *by,

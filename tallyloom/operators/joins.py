@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numeric import each_below
+from tallyloom.operators.copies import without_copies
 from tallyloom.workspace import literal_table, materialize
 
 # How many values travel together in one array when every row must meet all of them.
@@ -125,11 +127,11 @@ class PagedValues:
         """For each distinct owner, the sorted array ``missing`` of the values that ``recorded`` lacks for it.
 
         An owner has one row per page on which something is missing; the pairs themselves are never shuffled.
-        ``owners`` may be a stream.
+        ``owners`` has one column and may be a stream.
         """
-        keys = [*owners.columns, "_page"]
-        wanted = owners.distinct().withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(self.page_count - 1))))
-        seen = recorded.groupBy(*owners.columns, self._page_no).agg(F.collect_set(self.name).alias("_seen"))
-        pages = lookup(wanted.join(seen, keys, "left"), self._pages, "_page")
+        (owner,) = owners.columns
+        wanted = without_copies(owners, owner).withColumn("_page", each_below(self.page_count))
+        seen = recorded.groupBy(owner, self._page_no).agg(F.collect_set(self.name).alias("_seen"))
+        pages = lookup(wanted.join(seen, [owner, "_page"], "left"), self._pages, "_page")
         missing = F.coalesce(F.array_except("_all", "_seen"), "_all").alias("missing")
-        return pages.select(*owners.columns, missing).filter(F.size("missing") > 0)
+        return pages.select(owner, missing).filter(F.size("missing") > 0)

@@ -12,6 +12,9 @@ from tallyloom.workspace import literal_table, materialize
 # monotonically_increasing_id keeps the partition above this many bits and the row's place in it below them.
 _PLACE_BITS = 33
 
+# Up to this many first rows are found with a heap per task instead of sorting the whole table.
+_MAX_HEAD_ROWS = 10_000
+
 
 def with_position(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "row_position") -> DataFrame:
     """Number the rows 0 to n - 1 in the given order.
@@ -32,6 +35,8 @@ def with_position(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "
 
 def rows_between(frame: DataFrame, order: Sequence[ColumnOrName], start: int = 0, stop: int | None = None) -> DataFrame:
     """The rows with ``start <= row_position < stop`` in the given order."""
+    if stop is not None and stop <= _MAX_HEAD_ROWS:
+        frame = frame.orderBy(*order).limit(stop)
     rows = with_position(frame, order).filter(F.col("row_position") >= start)
     return rows if stop is None else rows.filter(F.col("row_position") < stop)
 

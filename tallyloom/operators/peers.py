@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import all_present
+from tallyloom.functions.numeric import all_present, each_below
 from tallyloom.operators.joins import lookup, with_chunks
 from tallyloom.workspace import spread
 
@@ -45,7 +45,7 @@ def peer_correlations(
     thus spreads over many tasks, and no row is ever made for a pair and a day.
     """
     chunked = with_chunks(_packed_series(frame, group, series, day, value), [group], series, chunk_size)
-    tiles = chunked.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunk_count") - 1))).select(
+    tiles = chunked.withColumn("partner", each_below(F.col("chunk_count"))).select(
         F.col(group).alias("group"),
         F.least("chunk_no", "partner").alias("first_chunk"),
         F.greatest("chunk_no", "partner").alias("second_chunk"),

@@ -138,7 +138,7 @@ def payee_split(
     """Split each day's amount due among the payees and store the shares that are still missing."""
     days = codes.SEASON.unless_given(start, end)
     store = SettlementStore(spark, store_dir, run_time)
-    store.add_shares(settlement_measures(spark, data_dir, days, with_orders=False), ratios)
+    store.add_shares(amounts_due(spark, data_dir, days), ratios)
     return store.shares(days)
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import clip, dot, or_zero
+from tallyloom.functions.numeric import clip, dot, each_below, or_zero
 from tallyloom.learning.training import LIGHT_WORK, task_count
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import with_position
@@ -62,7 +62,7 @@ def _numbering(train: DataFrame, side: str, shard_size: int) -> Callable[[DataFr
     if sizes.filter(own_id.isNull() | (F.col("shards") > 1)).isEmpty():
         return lambda cells: cells.withColumn(name, own_id)
 
-    shards = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    shards = sizes.withColumn("shard", each_below(F.col("shards")))
     shards = with_position(shards, [side, "shard"], name).withColumn(name, F.col(name).cast("int"))
 
     def number(cells: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numeric import each_below
 from tallyloom.operators.joins import lookup, stack
 from tallyloom.workspace import pin, spread
 
@@ -44,7 +45,7 @@ class UserTiles:
         return (
             lookup(rows, self.busy, "user_id", "left")
             .withColumn(f"strip_{own}", F.pmod(F.hash(f"item_{own}"), self._strips))
-            .withColumn(f"strip_{other}", F.explode(F.sequence(F.lit(0), self._strips - 1)))
+            .withColumn(f"strip_{other}", each_below(self._strips))
             .drop("degree")
         )
 
@@ -58,15 +59,6 @@ def item_products(cells: DataFrame, tiles: UserTiles) -> DataFrame:
     )
 
 
-def user_products(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The dot ``product`` of each ``user_id`` of one matrix with each ``other_id`` of another.
-
-    One of the two must have few users, or a popular item makes the result quadratic.
-    """
-    shared = lookup(first.select(*CELL, "weight"), _as_others(second), "item_id")
-    return shared.groupBy("user_id", "other_id").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
-
-
 def sampled_triple_product(
     wanted: DataFrame, first: DataFrame, second: DataFrame, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -99,10 +91,6 @@ def sampled_triple_product(
     return stack(terms).groupBy(*CELL).agg(F.sum("term").alias("product"))
 
 
-def _as_others(cells: DataFrame) -> DataFrame:
-    return cells.select(F.col("user_id").alias("other_id"), "item_id", F.col("weight").alias("other_weight"))
-
-
 def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles) -> DataFrame:
     targets = wanted.select("user_id", F.col("item_id").alias("item_a"))
     rated = first.select("user_id", F.col("item_id").alias("item_b"), "weight")
@@ -118,6 +106,9 @@ def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles
 
 
 def _through_users(wanted: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
-    raters = lookup(wanted.select(*CELL), _as_others(second), "item_id")
-    terms = lookup(raters, user_products(first, second), ["user_id", "other_id"])
+    """One of the two matrices holds only giants, who are few, so a popular item adds few pairs per rater."""
+    others = second.select(F.col("user_id").alias("other_id"), "item_id", F.col("weight").alias("other_weight"))
+    shared = lookup(first.select(*CELL, "weight"), others, "item_id").groupBy("user_id", "other_id")
+    user_products = shared.agg(F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
+    terms = lookup(lookup(wanted.select(*CELL), others, "item_id"), user_products, ["user_id", "other_id"])
     return terms.select(*CELL, (F.col("product") * F.col("other_weight")).alias("term"))

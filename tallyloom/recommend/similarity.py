@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import uniform_hash
 from tallyloom.operators.joins import lookup, stack
 from tallyloom.operators.ordering import top_k_per_group, with_position
-from tallyloom.recommend.matrix import CELL, TILE_SIZE, UserTiles, item_products, user_products, with_lengths
+from tallyloom.recommend.matrix import CELL, TILE_SIZE, UserTiles, item_products, with_lengths
 from tallyloom.workspace import materialize, spread
 
 BLOCK_SIZE = 512
@@ -17,6 +17,7 @@ BLOCK_SIZE = 512
 # Within a block, an item with more raters than this is cheaper to multiply as a dense column.
 _SPARSE_RATERS = 8
 
+_PAIR = ("user_id", "neighbour_id")
 _MATCH_SCHEMA = "user_id bigint, neighbour_id bigint, cosine double"
 
 
@@ -32,48 +33,68 @@ def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_
 
     Comparing all raters of a popular item with each other is quadratic. Instead all ratings are lined up by item, and
     within an item so that raters who share a second popular item stand together. The line is cut into equal blocks, and
-    the users of a block are compared in full. Every rating takes part, so a user enters as many blocks as they have
-    ratings, and larger blocks find more. Users with more than ``max_vector`` ratings are too large to copy into that
-    many blocks; they are compared with everybody exactly.
+    the users of a block are compared by their vectors. Every rating takes part, so a user enters as many blocks as they
+    have ratings, and larger blocks find more. A vector longer than ``max_vector`` travels in pieces; the matches found
+    through those are measured again in full.
     """
     popularity = ratings.groupBy("item_id").agg(F.count("*").alias("raters"))
-    cells = lookup(with_lengths(ratings, "user_id"), popularity, "item_id")
-    # A weighted min-hash: two users tend to pick the same item in proportion to how much it links them.
-    draw = -F.log1p(-uniform_hash(0, "item_id")) / (F.col("raters") * F.col("rating") * F.col("rating"))
-    weight = F.col("rating") / F.col("length")
-    cells = materialize(cells.select(*CELL, "degree", weight.alias("weight"), draw.alias("draw")))
-
-    matches = _block_matches(cells.filter(F.col("degree") <= max_vector), k, block_size)
-    oversized = cells.filter(F.col("degree") > max_vector)
-    if not oversized.isEmpty():
-        exact = user_products(cells, oversized).filter(F.col("user_id") != F.col("other_id"))
-        both_ways = (exact.select(*pair, "product") for pair in (("user_id", "other_id"), ("other_id", "user_id")))
-        matches = stack([matches, *(side.toDF(*matches.columns) for side in both_ways)])
-    distinct = matches.groupBy("user_id", "neighbour_id").agg(F.max("cosine").alias("cosine"))
-    return top_k_per_group(distinct, k, ["user_id"], [F.desc("cosine"), "neighbour_id"], "neighbour_rank")
+    rating = F.col("rating")
+    cells = lookup(with_lengths(ratings, "user_id"), popularity, "item_id").select(
+        *CELL,
+        (rating / F.col("length")).alias("weight"),
+        F.ceil(F.col("degree") / max_vector).alias("pieces"),
+        # A weighted min-hash: two users tend to draw the same item first in proportion to how much it links them.
+        (-F.log1p(-uniform_hash(0, "item_id")) / (F.col("raters") * rating * rating)).alias("draw"),
+    )
+    cells = materialize(cells)
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        return top_k_per_group(matches, k, ["user_id"], [F.desc("cosine"), "neighbour_id"], "neighbour_rank")
+
+    best = best_of(_block_matches(cells, k, block_size).groupBy(*_PAIR).agg(F.max("cosine").alias("cosine")))
+    split_users = cells.filter(F.col("pieces") > 1).select("user_id", "pieces")
+    if split_users.isEmpty():
+        return best
+    return best_of(_measured_in_full(materialize(best), cells, split_users.distinct()))
 
 
 def _block_matches(cells: DataFrame, k: int, block_size: int) -> DataFrame:
     """Each user's best ``k`` matches in every block that they sit in."""
     entries = F.sort_array(F.collect_list(F.struct("draw", "item_id", "weight")))
-    vectors = cells.groupBy("user_id").agg(entries["item_id"].alias("items"), entries["weight"].alias("weights"))
-    vectors = materialize(vectors)
+    vectors = cells.groupBy("user_id", F.pmod(F.hash("item_id"), "pieces").alias("piece"))
+    vectors = materialize(vectors.agg(entries["item_id"].alias("items"), entries["weight"].alias("weights")))
 
     first_pick, second_pick = F.get("items", 0), F.get("items", 1)
     other_item = F.when(first_pick == F.col("item_id"), second_pick).otherwise(first_pick)
     line = vectors.select("*", F.inline(F.arrays_zip("items", "weights")).alias("item_id", "weight"))
-    line = line.select("item_id", other_item.alias("other_item"), "weight", "user_id")
+    line = line.select("item_id", other_item.alias("other_item"), "weight", "user_id", "piece")
     block = F.floor(F.col("row_position") / block_size)
-    seats = with_position(line, line.columns).select("user_id", block.alias("block")).distinct()
+    seats = with_position(line, line.columns).select("user_id", "piece", block.alias("block"))
 
-    blocks = spread(seats.join(vectors, "user_id"), "block").groupBy("block")
-    return blocks.applyInArrow(lambda users: _best_in_block(users, k), _MATCH_SCHEMA)
+    seated = seats.groupBy("user_id", "piece").agg(F.collect_set("block").alias("blocks"))
+    seated = vectors.join(seated, ["user_id", "piece"]).withColumn("block", F.explode("blocks")).drop("blocks")
+    return spread(seated, "block").groupBy("block").applyInArrow(lambda rows: _best_in_block(rows, k), _MATCH_SCHEMA)
+
+
+def _measured_in_full(matches: DataFrame, cells: DataFrame, split_users: DataFrame) -> DataFrame:
+    """Recompute the matches that involve a split user, by looking up the shorter vector's items in the longer one."""
+    matches = lookup(matches, split_users, "user_id", "left")
+    matches = lookup(matches, split_users.toDF("neighbour_id", "other_pieces"), "neighbour_id", "left").fillna(1)
+    is_partial = F.greatest("pieces", "other_pieces") > 1
+    by_length = F.when(F.col("pieces") <= F.col("other_pieces"), F.array(*_PAIR)).otherwise(F.reverse(F.array(*_PAIR)))
+    terms = matches.filter(is_partial).select(*_PAIR, by_length[0].alias("shorter"), by_length[1].alias("longer"))
+    weights = cells.select(*CELL, "weight")
+    terms = lookup(terms, weights.toDF("shorter", "item_id", "weight"), "shorter")
+    terms = lookup(terms, weights.toDF("longer", "item_id", "other_weight"), ["longer", "item_id"])
+    measured = terms.groupBy(*_PAIR).agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
+    return stack([matches.filter(~is_partial).select(measured.columns), measured])
 
 
 def _best_in_block(block: pa.Table, k: int) -> pa.Table:
-    block = block.sort_by("user_id")
-    users, items = block["user_id"].to_numpy(), block["items"].combine_chunks()
-    rows, weights = pc.list_parent_indices(items).to_numpy(), pc.list_flatten(block["weights"]).to_numpy()
+    block = block.sort_by([("user_id", "ascending"), ("piece", "ascending")])
+    users, user_of_piece = np.unique(block["user_id"].to_numpy(), return_inverse=True)
+    items, weights = block["items"].combine_chunks(), pc.list_flatten(block["weights"]).to_numpy()
+    rows = user_of_piece[pc.list_parent_indices(items)]
     cosines = _gram_matrix(len(users), rows, items.flatten().to_numpy(), weights)
     np.fill_diagonal(cosines, 0)
     k = min(k, len(users))

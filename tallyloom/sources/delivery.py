@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import time_literal
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import rows_without_key
 from tallyloom.sources.files import appending
 from tallyloom.sources.stores import AppendTable
 from tallyloom.workspace import literal_table, path_exists, qualified_path
@@ -55,7 +55,7 @@ class Outbox:
         return self.outcomes().filter(F.isnull("error")).select("request_key")
 
     def undelivered(self) -> DataFrame:
-        return lookup(self.requests(), self.delivered_keys(), "request_key", "anti")
+        return rows_without_key(self.requests(), self.delivered_keys())
 
     def deliver(self, transport: Transport, batch_size: int = 2_000) -> int:
         """Send what is undelivered and return how many requests that was.

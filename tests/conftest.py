@@ -1,9 +1,11 @@
 import random
+from functools import partial
 
 import pytest
 
 from tallyloom.session import build_session
 from tallyloom.sources.tables import SCHEMAS
+from tallyloom.workspace import side_by_side
 from tests.support import sample_dir, table_rows, write_tables
 
 # Columns that the app always fills, and the tables in which a row may be repeated.
@@ -38,7 +40,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     yield session
@@ -109,3 +111,9 @@ def odd_dir(tmp_path_factory, small_dir):
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def on_all_tables(spark, medium_dir, odd_dir, empty_dir):
+    """Run a check on the ordinary, the odd and the empty tables at the same time."""
+    return lambda check: side_by_side(spark, *(partial(check, folder) for folder in (medium_dir, odd_dir, empty_dir)))

@@ -71,6 +71,7 @@ def test_positions_and_running_totals_cross_task_borders(spark, many_tasks):
     frame = literal_table(spark, rows, "key string, n int, weight int").repartition(3)
     window = ordering.rows_between(frame.select("n"), [F.desc("n")], 70, 230)
     assert_same_rows(window, [(299 - position, position) for position in range(70, 230)])
+    assert_same_rows(ordering.rows_between(frame.select("n"), ["n"], 70), [(n, n) for n in range(70, 300)])
     expected = []
     for key in (None, "hot"):
         group = [row for row in rows if row[0] == key]

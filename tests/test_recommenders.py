@@ -122,6 +122,14 @@ def test_similar_users_carry_true_cosines(spark, lopsided, many_tasks, block_siz
     assert floor <= np.mean(totals[best > 0] / best[best > 0]) <= 1 + 1e-9
 
 
+def test_the_similar_users_job_comes_close_to_the_true_neighbours(spark, medium_dir):
+    split = Dense.of_reviews(medium_dir)
+    dense = Dense(split.train + split.wanted)
+    best = np.sort(cosines(dense.matrix) - np.eye(len(dense.users)), axis=1)[:, -10:].sum(axis=1)
+    found = dict(tuples(recommendations.similar_users(spark, medium_dir).groupBy("user_id").sum("cosine")))
+    assert 0.95 <= np.mean([found.get(user, 0) / total for user, total in zip(dense.users, best) if total > 0]) <= 1
+
+
 def test_factors_beat_the_mean_and_report_their_error(spark, medium_dir, tmp_path):
     dense = Dense.of_reviews(medium_dir)
     mean = np.mean([rating for *_, rating in dense.train])

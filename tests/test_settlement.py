@@ -1,3 +1,5 @@
+"""The settlement jobs on small cases worked out by hand. All logins and amounts are made up."""
+
 from datetime import date, datetime
 from decimal import Decimal
 
