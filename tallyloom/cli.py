@@ -12,9 +12,11 @@ from typing import Union, get_args, get_origin
 
 from tallyloom import plans
 from tallyloom.session import build_session
+from tallyloom.sources.files import write_csv
 
 
 def all_jobs() -> dict[str, Callable]:
+    """Every job of ``tallyloom.plans``, by name."""
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         importlib.import_module(module.name)
     return dict(sorted(plans.JOBS.items()))
@@ -35,6 +37,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command per job, whose arguments are the job function's parameters."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run one job, and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in all_jobs().items():
@@ -43,17 +46,20 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
+        command.add_argument("--csv", action="store_true", help="save as CSV, for spreadsheets, instead of Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     settings = vars(build_parser().parse_args(arguments))
-    job, save = all_jobs()[settings.pop("job")], settings.pop("save")
+    job, save, as_csv = all_jobs()[settings.pop("job")], settings.pop("save"), settings.pop("csv")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     result = job(build_session(), **{name: value for name, value in settings.items() if value is not None})
-    if save:
+    if save and as_csv:
+        write_csv(result, save)
+    elif save:
         result.write.parquet(save)
     else:
         result.show(50, truncate=40)

@@ -30,6 +30,7 @@ def all_finite(*values: ColumnOrName) -> Column:
 
 
 def all_present(*values: ColumnOrName) -> Column:
+    """True where no value is null. Unlike ``dropna``, scans can apply this filter themselves."""
     return all_of(as_column(value).isNotNull() for value in values)
 
 
@@ -42,6 +43,7 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def ratio_or_zero(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The quotient, or 0 where the divisor is 0 or either side is null."""
     return or_zero(F.try_divide(numerator, divisor))
 
 

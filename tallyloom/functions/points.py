@@ -18,6 +18,7 @@ def entry(key: Column | str, value: Column | str) -> Column:
 
 
 def entries(values: Mapping[str, Column | str]) -> Column:
+    """Tags or fields, in the order given."""
     if not values:
         return F.array().cast("array<struct<key:string,value:string>>")
     return F.array(*(entry(key, value) for key, value in values.items()))

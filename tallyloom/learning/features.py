@@ -33,6 +33,7 @@ class Scaler:
         return cls({row.column_name: (row.mean, row.deviation) for row in table.collect()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per column; ``from_table`` restores the scaler from it."""
         rows = [(name, *moments) for name, moments in self.moments.items()]
         return literal_table(spark, rows, "column_name string, mean double, deviation double")
 

@@ -55,6 +55,8 @@ class KernelSvm:
         self._objective = np.inf
 
     def prediction(self, features: str = "features") -> Column:
+        """The predicted label, 0 or 1, of a column of feature arrays."""
+
         @F.arrow_udf("int")
         def predict(points: pa.Array) -> pa.Array:
             return pa.array((self.kernel(to_matrix(points)) @ self.weights > 0).astype(np.int32))

@@ -44,6 +44,8 @@ class Moments:
 
 @dataclass(frozen=True)
 class LinearFunction:
+    """An intercept plus a weighted sum of named columns. Its numbers are None if nothing could be fitted."""
+
     intercept: float | None
     coefficients: Mapping[str, float | None]
 

@@ -57,6 +57,7 @@ class TextClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, tokenise: Callable[[str], Column]) -> "TextClassifier":
+        """The model whose ``tables`` were published in ``folder``. Pass the tokeniser it was fitted with."""
         prior = spark.read.schema(_PRIOR_SCHEMA).parquet(f"{folder}/prior").first().log_odds
         return cls(tokenise, spark.read.schema(_TERMS_SCHEMA).parquet(f"{folder}/terms"), prior)
 

@@ -46,5 +46,6 @@ def cache_readings(captures: DataFrame, counters: Sequence[str] = COUNTERS, key_
 
 
 def reading_line() -> Column:
+    """A row of ``cache_readings`` as a line for the time-series store."""
     series = series_key(F.lit("redisInfo"), entries({"name": F.col("metric_name")}))
     return protocol_line(series, entries({"value": F.col("metric_value")}), "ts_ns")

@@ -37,6 +37,7 @@ def instance_statuses(answers: DataFrame, aliases: Mapping[str, str] = SERVICE_A
 
 
 def status_points(statuses: DataFrame) -> DataFrame:
+    """``instance_statuses`` as points, with the same columns as those of metric snapshots."""
     return statuses.select(
         "capture_id",
         "service",

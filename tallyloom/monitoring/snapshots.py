@@ -103,6 +103,7 @@ class Route(NamedTuple):
     points: Callable[[Column], Column]
 
     def apply(self) -> Column:
+        """For a row of ``snapshot_metrics``: its ``measurement`` and ``points``, or null if it does not match."""
         name = F.col("name")
         matches = name.startswith(self.metric) if self.metric.endswith(".") else name == self.metric
         points = self.points(F.substr(name, F.lit(len(self.metric) + 1)))

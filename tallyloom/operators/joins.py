@@ -34,13 +34,16 @@ def lookup(
     With ``match_nulls`` a null key equals a null key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    is_small = table.isLocal()
     if match_nulls:
-        packed = F.struct(*keys)
-        joined = lookup(rows.withColumn("_key", packed), table.withColumn("_key", packed).drop(*keys), "_key", how)
-        return joined.drop("_key")
-    if table.isLocal():
-        return rows.join(F.broadcast(table), keys, how)
-    return _unpartitioned(_unpartitioned(rows, keys).join(_unpartitioned(table, keys), keys, how), keys)
+        # Structs are equal even where their fields are null.
+        rows, table = rows.withColumn("_key", F.struct(*keys)), table.withColumn("_key", F.struct(*keys)).drop(*keys)
+        keys = ["_key"]
+    if is_small:
+        joined = rows.join(F.broadcast(table), keys, how)
+    else:
+        joined = _unpartitioned(_unpartitioned(rows, keys).join(_unpartitioned(table, keys), keys, how), keys)
+    return joined.drop("_key") if match_nulls else joined
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -33,10 +33,17 @@ def with_position(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "
     return shifted.select(*frame.columns, (F.col("_slot") + F.col("_shift")).alias(name))
 
 
+def first_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows in the given order. Only a small number of them is gathered in one task."""
+    if count <= _MAX_HEAD_ROWS:
+        return frame.orderBy(*order).limit(count)
+    return with_position(frame, order, "_position").filter(F.col("_position") < count).drop("_position")
+
+
 def rows_between(frame: DataFrame, order: Sequence[ColumnOrName], start: int = 0, stop: int | None = None) -> DataFrame:
     """The rows with ``start <= row_position < stop`` in the given order."""
     if stop is not None and stop <= _MAX_HEAD_ROWS:
-        frame = frame.orderBy(*order).limit(stop)
+        frame = first_rows(frame, order, stop)
     rows = with_position(frame, order).filter(F.col("row_position") >= start)
     return rows if stop is None else rows.filter(F.col("row_position") < stop)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import uniform_hash
+from tallyloom.operators.ordering import first_rows
 
 
 def random_split(key: str, test_share: float, seed: int) -> Column:
@@ -53,5 +54,5 @@ def sample_size(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """
     surplus = sample_fraction(frame, key, _far_above(size) / max(frame.count(), 1), seed)
     draws = surplus.withColumn("draw_count", F.explode(F.sequence(F.lit(1), "draw_count")))
-    kept = draws.orderBy(F.xxhash64(key, "draw_count", F.lit(seed)), key).limit(size)
+    kept = first_rows(draws, [F.xxhash64(key, "draw_count", F.lit(seed)), key], size)
     return kept.groupBy(frame.columns).agg(F.count("*").alias("draw_count"))

@@ -64,8 +64,9 @@ def device_token_sync(
 ) -> DataFrame:
     """Find each login's last push token in each archived day, by default all days, and send them as JSON lists.
 
-    Lists go to ``transport``, by default the folder ``received`` in the store; their keys start with the day. A failed
-    delivery fails the run. Lines that are not JSON objects are published as ``unreadable_lines``.
+    Lists go to ``transport``, by default the folder ``received`` in the store. They arrive in any order, so each key
+    starts with its day. A failed delivery fails the run. Lines that are not JSON objects are published as
+    ``unreadable_lines``.
     """
     archive = read_table(spark, data_dir, "event_archive").filter(F.col("topic") == topic)
     if days := DayRange.if_given(start, end):

@@ -44,7 +44,10 @@ def _reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def monthly_entry_trend(spark: SparkSession, data_dir: str, *, origin: Day = "2018-10-01") -> DataFrame:
-    """Fit a line through each reason's monthly entry counts. The intercept is its height in the month of ``origin``."""
+    """Fit a line through each reason's entry counts in the months in which it occurs.
+
+    The slope is per month, and the intercept is the line's height in the month of ``origin``.
+    """
     month_no = F.months_between(F.trunc("entry_date", "month"), F.trunc(F.lit(str(origin)), "month"))
     monthly = value_counts(_reasons(spark, data_dir).withColumn("month_no", month_no), "reason", "month_no", name="n")
     return trend_lines(monthly, "month_no", "n", ["reason"]).withColumnRenamed("row_count", "month_count")

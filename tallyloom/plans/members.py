@@ -30,10 +30,12 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_or_typical(age: ColumnOrName, tier: ColumnOrName) -> Column:
+    """The age if it is a finite number, otherwise the tier's typical age."""
     return cleaning.fill_by_group(finite_or_null(age), tier, TIER_AGES, DEFAULT_AGE)
 
 
 def is_chief(job_title: ColumnOrName) -> Column:
+    """A value rule: whether the title contains 'chief' in any case, even inside a word."""
     return F.lower(job_title).contains("chief")
 
 
@@ -141,6 +143,7 @@ def pivot_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_age(member: Column) -> Column:
+    """A row rule: ``filled_age``, and whether it was ``age_imputed``."""
     return F.struct(
         age_or_typical(member["age"], member["tier"]).alias("filled_age"),
         finite_or_null(member["age"]).isNull().alias("age_imputed"),

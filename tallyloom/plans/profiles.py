@@ -46,6 +46,7 @@ def document_field(column: str) -> str:
 
 
 def profile_index(spark: SparkSession, store_dir: str | None = None) -> UpsertTable:
+    """The stored index, in which a later upsert overwrites just the fields that it has."""
     schema = ", ".join(f"{name} string" for name in (*PROFILE_FIELDS, *SUPPLEMENT_FIELDS))
     merge = partial(merge_patches, keys=["login_id"], order="commit_no")
     return UpsertTable(spark, f"{store_dir or new_folder(spark, 'profiles')}/index", schema, merge)

@@ -45,6 +45,7 @@ def clean_tokens(spark: SparkSession, data_dir: str, *, stop_words: Sequence[str
 
 
 def numbered_words(review: Column) -> Column:
+    """A rule that turns a review into its words, numbered from 1."""
     return F.transform(
         words(review["review_text"]),
         lambda word, n: F.struct(review["review_id"].alias("review_id"), (n + 1).alias("word_no"), word.alias("word")),

@@ -73,9 +73,11 @@ class SettlementStore:
         self._stamps = {"created_date": stamp, "modify_date": stamp}
 
     def days(self, days: DayRange, schema: str | StructType = MEASURES_SCHEMA) -> DataFrame:
+        """The stored days within the range."""
         return self._days.read(schema).filter(days.holds_day("settle_date"))
 
     def shares(self, days: DayRange) -> DataFrame:
+        """The stored shares within the range."""
         return self._shares.read(SHARE_SCHEMA).filter(days.holds_day("settle_date"))
 
     def add_days(self, daily: DataFrame, days: DayRange) -> DataFrame:
@@ -85,6 +87,7 @@ class SettlementStore:
         return self.days(days, stamped.schema)
 
     def add_shares(self, due: DataFrame, ratios: Ratios) -> None:
+        """Append each payee's share of the amounts due, unless that day and payee are stored already."""
         self._shares.append_missing(split_among_payees(due, ratios).withColumns(self._stamps))
 
     def settle(self, daily: DataFrame, days: DayRange, ratios: Ratios = PAYEE_RATIOS) -> DataFrame:

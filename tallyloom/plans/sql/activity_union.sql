@@ -1,6 +1,7 @@
 SELECT *, count(*) AS copies
 FROM (
-    SELECT 'ledger' AS origin, login_id, create_date AS happened_at, point_change AS points, NULL AS order_amount FROM point_ledger
+    SELECT 'ledger' AS origin, login_id, create_date AS happened_at, point_change AS points, NULL AS order_amount
+    FROM point_ledger
     UNION ALL
     SELECT 'order', flow_number, created_date, points, NULL FROM app_orders
     UNION ALL

@@ -1,5 +1,8 @@
 WITH cleaned AS (
-    SELECT *, CASE WHEN isfinite(site_time) THEN site_time END AS site, coalesce(trim(job_title, ' '), 'unknown') AS title
+    SELECT
+        *,
+        CASE WHEN isfinite(site_time) THEN site_time END AS site,
+        coalesce(trim(job_title, ' '), 'unknown') AS title
     FROM shoppers
 )
 SELECT

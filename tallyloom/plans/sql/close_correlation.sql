@@ -7,6 +7,11 @@ WITH quotes AS (
     FROM quotes a JOIN quotes b USING (basket, trade_date)
     WHERE a.ticker < b.ticker
 )
-SELECT basket, ticker_a, ticker_b, count(*) AS shared_days, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+SELECT
+    basket,
+    ticker_a,
+    ticker_b,
+    count(*) AS shared_days,
+    CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM aligned
 GROUP BY 1, 2, 3

@@ -1,5 +1,6 @@
 SELECT
-    CASE WHEN used IS NULL THEN 'coupon_only' WHEN coupons.coupon_id IS NULL THEN 'use_only' ELSE 'both' END AS match_kind,
+    CASE WHEN used IS NULL THEN 'coupon_only' WHEN coupons.coupon_id IS NULL THEN 'use_only' ELSE 'both' END
+        AS match_kind,
     coalesce(coupons.coupon_id, user_discount_id) AS coupon_id,
     login_id,
     order_amount,

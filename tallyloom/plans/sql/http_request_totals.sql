@@ -6,7 +6,13 @@ WITH captures AS (
     FROM service_captures
     WHERE kind = 'actuator' AND status_code = 200
 ), metrics AS (
-    SELECT capture_id, service, host_port, ts_ns, generate_subscripts(items, 1)::INT AS metric_no, unnest(items, max_depth := 2)
+    SELECT
+        capture_id,
+        service,
+        host_port,
+        ts_ns,
+        generate_subscripts(items, 1)::INT AS metric_no,
+        unnest(items, max_depth := 2)
     FROM (
         SELECT *, from_json(document, '[{
             "name": "VARCHAR",

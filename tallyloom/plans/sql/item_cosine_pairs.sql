@@ -6,6 +6,10 @@ WITH ratings AS (
 ), sized AS (
     SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY item_id)) AS size FROM ratings
 )
-SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS shared_users, sum(a.rating * b.rating) / max(a.size * b.size) AS cosine
+SELECT
+    a.item_id AS item_a,
+    b.item_id AS item_b,
+    count(*) AS shared_users,
+    sum(a.rating * b.rating) / max(a.size * b.size) AS cosine
 FROM sized a JOIN sized b ON a.user_id = b.user_id AND a.item_id < b.item_id
 GROUP BY 1, 2

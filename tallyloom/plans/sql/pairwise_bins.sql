@@ -3,7 +3,8 @@ WITH binned AS (
         shopper_id,
         churned,
         measure,
-        least(coalesce(floor(10 * (v - min(v) OVER own) / nullif(max(v) OVER own - min(v) OVER own, 0)), 0), 9)::INT AS bin
+        least(coalesce(floor(10 * (v - min(v) OVER own) / nullif(max(v) OVER own - min(v) OVER own, 0)), 0), 9)::INT
+            AS bin
     FROM (UNPIVOT shoppers ON session_length, app_time, site_time, membership_years INTO NAME measure VALUE v)
     WHERE isfinite(v)
     WINDOW own AS (PARTITION BY measure)

@@ -3,7 +3,8 @@ WITH quotes AS (
     FROM stock_prices
     WHERE isfinite(close_price) AND close_price > 0
 ), changes AS (
-    SELECT *, close_price / lag(close_price) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS daily_return FROM quotes
+    SELECT *, close_price / lag(close_price) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS daily_return
+    FROM quotes
 )
 SELECT
     ticker,

@@ -5,7 +5,9 @@ WITH documents AS (
     FROM reviews
     WHERE review_text IS NOT NULL AND rating IN (1, 5)
 ), counts AS (
-    SELECT review_id, term, count(*) AS term_count FROM (SELECT review_id, unnest(tokens) AS term FROM documents) GROUP BY 1, 2
+    SELECT review_id, term, count(*) AS term_count
+    FROM (SELECT review_id, unnest(tokens) AS term FROM documents)
+    GROUP BY 1, 2
 ), train AS (
     SELECT * FROM documents WHERE NOT is_test
 ), vocabulary AS (
@@ -28,7 +30,9 @@ WITH documents AS (
     FROM masses
     WINDOW whole AS (PARTITION BY weighting)
 ), evidence AS (
-    SELECT review_id, weighting, sum(weight * log_ratio) AS total FROM weights JOIN model USING (weighting, term) GROUP BY 1, 2
+    SELECT review_id, weighting, sum(weight * log_ratio) AS total
+    FROM weights JOIN model USING (weighting, term)
+    GROUP BY 1, 2
 ), prior AS (
     SELECT ln(nullif(count(*) FILTER (positive), 0) / nullif(count(*) FILTER (NOT positive), 0)) FROM train
 ), scored AS (

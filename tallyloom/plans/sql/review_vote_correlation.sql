@@ -11,7 +11,8 @@ WITH means AS (
     WHERE amount IS NOT NULL
     GROUP BY 1, 2
 ), paired AS (
-    SELECT a.measure AS measure_a, b.measure AS measure_b, a.mean AS x, b.mean AS y FROM means a JOIN means b USING (rating)
+    SELECT a.measure AS measure_a, b.measure AS measure_b, a.mean AS x, b.mean AS y
+    FROM means a JOIN means b USING (rating)
 ), cells AS (
     SELECT measure_a, unnest(['cool', 'useful', 'funny', 'text_length']) AS measure_b
     FROM (SELECT unnest(['cool', 'useful', 'funny', 'text_length']) AS measure_a)

@@ -3,7 +3,9 @@ WITH quotes AS (
     FROM stock_prices
     WHERE isfinite(close_price) AND close_price > 0 AND basket IS NOT NULL
 ), followers AS (
-    SELECT DISTINCT basket, ticker, min(ticker) OVER (PARTITION BY basket) AS lead_ticker FROM quotes QUALIFY ticker <> lead_ticker
+    SELECT DISTINCT basket, ticker, min(ticker) OVER (PARTITION BY basket) AS lead_ticker
+    FROM quotes
+    QUALIFY ticker <> lead_ticker
 ), own AS (
     SELECT * FROM followers JOIN quotes USING (basket, ticker)
 ), leads AS (

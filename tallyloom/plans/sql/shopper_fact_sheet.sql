@@ -9,6 +9,9 @@ SELECT
     count(*) FILTER (lower(job_title) LIKE '%chief%') AS chief_count,
     count(*) FILTER (card_expiry[4:] = '25') AS expiring_count
 FROM (
-    SELECT *, CASE WHEN isfinite(yearly_spend) THEN yearly_spend END AS spend, count(job_title) OVER (PARTITION BY job_title) AS holders
+    SELECT
+        *,
+        CASE WHEN isfinite(yearly_spend) THEN yearly_spend END AS spend,
+        count(job_title) OVER (PARTITION BY job_title) AS holders
     FROM shoppers
 )

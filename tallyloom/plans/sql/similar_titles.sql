@@ -9,12 +9,19 @@ WITH rated AS (
     FROM scores
     WHERE title IN (SELECT title FROM titles ORDER BY rating_count DESC, title LIMIT 2)
 ), pairs AS (
-    SELECT anchor_title, title, count(*) AS shared_users, CASE WHEN abs(corr(x, y)) > 1e-9 THEN corr(x, y) ELSE 0 END AS correlation
+    SELECT
+        anchor_title,
+        title,
+        count(*) AS shared_users,
+        CASE WHEN abs(corr(x, y)) > 1e-9 THEN corr(x, y) ELSE 0 END AS correlation
     FROM scores JOIN anchors USING (user_id)
     GROUP BY 1, 2
     HAVING min(x) < max(x) AND min(y) < max(y)
 ), placed AS (
-    SELECT *, row_number() OVER (PARTITION BY anchor_title, rating_count > 100 ORDER BY round(correlation, 9) DESC, title) AS place
+    SELECT
+        *,
+        row_number() OVER (PARTITION BY anchor_title, rating_count > 100 ORDER BY round(correlation, 9) DESC, title)
+            AS place
     FROM pairs JOIN titles USING (title)
 )
 SELECT * EXCLUDE (place), CASE WHEN rating_count > 100 AND place <= 5 THEN place::INT END AS top_rank FROM placed

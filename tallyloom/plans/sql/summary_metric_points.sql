@@ -6,7 +6,13 @@ WITH captures AS (
     FROM service_captures
     WHERE kind = 'actuator' AND status_code = 200
 ), metrics AS (
-    SELECT capture_id, service, host_port, ts_ns, generate_subscripts(items, 1)::INT AS metric_no, unnest(items, max_depth := 2)
+    SELECT
+        capture_id,
+        service,
+        host_port,
+        ts_ns,
+        generate_subscripts(items, 1)::INT AS metric_no,
+        unnest(items, max_depth := 2)
     FROM (
         SELECT *, from_json(document, '[{
             "name": "VARCHAR",
@@ -27,7 +33,15 @@ WITH captures AS (
     FROM stats
     WHERE starts_with(name, 'hikaricp.connections.') AND stat.statistic <> 'MAX'
     UNION ALL
-    SELECT capture_id, service, host_port, split_part(name, '.', 1), NULL, name[strpos(name, '.') + 1:], stat.value, ts_ns
+    SELECT
+        capture_id,
+        service,
+        host_port,
+        split_part(name, '.', 1),
+        NULL,
+        name[strpos(name, '.') + 1:],
+        stat.value,
+        ts_ns
     FROM stats
     WHERE (starts_with(name, 'hibernate.') OR starts_with(name, 'deferredresult.')) AND len(summary) = 1
     UNION ALL

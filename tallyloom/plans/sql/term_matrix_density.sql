@@ -6,9 +6,14 @@ WITH documents AS (
     FROM reviews
     WHERE review_text IS NOT NULL
 ), counts AS (
-    SELECT review_id, term, count(*) AS term_count FROM (SELECT review_id, unnest(tokens) AS term FROM documents) GROUP BY 1, 2
+    SELECT review_id, term, count(*) AS term_count
+    FROM (SELECT review_id, unnest(tokens) AS term FROM documents)
+    GROUP BY 1, 2
 ), shape AS (
-    SELECT (SELECT count(*) FROM documents) AS document_count, count(DISTINCT term) AS term_count, count(*) AS nonzero_count
+    SELECT
+        (SELECT count(*) FROM documents) AS document_count,
+        count(DISTINCT term) AS term_count,
+        count(*) AS nonzero_count
     FROM counts
 )
 SELECT *, 100 * nonzero_count / nullif(document_count * term_count, 0) AS density_percent FROM shape

@@ -1,5 +1,9 @@
 WITH texts AS (
-    SELECT spam_label, review_text, length(review_text) AS size, count(*) OVER (PARTITION BY spam_label, review_text) AS copies
+    SELECT
+        spam_label,
+        review_text,
+        length(review_text) AS size,
+        count(*) OVER (PARTITION BY spam_label, review_text) AS copies
     FROM reviews
     WHERE review_text IS NOT NULL AND spam_label IS NOT NULL
 )

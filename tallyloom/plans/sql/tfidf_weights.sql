@@ -6,8 +6,11 @@ WITH documents AS (
     FROM reviews
     WHERE review_text IS NOT NULL
 ), counts AS (
-    SELECT review_id, term, count(*) AS term_count FROM (SELECT review_id, unnest(tokens) AS term FROM documents) GROUP BY 1, 2
+    SELECT review_id, term, count(*) AS term_count
+    FROM (SELECT review_id, unnest(tokens) AS term FROM documents)
+    GROUP BY 1, 2
 ), weighted AS (
-    SELECT *, ln((1 + (SELECT count(*) FROM documents)) / (1 + count(*) OVER (PARTITION BY term))) + 1 AS idf FROM counts
+    SELECT *, ln((1 + (SELECT count(*) FROM documents)) / (1 + count(*) OVER (PARTITION BY term))) + 1 AS idf
+    FROM counts
 )
 SELECT *, term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY review_id)) AS weight FROM weighted

@@ -1,5 +1,9 @@
 WITH titles AS (
-    SELECT title, count(*) AS rating_count, avg(rating) AS mean_rating, row_number() OVER (ORDER BY count(*) DESC, title) AS place
+    SELECT
+        title,
+        count(*) AS rating_count,
+        avg(rating) AS mean_rating,
+        row_number() OVER (ORDER BY count(*) DESC, title) AS place
     FROM reviews
     WHERE title IS NOT NULL AND rating BETWEEN 1 AND 5
     GROUP BY 1

@@ -8,7 +8,10 @@ WITH entries AS (
     LEFT JOIN entries USING (weekday, hour)
     GROUP BY 1, 2
 ), scaled AS (
-    SELECT weekday, hour, coalesce((n - min(n) OVER hourly) / nullif(max(n) OVER hourly - min(n) OVER hourly, 0), 0) AS level
+    SELECT
+        weekday,
+        hour,
+        coalesce((n - min(n) OVER hourly) / nullif(max(n) OVER hourly - min(n) OVER hourly, 0), 0) AS level
     FROM cells
     WINDOW hourly AS (PARTITION BY hour)
 )

@@ -13,7 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled JSON and text compress well but are costly per row, so small partitions still deserve their own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Iterative jobs and streams run the same generated code again and again.
+    # Iterative jobs and streams run the same generated code again and again; isolated sessions would recompile it.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Streams remember every id they have seen, which must not live on the heap.

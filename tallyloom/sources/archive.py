@@ -68,6 +68,7 @@ class EventTable:
         self.path = path
 
     def read(self, days: DayRange | None = None) -> DataFrame:
+        """The stored lines of both kinds, of the given days or of all."""
         stored = _read_days(self.spark, "parquet", self.SCHEMA, self.path, "line_kind=*/", days)
         return literal_table(self.spark, [], self.SCHEMA) if stored is None else stored
 

@@ -26,6 +26,7 @@ class Database:
         return self.quote + column.replace(self.quote, self.quote * 2) + self.quote
 
     def read_table(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """A whole table; see ``read_query``."""
         return self.read_query(spark, f"SELECT * FROM {table}", split_by)
 
     def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ A request has a ``request_key`` and a text ``body``. Spark may run a task twice,
 import hashlib
 import json
 import re
+import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -55,6 +56,7 @@ class Outbox:
         return self.outcomes().filter(F.isnull("error")).select("request_key")
 
     def undelivered(self) -> DataFrame:
+        """The stored requests without a successful attempt."""
         return rows_without_key(self.requests(), self.delivered_keys())
 
     def deliver(self, transport: Transport, batch_size: int = 2_000) -> int:
@@ -111,7 +113,7 @@ class FolderTransport:
 
 
 class HttpTransport:
-    """Posts each body to ``url`` with a digest of its key in an ``Idempotency-Key`` header."""
+    """Posts each body to ``url`` with its key, percent-encoded, in an ``Idempotency-Key`` header."""
 
     def __init__(
         self,
@@ -127,7 +129,7 @@ class HttpTransport:
 
     def __call__(self, batch: Mapping[str, str]) -> None:
         for key, body in batch.items():
-            headers = {**self.headers, "Idempotency-Key": hashlib.sha256(key.encode()).hexdigest()}
+            headers = {**self.headers, "Idempotency-Key": urllib.parse.quote(key)}
             request = urllib.request.Request(self.url, body.encode(), headers, method="POST")
             with self.opener(request, timeout=self.timeout) as response:
                 response.read()

@@ -46,6 +46,7 @@ class Report:
         return dict(zip(tables, side_by_side(self.spark, *jobs)))
 
     def read(self, name: str, schema: str | StructType) -> DataFrame:
+        """A published table. From Parquet, only the columns that ``schema`` names are read."""
         if self.file_format == "csv":
             return read_csv(self.spark, self.path(name), schema)
         return self.spark.read.schema(schema).parquet(self.path(name))

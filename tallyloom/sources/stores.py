@@ -67,8 +67,8 @@ class _CommitLog:
         number = max((commit.number + 1 for commit in self._commits()), default=0)
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         write(folder)
-        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
-            raise RuntimeError("Stores need mapreduce.fileoutputcommitter.marksuccessfuljobs to be on")
+        if number not in (commit.number for commit in self._commits()):
+            raise RuntimeError(f"No _SUCCESS marker was found in {folder}, so readers would not see its rows")
         return folder
 
     def _commits(self) -> list[_Commit]:

@@ -2,7 +2,7 @@ import pytest
 
 from tallyloom import cli
 from tallyloom.plans import settlement
-from tests.support import tuples
+from tests.support import text_lines, tuples
 
 
 def test_a_job_takes_days_and_options_from_the_command_line(spark, medium_dir, tmp_path, monkeypatch):
@@ -12,6 +12,13 @@ def test_a_job_takes_days_and_options_from_the_command_line(spark, medium_dir, t
     assert tuples(spark.read.parquet(f"{tmp_path}/result")) == tuples(expected) != []
 
 
+def test_a_result_can_be_saved_for_spreadsheets(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["top_email_domains", small_dir, "--k", "2", "--save", f"{tmp_path}/result", "--csv"])
+    header, *rows = text_lines(tmp_path / "result")
+    assert (header, len(rows)) == ("place,email_domain,shopper_count", 2)
+
+
 @pytest.mark.parametrize("arguments", [["--help"], ["group_mean_interval", "--help"]])
 def test_help_describes_the_jobs(capsys, arguments):
     with pytest.raises(SystemExit):

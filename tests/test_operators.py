@@ -177,6 +177,7 @@ def test_samples_have_the_right_size_and_ignore_the_layout(spark):
 def test_a_sample_may_be_larger_than_its_table(spark, empty_dir):
     counts = [count for _, count in tuples(sampling.sample_size(spark.range(4), "id", 1000, 1))]
     assert sum(counts) == 1000 and all(200 < count < 300 for count in counts)
+    assert sum(count for _, count in tuples(sampling.sample_size(spark.range(900), "id", 25_000, 1))) == 25_000
     assert ledger.sample_with_replacement(spark, empty_dir).count() == 0
 
 
