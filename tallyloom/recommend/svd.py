@@ -31,8 +31,8 @@ def predict_from_svd(train: DataFrame, wanted: DataFrame, rank: int = 20, **opti
     """Add to each wanted cell its ``prediction``: its value in the nearest matrix of at most that rank."""
     items = right_singular_vectors(train, rank, **options)
     users = _multiply(train, items, "item_id", "user_id", rank)
-    scored = lookup(wanted, users.toDF("user_id", "user_vector"), "user_id", "left")
-    scored = lookup(scored, items.toDF("item_id", "item_vector"), "item_id", "left")
+    scored = lookup(wanted, items, "item_id", "left").withColumnRenamed("vector", "item_vector")
+    scored = lookup(scored, users, "user_id", "left").withColumnRenamed("vector", "user_vector")
     return scored.select(*wanted.columns, or_zero(dot("user_vector", "item_vector")).alias("prediction"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import DayRange
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.parsing import with_json
 from tallyloom.sources.files import appending
 from tallyloom.workspace import literal_table, matching_paths, pin
@@ -73,11 +74,8 @@ class EventTable:
         return literal_table(self.spark, [], self.SCHEMA) if stored is None else stored
 
     def load(self, archive_folder: str, days: DayRange | None = None) -> None:
-        """Append the archive files that are not loaded yet, in one pass; files that arrive late are picked up.
-
-        A file's lines of one kind go into one stored file, so even a stopped load leaves none of them half stored.
-        """
+        """Append the archive files that are not loaded yet, in one pass; files that arrive late are picked up."""
         lines = typed_lines(read_archive(self.spark, archive_folder, days))
         loaded = pin(self.read(days).select("line_kind", "archive_day", "topic", "source_file").distinct())
-        fresh = lines.join(loaded, loaded.columns, "anti")
+        fresh = lookup(lines, loaded, loaded.columns, "anti")
         appending(fresh).partitionBy("line_kind", "archive_day").parquet(self.path)
