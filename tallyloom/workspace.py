@@ -1,6 +1,5 @@
 """Where intermediate results live, so that they are computed once and outlast any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +9,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,18 +21,24 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
 MAX_PINNED_BYTES = 8 << 20
 
+# A stored table of a few fixed-width columns may be broadcast up to this many rows, some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
+# Where a session on a single machine keeps its intermediate tables if it names no folder; None is its warehouse.
+single_machine_folder: str | None = None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session falls back to a temporary folder; a cluster must name one.
+    Only a single-machine session may leave it unset; a cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyloom-")
+        folder = single_machine_folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/tallyloom"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -65,17 +71,51 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to a new table in the shared folder and read it from there.
-
-    This cuts the lineage and gives the optimizer the result's true size. The table goes when the application ends.
-    """
+def _write_intermediate(frame: DataFrame) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     folder = new_folder(spark, "intermediate")
     frame.write.parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder), folder
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to a new table in the shared folder and read it from there.
+
+    This cuts the lineage and gives the optimizer the result's true size. The table goes when the application ends.
+    """
+    return _write_intermediate(frame)[0]
+
+
+class Scratch:
+    """Materialized tables that only one computation needs. They are removed when its ``with`` block ends."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, str] = {}
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        stored, folder = _write_intermediate(frame)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove one of this block's tables early, such as the previous step of an iteration."""
+        file_system, location = _locate(stored.sparkSession, self._folders.pop(stored))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for stored in list(self._folders):
+            self.release(stored)
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width columns and mark it for broadcast if it is small; else joins shuffle it."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
 def pin(frame: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
@@ -90,7 +130,7 @@ def pin(frame: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A small table of Python values, such as fitted coefficients. Without rows it keeps its columns."""
+    """A small table of given values, such as fitted coefficients. Without rows it keeps its columns."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -162,11 +162,25 @@ def test_a_large_summary_is_stored_in_the_shared_folder_instead_of_held(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in large.inputFiles())
 
 
-def test_only_a_single_machine_may_do_without_a_shared_folder():
+def test_only_a_single_machine_may_do_without_a_shared_folder(monkeypatch):
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-        return SimpleNamespace(conf={}, sparkContext=context)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
 
-    assert Path(workspace.shared_folder(session("local[2]"))).is_dir()
+    monkeypatch.setattr(workspace, "single_machine_folder", None)
+    assert workspace.shared_folder(session("local[2]")) == "file:/warehouse/tallyloom"
+    monkeypatch.setattr(workspace, "single_machine_folder", "/scratch")
+    assert workspace.shared_folder(session("local[2]")) == "/scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session("yarn"))
+
+
+def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
+    with workspace.Scratch() as scratch:
+        early, late = scratch.table(spark.range(3)), scratch.table(spark.range(4))
+        result = workspace.materialize(late)
+        files = [table.inputFiles()[0] for table in (early, late, result)]
+        scratch.release(early)
+        assert [workspace.path_exists(spark, file) for file in files] == [False, True, True]
+    assert [workspace.path_exists(spark, file) for file in files] == [False, False, True]
+    assert result.count() == 4
