@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import ratio_or_zero
-from tallyloom.operators.joins import PagedValues, stack
+from tallyloom.operators.joins import stack
+from tallyloom.operators.pages import PagedValues
 from tallyloom.operators.profiling import value_counts
 from tallyloom.workspace import pin
 
@@ -32,8 +33,7 @@ def with_empty_cells(counts: DataFrame) -> DataFrame:
     """Complete ``confusion_counts`` to a square matrix over all classes that occur on either side."""
     counts = pin(counts)
     classes = counts.select(F.explode(F.array("true_class", "predicted_class")))
-    absent = PagedValues(classes.toDF("predicted_class")).missing_for(classes.toDF("true_class"), counts)
-    empty_cells = absent.select("true_class", F.explode("missing").alias("predicted_class"))
+    empty_cells = PagedValues(classes.toDF("predicted_class")).missing_pairs(classes.toDF("true_class"), counts)
     return stack([counts, empty_cells]).fillna({"row_count": 0})
 
 

@@ -1,18 +1,12 @@
 """Joins shaped so that a hot key never ends up in one task."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import each_below
-from tallyloom.operators.copies import without_copies
-from tallyloom.workspace import literal_table, materialize
-
-# How many values travel together in one array when every row must meet all of them.
-PAGE_SIZE = 5_000
+from tallyloom.workspace import is_pinned
 
 
 def _unpartitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,12 +23,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A local table (see ``workspace.pin``) is broadcast. Otherwise
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A small local table (see ``workspace.pin``) is broadcast. Else
     Spark decides by measured size, and splits the partitions of hot keys if it has to shuffle.
     With ``match_nulls`` a null key equals a null key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    is_small = table.isLocal()
+    is_small = is_pinned(table)
     if match_nulls:
         # Structs are equal even where their fields are null.
         rows, table = rows.withColumn("_key", F.struct(*keys)), table.withColumn("_key", F.struct(*keys)).drop(*keys)
@@ -105,36 +99,3 @@ def with_chunks(frame: DataFrame, group: Sequence[str], member: str, size: int)
     """
     counts = frame.groupBy(*group).agg(F.ceil(F.count("*") / size).cast("int").alias("chunk_count"))
     return lookup(frame, counts, group).withColumn("chunk_no", F.pmod(F.hash(member), "chunk_count"))
-
-
-class PagedValues:
-    """The distinct values of one column, packed into arrays of bounded size.
-
-    Values that fit one page are broadcast. More are hashed onto the pages of a stored table.
-    """
-
-    def __init__(self, values: DataFrame, page_size: int = PAGE_SIZE):
-        (field,) = values.schema
-        distinct = values.dropna().distinct()
-        first_page = sorted(row[0] for row in distinct.take(page_size + 1))
-        self.name = field.name
-        self.page_count = 1 if len(first_page) <= page_size else math.ceil(distinct.count() / page_size)
-        self._page_no = F.pmod(F.hash(self.name), F.lit(self.page_count)).alias("_page")
-        self._pages = distinct.groupBy(self._page_no).agg(F.sort_array(F.collect_list(self.name)).alias("_all"))
-        if self.page_count == 1:
-            self._pages = literal_table(values.sparkSession, [(0, first_page)], self._pages.schema)
-        else:
-            self._pages = materialize(self._pages)
-
-    def missing_for(self, owners: DataFrame, recorded: DataFrame) -> DataFrame:
-        """For each distinct owner, the sorted array ``missing`` of the values that ``recorded`` lacks for it.
-
-        An owner has one row per page on which something is missing; the pairs themselves are never shuffled.
-        ``owners`` has one column and may be a stream.
-        """
-        (owner,) = owners.columns
-        wanted = without_copies(owners, owner).withColumn("_page", each_below(self.page_count))
-        seen = recorded.groupBy(owner, self._page_no).agg(F.collect_set(self.name).alias("_seen"))
-        pages = lookup(wanted.join(seen, [owner, "_page"], "left"), self._pages, "_page")
-        missing = F.coalesce(F.array_except("_all", "_seen"), "_all").alias("missing")
-        return pages.select(owner, missing).filter(F.size("missing") > 0)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Day, DayRange
 from tallyloom.functions.numeric import all_present
-from tallyloom.operators.joins import PagedValues, stack, with_chunks
+from tallyloom.operators.joins import stack, with_chunks
+from tallyloom.operators.pages import PagedValues
 from tallyloom.operators.parsing import may_mention, with_json
 from tallyloom.operators.patches import latest_row
 from tallyloom.plans import codes, job
@@ -121,7 +122,7 @@ def scan_pair_upload(
 
     A pair is known from the archive or from the CSV ledger in the store, which starts with the archive's pairs. A sent
     pair enters it only after delivery, so a failed send is tried again. Batches go to ``transport``, by default the
-    folder ``received`` in the store. With more devices than ``joins.PAGE_SIZE``, a user gets one batch per page.
+    folder ``received`` in the store.
     """
     store_dir = store_dir or new_folder(spark, "scans")
     ledger = f"{store_dir}/pair_ledger"

@@ -9,7 +9,7 @@ from tallyloom.functions.dates import day_of
 from tallyloom.functions.numeric import MONEY, money, points_value
 from tallyloom.monitoring import snapshots
 from tallyloom.monitoring.captures import successful_captures
-from tallyloom.operators.joins import PagedValues
+from tallyloom.operators.pages import PagedValues
 from tallyloom.operators.parsing import may_mention
 from tallyloom.operators.patches import latest_row
 from tallyloom.plans import codes, events, spend
@@ -47,8 +47,7 @@ def emit_new_pairs(
 ) -> DataFrame:
     """When a login first arrives, append to the table ``pairs`` the devices that the static archive lacks for it."""
     scans = materialize(events.scanned_pairs(event_archive))
-    unpaired = PagedValues(scans.select("facility_code")).missing_for(user_profiles.select("login_id").dropna(), scans)
-    pairs = unpaired.select("login_id", F.explode("missing").alias("facility_code"))
+    pairs = PagedValues(scans.select("facility_code")).missing_pairs(user_profiles.select("login_id").dropna(), scans)
     return append_stream(pairs, store_dir, "pairs", every)
 
 

@@ -129,6 +129,14 @@ def pin(frame: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
+def is_pinned(frame: DataFrame) -> bool:
+    """Whether ``frame`` is a local table whose number of rows, which the plan knows, is small enough to broadcast."""
+    if not frame.isLocal():
+        return False
+    measured = frame._jdf.queryExecution().analyzed().stats()
+    return measured.rowCount().isDefined() and int(str(measured.rowCount().get())) <= MAX_BROADCAST_KEYS
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small table of given values, such as fitted coefficients. Without rows it keeps its columns."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

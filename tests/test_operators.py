@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.points import plain_number
 from tallyloom.operators import distributions, joins, ordering, peers, quantiles, sampling, timeseries
+from tallyloom.operators.pages import PagedValues
 from tallyloom.operators.parsing import with_json
 from tallyloom.plans import ledger, members, models
 from tallyloom.workspace import literal_table
-from tests.support import assert_same_rows, table_rows, tuples
+from tests.support import assert_same_rows, final_plan, table_rows, tuples
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -59,11 +60,21 @@ def test_outer_joins_keep_the_chosen_sides(spark, how, match_nulls, kinds):
 
 def test_missing_pairs_are_complete_over_many_pages(spark):
     recorded = [(owner, value) for owner in range(4) for value in range(25) if (owner * value) % 3 == 0]
-    pages = joins.PagedValues(spark.range(25).toDF("value"), page_size=4)
-    missing = pages.missing_for(spark.range(6).toDF("owner"), literal_table(spark, recorded, "owner long, value long"))
+    pages = PagedValues(spark.range(25).toDF("value"), page_size=4)
+    tables = spark.range(6).toDF("owner"), literal_table(spark, recorded, "owner long, value long")
     expected = {(owner, value) for owner in range(6) for value in range(25)} - set(recorded)
     assert pages.page_count == 7
-    assert_same_rows(missing.select("owner", F.explode("missing")), expected)
+    assert_same_rows(pages.missing_pairs(*tables), expected)
+    lists = [(owner, sorted(value for other, value in expected if other == owner)) for owner in range(1, 6)]
+    assert_same_rows(pages.missing_for(*tables), lists)
+
+
+def test_a_local_table_is_broadcast_only_if_it_is_small(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("tallyloom.workspace.MAX_BROADCAST_KEYS", 5)
+    for size in (5, 6):
+        joined = joins.lookup(spark.range(9), literal_table(spark, zip(range(size)), "id long"), "id")
+        assert ("Broadcast" in final_plan(joined)) == (size == 5)
 
 
 def test_positions_and_running_totals_cross_task_borders(spark, many_tasks):

@@ -92,3 +92,11 @@ def test_pairs_are_recorded_only_after_delivery_and_sent_once(spark, tmp_path):
 
     assert events.scan_pair_upload(spark, data, store_dir=str(store), transport=refusing()).count() == 0
     assert FolderTransport(spark, f"{store}/received").received(spark).count() == 3
+
+
+def test_a_user_gets_one_batch_however_many_devices_there_are(spark, tmp_path):
+    scans = [json.dumps({"@name": "smart_school_scan", "@who": "other", "facility_code": n}) for n in range(5_001)]
+    data = write_tables(tmp_path, event_archive=archive_lines(scans), user_profiles=[{"profile_id": 1, "login_id": "u"}])
+    ((login, count, codes, _),) = tuples(events.scan_pair_upload(spark, data, store_dir=f"{tmp_path}/s"))
+    assert (login, count, codes) == ("u", 5_001, sorted(map(str, range(5_001))))
+    assert FolderTransport(spark, f"{tmp_path}/s/received").received(spark).count() == 1
