@@ -6,18 +6,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tallyloom.operators.joins import lookup
+from tallyloom.workspace import pin
 
-def without_copies(frame: DataFrame, key: str) -> DataFrame:
-    """Each row once, given that rows with the same ``key`` are equal throughout.
 
-    Copies are thinned out before the shuffle, so that a row repeated very often does not flood one task. A batch's
-    ``distinct`` does that by itself. A stream, which remembers only the keys it has seen, needs a step of its own.
+def without_copies(frame: DataFrame, key: str, keys_seen: DataFrame | None = None) -> DataFrame:
+    """Each row once, given that rows with the same non-null ``key`` are equal throughout.
+
+    A batch finds the repeated keys from that column alone, or from ``keys_seen`` if that lists them more cheaply, and
+    shuffles only their rows. Copies are thinned out before any shuffle, so that a row repeated very often does not
+    flood one task; a stream, which remembers only the keys it has seen, needs a step of its own for that.
     """
-    if not frame.isStreaming:
-        return frame.distinct()
+    if frame.isStreaming:
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+        def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return frame.mapInArrow(thinned, frame.schema).dropDuplicates([key])
+        return frame.mapInArrow(thinned, frame.schema).dropDuplicates([key])
+    if frame.columns == [key]:
+        return frame.distinct()
+    counts = (frame if keys_seen is None else keys_seen).groupBy(key).count()
+    repeated = pin(counts.filter("count > 1").select(key))
+    if repeated.isEmpty():
+        return frame
+    copied = lookup(frame, repeated, key, "semi").dropDuplicates([key])
+    return lookup(frame, repeated, key, "anti").unionByName(copied).select(frame.columns)
