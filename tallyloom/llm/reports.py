@@ -7,9 +7,14 @@ from tallyloom.llm.corpus import read_corpus_table
 from tallyloom.llm.decontamination import benchmark_overlap
 from tallyloom.llm.exact_dedup import exact_duplicates
 from tallyloom.llm.language_id import LanguageIdentifier
+from tallyloom.llm.licenses import license_summary
 from tallyloom.llm.minhash import MinHash
 from tallyloom.llm.mixing import planned_copies, source_rates
 from tallyloom.llm.near_dedup import near_duplicates
+from tallyloom.llm.secret_scan import BASE_KINDS, scan_secrets
+from tallyloom.llm.toxicity import ToxicityModel
+from tallyloom.operators.joins import lookup
+from tallyloom.workspace import broadcast_if_few
 
 # The training mix: weights dealt round the sources by name, one and a half epochs in all, no source seen over twice.
 TRAINING_MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_rate": 2.0}
@@ -27,6 +32,38 @@ def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
 
 
+def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the labels of the ``held_out`` fifth."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
+    labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(~held_out)
+    scored = ToxicityModel.fit(lookup(docs, broadcast_if_few(labels), "doc_id")).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
+
+
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that every document names, with the lists of labels as comma-separated text."""
+    summary = license_summary(read_corpus_table(spark, sf_dir, "documents"))
+    return summary.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels", "licenses")})
+
+
+def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials in every document as ``kind:start:end``, with counts and a digest of the plain patterns' finds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def spelled(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    return scan_secrets(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(spelled(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("findings")).alias("spans"),
+    )
+
+
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document quotes the benchmark, in runs of 13 words, with a digest of the items quoted."""
     docs, benchmark = read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark")
