@@ -21,7 +21,7 @@ from tallyloom.workspace import materialize
 
 # A fingerprint is the SHA-256 by which runs are sorted, then what verifies a match: the length and an independent hash.
 _FINGERPRINT_BYTES = 32 + 4 + 8
-_ENTRY = np.dtype([("fingerprint", f"S{_FINGERPRINT_BYTES}"), ("doc_id", "i8"), ("text_key", "i8"), ("rows", "i8")])
+ENTRY = np.dtype([("fingerprint", f"S{_FINGERPRINT_BYTES}"), ("doc_id", "i8"), ("text_key", "i8"), ("rows", "i8")])
 _RUNS = "run bigint, shard bigint, entries binary"
 _NO_ID = np.iinfo(np.int64).max
 
@@ -66,8 +66,8 @@ def _pass_up(entries: np.ndarray, parent: int, shards: int) -> pa.RecordBatch:
 
 def _leaf_runs(fan_in: int, parents: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        entries = np.ones(len(batch), _ENTRY)
-        entries["fingerprint"] = text_bytes(batch["fingerprint"])[0].view(_ENTRY["fingerprint"])
+        entries = np.ones(len(batch), ENTRY)
+        entries["fingerprint"] = text_bytes(batch["fingerprint"])[0].view(ENTRY["fingerprint"])
         entries["doc_id"] = batch["doc_id"].cast(pa.int64()).fill_null(_NO_ID)
         entries["text_key"] = batch["text_key"]
         # Any parent will do; a checksum deals the runs evenly, and alike when a task is repeated.
@@ -75,7 +75,7 @@ def _leaf_runs(fan_in: int, parents: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _merged(pieces: pa.Table) -> np.ndarray:
-    return merge_runs(np.frombuffer(piece.as_buffer(), _ENTRY) for piece in pieces["entries"])
+    return merge_runs(np.frombuffer(piece.as_buffer(), ENTRY) for piece in pieces["entries"])
 
 
 def _merge_round(runs: DataFrame, fan_in: int, shards_above: int) -> DataFrame:
