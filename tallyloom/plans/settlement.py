@@ -1,10 +1,12 @@
 """Settling with the campus operators: what is due each day, who gets it, and whether it was paid."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 from decimal import Decimal
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,10 @@ SHARE_SCHEMA = f"settle_date date, merchant_name string, amount {MONEY}"
 MEASURES_SCHEMA = f"""
     settle_date date, consumption_number bigint, consumption_amount {MONEY}, top_up_amount {MONEY},
     deduction_amount {MONEY}, elimination_amount {MONEY}"""
+STAMPS_SCHEMA = "created_date timestamp_ntz, modify_date timestamp_ntz"
+
+# Each payee owns a stretch of the range from 0 to 1, as long as their ratio.
+PAYEES_TYPE = "array<struct<merchant_name:string, part_from:decimal(13,12), part_to:decimal(13,12)>>"
 
 Ratios = Mapping[str, str | float | Decimal]
 
@@ -47,22 +53,31 @@ def amounts_due(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame
     return fill_day_gaps(settlement_measures(spark, data_dir, days, with_orders=False), "settle_date", days)
 
 
-def split_among_payees(due: DataFrame, ratios: Ratios) -> DataFrame:
-    """Each payee's share of each day's amount due, to the nearest cent. Only positive shares are paid."""
-    exact = {payee: Decimal(str(ratio)) for payee, ratio in ratios.items()}
-    if sum(exact.values()) != 1 or min(exact.values()) < 0:
+def payees_of(ratios: Ratios) -> Column:
+    """The ratios as a constant of ``PAYEES_TYPE``."""
+    exact = [Decimal(str(ratio)) for ratio in ratios.values()]
+    if sum(exact) != 1 or min(exact) < 0:
         raise ValueError(f"Payee ratios must be non-negative and add up to 1, got {dict(ratios)}")
-    payees = F.create_map(*(F.lit(value) for payee_and_ratio in exact.items() for value in payee_and_ratio))
-    share = money(F.bround(F.col("elimination_amount") * F.col("ratio"), 2))
-    shares = due.select("*", F.explode(payees).alias("merchant_name", "ratio"))
-    return shares.select("settle_date", "merchant_name", share.alias("amount")).filter(F.col("amount") > 0)
+    borders = [Decimal(0), *accumulate(exact)]
+    return F.array(*(F.struct(*map(F.lit, payee)) for payee in zip(ratios, borders, borders[1:]))).cast(PAYEES_TYPE)
+
+
+def split_among_payees(due: DataFrame) -> DataFrame:
+    """The share that each of a day's ``payees`` has of its amount due. Only positive shares are paid.
+
+    The borders between the shares are rounded to cents, so the shares add up to the amount for any number of payees.
+    """
+    start, end = (money(F.bround(F.col("elimination_amount") * F.col(part), 2)) for part in ("part_from", "part_to"))
+    shares = due.select("*", F.inline("payees")).withColumn("amount", money(end - start))
+    return shares.select("settle_date", "merchant_name", "amount").filter(F.col("amount") > 0)
 
 
 class SettlementStore:
     """The settlement table and the share table that the payment service reads.
 
-    Shares are always derived from stored days, so the two tables agree even if the sources change between a stopped
-    run and its restart. New rows are stamped with ``run_time``, by default now, in UTC.
+    A day is stored once, with its amount and its payees, and all its shares are derived from that row. The two tables
+    therefore agree even if the sources or the ratios change later. New rows are stamped with ``run_time``, by default
+    now, in UTC.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, run_time: datetime | str | None = None):
@@ -80,21 +95,19 @@ class SettlementStore:
         """The stored shares within the range."""
         return self._shares.read(SHARE_SCHEMA).filter(days.holds_day("settle_date"))
 
-    def add_days(self, daily: DataFrame, days: DayRange) -> DataFrame:
-        """Append the days not stored yet, and return the range as stored."""
-        stamped = daily.withColumns(self._stamps)
-        self._days.append_missing(stamped)
-        return self.days(days, stamped.schema)
+    def unsettled(self, days: DayRange) -> DayRange | None:
+        """The shortest range that holds all the days not stored yet, if there are any."""
+        missing = set(days) - {row.settle_date for row in self.days(days, "settle_date date").collect()}
+        return DayRange(min(missing), max(missing)) if missing else None
 
-    def add_shares(self, due: DataFrame, ratios: Ratios) -> None:
-        """Append each payee's share of the amounts due, unless that day and payee are stored already."""
-        self._shares.append_missing(split_among_payees(due, ratios).withColumns(self._stamps))
+    def add_days(self, daily: DataFrame, ratios: Ratios = PAYEE_RATIOS) -> None:
+        """Append the days not stored yet, which fixes their amounts and payees."""
+        self._days.append_missing(daily.withColumns({"payees": payees_of(ratios), **self._stamps}))
 
-    def settle(self, daily: DataFrame, days: DayRange, ratios: Ratios = PAYEE_RATIOS) -> DataFrame:
-        """Append whatever the range still lacks in either table, and return its days as stored."""
-        stored = self.add_days(daily, days)
-        self.add_shares(stored, ratios)
-        return stored
+    def add_shares(self, days: DayRange) -> None:
+        """Append the shares that the stored days of the range still lack."""
+        due = self.days(days, f"settle_date date, elimination_amount {MONEY}, payees {PAYEES_TYPE}")
+        self._shares.append_missing(split_among_payees(due).withColumns(self._stamps))
 
     def progress(self, days: DayRange) -> DataFrame:
         """Each stored day with the run that stored it and the shares stored for it."""
@@ -104,6 +117,16 @@ class SettlementStore:
         return lookup(stored, shares, "settle_date", "left").fillna(0, ["share_count", "share_amount"])
 
 
+def _settle(
+    store: SettlementStore, days: DayRange, ratios: Ratios, measures: Callable[[DayRange], DataFrame], run_no: int = 1
+) -> None:
+    """Append whatever the range still lacks in either table. The sources are read only for days not stored yet."""
+    if missing := store.unsettled(days):
+        daily = fill_day_gaps(measures(missing), "settle_date", missing)
+        store.add_days(daily.withColumn("run_no", F.lit(run_no)), ratios)
+    store.add_shares(days)
+
+
 @job
 def daily_settlement(
     spark: SparkSession,
@@ -121,10 +144,9 @@ def daily_settlement(
     Days without activity are stored as zeros. Ranges may overlap earlier runs: only what is missing is appended, so
     the same call also catches up after a stop.
     """
-    days = codes.SEASON.unless_given(start, end)
-    daily = fill_day_gaps(settlement_measures(spark, data_dir, days), "settle_date", days)
-    store = SettlementStore(spark, store_dir, run_time)
-    return store.settle(daily.withColumn("run_no", F.lit(run_no)), days, ratios).drop("run_no")
+    days, store = codes.SEASON.unless_given(start, end), SettlementStore(spark, store_dir, run_time)
+    _settle(store, days, ratios, partial(settlement_measures, spark, data_dir), run_no)
+    return store.days(days, f"{MEASURES_SCHEMA}, {STAMPS_SCHEMA}")
 
 
 @job
@@ -138,10 +160,13 @@ def payee_split(
     ratios: Ratios = PAYEE_RATIOS,
     run_time: datetime | str | None = None,
 ) -> DataFrame:
-    """Split each day's amount due among the payees and store the shares that are still missing."""
-    days = codes.SEASON.unless_given(start, end)
-    store = SettlementStore(spark, store_dir, run_time)
-    store.add_shares(amounts_due(spark, data_dir, days), ratios)
+    """Split each day's amount due among the payees and store the shares that are still missing.
+
+    A day that is not stored yet is settled first, with these ratios; one that is keeps its amount and its payees.
+    The orders, which no share depends on, are read only for a ``store_dir``, where other jobs will look for them.
+    """
+    days, store = codes.SEASON.unless_given(start, end), SettlementStore(spark, store_dir, run_time)
+    _settle(store, days, ratios, partial(settlement_measures, spark, data_dir, with_orders=store_dir is not None))
     return store.shares(days)
 
 
@@ -182,7 +207,7 @@ def settlement_reconciliation(
     days = codes.CLOSING_MONTH.unless_given(start, end)
     store = SettlementStore(spark, store_dir)
     if store_dir is None:
-        store.add_days(fill_day_gaps(settlement_measures(spark, data_dir, days), "settle_date", days), days)
+        store.add_days(fill_day_gaps(settlement_measures(spark, data_dir, days), "settle_date", days))
     payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days)
     tables = {
         "settled_days": reconcile(store.days(days), payouts),

@@ -76,7 +76,7 @@ def test_a_restart_completes_a_stopped_run_from_what_was_stored(spark, tmp_path)
     before = write_tables(tmp_path / "before", point_ledger=[spent(FIRST, -1000)])
     after = write_tables(tmp_path / "after", point_ledger=[spent(FIRST, -7777), spent(SECOND, -500)])
     stopped = settlement.SettlementStore(spark, folder, run_time="2019-02-02 01:00:00")
-    stopped.add_days(settlement.settlement_measures(spark, before, days), days)
+    stopped.add_days(settlement.settlement_measures(spark, before, days))
 
     for _ in range(2):
         stored = settlement.daily_settlement(spark, after, FIRST, SECOND, store_dir=folder, run_time="2019-02-03")
@@ -85,6 +85,26 @@ def test_a_restart_completes_a_stopped_run_from_what_was_stored(spark, tmp_path)
             (SECOND, 5, datetime(2019, 2, 3)),
         ]
         assert [row[2] for row in tuples(stopped.shares(DayRange(FIRST, SECOND)))] == [8, 2, 4, 1]
+    assert tuples(stopped.progress(DayRange(FIRST, SECOND))) == [(FIRST, 10, None, 2, 10), (SECOND, 5, 1, 2, 5)]
+
+
+@pytest.mark.parametrize("jobs", ["payee_split payee_split", "payee_split daily_settlement", "daily_settlement payee_split"])
+def test_shares_equal_the_stored_amount_after_late_entries_and_new_payees(spark, tmp_path, jobs):
+    early = [spent(FIRST, -1), spent(THIRD, -10_000)]
+    late = [*early, spent(FIRST, -9_999), spent(SECOND, -10_000), spent(FOURTH, -5)]
+    runs = [(early, settlement.PAYEE_RATIOS), (late, {"payee_a": 0.35, "payee_b": 0.35, "payee_c": 0.3})]
+    for number, (job, (ledger, ratios)) in enumerate(zip(jobs.split(), runs)):
+        data = write_tables(tmp_path / str(number), point_ledger=ledger)
+        getattr(settlement, job)(spark, data, FIRST, (THIRD, FOURTH)[number], store_dir=f"{tmp_path}/s", ratios=ratios)
+    progress = tuples(settlement.SettlementStore(spark, f"{tmp_path}/s").progress(DayRange(FIRST, FOURTH)))
+    amounts = [Decimal(amount) for amount in ("0.01", "0", "100", "0.05")]
+    assert [(due, count, paid) for _, due, _, count, paid in progress] == list(zip(amounts, (1, 0, 2, 3), amounts))
+
+
+def test_stored_days_are_not_computed_again(spark, tmp_path):
+    data = write_tables(tmp_path / "data", point_ledger=[spent(FIRST, -100)])
+    stored = tuples(settlement.daily_settlement(spark, data, FIRST, store_dir=f"{tmp_path}/s"))
+    assert tuples(settlement.daily_settlement(spark, f"{tmp_path}/nowhere", FIRST, store_dir=f"{tmp_path}/s")) == stored
 
 
 def test_reconciliation_takes_its_days_from_the_store(spark, tmp_path):
