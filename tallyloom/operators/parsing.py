@@ -1,5 +1,7 @@
 """Typed records from columns of JSON, XML and HTML text. A text is parsed once however often its fields are used."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ _EXACT_XML = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "c
 _AROUND_ROOT = r"(?:[\s﻿]|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 _XML_DOCUMENT = rf"(?s)\A(?:{_AROUND_ROOT}<([^\s/>]++)(?:[^>]*/(>)|(.*)</\1\s*>){_AROUND_ROOT}|.*)\z"
 
+# The keys before and after a text in its envelope. A text cannot know them, so it cannot imitate the envelope.
+_ENVELOPE_KEYS = sorted(secrets.token_hex(8) for _ in range(2))
+
 
 def _with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, from where the optimizer cannot copy it into later filters."""
@@ -22,17 +27,18 @@ def with_json(frame: DataFrame, text: ColumnOrName, data_type: str, name: str) -
 
     A part that does not fit its declared type is null; declare leaves as strings to accept any scalar there.
     ``from_json`` alone stops reading after the first value and salvages parts of damaged text. Placing the text in an
-    envelope, whose end must be reached, exposes both.
+    envelope, which must come out with exactly its own two keys, exposes both.
     """
-    envelope_type = f"struct<values:array<{data_type}>, closed:boolean, _bad:string>"
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    opening, closing = _ENVELOPE_KEYS
+    envelope_type = f"struct<values:map<string, {data_type}>, _bad:string>"
+    wrapped = F.concat(F.lit(f'{{"values":{{"{opening}":'), text, F.lit(f',"{closing}":null}}}}'))
     frame = _with_once(frame, name, F.from_json(wrapped, envelope_type, _STRICT_JSON))
     # The few texts it rejects are read again as variants, which tell damaged JSON from a merely unexpected type.
     envelope = F.col(name)
     second_try = F.try_variant_get(F.try_parse_json(envelope["_bad"]), "$", envelope_type)
     frame = _with_once(frame, name, F.when(envelope["_bad"].isNull(), envelope).otherwise(second_try))
-    complete = envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return frame.withColumn(name, F.when(complete, F.get(envelope["values"], 0)))
+    complete = F.map_keys(envelope["values"]) == F.lit(_ENVELOPE_KEYS)
+    return frame.withColumn(name, F.when(complete, envelope["values"][opening]))
 
 
 def may_mention(json_text: ColumnOrName, word: str) -> Column:
