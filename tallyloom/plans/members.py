@@ -16,6 +16,7 @@ from tallyloom.sources.tables import read_table
 from tallyloom.workspace import new_folder
 
 USAGE_MEASURES = ("session_length", "app_time", "site_time", "membership_years")
+CATEGORIES = ("sex", "signup_channel")
 SIGNUP_CHANNELS = ("app", "referral", "store", "web")
 TIER_NAMES = {1: "gold", 2: "silver", 3: "basic"}
 
@@ -162,10 +163,10 @@ def apply_row_functions(
 
 @job
 def csv_export_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Replace the CSV export by the gold members' contact details, append everyone else's, and read it all back."""
+    """Replace the CSV folder ``members`` by the gold members' details, append everyone else's, and read it back."""
     members, is_gold = _members(spark, data_dir), F.col("tier").eqNullSafe(1)
     columns = ["shopper_id", "email", "address", "job_title", "yearly_spend"]
-    export = CsvExport(spark, store_dir or new_folder(spark, "export"))
+    export = CsvExport(spark, store_dir or new_folder(spark, "export"), "members")
     export.overwrite(members.filter(is_gold).select(columns))
     export.append(members.filter(~is_gold).select(columns))
     return export.read(members.select(columns).schema)

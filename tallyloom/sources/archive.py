@@ -1,13 +1,17 @@
 """Gzipped JSON-line archives in folders ``archive_day=<day>/topic=<topic>``, and the event table loaded from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import DayRange
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.parsing import with_json
 from tallyloom.sources.files import appending
-from tallyloom.workspace import literal_table, matching_paths, pin
+from tallyloom.sources.stores import AppendTable
+from tallyloom.workspace import literal_table, matching_paths, materialize, pin
 
 # Each column of the event table, with its JSON key and its type.
 EVENT_FIELDS = (
@@ -20,27 +24,56 @@ EVENT_FIELDS = (
     ("facility_code", "facility_code", "string"),
 )
 
+_FOLDERS = "archive_day date, topic string"
+_LISTING = f"path string, modificationTime timestamp, length bigint, content binary, {_FOLDERS}"
+_FILE = ["archive_day", "topic", "source_file"]
+
 
-def _read_days(
-    spark: SparkSession, file_format: str, schema: str, root: str, parents: str, days: DayRange | None
-) -> DataFrame | None:
-    """Read the day folders under ``root/parents``; with ``days``, the others are not even listed."""
+def _day_folders(spark: SparkSession, parent: str, days: DayRange | None) -> list[str]:
+    """The folders of the given days, or of all. Those of other days are never listed."""
     wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
-    folders = matching_paths(spark, f"{root}/{parents}archive_day={wanted}")
-    return spark.read.format(file_format).schema(schema).option("basePath", root).load(folders) if folders else None
-
-
-def read_archive(spark: SparkSession, folder: str, days: DayRange | None = None) -> DataFrame:
-    """One row per line that is not blank: ``archive_day``, ``topic``, ``source_file`` and ``raw_line``."""
-    lines = _read_days(spark, "text", "value string, archive_day date, topic string", folder, "", days)
-    if lines is None:
-        return literal_table(spark, [], "archive_day date, topic string, source_file string, raw_line string")
-    return lines.filter(F.trim("value") != "").select(
-        "archive_day",
-        F.coalesce("topic", F.lit("")).alias("topic"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("value").alias("raw_line"),
-    )
+    return matching_paths(spark, f"{parent}/archive_day={wanted}")
+
+
+def _read(spark: SparkSession, file_format: str, schema: str, root: str, paths: list[str], **options) -> DataFrame:
+    return spark.read.format(file_format).schema(schema).options(basePath=root, **options).load(paths)
+
+
+def _file_columns() -> list[Column]:
+    topic, name = F.coalesce("topic", F.lit("")), F.col("_metadata.file_name")
+    return [F.col("archive_day"), topic.alias("topic"), name.alias("source_file")]
+
+
+def _object_key() -> Column:
+    """What orders a day's files: the value of a file's folder ``object_key=<key>`` if it has one, else its name."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = decoded(F.col("file"))
+    folder = F.regexp_extract(path, "/object_key=([^/]+)/[^/]+$", 1)
+    return F.when(folder != "", decoded(folder)).otherwise(F.substring_index(path, "/", -1))
+
+
+def numbered_lines(
+    spark: SparkSession, folder: str, topic: str, days: DayRange | None, digest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every line of a topic's ``.gz`` files, with ``archive_day``, ``object_key`` and ``line_no`` from 1.
+
+    ``digest`` turns each ``raw_line`` into what is worth storing of it, without dropping rows. A gzipped file is read
+    by one task from its start, so a line's number is its distance from the file's first row, and nothing is sorted.
+    """
+    paths = _day_folders(spark, folder, days)
+    if paths:
+        text = _read(spark, "text", f"value string, {_FOLDERS}", folder, paths, pathGlobFilter="*.gz")
+        lines = text.filter(F.col("topic") == topic).select("archive_day", "topic", "_metadata.file_path", "value")
+    else:
+        lines = literal_table(spark, [], f"{_FOLDERS}, file string, value string")
+    lines = lines.toDF("archive_day", "topic", "file", "raw_line").withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(digest(lines))
+    files = rows.groupBy("file").agg(F.min("row").alias("first_row")).withColumn("object_key", _object_key())
+    numbered = lookup(rows, pin(files), "file").withColumn("line_no", F.col("row") - F.col("first_row") + 1)
+    return numbered.drop("file", "row", "first_row")
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -70,12 +103,25 @@ class EventTable:
 
     def read(self, days: DayRange | None = None) -> DataFrame:
         """The stored lines of both kinds, of the given days or of all."""
-        stored = _read_days(self.spark, "parquet", self.SCHEMA, self.path, "line_kind=*/", days)
-        return literal_table(self.spark, [], self.SCHEMA) if stored is None else stored
+        paths = _day_folders(self.spark, f"{self.path}/line_kind=*", days)
+        if not paths:
+            return literal_table(self.spark, [], self.SCHEMA)
+        return _read(self.spark, "parquet", self.SCHEMA, self.path, paths)
 
     def load(self, archive_folder: str, days: DayRange | None = None) -> None:
-        """Append the archive files that are not loaded yet, in one pass; files that arrive late are picked up."""
-        lines = typed_lines(read_archive(self.spark, archive_folder, days))
-        loaded = pin(self.read(days).select("line_kind", "archive_day", "topic", "source_file").distinct())
-        fresh = lookup(lines, loaded, loaded.columns, "anti")
-        appending(fresh).partitionBy("line_kind", "archive_day").parquet(self.path)
+        """Append the archive files that are not loaded yet, in one pass. The others are listed but never opened."""
+        folders = _day_folders(self.spark, archive_folder, days)
+        if not folders:
+            return
+        manifest = AppendTable(self.spark, f"{self.path}/_manifest/files", _FILE)
+        listed = _read(self.spark, "binaryFile", _LISTING, archive_folder, folders)
+        listed = listed.select("path", *_file_columns())
+        new_files = pin(lookup(listed, manifest.read(listed.select(_FILE).schema), _FILE, "anti"))
+        if paths := [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", row.path) for row in new_files.select("path").collect()]:
+            text = _read(self.spark, "text", f"value string, {_FOLDERS}", archive_folder, paths)
+            lines = text.filter(F.trim("value") != "").select(*_file_columns(), F.col("value").alias("raw_line"))
+            # A run may have stopped after storing a file's lines and before listing the file.
+            stored = lookup(self.read(days), new_files, _FILE, "semi").select("line_kind", *_FILE).distinct()
+            fresh = lookup(typed_lines(lines), pin(stored), stored.columns, "anti")
+            appending(fresh).partitionBy("line_kind", "archive_day").parquet(self.path)
+            manifest.append_missing(new_files.select(_FILE))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyloom.workspace import materialize
 
@@ -44,15 +45,17 @@ class Database:
         """Insert rows, creating the table if it is missing."""
         rows.write.format("jdbc").options(**self._settings(), dbtable=table).mode("append").save()
 
-    def append_missing(self, rows: DataFrame, table: str, key: str) -> None:
-        """Insert the rows whose integer ``key`` the table does not hold yet.
+    def append_missing(self, rows: DataFrame, table: str, *keys: str) -> None:
+        """Insert the rows whose non-null ``keys``, such as a day and a payee, the table does not hold yet.
 
         Each task inserts in one transaction, so a failed one leaves nothing behind. Declare the key unique in the
         database to also rule out a task that is lost just after committing.
         """
         self.append(rows.filter(F.lit(False)), table)
-        stored = self.read_query(rows.sparkSession, f"SELECT {self.quoted(key)} FROM {table}", key)
-        self.append(rows.join(materialize(stored), key, "anti"), table)
+        split_by = next((key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)), None)
+        query = f"SELECT {', '.join(map(self.quoted, keys))} FROM {table}"
+        stored = materialize(self.read_query(rows.sparkSession, query, split_by))
+        self.append(rows.join(stored, list(keys), "anti"), table)
 
     def _settings(self) -> dict:
         defaults = {"pushDownPredicate": False, "preferTimestampNTZ": True, "fetchsize": 10_000, "batchsize": 5_000}

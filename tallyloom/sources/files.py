@@ -2,7 +2,7 @@
 
 import secrets
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +42,14 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
     return spark.read.schema(schema).csv(path, sep=separator, quote="", mode="FAILFAST")
 
 
+def single_line(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, r"\r\n?|\n", r"\\n")
+
+
 def write_lines(frame: DataFrame, line: ColumnOrName, path: str) -> None:
     """Write the non-null values of ``line`` as UTF-8 text. A line break inside a value is written as ``\\n``."""
     lines = frame.select(F.explode(F.array(as_column(line))).alias("line")).dropna()
-    lines.select(F.regexp_replace("line", r"\r\n?|\n", r"\\n")).write.text(path)
+    lines.select(single_line("line")).write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

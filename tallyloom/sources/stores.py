@@ -6,7 +6,6 @@ Each table expects one writer at a time. None of them ever changes or removes a
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import lookup, stack
 from tallyloom.sources.files import appending, read_csv, write_csv
-from tallyloom.workspace import literal_table, matching_paths, path_exists
+from tallyloom.workspace import literal_table, matching_paths, path_exists, rename, stored_bytes
 
 
 class AppendTable:
@@ -41,54 +40,23 @@ class AppendTable:
 
 
 class _Commit(NamedTuple):
+    """A folder with the rows of the upserts ``first`` to ``number``."""
+
     number: int
-    is_snapshot: bool
+    first: int
     path: str
 
 
-class _CommitLog:
-    """Numbered folders, each a ``snapshot`` or ``changes``. One counts once Spark has marked it with ``_SUCCESS``."""
-
-    _COMPLETE = re.compile(r"(.*/(\d+)-(snapshot|changes)-\w+)/_SUCCESS")
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def is_new(self) -> bool:
-        return not self._commits()
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that a snapshot has replaced. Their owner may remove them once no reader uses them."""
-        live = self._live_folders()
-        return [commit.path for commit in self._commits() if commit.path not in live]
-
-    def _commit(self, kind: str, write: Callable[[str], None]) -> str:
-        number = max((commit.number + 1 for commit in self._commits()), default=0)
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        write(folder)
-        if number not in (commit.number for commit in self._commits()):
-            raise RuntimeError(f"No _SUCCESS marker was found in {folder}, so readers would not see its rows")
-        return folder
-
-    def _commits(self) -> list[_Commit]:
-        found = map(self._COMPLETE.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return [_Commit(int(match[2]), match[3] == "snapshot", match[1]) for match in found if match]
-
-    def _live_folders(self) -> list[str]:
-        commits = self._commits()
-        newest_snapshot = max((commit.number for commit in commits if commit.is_snapshot), default=0)
-        return [commit.path for commit in commits if commit.number >= newest_snapshot]
-
-
-class UpsertTable(_CommitLog):
+class UpsertTable:
     """A Parquet table that takes inserts and updates at a cost that follows the size of the change.
 
-    Every upsert writes its rows to a folder of its own. Reading passes those folders' rows, with their ``commit_no``,
-    to ``merge``, which returns one row per key. After ``max_changes`` folders the merged table is written as a
-    snapshot, and reading starts there.
+    Every upsert writes its rows to a numbered folder, which counts once Spark has marked it with ``_SUCCESS``. Reading
+    passes those folders' rows, with their ``commit_no``, to ``merge``, which returns one row per key. Beyond
+    ``max_changes`` folders the newest are merged into one, leaving alone those that are much larger.
     """
 
+    _COMPLETE = re.compile(r"(.*/(\d+)-(?:snapshot|(changes)|since(\d+))-\w+)/_SUCCESS")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -97,38 +65,102 @@ class UpsertTable(_CommitLog):
         merge: Callable[[DataFrame], DataFrame],
         max_changes: int = 16,
     ):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.path = path
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
         self.max_changes = max_changes
+        # The only writer knows what it has written, and need not list the folder for every batch.
+        self._written: list[_Commit] | None = None
+
+    def is_new(self) -> bool:
+        return not self._commits()
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that a merged one has replaced. Their owner may remove them once no reader uses them."""
+        commits = self._commits()
+        return sorted(commit.path for commit in set(commits) - set(_live(commits)))
 
     def read(self) -> DataFrame:
         """The table as of now. Later upserts do not affect the returned rows."""
-        parts = [self._rows(folder) for folder in self._live_folders()]
+        return self._merged(_live(self._commits()))
+
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Store ``changes``, which have one row per key and any of the table's columns, and return them as stored."""
+        live, self._written = self._written or _live(self._commits()), None
+        number = live[-1].number + 1 if live else 0
+        added = self._commit(changes.to(self.schema), number, number)
+        live.append(added)
+        if len(live) > self.max_changes:
+            start = _start_of_small_tail([stored_bytes(self.spark, commit.path) for commit in live])
+            live[start:] = [self._commit(self._merged(live[start:]), number + 1, live[start].first)]
+        self._written = live
+        return self._merged([added])
+
+    def _commit(self, rows: DataFrame, number: int, first: int) -> _Commit:
+        folder = f"{self.path}/{number:010d}-{'changes' if first == number else f'since{first}'}-{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+            raise RuntimeError(f"No _SUCCESS marker was found in {folder}, so readers would not see its rows")
+        return _Commit(number, first, folder)
+
+    def _commits(self) -> list[_Commit]:
+        found = map(self._COMPLETE.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
+        parts = (match.groups() for match in found if match)
+        return [_Commit(int(number), int(number if alone else since or 0), path) for path, number, alone, since in parts]
+
+    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+        parts = [self.spark.read.schema(self.schema).parquet(commit.path) for commit in commits]
         if len(parts) <= 1:
             return parts[0] if parts else literal_table(self.spark, [], self.schema)
         numbered = [part.withColumn("commit_no", F.lit(number)) for number, part in enumerate(parts)]
         return self.merge(stack(numbered)).select(self.schema.names)
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Store ``changes``, which have one row per key and any of the table's columns, and return them as stored."""
-        folder = self._commit("changes", changes.to(self.schema).write.parquet)
-        if len(self._live_folders()) > self.max_changes:
-            self._commit("snapshot", self.read().write.parquet)
-        return self._rows(folder)
 
-    def _rows(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits, oldest first, whose rows no later one holds."""
+    live = []
+    for commit in sorted(commits, reverse=True):
+        if not live or commit.number < live[0].first:
+            live.insert(0, commit)
+    return live
+
+
+def _start_of_small_tail(sizes: Sequence[int]) -> int:
+    """The last two folders are merged, and each earlier one that is at most twice as large as all after it.
+
+    A folder is thus rewritten only when it grows by half, and a row a logarithmic number of times.
+    """
+    start = max(len(sizes) - 2, 0)
+    while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+        start -= 1
+    return start
+
 
+class CsvExport:
+    """A plain folder ``name`` of CSV files that can be replaced or added to.
 
-class CsvExport(_CommitLog):
-    """CSV files that can be replaced or added to. Until an overwrite is complete, readers see the old rows."""
+    A replacement is written beside it and then takes its place. The old files are set aside, for their owner to remove,
+    under a name that starts with an underscore, which readers skip.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self.spark = spark
+        self.path = f"{parent}/{name}"
+        self._hidden = f"{parent}/_{name}"
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._commit("snapshot", partial(write_csv, rows))
+        generation = uuid.uuid4().hex
+        write_csv(rows, f"{self._hidden}-incoming-{generation}")
+        if path_exists(self.spark, self.path):
+            rename(self.spark, self.path, f"{self._hidden}-superseded-{generation}")
+        rename(self.spark, f"{self._hidden}-incoming-{generation}", self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._commit("changes", partial(write_csv, rows))
+        write_csv(rows, self.path, append=True)
 
     def read(self, schema: str | StructType) -> DataFrame:
-        return read_csv(self.spark, self._live_folders(), schema)
+        return read_csv(self.spark, self.path, schema)
+
+    def superseded_folders(self) -> list[str]:
+        return matching_paths(self.spark, f"{self._hidden}-superseded-*")

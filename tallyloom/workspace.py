@@ -71,6 +71,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _write_intermediate(frame: DataFrame) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     folder = new_folder(spark, "intermediate")
@@ -164,6 +175,12 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(partitions, *keys)
 
 
+def on_all_cores(frame: DataFrame, key: str, scan: DataFrame) -> DataFrame:
+    """``spread`` costly rows, but only if the ``scan`` that they come from is too small to keep every core busy."""
+    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(frame, key) if is_narrow else frame
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent Spark jobs at the same time, so that one's last tasks do not leave the cluster idle."""
     shared_folder(spark)

@@ -37,6 +37,9 @@ def test_csv_survives_a_round_trip_and_can_replace_an_export(spark, small_dir, t
     members.csv_export_import(spark, small_dir, store_dir=f"{tmp_path}/out")
     exported = members.csv_export_import(spark, data, store_dir=f"{tmp_path}/out")
     assert_same_rows(exported, [[None if value == "" else value for value in row.values()] for row in rows], 0)
+    for folder, recursive in ((f"{tmp_path}/out/members", False), (f"{tmp_path}/out", True)):
+        plain = spark.read.csv(folder, header=True, multiLine=True, escape='"', recursiveFileLookup=recursive)
+        assert sorted(int(row.shopper_id) for row in plain.collect()) == list(range(len(rows)))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -73,6 +76,7 @@ def test_archives_load_by_day_and_only_once(spark, tmp_path):
     archive, store = f"{tmp_path}/archive", f"{tmp_path}/events"
     load = partial(imports.load_event_archive, spark, archive, "2019-02-01", store_dir=store)
     assert tuples(load()) == tuples(load()) == [(date(2019, 2, 1), "007", 2, 2, 1)]
+    arrive(1, "a.gz", b"a loaded file is not opened again")
     arrive(1, "late.gz", gzip.compress(b"{}\r\n"))
     assert tuples(load()) == [(date(2019, 2, 1), "007", 3, 2, 1)]
     stored = EventTable(spark, f"{tmp_path}/events").read()
@@ -92,7 +96,7 @@ def test_orders_pass_through_an_embedded_database_unchanged(spark, tmp_path):
     rows = read_table(spark, write_tables(tmp_path, app_orders=orders), "app_orders").drop("sku_nos")
     database = Database("jdbc:derby:memory:orders;create=true", connections=3)
     database.append_missing(rows.filter("order_id < 4"), "orders", "order_id")
-    database.append_missing(rows, "orders", "order_id")
+    database.append_missing(rows, "orders", "created_date", "order_id")
     assert tuples(database.read_table(spark, "orders", split_by="order_id").select(rows.columns)) == tuples(rows)
     assert tuples(imports.extract_campus_orders(spark, database, "orders")) == [
         (-5, Decimal("1.50"), "é" * 70_000, date(2019, 2, 28)),
@@ -123,6 +127,19 @@ def test_an_upsert_table_ignores_unfinished_writes_and_compacts(spark, tmp_path)
     assert len(table.superseded_folders()) == 3
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    def table():
+        merge = partial(merge_patches, keys=["id"], order="commit_no")
+        return UpsertTable(spark, str(tmp_path), "id bigint, value bigint", merge, max_changes=2)
+
+    writer = table()
+    writer.upsert(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    for value in range(4):
+        writer.upsert(literal_table(spark, [(7, value)], writer.schema))
+    assert not any("/0000000000-" in folder for folder in table().superseded_folders())
+    assert tuples(table().read().filter("id = 7")) == [(7, 3)] and table().read().count() == 50_000
+
+
 def test_only_failed_batches_are_sent_again(spark, tmp_path):
     folder = FolderTransport(spark, f"{tmp_path}/in box")
 
