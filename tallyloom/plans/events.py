@@ -1,5 +1,6 @@
 """Mining the event archive: push tokens for the profile service, and device scans that still have to be reported."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,22 +8,25 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Day, DayRange
 from tallyloom.functions.numeric import all_present
-from tallyloom.operators.joins import stack, with_chunks
+from tallyloom.operators.joins import lookup, stack, with_chunks
 from tallyloom.operators.pages import PagedValues
 from tallyloom.operators.parsing import may_mention, with_json
 from tallyloom.operators.patches import latest_row
 from tallyloom.plans import codes, job
-from tallyloom.sources.delivery import FolderTransport, Outbox, Transport
+from tallyloom.sources.archive import numbered_lines
+from tallyloom.sources.delivery import Channel, Transport
 from tallyloom.sources.files import read_csv, write_csv
 from tallyloom.sources.reports import Report
+from tallyloom.sources.stores import AppendTable
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import materialize, new_folder, path_exists
+from tallyloom.workspace import literal_table, materialize, path_exists
 
 SCAN_EVENT = "smart_school_scan"
 PAIR_LEDGER_SCHEMA = "loginId string, facility_code string"
 
 # The order in which lines were archived; the events' own clocks are not trusted.
 ARCHIVE_ORDER = ("archive_day", "object_key", "line_no")
+_TOKEN_LIST = "array<struct<loginId:string, iosDeviceToken:string>>"
 
 
 def token_lines(archive: DataFrame) -> DataFrame:
@@ -42,12 +46,46 @@ def latest_tokens(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_row(reports.filter(all_present("login_id", "ios_device_token")), keys, ARCHIVE_ORDER)
 
 
-def token_requests(tokens: DataFrame, list_size: int) -> DataFrame:
-    """Each day's tokens as JSON lists of about ``list_size``, keyed by their content."""
+def token_requests(tokens: DataFrame, list_size: int, lanes: int) -> DataFrame:
+    """Each day's tokens as JSON lists of up to about ``list_size``. A login always travels in the same lane.
+
+    A list is keyed by the lines that it comes from, so a token that changes and changes back is sent again.
+    """
     item = F.struct(F.col("login_id").alias("loginId"), F.col("ios_device_token").alias("iosDeviceToken"))
-    lists = with_chunks(tokens, ["archive_day"], "login_id", list_size).groupBy("archive_day", "chunk_no")
-    lists = lists.agg(F.to_json(F.sort_array(F.collect_list(item))).alias("body"))
-    return lists.select(F.concat_ws("/", "archive_day", F.sha2("body", 256)).alias("request_key"), "body")
+    laned = tokens.withColumn("lane", F.pmod(F.xxhash64("login_id"), F.lit(lanes)).cast("string"))
+    lists = with_chunks(laned, ["archive_day", "lane"], "login_id", list_size).groupBy("archive_day", "lane", "chunk_no")
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct(item.alias("item"), *ARCHIVE_ORDER))).alias("entries"))
+    return lists.select(
+        F.concat_ws("/", "archive_day", F.sha2(F.to_json("entries"), 256)).alias("request_key"),
+        F.to_json("entries.item").alias("body"),
+        "lane",
+        F.array(F.unix_date("archive_day"), F.lit(time.time_ns())).alias("sequence"),
+    )
+
+
+def _without_readable_text(archive: DataFrame) -> DataFrame:
+    return token_lines(archive).withColumn("raw_line", F.when(~F.col("readable"), F.col("raw_line")))
+
+
+def _sync_tokens(lines: DataFrame, report: Report, channel: Channel, list_size: int, lanes: int) -> DataFrame:
+    """Publish each day's winning lines and the unreadable ones, and send the winners that are news for their login."""
+    tables = {
+        "device_tokens": latest_tokens(lines, ["archive_day", "login_id"]).filter(F.col("ios_device_token") != ""),
+        "unreadable_lines": lines.filter(~F.col("readable")).select(*ARCHIVE_ORDER, "topic", "raw_line"),
+    }
+    news = tokens = report.publish_all(tables)["device_tokens"]
+    sent = _sent_tokens(channel)
+    if path_exists(report.spark, sent.path):
+        newest = sent.read(tokens.schema).groupBy("login_id").agg(F.max(F.struct(*ARCHIVE_ORDER)).alias("newest"))
+        compared = lookup(tokens, newest, "login_id", "left")
+        news = materialize(compared.filter(F.isnull("newest") | (F.struct(*ARCHIVE_ORDER) > F.col("newest"))))
+    channel.send(token_requests(news, list_size, lanes), in_order=True)
+    sent.append_missing(news.select(tokens.columns))
+    return tokens
+
+
+def _sent_tokens(channel: Channel) -> AppendTable:
+    return AppendTable(channel.outbox.spark, f"{channel.store_dir}/sent_tokens", ARCHIVE_ORDER)
 
 
 @job
@@ -59,35 +97,57 @@ def device_token_sync(
     *,
     topic: str = codes.PRODUCTION_TOPIC,
     list_size: int = 1_000,
+    lanes: int = 8,
     store_dir: str | None = None,
     output_dir: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Find each login's last push token in each archived day, by default all days, and send them as JSON lists.
 
-    Lists go to ``transport``, by default the folder ``received`` in the store. They arrive in any order, so each key
-    starts with its day. A failed delivery fails the run. Lines that are not JSON objects are published as
-    ``unreadable_lines``.
+    Lists go to ``transport``, by default ``received/tokens`` in the store, in ``lanes`` parallel streams that each keep
+    the days in order. A rerun sends only tokens from lines later than the last one sent for their login. A failed
+    delivery fails the run. Lines that are not JSON objects are published as ``unreadable_lines``.
     """
     archive = read_table(spark, data_dir, "event_archive").filter(F.col("topic") == topic)
     if days := DayRange.if_given(start, end):
         archive = archive.filter(days.holds_day("archive_day"))
-    readable = F.col("readable")
-    lines = token_lines(archive).filter(~readable | all_present("login_id", "ios_device_token"))
-    lines = materialize(lines.withColumn("raw_line", F.when(~readable, F.col("raw_line"))))
+    lines = _without_readable_text(archive).filter(~F.col("readable") | all_present("login_id", "ios_device_token"))
+    channel = Channel(spark, store_dir, "tokens", transport)
+    tokens = _sync_tokens(materialize(lines), Report(spark, output_dir), channel, list_size, lanes)
+    return tokens.select("archive_day", "login_id", "ios_device_token")
 
-    tokens = latest_tokens(lines, ["archive_day", "login_id"]).filter(F.col("ios_device_token") != "")
-    tables = {
-        "device_tokens": tokens.select("archive_day", "login_id", "ios_device_token"),
-        "unreadable_lines": lines.filter(~readable).select(archive.columns),
-    }
-    tokens = Report(spark, output_dir).publish_all(tables)["device_tokens"]
 
-    store_dir = store_dir or new_folder(spark, "tokens")
-    outbox = Outbox(spark, f"{store_dir}/outbox")
-    outbox.enqueue(token_requests(tokens, list_size))
-    outbox.deliver(transport or FolderTransport(spark, f"{store_dir}/received"))
-    return tokens
+@job
+def deliver_archived_tokens(
+    spark: SparkSession,
+    archive_dir: str,
+    start: Day | None = None,
+    end: Day | None = None,
+    *,
+    topic: str = codes.PRODUCTION_TOPIC,
+    list_size: int = 1_000,
+    lanes: int = 8,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Do ``device_token_sync`` straight from gzipped archive files, and return the tokens that the receiver then holds.
+
+    Only the files of that topic and those days are opened. Each login's row names the line that its token came from,
+    and counts the days that delivered one. A withdrawn token is not delivered, so an earlier day's token stands.
+    """
+    lines = numbered_lines(spark, archive_dir, topic, DayRange.if_given(start, end), _without_readable_text)
+    channel = Channel(spark, store_dir, "tokens", transport)
+    schema = _sync_tokens(lines, Report(spark, output_dir), channel, list_size, lanes).schema
+    day = F.substring_index("request_key", "/", 1).cast("date").alias("archive_day")
+    item = F.inline(F.from_json("body", _TOKEN_LIST)).alias("login_id", "ios_device_token")
+    last = F.max(F.struct("arrival", "ios_device_token", "archive_day")).alias("last")
+    logins = channel.accepted().select(day, "arrival", item).groupBy("login_id")
+    held = logins.agg(last, F.count_distinct("archive_day").alias("delivered_days")).select("*", "last.*")
+    origins = latest_tokens(_sent_tokens(channel).read(schema), ["login_id", "archive_day"]).drop("ios_device_token")
+    line = F.col("line_no").alias("line_position")
+    traced = lookup(held, origins, ["login_id", "archive_day"], "left")
+    return traced.select("login_id", "ios_device_token", "archive_day", "object_key", line, "delivered_days")
 
 
 def scanned_pairs(archive: DataFrame, topic: str = codes.PRODUCTION_TOPIC) -> DataFrame:
@@ -116,22 +176,28 @@ def scan_events(login: Column, facility_codes: Column) -> Column:
 
 @job
 def scan_pair_upload(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, transport: Transport | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    devices: Sequence[str] | None = None,
+    store_dir: str | None = None,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Send each user one batch of scan events for the devices they have not been paired with, and return the batches.
 
     A pair is known from the archive or from the CSV ledger in the store, which starts with the archive's pairs. A sent
-    pair enters it only after delivery, so a failed send is tried again. Batches go to ``transport``, by default the
-    folder ``received`` in the store.
+    pair enters it only after delivery, so a failed send is tried again. Batches go to ``transport``, by default
+    ``received/scans`` in the store. The ``devices`` are by default those that anybody has scanned.
     """
-    store_dir = store_dir or new_folder(spark, "scans")
-    ledger = f"{store_dir}/pair_ledger"
+    channel = Channel(spark, store_dir, "scans", transport)
+    ledger = f"{channel.store_dir}/pair_ledger"
     scans = materialize(scanned_pairs(read_table(spark, data_dir, "event_archive")))
     if not path_exists(spark, ledger):
         write_csv(scans.withColumnRenamed("login_id", "loginId"), ledger)
     recorded = stack([scans, read_csv(spark, ledger, PAIR_LEDGER_SCHEMA).toDF(*scans.columns).fillna("")])
     users = read_table(spark, data_dir, "user_profiles").select("login_id").dropna()
-    unpaired = materialize(PagedValues(scans.select("facility_code")).missing_for(users, recorded))
+    known = scans if devices is None else literal_table(spark, zip(devices), "facility_code string")
+    unpaired = materialize(PagedValues(known.select("facility_code")).missing_for(users, recorded))
     batches = unpaired.select(
         "login_id",
         F.size("missing").alias("event_count"),
@@ -139,10 +205,8 @@ def scan_pair_upload(
         scan_events(F.col("login_id"), F.col("missing")).alias("payload"),
     )
 
-    outbox = Outbox(spark, f"{store_dir}/outbox")
     request_key = F.sha2(F.to_json(F.struct("login_id", "facility_codes")), 256)
-    outbox.enqueue(batches.select(request_key.alias("request_key"), F.col("payload").alias("body")))
-    outbox.deliver(transport or FolderTransport(spark, f"{store_dir}/received"))
+    channel.send(batches.select(request_key.alias("request_key"), F.col("payload").alias("body")))
     pairs = unpaired.select(F.col("login_id").alias("loginId"), F.explode("missing").alias("facility_code"))
     write_csv(pairs, ledger, append=True)
     return batches

@@ -3,14 +3,18 @@
 The index has one entry per login. A null field is an absent one: patches never erase, while '' is an ordinary value.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import stack
+from tallyloom.operators.ordering import with_running_total
 from tallyloom.operators.patches import backfill_patches, merge_patches
 from tallyloom.operators.profiling import profile_columns
 from tallyloom.plans import job
+from tallyloom.sources.delivery import Channel, Transport
 from tallyloom.sources.files import write_lines
 from tallyloom.sources.reports import Report
 from tallyloom.sources.stores import UpsertTable
@@ -58,9 +62,9 @@ def profile_documents(profiles: DataFrame) -> DataFrame:
     return documents.withColumn("phone_no", F.coalesce("phone_no", "login_id"))
 
 
-def upsert_request() -> Column:
+def upsert_request(fields: Sequence[str] = PROFILE_FIELDS) -> Column:
     """A document as the JSON body of a partial update, without its null fields."""
-    document = F.struct(*(F.col(name).alias(document_field(name)) for name in PROFILE_FIELDS))
+    document = F.struct(*(F.col(name).alias(document_field(name)) for name in fields))
     return F.to_json(F.struct(F.lit(True).alias("doc_as_upsert"), document.alias("doc")), {"ignoreNullFields": "true"})
 
 
@@ -103,6 +107,46 @@ def profile_merge_backfill(spark: SparkSession, data_dir: str, *, store_dir: str
     return entries.fillna({"inserted": True, "backfilled": False})
 
 
+def _update_requests(rows: DataFrame, table: str, step: int, source_id: str, fields: Sequence[str]) -> DataFrame:
+    return rows.select(
+        F.concat_ws("/", F.lit(table), source_id, "login_id").alias("request_key"),
+        upsert_request(fields).alias("body"),
+        F.col("login_id").alias("lane"),
+        F.array(F.lit(step), source_id).alias("sequence"),
+    )
+
+
+@job
+def profile_update_delivery(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, transport: Transport | None = None
+) -> DataFrame:
+    """Send every saved profile and then every supplement to an outside index as an upsert, and list what it accepted.
+
+    A request's key is ``<table>/<id>/<login>``. Each login's requests go out oldest first, and none is sent while an
+    earlier one is undelivered; a restart sends the rest. They go to ``transport``, by default ``received/profiles`` in
+    the store. ``arrival_no`` is a request's place among those that the receiver took for its login.
+    """
+    profiles = profile_documents(read_table(spark, data_dir, "user_profiles"))
+    supplements = read_table(spark, data_dir, "extra_profiles").filter(F.isnotnull("login_id"))
+    requests = [
+        _update_requests(profiles, "user_profiles", 1, "profile_id", PROFILE_FIELDS),
+        _update_requests(supplements, "extra_profiles", 2, "extra_id", ("login_id", *SUPPLEMENT_FIELDS)),
+    ]
+    channel = Channel(spark, store_dir, "profiles", transport)
+    channel.send(stack(requests), in_order=True)
+
+    key = F.split("request_key", "/", 3)
+    accepted = channel.accepted().withColumns({"login_id": key[2], "one": F.lit(1)})
+    return with_running_total(accepted, ["login_id"], ["arrival"], "one").select(
+        key[0].alias("source_table"),
+        key[1].cast("bigint").alias("source_id"),
+        "login_id",
+        F.col("running_total").alias("arrival_no"),
+        F.size(F.from_json("body", "doc map<string, string>")["doc"]).alias("field_count"),
+        F.col("body").alias("request"),
+    )
+
+
 @job
 def table_profile(spark: SparkSession, data_dir: str, *, table: str = "user_profiles") -> DataFrame:
     """Profile every column of a table: its type, missing values, distinct values and most common value."""

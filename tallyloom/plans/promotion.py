@@ -12,10 +12,9 @@ from tallyloom.operators.joins import lookup, rows_with_key
 from tallyloom.operators.parsing import with_json
 from tallyloom.operators.patches import earliest_row
 from tallyloom.plans import codes, job
-from tallyloom.sources.delivery import FolderTransport, Outbox, Transport
+from tallyloom.sources.delivery import Channel, Transport
 from tallyloom.sources.reports import Report
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +109,7 @@ def pending_shipments(
     """Ask for the shipment of every promotion report row that awaits it, and return the delivered requests.
 
     The rows are those with ``awaiting_label`` in the report in ``report_dir``. Without one, an unlabelled report of the
-    range is written first. Requests go to ``transport``, by default the folder ``received`` in the store. A restart
+    range is written first. Requests go to ``transport``, by default ``received/shipments`` in the store. A restart
     sends only what is undelivered.
     """
     report = Report(spark, report_dir)
@@ -125,13 +124,10 @@ def pending_shipments(
         F.to_json(F.struct(F.col("order_no").alias("orderNo"))).alias("body"),
     )
 
-    store_dir = store_dir or new_folder(spark, "shipments")
-    outbox, folder = Outbox(spark, f"{store_dir}/outbox"), FolderTransport(spark, f"{store_dir}/received")
-    outbox.enqueue(requests)
-    outbox.deliver(transport or folder)
-    delivered = outbox.requests() if transport else folder.received(spark)
+    channel = Channel(spark, store_dir, "shipments", transport)
+    channel.send(requests)
     key_parts = F.split("request_key", "/")
-    return delivered.select(
+    return channel.accepted().select(
         key_parts[0].cast("bigint").alias("order_id"),
         key_parts[1].cast("int").alias("sku_position"),
         F.get_json_object("body", "$.orderNo").alias("order_no"),
@@ -158,7 +154,7 @@ def contest_leaderboard(spark: SparkSession, data_dir: str, *, output_dir: str |
         "entry.user.school",
         F.col("entry.votes").try_cast("bigint").alias("votes"),
     )
-    # A window holds part of one response, and the rows are already partitioned by capture.
+    # A window holds only part of one response.
     schoolmates = F.count("*").over(Window.partitionBy("capture_id", "school"))
     report = Report(spark, output_dir)
     leaderboard = report.publish(

@@ -1,32 +1,38 @@
 """At-least-once delivery of requests to another system, in batches, from the executors.
 
 A request has a ``request_key`` and a text ``body``. Spark may run a task twice, so receivers drop repeated keys.
+It may also name a ``lane``, such as a service or a login, and its ``sequence`` there, an array of numbers.
 """
 
-import hashlib
 import json
 import re
+import time
 import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import time_literal
-from tallyloom.operators.joins import rows_without_key
+from tallyloom.operators.joins import rows_with_key, rows_without_key
+from tallyloom.operators.patches import earliest_row
 from tallyloom.sources.files import appending
 from tallyloom.sources.stores import AppendTable
-from tallyloom.workspace import literal_table, path_exists, qualified_path
+from tallyloom.workspace import literal_table, new_folder, path_exists, qualified_path
 
 # Sends one batch, given as bodies by request key, and raises if the batch was not accepted.
 Transport = Callable[[Mapping[str, str]], None]
 
 REQUEST_SCHEMA = "request_key string, body string"
+STORED_SCHEMA = f"{REQUEST_SCHEMA}, lane string, sequence array<bigint>"
 OUTCOME_SCHEMA = "request_key string, error string, attempted_at timestamp_ntz"
 
 
@@ -44,10 +50,10 @@ class Outbox:
 
     def enqueue(self, requests: DataFrame) -> None:
         """Store the requests whose key is new."""
-        self._requests.append_missing(requests.select("request_key", "body"))
+        self._requests.append_missing(requests.to(StructType.fromDDL(STORED_SCHEMA)))
 
     def requests(self) -> DataFrame:
-        return self._requests.read(REQUEST_SCHEMA)
+        return self._requests.read(STORED_SCHEMA)
 
     def outcomes(self) -> DataFrame:
         return self._outcomes.read(OUTCOME_SCHEMA)
@@ -59,25 +65,32 @@ class Outbox:
         """The stored requests without a successful attempt."""
         return rows_without_key(self.requests(), self.delivered_keys())
 
-    def deliver(self, transport: Transport, batch_size: int = 2_000) -> int:
+    def deliver(self, transport: Transport, batch_size: int = 2_000, *, in_order: bool = False) -> int:
         """Send what is undelivered and return how many requests that was.
 
-        A failed batch does not stop the others. ``DeliveryError`` is raised after all outcomes are recorded.
+        A failed batch does not stop the others, and never holds two lanes. ``in_order`` instead streams each lane
+        through one task by its sequence, and holds back the rest of a lane after a failure. ``DeliveryError`` is raised
+        after all outcomes are recorded.
         """
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                for start in range(0, rows.num_rows, batch_size):
-                    keys, bodies = rows.slice(start, batch_size).columns
+            halted = ()
+            for rows in (batch[at : at + batch_size] for batch in batches for at in range(0, len(batch), batch_size)):
+                due = [request for request in zip(*rows.to_pydict().values()) if request[0] not in halted]
+                for _, together in groupby(due, (lambda request: 0) if in_order else itemgetter(0)):
+                    (*_, last_lane), keys, bodies = zip(*together)
                     error = None
                     try:
-                        transport(dict(zip(keys.to_pylist(), bodies.to_pylist())))
+                        transport(dict(zip(keys, bodies)))
                     except Exception as failure:
-                        error = f"{type(failure).__name__}: {failure}"
-                    yield pa.record_batch({"request_key": keys, "error": pa.array([error] * len(keys), keys.type)})
+                        error = f"{type(failure).__name__}: {failure}" + (f" (at {last_lane})" if last_lane else "")
+                        halted = (last_lane,) if in_order else ()
+                    yield pa.record_batch({"request_key": keys, "error": pa.array([error] * len(keys), pa.string())})
 
+        pending = self.undelivered()
+        pending = (pending.repartition("lane") if in_order else pending).sortWithinPartitions("lane", "sequence")
         now = time_literal(datetime.now(timezone.utc))
-        attempts = self.undelivered().mapInArrow(send, "request_key string, error string")
+        attempts = pending.select("lane", "request_key", "body").mapInArrow(send, "request_key string, error string")
         appending(attempts.withColumn("attempted_at", now)).parquet(self._outcomes.path)
         recorded = self.outcomes().filter(F.col("attempted_at") == now)
         sent, failed, example = recorded.agg(F.count("*"), F.count("error"), F.min("error")).first()
@@ -96,20 +109,45 @@ class FolderTransport:
 
     def __call__(self, batch: Mapping[str, str]) -> None:
         file_system, folder = FileSystem.from_uri(self._uri)
-        lines = (json.dumps({"request_key": key, "body": body}) + "\n" for key, body in batch.items())
-        content = "".join(lines).encode()
+        now, name = time.time_ns(), uuid.uuid4().hex
+        records = ({"request_key": key, "body": batch[key], "arrival": [now, place]} for place, key in enumerate(batch))
         file_system.create_dir(folder)
         # Readers skip names that start with an underscore, so they never see half a batch.
-        unfinished = f"{folder}/_{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished) as stream:
-            stream.write(content)
-        file_system.move(unfinished, f"{folder}/{hashlib.sha256(content).hexdigest()}.jsonl")
+        with file_system.open_output_stream(f"{folder}/_{name}") as stream:
+            stream.write("".join(json.dumps(record) + "\n" for record in records).encode())
+        file_system.move(f"{folder}/_{name}", f"{folder}/{name}.jsonl")
 
-    def received(self, spark: SparkSession) -> DataFrame:
-        """What the receiver holds: one row per request key, however often it was sent."""
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """One row per request key, however often it was sent. ``arrival`` orders them by when they first came."""
+        schema = f"{REQUEST_SCHEMA}, arrival array<bigint>"
         if not path_exists(spark, self.folder):
-            return literal_table(spark, [], REQUEST_SCHEMA)
-        return spark.read.schema(REQUEST_SCHEMA).json(self.folder).dropDuplicates(["request_key"])
+            return literal_table(spark, [], schema)
+        return earliest_row(spark.read.schema(schema).json(self.folder), ["request_key"], ["arrival"])
+
+    def received(self, spark: SparkSession) -> DataFrame:
+        """What the receiver holds."""
+        return self.arrivals(spark).drop("arrival")
+
+
+class Channel:
+    """One job's outbox in a store that other jobs may share, and its transport: by default ``received/<name>`` there."""
+
+    def __init__(self, spark: SparkSession, store_dir: str | None, name: str, transport: Transport | None):
+        self.store_dir = store_dir or new_folder(spark, name)
+        self.outbox = Outbox(spark, f"{self.store_dir}/outbox/{name}")
+        self.transport = transport or FolderTransport(spark, f"{self.store_dir}/received/{name}")
+
+    def send(self, requests: DataFrame, *, in_order: bool = False) -> None:
+        """Store the new requests, then deliver them and whatever earlier runs left undelivered."""
+        self.outbox.enqueue(requests)
+        self.outbox.deliver(self.transport, in_order=in_order)
+
+    def accepted(self) -> DataFrame:
+        """The receiver's ``arrivals``. For one that cannot be read back, the requests as they were sent."""
+        if isinstance(self.transport, FolderTransport):
+            return self.transport.arrivals(self.outbox.spark)
+        delivered = rows_with_key(self.outbox.requests(), self.outbox.delivered_keys())
+        return delivered.select("request_key", "body", F.col("sequence").alias("arrival"))
 
 
 class HttpTransport:

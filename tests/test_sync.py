@@ -1,5 +1,6 @@
 """The profile index, push tokens and scan uploads. All logins, tokens and damaged lines are made up."""
 
+import gzip
 import json
 from datetime import date
 
@@ -60,7 +61,7 @@ def test_the_last_token_wins_and_bad_lines_are_set_aside(spark, tmp_path):
     expected = [("42", "7"), ("kept", "a"), ("replaced", "b")]
     assert tuples(tokens) == [(date(2019, 2, 1), *pair) for pair in expected]
     assert sorted(row.raw_line for row in spark.read.parquet(f"{tmp_path}/o/unreadable_lines").collect()) == sorted(bad)
-    received = FolderTransport(spark, f"{tmp_path}/s/received").received(spark).collect()
+    received = FolderTransport(spark, f"{tmp_path}/s/received/tokens").received(spark).collect()
     assert all(key.startswith("2019-02-01/") for key, _ in received)
     items = [item for _, body in received for item in json.loads(body)]
     assert sorted((item["loginId"], item["iosDeviceToken"]) for item in items) == expected
@@ -91,7 +92,7 @@ def test_pairs_are_recorded_only_after_delivery_and_sent_once(spark, tmp_path):
     assert "loginId,facility_code" in text_lines(store / "pair_ledger")
 
     assert events.scan_pair_upload(spark, data, store_dir=str(store), transport=refusing()).count() == 0
-    assert FolderTransport(spark, f"{store}/received").received(spark).count() == 3
+    assert FolderTransport(spark, f"{store}/received/scans").received(spark).count() == 3
 
 
 def test_a_user_gets_one_batch_however_many_devices_there_are(spark, tmp_path):
@@ -99,4 +100,76 @@ def test_a_user_gets_one_batch_however_many_devices_there_are(spark, tmp_path):
     data = write_tables(tmp_path, event_archive=archive_lines(scans), user_profiles=[{"profile_id": 1, "login_id": "u"}])
     ((login, count, codes, _),) = tuples(events.scan_pair_upload(spark, data, store_dir=f"{tmp_path}/s"))
     assert (login, count, codes) == ("u", 5_001, sorted(map(str, range(5_001))))
-    assert FolderTransport(spark, f"{tmp_path}/s/received").received(spark).count() == 1
+    assert FolderTransport(spark, f"{tmp_path}/s/received/scans").received(spark).count() == 1
+
+
+def test_a_listed_device_is_sent_although_nobody_has_scanned_it(spark, tmp_path):
+    data = write_tables(tmp_path, user_profiles=[{"profile_id": 1, "login_id": "u"}])
+    assert events.scan_pair_upload(spark, data, devices=["new"]).first().facility_codes == ["new"]
+
+
+def token_line(login, token):
+    return json.dumps({"loginId": login, "deviceToken": token})
+
+
+def test_a_token_that_changes_back_is_delivered_but_nothing_old_is_sent_again(spark, tmp_path):
+    def sync(name, archive, **options):
+        events.device_token_sync(spark, write_tables(tmp_path / name, event_archive=archive), store_dir=store, **options)
+
+    store, lines = f"{tmp_path}/s", archive_lines([token_line("u", token) for token in "aba"], day=2)
+    for count in (1, 2, 3):
+        sync(str(count), lines[:count])
+    sync("late", lines + archive_lines([token_line("u", "older")], day=1), transport=refusing())
+    arrivals = FolderTransport(spark, f"{store}/received/tokens").arrivals(spark).orderBy("arrival").collect()
+    assert [json.loads(row.body)[0]["iosDeviceToken"] for row in arrivals] == list("aba")
+
+
+def test_jobs_that_share_a_store_do_not_send_each_others_requests(spark, tmp_path):
+    data = write_tables(tmp_path, event_archive=archive_lines([token_line("u", "a")]))
+    with pytest.raises(DeliveryError):
+        events.device_token_sync(spark, data, store_dir=f"{tmp_path}/s", transport=refusing())
+    assert events.scan_pair_upload(spark, data, store_dir=f"{tmp_path}/s", transport=refusing()).count() == 0
+
+
+def test_tokens_come_straight_from_the_gzipped_files_of_one_topic(spark, tmp_path):
+    files = {
+        (1, "event-prod", "b+ %.gz"): ["", '{"cut', token_line("u", "first"), token_line("v", "stands")],
+        (1, "event-prod", "a.gz"): [token_line("v", "overruled")] * 9,
+        (2, "event-prod", "a.gz"): [token_line("v", ""), token_line("u", "second")],
+        (2, "event-test", "a.gz"): None,
+        (3, "event-prod", "a.gz"): None,
+    }
+    for (day, topic, name), lines in files.items():
+        folder = tmp_path / "archive" / f"archive_day=2019-02-0{day}" / f"topic={topic}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress("\r\n".join(lines).encode()) if lines else b"fails if it is opened")
+    held = events.deliver_archived_tokens(spark, f"{tmp_path}/archive", "2019-02-01", "2019-02-02", output_dir=f"{tmp_path}/o")
+    assert tuples(held) == [
+        ("u", "second", date(2019, 2, 2), "a.gz", 2, 2),
+        ("v", "stands", date(2019, 2, 1), "b+ %.gz", 4, 1),
+    ]
+    assert tuples(spark.read.parquet(f"{tmp_path}/o/unreadable_lines").select("line_no")) == [(1,), (2,)]
+
+
+def test_profile_updates_arrive_once_and_in_order_across_a_restart(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    saved = [{"profile_id": n, "login_id": login, "sex": ""} for n, login in [(10, "u/1"), (9, "u/1"), (1, "v"), (2, None)]]
+    data = write_tables(tmp_path, user_profiles=saved, extra_profiles=[{"extra_id": -4, "login_id": "u/1"}])
+    folder = FolderTransport(spark, f"{tmp_path}/s/received/profiles")
+
+    def flaky(batch):
+        folder(batch)
+        if "user_profiles/9/u/1" in batch:
+            raise ConnectionError("the answer was lost")
+
+    with pytest.raises(DeliveryError):
+        profiles.profile_update_delivery(spark, data, store_dir=f"{tmp_path}/s", transport=flaky)
+    assert [key for key, _ in tuples(folder.received(spark))] == ["user_profiles/1/v", "user_profiles/9/u/1"]
+    accepted = tuples(profiles.profile_update_delivery(spark, data, store_dir=f"{tmp_path}/s"))
+    assert [row[:5] for row in accepted] == [
+        ("extra_profiles", -4, "u/1", 3, 1),
+        ("user_profiles", 1, "v", 1, 3),
+        ("user_profiles", 9, "u/1", 1, 3),
+        ("user_profiles", 10, "u/1", 2, 3),
+    ]
+    assert json.loads(accepted[1][5]) == {"doc_as_upsert": True, "doc": {"loginId": "v", "sex": "", "phoneNo": "v"}}
