@@ -30,7 +30,7 @@ def keep_latest_tokens(
     schema = "login_id string, archive_day date, object_key string, line_no bigint, ios_device_token string"
     table = UpsertTable(event_archive.sparkSession, f"{store_dir}/tokens", schema, latest)
     lines = events.token_lines(event_archive.filter((F.col("topic") == topic) & may_mention("raw_line", "deviceToken")))
-    tokens = upsert_stream(lines, store_dir, table, latest, every)
+    tokens = upsert_stream(lines, table, latest, every)
     return tokens.filter(F.col("ios_device_token") != "").select("login_id", "ios_device_token", "archive_day")
 
 
@@ -62,10 +62,10 @@ def apply_profile_patches(extra_profiles: DataFrame, store_dir: str, every: str
 
     fields = ", ".join(f"{name} struct<extra_id:bigint, value:string>" for name in SUPPLEMENT_FIELDS)
     schema = f"login_id string, {fields}, extra_id bigint"
-    table = UpsertTable(extra_profiles.sparkSession, f"{store_dir}/index", schema, newest)
+    table = UpsertTable(extra_profiles.sparkSession, f"{store_dir}/supplements", schema, newest)
     patches = extra_profiles.filter(F.isnotnull("login_id"))
     patches = patches.withColumns({name: versioned(name) for name in SUPPLEMENT_FIELDS})
-    return upsert_stream(patches.select(table.schema.names), store_dir, table, newest, every).select(
+    return upsert_stream(patches.select(table.schema.names), table, newest, every).select(
         "login_id",
         *(F.col(name)["value"].alias(name) for name in SUPPLEMENT_FIELDS),
         F.col("extra_id").alias("last_extra_id"),
@@ -81,4 +81,4 @@ def keep_daily_point_spend(point_ledger: DataFrame, store_dir: str, every: str |
     schema = f"spend_date date, entry_count bigint, top_up_amount {MONEY}"
     newest = partial(latest_row, keys=["spend_date"], order=["commit_no"])
     table = UpsertTable(point_ledger.sparkSession, f"{store_dir}/spend", schema, newest)
-    return upsert_stream(totals, store_dir, table, every=every)
+    return upsert_stream(totals, table, every=every)

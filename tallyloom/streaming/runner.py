@@ -14,21 +14,21 @@ def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(writer: DataStreamWriter, store_dir: str, every: str | None) -> None:
+def _run(writer: DataStreamWriter, table_path: str, every: str | None) -> None:
+    """Each table has its own record of progress, so several streams can share a store."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{store_dir}/progress").start().awaitTermination()
+    writer.option("checkpointLocation", f"{table_path}_progress").start().awaitTermination()
 
 
 def append_stream(rows: DataFrame, store_dir: str, name: str, every: str | None = None) -> DataFrame:
     """Append the stream to table ``name`` exactly once, and return that table."""
     path = f"{store_dir}/{name}"
-    _run(rows.writeStream.format("parquet").option("path", path), store_dir, every)
+    _run(rows.writeStream.format("parquet").option("path", path), path, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def upsert_stream(
     rows: DataFrame,
-    store_dir: str,
     table: UpsertTable,
     changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     every: str | None = None,
@@ -41,5 +41,5 @@ def upsert_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(changes(batch))
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(upsert), store_dir, every)
+    _run(rows.writeStream.outputMode("update").foreachBatch(upsert), table.path, every)
     return table.read()

@@ -9,7 +9,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tallyloom.plans import streams
+from tallyloom.plans import profiles, streams
 from tallyloom.sources.stores import UpsertTable
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import jobs
@@ -50,6 +50,15 @@ def test_a_late_patch_sets_only_what_no_newer_one_set(feed):
     assert run(late) == [("a", "", "5", 9)]
 
 
+def test_streams_and_batch_jobs_share_a_store(spark, feed, tmp_path):
+    patch = {"extra_id": 1, "login_id": "u", "activity_image": "x.jpg"}
+    data = write_tables(tmp_path / "data", extra_profiles=[patch])
+    profiles.profile_merge_backfill(spark, data, store_dir=f"{tmp_path}/store")
+    assert feed(jobs.apply_profile_patches, "extra_profiles", [patch]) == [("u", "x.jpg", None, 1)]
+    assert feed(jobs.keep_latest_tokens, "event_archive", tokens(1, u="a")) == [("u", "a", date(2019, 2, 1))]
+    assert profiles.profile_index(spark, f"{tmp_path}/store").read().first().image == "x.jpg"
+
+
 def test_a_batch_replayed_after_a_stop_counts_once(feed, monkeypatch):
     entry = {"login_id": "a", "entry_type": 2, "long_describe": "智能校园", "short_describe": "抵扣"}
     entry["create_date"] = datetime(2019, 2, 1)
