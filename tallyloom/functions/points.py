@@ -52,6 +52,12 @@ def protocol_line(series: ColumnOrName, fields: ColumnOrName, ts_ns: ColumnOrNam
     return F.when(F.exists(fields, lambda item: item["value"].isNotNull()), line)
 
 
+def line_values(line: ColumnOrName) -> Column:
+    """The values, as text, of the fields of a ``protocol_line``."""
+    fields = F.split_part(F.regexp_replace(line, r"\\[ ,=]", "_"), F.lit(" "), F.lit(-2))
+    return F.regexp_extract_all(fields, F.lit(r"=(-?[\d.]+)(?:,|$)"), 1)
+
+
 def exposition_sample(metric: str, labels: Mapping[str, ColumnOrName], value: ColumnOrName) -> Column:
     """A monitoring sample, ``metric{label="text",...} value``; null if the value is."""
     pairs = [F.concat(F.lit(f'{name}="'), as_column(text).cast("string"), F.lit('"')) for name, text in labels.items()]

@@ -21,9 +21,9 @@ def parse_answers(captures: DataFrame) -> DataFrame:
     return with_xml(captures, "body", INSTANCES, "answer")
 
 
-def instance_statuses(answers: DataFrame, aliases: Mapping[str, str] = SERVICE_ALIASES) -> DataFrame:
+def instance_statuses(answers: DataFrame, *carried: str, aliases: Mapping[str, str] = SERVICE_ALIASES) -> DataFrame:
     """One row per instance that has an address, a port and a status, numbered by its place in the answer."""
-    instances = answers.select("capture_id", "service", "ts_ns", F.posexplode("answer.instance").alias("index", "item"))
+    instances = answers.select("*", F.posexplode("answer.instance").alias("index", "item"))
     address, port, status = (F.get(F.col("item")[name], 0) for name in ("ipAddr", "port", "status"))
     statuses = instances.filter(all_of(value != "" for value in (address, port, status))).select(
         "capture_id",
@@ -32,6 +32,7 @@ def instance_statuses(answers: DataFrame, aliases: Mapping[str, str] = SERVICE_A
         F.concat_ws(":", address, port).alias("host_port"),
         F.when(status == "UP", UP_VALUE).otherwise(0).alias("status_value"),
         "ts_ns",
+        *carried,
     )
     return statuses.replace(dict(aliases), subset="service")
 

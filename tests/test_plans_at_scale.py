@@ -11,7 +11,7 @@ from tallyloom.operators.joins import lookup, match_rows
 from tallyloom.operators.ordering import top_k_per_group, with_position
 from tallyloom.plans import codes, members, monitoring, reviews, settlement, stocks
 from tallyloom.sources.tables import read_table
-from tests.support import final_plan, tuples
+from tests.support import final_plan, tuples, write_tables
 
 
 @pytest.fixture
@@ -88,9 +88,22 @@ def test_a_table_in_day_folders_is_read_only_for_the_wanted_days(spark, small_di
 @pytest.mark.parametrize(
     "job", [monitoring.http_request_totals, monitoring.summary_metric_points, monitoring.service_status]
 )
-def test_a_response_is_shuffled_once_and_parsed_once(spark, small_dir, job):
-    plan = final_plan(job(spark, small_dir))
-    assert len(re.findall("from_json|from_xml", plan)) == plan.count("Exchange") == 1
+def test_a_response_is_parsed_once_and_its_body_is_never_a_key(spark, medium_dir, job):
+    plan = final_plan(job(spark, medium_dir))
+    assert len(re.findall("from_json|from_xml", plan)) == 1
+    assert set(re.findall(r"(?:hashpartitioning\(|keys?=\[)([a-z_]+)#\d+L?(?:, \d+\)|\])", plan)) == {"capture_id"}
+    assert not re.search(r"(hashpartitioning\(|keys?=\[)[^)\]]*body", plan)
+
+
+def test_the_whole_crawl_parses_each_body_once(spark, medium_dir):
+    plan = final_plan(monitoring.parsed_crawl(read_table(spark, medium_dir, "service_captures")))
+    assert sorted(re.findall("from_json|from_xml", plan)) == ["from_json", "from_xml"]
+
+
+def test_a_wide_scan_shuffles_only_its_repeated_captures(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    rows = [{"capture_id": n, "kind": "actuator", "status_code": 200, "body": "[]"} for n in range(9)]
+    assert "Exchange" not in final_plan(monitoring.http_request_totals(spark, write_tables(tmp_path, service_captures=rows)))
 
 
 def test_a_row_rule_reads_only_the_columns_it_uses(spark, small_dir):
