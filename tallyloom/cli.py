@@ -1,4 +1,4 @@
-"""The command line: ``python -m tallyloom JOB INPUT [START [END]] [--option VALUE ...]``."""
+"""The command line: ``tallyloom JOB INPUT [START [END]] [--option VALUE ...]``."""
 
 import argparse
 import importlib
@@ -23,7 +23,7 @@ def all_jobs() -> dict[str, Callable]:
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Text stays text; numbers, lists and mappings are written as JSON. Functions can only be passed from Python."""
+    """Text stays text; numbers, lists and mappings are written as JSON. Functions can only be passed in code."""
     is_union = get_origin(parameter.annotation) in (Union, UnionType)
     accepted = get_args(parameter.annotation) if is_union else (parameter.annotation,)
     if Callable in map(get_origin, accepted):

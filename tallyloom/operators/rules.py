@@ -1,7 +1,7 @@
 """Applying rules that the caller supplies.
 
-A rule is a function from a column to a column. One made of Spark functions runs inside the JVM; ``python_rule`` turns
-any Python function into one that runs on Arrow batches.
+A rule is a function from a column to a column. One made of Spark functions runs inside the JVM. ``vectorised_rule``
+makes one of a pandas function, and ``scalar_rule``, the slowest way, of a function of single values.
 """
 
 import pickle
@@ -12,13 +12,21 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Rule = Callable[[Column], Column]
 
+_FULL_PRECISION = {"timestampFormat": "y-M-d H:m:s.SSSSSS X", "timestampNTZFormat": "y-M-d H:m:s.SSSSSS"}
 
-def python_rule(function: Callable, result_type: str) -> Rule:
+
+def vectorised_rule(function: Callable, result_type: str) -> Rule:
+    """A rule that calls ``function`` on whole batches: values come and go as a series, and rows as a frame."""
+    return F.pandas_udf(lambda batch: function(batch), result_type)
+
+
+def scalar_rule(function: Callable, result_type: str) -> Rule:
     """A rule that calls ``function`` on each value. A row arrives as a ``Row``; null arrives as ``None``."""
     return F.udf(function, result_type, useArrow=True)
 
@@ -41,7 +49,7 @@ def expand_rows(frame: DataFrame, rule: Rule) -> DataFrame:
 
 @dataclass(frozen=True)
 class MergeableEstimator:
-    """A Python estimator for groups of any size.
+    """An estimator for groups of any size.
 
     ``summarise`` reduces an array of some of a group's values to a small state, ``merge`` combines two states in either
     order, and ``finish`` turns the last state into the estimate. Only states are shuffled, one per group and task.
@@ -53,26 +61,28 @@ class MergeableEstimator:
 
     def over(self, values: DataFrame) -> DataFrame:
         schema = values.select("_group", F.lit(0).cast("bigint").alias("_count"), F.lit(b"").alias("_state")).schema
-        states = values.sortWithinPartitions("_group").mapInArrow(self._summarise_runs, schema)
-        finish = python_rule(lambda parts: float(self.finish(reduce(self.merge, map(pickle.loads, parts)))), "double")
+        ordered = values.sortWithinPartitions("_group").withColumn("_spelled", F.to_json("_group", _FULL_PRECISION))
+        states = ordered.mapInArrow(self._summarise_runs, schema)
+        finish = scalar_rule(lambda parts: float(self.finish(reduce(self.merge, map(pickle.loads, parts)))), "double")
         return states.groupBy("_group").agg(F.sum("_count"), finish(F.collect_list("_state")))
 
     def _summarise_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def encoded(runs: list, group_type: pa.DataType) -> pa.RecordBatch:
-            groups, counts, states = zip(*runs)
+            _, groups, counts, states = zip(*runs)
             columns = [pa.array(groups, group_type), pa.array(counts), pa.array(map(pickle.dumps, states))]
             return pa.record_batch(columns, ["_group", "_count", "_state"])
 
         runs = []
         for batch in batches:
-            groups, values = batch["_group"].to_pylist(), batch["_value"].to_numpy(zero_copy_only=False)
-            starts = [n for n, group in enumerate(groups) if n == 0 or group != groups[n - 1]]
-            for start, piece in zip(starts, np.split(values, starts[1:])):
+            keys, values = pc.run_end_encode(batch["_spelled"]), batch["_value"].to_numpy(zero_copy_only=False)
+            ends = keys.run_ends.to_numpy()
+            groups = batch["_group"].take(ends - 1).to_pylist()
+            for key, group, piece in zip(keys.values.to_pylist(), groups, np.split(values, ends)):
                 count, state = len(piece), self.summarise(piece)
-                if runs and runs[-1][0] == groups[start]:
-                    _, earlier_count, earlier_state = runs.pop()
+                if runs and runs[-1][0] == key:
+                    *_, earlier_count, earlier_state = runs.pop()
                     count, state = earlier_count + count, self.merge(earlier_state, state)
-                runs.append((groups[start], count, state))
+                runs.append((key, group, count, state))
             # The last run may go on in the next batch.
             if len(runs) > 1:
                 yield encoded(runs[:-1], batch["_group"].type)
@@ -83,18 +93,21 @@ class MergeableEstimator:
 
 @dataclass(frozen=True)
 class WholeGroupEstimator:
-    """Any Python function of all of a group's values. It is refused if a group has more than ``max_values``."""
+    """Any function of a whole group, given as its distinct values in ascending order and how often each occurs.
 
-    function: Callable[[np.ndarray], float]
-    max_values: int = 10_000_000
+    Values are counted before the group is brought together, so its cost follows its variety and not its rows.
+    """
+
+    function: Callable[[np.ndarray, np.ndarray], float]
 
     def over(self, values: DataFrame) -> DataFrame:
-        groups = values.groupBy("_group")
-        oversized = groups.count().filter(F.col("count") > self.max_values).first()
-        if oversized:
-            raise ValueError(f"{oversized[0]} has {oversized[1]} values; use a MergeableEstimator or a Spark aggregate")
-        estimate = python_rule(lambda group: float(self.function(np.asarray(group))), "double")
-        return groups.agg(F.count("*"), estimate(F.collect_list("_value")))
+        @F.arrow_udf("double")
+        def estimate(groups: pa.Array) -> pa.Array:
+            tallies = ([part.to_numpy(zero_copy_only=False) for part in group.values.flatten()] for group in groups)
+            return pa.array([float(self.function(*tally)) for tally in tallies], pa.float64())
+
+        counted = values.groupBy("_group", "_value").count().groupBy("_group")
+        return counted.agg(F.sum("count"), estimate(F.sort_array(F.collect_list(F.struct("_value", "count")))))
 
 
 Estimator = Rule | MergeableEstimator | WholeGroupEstimator

@@ -21,7 +21,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression costs several JVM calls apiece.
+    # Recording the call site of every column expression costs several JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,30 +1,29 @@
-"""Rules written in plain Python give the same results as the built-in ones."""
+"""Rules written as ordinary functions give the same results as the built-in ones."""
 
 import math
 
 import numpy as np
-import pytest
 
-from tallyloom.operators.rules import MergeableEstimator, WholeGroupEstimator, python_rule
+from tallyloom.operators.rules import MergeableEstimator, WholeGroupEstimator, estimate_groups, scalar_rule, vectorised_rule
 from tallyloom.plans import ledger, members, reviews
 from tests.support import assert_same_rows
 
 
-def test_python_rules_for_values_and_rows(spark, odd_dir):
+def test_supplied_rules_for_values_and_rows(spark, odd_dir):
     def fill_age(member):
         known = member.age is not None and math.isfinite(member.age)
         return member.age if known else {1: 37.0, 2: 29.0}.get(member.tier, 24.0), not known
 
     rules = {
-        "title_rule": python_rule(lambda title: None if title is None else "chief" in title.lower(), "boolean"),
-        "row_rule": python_rule(fill_age, "filled_age double, age_imputed boolean"),
+        "title_rule": vectorised_rule(lambda titles: titles.str.lower().str.contains("chief"), "boolean"),
+        "row_rule": scalar_rule(fill_age, "filled_age double, age_imputed boolean"),
     }
     expected = members.apply_row_functions(spark, odd_dir).toArrow()
     assert_same_rows(members.apply_row_functions(spark, odd_dir, **rules), expected)
 
 
-def test_a_python_rule_expands_rows(spark, odd_dir):
-    rule = python_rule(
+def test_a_supplied_rule_expands_rows(spark, odd_dir):
+    rule = scalar_rule(
         lambda review: [(review.review_id, *word) for word in enumerate(review.review_text.split(), 1)],
         "array<struct<review_id:bigint, word_no:int, word:string>>",
     )
@@ -32,17 +31,18 @@ def test_a_python_rule_expands_rows(spark, odd_dir):
     assert_same_rows(reviews.flat_map_words(spark, odd_dir, rule=rule), expected)
 
 
-def test_python_estimators_count_the_busiest_login_in_full(spark, odd_dir, many_tasks):
+def test_supplied_estimators_count_the_busiest_login_in_full(spark, odd_dir, many_tasks):
     power_sums = MergeableEstimator(
         summarise=lambda values: [sum(value**power for value in values.tolist()) for power in range(3)],
         merge=lambda left, right: [a + b for a, b in zip(left, right)],
         finish=lambda sums: math.sqrt(sums[0] * sums[2] - sums[1] ** 2) / sums[0],
     )
     expected = ledger.apply_group_estimator(spark, odd_dir).toArrow()
-    for estimator in (power_sums, WholeGroupEstimator(np.std)):
+    for estimator in (power_sums, WholeGroupEstimator(lambda values, copies: np.repeat(values, copies).std())):
         assert_same_rows(ledger.apply_group_estimator(spark, odd_dir, estimator=estimator), expected)
 
 
-def test_a_group_too_large_for_one_task_is_refused(spark, odd_dir):
-    with pytest.raises(ValueError, match="MergeableEstimator"):
-        ledger.apply_group_estimator(spark, odd_dir, estimator=WholeGroupEstimator(np.median, max_values=100))
+def test_a_group_of_any_size_reaches_the_estimator_as_counted_values(spark):
+    rows = spark.range(12_000_000).selectExpr("'kiosk' AS login", "least(id % 4, 2) AS value")
+    mode = WholeGroupEstimator(lambda values, copies: values[copies.argmax()] + len(values) / 10)
+    assert_same_rows(estimate_groups(rows, ["login"], "value", mode), [("kiosk", 12_000_000, 2.3)])
