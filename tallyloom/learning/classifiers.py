@@ -66,7 +66,8 @@ class Classifier:
         # Declaring the classes saves a pass, and keeps those that the examples happen to lack.
         declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
         label = F.col("label").cast("double").alias("label", metadata=declared)
-        with training_set(examples.select("id", label, _vector()), learner.min_rows_per_task) as (rows, count):
+        prepared = examples.select("id", label, _vector(examples))
+        with training_set(prepared, learner.min_rows_per_task) as (rows, count):
             return cls(fit_model(learner.build(count).setFeaturesCol("vector"), rows) if count else None)
 
     def predict(self, examples: DataFrame) -> DataFrame:
@@ -74,10 +75,11 @@ class Classifier:
         if self.model is None:
             unknown = {"probabilities": F.lit(None).cast("array<double>"), "prediction": F.lit(None).cast("int")}
             return examples.withColumns(unknown)
-        return self.model.transform(examples.select("*", _vector())).select(
+        return self.model.transform(examples.select("*", _vector(examples))).select(
             *examples.columns, vector_to_array("probability").alias("probabilities"), F.col("prediction").cast("int")
         )
 
 
-def _vector() -> Column:
-    return array_to_vector("features").alias("vector")
+def _vector(examples: DataFrame) -> Column:
+    is_vector = dict(examples.dtypes)["features"] == "vector"
+    return (F.col("features") if is_vector else array_to_vector("features")).alias("vector")

@@ -3,14 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.numeric import finite_or_null, varies
-from tallyloom.workspace import literal_table
-
-# Every category widens every feature vector, so a column with more than this is not a categorical one.
-MAX_CATEGORIES = 10_000
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.ordering import with_position
+from tallyloom.workspace import literal_table, pin
 
 
 @dataclass(frozen=True)
@@ -47,22 +48,44 @@ class Scaler:
 
 @dataclass(frozen=True)
 class CategoryEncoder:
-    """The sorted distinct values of some text columns."""
-
-    categories: Mapping[str, Sequence[str]]
+    """A table of each text column's ``name`` and ``value`` with the ``slot`` of its indicator, for any number of them.
 
-    @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> "CategoryEncoder":
-        found = frame.unpivot([], list(columns), "name", "value").dropna().distinct().take(max_categories + 1)
-        if len(found) > max_categories:
-            raise ValueError(f"{', '.join(columns)} hold more than {max_categories} categories")
-        return cls({column: sorted(value for name, value in found if name == column) for column in columns})
+    Slots follow the columns, and within each the sorted values. A column's first value has none, as the others imply
+    it, and neither has null or a value that was not seen in fitting.
+    """
 
-    def indicators(self) -> Column:
-        """An array with 1 or 0 for every category but each column's first, which the others imply."""
+    columns: Sequence[str]
+    slots: DataFrame
 
-        def encoded(column: str, values: Sequence[str]) -> Column:
-            kept = F.lit(list(values[1:])).cast("array<string>")
-            return F.transform(kept, lambda value: value.eqNullSafe(F.col(column)).cast("double"))
-
-        return F.concat(*(encoded(column, values) for column, values in self.categories.items()))
+    @classmethod
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "CategoryEncoder":
+        found = pin(frame.unpivot([], list(columns), "name", "value").dropna().distinct())
+        others = lookup(found, found.groupBy("name").agg(F.min("value").alias("value")), ["name", "value"], "anti")
+        order = [F.array_position(F.lit(list(columns)), F.col("name")), "value"]
+        return cls(columns, pin(with_position(others, order, "slot")))
+
+    def with_array(self, frame: DataFrame, numbers: Sequence[str], name: str = "features") -> DataFrame:
+        """Add an array of the ``numbers`` followed by a 1 or 0 for every slot."""
+        every_slot = F.array_repeat(F.lit(0), self.slots.count())
+        indicators = F.transform(every_slot, lambda _, slot: F.array_contains("_slots", slot).cast("double"))
+        return self._with_slots(frame).withColumn(name, F.concat(F.array(*numbers), indicators)).drop("_slots")
+
+    def with_vector(self, frame: DataFrame, numbers: Sequence[str], name: str = "features") -> DataFrame:
+        """Add the same as a sparse MLlib vector, whose size in memory does not depend on the number of slots."""
+        shifted = F.transform("_slots", lambda slot: slot + len(numbers))
+        parts = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(len(numbers) + self.slots.count()).alias("size"),
+            F.concat(F.lit(list(range(len(numbers)))), shifted).alias("indices"),
+            F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size("_slots"))).alias("values"),
+        )
+        # JSON is the one way to make a sparse vector with Spark's own functions.
+        vector = F.from_json(F.to_json(F.struct(parts.alias(name))), StructType().add(name, VectorUDT()))[name]
+        return self._with_slots(frame).withColumn(name, vector).drop("_slots")
+
+    def _with_slots(self, frame: DataFrame) -> DataFrame:
+        found = [f"_slot_{number}" for number in range(len(self.columns))]
+        for column, slot in zip(self.columns, found):
+            own = self.slots.filter(F.col("name") == column).select("value", "slot")
+            frame = lookup(frame, own.toDF(column, slot), column, "left")
+        return frame.withColumn("_slots", F.array_compact(F.array(*found))).drop(*found)

@@ -1,6 +1,6 @@
 """Support-vector classifiers with the kernel ``exp(-gamma * squared distance)``, for labels 0 and 1.
 
-The kernel is approximated through a fixed number of landmark rows (Williams and Seeger, 2001). The squared hinge loss
+The kernel is approximated through ``landmarks`` of the rows (Williams and Seeger, 2001). The squared hinge loss
 of all training rows is then minimised by Newton's method (Keerthi and DeCoste, 2005). A Newton step needs only one
 small matrix summed over the rows, so any number of models share the same few passes: a whole cross-validated grid costs
 about as many Spark jobs as a single fit.
@@ -21,7 +21,9 @@ from tallyloom.learning.arrays import squared_distances, sum_over_batches, to_ma
 from tallyloom.learning.training import HEAVY_WORK, training_set
 
 LANDMARKS = 100
-MAX_PASSES = 30
+
+# Newton's method needs about ten passes. A model that has not converged after this many is an error, never a result.
+MAX_PASSES = 500
 RELATIVE_TOLERANCE = 1e-4
 
 
@@ -114,22 +116,23 @@ def _train(rows: DataFrame, models: Sequence[KernelSvm]) -> None:
         ends = np.cumsum([math.comb(model.kernel.width + 2, 2) for model in models])
         for model, violations in zip(models, np.split(_one_pass(rows, models, KernelSvm.violations), ends)):
             model.step(violations)
+    raise RuntimeError(f"{len(models)} support-vector models had not converged after {MAX_PASSES} passes")
 
 
 def _folded(examples: DataFrame, folds: int, seed: int) -> DataFrame:
     return examples.select("id", "label", "features", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(folds)).alias("fold"))
 
 
-def _landmarks(rows: DataFrame, seed: int) -> np.ndarray:
-    return to_matrix(rows.orderBy(F.xxhash64(F.lit(seed), "id")).limit(LANDMARKS).toArrow()["features"])
+def _landmarks(rows: DataFrame, count: int, seed: int) -> np.ndarray:
+    return to_matrix(rows.orderBy(F.xxhash64(F.lit(seed), "id")).limit(count).toArrow()["features"])
 
 
-def fit(examples: DataFrame, c: float, gamma: float, seed: int = 101) -> KernelSvm | None:
-    """A classifier with penalty ``c``, or None without examples."""
+def fit(examples: DataFrame, c: float, gamma: float, landmarks: int = LANDMARKS, seed: int = 101) -> KernelSvm | None:
+    """A classifier with penalty ``c``, or None without examples. More landmarks bring it closer to the exact one."""
     with training_set(_folded(examples, 1, seed), HEAVY_WORK) as (rows, count):
         if not count:
             return None
-        model = KernelSvm(KernelMap(_landmarks(rows, seed), gamma), c)
+        model = KernelSvm(KernelMap(_landmarks(rows, landmarks, seed), gamma), c)
         _train(rows, [model])
         return model
 
@@ -143,14 +146,19 @@ class GridSearch:
 
 
 def grid_search(
-    examples: DataFrame, cs: Sequence[float], gammas: Sequence[float], folds: int = 3, seed: int = 101
+    examples: DataFrame,
+    cs: Sequence[float],
+    gammas: Sequence[float],
+    landmarks: int = LANDMARKS,
+    folds: int = 3,
+    seed: int = 101,
 ) -> GridSearch | None:
     """Cross-validate every setting on the same folds. Ties go to the smallest ``c``, then the largest ``gamma``."""
     with training_set(_folded(examples, folds, seed), HEAVY_WORK) as (rows, count):
         if not count:
             return None
-        landmarks = _landmarks(rows, seed)
-        kernels = {gamma: KernelMap(landmarks, gamma) for gamma in gammas}
+        chosen = _landmarks(rows, landmarks, seed)
+        kernels = {gamma: KernelMap(chosen, gamma) for gamma in gammas}
         settings = [(c, gamma) for gamma, c in product(gammas, cs)]
         models = [KernelSvm(kernels[gamma], c, fold) for (c, gamma), fold in product(settings, range(folds))]
         _train(rows, models)

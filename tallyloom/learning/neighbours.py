@@ -1,42 +1,20 @@
-"""Nearest neighbours by Euclidean distance, and classification by their votes.
+"""Nearest neighbours by Euclidean distance, and classification by their votes."""
 
-Space is divided into the cells of k-means centres (Lu, Shen, Chen and Ooi, 2012). A query's own cell bounds the
-distance to its k-th neighbour, and the query then visits only the cells whose border lies within that bound. Points
-travel in blocks of bounded size, so neither side has to be broadcast and a crowded cell is shared by many tasks.
-"""
-
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import uniform_hash
-from tallyloom.learning.arrays import squared_distances, to_matrix
-from tallyloom.operators.joins import lookup
+from tallyloom.learning.cell_index import CELLS_PER_REGION, PAIR_SCHEMA, ROWS_PER_CELL, CellIndex
 from tallyloom.operators.ordering import top_k_per_group
-from tallyloom.workspace import literal_table, materialize, side_by_side, spread
-
-ROWS_PER_CELL = 1_500
-
-# Bounds the centres, which are the only thing broadcast.
-MAX_CELLS = 50_000
-
-_SAMPLED_PER_CELL = 50
-_MAX_SAMPLE = 100_000
-_MATRIX_CELLS = 250_000
-_BLOCKS_PER_PLAN = 16
-_SLACK = 1e-9
-_BLOCK_SCHEMA = "cell int, points binary"
-_PAIR_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
+from tallyloom.workspace import literal_table
 
 
 def nearest_neighbours(
-    train: DataFrame, queries: DataFrame, k: int, reach: float = 1.0, rows_per_cell: int = ROWS_PER_CELL
+    train: DataFrame,
+    queries: DataFrame,
+    k: int,
+    reach: float = 1.0,
+    rows_per_cell: int = ROWS_PER_CELL,
+    cells_per_region: int = CELLS_PER_REGION,
 ) -> DataFrame:
     """Each query example's ``k`` nearest training examples, with their labels, ``distance`` and ``neighbour_rank``.
 
@@ -45,19 +23,11 @@ def nearest_neighbours(
     """
     count = train.count()
     if not count:
-        return literal_table(train.sparkSession, [], f"{_PAIR_SCHEMA}, neighbour_rank int")
-    centres = train.sparkSession.sparkContext.broadcast(_centres(train, count, rows_per_cell))
+        return literal_table(train.sparkSession, [], f"{PAIR_SCHEMA}, neighbour_rank int")
+    index = CellIndex(train, count, rows_per_cell, cells_per_region)
     # Of any number of copies of one point, only the first k can ever be chosen. Two hashes identify a point.
     train = top_k_per_group(train, k, [F.xxhash64(F.lit(salt), "features") for salt in (0, 1)], ["id"])
-    train_blocks, query_blocks = side_by_side(
-        train.sparkSession, *(partial(materialize, _blocks(side, centres)) for side in (train, queries))
-    )
-    train_blocks = train_blocks.withColumnRenamed("points", "candidates")
-
-    largest = top_k_per_group(train_blocks, 1, ["cell"], [F.length("candidates").desc(), "candidates"]).drop("place")
-    at_home = spread(lookup(query_blocks, largest, "cell", "left"), "points")
-    visits = at_home.mapInArrow(partial(_plan_visits, centres, k, reach), _BLOCK_SCHEMA)
-    pairs = lookup(visits, train_blocks, "cell").mapInArrow(partial(_search, centres, k), _PAIR_SCHEMA)
+    pairs = index.candidates(train, queries, k, reach)
     return top_k_per_group(pairs, k, ["id"], ["distance", "neighbour_id"], "neighbour_rank")
 
 
@@ -93,126 +63,3 @@ def error_curve(neighbours: DataFrame, max_k: int) -> DataFrame:
     tested, wrong = F.count("*"), F.count_if(F.col("prediction") != F.col("label"))
     outcomes = running_votes(neighbours).withColumn("k", F.explode(every_k)).groupBy("k")
     return outcomes.agg(tested.alias("test_rows"), wrong.alias("wrong_rows"), (wrong / tested).alias("error_rate"))
-
-
-def _centres(train: DataFrame, count: int, rows_per_cell: int) -> np.ndarray:
-    """Cell centres from a few k-means steps on a sample of bounded size. They decide only how fast the search is."""
-    cells = min(MAX_CELLS, math.ceil(count / rows_per_cell))
-    share = min(_SAMPLED_PER_CELL * cells, _MAX_SAMPLE) / count
-    drawn = train.select("features", uniform_hash(0, "id").alias("luck")).filter(F.col("luck") < share)
-    sample = to_matrix(drawn.toArrow().sort_by("luck")["features"])
-    centres = sample[:cells]
-    for _ in range(3):
-        _, members, sizes = np.unique(_nearest_centres(sample, centres), return_inverse=True, return_counts=True)
-        centres = np.column_stack([np.bincount(members, column) / sizes for column in sample.T])
-    return centres
-
-
-def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = _slices(len(points), len(centres))
-    return np.concatenate([squared_distances(points[part], centres).argmin(axis=1) for part in parts])
-
-
-def _point_type(centres: Broadcast) -> np.dtype:
-    """The layout of a point in a block. ``bound`` is the squared distance within which a query looks."""
-    return np.dtype([("id", "<i8"), ("label", "<i8"), ("bound", "<f8"), ("x", "<f8", centres.value.shape[1:])])
-
-
-def _slices(count: int, partners: int) -> Iterator[slice]:
-    """Slices of ``count`` rows whose distances to ``partners`` points fit a processor cache."""
-    step = max(1, _MATRIX_CELLS // max(1, partners))
-    return (slice(start, start + step) for start in range(0, count, step))
-
-
-def _packed(points: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(cells, kind="stable")
-    names, starts = np.unique(cells[order], return_index=True)
-    blocks = [block.tobytes() for block in np.split(points[order], starts[1:])]
-    return pa.record_batch({"cell": names.astype(np.int32), "points": pa.array(blocks, pa.binary())})
-
-
-def _unpacked(batch: pa.RecordBatch, centres: Broadcast) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each joined row as its cell, its queries and its candidates."""
-    layout = _point_type(centres)
-    for cell, *blocks in zip(batch["cell"], batch["points"], batch["candidates"]):
-        yield cell.as_py(), *(np.frombuffer(block.as_buffer() or b"", layout) for block in blocks)
-
-
-def _blocks(examples: DataFrame, centres: Broadcast) -> DataFrame:
-    """The examples packed by cell. A block holds at most one Arrow batch, so a crowded cell has several."""
-
-    @F.arrow_udf("int")
-    def nearest_cell(features: pa.Array) -> pa.Array:
-        return pa.array(_nearest_centres(to_matrix(features), centres.value), pa.int32())
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = np.zeros(batch.num_rows, _point_type(centres))
-            points["id"], points["label"], points["x"] = batch["id"], batch["label"], to_matrix(batch["features"])
-            yield _packed(points, batch["cell"].to_numpy())
-
-    placed = examples.select("id", "label", "features", nearest_cell("features").alias("cell"))
-    return placed.hint("rebalance", "cell").sortWithinPartitions("cell").mapInArrow(pack, _BLOCK_SCHEMA)
-
-
-def _plan_visits(
-    centres: Broadcast, k: int, reach: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Repack the queries, with their bounds, by the cells that they must visit."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BLOCKS_PER_PLAN):
-            homes = _unpacked(batch.slice(start, _BLOCKS_PER_PLAN), centres)
-            visits = [
-                _visits(_bounded(queries[part], candidates, k), home, centres.value, reach)
-                for home, queries, candidates in homes
-                for part in _slices(len(queries), max(len(candidates), len(centres.value)))
-            ]
-            yield _packed(*map(np.concatenate, zip(*visits)))
-
-
-def _rounding_error(points: np.ndarray) -> np.ndarray:
-    """A generous limit on the error of ``squared_distances`` from each point to those around it."""
-    return _SLACK * (1 + np.einsum("ij,ij->i", points, points))
-
-
-def _bounded(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
-    """The queries, bound by their k-th nearest candidate; with fewer candidates they must look everywhere."""
-    queries = queries.copy()
-    queries["bound"] = np.inf
-    if len(candidates) >= k:
-        kth = np.partition(squared_distances(queries["x"], candidates["x"]), k - 1, axis=1)[:, k - 1]
-        queries["bound"] = np.abs(kth) * (1 + _SLACK) + _rounding_error(queries["x"])
-    return queries
-
-
-def _visits(queries: np.ndarray, home: int, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each query repeated for the cells within reach. A cell lies beyond the plane halfway to its centre from home."""
-    to_centres = squared_distances(queries["x"], centres)
-    lead = to_centres - (to_centres[:, home] + _rounding_error(queries["x"]))[:, None]
-    to_planes = lead / (2 * np.linalg.norm(centres - centres[home], axis=1) + _SLACK)
-    rows, cells = np.nonzero(to_planes <= reach * np.sqrt(queries["bound"])[:, None])
-    return queries[rows], cells
-
-
-def _search(centres: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each visiting query's best ``k`` candidates within its bound."""
-    for batch in batches:
-        found = [
-            _closest(queries[part], candidates, k)
-            for _, queries, candidates in _unpacked(batch, centres)
-            for part in _slices(len(queries), len(candidates))
-        ]
-        columns = [np.concatenate(column) for column in zip(*found)]
-        yield pa.record_batch(columns, ["id", "label", "neighbour_id", "neighbour_label", "distance"])
-
-
-def _closest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    near = squared_distances(queries["x"], candidates["x"]) <= queries["bound"][:, None]
-    rows, columns = np.divmod(np.flatnonzero(near), len(candidates))
-    # Computed again from the differences, so that equal points are at exactly equal distances.
-    distances = np.linalg.norm(queries["x"][rows] - candidates["x"][columns], axis=1)
-    order = np.lexsort((candidates["id"][columns], distances, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    rows, columns = rows[best], columns[best]
-    labels, neighbour_labels = queries["label"][rows].astype(np.int32), candidates["label"][columns].astype(np.int32)
-    return queries["id"][rows], labels, candidates["id"][columns], neighbour_labels, distances[best]

@@ -14,7 +14,7 @@ from tallyloom.learning.classifiers import Classifier
 from tallyloom.learning.features import CategoryEncoder, Scaler
 from tallyloom.operators.sampling import random_split, split_by_last_digit
 from tallyloom.plans import job
-from tallyloom.plans.members import USAGE_MEASURES, age_or_typical
+from tallyloom.plans.members import CATEGORIES, USAGE_MEASURES, age_or_typical
 from tallyloom.plans.scoring import publish_classification
 from tallyloom.sources.reports import Report
 from tallyloom.sources.tables import read_table
@@ -22,7 +22,6 @@ from tallyloom.workspace import literal_table
 
 SIGNALS = tuple(f"signal_{index}" for index in range(10))
 SEGMENTS = 10
-CATEGORIES = ("sex", "signup_channel")
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +41,6 @@ def _examples(members: DataFrame, features: Sequence[str], label: str | None, st
     return members.select(F.col("shopper_id").alias("id"), truth.alias("label"), F.array(*features).alias("features"))
 
 
-def _encoded(members: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Add ``features``: the numbers, with a typical age where one is missing, followed by the category indicators."""
-    members = members.filter(all_present(*CATEGORIES)).withColumn("age", age_or_typical("age", "tier"))
-    indicators = CategoryEncoder.fit(members, CATEGORIES).indicators()
-    return members.withColumn("features", F.concat(F.array(*numbers), indicators))
-
-
 def _churn_split(spark: SparkSession, data_dir: str, standardise: bool) -> tuple[DataFrame, DataFrame]:
     usable = _members(spark, data_dir).filter(F.col("churned").isin(0, 1) & all_finite(*USAGE_MEASURES))
     return split_by_last_digit(_examples(usable, USAGE_MEASURES, "churned", standardise), "id")
@@ -62,8 +54,10 @@ def _publish(report: Report, scored: DataFrame, label: str, *outputs) -> DataFra
 @job
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn complete member records into vectors: age, the usage measures, and indicators of sex and channel."""
-    usable = _members(spark, data_dir).filter(all_finite(*USAGE_MEASURES))
-    return _encoded(usable, ["age", *USAGE_MEASURES]).select("shopper_id", "clicked_ad", "features")
+    usable = _members(spark, data_dir).filter(all_finite(*USAGE_MEASURES) & all_present(*CATEGORIES))
+    usable = usable.withColumn("age", age_or_typical("age", "tier"))
+    encoded = CategoryEncoder.fit(usable, CATEGORIES).with_array(usable, ["age", *USAGE_MEASURES])
+    return encoded.select("shopper_id", "clicked_ad", "features")
 
 
 @job
@@ -98,22 +92,6 @@ def spend_regression(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return terms.unpivot([], terms.columns, "term", "estimate")
 
 
-@job
-def ad_click_logistic(
-    spark: SparkSession, data_dir: str, *, c: float = 1.0, output_dir: str | None = None
-) -> DataFrame:
-    """Estimate each held-out member's probability of clicking the ad with a logistic model."""
-    usable = _members(spark, data_dir).filter(F.isnotnull("tier"))
-    usable = usable.filter(F.col("clicked_ad").isin(0, 1) & all_finite("session_length", "site_time"))
-    examples = _encoded(usable, ["tier", "age", "session_length", "site_time"]).select(
-        F.col("shopper_id").alias("id"), F.col("clicked_ad").alias("label"), "features"
-    )
-    train, test = split_by_last_digit(examples, "id")
-    scored = Classifier.fit(classifiers.logistic(c), train).predict(test)
-    probability = F.get("probabilities", 1).alias("probability")
-    return _publish(Report(spark, output_dir), scored, "clicked_ad", probability, "prediction")
-
-
 @job
 def churn_decision_tree(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Predict which held-out members leave, with a single decision tree."""
@@ -145,11 +123,20 @@ def churn_neural_network(
 
 @job
 def churn_kernel_svm(
-    spark: SparkSession, data_dir: str, *, c: float = 1.0, gamma: float = 0.25, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    c: float = 1.0,
+    gamma: float = 0.25,
+    landmarks: int = kernel_svm.LANDMARKS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Predict which held-out members leave, with a support-vector classifier on a radial kernel."""
+    """Predict which held-out members leave, with a support-vector classifier on a radial kernel.
+
+    Every training member counts; the kernel is approximated through ``landmarks`` of them.
+    """
     train, test = _churn_split(spark, data_dir, standardise=True)
-    model = kernel_svm.fit(train, c, gamma)
+    model = kernel_svm.fit(train, c, gamma, landmarks)
     prediction = model.prediction() if model else F.lit(None).cast("int")
     return _publish(Report(spark, output_dir), test, "churned", prediction.alias("prediction"))
 
@@ -161,12 +148,13 @@ def svm_grid_search(
     *,
     cs: Sequence[float] = (0.1, 1.0, 10.0, 100.0, 1000.0),
     gammas: Sequence[float] = (1.0, 0.1, 0.01, 0.001, 0.0001),
+    landmarks: int = kernel_svm.LANDMARKS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Cross-validate settings of the churn support-vector classifier, then refit the best and test it."""
     schema = "c double, gamma double, cv_accuracy double, is_best boolean, test_accuracy double"
     train, test = _churn_split(spark, data_dir, standardise=True)
-    search = kernel_svm.grid_search(train, cs, gammas)
+    search = kernel_svm.grid_search(train, cs, gammas, landmarks)
     if search is None:
         return literal_table(spark, [], schema)
     scored = _publish(Report(spark, output_dir), test, "churned", search.best.prediction().alias("prediction"))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.learning import kernel_svm, neighbours
 from tallyloom.learning.arrays import sum_over_batches
-from tallyloom.learning.features import CategoryEncoder, Scaler
+from tallyloom.learning.features import Scaler
 from tallyloom.learning.linear import least_squares
-from tallyloom.plans import models
+from tallyloom.plans import clicks, models
 from tallyloom.plans.members import USAGE_MEASURES
 from tallyloom.workspace import literal_table
 from tests.support import assert_same_rows, table_rows, tuples, write_tables
@@ -88,15 +88,37 @@ def test_click_probabilities_are_those_of_the_exact_optimum(spark, filled_dir):
         return numbers + [member[name] == value for name, value in categories]
 
     design = np.array([features(member) for member in members], dtype=float)
-    ids, clicks = np.array([(member["shopper_id"], member["clicked_ad"]) for member in members]).T
-    x, y = design[ids % 10 >= 3], clicks[ids % 10 >= 3]
-    weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [1] * (x.shape[1] - 1))
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve((x.T * p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
-    p = 1 / (1 + np.exp(-design @ weights))
-    expected = [row for row in zip(ids, clicks, p, p > 0.5) if row[0] % 10 < 3]
-    assert_same_rows(models.ad_click_logistic(spark, filled_dir), expected, 1e-7)
+    ids, clicked = np.array([(member["shopper_id"], member["clicked_ad"]) for member in members]).T
+
+    def probabilities(x, y):
+        weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [1] * (x.shape[1] - 1))
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ weights))
+            weights -= np.linalg.solve((x.T * p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
+        return 1 / (1 + np.exp(-design @ weights))
+
+    p = probabilities(design[ids % 10 >= 3], clicked[ids % 10 >= 3])
+    expected = [row for row in zip(ids, clicked, p, p > 0.5) if row[0] % 10 < 3]
+    assert_same_rows(clicks.ad_click_logistic(spark, filled_dir), expected, 1e-7)
+    p = probabilities(design, clicked)
+    scored = clicks.saved_model_scoring(spark, filled_dir).filter("NOT is_new").dropna().drop("is_new")
+    assert_same_rows(scored, zip(ids, p, p > 0.5), 1e-7)
+
+
+def test_a_saved_model_scores_members_without_labels(spark, tmp_path):
+    member = {"tier": 1, "session_length": 1.0, "site_time": 1.0, "signup_channel": "app"}
+    labelled = [{**member, "shopper_id": n, "sex": "ab"[n % 2], "clicked_ad": n % 2} for n in range(20)]
+    data = write_tables(tmp_path / "train", shoppers=[*labelled, {"shopper_id": 99, "clicked_ad": 7}])
+    scores = tuples(clicks.saved_model_scoring(spark, data, model_dir=f"{tmp_path}/model"))
+    assert scores[-1] == (99, True, None, None) and [row[3] for row in scores[:2]] == [0, 1]
+
+    newcomers = [{**member, "shopper_id": n, "sex": sex, "age": 37.0} for n, sex in enumerate(["unseen", "b", None])]
+    table = spark.read.parquet(f"{write_tables(tmp_path / 'new', shoppers=newcomers)}/shoppers.parquet")
+    table.drop("clicked_ad").write.parquet(f"{tmp_path}/unlabelled")
+    found = clicks.score_members(spark, f"{tmp_path}/unlabelled", f"{tmp_path}/model")
+    assert_same_rows(found, [(0, *scores[0][2:]), (1, *scores[1][2:]), (2, None, None)])
+    one_class = clicks.saved_model_scoring(spark, write_tables(tmp_path / "one", shoppers=labelled[:1]))
+    assert tuples(one_class) == [(0, False, None, None)]
 
 
 def test_neighbour_votes_match_brute_force(spark, filled_dir):
@@ -110,13 +132,14 @@ def test_neighbour_votes_match_brute_force(spark, filled_dir):
     assert_same_rows(models.knn_error_curve(spark, filled_dir), curve)
 
 
-def test_search_is_exact_across_many_cells_with_ties_and_copies(spark, many_tasks):
+@pytest.mark.parametrize("cells_per_region", [5, 256])
+def test_search_is_exact_across_many_cells_with_ties_and_copies(spark, many_tasks, cells_per_region):
     points = np.random.default_rng(1).integers(0, 9, (900, 3)) / 7
     points[::3] = points[0]
     train, queries = points[:700], np.vstack([points[700:], [[50, 50, 50]]])
     sides = ([(n, 0, x) for n, x in enumerate(side.tolist())] for side in (train, queries))
     frames = (literal_table(spark, side, EXAMPLES) for side in sides)
-    found = neighbours.nearest_neighbours(*frames, k=9, rows_per_cell=20)
+    found = neighbours.nearest_neighbours(*frames, k=9, rows_per_cell=20, cells_per_region=cells_per_region)
     expected = [
         (query_id, rank, *match)
         for query_id, query in enumerate(queries)
@@ -132,6 +155,19 @@ def test_fewer_training_rows_than_neighbours_all_vote(spark, tmp_path):
     assert tuples(models.knn_error_curve(spark, data, max_k=3)) == [(k, 2, 1, 0.5) for k in (1, 2, 3)]
 
 
+def test_recall_over_dozens_of_cells_grows_with_the_reach(spark, medium_dir):
+    _, points, held_out = with_signals(medium_dir)
+    train, queries = points[~held_out], points[held_out]
+    truth = {(number, neighbour) for number, query in enumerate(queries) for neighbour in nearest(train, query, 23)[0]}
+    frames = [literal_table(spark, [(n, 0, x) for n, x in enumerate(side.tolist())], EXAMPLES) for side in (train, queries)]
+
+    def recall(reach):
+        found = neighbours.nearest_neighbours(*frames, 23, reach, rows_per_cell=len(train) // 36, cells_per_region=9)
+        return len(truth & set(tuples(found.select("id", "neighbour_id")))) / len(truth)
+
+    assert recall(0) < 0.8 < recall(0.35) < 1
+
+
 def test_a_short_reach_still_finds_most_neighbours(spark, medium_dir):
     members, points, held_out = with_signals(medium_dir)
     ids = np.array([row["shopper_id"] for row in members])
@@ -168,7 +204,7 @@ def test_classifiers_are_accurate_on_held_out_members(spark, medium_dir, tmp_pat
 @pytest.mark.parametrize(
     "job",
     [
-        models.ad_click_logistic,
+        clicks.ad_click_logistic,
         models.churn_decision_tree,
         models.churn_random_forest,
         models.churn_kernel_svm,
@@ -259,9 +295,19 @@ def test_a_published_scaler_scales_other_rows_alike(spark, tmp_path):
     assert tuples(scaler.transform(literal_table(spark, [(9, 5, 0.1, 1, 1)], scaled.schema))) == [(9, 3, 0, None, None)]
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="more than 5"):
-        CategoryEncoder.fit(spark.range(9).select(F.col("id").cast("string")), ["id"], max_categories=5)
+def test_any_number_of_categories_is_encoded(spark, tmp_path):
+    member = dict.fromkeys(USAGE_MEASURES, 2.0) | {"tier": 1, "sex": "x"}
+    rows = [{**member, "shopper_id": n, "signup_channel": f"{n:05d}", "clicked_ad": n % 2} for n in range(10_001)]
+    data = write_tables(tmp_path, shoppers=rows)
+    features = models.feature_matrix(spark, data).filter("shopper_id = 10000").first().features
+    assert features == [37.0, 2.0, 2.0, 2.0, 2.0, *[0.0] * 9_999, 1.0]
+    assert clicks.ad_click_logistic(spark, data).dropna().count() == 3_001
+
+
+def test_an_unconverged_kernel_classifier_is_never_returned(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(kernel_svm, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        models.churn_kernel_svm(spark, small_dir, landmarks=20)
 
 
 def test_partial_sums_are_combined_over_many_partitions(spark):
