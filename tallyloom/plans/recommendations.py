@@ -13,7 +13,7 @@ from tallyloom.operators.ordering import top_k, top_k_per_group
 from tallyloom.operators.sampling import split_where
 from tallyloom.plans import job
 from tallyloom.plans.scoring import publish_estimates
-from tallyloom.recommend import collaborative, factors, similarity, svd
+from tallyloom.recommend import collaborative, factors, similarity, svd, top_items
 from tallyloom.sources.reports import Report
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize, pin
@@ -137,6 +137,16 @@ def svd_recommend(spark: SparkSession, data_dir: str, *, rank: int = 20, output_
     return publish_estimates(Report(spark, output_dir), predictions, "rating", "prediction")
 
 
+@job
+def recommend_unseen_items(
+    spark: SparkSession, data_dir: str, *, list_length: int = 10, rank: int = 20, output_dir: str | None = None
+) -> DataFrame:
+    """Store every user's best items among those they have not rated, by the low-rank approximation of all ratings."""
+    ratings = _latest_ratings(spark, data_dir).drop("review_id")
+    best = top_items.best_unrated_items(*svd.user_and_item_vectors(ratings, rank), ratings, list_length)
+    return Report(spark, output_dir).publish("recommendations", best.select("user_id", "item_rank", "item_id", "score"))
+
+
 @job
 def factor_model_recommend(
     spark: SparkSession, data_dir: str, *, rank: int = 20, output_dir: str | None = None

@@ -1,22 +1,82 @@
-"""A factor model of the observed ratings, by MLlib's alternating least squares."""
+"""A factor model of the observed ratings, by alternating least squares (Zhou, Wilkinson, Schreiber and Pan, 2008).
 
-from collections.abc import Callable
-from functools import partial
+Each user and item has one vector, the solution of its normal equations. These are sums over its ratings, so those of
+one with very many are added up in parts by several tasks and then solved once.
+"""
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import clip, dot, each_below, or_zero
-from tallyloom.learning.training import LIGHT_WORK, task_count
+from tallyloom.functions.numeric import clip, dot, or_zero, uniform_hash
+from tallyloom.learning.arrays import to_lists, to_matrix
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordering import with_position
 from tallyloom.recommend.matrix import CELL
-from tallyloom.workspace import shared_folder, side_by_side
+from tallyloom.workspace import Scratch, materialize, pin
+
+# One task adds up about this many ratings of a user or item at most. It changes no result.
+RATINGS_PER_PART = 100_000
+
+_RATINGS_AT_ONCE = 2_000
+_Sums = tuple[np.ndarray, np.ndarray]
+
+
+def _added_by_id(parts: Iterable[_Sums]) -> Iterator[_Sums]:
+    """Add up neighbouring rows with equal ids, also from one part to the next."""
+    held = None
+    for ids, rows in parts:
+        starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        ids, rows = ids[starts], np.add.reduceat(rows, starts)
+        if held and held[0][-1] == ids[0]:
+            rows[0] += held[1][-1]
+            held = held[0][:-1], held[1][:-1]
+        if held and len(held[0]):
+            yield held
+        held = ids, rows
+    if held:
+        yield held
+
+
+class _Side:
+    """Solves the vectors of one side, users or items, from those of the other."""
+
+    def __init__(self, ratings: DataFrame, own: str, other: str, penalty: float, part_size: int):
+        sizes = ratings.groupBy(own).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+        busy = pin(sizes.filter("parts > 1"))
+        self.own, self.other, self.penalty, self.has_parts = own, other, penalty, not busy.isEmpty()
+        self.ratings = lookup(ratings, busy, own, "left").withColumn("part", F.pmod(F.hash(other), "parts"))
+
+    def solved_from(self, vectors: DataFrame) -> DataFrame:
+        own, penalty, schema = self.own, self.penalty, f"{self.own} bigint, vector array<double>"
+
+        def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sums]:
+            """Each rating's share of its id's equations: the penalised matrix with the right-hand side beside it."""
+            for batch in batches:
+                for rows in (batch[at : at + _RATINGS_AT_ONCE] for at in range(0, len(batch), _RATINGS_AT_ONCE)):
+                    known = to_matrix(rows["vector"])
+                    products = known[:, :, None] * np.column_stack([known, rows["rating"]])[:, None, :]
+                    yield rows[own].to_numpy(), (products + penalty * np.eye(*products.shape[1:])).reshape(len(rows), -1)
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, sums in _added_by_id(terms(batches)):
+                yield pa.record_batch({own: ids, "vector": to_lists(sums)})
 
-# ALS solves for a user or item in one task. One with more ratings than this is trained as several shards instead, each
-# with plenty of ratings to learn nearly the same factors.
-MAX_SHARD_RATINGS = 100_000
+        def received(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sums]:
+            return ((batch[own].to_numpy(), to_matrix(batch["vector"])) for batch in batches)
+
+        def solutions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, sums in _added_by_id(read(batches)):
+                equations = sums.reshape(len(ids), int(np.sqrt(sums.shape[1])), -1)
+                solved = np.linalg.solve(equations[:, :, :-1], equations[:, :, -1:])
+                yield pa.record_batch({own: ids, "vector": to_lists(solved[:, :, 0])})
+
+        rows, read = lookup(self.ratings, vectors, self.other).repartition(own, "part"), terms
+        if self.has_parts:
+            rows, read = rows.sortWithinPartitions(own).mapInArrow(partial_sums, schema).repartition(own), received
+        return rows.sortWithinPartitions(own).mapInArrow(solutions, schema)
 
 
 def predict_from_factors(
@@ -27,47 +87,27 @@ def predict_from_factors(
     iterations: int = 8,
     scale: tuple[float, float] = (1.0, 5.0),
     seed: int = 101,
-    shard_size: int = MAX_SHARD_RATINGS,
+    part_size: int = RATINGS_PER_PART,
 ) -> DataFrame:
     """Add a ``prediction`` within ``scale`` to each wanted cell.
 
     The factors explain deviations from the mean rating, so a user or item without training ratings gets that mean.
+    Each half of an iteration is written down, and removed once the next but one is.
     """
-    spark = train.sparkSession
-    count, mean = train.agg(F.count("*"), F.avg("rating")).first()
-    if not count:
+    mean = train.agg(F.avg("rating")).first()[0]
+    if mean is None:
         return wanted.withColumn("prediction", F.lit(None).cast("double"))
-    number_users, number_items = side_by_side(spark, *(partial(_numbering, train, side, shard_size) for side in CELL))
-
-    # ALS cuts its own lineage with checkpoints once the session has a folder for them.
-    shared_folder(spark)
-    learner = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed)
-    learner.setUserCol("user_id_no").setItemCol("item_id_no").setNumBlocks(task_count(spark, count, LIGHT_WORK))
-    model = learner.fit(number_items(number_users(train)).withColumn("rating", F.col("rating") - mean))
-
-    scored = number_items(number_users(wanted))
-    scored = lookup(scored, model.itemFactors.toDF("item_id_no", "item_factors"), "item_id_no", "left")
-    scored = lookup(scored, model.userFactors.toDF("user_id_no", "user_factors"), "user_id_no", "left")
-    prediction = clip(mean + or_zero(dot("user_factors", "item_factors")), *scale)
-    return scored.select(*wanted.columns, prediction.alias("prediction"))
-
-
-def _numbering(train: DataFrame, side: str, shard_size: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``<side>_no``, the 32-bit number by which ALS knows a cell's user or item.
-
-    That is the id itself, unless some id does not fit or has to be split into shards.
-    """
-    name, own_id = f"{side}_no", F.col(side).try_cast("int")
-    sizes = train.groupBy(side).agg(F.ceil(F.count("*") / shard_size).cast("int").alias("shards"))
-    if sizes.filter(own_id.isNull() | (F.col("shards") > 1)).isEmpty():
-        return lambda cells: cells.withColumn(name, own_id)
-
-    shards = sizes.withColumn("shard", each_below(F.col("shards")))
-    shards = with_position(shards, [side, "shard"], name).withColumn(name, F.col(name).cast("int"))
-
-    def number(cells: DataFrame) -> DataFrame:
-        sized = lookup(cells, shards.filter(F.col("shard") == 0).select(side, "shards"), side, "left")
-        sharded = sized.withColumn("shard", F.pmod(F.hash(*CELL), "shards"))
-        return lookup(sharded, shards.drop("shards"), [side, "shard"], "left").select(*cells.columns, name)
-
-    return number
+    deviations = train.select(*CELL, (F.col("rating") - mean).alias("rating"))
+    sides = [_Side(deviations, own, other, penalty, part_size) for own, other in (CELL, CELL[::-1])]
+    noise = F.array(*((uniform_hash(seed + n, "item_id") - 0.5) * (12 / rank) ** 0.5 for n in range(rank)))
+    with Scratch() as scratch:
+        tables = [scratch.table(train.select("item_id").distinct().withColumn("vector", noise))]
+        for side in sides * iterations:
+            tables.append(scratch.table(side.solved_from(tables[-1])))
+            if len(tables) > 2:
+                scratch.release(tables.pop(0))
+        users, items = tables
+        scored = lookup(wanted, items.toDF("item_id", "item_factors"), "item_id", "left")
+        scored = lookup(scored, users.toDF("user_id", "user_factors"), "user_id", "left")
+        prediction = clip(mean + or_zero(dot("user_factors", "item_factors")), *scale)
+        return materialize(scored.select(*wanted.columns, prediction.alias("prediction")))

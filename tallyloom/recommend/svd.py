@@ -2,11 +2,13 @@
 
 The leading right singular vectors are found by Chebyshev-accelerated subspace iteration on ``R.T @ R`` (Rutishauser,
 1970). The subspace's basis has a row per item. While it is small enough to broadcast, a step is one pass over the
-ratings without a shuffle. For a larger catalogue the basis is a table, a step is two joins and two sums, and only
-square matrices as wide as the subspace leave the executors.
+ratings without a shuffle. For a larger catalogue the ratings are cut into blocks once, a step moves only blocks of
+vectors, and only square matrices as wide as the subspace leave the executors.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import dot, or_zero, uniform_hash
+from tallyloom.functions.numeric import dot, or_zero
 from tallyloom.learning.arrays import sum_over_batches, to_lists, to_matrix
 from tallyloom.operators.joins import lookup
-from tallyloom.workspace import cached, literal_table, materialize
+from tallyloom.recommend import blocks
+from tallyloom.recommend.matrix import CELL
+from tallyloom.workspace import Scratch, cached, literal_table, materialize, side_by_side
 
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_STEPS = 300
@@ -27,10 +31,16 @@ _CHEBYSHEV_ROOTS = tuple((1 + math.cos(math.pi * odd / 8)) / 2 for odd in (5, 3,
 _VECTOR_SCHEMA = "item_id bigint, vector array<double>"
 
 
+def user_and_item_vectors(ratings: DataFrame, rank: int, **options) -> tuple[DataFrame, DataFrame]:
+    """A ``vector`` per user and per item, whose products make up the nearest matrix of at most that rank."""
+    items = right_singular_vectors(ratings, rank, **options)
+    sums = ", ".join(f"sum(rating * vector[{column}])" for column in range(rank))
+    return lookup(ratings, items, "item_id").groupBy("user_id").agg(F.expr(f"array({sums})").alias("vector")), items
+
+
 def predict_from_svd(train: DataFrame, wanted: DataFrame, rank: int = 20, **options) -> DataFrame:
     """Add to each wanted cell its ``prediction``: its value in the nearest matrix of at most that rank."""
-    items = right_singular_vectors(train, rank, **options)
-    users = _multiply(train, items, "item_id", "user_id", rank)
+    users, items = user_and_item_vectors(train, rank, **options)
     scored = lookup(wanted, items, "item_id", "left").withColumnRenamed("vector", "item_vector")
     scored = lookup(scored, users, "user_id", "left").withColumnRenamed("vector", "user_vector")
     return scored.select(*wanted.columns, or_zero(dot("user_vector", "item_vector")).alias("prediction"))
@@ -49,7 +59,8 @@ def right_singular_vectors(
     if len(items) == 0:
         return literal_table(ratings.sparkSession, [], _VECTOR_SCHEMA)
     if len(items) > max_items:
-        return _iterate(_TableBasis(ratings, width), rank, width, tolerance)
+        with Scratch() as scratch:
+            return _iterate(_TableBasis(ratings, width, scratch), rank, width, tolerance)
     # A user's row is no longer than the catalogue, whose size was just checked.
     user_rows = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("cells"))
     with cached(user_rows.select("cells.item_id", "cells.rating")) as rows:
@@ -88,34 +99,37 @@ class _BroadcastBasis:
 
 
 class _TableBasis:
-    """A basis held as a table of ``item_id`` and ``vector``, written down at every step."""
+    """A basis held as stored blocks of vectors times a small ``mixture``. Each step's table replaces the last."""
+
+    def __init__(self, ratings: DataFrame, width: int, scratch: Scratch):
+        def noise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, cells in (row for batch in batches for row in zip(batch["block"], batch["cells"])):
+                ids = np.unique(cells.values.field("source"))
+                yield blocks.packed(block.as_py(), ids, np.random.default_rng(block.as_py()).normal(size=(len(ids), width)))
 
-    def __init__(self, ratings: DataFrame, width: int):
-        self._ratings = ratings
-        self._width = width
-        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: uniform_hash(0, "item_id", n) - 0.5)
-        self._basis = self._with_image = materialize(ratings.select("item_id").distinct().withColumn("vector", noise))
+        counts = blocks.block_counts(ratings, CELL)
+        packing = (partial(scratch.table, blocks.strips(ratings, *sides, counts)) for sides in (CELL, CELL[::-1]))
+        self._by_user, self._by_item = side_by_side(ratings.sparkSession, *packing)
+        self._scratch, self._width, self._mixture = scratch, width, np.eye(width)
+        self._stored = scratch.table(blocks.added(self._by_item.mapInArrow(noise, blocks.VECTOR_BLOCKS)))
 
     def gram_with_image(self) -> np.ndarray:
         def gram(batch: pa.RecordBatch) -> np.ndarray:
-            vectors = to_matrix(batch["vector"])
-            return (vectors.T @ vectors).ravel()
+            return sum(vectors.T @ vectors for _, _, vectors in blocks.unpacked(batch)).ravel()
 
-        scores = _multiply(self._ratings, self._basis, "item_id", "user_id", self._width)
-        image = _multiply(self._ratings, scores, "user_id", "item_id", self._width).toDF("item_id", "image")
-        both = self._basis.join(image, "item_id").select("item_id", F.concat("vector", "image").alias("vector"))
-        self._with_image = materialize(both)
-        return sum_over_batches(self._with_image, gram).reshape(2 * self._width, -1)
+        width, previous = self._width, self._stored
+        scores = blocks.added(blocks.partial_products(self._by_item, previous, self._mixture))
+        image = blocks.partial_products(self._by_user, scores, leading_zeros=width)
+        basis = blocks.times(previous, np.pad(self._mixture, [(0, 0), (0, width)]))
+        self._stored = self._scratch.table(blocks.added(basis.union(image)))
+        self._scratch.release(previous)
+        return sum_over_batches(self._stored, gram).reshape(2 * width, -1)
 
     def recombine(self, mixture: np.ndarray) -> None:
-        @F.arrow_udf("array<double>")
-        def mixed(rows: pa.Array) -> pa.Array:
-            return to_lists(to_matrix(rows) @ mixture)
-
-        self._basis = self._with_image.withColumn("vector", mixed("vector"))
+        self._mixture = mixture
 
     def table(self) -> DataFrame:
-        return materialize(self._basis)
+        return materialize(blocks.as_rows(blocks.times(self._stored, self._mixture), "item_id"))
 
 
 def _iterate(basis: _BroadcastBasis | _TableBasis, rank: int, width: int, tolerance: float) -> DataFrame:
@@ -132,12 +146,6 @@ def _iterate(basis: _BroadcastBasis | _TableBasis, rank: int, width: int, tolera
     raise RuntimeError(f"The singular vectors did not converge in {MAX_STEPS} steps")
 
 
-def _multiply(ratings: DataFrame, vectors: DataFrame, source: str, target: str, width: int) -> DataFrame:
-    """For each ``target``, the sum of the vectors of its ``source``s, weighted by rating."""
-    sums = ", ".join(f"sum(rating * vector[{column}])" for column in range(width))
-    return lookup(ratings, vectors, source).groupBy(target).agg(F.expr(f"array({sums})").alias("vector"))
-
-
 def _ritz_pairs(gram: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the Gram matrix of a basis beside its image: the best eigenpairs within the basis, largest first.
 

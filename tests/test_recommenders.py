@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyloom.plans import recommendations
-from tallyloom.recommend import collaborative, factors, similarity, svd
+from tallyloom.recommend import blocks, collaborative, factors, similarity, svd, top_items
 from tallyloom.workspace import literal_table
 from tests.support import assert_same_rows, table_rows, tuples
 
@@ -98,7 +98,9 @@ def test_identical_users_have_no_distance_to_weigh_by(spark):
     assert_same_rows(collaborative.predict_from_users(*twins.frames(spark)), [(1, 2, 5.0, None, 0.0)])
 
 
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_decomposition(spark, lopsided):
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_decomposition(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_IDS", 25)
+    monkeypatch.setattr(blocks, "STRIP_RATINGS", 60)
     predictions = svd.predict_from_svd(*lopsided.frames(spark), rank=4, max_broadcast_bytes=1_000)
     assert_same_rows(predictions, lopsided.low_rank(4), 2e-3)
 
@@ -140,8 +142,9 @@ def test_factors_beat_the_mean_and_report_their_error(spark, medium_dir, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/errors").first().rmse == pytest.approx(rmse(rows))
 
 
-def test_factors_take_wide_ids_and_hot_keys_and_give_strangers_the_mean(spark, lopsided):
-    rows = tuples(factors.predict_from_factors(*lopsided.frames(spark), shard_size=25))
+def test_a_hot_key_summed_in_parts_has_the_same_factors_and_strangers_get_the_mean(spark, lopsided, many_tasks):
+    rows = tuples(factors.predict_from_factors(*lopsided.frames(spark), iterations=2, part_size=25))
+    assert_same_rows(factors.predict_from_factors(*lopsided.frames(spark), iterations=2), rows)
     predictions = {row[:2]: row[3] for row in rows}
     mean = pytest.approx(np.mean([rating for *_, rating in lopsided.train]))
     assert predictions[-1, 2**40] == mean and predictions[0, -1] == mean
@@ -149,7 +152,36 @@ def test_factors_take_wide_ids_and_hot_keys_and_give_strangers_the_mean(spark, l
 
 
 @pytest.mark.parametrize(
-    "job", ["similar_users", "predict_user_cf", "predict_item_cf", "svd_recommend", "factor_model_recommend"]
+    "job",
+    "similar_users predict_user_cf predict_item_cf svd_recommend factor_model_recommend recommend_unseen_items".split(),
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert getattr(recommendations, job)(spark, empty_dir).count() == 0
+
+
+def test_the_best_unrated_items_are_exact_across_pages(spark):
+    chance = np.random.default_rng(4)
+    users, items = chance.integers(-3, 4, (30, 3)) * 1.0, chance.integers(-3, 4, (50, 3)) * chance.integers(0, 5, (50, 1))
+    rated = chance.random((30, 50)) < 0.2
+    users[0], rated[1], rated[2, 2:] = 0, True, True
+    expected = []
+    for user, scores in enumerate(users @ items.T):
+        best = sorted(np.flatnonzero(~rated[user]), key=lambda item: -scores[item])[:4]
+        expected += [(user, item, scores[item], rank) for rank, item in enumerate(best, 1)]
+    tables = (
+        literal_table(spark, enumerate(users.tolist()), "user_id bigint, vector array<double>"),
+        literal_table(spark, enumerate(items.tolist()), "item_id bigint, vector array<double>"),
+        literal_table(spark, np.argwhere(rated).tolist(), "user_id bigint, item_id bigint"),
+    )
+    assert_same_rows(top_items.best_unrated_items(*tables, 4, page_items=9), expected)
+
+
+def test_recommendations_are_the_best_unseen_cells_of_the_low_rank_matrix(spark, medium_dir):
+    split = Dense.of_reviews(medium_dir)
+    dense = Dense(split.train + split.wanted)
+    u, s, vt = np.linalg.svd(dense.matrix, full_matrices=False)
+    exact = np.where(dense.matrix > 0, -np.inf, u[:, :20] * s[:20] @ vt[:20])
+    found = np.array(tuples(recommendations.recommend_unseen_items(spark, medium_dir))).reshape(len(dense.users), 10, 4)
+    at_found = np.take_along_axis(exact, np.searchsorted(dense.items, found[:, :, 2]), axis=1)
+    assert found[:, :, 3] == pytest.approx(at_found, abs=2e-3)
+    assert at_found == pytest.approx(-np.sort(-exact)[:, :10], abs=4e-3)
