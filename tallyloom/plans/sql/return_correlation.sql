@@ -7,15 +7,14 @@ WITH quotes AS (
     FROM quotes
     QUALIFY change IS NOT NULL
 ), aligned AS (
-    SELECT basket, a.ticker AS ticker_a, b.ticker AS ticker_b, a.change AS x, b.change AS y
-    FROM changes a JOIN changes b USING (basket, trade_date)
-    WHERE a.ticker < b.ticker
+    SELECT basket, ticker, change AS x, avg(change) OVER (PARTITION BY basket, trade_date) AS y
+    FROM changes
+    WHERE basket IS NOT NULL
 )
 SELECT
     basket,
-    ticker_a,
-    ticker_b,
-    count(*) AS shared_days,
+    ticker,
+    count(*) AS return_count,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM aligned
-GROUP BY 1, 2, 3
+GROUP BY 1, 2

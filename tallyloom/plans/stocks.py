@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Day, DayRange
-from tallyloom.functions.numeric import is_finite
+from tallyloom.functions.numeric import is_finite, pearson
 from tallyloom.operators import distributions, peers, timeseries
+from tallyloom.operators.joins import lookup
 from tallyloom.plans import job
 from tallyloom.sources.tables import read_table
+from tallyloom.workspace import materialize
 
 FISCAL_YEAR = DayRange.of("2018-04-01", "2019-03-31")
 
@@ -86,9 +88,12 @@ def close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the daily returns of every two tickers of a basket, which a shared trend cannot inflate."""
+    """Correlate each ticker's daily returns with its basket's mean return, which a shared trend cannot inflate."""
     returns = timeseries.with_returns(_quotes(spark, data_dir).select("basket", *_SERIES).distinct(), *_SERIES)
-    return peers.peer_correlations(returns, "basket", "ticker", "trade_date", "daily_return")
+    returns = materialize(returns.drop("close_price").dropna())
+    means = returns.groupBy("basket", "trade_date").agg(F.avg("daily_return").alias("basket_return"))
+    tickers = lookup(returns, means, ["basket", "trade_date"]).groupBy("basket", "ticker")
+    return tickers.agg(F.count("*").alias("return_count"), pearson("daily_return", "basket_return").alias("correlation"))
 
 
 @job
