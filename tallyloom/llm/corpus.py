@@ -20,6 +20,10 @@ SCHEMAS = {
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# Spark's default of 64 MB is held several times over, outside the heap, by the executor and by each of its workers.
+TEXT_BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A sample is put together from slices of the hash range; each is this many times narrower than the one above it.
 _SLICE_RATIO = 1.05
 
@@ -29,6 +33,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(frame: DataFrame) -> None:
+    """Make the frame's session send texts to tasks a few megabytes at a time, unless its owner has chosen a size."""
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 

@@ -15,14 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import training_sample
+from tallyloom.llm.corpus import training_sample, use_small_batches
 from tallyloom.llm.words import reduce_between, text_bytes, text_stretches
 
 UNDETERMINED = "und"
 
 # A context and its next byte are packed into one signed 64-bit number, the next byte lowest.
 MAX_ORDER = 6
-_STRETCH_BYTES = 2 << 20
+_STRETCH_BYTES = 1_500_000
 
 
 def _last_bytes(count: int) -> int:
@@ -114,6 +114,7 @@ class LanguageIdentifier:
                         grams, counts = np.unique(_grams(texts[stretch], order)[0], return_counts=True)
                         yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
+        use_small_batches(docs)
         labelled = docs.select("lang", "text").filter(F.col("lang").isNotNull() & (F.col("text") != ""))
         sample = training_sample(labelled, training_bytes, F.col("lang"))
         partial = sample.mapInArrow(count_grams, "lang string, gram bigint, n bigint")

@@ -15,7 +15,7 @@ from tallyloom.llm.words import ranges, split_words, text_stretches
 # A signature keeps 16 bits of each minimum (Li and König, 2010); two different minima agree once in 65,536 times.
 MINIMUM = np.dtype(np.uint16)
 
-_STRETCH_BYTES = 4 << 20
+_STRETCH_BYTES = 1_500_000
 _SHINGLES_AT_ONCE = 512
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

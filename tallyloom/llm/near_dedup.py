@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import each_below
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.corpus import kept_once, precedence, text_key
+from tallyloom.llm.corpus import kept_once, precedence, text_key, use_small_batches
 from tallyloom.llm.minhash import MINIMUM, MinHash, shingle_sets
 from tallyloom.llm.words import text_bytes
 from tallyloom.operators.joins import lookup
@@ -37,6 +37,7 @@ def _sketches(docs: DataFrame, scheme: MinHash) -> DataFrame:
             found = {"n_shingles": sizes, "set_digest": digests, "signature": signatures}
             yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"], **found})
 
+    use_small_batches(docs)
     return docs.mapInArrow(sketch, _SKETCHES)
 
 

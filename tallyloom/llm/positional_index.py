@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import PLAIN_WORD, text_key
+from tallyloom.llm.corpus import PLAIN_WORD, text_key, use_small_batches
 from tallyloom.llm.words import Words, ranges, split_words, stretches, text_stretches
 from tallyloom.operators.joins import stack
 from tallyloom.workspace import literal_table, materialize
@@ -56,6 +56,7 @@ def postings(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
         for segment, rows in enumerate(segments, TaskContext.get().partitionId() << 32):
             yield _segment_postings(segment, rows)
 
+    use_small_batches(docs)
     return docs.select(F.col("doc_id").cast("bigint"), text_key(), "text").mapInArrow(invert, POSTINGS)
 
 
