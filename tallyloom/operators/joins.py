@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.workspace import is_pinned
@@ -92,10 +92,10 @@ def align_on_key(frames: Sequence[DataFrame], *keys: str) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
-def with_chunks(frame: DataFrame, group: Sequence[str], member: str, size: int) -> DataFrame:
-    """Split each group, by a hash of its distinct ``member`` values, into chunks of about ``size`` rows.
+def with_chunks(frame: DataFrame, group: Sequence[str], member: str, size: int, weight: Column | int = 1) -> DataFrame:
+    """Split each group, by a hash of its distinct ``member`` values, into chunks whose rows weigh about ``size``.
 
     Adds ``chunk_no``, from 0, and ``chunk_count``. A chunk is small enough to collect however large its group is.
     """
-    counts = frame.groupBy(*group).agg(F.ceil(F.count("*") / size).cast("int").alias("chunk_count"))
+    counts = frame.groupBy(*group).agg(F.ceil(F.sum(F.lit(weight)) / size).cast("int").alias("chunk_count"))
     return lookup(frame, counts, group).withColumn("chunk_no", F.pmod(F.hash(member), "chunk_count"))

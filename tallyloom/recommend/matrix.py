@@ -1,17 +1,26 @@
 """Products of sparse user-by-item matrices, whose cells are rows of ``user_id``, ``item_id`` and ``weight``."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import each_below
-from tallyloom.operators.joins import lookup, stack
+from tallyloom.operators.joins import lookup, stack, with_chunks
+from tallyloom.recommend import blocks
 from tallyloom.workspace import pin, spread
 
 # A user with more items than this is cut into tiles, so that one task pairs up at most about its square.
 TILE_SIZE = 1_000
 
+# Items are hashed onto strips so that two strips, and any chunk of their users, have about this many pairs of cells.
+PAIRS_PER_BLOCK = 250_000
+
 CELL = ("user_id", "item_id")
 
 
@@ -91,18 +100,58 @@ def sampled_triple_product(
     return stack(terms).groupBy(*CELL).agg(F.sum("term").alias("product"))
 
 
+def _cell_pairs(users: pa.StructArray, of_second: bool) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pair up each user's packed cells on two strips: those of the second matrix, or else the wanted with the first's.
+
+    Returns the left cells, and for each pair its left cell's number, a hash of its two items and its weights' product.
+    """
+
+    def chosen(packs: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+        keep = pc.equal(packs.flatten().field("of_second"), of_second)
+        return packs.flatten().filter(keep), pc.list_parent_indices(packs).filter(keep).to_numpy()
+
+    (left, owners), (right, right_owners) = map(chosen, users.flatten())
+    starts, sizes = np.searchsorted(right_owners, owners), np.bincount(right_owners, minlength=len(users))[owners]
+    a = np.repeat(np.arange(len(left)), sizes)
+    b = np.arange(len(a)) + (starts - np.cumsum(sizes) + sizes)[a]
+    keys = pd.util.hash_array(left.field("item_id").to_numpy()).view(np.int64)[a] + right.field("item_id").to_numpy()[b]
+    return left, a, keys, left.field("weight").to_numpy()[a] * right.field("weight").to_numpy()[b]
+
+
+def _partial_item_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, users in (row for batch in batches for row in zip(batch["block"], batch["users"])):
+        _, _, keys, products = _cell_pairs(users.values, of_second=True)
+        pairs, which = np.unique(keys, return_inverse=True)
+        if len(pairs):
+            yield blocks.packed(block.as_py(), pairs, np.bincount(which, products))
+
+
+def _wanted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for users, (_, pairs, products) in zip(batch["users"], blocks.unpacked(batch)):
+            cells, cell_no, keys, weights = _cell_pairs(users.values, of_second=False)
+            found = np.append(products, 0)[pd.Index(pairs).get_indexer(keys)]
+            terms = np.bincount(cell_no, weights * found, len(cells)).astype(np.float64)
+            yield pa.record_batch([*map(cells.field, CELL), terms], [*CELL, "term"])
+
+
 def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles) -> DataFrame:
-    targets = wanted.select("user_id", F.col("item_id").alias("item_a"))
-    rated = first.select("user_id", F.col("item_id").alias("item_b"), "weight")
-    needed = tiles.pair_up(targets, rated).select(
-        "user_id",
-        F.col("item_a").alias("item_id"),
-        F.least("item_a", "item_b").alias("item_a"),
-        F.greatest("item_a", "item_b").alias("item_b"),
-        "weight",
-    )
-    terms = lookup(needed, item_products(second, tiles), ["item_a", "item_b"])
-    return terms.select(*CELL, (F.col("weight") * F.col("product")).alias("term"))
+    """Users' cells travel packed by strip and are paired up inside tasks; only sums per block of two strips leave."""
+    degrees = stack([wanted.select(*CELL), second.select(*CELL)]).groupBy("user_id").count()
+    strips = 1 + math.isqrt((degrees.agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0) // PAIRS_PER_BLOCK)
+
+    def packs(own: DataFrame, side: str) -> DataFrame:
+        cells = stack([own.withColumn("of_second", F.lit(False)), second.withColumn("of_second", F.lit(True))])
+        by_strip = cells.groupBy("user_id", F.pmod(F.hash("item_id"), F.lit(strips)).alias(f"item_{side}"))
+        return by_strip.agg(F.collect_list(F.struct(*CELL, "weight", "of_second")).alias(side))
+
+    paired = tiles.pair_up(packs(wanted.withColumn("weight", F.lit(1.0)), "a"), packs(first, "b"))
+    paired = paired.withColumn("block", F.col("item_a") * strips + F.col("item_b"))
+    chunked = with_chunks(paired, ["block"], "user_id", PAIRS_PER_BLOCK, F.size("a").cast("bigint") * F.size("b"))
+    grouped = spread(chunked, "block", "chunk_no").groupBy("block", "chunk_no")
+    users = grouped.agg(F.collect_list(F.struct("a", "b")).alias("users"))
+    products = blocks.added(users.mapInArrow(_partial_item_products, blocks.VECTOR_BLOCKS))
+    return lookup(users, products, "block").mapInArrow(_wanted_terms, "user_id bigint, item_id bigint, term double")
 
 
 def _through_users(wanted: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:

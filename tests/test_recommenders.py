@@ -83,7 +83,8 @@ def test_predictions_match_the_dense_formulas(spark, request, data):
     assert_same_rows(recommendations.svd_recommend(spark, data), dense.low_rank(20), 2e-3)
 
 
-def test_busy_users_are_tiled_or_rerouted_without_changing_the_result(spark, lopsided):
+def test_busy_users_are_tiled_or_rerouted_without_changing_the_result(spark, lopsided, monkeypatch):
+    monkeypatch.setattr("tallyloom.recommend.matrix.PAIRS_PER_BLOCK", 150)
     train, wanted = lopsided.frames(spark)
     assert_same_rows(collaborative.predict_from_users(train, wanted, tile_size=6), lopsided.from_users())
     assert_same_rows(collaborative.predict_from_items(train, wanted, tile_size=6), lopsided.from_items())
@@ -161,7 +162,8 @@ def test_no_ratings_give_no_rows(spark, empty_dir, job):
 
 def test_the_best_unrated_items_are_exact_across_pages(spark):
     chance = np.random.default_rng(4)
-    users, items = chance.integers(-3, 4, (30, 3)) * 1.0, chance.integers(-3, 4, (50, 3)) * chance.integers(0, 5, (50, 1))
+    users = chance.integers(-3, 4, (30, 3)) * 1.0
+    items = chance.integers(-3, 4, (50, 3)) * chance.integers(0, 5, (50, 1))
     rated = chance.random((30, 50)) < 0.2
     users[0], rated[1], rated[2, 2:] = 0, True, True
     expected = []
