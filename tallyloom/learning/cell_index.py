@@ -117,7 +117,7 @@ class _Steps:
         layouts = [self.vector if name == "centres" else self.point for name in columns]
         for batch in batches:
             for place, *blocks in zip(batch["place"].to_pylist(), *(batch[name] for name in columns)):
-                yield place, *(np.frombuffer(block.as_buffer() or b"", layout) for block, layout in zip(blocks, layouts))
+                yield place, *map(np.frombuffer, (block.as_buffer() or b"" for block in blocks), layouts)
 
     def fit_region(self, sample: pa.Table) -> pa.Table:
         """A few k-means steps on the region's part of the sample. The centres decide only how fast the search is."""
@@ -198,8 +198,9 @@ class CellIndex:
         train_blocks, query_blocks = side_by_side(train.sparkSession, *packing)
         largest = top_k_per_group(train_blocks, 1, ["place"], [F.length("points").desc(), "block_no"], "rank")
         candidates = F.col("points").alias("candidates")
-        at_home = spread(lookup(query_blocks, largest.select("place", candidates), "place", "left"), "place", "block_no")
-        in_regions = self._with_centres(_moved(at_home, partial(self._steps.to_near_regions, k, reach)))
+        at_home = lookup(query_blocks, largest.select("place", candidates), "place", "left")
+        bounded = _moved(spread(at_home, "place", "block_no"), partial(self._steps.to_near_regions, k, reach))
+        in_regions = self._with_centres(bounded)
         in_cells = self._gathered(_moved(in_regions, partial(self._steps.to_near_cells, reach), _MATRIX_CELLS))
         visits = lookup(in_cells, train_blocks.select("place", candidates), "place")
         return visits.mapInArrow(partial(self._steps.search, k), PAIR_SCHEMA)
@@ -216,6 +217,6 @@ class CellIndex:
         return self._joined_up(pieces) if len(self._steps.pivots) > 1 else pieces
 
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
-        """Join the pieces of each place into full blocks, so that what a block meets is shipped once for many points."""
+        """Join the pieces of each place into full blocks, so that what they meet is shipped once per block."""
         ordered = pieces.hint("rebalance", "place").sortWithinPartitions("place", "block_no")
         return ordered.mapInArrow(partial(self._steps.joined_up), _BLOCK_SCHEMA)

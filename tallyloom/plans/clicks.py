@@ -38,7 +38,7 @@ def _labelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClickModel:
-    """A classifier with all that prepares a member for it. ``ages`` fills missing ones by tier, None being any other."""
+    """A classifier with its preparation. ``ages`` fills missing ones by tier, None being any other."""
 
     ages: Mapping[int | None, float]
     encoder: CategoryEncoder
@@ -115,4 +115,5 @@ def saved_model_scoring(
 
     members = read_table(spark, data_dir, "shoppers").withColumn("is_new", ~_is_labelled()).drop("clicked_ad")
     scored = ClickModel.load(spark, model_dir).score(members)
-    return Report(spark, output_dir).publish("scores", scored.select("shopper_id", "is_new", "probability", "prediction"))
+    scores = scored.select("shopper_id", "is_new", "probability", "prediction")
+    return Report(spark, output_dir).publish("scores", scores)

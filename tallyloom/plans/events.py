@@ -53,7 +53,8 @@ def token_requests(tokens: DataFrame, list_size: int, lanes: int) -> DataFrame:
     """
     item = F.struct(F.col("login_id").alias("loginId"), F.col("ios_device_token").alias("iosDeviceToken"))
     laned = tokens.withColumn("lane", F.pmod(F.xxhash64("login_id"), F.lit(lanes)).cast("string"))
-    lists = with_chunks(laned, ["archive_day", "lane"], "login_id", list_size).groupBy("archive_day", "lane", "chunk_no")
+    stream = ["archive_day", "lane"]
+    lists = with_chunks(laned, stream, "login_id", list_size).groupBy(*stream, "chunk_no")
     lists = lists.agg(F.sort_array(F.collect_list(F.struct(item.alias("item"), *ARCHIVE_ORDER))).alias("entries"))
     return lists.select(
         F.concat_ws("/", "archive_day", F.sha2(F.to_json("entries"), 256)).alias("request_key"),

@@ -93,7 +93,8 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     returns = materialize(returns.drop("close_price").dropna())
     means = returns.groupBy("basket", "trade_date").agg(F.avg("daily_return").alias("basket_return"))
     tickers = lookup(returns, means, ["basket", "trade_date"]).groupBy("basket", "ticker")
-    return tickers.agg(F.count("*").alias("return_count"), pearson("daily_return", "basket_return").alias("correlation"))
+    correlation = pearson("daily_return", "basket_return")
+    return tickers.agg(F.count("*").alias("return_count"), correlation.alias("correlation"))
 
 
 @job

@@ -24,7 +24,9 @@ Block = tuple[int, np.ndarray, np.ndarray]
 
 
 def packed(block: int, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([block], pa.int32()), "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]})
+    return pa.record_batch(
+        {"block": pa.array([block], pa.int32()), "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]}
+    )
 
 
 def unpacked(batch: pa.RecordBatch) -> Iterator[Block]:

@@ -58,7 +58,8 @@ class _Side:
                 for rows in (batch[at : at + _RATINGS_AT_ONCE] for at in range(0, len(batch), _RATINGS_AT_ONCE)):
                     known = to_matrix(rows["vector"])
                     products = known[:, :, None] * np.column_stack([known, rows["rating"]])[:, None, :]
-                    yield rows[own].to_numpy(), (products + penalty * np.eye(*products.shape[1:])).reshape(len(rows), -1)
+                    products += penalty * np.eye(*products.shape[1:])
+                    yield rows[own].to_numpy(), products.reshape(len(rows), -1)
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, sums in _added_by_id(terms(batches)):

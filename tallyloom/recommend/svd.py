@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import dot, or_zero
-from tallyloom.learning.arrays import sum_over_batches, to_lists, to_matrix
+from tallyloom.learning.arrays import sum_over_batches, to_lists
 from tallyloom.operators.joins import lookup
 from tallyloom.recommend import blocks
 from tallyloom.recommend.matrix import CELL
@@ -104,8 +104,8 @@ class _TableBasis:
     def __init__(self, ratings: DataFrame, width: int, scratch: Scratch):
         def noise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, cells in (row for batch in batches for row in zip(batch["block"], batch["cells"])):
-                ids = np.unique(cells.values.field("source"))
-                yield blocks.packed(block.as_py(), ids, np.random.default_rng(block.as_py()).normal(size=(len(ids), width)))
+                ids, chance = np.unique(cells.values.field("source")), np.random.default_rng(block.as_py())
+                yield blocks.packed(block.as_py(), ids, chance.normal(size=(len(ids), width)))
 
         counts = blocks.block_counts(ratings, CELL)
         packing = (partial(scratch.table, blocks.strips(ratings, *sides, counts)) for sides in (CELL, CELL[::-1]))

@@ -35,12 +35,13 @@ def _best_on_pages(visits: DataFrame, pages: DataFrame, rated: DataFrame, k: int
                 # A page is sorted by id, so that equal scores go to the smaller one.
                 for _ in range(min(k, len(item_ids))):
                     best = np.arange(len(scores)), scores.argmax(axis=1)
-                    found = pa.record_batch({"user_id": user_ids, "item_id": item_ids.take(best[1]), "score": scores[best]})
-                    yield found.filter(np.isfinite(scores[best]))
+                    found = {"user_id": user_ids, "item_id": item_ids.take(best[1]), "score": scores[best]}
+                    yield pa.record_batch(found).filter(np.isfinite(scores[best]))
                     scores[best] = -np.inf
 
     visitors = with_chunks(visits, ["page"], "user_id", _USERS_PER_VISIT).join(rated, ["user_id", "page"], "left")
-    groups = visitors.groupBy("page", "chunk_no").agg(F.collect_list(F.struct("user_id", "vector", "seen")).alias("users"))
+    visitor = F.struct("user_id", "vector", "seen")
+    groups = visitors.groupBy("page", "chunk_no").agg(F.collect_list(visitor).alias("users"))
     return lookup(groups, pages, "page").mapInArrow(search, _SCORES)
 
 
@@ -49,7 +50,8 @@ def best_unrated_items(
 ) -> DataFrame:
     """``item_id``, ``score`` and ``item_rank`` from 1 for each ``user_id``; both sides come with a ``vector``."""
     length, order = F.sqrt(dot("vector", "vector")), [F.desc("score"), "item_id"]
-    placed = with_position(items, [length.desc(), "item_id"], "place").withColumn("page", F.expr(f"place div {page_items}"))
+    placed = with_position(items, [length.desc(), "item_id"], "place")
+    placed = placed.withColumn("page", F.floor(F.col("place") / page_items))
     content = F.sort_array(F.collect_list(F.struct("item_id", "vector"))).alias("items")
     pages = materialize(placed.groupBy("page").agg(content, F.max(length).alias("longest")))
     longest = np.sort(pages.select("longest").toArrow()["longest"])

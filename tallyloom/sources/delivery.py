@@ -130,7 +130,7 @@ class FolderTransport:
 
 
 class Channel:
-    """One job's outbox in a store that other jobs may share, and its transport: by default ``received/<name>`` there."""
+    """One job's outbox in a store that other jobs may share, and its transport, by default ``received/<name>``."""
 
     def __init__(self, spark: SparkSession, store_dir: str | None, name: str, transport: Transport | None):
         self.store_dir = store_dir or new_folder(spark, name)

@@ -107,7 +107,7 @@ class UpsertTable:
     def _commits(self) -> list[_Commit]:
         found = map(self._COMPLETE.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
         parts = (match.groups() for match in found if match)
-        return [_Commit(int(number), int(number if alone else since or 0), path) for path, number, alone, since in parts]
+        return [_Commit(int(last), int(last if alone else since or 0), path) for path, last, alone, since in parts]
 
     def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
         parts = [self.spark.read.schema(self.schema).parquet(commit.path) for commit in commits]

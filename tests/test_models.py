@@ -159,7 +159,9 @@ def test_recall_over_dozens_of_cells_grows_with_the_reach(spark, medium_dir):
     _, points, held_out = with_signals(medium_dir)
     train, queries = points[~held_out], points[held_out]
     truth = {(number, neighbour) for number, query in enumerate(queries) for neighbour in nearest(train, query, 23)[0]}
-    frames = [literal_table(spark, [(n, 0, x) for n, x in enumerate(side.tolist())], EXAMPLES) for side in (train, queries)]
+    frames = [
+        literal_table(spark, [(n, 0, x) for n, x in enumerate(side.tolist())], EXAMPLES) for side in (train, queries)
+    ]
 
     def recall(reach):
         found = neighbours.nearest_neighbours(*frames, 23, reach, rows_per_cell=len(train) // 36, cells_per_region=9)

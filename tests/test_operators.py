@@ -31,7 +31,9 @@ def test_json_must_be_one_complete_value(spark):
     # Deliberately damaged, made-up texts.
     good = {' {"a":"x"} ': "x", '{"a":1}': "1", '{"a":"x","a":"y"}': "y", '{"A":"x"}': None}
     bad = ['{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', '{"a":"x","b":[1,}', '{"b":NaN}', "[]", "null", "7", "", None]
-    bad += ['{"a":"y"}],"k":[1', '{"a":"x"}],"closed":true} junk', '{"a":"x"},"k":{}', '{"a":"x"}}} junk', '{}},"z":{"k":1']
+    bad += [
+        '{"a":"y"}],"k":[1', '{"a":"x"}],"closed":true} junk', '{"a":"x"},"k":{}', '{"a":"x"}}} junk', '{}},"z":{"k":1'
+    ]
     parsed = with_json(literal_table(spark, zip([*good, *bad]), "text string"), "text", "struct<a:string>", "value")
     assert {row.text: row.value.a for row in parsed.collect() if row.value is not None} == good
 

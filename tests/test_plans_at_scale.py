@@ -103,7 +103,9 @@ def test_the_whole_crawl_parses_each_body_once(spark, medium_dir):
 def test_a_wide_scan_shuffles_only_its_repeated_captures(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 100})
     rows = [{"capture_id": n, "kind": "actuator", "status_code": 200, "body": "[]"} for n in range(9)]
-    assert "Exchange" not in final_plan(monitoring.http_request_totals(spark, write_tables(tmp_path, service_captures=rows)))
+    assert "Exchange" not in final_plan(
+        monitoring.http_request_totals(spark, write_tables(tmp_path, service_captures=rows))
+    )
 
 
 def test_a_row_rule_reads_only_the_columns_it_uses(spark, small_dir):

@@ -4,7 +4,13 @@ import math
 
 import numpy as np
 
-from tallyloom.operators.rules import MergeableEstimator, WholeGroupEstimator, estimate_groups, scalar_rule, vectorised_rule
+from tallyloom.operators.rules import (
+    MergeableEstimator,
+    WholeGroupEstimator,
+    estimate_groups,
+    scalar_rule,
+    vectorised_rule,
+)
 from tallyloom.plans import ledger, members, reviews
 from tests.support import assert_same_rows
 

@@ -88,7 +88,9 @@ def test_a_restart_completes_a_stopped_run_from_what_was_stored(spark, tmp_path)
     assert tuples(stopped.progress(DayRange(FIRST, SECOND))) == [(FIRST, 10, None, 2, 10), (SECOND, 5, 1, 2, 5)]
 
 
-@pytest.mark.parametrize("jobs", ["payee_split payee_split", "payee_split daily_settlement", "daily_settlement payee_split"])
+@pytest.mark.parametrize(
+    "jobs", ["payee_split payee_split", "payee_split daily_settlement", "daily_settlement payee_split"]
+)
 def test_shares_equal_the_stored_amount_after_late_entries_and_new_payees(spark, tmp_path, jobs):
     early = [spent(FIRST, -1), spent(THIRD, -10_000)]
     late = [*early, spent(FIRST, -9_999), spent(SECOND, -10_000), spent(FOURTH, -5)]

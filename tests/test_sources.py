@@ -4,7 +4,6 @@ import math
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa

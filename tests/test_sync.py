@@ -97,7 +97,9 @@ def test_pairs_are_recorded_only_after_delivery_and_sent_once(spark, tmp_path):
 
 def test_a_user_gets_one_batch_however_many_devices_there_are(spark, tmp_path):
     scans = [json.dumps({"@name": "smart_school_scan", "@who": "other", "facility_code": n}) for n in range(5_001)]
-    data = write_tables(tmp_path, event_archive=archive_lines(scans), user_profiles=[{"profile_id": 1, "login_id": "u"}])
+    data = write_tables(
+        tmp_path, event_archive=archive_lines(scans), user_profiles=[{"profile_id": 1, "login_id": "u"}]
+    )
     ((login, count, codes, _),) = tuples(events.scan_pair_upload(spark, data, store_dir=f"{tmp_path}/s"))
     assert (login, count, codes) == ("u", 5_001, sorted(map(str, range(5_001))))
     assert FolderTransport(spark, f"{tmp_path}/s/received/scans").received(spark).count() == 1
@@ -114,7 +116,9 @@ def token_line(login, token):
 
 def test_a_token_that_changes_back_is_delivered_but_nothing_old_is_sent_again(spark, tmp_path):
     def sync(name, archive, **options):
-        events.device_token_sync(spark, write_tables(tmp_path / name, event_archive=archive), store_dir=store, **options)
+        events.device_token_sync(
+            spark, write_tables(tmp_path / name, event_archive=archive), store_dir=store, **options
+        )
 
     store, lines = f"{tmp_path}/s", archive_lines([token_line("u", token) for token in "aba"], day=2)
     for count in (1, 2, 3):
@@ -143,7 +147,9 @@ def test_tokens_come_straight_from_the_gzipped_files_of_one_topic(spark, tmp_pat
         folder = tmp_path / "archive" / f"archive_day=2019-02-0{day}" / f"topic={topic}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(gzip.compress("\r\n".join(lines).encode()) if lines else b"fails if it is opened")
-    held = events.deliver_archived_tokens(spark, f"{tmp_path}/archive", "2019-02-01", "2019-02-02", output_dir=f"{tmp_path}/o")
+    held = events.deliver_archived_tokens(
+        spark, f"{tmp_path}/archive", "2019-02-01", "2019-02-02", output_dir=f"{tmp_path}/o"
+    )
     assert tuples(held) == [
         ("u", "second", date(2019, 2, 2), "a.gz", 2, 2),
         ("v", "stands", date(2019, 2, 1), "b+ %.gz", 4, 1),
@@ -153,7 +159,9 @@ def test_tokens_come_straight_from_the_gzipped_files_of_one_topic(spark, tmp_pat
 
 def test_profile_updates_arrive_once_and_in_order_across_a_restart(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
-    saved = [{"profile_id": n, "login_id": login, "sex": ""} for n, login in [(10, "u/1"), (9, "u/1"), (1, "v"), (2, None)]]
+    saved = [
+        {"profile_id": n, "login_id": login, "sex": ""} for n, login in [(10, "u/1"), (9, "u/1"), (1, "v"), (2, None)]
+    ]
     data = write_tables(tmp_path, user_profiles=saved, extra_profiles=[{"extra_id": -4, "login_id": "u/1"}])
     folder = FolderTransport(spark, f"{tmp_path}/s/received/profiles")
 

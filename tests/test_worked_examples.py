@@ -37,12 +37,15 @@ def test_settlement_overview(run):
 
 def test_points_by_type(run):
     rows = [(1, 5, MONDAY), (1, -7, MONDAY), (1, 99, datetime(2018, 10, 11)), (2, None, MONDAY), (None, 1, MONDAY)]
-    assert tuples(run("points_by_type", "point_ledger", "specific_type point_change create_date", rows)) == [(1, -2), (2, 0)]
+    totals = run("points_by_type", "point_ledger", "specific_type point_change create_date", rows)
+    assert tuples(totals) == [(1, -2), (2, 0)]
 
 
 def test_reason_counts_and_their_trend(run):
     march = datetime(2019, 3, 1)
-    rows = [("a: x", MONDAY), ("a", MONDAY), ("B:c:d", MONDAY), ("a:", TUESDAY), ("a", march), (None, MONDAY), ("a", None)]
+    rows = [
+        ("a: x", MONDAY), ("a", MONDAY), ("B:c:d", MONDAY), ("a:", TUESDAY), ("a", march), (None, MONDAY), ("a", None)
+    ]
     table = "point_ledger", "short_describe create_date", rows
     days = [(MONDAY, "B", 1, 1, 1), (MONDAY, "a", 2, 3, 3), (TUESDAY, "a", 1, 3, 1), (march, "a", 1, 1, 1)]
     assert tuples(run("daily_reason_counts", *table)) == [(time.date(), *counts) for time, *counts in days]
@@ -95,7 +98,9 @@ def test_group_trend(run):
     points = {1: [(0, 0), (1, 2), (2, 1)], 2: [(1, 5), (2, 5)], 3: [(1, 1), (1, 2)]}
     rows = [(tier, "app", *point) for tier in points for point in points[tier]]
     lines = run("group_trend", "shoppers", "tier signup_channel membership_years yearly_spend", rows)
-    assert_same_rows(lines.drop("signup_channel"), [(1, 3, 0.5, 0.5, 0.25), (2, 2, 0, 5, None), (3, 2, None, None, None)])
+    assert_same_rows(
+        lines.drop("signup_channel"), [(1, 3, 0.5, 0.5, 0.25), (2, 2, 0, 5, None), (3, 2, None, None, None)]
+    )
 
 
 def test_spend_by_job_title(run):
@@ -103,8 +108,9 @@ def test_spend_by_job_title(run):
     table = "shoppers", "job_title yearly_spend tier signup_channel card_expiry", [*rows, (None, nan, 1, "app", "25")]
     assert_same_rows(run("group_mean_interval", *table), [("", 1, 3, None, None), ("Mischief", 2, 2, 0.04, 3.96)])
     assert_same_rows(run("shopper_fact_sheet", *table), [(4, 7, 7 / 3, 1, 3, 2, 1, 2, 1)])
-    assert tuples(run("rows_at_extreme", *table)) == [("max", 1, "Mischief", 3), ("max", 2, "", 3), ("min", 0, "Mischief", 1)]
-    assert tuples(run("pivot_mean_spend", *table)) == [("", 1, None, None, None, 3), ("Mischief", 1, 2, None, None, None)]
+    extremes, pivot = run("rows_at_extreme", *table), run("pivot_mean_spend", *table)
+    assert tuples(extremes) == [("max", 1, "Mischief", 3), ("max", 2, "", 3), ("min", 0, "Mischief", 1)]
+    assert tuples(pivot) == [("", 1, None, None, None, 3), ("Mischief", 1, 2, None, None, None)]
 
 
 def test_correlation_matrix(run):
@@ -188,14 +194,18 @@ def test_review_vote_correlation(run):
 
 
 def test_title_statistics(run):
-    rows = [(1, 1, "a", 1), (1, 2, "a", 3), (2, 1, "a", 5), (1, 3, "b", 4), (2, 3, "b", 2), (1, 4, "C", 5), (2, 4, "C", 5)]
+    rows = [
+        (1, 1, "a", 1), (1, 2, "a", 3), (2, 1, "a", 5), (1, 3, "b", 4), (2, 3, "b", 2), (1, 4, "C", 5), (2, 4, "C", 5)
+    ]
     table = "reviews", "user_id item_id title rating", [*rows, (3, 1, "a", 0)]
     assert tuples(run("title_rating_stats", *table)) == [("C", 2, 5, 2), ("a", 3, 3, 1), ("b", 2, 3, 3)]
     assert tuples(run("rating_sparsity", *table)) == [(7, 2, 4, 0.125)]
     similar = run("similar_titles", *table, min_ratings=3)
     assert_same_rows(similar, [("a", "a", 2, 1, 3, 1), ("a", "b", 2, -1, 2, None)])
     bins = run("title_rating_histograms", *table, bins=2).select("measure", "bin_end", "row_count")
-    assert tuples(bins) == [("mean_rating", 4, 2), ("mean_rating", 5, 1), ("rating_count", 2.5, 2), ("rating_count", 3, 1)]
+    assert tuples(bins) == [
+        ("mean_rating", 4, 2), ("mean_rating", 5, 1), ("rating_count", 2.5, 2), ("rating_count", 3, 1)
+    ]
 
 
 def test_stock_series(run):
@@ -212,7 +222,9 @@ def test_stock_series(run):
 
 def test_peers_in_a_basket(run):
     closes = {"A": [1, 2, 2], "B": [4, 4, 6], "C": [None, 3, None]}
-    rows = [(ticker, date(2019, 1, day), "k", close) for ticker in closes for day, close in enumerate(closes[ticker], 1)]
+    rows = [
+        (ticker, date(2019, 1, day), "k", close) for ticker in closes for day, close in enumerate(closes[ticker], 1)
+    ]
     table = "stock_prices", "ticker trade_date basket close_price", [*rows, ("Z", date(2019, 1, 1), None, 1)]
     spreads = run("series_spread", *table).select("ticker", "trade_date", "lead_close", "spread")
     assert [row[2:] for row in tuples(spreads)] == [(1, 3), (2, 2), (2, 4), (1, None), (2, 1), (2, None)]
