@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import SPACED_WORD, training_sample
+from tallyloom.llm.corpus import SPACED_WORD, training_sample, use_small_batches
 from tallyloom.llm.string_kernel import SubsequenceKernel, nystrom_projection
 from tallyloom.llm.words import (
     SPACE,
@@ -29,10 +29,11 @@ from tallyloom.llm.words import (
     words_between_spaces,
 )
 from tallyloom.operators.joins import lookup
-from tallyloom.workspace import cached, spread
+from tallyloom.workspace import Scratch
 
 _SENTENCE_BREAK = r"(?<=\S\S[.!?])\s+|\n"
-_STRETCH_BYTES = 8 << 20
+_STRETCH_BYTES = 6 << 20
+_TRAINING_BYTES_A_TASK = 256 << 10
 
 # A longer word, as in scripts without spaces, is read as pieces of this length that overlap by half.
 _PIECE_BYTES = 32
@@ -144,7 +145,7 @@ class WordScorer:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _cue_scorer(texts: DataFrame) -> WordScorer:
+def _cue_scorer(texts: DataFrame, scratch: Scratch) -> WordScorer:
     """A first, crude scorer that is positive for the words that hold a cue. A word counts once in each text."""
 
     @F.arrow_udf("array<bigint>")
@@ -163,12 +164,12 @@ def _cue_scorer(texts: DataFrame) -> WordScorer:
     enriched = toxic * (1 - toxic_share) > clean * toxic_share * _CUE_ENRICHMENT
     evidence = F.when(in_two_texts & enriched, surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
     held = texts.select("text_no", "toxic", F.explode(fragments(F.make_valid_utf8("text"))).alias("fragment"))
-    with cached(held.groupBy("fragment").agg(evidence.alias("evidence")).dropna()) as suspects:
-        best = F.max(F.struct("evidence", "fragment"))["fragment"].alias("fragment")
-        best_of_texts = lookup(held.filter(is_toxic), suspects, "fragment").groupBy("text_no").agg(best)
-        corroborated = best_of_texts.groupBy("fragment").count().filter("count >= 2").select("fragment")
-        cues = suspects.filter(F.col("evidence") >= _CUE_EVIDENCE).select("fragment").union(corroborated)
-        return WordScorer(_FRAGMENTS, pd.Series(1.0, np.unique(cues.toArrow()["fragment"])), 0.0)
+    suspects = scratch.table(held.groupBy("fragment").agg(evidence.alias("evidence")).dropna())
+    best = F.max(F.struct("evidence", "fragment"))["fragment"].alias("fragment")
+    best_of_texts = lookup(held.filter(is_toxic), suspects, "fragment").groupBy("text_no").agg(best)
+    corroborated = best_of_texts.groupBy("fragment").count().filter("count >= 2").select("fragment")
+    cues = suspects.filter(F.col("evidence") >= _CUE_EVIDENCE).select("fragment").union(corroborated)
+    return WordScorer(_FRAGMENTS, pd.Series(1.0, np.unique(cues.toArrow()["fragment"])), 0.0)
 
 
 def labelled_sentences(texts: DataFrame, cues: WordScorer) -> DataFrame:
@@ -187,7 +188,9 @@ def _worst_words(sentences: DataFrame, scorer: WordScorer) -> tuple[pd.DataFrame
     return words[words["toxic"]], words[~words["toxic"]]
 
 
-def _fit_words(toxic: pd.Series, clean: pd.Series, kernel: SubsequenceKernel, landmarks: int, cost: float) -> WordScorer:
+def _fit_words(
+    toxic: pd.Series, clean: pd.Series, kernel: SubsequenceKernel, landmarks: int, cost: float
+) -> WordScorer:
     """Solve the machine for words with their numbers of texts. The landmarks are the leading words of both classes."""
     toxic = toxic**2 / (toxic + min(_TRUSTED_TEXTS, toxic.max()))
     chosen = pa.array(list(dict.fromkeys([*toxic.index[: landmarks // 2], *clean.index]))[:landmarks])
@@ -227,20 +230,23 @@ class ToxicityModel:
         or a null text are ignored, and repeated rows count once. If a label is missing, or no fragment of a word sets
         two toxic texts apart from the clean ones, the model scores everything 0.05.
         """
+        use_small_batches(labelled)
         rows = labelled.filter(F.col("toxic").cast("int").isin(0, 1) & F.col("text").isNotNull())
         sample = training_sample(rows.select("text", F.col("toxic").cast("boolean")), training_bytes, F.col("toxic"))
-        numbered = spread(sample.withColumn("text_no", F.xxhash64("text", "toxic")), "text_no")
-        with cached(numbered.dropDuplicates(["text_no"])) as texts:
-            scorer, toxic, clean = _cue_scorer(texts), None, {}
+        numbered = sample.withColumn("text_no", F.xxhash64("text", "toxic"))
+        tasks = min(sample.sparkSession.sparkContext.defaultParallelism, 1 + training_bytes // _TRAINING_BYTES_A_TASK)
+        with Scratch() as scratch:
+            texts = scratch.table(numbered.repartition(tasks, "text_no").dropDuplicates(["text_no"]))
+            scorer, toxic, clean = _cue_scorer(texts, scratch), None, {}
             if scorer.weights.empty:
                 return cls(scorer)
-            with cached(labelled_sentences(texts, scorer)) as sentences:
-                for _ in range(rounds):
-                    guilty, innocent = _worst_words(sentences, scorer)
-                    toxic = guilty["texts"] if toxic is None else toxic
-                    hard = innocent.nlargest(_CLEAN_WORDS_A_ROUND, "margin")["texts"].to_dict()
-                    clean = hard | clean | innocent["texts"].head(_CLEAN_WORDS_A_ROUND).to_dict()
-                    scorer = _fit_words(toxic, pd.Series(clean, dtype=float), kernel, landmarks, cost)
+            sentences = scratch.table(labelled_sentences(texts, scorer))
+            for _ in range(rounds):
+                guilty, innocent = _worst_words(sentences, scorer)
+                toxic = guilty["texts"] if toxic is None else toxic
+                hard = innocent.nlargest(_CLEAN_WORDS_A_ROUND, "margin")["texts"].to_dict()
+                clean = hard | clean | innocent["texts"].head(_CLEAN_WORDS_A_ROUND).to_dict()
+                scorer = _fit_words(toxic, pd.Series(clean, dtype=float), kernel, landmarks, cost)
             rows = texts.select("toxic", scorer.findings(F.col("text"))["severity"]).toArrow().to_pandas()
         signs = np.where(rows.pop("toxic"), 1.0, -1.0)
         return cls(scorer, *solve_svm(rows.to_numpy(), signs, np.full(len(signs), cost)).tolist())
