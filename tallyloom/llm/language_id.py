@@ -127,7 +127,7 @@ class LanguageIdentifier:
         bits = np.zeros((len(texts), len(self.trees)))
         for stretch in text_stretches(texts, _STRETCH_BYTES):
             grams, bounds = _grams(texts[stretch], self.order)
-            codes, distinct = pd.factorize(grams)
+            codes, distinct = pd.factorize(grams, size_hint=1 + len(grams) // 16)
             for column, tree in enumerate(self.trees.values()):
                 bits[stretch, column] = reduce_between(np.add, tree.bits(distinct)[codes], bounds, 0)
         return bits
