@@ -17,6 +17,7 @@ MINIMUM = np.dtype(np.uint16)
 
 _STRETCH_BYTES = 1_500_000
 _SHINGLES_AT_ONCE = 512
+_BITS_PER_SHINGLE = 4
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,6 +41,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield ordered[is_new]
 
 
+def parity_bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """A row of bits per set, each flipped by the shingles that hash to it (Sandes, Teodoro and Melo, 2020).
+
+    Two sets differ in at least as many shingles as their rows differ in bits, which is far cheaper to count.
+    """
+    members = np.concatenate(sets)
+    bits = 64 * math.ceil(_BITS_PER_SHINGLE * len(members) / len(sets) / 64)
+    cells = np.repeat(np.arange(len(sets)) * bits, list(map(len, sets))) + (members % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=len(sets) * bits) & 1).view(np.uint64).reshape(len(sets), -1)
+
+
 class MinHash:
     """The hash functions, bands and tests that find sets with a Jaccard similarity of ``threshold`` or more.
 
@@ -58,7 +70,8 @@ class MinHash:
         if not safe_rows:
             raise ValueError(f"{hashes} hashes cannot keep a miss rate of {miss_rate} at a threshold of {threshold}")
         self.band_rows, self.bands = safe_rows[-1], hashes // safe_rows[-1]
-        chances = (math.comb(hashes, k) * self.threshold**k * (1 - self.threshold) ** (hashes - k) for k in range(hashes))
+        agree, differ = self.threshold, 1 - self.threshold
+        chances = (math.comb(hashes, k) * agree**k * differ ** (hashes - k) for k in range(hashes))
         self.min_agreement = sum(total <= miss_rate for total in accumulate(chances))
         factors, self._offsets = np.random.default_rng(seed).integers(1 << 32, size=(2, hashes), dtype=np.uint32)
         self._factors = factors | np.uint32(1)

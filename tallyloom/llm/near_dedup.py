@@ -15,10 +15,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import each_below
+from tallyloom.functions.numeric import clip, each_below
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.corpus import kept_once, precedence, text_key, use_small_batches
-from tallyloom.llm.minhash import MINIMUM, MinHash, shingle_sets
+from tallyloom.llm.minhash import MINIMUM, MinHash, parity_bitmaps, shingle_sets
 from tallyloom.llm.words import text_bytes
 from tallyloom.operators.joins import lookup
 from tallyloom.workspace import Scratch, broadcast_if_few, materialize
@@ -44,7 +44,8 @@ def _sketches(docs: DataFrame, scheme: MinHash) -> DataFrame:
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """A numbered ``node`` per non-empty set, with its first document. The numbers hold once the table is written."""
     first = F.min(F.struct(precedence().alias("document"), "signature")).alias("first")
-    sets = sketches.filter("n_shingles > 0").groupBy("set_digest", "n_shingles").agg(first, F.count("*").alias("copies"))
+    equal_sets = sketches.filter("n_shingles > 0").groupBy("set_digest", "n_shingles")
+    sets = equal_sets.agg(first, F.count("*").alias("copies"))
     return sets.select(F.monotonically_increasing_id().alias("node"), "set_digest", "n_shingles", "copies", "first.*")
 
 
@@ -58,7 +59,7 @@ def _followers(nodes: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame, *measures: Column) -> DataFrame:
-    """The rows of the buckets that hold several components, with aggregates of their bucket."""
+    """The buckets that hold several components, with the given aggregates."""
     buckets = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"), *measures)
     return buckets.filter("is_mixed").drop("is_mixed")
 
@@ -68,6 +69,7 @@ class _LinkSearch:
 
     def __init__(self, docs: DataFrame, nodes: DataFrame, scheme: MinHash, chunk_shingles: int, scratch: Scratch):
         self.scheme, self.chunk_shingles, self.scratch = scheme, chunk_shingles, scratch
+        self.weight = F.col("n_shingles") + scheme.hashes
         self.followers = scratch.table(_followers(nodes, scheme))
         involved = self.followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
         candidates = scratch.table(lookup(nodes.select("node", "document", "n_shingles"), involved, "node", "semi"))
@@ -87,8 +89,8 @@ class _LinkSearch:
     def _leader_contests(self) -> DataFrame:
         """Each leader against all who follow it in any band, once."""
         ends = F.explode(F.array("node", "leader")).alias("node")
-        members = self._with_sizes(self.followers.select(F.col("leader").alias("bucket"), ends).distinct())
-        is_leader = F.col("node") == F.col("bucket")
+        members = self._with_sizes(self.followers.select(F.col("leader").alias("contest"), ends).distinct())
+        is_leader = F.col("node") == F.col("contest")
         return members.withColumns({"band": F.lit(0), "component": F.col("node"), "is_probe": is_leader})
 
     def _remaining_contests(self, components: DataFrame) -> DataFrame:
@@ -100,7 +102,21 @@ class _LinkSearch:
         shares = members.groupBy("bucket", "component").count()
         largest = F.max(F.struct("count", "component"))["component"].alias("largest")
         contested = lookup(members, _mixed_buckets(shares, largest), "bucket")
-        return self.scratch.table(contested.withColumn("is_probe", F.col("component") != F.col("largest")))
+        contested = contested.withColumn("is_probe", F.col("component") != F.col("largest"))
+        return self._pooled_where_cheaper(self.scratch.table(contested.withColumnRenamed("bucket", "contest")))
+
+    def _pooled_where_cheaper(self, members: DataFrame) -> DataFrame:
+        """Make one contest of all those around the same largest component, if that sends fewer texts to tiles.
+
+        A crowd of copies fills a bucket in every band, and pooled is sent once. A long chain is cheaper left apart.
+        """
+        pools = members.withColumns({"contest": F.col("largest"), "band": F.lit(0), "pooled": F.lit(True)}).distinct()
+        both_ways = members.withColumn("pooled", F.lit(False)).union(pools)
+        sent = F.sum(self.weight) * F.ceil(F.sum(F.when(F.col("is_probe"), self.weight)) / self.chunk_shingles)
+        costs = both_ways.groupBy("largest", "pooled", "contest").agg(sent.alias("sent"))
+        saving = F.sum(F.when(F.col("pooled"), -F.col("sent")).otherwise(F.col("sent")))
+        cheaper = self.scratch.table(costs.groupBy("largest").agg((saving >= 0).alias("pooled")))
+        return lookup(both_ways, broadcast_if_few(cheaper), ["largest", "pooled"], "semi")
 
     def _possible_partners(self, members: DataFrame) -> DataFrame:
         """Leave out members that miss the threshold even if one partner had every shingle that any other has.
@@ -123,51 +139,58 @@ class _LinkSearch:
         return self.scratch.table(possible.drop("private", "smallest"))
 
     def _links(self, members: DataFrame) -> DataFrame:
-        """Links between components, from comparing each ``is_probe`` member of a ``bucket`` with all its members."""
+        """Links between components, from comparing each ``is_probe`` member of a ``contest`` with all its members."""
         scheme = self.scheme
 
         def search(tile: pa.Table) -> pa.Table:
             links = np.array(list(_spanning_links(tile, scheme)), np.int64).reshape(-1, 2)
             return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
-        tiles = lookup(_tiles(members, F.col("n_shingles") + scheme.hashes, self.chunk_shingles), self.texts, "node")
-        return tiles.groupBy("bucket", "probe_chunk", "target_chunk").applyInArrow(search, "one bigint, other bigint")
+        tiles = lookup(_tiles(members, self.weight, self.chunk_shingles), self.texts, "node")
+        return tiles.groupBy("contest", "probe_chunk", "target_chunk").applyInArrow(search, "one bigint, other bigint")
 
 
 def _tiles(members: DataFrame, weight: Column, chunk_weight: int) -> DataFrame:
-    """Deal each bucket into chunks, probes first, and copy a member to each pair of chunks in which it meets a probe.
+    """Deal each contest into chunks, probes first, and copy a member to each pair of chunks in which it meets a probe.
 
-    A bucket that fits one chunk is one tile.
+    Few probes are cheap to copy, so the others are then cut finer, over more tasks. A small contest is one tile.
     """
-    total, probes = F.sum(weight), F.sum(F.when(F.col("is_probe"), weight))
-    counts = members.groupBy("bucket").agg(
+    probes, others = F.sum(F.when(F.col("is_probe"), weight)), F.sum(F.when(~F.col("is_probe"), weight))
+    other_weight = clip(probes, chunk_weight / 16, chunk_weight)
+    counts = members.groupBy("contest").agg(
         F.ceil(probes / chunk_weight).alias("probe_chunks"),
-        F.when(total > chunk_weight, F.ceil((total - probes) / chunk_weight)).otherwise(0).alias("other_chunks"),
+        F.when(others > other_weight, F.ceil(others / other_weight)).otherwise(0).alias("other_chunks"),
     )
     probe_chunks, other_chunks, draw = F.col("probe_chunks"), F.col("other_chunks"), F.xxhash64("node")
     with_probes = F.col("is_probe") | (other_chunks == 0)
     chunk = F.when(with_probes, F.pmod(draw, probe_chunks)).otherwise(probe_chunks + F.pmod(draw, other_chunks))
     partner = each_below(probe_chunks + F.when(with_probes, other_chunks).otherwise(0))
-    copies = lookup(members, counts, "bucket").withColumn("chunk", chunk).withColumn("partner", partner)
+    copies = lookup(members, counts, "contest").withColumn("chunk", chunk).withColumn("partner", partner)
     tile = F.least("chunk", "partner").alias("probe_chunk"), F.greatest("chunk", "partner").alias("target_chunk")
-    return copies.select("bucket", *tile, "chunk", "band", "node", "component", "is_probe")
+    return copies.select("contest", *tile, "chunk", "band", "node", "component", "is_probe")
 
 
 def _spanning_links(tile: pa.Table, scheme: MinHash) -> Iterator[tuple[int, int]]:
-    """Confirmed links that join the tile's components; members that are already connected are not compared."""
+    """Confirmed links that join the tile's components; members that are already connected are not compared.
+
+    A pair must pass an exact bound from bitmaps, then the test of signatures, and last the count on full sets.
+    """
     tile = tile.sort_by([("chunk", "ascending"), ("is_probe", "descending"), ("node", "ascending")])
     signatures = text_bytes(tile["signature"].combine_chunks())[0].view(MINIMUM).reshape(len(tile), -1)
-    components, band, sets = tile["component"].to_numpy().copy(), tile["band"][0].as_py(), None
-    first_target = np.searchsorted(tile["chunk"].to_numpy(), tile["target_chunk"][0].as_py())
-    probes = tile["is_probe"].to_numpy() & (tile["chunk"].to_numpy() == tile["probe_chunk"][0].as_py())
-    for probe in np.flatnonzero(probes):
-        targets = np.arange(max(probe + 1, first_target), len(tile))
-        targets = targets[components[targets] != components[probe]]
-        targets = targets[scheme.promising(signatures[probe], signatures[targets], band)]
+    sets = list(shingle_sets(tile["text"].combine_chunks(), scheme.shingle_words))
+    sizes, bitmaps = np.array(list(map(len, sets))), parity_bitmaps(sets)
+    components, chunks, band = tile["component"].to_numpy().copy(), tile["chunk"].to_numpy(), tile["band"][0].as_py()
+    first_target = np.searchsorted(chunks, tile["target_chunk"][0].as_py())
+    for probe in np.flatnonzero(tile["is_probe"].to_numpy() & (chunks == tile["probe_chunk"][0].as_py())):
+        start = max(probe + 1, first_target)
+        total = sizes[start:] + sizes[probe]
+        differing = np.bitwise_count(bitmaps[start:] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        possible = scheme.reaches_threshold(total - differing, total + differing)
+        targets = start + np.flatnonzero(possible & (components[start:] != components[probe]))
+        if len(targets):
+            targets = targets[scheme.promising(signatures[probe], signatures[targets], band)]
         if len(targets):
-            sets = sets or list(shingle_sets(tile["text"].combine_chunks(), scheme.shingle_words))
-            linked = set(components[targets[scheme.similar(sets[probe], [sets[target] for target in targets])]])
-            for component in linked:
+            for component in set(components[targets[scheme.similar(sets[probe], [sets[n] for n in targets])]]):
                 yield components[probe], component
                 components[components == component] = components[probe]
 
