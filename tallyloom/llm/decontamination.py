@@ -18,7 +18,7 @@ def overlap_in_index(
     """Each indexed row's ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``contaminated`` and ``text_key``.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of a benchmark item (``item_id``,
-    ``text``), or of the whole of a shorter item. A row is contaminated if some words, and ``min_share`` of all, are hit.
+    ``text``), or of the whole of a shorter item. A row is contaminated if ``min_share`` of its words are hit.
     ``item_ids`` are sorted as text; rows with the same id are one item, and a null id is the empty text. Null and
     wordless texts hit nothing and are never hit.
     """

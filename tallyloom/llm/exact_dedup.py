@@ -115,11 +115,12 @@ def exact_duplicates(docs: DataFrame, *, fan_in: int = 8, run_rows: int = 20_000
     rounds = math.ceil(math.log(max(2, marked.count() / run_rows), fan_in))
     rows = lookup(marked, groups_of_copies(marked, rounds, fan_in), "fingerprint", "left")
     keep_id = F.coalesce(F.nullif(F.col("first_id"), F.lit(_NO_ID)), "doc_id")
+    is_first = keep_id.eqNullSafe(F.col("doc_id")) & (F.coalesce("first_key", "text_key") == F.col("text_key"))
     return rows.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),
-        (keep_id.eqNullSafe(F.col("doc_id")) & (F.coalesce("first_key", "text_key") == F.col("text_key"))).alias("kept"),
+        is_first.alias("kept"),
         F.lower(F.hex(F.substring("fingerprint", 1, 32))).alias("text_sha256"),
         "text_key",
     )

@@ -76,7 +76,7 @@ _WORDINGS = _signatures(
         "gfdl": ["with no <invariant> sections no front cover texts and no back cover texts"],
         "gpl-2.0": ["the <licenses> for most software are designed to take away your freedom"],
         "gpl-3.0": ["is a free <copyleft> license for software and other kinds of works the licenses for most"],
-        "isc": ["permission to use copy modify and( or)? <distribute> this software for any purpose with or without fee"],
+        "isc": ["use copy modify and( or)? <distribute> this software for any purpose with or without fee"],
         "json": ["the software shall be used for good not <evil>"],
         "mit": [
             "permission is <hereby> granted free of charge to any person obtaining a copy of this software",

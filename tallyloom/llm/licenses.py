@@ -19,6 +19,7 @@ CONFIDENCE = {FAMILY: 0.6, NAME: 0.9, WORDING: 1.0}
 # Patterns run on the words with their numbers, as in " 0:All 1:rights", so that a match tells where it stands.
 _BEFORE_WORD = r"(?: \d++:)"
 _DOCUMENT = ["doc_id", "text_key"]
+_RULE = ["rule_no", "label", "priority", "is_base"]
 
 
 def _rule_table(spark: SparkSession, signatures: Sequence[Signature]) -> DataFrame:
@@ -51,7 +52,7 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     matched = tried.withColumn("match", F.explode_outer(F.regexp_extract_all("numbered", F.col("regex"), 0)))
     start = F.regexp_extract("match", r"\d+", 0).cast("bigint")
     span = start.alias("start"), (start + F.regexp_count("match", F.lit(" "))).alias("end")
-    rule = (F.when(F.isnotnull("match"), F.col(name)).alias(name) for name in ("rule_no", "label", "priority", "is_base"))
+    rule = (F.when(F.isnotnull("match"), F.col(name)).alias(name) for name in _RULE)
     return matched.select(*_DOCUMENT, F.col("n_words").cast("bigint"), *rule, *span)
 
 
@@ -95,8 +96,8 @@ def license_summary(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURE
     def listed(condition: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.col("label"))))
 
-    is_base, stands = F.col("is_base"), ~F.col("suppressed")
-    confidence = F.coalesce(*(F.when(stands & (F.col("priority") == level), sure) for level, sure in CONFIDENCE.items()))
+    is_base, stands, priority = F.col("is_base"), ~F.col("suppressed"), F.col("priority")
+    confidence = F.coalesce(*(F.when(stands & (priority == level), sure) for level, sure in CONFIDENCE.items()))
     documents = _resolved(docs, signatures).groupBy(*_DOCUMENT, "n_words")
     return documents.agg(
         F.count_if(is_base).alias("n_base"),

@@ -64,7 +64,7 @@ def source_rates(docs: DataFrame, weights: Weights, *, total_share: float = 1.0,
 
 
 def _with_plan(docs: DataFrame, rates: DataFrame, seed: int, name: str) -> DataFrame:
-    """Add a struct of the row's source's figures and its ``copies``: the rate's whole part, plus one by its fraction."""
+    """Add a struct of the source's figures and the row's ``copies``: the rate, rounded up or down at random."""
     key = unused_name(docs, "source_key")
     plans = rates.select(F.struct("source").alias(key), F.struct("source_size", "target", "rate").alias(name))
     rate = F.col(name)["rate"]

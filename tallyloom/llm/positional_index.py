@@ -84,7 +84,7 @@ class _Segment:
         return self.keys[np.searchsorted(self.keys, lists + earliest)] - lists
 
     def matches(self, phrases: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Row number, start and end of every occurrence of the rows of a matrix of terms, a bounded number at a time."""
+        """Row number, start and end of every occurrence of the rows of a matrix of terms, in bounded lots."""
         possible = np.flatnonzero(self.sizes[phrases].all(axis=1))
         phrases = phrases[possible]
         for part in stretches(self.sizes[phrases].min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):

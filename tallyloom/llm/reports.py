@@ -48,7 +48,7 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The credentials in every document as ``kind:start:end``, with counts and a digest of the plain patterns' finds."""
+    """The credentials in every document as ``kind:start:end``, with counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

@@ -52,7 +52,8 @@ def _with_latest_response(events: DataFrame, scratch: Scratch) -> DataFrame:
     response, stretch = F.when(F.col("is_response"), F.struct(*order)), ["url", "range_no"]
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     lasts = ranges.groupBy(stretch).agg(F.max(response).alias("last"))
-    carried = lasts.select(*stretch, F.max("last").over(earlier.partitionBy("url").orderBy("range_no")).alias("carried"))
+    earlier_ranges = earlier.partitionBy("url").orderBy("range_no")
+    carried = lasts.select(*stretch, F.max("last").over(earlier_ranges).alias("carried"))
     within = ranges.withColumn("within", F.max(response).over(earlier.partitionBy(stretch).orderBy(*order)))
     joined = lookup(within, carried.dropna(), stretch, "left")
     return joined.select(*events.columns, F.coalesce("within", "carried")["record_key"].alias("response_key"))

@@ -38,7 +38,7 @@ _HARMLESS_ENDINGS = frozenset(
 _NAME_PART = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NAME_STEMS = ("pass", "pwd", "secret", "token", "credential", "key", "auth")
 
-_REFERENCE = re.compile(r"\$?\{\{? ?([\w.-]++) ?\}\}?|\$([A-Z_]\w*+)|%\((\w++)\)s")
+_INTERPOLATION = re.compile(r"\$?\{\{? ?([\w.-]++) ?\}\}?|\$([A-Z_]\w*+)|%\((\w++)\)s")
 _IDENTIFIER = re.compile(r"\$\w+|[^\W\d]+(?:[.-][^\W\d]*)*")
 _PLACEHOLDER = re.compile(r"(?i)<.*>|.*(change_?me|example|placeholder|redacted|your[_ -]).*|none|null|true|false|todo")
 
@@ -108,8 +108,8 @@ def _constants(text: str) -> list[_Constant]:
             if term.kind == "bare" and all(operand in known for operand in operands):
                 used += operands
                 continue
-            used += ["".join(groups) for groups in _REFERENCE.findall(term.text)]
-            own_text = _REFERENCE.sub("", term.text)
+            used += ["".join(groups) for groups in _INTERPOLATION.findall(term.text)]
+            own_text = _INTERPOLATION.sub("", term.text)
             if _may_be_secret(term, own_text):
                 constant.add_literal(term, own_text)
         for source in filter(None, map(known.get, used)):

@@ -26,7 +26,9 @@ WITH texts AS (
     FROM runs document JOIN runs item USING (run)
     WHERE document.item_id IS NULL AND item.item_id IS NOT NULL
 ), totals AS (
-    SELECT doc_id, count(DISTINCT word_no) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids FROM hits GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT word_no) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
+    FROM hits
+    GROUP BY doc_id
 )
 SELECT
     doc_id,

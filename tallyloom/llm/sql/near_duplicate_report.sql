@@ -6,7 +6,9 @@ WITH RECURSIVE worded AS (
         ) AS words
     FROM documents
 ), sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS members
+    SELECT
+        doc_id,
+        list_distinct([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS members
     FROM worded
     WHERE len(words) > 0
 ), shingles AS (

@@ -29,7 +29,7 @@ def split_records(content: bytes) -> Iterator[bytes]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One binary ``record`` for each record of the files under ``path``. A task holds one file, as stored, at a time."""
+    """Each binary ``record`` of the files under ``path``. A task holds one file, as stored, at a time."""
 
     def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0

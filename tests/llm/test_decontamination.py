@@ -30,7 +30,9 @@ def scanned_spans(words, query, window, slop):
     return joined
 
 
-@pytest.mark.parametrize(("window", "slop", "block_bytes"), [(None, 0, 1 << 20), (None, 2, 1 << 20), (4, 0, 90), (3, 1, 150)])
+@pytest.mark.parametrize(
+    ("window", "slop", "block_bytes"), [(None, 0, 1 << 20), (None, 2, 1 << 20), (4, 0, 90), (3, 1, 150)]
+)
 def test_phrases_and_near_phrases_are_those_that_a_scan_finds(spark, many_tasks, window, slop, block_bytes):
     chance = random.Random(4)
 
@@ -52,7 +54,9 @@ def test_phrases_and_near_phrases_are_those_that_a_scan_finds(spark, many_tasks,
 
 
 def test_a_stored_index_is_searched_later_and_no_match_spans_two_documents(spark, tmp_path):
-    PositionalIndex.build(corpus(spark, [(1, "one two"), (2, "three four; Two three")]).coalesce(1), f"{tmp_path}/index")
+    PositionalIndex.build(
+        corpus(spark, [(1, "one two"), (2, "three four; Two three")]).coalesce(1), f"{tmp_path}/index"
+    )
     index = PositionalIndex.open(spark, f"{tmp_path}/index")
     found = index.search(literal_table(spark, [(0, "two three")], QUERIES))
     assert tuples(found.select("doc_id", "start", "end")) == [(2, 2, 4)]
@@ -64,7 +68,8 @@ def test_odd_rows_and_items_have_defined_answers(spark):
     items = [(10, " ".join(item)), (10, " ".join(item)), (9, quote), (None, "Tiny item"), (3, None), (4, "?!")]
     rows = [(0, None), (1, ""), (2, too_short), (3, f"{prose(2, 247)} {quote}"), (4, f"{prose(2, 248)} {quote}")]
     rows += [(5, f"{prose(3, 400_000)} {quote.upper()}"), (None, "tiny, item"), (None, "clean"), (6, quote), (6, quote)]
-    docs, benchmark = with_clashing_columns(corpus(spark, rows)), with_clashing_columns(literal_table(spark, items, ITEMS))
+    docs = with_clashing_columns(corpus(spark, rows))
+    benchmark = with_clashing_columns(literal_table(spark, items, ITEMS))
     both = ["10", "9"]
     assert tuples(benchmark_overlap(docs, benchmark).drop("text_key")) == [
         *[(None, 1, 0, [], False), (None, 2, 2, [""], True), (0, 0, 0, [], False), (1, 0, 0, [], False)],

@@ -19,7 +19,9 @@ def test_any_tree_finds_the_same_groups_with_a_third_of_rows_in_one(spark, many_
     expected = []
     for doc_id, text in normal.items():
         group = [other for other in normal if normal[other] == text]
-        expected.append((doc_id, min(group), len(group), doc_id == min(group), hashlib.sha256(text.encode()).hexdigest()))
+        expected.append(
+            (doc_id, min(group), len(group), doc_id == min(group), hashlib.sha256(text.encode()).hexdigest())
+        )
     found = exact_dedup.exact_duplicates(corpus(spark, rows), fan_in=fan_in, run_rows=run_rows)
     assert_same_rows(found.drop("text_key"), expected)
 
@@ -59,4 +61,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_report_equals_its_sql(spark, medium_dir):
-    assert_same_rows(reports.exact_duplicate_report(spark, medium_dir), sql_result(medium_dir, "exact_duplicate_report"))
+    assert_same_rows(
+        reports.exact_duplicate_report(spark, medium_dir), sql_result(medium_dir, "exact_duplicate_report")
+    )

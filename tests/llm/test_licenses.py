@@ -32,7 +32,9 @@ def ungated_detections(text, signatures):
     ]
     for start, end, rule_no, (label, priority, _) in found:
         rivals = [(a, b, n, other.priority) for a, b, n, other in found if a < end and start < b]
-        contained = any(p == priority and a <= start and end <= b and (a, -b, n) < (start, -end, rule_no) for a, b, n, p in rivals)
+        contained = any(
+            p == priority and a <= start and end <= b and (a, -b, n) < (start, -end, rule_no) for a, b, n, p in rivals
+        )
         if label and not contained and not any(p > priority for *_, p in rivals):
             yield label, priority, start, end
 
@@ -61,7 +63,9 @@ def test_gating_and_sweeps_agree_with_trying_every_rule_and_pair(spark, many_tas
 
 
 def test_odd_rows_have_defined_answers_and_base_phrases_always_count(spark):
-    rows = [(0, None), (1, ""), (None, "All\nRIGHTS  reserved"), (None, "écc by, cc byé, cc_by"), (3, "cc by " * 40_000)]
+    rows = [
+        (0, None), (1, ""), (None, "All\nRIGHTS  reserved"), (None, "écc by, cc byé, cc_by"), (3, "cc by " * 40_000)
+    ]
     rows += [(4, "x GNU Lesser General Public License")] * 2
     assert tuples(license_summary(with_clashing_columns(corpus(spark, rows)))) == [
         (None, 3, 1, 0, 0, ["reserved"], ["reserved"], 0.6, ["reserved"]),
@@ -86,7 +90,9 @@ def test_the_report_equals_a_plain_scan_and_stays_in_the_jvm(spark, small_dir):
         places = {at: phrases[run] for at, run in runs if run in phrases}
         base, own = set(places.values()), {found[0] for found in ungated_detections(row["text"], SIGNATURES)}
         span = min(places, default=None), max(places, default=None)
-        expected.append((row["doc_id"], len(words), len(places), *span, *(",".join(sorted(s)) for s in (base, base | own))))
+        expected.append(
+            (row["doc_id"], len(words), len(places), *span, *(",".join(sorted(s)) for s in (base, base | own)))
+        )
     report = reports.license_report(spark, small_dir)
     assert_same_rows(report.drop("score", "licenses"), expected)
     assert runs_in_the_jvm_alone(report)

@@ -32,7 +32,9 @@ def all_pairs_answer(rows, width, percent):
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in smallest_reachable(sets, links).items()]
+    return [
+        (doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in smallest_reachable(sets, links).items()
+    ]
 
 
 @settings(deadline=None)
@@ -50,7 +52,8 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_signature_test():
         one, other = scheme.signature(members[:45]), scheme.signature(members[5:])[None]
         assert scheme.promising(one, other, 0)[0] and not scheme.promising(one, other, scheme.bands)[0]
         agreements.append((one == other).mean())
-    assert np.mean(agreements) == pytest.approx(0.8, abs=0.005) and np.std(agreements) == pytest.approx(0.025, abs=0.003)
+    assert np.mean(agreements) == pytest.approx(0.8, abs=0.005)
+    assert np.std(agreements) == pytest.approx(0.025, abs=0.003)
 
 
 def test_stars_connect_long_chains_and_hubs(spark):

@@ -7,7 +7,9 @@ from tests.llm.support import prose, with_clashing_columns, write_corpus
 from tests.support import tuples
 
 ITEM = prose(1, 30)
-CLEAN = [(n, prose(10 + n, 120, ("abcdefgh", "stuvwxyz")[n % 2]), ("aa", "zz")[n % 2], f"s{n % 3}", 0) for n in range(12)]
+CLEAN = [
+    (n, prose(10 + n, 120, ("abcdefgh", "stuvwxyz")[n % 2]), ("aa", "zz")[n % 2], f"s{n % 3}", 0) for n in range(12)
+]
 CLEAN += [(None, prose(40, 50), None, None, None), (12, prose(41, 200_000), None, "s0", 0)]
 
 # What each stage must remove, and nothing else.

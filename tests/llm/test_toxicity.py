@@ -66,7 +66,9 @@ def test_disguises_are_undone_within_a_text_but_never_across_two():
 
 
 def test_gapped_and_padded_insults_are_caught_and_their_lookalikes_are_not(spark, model):
-    disguised = ["IDIOT", "i d i o t", "m.o.r.o.n", "stu-pid", "stuupid", "idxiot", "mo_ron", "worthlless", "wor7thless"]
+    disguised = [
+        "IDIOT", "i d i o t", "m.o.r.o.n", "stu-pid", "stuupid", "idxiot", "mo_ron", "worthlless", "wor7thless"
+    ]
     texts = [f"you are such a {word} today" for word in [*disguised, "idiom", "student", "morning", "carpenter"]]
     scores = [row[1] for row in tuples(model.score(corpus(spark, enumerate(texts))))]
     assert [score >= 0.5 for score in scores] == [True] * len(disguised) + [False] * 4

@@ -25,7 +25,9 @@ def examples(seed, count):
 
 def test_the_mined_rules_are_the_smallest_sets_with_enough_support_and_confidence(spark):
     rows = [(url, tokens, blocked != (n % 40 == 0)) for n, (url, tokens, blocked) in enumerate(examples(1, 400))]
-    labelled = literal_table(spark, [*((url, label) for url, _, label in rows), (None, True), ("a://b", None)], LABELLED)
+    labelled = literal_table(
+        spark, [*((url, label) for url, _, label in rows), (None, True), ("a://b", None)], LABELLED
+    )
     expected, universe = [], sorted(set().union(*(tokens for _, tokens, _ in rows)))
     for members in (members for size in range(1, 5) for members in combinations(universe, size)):
         labels = [label for _, tokens, label in rows if tokens.issuperset(members)]
