@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallyloom.sources.archive import numbered_lines
 from tallyloom.sources.delivery import Channel, Transport
 from tallyloom.sources.files import read_csv, write_csv
 from tallyloom.sources.reports import Report
-from tallyloom.sources.stores import AppendTable
+from tallyloom.sources.stores import UpsertTable
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import literal_table, materialize, path_exists
 
@@ -46,6 +47,12 @@ def latest_tokens(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_row(reports.filter(all_present("login_id", "ios_device_token")), keys, ARCHIVE_ORDER)
 
 
+def latest_token_table(spark: SparkSession, path: str) -> UpsertTable:
+    """A stored table of each login's latest token, with the line that it came from."""
+    schema = "login_id string, archive_day date, object_key string, line_no bigint, ios_device_token string"
+    return UpsertTable(spark, path, schema, partial(latest_tokens, keys=["login_id"]))
+
+
 def token_requests(tokens: DataFrame, list_size: int, lanes: int) -> DataFrame:
     """Each day's tokens as JSON lists of up to about ``list_size``. A login always travels in the same lane.
 
@@ -76,17 +83,19 @@ def _sync_tokens(lines: DataFrame, report: Report, channel: Channel, list_size:
     }
     news = tokens = report.publish_all(tables)["device_tokens"]
     sent = _sent_tokens(channel)
-    if path_exists(report.spark, sent.path):
-        newest = sent.read(tokens.schema).groupBy("login_id").agg(F.max(F.struct(*ARCHIVE_ORDER)).alias("newest"))
+    if not sent.is_new():
+        newest = sent.read().select("login_id", F.struct(*ARCHIVE_ORDER).alias("newest"))
         compared = lookup(tokens, newest, "login_id", "left")
         news = materialize(compared.filter(F.isnull("newest") | (F.struct(*ARCHIVE_ORDER) > F.col("newest"))))
-    channel.send(token_requests(news, list_size, lanes), in_order=True)
-    sent.append_missing(news.select(tokens.columns))
+    # A token counts as sent once it is in the outbox, so a run that fails halfway never has an old day sent again.
+    channel.outbox.enqueue(token_requests(news, list_size, lanes))
+    sent.upsert(latest_tokens(news, ["login_id"]))
+    channel.flush(in_order=True)
     return tokens
 
 
-def _sent_tokens(channel: Channel) -> AppendTable:
-    return AppendTable(channel.outbox.spark, f"{channel.store_dir}/sent_tokens", ARCHIVE_ORDER)
+def _sent_tokens(channel: Channel) -> UpsertTable:
+    return latest_token_table(channel.outbox.spark, f"{channel.store_dir}/sent_tokens")
 
 
 @job
@@ -139,13 +148,13 @@ def deliver_archived_tokens(
     """
     lines = numbered_lines(spark, archive_dir, topic, DayRange.if_given(start, end), _without_readable_text)
     channel = Channel(spark, store_dir, "tokens", transport)
-    schema = _sync_tokens(lines, Report(spark, output_dir), channel, list_size, lanes).schema
+    _sync_tokens(lines, Report(spark, output_dir), channel, list_size, lanes)
     day = F.substring_index("request_key", "/", 1).cast("date").alias("archive_day")
     item = F.inline(F.from_json("body", _TOKEN_LIST)).alias("login_id", "ios_device_token")
     last = F.max(F.struct("arrival", "ios_device_token", "archive_day")).alias("last")
     logins = channel.accepted().select(day, "arrival", item).groupBy("login_id")
     held = logins.agg(last, F.count_distinct("archive_day").alias("delivered_days")).select("*", "last.*")
-    origins = latest_tokens(_sent_tokens(channel).read(schema), ["login_id", "archive_day"]).drop("ios_device_token")
+    origins = _sent_tokens(channel).read().drop("ios_device_token")
     line = F.col("line_no").alias("line_position")
     traced = lookup(held, origins, ["login_id", "archive_day"], "left")
     return traced.select("login_id", "ios_device_token", "archive_day", "object_key", line, "delivered_days")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import time_literal
-from tallyloom.operators.joins import rows_with_key, rows_without_key
 from tallyloom.operators.patches import earliest_row
 from tallyloom.sources.files import appending
 from tallyloom.sources.stores import AppendTable
@@ -63,7 +62,7 @@ class Outbox:
 
     def undelivered(self) -> DataFrame:
         """The stored requests without a successful attempt."""
-        return rows_without_key(self.requests(), self.delivered_keys())
+        return self.requests().join(self.delivered_keys(), "request_key", "anti")
 
     def deliver(self, transport: Transport, batch_size: int = 2_000, *, in_order: bool = False) -> int:
         """Send what is undelivered and return how many requests that was.
@@ -140,13 +139,16 @@ class Channel:
     def send(self, requests: DataFrame, *, in_order: bool = False) -> None:
         """Store the new requests, then deliver them and whatever earlier runs left undelivered."""
         self.outbox.enqueue(requests)
+        self.flush(in_order=in_order)
+
+    def flush(self, *, in_order: bool = False) -> None:
         self.outbox.deliver(self.transport, in_order=in_order)
 
     def accepted(self) -> DataFrame:
         """The receiver's ``arrivals``. For one that cannot be read back, the requests as they were sent."""
         if isinstance(self.transport, FolderTransport):
             return self.transport.arrivals(self.outbox.spark)
-        delivered = rows_with_key(self.outbox.requests(), self.outbox.delivered_keys())
+        delivered = self.outbox.requests().join(self.outbox.delivered_keys(), "request_key", "semi")
         return delivered.select("request_key", "body", F.col("sequence").alias("arrival"))
 
 

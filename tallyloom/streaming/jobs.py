@@ -26,11 +26,9 @@ def keep_latest_tokens(
 
     A withdrawn token stays in the store as '', so that an older line arriving late cannot bring the token back.
     """
-    latest = partial(events.latest_tokens, keys=["login_id"])
-    schema = "login_id string, archive_day date, object_key string, line_no bigint, ios_device_token string"
-    table = UpsertTable(event_archive.sparkSession, f"{store_dir}/tokens", schema, latest)
+    table = events.latest_token_table(event_archive.sparkSession, f"{store_dir}/tokens")
     lines = events.token_lines(event_archive.filter((F.col("topic") == topic) & may_mention("raw_line", "deviceToken")))
-    tokens = upsert_stream(lines, table, latest, every)
+    tokens = upsert_stream(lines, table, table.merge, every)
     return tokens.filter(F.col("ios_device_token") != "").select("login_id", "ios_device_token", "archive_day")
 
 
