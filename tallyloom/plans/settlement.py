@@ -16,6 +16,7 @@ from tallyloom.operators.joins import align_on_key, lookup
 from tallyloom.operators.parsing import with_json
 from tallyloom.operators.reshape import fill_day_gaps, transpose
 from tallyloom.plans import codes, job, spend
+from tallyloom.sources.database import Database
 from tallyloom.sources.reports import Report
 from tallyloom.sources.stores import AppendTable
 from tallyloom.sources.tables import read_table
@@ -109,6 +110,11 @@ class SettlementStore:
         due = self.days(days, f"settle_date date, elimination_amount {MONEY}, payees {PAYEES_TYPE}")
         self._shares.append_missing(split_among_payees(due).withColumns(self._stamps))
 
+    def copy_to(self, database: Database, days: DayRange, days_table: str, shares_table: str) -> None:
+        """Insert into two database tables the stored days and shares of the range that they still lack."""
+        database.append_missing(self.days(days, f"{MEASURES_SCHEMA}, {STAMPS_SCHEMA}"), days_table, *self._days.keys)
+        database.append_missing(self.shares(days), shares_table, *self._shares.keys)
+
     def progress(self, days: DayRange) -> DataFrame:
         """Each stored day with the run that stored it and the shares stored for it."""
         shares = self.shares(days).groupBy("settle_date")

@@ -7,6 +7,7 @@ import pytest
 
 from tallyloom.functions.dates import DayRange
 from tallyloom.plans import settlement
+from tallyloom.sources.database import Database
 from tests.support import tuples, write_tables
 
 FIRST, SECOND, THIRD, FOURTH = (date(2019, 2, day) for day in range(1, 5))
@@ -109,6 +110,17 @@ def test_stored_days_are_not_computed_again(spark, tmp_path):
     assert tuples(settlement.daily_settlement(spark, f"{tmp_path}/nowhere", FIRST, store_dir=f"{tmp_path}/s")) == stored
 
 
+def test_days_and_shares_are_copied_to_an_embedded_database_once(spark, tmp_path):
+    settlement.daily_settlement(
+        spark, write_tables(tmp_path, point_ledger=[spent(FIRST, -500)]), store_dir=str(tmp_path)
+    )
+    store, database = settlement.SettlementStore(spark, str(tmp_path)), Database("jdbc:derby:memory:due;create=true")
+    for days in (DayRange(FIRST, FIRST), DayRange(FIRST, SECOND)):
+        store.copy_to(database, days, "settled", "shares")
+    assert database.read_table(spark, "settled").count() == 2
+    assert tuples(database.read_table(spark, "shares")) == [(FIRST, "payee_a", 4), (FIRST, "payee_b", 1)]
+
+
 def test_reconciliation_takes_its_days_from_the_store(spark, tmp_path):
     ledger = [spent(FIRST, -1000), spent(THIRD, -1000), spent(FOURTH, -1000)]
     payouts = [payout(FIRST, "10", "pending"), payout(FIRST, None), payout(THIRD, "8"), payout(FOURTH, "10", "no_need")]
