@@ -216,6 +216,7 @@ def test_stock_series(run):
     assert [row[2] for row in tuples(changes)] == [None, 1, -0.5, 1, None]
     risks = [("A", 2, 3, days[3], days[1], sqrt(0.75), sqrt(1.125)), ("B", 5, 0, None, None, None, None)]
     assert_same_rows(run("return_risk_summary", *table), risks)
+    assert_same_rows(run("return_histograms", *table, bins=2), [("A", 0, -0.5, 0.25, 1), ("A", 1, 0.25, 1, 2)])
     bands = run("bollinger_bands", *table, width=2).select("middle_band", "upper_band", "lower_band")
     assert_same_rows(bands, [(None, None, None)] * 2 + [(1.5, 1.5 + sqrt(2), 1.5 - sqrt(2))] * 3)
 
