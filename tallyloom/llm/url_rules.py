@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import PLAIN_WORD, training_sample
-from tallyloom.operators.joins import lookup
 from tallyloom.workspace import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 
+TokenSet = tuple[str, ...]
+
 _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -31,7 +33,7 @@ class ListedRule(NamedTuple):
 class MinedRule(NamedTuple):
     """URLs with all these tokens are blocked, as were ``support`` labelled ones, a share ``confidence`` of all such."""
 
-    tokens: tuple[str, ...]
+    tokens: TokenSet
     support: int
     confidence: float
 
@@ -71,16 +73,72 @@ def matching_sets(token_sets: Sequence[Sequence[str]], tokens: Column) -> Column
     return match(tokens)
 
 
-def _frequent_sets(baskets: DataFrame, min_count: int, n_blocked: int, basket_tokens: int) -> list[tuple[str, ...]]:
-    """The token sets that FP-growth finds in at least ``min_count`` blocked baskets."""
-    tokens = baskets.select("basket_no", "blocked", F.explode("tokens").alias("token"))
-    measures = F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("share")
-    frequent = tokens.groupBy("token").agg(*measures).filter(F.col("support") >= min_count)
-    rated = lookup(tokens.filter("blocked"), frequent, "token", "left")
-    ranked = F.sort_array(F.collect_list(F.when(F.col("share").isNotNull(), F.struct("share", "token"))), asc=False)
-    telling = rated.groupBy("basket_no").agg(F.slice(ranked["token"], 1, basket_tokens).alias("items"))
-    found = FPGrowth(minSupport=(min_count - 0.5) / n_blocked).fit(telling).freqItemsets
-    return sorted(tuple(sorted(row["items"])) for row in found.collect())
+class _RuleSearch:
+    """Finds the smallest confident token sets of a stored table of ``basket_no``, ``tokens`` and ``blocked``."""
+
+    def __init__(self, baskets: DataFrame, min_support: float, min_confidence: float):
+        self.baskets, self.min_confidence = baskets, min_confidence
+        self.n_blocked = baskets.filter("blocked").count()
+        self.min_count = max(2, math.ceil(min_support * self.n_blocked))
+        self.counts: dict[TokenSet, tuple[int, int]] = {}
+
+    def rules(self, basket_tokens: int) -> list[MinedRule]:
+        if weak := self._weak_tokens():
+            items = F.array_intersect(F.split(F.lit(" ".join(weak)), " "), "tokens")
+            blocked = self.baskets.filter("blocked").select(items.alias("items"))
+            self._count(self._frequent_sets(blocked.select(F.slice("items", 1, basket_tokens).alias("items"))))
+            if not blocked.filter(F.size("items") > basket_tokens).isEmpty():
+                self._complete(blocked)
+        return self._pruned()[0]
+
+    def _weak_tokens(self) -> list[str]:
+        """Count single tokens, and list the frequent ones that are no rule by themselves, the most telling first."""
+        tokens = self.baskets.select("basket_no", "blocked", F.explode("tokens").alias("token"))
+        measures = F.count_if("blocked").alias("support"), F.count("*"), F.bit_xor(F.xxhash64("basket_no"))
+        frequent, by_urls = tokens.groupBy("token").agg(*measures).filter(F.col("support") >= self.min_count), {}
+        for token, support, covered, urls_digest in sorted(frequent.collect()):
+            if urls_digest not in by_urls:
+                self.counts[(token,)] = support, covered
+                if support < self.min_confidence * covered:
+                    by_urls[urls_digest] = -support / covered, token
+        return [token for _, token in sorted(by_urls.values())]
+
+    def _frequent_sets(self, blocked: DataFrame) -> set[TokenSet]:
+        found = FPGrowth(minSupport=(self.min_count - 0.5) / self.n_blocked).fit(blocked).freqItemsets
+        return {tuple(sorted(row["items"])) for row in found.collect()}
+
+    def _count(self, frequent: set[TokenSet]) -> None:
+        """Note how many blocked URLs, and how many in all, hold each of the sets that are new."""
+        if new := sorted(frequent - self.counts.keys()):
+            matches = self.baskets.select("blocked", F.explode(matching_sets(new, F.col("tokens"))).alias("set_no"))
+            counted = matches.groupBy("set_no").agg(F.count_if("blocked"), F.count("*"))
+            self.counts |= {new[set_no]: (support, covered) for set_no, support, covered in counted.collect()}
+
+    def _complete(self, blocked: DataFrame) -> None:
+        """Extend every stem by each further token of the URLs that hold it, until no new stem turns up."""
+        extended = set()
+        while stems := sorted(self._pruned()[1] - extended):
+            extended.update(stems)
+            held = blocked.select("items", F.explode(matching_sets(stems, F.col("items"))).alias("stem_no"))
+            grown = held.select("stem_no", F.explode("items").alias("token")).groupBy("stem_no", "token").count()
+            frequent = grown.filter(F.col("count") >= self.min_count).collect()
+            self._count({tuple(sorted({*stems[stem_no], token})) for stem_no, token, _ in frequent})
+
+    def _pruned(self) -> tuple[list[MinedRule], set[TokenSet]]:
+        """The rules among the counted sets, and the stems: those that a further token could turn into a rule.
+
+        A set is neither if it holds a rule, or a token without which it would cover the same URLs.
+        """
+        rules, stems = [], set()
+        for tokens in sorted(self.counts, key=len):
+            support, covered = self.counts[tokens]
+            subsets = filter(None, combinations(tokens, len(tokens) - 1))
+            if all(subset in stems and self.counts[subset][1] > covered for subset in subsets):
+                if support >= self.min_confidence * covered:
+                    rules.append(MinedRule(tokens, support, support / covered))
+                else:
+                    stems.add(tokens)
+        return rules, stems
 
 
 def mine_rules(
@@ -94,26 +152,16 @@ def mine_rules(
     """Rules from rows of ``url`` and boolean ``blocked``, the most confident first. Rows with a null are ignored.
 
     A rule covers ``min_support`` of the blocked URLs and two at least, reaches ``min_confidence``, and holds no smaller
-    rule. ``training_bytes`` bounds the sample of URLs. FP-growth sees each URL's ``basket_tokens`` most telling tokens,
-    so it finds ``2 ** basket_tokens / min_support`` sets at most; they are then counted on all tokens of the sample.
+    rule. In a rule of several tokens, the first in alphabetical order stands for all that occur in the very same URLs.
+    ``training_bytes`` bounds the sample of URLs. FP-growth lists every subset of a frequent URL, so it is given the
+    ``basket_tokens`` most telling tokens of each, and its sets are then extended by the rest; this changes no result.
     """
     rows = labelled.select(F.col("url").alias("text"), F.col("blocked").cast("boolean")).dropna()
     sample = training_sample(rows, training_bytes, F.lit(0))
     with Scratch() as scratch:
         numbered = F.monotonically_increasing_id().alias("basket_no")
         baskets = scratch.table(sample.select(numbered, url_tokens(F.col("text")).alias("tokens"), "blocked"))
-        n_blocked = baskets.filter("blocked").count()
-        min_count = max(2, math.ceil(min_support * n_blocked))
-        if n_blocked < min_count:
-            return []
-        candidates = _frequent_sets(baskets, min_count, n_blocked, basket_tokens)
-        matches = baskets.select("blocked", F.explode(matching_sets(candidates, F.col("tokens"))).alias("set_no"))
-        counts = matches.groupBy("set_no").agg(F.count_if("blocked"), F.count("*")).collect()
-    rules = []
-    for set_no, support, covered in sorted(counts, key=lambda row: len(candidates[row.set_no])):
-        tokens = candidates[set_no]
-        if support >= min_confidence * covered and not any(set(rule.tokens) < set(tokens) for rule in rules):
-            rules.append(MinedRule(tokens, support, support / covered))
+        rules = _RuleSearch(baskets, min_support, min_confidence).rules(basket_tokens)
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 

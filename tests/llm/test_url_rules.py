@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tallyloom.llm.url_rules import ALLOW, BLOCK, ListedRule, MinedRule, judge_urls, mine_rules
 from tallyloom.workspace import literal_table
 from tests.llm.support import made_up_words, with_clashing_columns
@@ -23,19 +25,24 @@ def examples(seed, count):
         yield f"https://{'-'.join(hosts).upper()}.example/{path}/{n}", tokens, blocked
 
 
+def rules_by_trying_every_set(rows, min_support, min_confidence):
+    rules, universe = [], sorted(set().union(*(tokens for _, tokens, _ in rows)))
+    min_count = max(2, min_support * sum(label for *_, label in rows))
+    for members in (members for size in range(len(universe)) for members in combinations(universe, size + 1)):
+        labels = [label for _, tokens, label in rows if tokens.issuperset(members)]
+        is_strong = sum(labels) >= max(min_count, min_confidence * len(labels))
+        if is_strong and not any(set(rule.tokens) < set(members) for rule in rules):
+            rules.append(MinedRule(members, sum(labels), sum(labels) / len(labels)))
+    return sorted(rules)
+
+
 def test_the_mined_rules_are_the_smallest_sets_with_enough_support_and_confidence(spark):
     rows = [(url, tokens, blocked != (n % 40 == 0)) for n, (url, tokens, blocked) in enumerate(examples(1, 400))]
     labelled = literal_table(
         spark, [*((url, label) for url, _, label in rows), (None, True), ("a://b", None)], LABELLED
     )
-    expected, universe = [], sorted(set().union(*(tokens for _, tokens, _ in rows)))
-    for members in (members for size in range(1, 5) for members in combinations(universe, size)):
-        labels = [label for _, tokens, label in rows if tokens.issuperset(members)]
-        is_strong = sum(labels) >= max(0.05 * sum(row[2] for row in rows), 0.9 * len(labels))
-        if is_strong and not any(set(rule.tokens) < set(members) for rule in expected):
-            expected.append(MinedRule(members, sum(labels), sum(labels) / len(labels)))
     mined = mine_rules(with_clashing_columns(labelled), min_support=0.05, min_confidence=0.9)
-    assert sorted(mined) == sorted(expected)
+    assert sorted(mined) == rules_by_trying_every_set(rows, 0.05, 0.9)
     assert {rule.tokens for rule in mined} == {("host:casino",), ("host:free", "path:prize")}
 
     unseen = list(examples(2, 100))
@@ -43,10 +50,28 @@ def test_the_mined_rules_are_the_smallest_sets_with_enough_support_and_confidenc
     assert [row[4] == BLOCK for row in tuples(verdicts)] == [blocked for *_, blocked in unseen]
 
 
+@pytest.mark.parametrize("basket_tokens", [2, 11])
+def test_no_rule_is_lost_however_few_tokens_fit_a_basket(spark, basket_tokens):
+    chance, rows = random.Random(3), []
+    for _ in range(300):
+        words = chance.sample("abcdefghijk", chance.randint(3, 10))
+        blocked = {*"abc"} <= {*words} or {*"defg"} <= {*words}
+        rows.append(("x:///" + "/".join(words), {f"path:{word}" for word in words}, blocked))
+    labelled = literal_table(spark, [(url, label) for url, _, label in rows], LABELLED)
+    mined = mine_rules(labelled, min_support=0.1, basket_tokens=basket_tokens)
+    assert sorted(mined) == rules_by_trying_every_set(rows, 0.1, 0.95)
+    assert ("path:d", "path:e", "path:f", "path:g") in {rule.tokens for rule in mined}
+
+
 def test_urls_with_very_many_shared_tokens_do_not_multiply_the_sets(spark):
-    long_url = "http://bad.example/" + "/".join(made_up_words(0, 5_000))
-    mined = mine_rules(literal_table(spark, [(long_url, True)] * 3 + [("http://good.example/", False)], LABELLED))
-    assert len(mined) == 8 and all(len(rule.tokens) == 1 and rule[1:] == (3, 1) for rule in mined)
+    words = made_up_words(0, 5_000)
+    path, others = "/".join(words), [("http://good.example/", False)]
+    mined = mine_rules(literal_table(spark, [(f"http://bad.example/{path}", True)] * 3 + others, LABELLED))
+    assert mined == [MinedRule((token,), 3, 1) for token in sorted({"host:bad", *(f"path:{word}" for word in words)})]
+
+    others = [(f"http://good.example/{path}", False), ("http://bad.example/", False)]
+    mined = mine_rules(literal_table(spark, [(f"http://bad.example/{path}", True)] * 3 + others, LABELLED))
+    assert mined == [MinedRule(("host:bad", f"path:{min(words)}"), 3, 1)]
 
 
 def test_the_longest_listed_rule_overrides_mined_ones_and_odd_urls_are_allowed(spark):
