@@ -5,9 +5,9 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import uniform_hash
+from tallyloom.functions.numeric import all_present, uniform_hash
 from tallyloom.operators.joins import lookup
-from tallyloom.workspace import broadcast_if_few, literal_table, materialize
+from tallyloom.workspace import Scratch, broadcast_if_few, literal_table, materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -90,15 +90,14 @@ def kept_once(docs: DataFrame, report: DataFrame) -> DataFrame:
     return ordinary.union(ranked.filter(F.col(place) == 1).drop(place))
 
 
-def training_sample(examples: DataFrame, max_bytes: int, stratum: Column, seed: int = 0) -> DataFrame:
-    """Whole rows whose ``text`` adds up to ``max_bytes`` at most, shared equally among the values of ``stratum``.
-
-    Rows are drawn by a hash of their text, so reruns agree. A stratum that fits its share is taken in full, and one
-    whose every text exceeds it keeps its smallest draw. The strata are a classifier's classes, and so are few.
-    """
+def _with_draw(examples: DataFrame, seed: int) -> DataFrame:
     draw = F.floor(F.log(_SLICE_RATIO, 1 - uniform_hash(seed, "text")))
-    sliced = examples.withColumns({"_stratum": stratum, "_slice": draw})
-    sizes = sliced.groupBy("_stratum", "_slice").agg(F.sum(F.octet_length("text") + 1))
+    return examples.withColumns({"_slice": draw, "_size": F.octet_length("text") + 1})
+
+
+def _within_budget(drawn: DataFrame, max_bytes: int, stratum: Column) -> DataFrame:
+    sliced, keys = drawn.withColumn("_stratum", stratum), ["_stratum", "_slice"]
+    sizes = sliced.groupBy(keys).agg(F.sum("_size"))
     slices = defaultdict(list)
     for value, slice_no, size in sizes.collect():
         slices[value].append((slice_no, size))
@@ -109,6 +108,28 @@ def training_sample(examples: DataFrame, max_bytes: int, stratum: Column, seed:
             if size <= room:
                 chosen.append((value, slice_no))
                 room -= size
-    keys = ["_stratum", "_slice"]
-    wanted = literal_table(examples.sparkSession, chosen, sizes.select(keys).schema)
-    return lookup(sliced, wanted, keys, "semi").select(examples.columns)
+    return lookup(sliced, literal_table(drawn.sparkSession, chosen, sizes.select(keys).schema), keys, "semi")
+
+
+def training_sample(examples: DataFrame, max_bytes: int, stratum: Column, seed: int = 0) -> DataFrame:
+    """Whole rows whose ``text`` adds up to ``max_bytes`` at most, shared equally among the values of ``stratum``.
+
+    Rows are drawn by a hash of their text, so reruns agree. A stratum that fits its share is taken in full, and one
+    whose every text exceeds it keeps its smallest draw. The strata are a classifier's classes, and so are few.
+    """
+    return _within_budget(_with_draw(examples, seed), max_bytes, stratum).select(examples.columns)
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_bytes: int, scratch: Scratch, seed: int = 0
+) -> DataFrame:
+    """The ``training_sample`` of ``text`` and ``label``, where the labels are a table of their own by ``doc_id``.
+
+    It is drawn on ids and sizes, and only then are its texts fetched, so the corpus is not shuffled to meet its labels.
+    Repeated labels count once, and rows with a null take no part. The result can be read while ``scratch`` lasts.
+    """
+    keyed, key = docs.select("doc_id", text_key(), "text").filter(all_present("doc_id", "text")), ["doc_id", "text_key"]
+    known = scratch.table(labels.select("doc_id", label).dropna().distinct())
+    drawn = scratch.table(lookup(_with_draw(keyed, seed).drop("text"), broadcast_if_few(known), "doc_id"))
+    picked = scratch.table(_within_budget(drawn, max_bytes, F.col(label)).select(*key, label).distinct())
+    return lookup(keyed, broadcast_if_few(picked), key).select("text", label)

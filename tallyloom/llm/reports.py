@@ -13,8 +13,6 @@ from tallyloom.llm.mixing import planned_copies, source_rates
 from tallyloom.llm.near_dedup import near_duplicates
 from tallyloom.llm.secret_scan import BASE_KINDS, scan_secrets
 from tallyloom.llm.toxicity import ToxicityModel
-from tallyloom.operators.joins import lookup
-from tallyloom.workspace import broadcast_if_few
 
 # The training mix: weights dealt round the sources by name, one and a half epochs in all, no source seen over twice.
 TRAINING_MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_rate": 2.0}
@@ -36,7 +34,7 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that has not seen the labels of the ``held_out`` fifth."""
     docs, held_out = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
     labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(~held_out)
-    scored = ToxicityModel.fit(lookup(docs, broadcast_if_few(labels), "doc_id")).score(docs)
+    scored = ToxicityModel.fit(docs, labels).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
 

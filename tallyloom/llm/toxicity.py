@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import SPACED_WORD, training_sample, use_small_batches
+from tallyloom.llm.corpus import SPACED_WORD, labelled_sample, training_sample, use_small_batches
 from tallyloom.llm.string_kernel import SubsequenceKernel, nystrom_projection
 from tallyloom.llm.words import (
     SPACE,
@@ -145,6 +145,13 @@ class WordScorer:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _training_texts(docs: DataFrame, labels: DataFrame | None, max_bytes: int, scratch: Scratch) -> DataFrame:
+    toxic = F.when(F.col("toxic").cast("int").isin(0, 1), F.col("toxic").cast("boolean")).alias("toxic")
+    if labels is None:
+        return training_sample(docs.select("text", toxic).dropna(), max_bytes, F.col("toxic"))
+    return labelled_sample(docs, labels.select("doc_id", toxic), "toxic", max_bytes, scratch)
+
+
 def _cue_scorer(texts: DataFrame, scratch: Scratch) -> WordScorer:
     """A first, crude scorer that is positive for the words that hold a cue. A word counts once in each text."""
 
@@ -216,7 +223,8 @@ class ToxicityModel:
     @classmethod
     def fit(
         cls,
-        labelled: DataFrame,
+        docs: DataFrame,
+        labels: DataFrame | None = None,
         *,
         kernel: SubsequenceKernel = SubsequenceKernel(),
         landmarks: int = 512,
@@ -226,16 +234,16 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from rows of ``text`` and ``toxic`` (0 or 1). A text may be one sentence or a document of many.
 
+        ``toxic`` may instead stand in a table of ``labels``, which names the documents by ``doc_id``.
         ``training_bytes`` bounds the sample of whole texts, half for each label. Rows with a null or any other label
         or a null text are ignored, and repeated rows count once. If a label is missing, or no fragment of a word sets
         two toxic texts apart from the clean ones, the model scores everything 0.05.
         """
-        use_small_batches(labelled)
-        rows = labelled.filter(F.col("toxic").cast("int").isin(0, 1) & F.col("text").isNotNull())
-        sample = training_sample(rows.select("text", F.col("toxic").cast("boolean")), training_bytes, F.col("toxic"))
-        numbered = sample.withColumn("text_no", F.xxhash64("text", "toxic"))
-        tasks = min(sample.sparkSession.sparkContext.defaultParallelism, 1 + training_bytes // _TRAINING_BYTES_A_TASK)
+        use_small_batches(docs)
+        tasks = min(docs.sparkSession.sparkContext.defaultParallelism, 1 + training_bytes // _TRAINING_BYTES_A_TASK)
         with Scratch() as scratch:
+            sample = _training_texts(docs, labels, training_bytes, scratch)
+            numbered = sample.withColumn("text_no", F.xxhash64("text", "toxic"))
             texts = scratch.table(numbered.repartition(tasks, "text_no").dropDuplicates(["text_no"]))
             scorer, toxic, clean = _cue_scorer(texts, scratch), None, {}
             if scorer.weights.empty:
