@@ -3,6 +3,7 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import takewhile
 
@@ -18,23 +19,30 @@ _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = "(?i)^(utm_[a-z]+|gclid|fbclid)="
 
 
-def split_records(content: bytes) -> Iterator[bytes]:
-    """The records of one file, plain or gzipped. Bytes between records are skipped; a damaged gzip stream raises."""
+def split_records(content: bytes, skip_damaged: bool = False) -> Iterator[bytes]:
+    """The records of one file, plain or gzipped. Bytes between records are skipped."""
     stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    for line in stream:
-        if line.startswith(b"WARC/"):
-            head = line + b"".join(takewhile(bytes.strip, stream))
-            length = _CONTENT_LENGTH.search(head)
-            yield head + b"\r\n" + stream.read(int(length[1]) if length else 0)
+    try:
+        for line in stream:
+            if line.startswith(b"WARC/"):
+                head = line + b"".join(takewhile(bytes.strip, stream))
+                length = _CONTENT_LENGTH.search(head)
+                yield head + b"\r\n" + stream.read(int(length[1]) if length else 0)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        if not skip_damaged:
+            raise
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each binary ``record`` of the files under ``path``. A task holds one file, as stored, at a time."""
+def read_records(spark: SparkSession, path: str, *, skip_damaged: bool = False) -> DataFrame:
+    """Each binary ``record`` of the files under ``path``. A task holds one file, as stored, at a time.
+
+    A cut-off or corrupt gzip file fails the job; with ``skip_damaged`` it gives the records before the damage.
+    """
 
     def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
         for content in (content for batch in files for content in batch["content"]):
-            for record in split_records(content.as_py()):
+            for record in split_records(content.as_py(), skip_damaged):
                 records.append(record)
                 size += len(record)
                 if size >= _BATCH_BYTES:

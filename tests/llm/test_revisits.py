@@ -3,8 +3,10 @@
 import gzip
 import random
 
+import pytest
+
 from tallyloom.llm.revisits import resolve_revisits
-from tallyloom.llm.warc import canonical_url, parse_records, read_records
+from tallyloom.llm.warc import canonical_url, parse_records, read_records, split_records
 from tallyloom.workspace import literal_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -40,6 +42,16 @@ def test_files_are_cut_by_content_length_and_payloads_survive_byte_for_byte(spar
     assert tuples(parsed) == [(str(n), 200, True, body) for n, body in enumerate(bodies)]
 
 
+def test_a_damaged_file_fails_unless_the_records_before_the_damage_are_asked_for(spark, tmp_path):
+    first, second = (gzip.compress(response(name, SITE, 1) + b"\r\n\r\n") for name in ("first", "second"))
+    for number, tail in enumerate([second[:40], second[:10] + b"\xff" * 50, b"not gzip"]):
+        (tmp_path / f"{number}.warc.gz").write_bytes(first + tail)
+    rescued = parse_records(read_records(spark, str(tmp_path), skip_damaged=True))
+    assert tuples(rescued.select("record_id", "is_whole")) == [("first", True)] * 3
+    with pytest.raises(EOFError):
+        list(split_records(first + second[:40]))
+
+
 def test_spellings_of_one_resource_share_a_canonical_url(spark):
     spellings = {
         "HTTP://Site.Example:80?b=2&utm_source=x&a=1#top": "http://site.example/?a=1&b=2",
