@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import stack
 from tallyloom.operators.ordering import top_k_per_group
 
-# The most days of one series that a single task sorts.
-SEGMENT_DAYS = 20_000
-
 
 def with_trailing(
     frame: DataFrame,
@@ -18,15 +15,14 @@ def with_trailing(
     day: str,
     lookback: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    segment_days: int = SEGMENT_DAYS,
+    segment_days: int | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``lookback`` rows back within each series.
 
-    If the table spans more than ``segment_days``, one series could be too long for a task. It is then cut into
-    segments, each of which borrows the rows just before it.
+    A series has one row a day, so the calendar bounds what a task sorts, however large the table. With ``segment_days``
+    a series is spread over tasks all the same: it is cut into segments, each of which borrows the rows just before it.
     """
-    span = frame.agg(F.datediff(F.max(day), F.min(day))).first()[0]
-    if span is None or span < segment_days:
+    if segment_days is None:
         return frame.withColumns(dict(columns(Window.partitionBy(series).orderBy(day))))
 
     rows = frame.withColumn("_segment", F.floor(F.unix_date(day) / segment_days))

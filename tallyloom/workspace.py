@@ -21,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 10_000
 MAX_PINNED_BYTES = 8 << 20
 
+# Input up to this size is cheaper to read again, should its summary prove large, than every summary is to write.
+MAX_REREAD_BYTES = 1 << 30
+
 # A stored table of a few fixed-width columns may be broadcast up to this many rows, some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -129,15 +132,23 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+
+
 def pin(frame: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     """Compute a summary that is probably small, for repeated use.
 
     Its size is checked: a small one becomes a local table, which joins broadcast, and a large one is materialized.
+    The summary of a large input is written before it is measured, so that it is never computed twice.
     """
-    head = frame.limit(max_rows + 1).toArrow()
+    is_costly = _input_bytes(frame) > MAX_REREAD_BYTES
+    summary = materialize(frame) if is_costly else frame
+    head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_PINNED_BYTES:
-        return materialize(frame)
-    return frame.sparkSession.createDataFrame(head, frame.schema)
+        return summary if is_costly else materialize(frame)
+    return frame.sparkSession.createDataFrame(head, summary.schema)
 
 
 def is_pinned(frame: DataFrame) -> bool:

@@ -6,7 +6,9 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom import workspace
 from tallyloom.functions.dates import DayRange, day_of
+from tallyloom.operators import timeseries
 from tallyloom.operators.joins import lookup, match_rows
 from tallyloom.operators.ordering import top_k_per_group, with_position
 from tallyloom.plans import codes, members, monitoring, reviews, settlement, stocks
@@ -115,3 +117,17 @@ def test_a_row_rule_reads_only_the_columns_it_uses(spark, small_dir):
 
 def test_the_risk_summary_reuses_the_partitioning_of_its_window(spark, small_dir):
     assert final_plan(stocks.return_risk_summary(spark, small_dir)).count("Exchange") == 2
+
+
+def test_planning_a_trailing_window_reads_no_row(spark):
+    unreadable = spark.range(1).selectExpr("id AS name", "cast(raise_error('read') AS date) AS day", "1.0 AS x")
+    assert timeseries.with_returns(unreadable, "name", "day", "x").columns == ["name", "day", "x", "daily_return"]
+
+
+@pytest.mark.parametrize("max_rows", [5, 50])
+def test_the_summary_of_a_large_input_is_computed_once(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(workspace, "MAX_REREAD_BYTES", 100)
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value, "bigint")
+    summary = workspace.pin(spark.range(50).groupBy(counted("id").alias("key")).count(), max_rows)
+    assert (summary.count(), summary.isLocal(), calls.value) == (50, max_rows == 50, 50)
