@@ -24,19 +24,28 @@ UNDETERMINED = "und"
 MAX_ORDER = 6
 _STRETCH_BYTES = 1_500_000
 
+# A text is judged as if it had this many more bytes for free, so that one rare letter cannot reject a short one.
+_GRACE_BYTES = 8
+
 
 def _last_bytes(count: int) -> int:
     return (1 << 8 * count) - 1
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte packed with the ``order`` bytes before it. Before a text stands 0xFF, which UTF-8 never uses."""
-    data, bounds = text_bytes(texts)
-    padded = np.concatenate([np.zeros(8, np.uint8), data])
-    grams = np.ndarray(len(data) + 1, ">i8", padded, strides=(1,))[1:] & _last_bytes(order + 1)
-    for depth in range(order):
-        grams[bounds[:-1][np.diff(bounds) > depth] + depth] |= _last_bytes(order + 1) - _last_bytes(depth + 1)
-    return grams, bounds
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Lots of bounded size: some rows, each of their bytes packed with the ``order`` before it, and the rows' bounds.
+
+    Before a text stands 0xFF, which UTF-8 never uses. A long text fills several lots, and its contexts run across them.
+    """
+    for rows in text_stretches(texts, _STRETCH_BYTES):
+        data, bounds = text_bytes(texts[rows])
+        padded = np.concatenate([np.zeros(8, np.uint8), data])
+        last_eight = np.ndarray(len(data) + 1, ">i8", padded, strides=(1,))[1:]
+        for start in range(0, len(data), _STRETCH_BYTES):
+            grams = last_eight[start : start + _STRETCH_BYTES] & _last_bytes(order + 1)
+            for depth in range(0 if start else order):
+                grams[bounds[:-1][np.diff(bounds) > depth] + depth] |= _last_bytes(order + 1) - _last_bytes(depth + 1)
+            yield rows, grams, np.clip(bounds - start, 0, len(grams))
 
 
 class _Level(NamedTuple):
@@ -109,9 +118,8 @@ class LanguageIdentifier:
         def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for lang in batch["lang"].unique():
-                    texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                    for stretch in text_stretches(texts, _STRETCH_BYTES):
-                        grams, counts = np.unique(_grams(texts[stretch], order)[0], return_counts=True)
+                    for _, lot, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
+                        grams, counts = np.unique(lot, return_counts=True)
                         yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
         use_small_batches(docs)
@@ -125,11 +133,10 @@ class LanguageIdentifier:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of each text (rows) in each language (columns). Each distinct gram walks a tree once."""
         bits = np.zeros((len(texts), len(self.trees)))
-        for stretch in text_stretches(texts, _STRETCH_BYTES):
-            grams, bounds = _grams(texts[stretch], self.order)
+        for rows, grams, bounds in _grams(texts, self.order):
             codes, distinct = pd.factorize(grams, size_hint=1 + len(grams) // 16)
             for column, tree in enumerate(self.trees.values()):
-                bits[stretch, column] = reduce_between(np.add, tree.bits(distinct)[codes], bounds, 0)
+                bits[rows, column] += reduce_between(np.add, tree.bits(distinct)[codes], bounds, 0)
         return bits
 
     def prediction(self, text: Column) -> Column:
@@ -157,13 +164,18 @@ class LanguageIdentifier:
         """Each row's ``doc_id`` and the fields of ``prediction``, from its whole text and nothing else. No shuffle."""
         return docs.select("doc_id", self.prediction(F.col("text")).alias("found")).select("doc_id", "found.*")
 
-    def accepted(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows, unchanged, that have letters and a language with at least ``min_score``.
+    def accepted(self, docs: DataFrame, min_score: float = 0.5, max_bits_per_byte: float = 12.0) -> DataFrame:
+        """The rows, unchanged, that have letters and a language with at least ``min_score`` that fits them.
 
+        The score only compares the learned languages, so one of them claims even a text in a script that none uses.
+        Such a text is told by its code, which exceeds ``max_bits_per_byte``; prose in a learned language takes about 2.
         A model that has learned nothing rejects only the texts without letters.
         """
         text = F.col("text")
-        return docs.filter(_has_letter(text) & (self.prediction(text)["score"] >= (min_score if self.trees else 0)))
+        if not self.trees:
+            return docs.filter(_has_letter(text))
+        found, longest_code = self.prediction(text), (F.octet_length(text) + _GRACE_BYTES) * float(max_bits_per_byte)
+        return docs.filter((found["score"] >= min_score) & (found["code_bits"] <= longest_code))
 
 
 def _has_letter(text: Column) -> Column:

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import reports
+from tallyloom.llm import language_id, reports
 from tallyloom.llm.corpus import training_sample
 from tallyloom.llm.language_id import LanguageIdentifier
 from tallyloom.workspace import literal_table
@@ -47,7 +48,9 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
     return bits
 
 
-def test_code_lengths_are_those_of_the_textbook_coder(model):
+@pytest.mark.parametrize("lot_bytes", [7, 1_000])
+def test_code_lengths_are_those_of_the_textbook_coder(model, monkeypatch, lot_bytes):
+    monkeypatch.setattr(language_id, "_STRETCH_BYTES", lot_bytes)
     texts = ["", "a", "ab", prose(9, 8, "abcé"), prose(9, 8, "xyzab"), "never seen 🙂"]
     training = {lang: [text for _, text, other in TRAINING if other == lang] for lang in ALPHABETS}
     expected = [[textbook_bits(training[lang], text, 3) for lang in ALPHABETS] for text in texts]
@@ -72,6 +75,24 @@ def test_odd_rows_have_defined_answers_and_the_whole_text_counts(spark, model, m
     assert tuples(model.accepted(docs)) == [row for row in tuples(docs) if row[0] not in (0, 1, 2)]
 
 
+def test_a_very_long_text_needs_little_more_memory_than_itself(model):
+    texts = pa.array(["abc cab " * 5_000_000])
+    tracemalloc.start()
+    model.code_lengths(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * texts.nbytes
+
+
+def test_an_unknown_script_is_rejected_but_not_a_rare_letter_or_a_quotation(spark, model):
+    foreign = prose(3, 60, "абвгде")
+    docs = corpus(spark, [(0, foreign), (1, "Ж"), (2, f"{prose(4, 200, 'abcé')} {foreign}")])
+    assert model.identify(docs).filter("score >= 0.5").count() == 3
+    kept = model.accepted(docs).select("doc_id")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("shortest_code(") == 1
+    assert tuples(kept) == [(1,), (2,)]
+
+
 def test_equal_languages_tie_to_the_first_and_are_rejected_as_unclear(spark):
     docs = literal_table(spark, [(n, "same text", lang) for n, lang in enumerate("cab")], LABELLED)
     tied = LanguageIdentifier.fit(docs)
