@@ -4,13 +4,17 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import takewhile
+from collections.abc import Iterable, Iterator
+from itertools import groupby, takewhile
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.corpus import use_small_batches
+
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})")
 _BATCH_BYTES = 8 << 20
@@ -19,38 +23,74 @@ _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = "(?i)^(utm_[a-z]+|gclid|fbclid)="
 
 
+class _Rejoined(io.RawIOBase):
+    """A file put together again, as it is read, from the pieces between its blank lines."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces = (_BLANK_LINE.encode() + piece if number else piece for number, piece in enumerate(pieces))
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(piece)
+        return count
+
+
+def _records_in(stream: BinaryIO) -> Iterator[bytes]:
+    for line in stream:
+        if line.startswith(b"WARC/"):
+            head = line + b"".join(takewhile(bytes.strip, stream))
+            length = _CONTENT_LENGTH.search(head)
+            yield head + b"\r\n" + stream.read(int(length[1]) if length else 0)
+
+
+def _in_batches(records: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        size += len(record)
+        if size >= _BATCH_BYTES:
+            yield pa.record_batch({"record": batch})
+            batch, size = [], 0
+    yield pa.record_batch({"record": pa.array(batch, pa.binary())})
+
+
 def split_records(content: bytes, skip_damaged: bool = False) -> Iterator[bytes]:
     """The records of one file, plain or gzipped. Bytes between records are skipped."""
     stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
     try:
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                head = line + b"".join(takewhile(bytes.strip, stream))
-                length = _CONTENT_LENGTH.search(head)
-                yield head + b"\r\n" + stream.read(int(length[1]) if length else 0)
+        yield from _records_in(stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         if not skip_damaged:
             raise
 
 
 def read_records(spark: SparkSession, path: str, *, skip_damaged: bool = False) -> DataFrame:
-    """Each binary ``record`` of the files under ``path``. A task holds one file, as stored, at a time.
+    """Each binary ``record`` of the files under ``path``.
 
+    A file named ``*.gz`` flows through its task a few megabytes at a time, and may have any size. Any other is held
+    whole, as Spark would split it at places where a record cannot be told from a payload that quotes one.
     A cut-off or corrupt gzip file fails the job; with ``skip_damaged`` it gives the records before the damage.
     """
 
-    def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
-        for content in (content for batch in files for content in batch["content"]):
-            for record in split_records(content.as_py(), skip_damaged):
-                records.append(record)
-                size += len(record)
-                if size >= _BATCH_BYTES:
-                    yield pa.record_batch({"record": records})
-                    records, size = [], 0
-        yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "record binary")
+    def from_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"].to_pylist()))
+        files = (_Rejoined(map(itemgetter(1), pieces)) for _, pieces in groupby(rows, itemgetter(0)))
+        return _in_batches(record for file in files for record in _records_in(io.BufferedReader(file)))
+
+    def from_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = (content.as_py() for batch in batches for content in batch["content"])
+        return _in_batches(record for content in contents for record in split_records(content, skip_damaged))
+
+    is_gzip = F.col("_metadata.file_name").endswith(".gz")
+    lines = spark.read.option("ignoreCorruptFiles", skip_damaged).text(path, lineSep=_BLANK_LINE).filter(is_gzip)
+    pieces = lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
+    contents = spark.read.format("binaryFile").load(path).filter(~is_gzip).select("content")
+    use_small_batches(pieces)
+    return pieces.mapInArrow(from_pieces, "record binary").union(contents.mapInArrow(from_contents, "record binary"))
 
 
 def header(head: Column | str, name: str) -> Column:

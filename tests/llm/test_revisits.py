@@ -42,12 +42,28 @@ def test_files_are_cut_by_content_length_and_payloads_survive_byte_for_byte(spar
     assert tuples(parsed) == [(str(n), 200, True, body) for n, body in enumerate(bodies)]
 
 
+def test_gzipped_files_are_never_held_whole_and_do_not_run_into_each_other(spark, tmp_path, many_tasks, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": 0})
+    chance, expected = random.Random(5), []
+    for number in range(3 * spark.sparkContext.defaultParallelism):
+        bodies = [b"".join(chance.choices([b"\r\n", b"\r", b"\n", b"\xff", b"WARC/1.1"], k=n % 9)) for n in range(50)]
+        records = [response(f"{number}-{n}", SITE, n, body=body) for n, body in enumerate(bodies)]
+        cut_short = response(f"{number}-cut", SITE, 0)[:-2]
+        members = [*(whole + b"\r\n\r\n" for whole in records), cut_short]
+        (tmp_path / f"{number}.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+        expected += [*records, cut_short]
+    assert tuples(read_records(spark, str(tmp_path))) == sorted(zip(expected))
+
+
 def test_a_damaged_file_fails_unless_the_records_before_the_damage_are_asked_for(spark, tmp_path):
     first, second = (gzip.compress(response(name, SITE, 1) + b"\r\n\r\n") for name in ("first", "second"))
     for number, tail in enumerate([second[:40], second[:10] + b"\xff" * 50, b"not gzip"]):
         (tmp_path / f"{number}.warc.gz").write_bytes(first + tail)
     rescued = parse_records(read_records(spark, str(tmp_path), skip_damaged=True))
     assert tuples(rescued.select("record_id", "is_whole")) == [("first", True)] * 3
+    assert len(list(split_records(first + second[:40], skip_damaged=True))) == 1
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_records(spark, str(tmp_path / "0.warc.gz")).collect()
     with pytest.raises(EOFError):
         list(split_records(first + second[:40]))
 
