@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 # A context and its next byte are packed into one signed 64-bit number, the next byte lowest.
 MAX_ORDER = 6
-_STRETCH_BYTES = 1_500_000
+_STRETCH_BYTES = 750_000
 
 # A text is judged as if it had this many more bytes for free, so that one rare letter cannot reject a short one.
 _GRACE_BYTES = 8
@@ -48,11 +48,29 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[slice, np.ndarray, np.
             yield rows, grams, np.clip(bounds - start, 0, len(grams))
 
 
+class _BitTable(NamedTuple):
+    """Code lengths by sorted packed bytes. Every task holds the model, and a hash table would triple its size."""
+
+    keys: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, bits: pd.Series) -> "_BitTable":
+        ordered = bits.sort_index()
+        return cls(ordered.index.to_numpy(), ordered.to_numpy())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are there, and the bits of those."""
+        places = np.searchsorted(self.keys, keys)
+        found = self.keys.take(places, mode="clip") == keys
+        return found, self.bits[places[found]]
+
+
 class _Level(NamedTuple):
     """The nodes of one depth: the bits to code a byte in a context that has seen it, and to escape from a context."""
 
-    symbol_bits: pd.Series
-    escape_bits: pd.Series
+    symbols: _BitTable
+    escapes: _BitTable
 
 
 @dataclass(frozen=True)
@@ -80,7 +98,7 @@ class ContextTree:
                 afterwards = 1 - ruled_out / cls._variety_and_weight(counts)[1].loc[parents].to_numpy()
             else:
                 afterwards = np.maximum(256 - variety, 1)
-            levels.append(_Level(symbol_bits, np.log2(weight / variety * afterwards)))
+            levels.append(_Level(_BitTable.of(symbol_bits), _BitTable.of(np.log2(weight / variety * afterwards))))
         return cls(tuple(levels))
 
     @staticmethod
@@ -91,13 +109,13 @@ class ContextTree:
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of the last byte of each packed gram."""
         bits, pending = np.zeros(len(grams)), np.arange(len(grams))
-        for length, (symbol_bits, escape_bits) in zip(range(len(self.levels), 0, -1), self.levels):
+        for length, (symbols, escapes) in zip(range(len(self.levels), 0, -1), self.levels):
             suffixes = grams[pending] & _last_bytes(length)
-            symbol = symbol_bits.index.get_indexer(suffixes)
-            seen = symbol >= 0
-            bits[pending[seen]] += symbol_bits.to_numpy()[symbol[seen]]
-            pending, context = pending[~seen], escape_bits.index.get_indexer(suffixes[~seen] >> 8)
-            bits[pending[context >= 0]] += escape_bits.to_numpy()[context[context >= 0]]
+            seen, symbol_bits = symbols.find(suffixes)
+            bits[pending[seen]] += symbol_bits
+            pending = pending[~seen]
+            has_context, escape_bits = escapes.find(suffixes[~seen] >> 8)
+            bits[pending[has_context]] += escape_bits
         return bits
 
 
@@ -134,7 +152,7 @@ class LanguageIdentifier:
         """The exact bits of each text (rows) in each language (columns). Each distinct gram walks a tree once."""
         bits = np.zeros((len(texts), len(self.trees)))
         for rows, grams, bounds in _grams(texts, self.order):
-            codes, distinct = pd.factorize(grams, size_hint=1 + len(grams) // 16)
+            codes, distinct = pd.factorize(grams, sort=True, size_hint=1 + len(grams) // 16)
             for column, tree in enumerate(self.trees.values()):
                 bits[rows, column] += reduce_between(np.add, tree.bits(distinct)[codes], bounds, 0)
         return bits
