@@ -154,12 +154,14 @@ def _tiles(members: DataFrame, weight: Column, chunk_weight: int) -> DataFrame:
     """Deal each contest into chunks, probes first, and copy a member to each pair of chunks in which it meets a probe.
 
     Few probes are cheap to copy, so the others are then cut finer, over more tasks. A small contest is one tile.
+    Only there may probes and others share a chunk, since a tile starts from the probes of its first chunk alone.
     """
     probes, others = F.sum(F.when(F.col("is_probe"), weight)), F.sum(F.when(~F.col("is_probe"), weight))
     other_weight = clip(probes, chunk_weight / 16, chunk_weight)
+    is_split = (others > other_weight) | (probes > chunk_weight)
     counts = members.groupBy("contest").agg(
         F.ceil(probes / chunk_weight).alias("probe_chunks"),
-        F.when(others > other_weight, F.ceil(others / other_weight)).otherwise(0).alias("other_chunks"),
+        F.when(is_split, F.ceil(others / other_weight)).otherwise(0).alias("other_chunks"),
     )
     probe_chunks, other_chunks, draw = F.col("probe_chunks"), F.col("other_chunks"), F.xxhash64("node")
     with_probes = F.col("is_probe") | (other_chunks == 0)

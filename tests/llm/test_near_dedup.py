@@ -83,6 +83,22 @@ def test_no_link_is_lost_in_a_crowd_of_edited_copies_however_it_is_tiled(spark,
     assert_same_rows(found.drop("text_key"), expected)
 
 
+def original_and_lone_copies(seed):
+    """Made-up texts: each copy is edited in two places, so it is near the first text and near no other copy."""
+    words = made_up_words(seed, 100)
+    edits = enumerate([(), *combinations(range(8, 96, 8), 2)])
+    return [" ".join(f"edit{n}" if at in places else word for at, word in enumerate(words)) for n, places in edits]
+
+
+def test_single_links_into_a_small_component_are_found_from_every_chunk_of_probes(spark):
+    crowds = [list(enumerate(original_and_lone_copies(seed), 100 * seed)) for seed in range(20)]
+    expected = [row for crowd in crowds for row in all_pairs_answer(crowd, 3, 85)]
+    docs = corpus(spark, [row for crowd in crowds for row in crowd])
+    found = near_dedup.near_duplicates(docs, MinHash(3, 0.85), chunk_shingles=4_000)
+    assert found.filter("kept").count() == len(crowds)
+    assert_same_rows(found.drop("text_key"), expected)
+
+
 def test_odd_rows_have_defined_answers_and_one_row_of_each_group_stays(spark):
     words, long_text = made_up_words(5, 24), prose(6, 300_000)
     at_threshold, below = " ".join(words[:20]), " ".join(words[5:])
