@@ -5,9 +5,13 @@ makes one of a pandas function, and ``scalar_rule``, the slowest way, of a funct
 """
 
 import pickle
+import tempfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -16,10 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numeric import or_zero
+from tallyloom.operators.quantiles import ranked_values
+
 Rule = Callable[[Column], Column]
 
 _FULL_PRECISION = {"timestampFormat": "y-M-d H:m:s.SSSSSS X", "timestampNTZFormat": "y-M-d H:m:s.SSSSSS"}
 
+# A group with more distinct values than this moves from a task's memory to its disk.
+_VALUES_IN_MEMORY = 1_000_000
+_GROUPS_PER_BATCH = 10_000
+
 
 def vectorised_rule(function: Callable, result_type: str) -> Rule:
     """A rule that calls ``function`` on whole batches: values come and go as a series, and rows as a frame."""
@@ -92,25 +103,89 @@ class MergeableEstimator:
 
 
 @dataclass(frozen=True)
-class WholeGroupEstimator:
-    """Any function of a whole group, given as its distinct values in ascending order and how often each occurs.
+class RankedEstimator:
+    """An order statistic for groups of any size, such as the median ``RankedEstimator(exact_quantile(0.5))``.
 
-    Values are counted before the group is brought together, so its cost follows its variety and not its rows.
+    ``aggregate`` runs over the columns of ``quantiles.ranked_values``, which ranks a large group across many tasks.
     """
 
-    function: Callable[[np.ndarray, np.ndarray], float]
+    aggregate: Column
 
     def over(self, values: DataFrame) -> DataFrame:
-        @F.arrow_udf("double")
-        def estimate(groups: pa.Array) -> pa.Array:
-            tallies = ([part.to_numpy(zero_copy_only=False) for part in group.values.flatten()] for group in groups)
-            return pa.array([float(self.function(*tally)) for tally in tallies], pa.float64())
+        names = values.schema["_group"].dataType.names
+        keys = [f"_key{number}" for number in range(len(names))]
+        ranked = ranked_values(values.select("_group.*", "_value").toDF(*keys, "_value"), "_value", keys)
+        found = ranked.groupBy(*keys).agg(or_zero(F.sum("copies")).alias("_count"), self.aggregate.alias("_estimate"))
+        group = F.struct(*(F.col(key).alias(name) for key, name in zip(keys, names)))
+        return found.select(group, "_count", F.col("_estimate").cast("double"))
+
+
+class _SpillingArray:
+    """An array built from pieces, which moves to a temporary file when it is long. Python objects stay in memory."""
+
+    def __init__(self):
+        self._pieces, self._length, self._file = [], 0, None
+
+    def extend(self, piece: np.ndarray) -> None:
+        self._pieces.append(piece)
+        self._length += len(piece)
+        if self._length > _VALUES_IN_MEMORY and not piece.dtype.hasobject:
+            self._file = self._file or tempfile.TemporaryFile()
+            self._file.writelines(held.tobytes() for held in self._pieces)
+            self._pieces = [piece[:0]]
+
+    def whole(self) -> np.ndarray:
+        if self._file is None:
+            return np.concatenate(self._pieces)
+        self._file.flush()
+        return np.memmap(self._file, self._pieces[0].dtype, "r")
 
-        counted = values.groupBy("_group", "_value").count().groupBy("_group")
-        return counted.agg(F.sum("count"), estimate(F.sort_array(F.collect_list(F.struct("_value", "count")))))
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
 
 
-Estimator = Rule | MergeableEstimator | WholeGroupEstimator
+@dataclass(frozen=True)
+class WholeGroupEstimator:
+    """Any function of a whole group, given as its distinct values in ascending order and how often each occurs.
+
+    Spark counts and sorts the values and streams them to the function's task, where long arrays are mapped from disk;
+    those of Python objects, such as text and decimals, must fit its memory. One call cannot be shared among tasks, so
+    prefer an aggregate, a ``MergeableEstimator`` or a ``RankedEstimator`` where the rule can be written as one.
+    """
+
+    function: Callable[[np.ndarray, np.ndarray], float]
+
+    def over(self, values: DataFrame) -> DataFrame:
+        schema = values.select("_group", F.lit(0).cast("bigint").alias("_count"), F.lit(0.0).alias("_estimate")).schema
+        counted = values.groupBy("_group", "_value").count()
+        ordered = counted.repartition("_group").sortWithinPartitions("_group", "_value")
+        ordered = ordered.withColumn("_spelled", F.to_json("_group", _FULL_PRECISION))
+        return ordered.mapInArrow(self._estimate_runs, schema)
+
+    def _estimate_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pieces() -> Iterator[tuple]:
+            for batch in batches:
+                keys = pc.run_end_encode(batch["_spelled"])
+                ends = keys.run_ends.to_numpy()
+                tallies = (np.split(batch[name].to_numpy(zero_copy_only=False), ends) for name in ("_value", "count"))
+                yield from zip(keys.values.to_pylist(), batch["_group"].take(ends - 1), *tallies)
+
+        rows = (self._estimate(run) for _, run in groupby(pieces(), itemgetter(0)))
+        while lot := list(islice(rows, _GROUPS_PER_BATCH)):
+            yield pa.record_batch([pa.array(column) for column in zip(*lot)], ["_group", "_count", "_estimate"])
+
+    def _estimate(self, run: Iterator[tuple]) -> tuple[pa.Scalar, int, float]:
+        with closing(_SpillingArray()) as values, closing(_SpillingArray()) as copies:
+            count = 0
+            for _, group, some_values, their_copies in run:
+                values.extend(some_values)
+                copies.extend(their_copies)
+                count += int(their_copies.sum())
+            return group, count, float(self.function(values.whole(), copies.whole()))
+
+
+Estimator = Rule | MergeableEstimator | RankedEstimator | WholeGroupEstimator
 
 
 def estimate_groups(frame: DataFrame, by: Sequence[str], value: str, estimator: Estimator) -> DataFrame:

@@ -4,15 +4,17 @@ import math
 
 import numpy as np
 
+from tallyloom.operators.quantiles import exact_quantile
 from tallyloom.operators.rules import (
     MergeableEstimator,
+    RankedEstimator,
     WholeGroupEstimator,
     estimate_groups,
     scalar_rule,
     vectorised_rule,
 )
 from tallyloom.plans import ledger, members, reviews
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 def test_supplied_rules_for_values_and_rows(spark, odd_dir):
@@ -52,3 +54,25 @@ def test_a_group_of_any_size_reaches_the_estimator_as_counted_values(spark):
     rows = spark.range(12_000_000).selectExpr("'kiosk' AS login", "least(id % 4, 2) AS value")
     mode = WholeGroupEstimator(lambda values, copies: values[copies.argmax()] + len(values) / 10)
     assert_same_rows(estimate_groups(rows, ["login"], "value", mode), [("kiosk", 12_000_000, 2.3)])
+
+
+def test_a_varied_group_is_streamed_to_disk_and_reaches_the_estimator_whole(spark):
+    def checked_total(values, copies):
+        assert (np.diff(values) > 0).all() and isinstance(values, np.memmap) == (len(values) > 10)
+        return values @ copies
+
+    login = "CASE WHEN id < 10 THEN 'a' WHEN id < 20 THEN 'z' WHEN id >= 30 THEN 'kiosk' END AS login"
+    rows = spark.range(1_500_000).selectExpr(login, "id AS value")
+    found = estimate_groups(rows, ["login"], "value", WholeGroupEstimator(checked_total))
+    expected = [("a", 10, 45), ("z", 10, 145), (None, 10, 245), ("kiosk", 1_499_970, sum(range(30, 1_500_000)))]
+    assert_same_rows(found, expected, tolerance=0)
+    assert "collect_list" not in final_plan(found)
+
+
+def test_order_statistics_are_ranked_across_tasks(spark, many_tasks):
+    rows = spark.range(9_000).selectExpr("IF(id < 6, NULL, 'kiosk') AS value", "id * id AS amount")
+    squares, decile = np.arange(9_000) ** 2, RankedEstimator(exact_quantile(0.9))
+    found = estimate_groups(rows, ["value"], "amount", decile)
+    assert_same_rows(found, [(None, 6, np.quantile(squares[:6], 0.9)), ("kiosk", 8_994, np.quantile(squares[6:], 0.9))])
+    assert "collect_list" not in final_plan(found)
+    assert_same_rows(estimate_groups(rows, [], "amount", decile), [(9_000, np.quantile(squares, 0.9))])
