@@ -12,11 +12,14 @@ from tallyloom.llm.minhash import MinHash
 from tallyloom.llm.mixing import planned_copies, source_rates
 from tallyloom.llm.near_dedup import near_duplicates
 from tallyloom.llm.secret_scan import BASE_KINDS, scan_secrets
+from tallyloom.llm.sharding import shard_documents
 from tallyloom.llm.toxicity import ToxicityModel
 
 # The training mix: weights dealt round the sources by name, one and a half epochs in all, no source seen over twice.
 TRAINING_MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_rate": 2.0}
 
+TRAINING_SHARDS = 24
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in the fold that a classifier is tested on. A row without an id is in none."""
@@ -92,3 +95,10 @@ def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its group, where documents that share 85% of their three-word shingles are linked."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     return near_duplicates(docs, MinHash(shingle_words=3, threshold=0.85)).drop("text_key")
+
+
+def shard_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of every document. Shards are balanced by bytes, so one more would move all their borders."""
+    placed = shard_documents(read_corpus_table(spark, sf_dir, "documents"), TRAINING_SHARDS)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

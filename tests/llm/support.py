@@ -1,7 +1,9 @@
 """Small corpora, and the plain definitions that the operators are compared with."""
 
+import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -21,6 +23,7 @@ from tallyloom.workspace import literal_table
 CLASHING_NAMES = """
     text_key document place plan source_key kept keep_id count score lang_pred found node size source_size target rate
     copies words n_words label labels start end findings host path rule verdict tokens segment _slice _key dotted.name
+    group offset slot tree digest lo hi leaf proof key run word n length
 """.split()
 
 
@@ -79,3 +82,56 @@ def sql_result(data_dir: str, name: str) -> pa.Table:
 
 def runs_in_the_jvm_alone(frame: DataFrame) -> bool:
     return not re.search("Eval|InArrow|InPandas|RDD", frame._jdf.queryExecution().executedPlan().toString())
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def plain_leaf(row: dict) -> str:
+    values = [row.get(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def _plain_tree(digests: list[str], fanout: int) -> tuple[str, list[list[dict]]]:
+    proofs, places = [[] for _ in digests], range(len(digests))
+    while len(digests) > 1:
+        for proof, place in zip(proofs, places):
+            start = place - place % fanout
+            proof.append({"left": "".join(digests[start:place]), "right": "".join(digests[place + 1 : start + fanout])})
+        digests = [sha256("".join(digests[start : start + fanout])) for start in range(0, len(digests), fanout)]
+        places = [place // fanout for place in places]
+    return digests[0], proofs
+
+
+def plain_proofs(rows: list[dict], fanout: int = 8) -> list[tuple]:
+    """Each row's id, leaf, subroot, root and proof, in the order of the leaves."""
+    parts = defaultdict(list)
+    for row in rows:
+        parts[row.get("lang")].append((row["doc_id"] is not None, row["doc_id"], plain_leaf(row)))
+    ordered = [sorted(parts[lang]) for lang in sorted(parts, key=lambda lang: (lang is not None, lang))]
+    trees = [_plain_tree([leaf for *_, leaf in part], fanout) for part in ordered]
+    root, uppers = _plain_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (doc_id, leaf, subroot, root, lower + upper)
+        for part, (subroot, lowers), upper in zip(ordered, trees, uppers)
+        for (_, doc_id, leaf), lower in zip(part, lowers)
+    ]
+
+
+def plain_variants(occurrences: Iterable[str], min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Word, form, root, n, near words and the form's n, by trying every deletion and replacement of every word."""
+    n = {word: count for word, count in Counter(occurrences).items() if len(word) >= min_length and count >= min_count}
+    near, letters = defaultdict(set), {"", *"".join(n)}
+    for word in n:
+        edited = {word[:at] + letter + word[at + 1 :] for at in range(len(word)) for letter in letters}
+        for other in (edited & n.keys()) - {word}:
+            near[word].add(other)
+            near[other].add(word)
+    best = {word: min(others, key=lambda other: (-n[other], other)) for word, others in near.items()}
+    forms = {word: other for word, other in best.items() if n[other] >= 2 * n[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n[w], len(near[w]), n.get(forms.get(w))) for w in n)
