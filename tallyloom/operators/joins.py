@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.workspace import is_pinned
@@ -62,6 +62,26 @@ def rows_without_key(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup(rows, unwanted.distinct(), unwanted.columns, "anti").select(rows.columns)
 
 
+def rows_possibly_with_key(rows: DataFrame, wanted: DataFrame, slot_bits: int = 21) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and a few others, without shuffling any of them.
+
+    The keys go into a Bloom filter of at most ``2 ** slot_bits`` words, which is broadcast however many they are. It
+    lets about one other row in a hundred through while there are up to four keys to a word, and more beyond that.
+    """
+    code, one = F.xxhash64(*wanted.columns), F.lit(1).cast("bigint")
+    slot = F.shiftrightunsigned(code, 64 - slot_bits)
+    first, second, third = (F.call_function("shiftleft", one, _six_bits(code, place)) for place in range(3))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word"))
+    # A semi join would be pushed below the making of the key, which would then be worked out once for every bit.
+    joined = rows.join(F.broadcast(words), (slot == F.col("_slot")) & (F.col("_word").bitwiseAND(bits) == bits))
+    return joined.drop("_slot", "_word")
+
+
+def _six_bits(code: Column, place: int) -> Column:
+    return F.shiftright(code, 6 * place).bitwiseAND(63).cast("int")
+
+
 def match_rows(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "full", *, match_nulls: bool = False
 ) -> DataFrame:

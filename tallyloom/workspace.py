@@ -132,7 +132,8 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that ``frame`` reads."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
@@ -143,7 +144,7 @@ def pin(frame: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     Its size is checked: a small one becomes a local table, which joins broadcast, and a large one is materialized.
     The summary of a large input is written before it is measured, so that it is never computed twice.
     """
-    is_costly = _input_bytes(frame) > MAX_REREAD_BYTES
+    is_costly = input_bytes(frame) > MAX_REREAD_BYTES
     summary = materialize(frame) if is_costly else frame
     head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_PINNED_BYTES:
@@ -192,9 +193,9 @@ def on_all_cores(frame: DataFrame, key: str, scan: DataFrame) -> DataFrame:
     return spread(frame, key) if is_narrow else frame
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *jobs: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Run independent Spark jobs at the same time, so that one's last tasks do not leave the cluster idle."""
     shared_folder(spark)
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

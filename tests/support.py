@@ -103,6 +103,18 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a plan that is not adaptive, and count the rows written by all of its shuffles."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    frame.toArrow()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def archive_lines(lines: Iterable[str], day: int = 1, name: str = "a.gz") -> list[dict]:
     """The rows of one archived file of February 2019."""
     file = {"object_key": f"{day}/{name}", "archive_day": date(2019, 2, day), "topic": "event-prod"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom import workspace
 from tallyloom.functions.dates import DayRange, day_of
 from tallyloom.operators import timeseries
-from tallyloom.operators.joins import lookup, match_rows
+from tallyloom.operators.joins import lookup, match_rows, rows_possibly_with_key
 from tallyloom.operators.ordering import top_k_per_group, with_position
 from tallyloom.plans import codes, members, monitoring, reviews, settlement, stocks
 from tallyloom.sources.tables import read_table
@@ -131,3 +131,10 @@ def test_the_summary_of_a_large_input_is_computed_once(spark, monkeypatch, max_r
     counted = F.udf(lambda value: calls.add(1) or value, "bigint")
     summary = workspace.pin(spark.range(50).groupBy(counted("id").alias("key")).count(), max_rows)
     assert (summary.count(), summary.isLocal(), calls.value) == (50, max_rows == 50, 50)
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others_without_shuffling_them(spark):
+    rows = spark.range(200_000).selectExpr("sha2(string(id), 256) AS key", "id")
+    kept = rows_possibly_with_key(rows, rows.filter("id % 100 = 0").select("key"), slot_bits=9)
+    assert kept.filter("id % 100 = 0").count() == 2_000 and kept.count() < 4_500
+    assert "hashpartitioning(key" not in final_plan(kept)
