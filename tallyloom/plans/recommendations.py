@@ -13,7 +13,7 @@ from tallyloom.operators.ordering import top_k, top_k_per_group
 from tallyloom.operators.sampling import split_where
 from tallyloom.plans import job
 from tallyloom.plans.scoring import publish_estimates
-from tallyloom.recommend import collaborative, factors, similarity, svd, top_items
+from tallyloom.recommend import collaborative, factors, prefix_join, similarity, svd, top_items
 from tallyloom.sources.reports import Report
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize, pin
@@ -111,11 +111,21 @@ def item_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_users(
     spark: SparkSession, data_dir: str, *, k: int = 10, block_size: int = similarity.BLOCK_SIZE
 ) -> DataFrame:
-    """Find about the ``k`` most similar users of every user, at a cost linear in the ratings."""
+    """Find about the ``k`` most similar users of every user, at a cost linear in the ratings.
+
+    ``user_cosine_neighbours`` starts from this search and then finds what it missed.
+    """
     found = similarity.nearest_users(_latest_ratings(spark, data_dir), k, block_size)
     return found.select("user_id", "neighbour_rank", "neighbour_id", "cosine")
 
 
+@job
+def user_cosine_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Find exactly the ``k`` most similar users of every user, however popular an item or busy a user is."""
+    found = prefix_join.exact_nearest_users(_latest_ratings(spark, data_dir), k)
+    return found.select("user_id", "neighbour_rank", "neighbour_id", "shared_items", "cosine")
+
+
 @job
 def predict_user_cf(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Predict held-out ratings from other users' deviations, weighted by cosine distance and by cosine similarity."""
