@@ -4,20 +4,19 @@ The index has one entry per login. A null field is an absent one: patches never
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import stack
+from tallyloom.operators.joins import align_on_key, stack
 from tallyloom.operators.ordering import with_running_total
 from tallyloom.operators.patches import backfill_patches, merge_patches
 from tallyloom.operators.profiling import profile_columns
 from tallyloom.plans import job
+from tallyloom.sources.buckets import PatchedTable
 from tallyloom.sources.delivery import Channel, Transport
 from tallyloom.sources.files import write_lines
 from tallyloom.sources.reports import Report
-from tallyloom.sources.stores import UpsertTable
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import new_folder
 
@@ -49,11 +48,10 @@ def document_field(column: str) -> str:
     return first + "".join(map(str.capitalize, others))
 
 
-def profile_index(spark: SparkSession, store_dir: str | None = None) -> UpsertTable:
+def profile_index(spark: SparkSession, store_dir: str | None = None) -> PatchedTable:
     """The stored index, in which a later upsert overwrites just the fields that it has."""
     schema = ", ".join(f"{name} string" for name in (*PROFILE_FIELDS, *SUPPLEMENT_FIELDS))
-    merge = partial(merge_patches, keys=["login_id"], order="commit_no")
-    return UpsertTable(spark, f"{store_dir or new_folder(spark, 'profiles')}/index", schema, merge)
+    return PatchedTable(spark, f"{store_dir or new_folder(spark, 'profiles')}/index", schema, "login_id")
 
 
 def profile_documents(profiles: DataFrame) -> DataFrame:
@@ -95,19 +93,20 @@ def profile_merge_backfill(spark: SparkSession, data_dir: str, *, store_dir: str
     if index.is_new():
         documents = profile_documents(read_table(spark, data_dir, "user_profiles"))
         index.upsert(merge_patches(documents, ["login_id"], "profile_id"))
-    known = index.read().select("login_id", F.lit(False).alias("inserted"))
 
     supplements = read_table(spark, data_dir, "extra_profiles").select("login_id", "extra_id", *SUPPLEMENT_FIELDS)
-    index.upsert(merge_patches(supplements.filter(F.isnotnull("login_id")), ["login_id"], "extra_id"))
+    supplements = supplements.filter(F.isnotnull("login_id"))
+    inserted = index.new_keys(supplements).withColumn("inserted", F.lit(True))
+    index.upsert(merge_patches(supplements, ["login_id"], "extra_id"))
     filled = index.upsert(backfill_patches(index.read(), ["login_id"], "image", "activity_image"))
 
     entries = index.read().select("login_id", "email", "image", *SUPPLEMENT_FIELDS)
-    entries = entries.join(known, "login_id", "left")
-    entries = entries.join(filled.select("login_id", F.lit(True).alias("backfilled")), "login_id", "left")
-    return entries.fillna({"inserted": True, "backfilled": False})
+    changes = align_on_key([inserted, filled.select("login_id", F.lit(True).alias("backfilled"))], "login_id")
+    return entries.join(changes, "login_id", "left").fillna({"inserted": False, "backfilled": False})
 
 
-def _update_requests(rows: DataFrame, table: str, step: int, source_id: str, fields: Sequence[str]) -> DataFrame:
+def update_requests(rows: DataFrame, table: str, step: int, source_id: str, fields: Sequence[str]) -> DataFrame:
+    """An upsert for each row, keyed ``<table>/<id>/<login>``, in its login's lane by ``step`` and then by id."""
     return rows.select(
         F.concat_ws("/", F.lit(table), source_id, "login_id").alias("request_key"),
         upsert_request(fields).alias("body"),
@@ -129,8 +128,8 @@ def profile_update_delivery(
     profiles = profile_documents(read_table(spark, data_dir, "user_profiles"))
     supplements = read_table(spark, data_dir, "extra_profiles").filter(F.isnotnull("login_id"))
     requests = [
-        _update_requests(profiles, "user_profiles", 1, "profile_id", PROFILE_FIELDS),
-        _update_requests(supplements, "extra_profiles", 2, "extra_id", ("login_id", *SUPPLEMENT_FIELDS)),
+        update_requests(profiles, "user_profiles", 1, "profile_id", PROFILE_FIELDS),
+        update_requests(supplements, "extra_profiles", 2, "extra_id", ("login_id", *SUPPLEMENT_FIELDS)),
     ]
     channel = Channel(spark, store_dir, "profiles", transport)
     channel.send(stack(requests), in_order=True)

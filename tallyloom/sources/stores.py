@@ -39,7 +39,7 @@ class AppendTable:
         appending(rows).parquet(self.path)
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
     """A folder with the rows of the upserts ``first`` to ``number``."""
 
     number: int
@@ -71,7 +71,7 @@ class UpsertTable:
         self.merge = merge
         self.max_changes = max_changes
         # The only writer knows what it has written, and need not list the folder for every batch.
-        self._written: list[_Commit] | None = None
+        self._written: list[Commit] | None = None
 
     def is_new(self) -> bool:
         return not self._commits()
@@ -83,11 +83,14 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later upserts do not affect the returned rows."""
-        return self._merged(_live(self._commits()))
+        return self._merged(self.live_commits())
+
+    def live_commits(self) -> list[Commit]:
+        return _live(self._commits())
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Store ``changes``, which have one row per key and any of the table's columns, and return them as stored."""
-        live, self._written = self._written or _live(self._commits()), None
+        live, self._written = self._written or self.live_commits(), None
         number = live[-1].number + 1 if live else 0
         added = self._commit(changes.to(self.schema), number, number)
         live.append(added)
@@ -97,19 +100,24 @@ class UpsertTable:
         self._written = live
         return self._merged([added])
 
-    def _commit(self, rows: DataFrame, number: int, first: int) -> _Commit:
+    def _commit(self, rows: DataFrame, number: int, first: int) -> Commit:
         folder = f"{self.path}/{number:010d}-{'changes' if first == number else f'since{first}'}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        folder = self._write(rows, folder, is_oldest=first == 0)
         if not path_exists(self.spark, f"{folder}/_SUCCESS"):
             raise RuntimeError(f"No _SUCCESS marker was found in {folder}, so readers would not see its rows")
-        return _Commit(number, first, folder)
+        return Commit(number, first, folder)
+
+    def _write(self, rows: DataFrame, folder: str, is_oldest: bool) -> str:
+        """Write a commit's rows and return its folder, whose name may be extended to say how they are laid out."""
+        rows.write.parquet(folder)
+        return folder
 
-    def _commits(self) -> list[_Commit]:
+    def _commits(self) -> list[Commit]:
         found = map(self._COMPLETE.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
         parts = (match.groups() for match in found if match)
-        return [_Commit(int(last), int(last if alone else since or 0), path) for path, last, alone, since in parts]
+        return [Commit(int(last), int(last if alone else since or 0), path) for path, last, alone, since in parts]
 
-    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         parts = [self.spark.read.schema(self.schema).parquet(commit.path) for commit in commits]
         if len(parts) <= 1:
             return parts[0] if parts else literal_table(self.spark, [], self.schema)
@@ -117,7 +125,7 @@ class UpsertTable:
         return self.merge(stack(numbered)).select(self.schema.names)
 
 
-def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+def _live(commits: Sequence[Commit]) -> list[Commit]:
     """The commits, oldest first, whose rows no later one holds."""
     live = []
     for commit in sorted(commits, reverse=True):
