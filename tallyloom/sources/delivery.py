@@ -7,32 +7,36 @@ It may also name a ``lane``, such as a service or a login, and its ``sequence``
 import json
 import re
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import time_literal
-from tallyloom.operators.patches import earliest_row
+from tallyloom.functions.numeric import or_zero
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.patches import earliest_row, latest_row
 from tallyloom.sources.files import appending
+from tallyloom.sources.sending import Batch, Patience, Refusal, Request, Sender, Transport
 from tallyloom.sources.stores import AppendTable
 from tallyloom.workspace import literal_table, new_folder, path_exists, qualified_path
 
-# Sends one batch, given as bodies by request key, and raises if the batch was not accepted.
-Transport = Callable[[Mapping[str, str]], None]
-
 REQUEST_SCHEMA = "request_key string, body string"
 STORED_SCHEMA = f"{REQUEST_SCHEMA}, lane string, sequence array<bigint>"
-OUTCOME_SCHEMA = "request_key string, error string, attempted_at timestamp_ntz"
+_ATTEMPT_SCHEMA = "request_key string, error string, refused boolean, lane string, body string"
+OUTCOME_SCHEMA = f"{_ATTEMPT_SCHEMA}, run_no int, attempted_at timestamp_ntz"
+
+# The HTTP statuses that find fault with the request itself: malformed, unknown or gone, too large, of the wrong kind.
+REFUSING_STATUSES = (400, 404, 410, 413, 415, 422)
 
 
 class DeliveryError(RuntimeError):
@@ -40,19 +44,32 @@ class DeliveryError(RuntimeError):
 
 
 class Outbox:
-    """Requests stored before they are sent, and the outcome of every attempt; ``error`` is null on success."""
+    """Requests stored before they are sent, their corrections, and the outcomes; ``error`` is null on success."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._requests = AppendTable(spark, f"{folder}/requests", ["request_key"])
-        self._outcomes = AppendTable(spark, f"{folder}/outcomes", ["request_key", "attempted_at"])
+        self._corrections = AppendTable(spark, f"{folder}/corrections", ["request_key", "revision"])
+        self._outcomes = AppendTable(spark, f"{folder}/outcomes", ["request_key", "run_no"])
 
     def enqueue(self, requests: DataFrame) -> None:
         """Store the requests whose key is new."""
         self._requests.append_missing(requests.to(StructType.fromDDL(STORED_SCHEMA)))
 
+    def mend(self, corrected: DataFrame) -> None:
+        """Give dead letters, by ``request_key``, a new ``body``. They keep their place; other keys are ignored."""
+        revision = self._corrections.read("revision int").agg(or_zero(F.max("revision"))).first()[0] + 1
+        wanted = corrected.select("request_key", "body").join(self.dead_letters(), "request_key", "semi")
+        appending(wanted.withColumn("revision", F.lit(revision))).parquet(self._corrections.path)
+
     def requests(self) -> DataFrame:
-        return self._requests.read(STORED_SCHEMA)
+        """The stored requests, each with its latest body."""
+        stored = self._requests.read(STORED_SCHEMA)
+        if not path_exists(self.spark, self._corrections.path):
+            return stored
+        latest = latest_row(self._corrections.read(f"{REQUEST_SCHEMA}, revision int"), ["request_key"], ["revision"])
+        mended = stored.join(latest.withColumnRenamed("body", "mended"), "request_key", "left")
+        return mended.withColumn("body", F.coalesce("mended", "body")).select(stored.columns)
 
     def outcomes(self) -> DataFrame:
         return self._outcomes.read(OUTCOME_SCHEMA)
@@ -64,52 +81,96 @@ class Outbox:
         """The stored requests without a successful attempt."""
         return self.requests().join(self.delivered_keys(), "request_key", "anti")
 
-    def deliver(self, transport: Transport, batch_size: int = 2_000, *, in_order: bool = False) -> int:
-        """Send what is undelivered and return how many requests that was.
+    def dead_letters(self) -> DataFrame:
+        """The last failure of each undelivered request: its key, lane and body, and the answer as ``error``."""
+        failures = self.outcomes().filter(F.isnotnull("error")).join(self.delivered_keys(), "request_key", "anti")
+        return latest_row(failures, ["request_key"], ["run_no"])
+
+    def statuses(self) -> DataFrame:
+        """Every request's key, lane and ``outcome``, and the runs that first refused and delivered it.
 
-        A failed batch does not stop the others, and never holds two lanes. ``in_order`` instead streams each lane
-        through one task by its sequence, and holds back the rest of a lane after a failure. ``DeliveryError`` is raised
-        after all outcomes are recorded.
+        It is ``delivered``, ``refused``, ``failed`` for another reason, ``held`` behind the dead letter of its lane
+        that ``blocked_by`` names, or ``waiting``.
         """
+        history = self.outcomes().groupBy("request_key").agg(
+            F.min(F.when(F.col("refused"), F.col("run_no"))).alias("refused_run"),
+            F.min(F.when(F.isnull("error"), or_zero("run_no"))).alias("delivered_run"),
+            F.max(F.struct("run_no", "refused")).alias("last"),
+        )
+        rows = self._requests.read(STORED_SCHEMA).drop("body").join(history, "request_key", "left")
+        place = F.struct("sequence", "request_key")
+        stuck = rows.filter(F.isnotnull("last") & F.isnull("delivered_run") & F.isnotnull("sequence"))
+        rows = lookup(rows, stuck.groupBy("lane").agg(F.min(place).alias("blocker")), "lane", "left", match_nulls=True)
+        is_held = F.isnull("last") & (F.col("blocker") < place)
+        outcome = F.when(F.isnotnull("delivered_run"), "delivered").when(F.col("last.refused"), "refused")
+        outcome = outcome.when(F.isnotnull("last"), "failed").when(is_held, "held").otherwise("waiting")
+        blocked_by = F.when(is_held, F.col("blocker.request_key")).alias("blocked_by")
+        return rows.select("request_key", "lane", outcome.alias("outcome"), "refused_run", "delivered_run", blocked_by)
+
+    def deliver(
+        self,
+        transport: Transport,
+        batch_size: int = 2_000,
+        *,
+        in_order: bool = False,
+        set_aside: bool = False,
+        patience: Patience = Patience(),
+    ) -> int:
+        """Send what is undelivered, as one numbered run, and return how many requests were tried.
+
+        A failed batch is halved until its culprits stand alone, so only they become dead letters. ``in_order`` streams
+        each lane through one task by its sequence, and holds back the rest of a lane after a failure. ``DeliveryError``
+        is raised after all outcomes are recorded; with ``set_aside`` not for requests that the receiver refused.
+        """
+        attempt_type = to_arrow_type(StructType.fromDDL(_ATTEMPT_SCHEMA))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            halted = ()
-            for rows in (batch[at : at + batch_size] for batch in batches for at in range(0, len(batch), batch_size)):
-                due = [request for request in zip(*rows.to_pydict().values()) if request[0] not in halted]
-                for _, together in groupby(due, (lambda request: 0) if in_order else itemgetter(0)):
-                    (*_, last_lane), keys, bodies = zip(*together)
-                    error = None
-                    try:
-                        transport(dict(zip(keys, bodies)))
-                    except Exception as failure:
-                        error = f"{type(failure).__name__}: {failure}" + (f" (at {last_lane})" if last_lane else "")
-                        halted = (last_lane,) if in_order else ()
-                    yield pa.record_batch({"request_key": keys, "error": pa.array([error] * len(keys), pa.string())})
-
-        pending = self.undelivered()
-        pending = (pending.repartition("lane") if in_order else pending).sortWithinPartitions("lane", "sequence")
-        now = time_literal(datetime.now(timezone.utc))
-        attempts = pending.select("lane", "request_key", "body").mapInArrow(send, "request_key string, error string")
-        appending(attempts.withColumn("attempted_at", now)).parquet(self._outcomes.path)
-        recorded = self.outcomes().filter(F.col("attempted_at") == now)
-        sent, failed, example = recorded.agg(F.count("*"), F.count("error"), F.min("error")).first()
+            sender = Sender(transport, batch_size, in_order, patience)
+            for rows in batches:
+                outcomes = list(sender.send(map(Request, *rows.to_pydict().values())))
+                yield pa.RecordBatch.from_struct_array(pa.array(outcomes, attempt_type))
+
+        is_first = not path_exists(self.spark, self._outcomes.path)
+        run_no = 1 if is_first else self.outcomes().agg(or_zero(F.max("run_no"))).first()[0] + 1
+        failed_keys = self.outcomes().filter(F.isnotnull("error")).select("request_key", F.lit(True).alias("failed"))
+        pending = self.undelivered().join(failed_keys.distinct(), "request_key", "left")
+        pending = pending.repartition("lane") if in_order else pending
+        pending = pending.sortWithinPartitions("lane", "sequence", "request_key")
+        pending = pending.select("request_key", "body", "lane", F.isnotnull("failed"))
+        attempts = pending.mapInArrow(send, _ATTEMPT_SCHEMA)
+        stamps = {"run_no": F.lit(run_no), "attempted_at": time_literal(datetime.now(timezone.utc))}
+        appending(attempts.withColumns(stamps)).parquet(self._outcomes.path)
+
+        is_fault = F.isnotnull("error") & ~(F.col("refused") & set_aside)
+        example = F.min(F.when(is_fault, F.concat_ws(" ", "request_key", "lane", "error")))
+        recorded = self.outcomes().filter(F.col("run_no") == run_no)
+        sent, failed, example = recorded.agg(F.count("*"), F.count_if(is_fault), example).first()
         if failed:
-            raise DeliveryError(f"{failed} of {sent} requests failed, for example with {example}")
+            raise DeliveryError(f"{failed} of {sent} requests failed, for example {example}")
         return sent
 
 
 class FolderTransport:
-    """Delivers each batch as a JSON-lines file in a folder that all executors can reach."""
+    """Delivers each batch as a JSON-lines file in a folder that all executors can reach.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``inspect`` sees a batch first, and may raise a ``Refusal`` on behalf of whoever reads the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inspect: Transport | None = None):
         self.folder = folder
+        self.inspect = inspect
         # Tasks write through Arrow's file systems, which know Hadoop's s3a scheme as s3.
         self._uri = re.sub("^s3a:", "s3:", qualified_path(spark, folder))
 
-    def __call__(self, batch: Mapping[str, str]) -> None:
+    def __call__(self, batch: Batch) -> None:
+        if self.inspect:
+            self.inspect(batch)
         file_system, folder = FileSystem.from_uri(self._uri)
         now, name = time.time_ns(), uuid.uuid4().hex
-        records = ({"request_key": key, "body": batch[key], "arrival": [now, place]} for place, key in enumerate(batch))
+        records = (
+            {"request_key": key, "body": body, "lane": batch.lanes[key], "arrival": [now, place]}
+            for place, (key, body) in enumerate(batch.items())
+        )
         file_system.create_dir(folder)
         # Readers skip names that start with an underscore, so they never see half a batch.
         with file_system.open_output_stream(f"{folder}/_{name}") as stream:
@@ -118,23 +179,30 @@ class FolderTransport:
 
     def arrivals(self, spark: SparkSession) -> DataFrame:
         """One row per request key, however often it was sent. ``arrival`` orders them by when they first came."""
-        schema = f"{REQUEST_SCHEMA}, arrival array<bigint>"
+        schema = f"{REQUEST_SCHEMA}, lane string, arrival array<bigint>"
         if not path_exists(spark, self.folder):
             return literal_table(spark, [], schema)
         return earliest_row(spark.read.schema(schema).json(self.folder), ["request_key"], ["arrival"])
 
     def received(self, spark: SparkSession) -> DataFrame:
         """What the receiver holds."""
-        return self.arrivals(spark).drop("arrival")
+        return self.arrivals(spark).drop("lane", "arrival")
 
 
 class Channel:
     """One job's outbox in a store that other jobs may share, and its transport, by default ``received/<name>``."""
 
-    def __init__(self, spark: SparkSession, store_dir: str | None, name: str, transport: Transport | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store_dir: str | None,
+        name: str,
+        transport: Transport | None,
+        inspect: Transport | None = None,
+    ):
         self.store_dir = store_dir or new_folder(spark, name)
         self.outbox = Outbox(spark, f"{self.store_dir}/outbox/{name}")
-        self.transport = transport or FolderTransport(spark, f"{self.store_dir}/received/{name}")
+        self.transport = transport or FolderTransport(spark, f"{self.store_dir}/received/{name}", inspect)
 
     def send(self, requests: DataFrame, *, in_order: bool = False) -> None:
         """Store the new requests, then deliver them and whatever earlier runs left undelivered."""
@@ -149,11 +217,17 @@ class Channel:
         if isinstance(self.transport, FolderTransport):
             return self.transport.arrivals(self.outbox.spark)
         delivered = self.outbox.requests().join(self.outbox.delivered_keys(), "request_key", "semi")
-        return delivered.select("request_key", "body", F.col("sequence").alias("arrival"))
+        return delivered.select("request_key", "body", "lane", F.col("sequence").alias("arrival"))
 
 
 class HttpTransport:
-    """Posts each body to ``url`` with its key, percent-encoded, in an ``Idempotency-Key`` header."""
+    """Posts each body to ``url`` with its key, percent-encoded, in an ``Idempotency-Key`` header.
+
+    ``{lane}`` in the URL stands for the request's lane, as in ``https://search.example/users/_update/{lane}``.
+    """
+
+    # Each request is a call of its own, so none has to be sent again because a later one failed.
+    batch_size = 1
 
     def __init__(
         self,
@@ -167,9 +241,15 @@ class HttpTransport:
         self.timeout = timeout
         self.opener = opener
 
-    def __call__(self, batch: Mapping[str, str]) -> None:
+    def __call__(self, batch: Batch) -> None:
         for key, body in batch.items():
+            url = re.sub(r"\{lane\}", lambda _: urllib.parse.quote(batch.lanes[key], safe=""), self.url)
             headers = {**self.headers, "Idempotency-Key": urllib.parse.quote(key)}
-            request = urllib.request.Request(self.url, body.encode(), headers, method="POST")
-            with self.opener(request, timeout=self.timeout) as response:
-                response.read()
+            request = urllib.request.Request(url, body.encode(), headers, method="POST")
+            try:
+                with self.opener(request, timeout=self.timeout) as response:
+                    response.read()
+            except urllib.error.HTTPError as answer:
+                if answer.code not in REFUSING_STATUSES:
+                    raise
+                raise Refusal(f"{answer.code} {answer.read(2_000).decode(errors='replace')}") from answer

@@ -139,7 +139,7 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     assert tuples(table().read().filter("id = 7")) == [(7, 3)] and table().read().count() == 50_000
 
 
-def test_only_failed_batches_are_sent_again(spark, tmp_path):
+def test_only_failed_requests_are_sent_again(spark, tmp_path):
     folder = FolderTransport(spark, f"{tmp_path}/in box")
 
     def flaky(batch):
@@ -150,11 +150,11 @@ def test_only_failed_batches_are_sent_again(spark, tmp_path):
     outbox = Outbox(spark, f"{tmp_path}/outbox")
     requests = [(str(n), f"body\n{n}") for n in range(10)]
     outbox.enqueue(literal_table(spark, requests, "request_key string, body string").coalesce(1))
-    with pytest.raises(DeliveryError, match="4 of 10"):
+    with pytest.raises(DeliveryError, match="1 of 10 .* 3 ConnectionError"):
         outbox.deliver(flaky, batch_size=4)
-    assert [outbox.deliver(folder, batch_size=3), outbox.deliver(flaky)] == [4, 0]
+    assert [outbox.deliver(folder, batch_size=3), outbox.deliver(flaky)] == [1, 0]
     assert tuples(folder.received(spark)) == requests
-    assert outbox.outcomes().count() == 14
+    assert outbox.outcomes().count() == 11
 
 
 def test_http_requests_carry_an_idempotency_key():
