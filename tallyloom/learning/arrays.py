@@ -1,15 +1,21 @@
-"""Moving between Arrow batches and NumPy inside tasks, and adding up what the tasks compute."""
+"""Moving between Arrow batches and NumPy inside tasks, adding up what the tasks compute, and saving the result."""
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyloom.workspace import literal_table
 
 # How many partial sums one task, or the application at the end, adds up.
 _FAN_IN = 16
 
+_ARRAY_SCHEMA = "name string, shape array<int>, values array<double>"
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
@@ -32,16 +38,23 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def sum_over_batches(frame: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
-    """Add up a fixed-size vector computed from each batch of rows; None if there are no rows.
+    """Add up a fixed-size vector computed from each batch of rows; None if there are no rows."""
+    return sum_over_partitions(frame, lambda batches: sum(map(statistic, batches)))
+
+
+def sum_over_partitions(
+    frame: DataFrame, statistic: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+) -> np.ndarray | None:
+    """Add up a fixed-size vector computed from the batches of each partition that has rows; None if none has.
 
     Partial sums are combined in a tree, so the amount gathered in any one place does not grow with the partitions.
     """
 
-    def added(part: Callable[[pa.RecordBatch], np.ndarray]):
+    def added(part: Callable[[Iterator[pa.RecordBatch]], np.ndarray]):
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(part(batch) for batch in batches if batch.num_rows)
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
+            filled = (batch for batch in batches if batch.num_rows)
+            if (first := next(filled, None)) is not None:
+                yield pa.record_batch({"total": [part(chain([first], filled)).astype(np.float64).tobytes()]})
 
         return add
 
@@ -52,6 +65,18 @@ def sum_over_batches(frame: DataFrame, statistic: Callable[[pa.RecordBatch], np.
     totals = frame.mapInArrow(added(statistic), "total binary")
     while partitions > _FAN_IN:
         partitions = math.ceil(partitions / _FAN_IN)
-        totals = totals.repartition(partitions).mapInArrow(added(decoded), "total binary")
+        totals = totals.repartition(partitions)
+        totals = totals.mapInArrow(added(lambda parts: sum(map(decoded, parts))), "total binary")
     gathered = totals.toArrow()
     return decoded(gathered) if gathered.num_rows else None
+
+
+def save_arrays(spark: SparkSession, folder: str, **arrays: ArrayLike) -> None:
+    """Write a model's few named arrays to a new folder, as a Parquet table of doubles."""
+    rows = [(name, np.shape(array), np.ravel(array).astype(np.float64)) for name, array in arrays.items()]
+    literal_table(spark, rows, _ARRAY_SCHEMA).coalesce(1).write.parquet(folder)
+
+
+def load_arrays(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    rows = spark.read.schema(_ARRAY_SCHEMA).parquet(folder).collect()
+    return {name: np.reshape(values, shape) for name, shape, values in rows}

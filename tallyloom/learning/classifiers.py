@@ -4,18 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.learning.training import HEAVY_WORK, LIGHT_WORK, fit_model, training_set
+from tallyloom.learning.training import LIGHT_WORK, fit_model, training_set
 
 
 class Learner(NamedTuple):
@@ -23,41 +18,27 @@ class Learner(NamedTuple):
 
     build: Callable[[int], Estimator]
     min_rows_per_task: int
+    classes: int = 2
+
+    def fit(self, examples: DataFrame) -> "Classifier":
+        return Classifier.fit(self, examples, self.classes)
 
 
 def logistic(c: float = 1.0) -> Learner:
     """Minimises ``c`` times the summed log loss plus half the squared coefficients of the unscaled features."""
     model = LogisticRegression(family="binomial", standardization=False, tol=1e-12, maxIter=200)
-    return Learner(lambda rows: model.setRegParam(1 / (c * rows)), LIGHT_WORK)
+    return Learner(lambda rows: model.copy().setRegParam(1 / (c * rows)), LIGHT_WORK)
 
 
-def softmax(c: float = 1.0, max_iterations: int = 100) -> Learner:
+def softmax(classes: int, c: float = 1.0, max_iterations: int = 100) -> Learner:
     """A linear model for many classes. The light penalty keeps it finite when classes are separable."""
     model = LogisticRegression(family="multinomial", tol=1e-3, maxIter=max_iterations)
-    return Learner(lambda rows: model.setRegParam(1 / (c * rows)), LIGHT_WORK)
-
-
-def decision_tree(max_depth: int = 20, thresholds: int = 64, seed: int = 101) -> Learner:
-    """An unpruned Gini tree that tries this many quantiles of each feature as thresholds."""
-    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=thresholds, seed=seed)
-    return Learner(lambda rows: tree, LIGHT_WORK)
-
-
-def random_forest(trees: int = 100, max_depth: int = 6, seed: int = 101) -> Learner:
-    """Gini trees on bootstrap samples. Each further level doubles the statistics that every task shuffles."""
-    forest = RandomForestClassifier(impurity="gini", numTrees=trees, maxDepth=max_depth, seed=seed)
-    return Learner(lambda rows: forest, HEAVY_WORK)
-
-
-def neural_network(layers: Sequence[int], max_iterations: int = 50, seed: int = 101) -> Learner:
-    """A feed-forward network of sigmoid units; ``layers`` runs from the features to the classes."""
-    network = MultilayerPerceptronClassifier(layers=list(layers), maxIter=max_iterations, tol=1e-9, seed=seed)
-    return Learner(lambda rows: network, HEAVY_WORK)
+    return Learner(lambda rows: model.copy().setRegParam(1 / (c * rows)), LIGHT_WORK, classes)
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted MLlib ``model``, which can be saved and loaded as usual; None if there was nothing to learn from."""
+    """A fitted MLlib ``model``; None if there was nothing to learn from."""
 
     model: Model | None
 
@@ -68,16 +49,24 @@ class Classifier:
         label = F.col("label").cast("double").alias("label", metadata=declared)
         prepared = examples.select("id", label, _vector(examples))
         with training_set(prepared, learner.min_rows_per_task) as (rows, count):
-            return cls(fit_model(learner.build(count).setFeaturesCol("vector"), rows) if count else None)
+            return cls(fit_model(learner.build(count).copy().setFeaturesCol("vector"), rows) if count else None)
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``probabilities`` and ``prediction``; both are null without a model."""
+        """Add ``probabilities`` and ``prediction``. Both are null without a model, the first also if it gives none."""
         if self.model is None:
             unknown = {"probabilities": F.lit(None).cast("array<double>"), "prediction": F.lit(None).cast("int")}
             return examples.withColumns(unknown)
-        return self.model.transform(examples.select("*", _vector(examples))).select(
-            *examples.columns, vector_to_array("probability").alias("probabilities"), F.col("prediction").cast("int")
-        )
+        scored = self.model.transform(examples.select("*", _vector(examples)))
+        shares = vector_to_array("probability") if "probability" in scored.columns else F.lit(None)
+        probabilities = shares.cast("array<double>").alias("probabilities")
+        return scored.select(*examples.columns, probabilities, F.col("prediction").cast("int"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        PipelineModel([self.model] if self.model else []).save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+        return cls(next(iter(PipelineModel.load(folder).stages), None))
 
 
 def _vector(examples: DataFrame) -> Column:

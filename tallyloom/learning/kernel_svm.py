@@ -8,16 +8,16 @@ about as many Spark jobs as a single fit.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import groupby, product
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.learning.arrays import squared_distances, sum_over_batches, to_matrix
+from tallyloom.learning.arrays import load_arrays, save_arrays, squared_distances, sum_over_batches, to_matrix
 from tallyloom.learning.training import HEAVY_WORK, training_set
 
 LANDMARKS = 100
@@ -44,6 +44,37 @@ class KernelMap:
     def __call__(self, points: np.ndarray) -> np.ndarray:
         return np.column_stack([self._kernel(points) @ self._whitening, np.ones(len(points))])
 
+    def expansion(self, weights: np.ndarray) -> "KernelExpansion":
+        return KernelExpansion(self.landmarks, self.gamma, self._whitening @ weights[:-1], weights[-1])
+
+
+@dataclass(frozen=True)
+class KernelExpansion:
+    """A trained model: it predicts 1 where the weighted kernels with the landmarks exceed minus the intercept."""
+
+    landmarks: np.ndarray
+    gamma: float
+    weights: np.ndarray
+    intercept: float
+
+    def prediction(self, features: str = "features") -> Column:
+        @F.arrow_udf("int")
+        def predict(points: pa.Array) -> pa.Array:
+            kernels = np.exp(-self.gamma * squared_distances(to_matrix(points), self.landmarks))
+            return pa.array((kernels @ self.weights + self.intercept > 0).astype(np.int32))
+
+        return predict(features)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        return examples.withColumn("prediction", self.prediction())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_arrays(spark, folder, **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KernelExpansion":
+        return cls(**load_arrays(spark, folder))
+
 
 class KernelSvm:
     """One model and the state of its training. It ignores the rows of fold ``held_out``."""
@@ -58,12 +89,7 @@ class KernelSvm:
 
     def prediction(self, features: str = "features") -> Column:
         """The predicted label, 0 or 1, of a column of feature arrays."""
-
-        @F.arrow_udf("int")
-        def predict(points: pa.Array) -> pa.Array:
-            return pa.array((self.kernel(to_matrix(points)) @ self.weights > 0).astype(np.int32))
-
-        return predict(features)
+        return self.kernel.expansion(self.weights).prediction(features)
 
     def violations(self, mapped: np.ndarray, signs: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """Half the Gram matrix of coordinates and sign, over the training rows inside the trial weights' margin."""
@@ -137,6 +163,21 @@ def fit(examples: DataFrame, c: float, gamma: float, landmarks: int = LANDMARKS,
         return model
 
 
+@dataclass(frozen=True)
+class SvmLearner:
+    """``fit`` as a trainer, to be compared with others and saved like them."""
+
+    c: float
+    gamma: float
+    landmarks: int = LANDMARKS
+
+    def fit(self, examples: DataFrame) -> KernelExpansion:
+        model = fit(examples, self.c, self.gamma, self.landmarks)
+        if model is None:
+            raise ValueError("A support-vector classifier needs at least one example")
+        return model.kernel.expansion(model.weights)
+
+
 @dataclass(frozen=True)
 class GridSearch:
     """The mean accuracy over the folds for each ``(c, gamma)``, and the best setting refitted on all examples."""

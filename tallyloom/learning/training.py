@@ -1,12 +1,13 @@
-"""Laying out examples for the many passes that training makes over them."""
+"""What trainers and their models have in common, and laying out examples for the many passes over them."""
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.workspace import cached
 
@@ -18,6 +19,30 @@ LIGHT_WORK = 20_000
 HEAVY_WORK = 3_000
 
 
+class Fitted(Protocol):
+    """A model. One that is never saved needs only ``predict``."""
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add an integer ``prediction``."""
+
+    def save(self, spark: SparkSession, folder: str) -> None: ...
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Fitted": ...
+
+
+class Trainer(Protocol):
+    """A classifier with its settings. ``fit`` may be called from several threads at once."""
+
+    def fit(self, examples: DataFrame) -> Fitted: ...
+
+
+def with_likeliest_class(examples: DataFrame, probabilities: Column) -> DataFrame:
+    """Add the classes' ``probabilities``, and as ``prediction`` the first class that has the largest."""
+    likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    return examples.withColumn("probabilities", probabilities).withColumn("prediction", likeliest.cast("int"))
+
+
 class TrainingSet(NamedTuple):
     rows: DataFrame
     count: int

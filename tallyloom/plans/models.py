@@ -1,17 +1,24 @@
 """Models of the members: what they spend, whether they click or leave, and which segment they belong to.
 
-The models share one hold-out set, the members whose id ends in 0, 1 or 2, so that their scores can be compared.
+The models share one hold-out set, the members whose id ends in 0, 1 or 2, so that their scores can be compared. A job
+that is given a ``model_dir`` saves its model there, for ``churn.score_with_model``.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import all_finite, all_present
 from tallyloom.learning import classifiers, clustering, evaluation, kernel_svm, linear, neighbours
 from tallyloom.learning.classifiers import Classifier
 from tallyloom.learning.features import CategoryEncoder, Scaler
+from tallyloom.learning.forest import ForestLearner
+from tallyloom.learning.network import NetworkLearner
+from tallyloom.learning.scorer import Scorer
+from tallyloom.learning.training import Trainer
 from tallyloom.operators.sampling import random_split, split_by_last_digit
 from tallyloom.plans import job
 from tallyloom.plans.members import CATEGORIES, USAGE_MEASURES, age_or_typical
@@ -28,22 +35,34 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shoppers")
 
 
+def signal_columns() -> dict[str, Column]:
+    """Each signal as a column of its own; all are null unless a member has the full set."""
+    return {name: F.when(F.size("signals") == len(SIGNALS), F.get("signals", n)) for n, name in enumerate(SIGNALS)}
+
+
 def _with_signals(members: DataFrame) -> DataFrame:
-    """The members with a complete set of signals, each in a column of its own."""
-    signals = {name: F.get("signals", index) for index, name in enumerate(SIGNALS)}
-    return members.withColumns(signals).filter((F.size("signals") == len(SIGNALS)) & all_finite(*SIGNALS))
+    return members.withColumns(signal_columns()).filter(all_finite(*SIGNALS))
+
+
+def _standardising(members: DataFrame, features: Sequence[str]) -> Scorer:
+    return Scorer(features, Scaler.fit(members, features))
+
 
+def _examples(members: DataFrame, features: Sequence[str], label: str | None) -> DataFrame:
+    return _standardising(members, features).examples(members, "shopper_id", label)
 
-def _examples(members: DataFrame, features: Sequence[str], label: str | None, standardise: bool = True) -> DataFrame:
-    if standardise:
-        members = Scaler.fit(members, features).transform(members)
-    truth = F.col(label) if label else F.lit(0)
-    return members.select(F.col("shopper_id").alias("id"), truth.alias("label"), F.array(*features).alias("features"))
 
+def _churn_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _members(spark, data_dir).filter(F.col("churned").isin(0, 1) & all_finite(*USAGE_MEASURES))
 
-def _churn_split(spark: SparkSession, data_dir: str, standardise: bool) -> tuple[DataFrame, DataFrame]:
-    usable = _members(spark, data_dir).filter(F.col("churned").isin(0, 1) & all_finite(*USAGE_MEASURES))
-    return split_by_last_digit(_examples(usable, USAGE_MEASURES, "churned", standardise), "id")
+
+def _fit_and_test(trainer: Trainer, blank: Scorer, members: DataFrame, label: str, model_dir: str | None) -> DataFrame:
+    """The held-out examples with their predictions, which are null if there is nobody to train on."""
+    train, test = split_by_last_digit(blank.examples(members, "shopper_id", label), "id")
+    model = Classifier(None) if train.isEmpty() else trainer.fit(train)
+    if model_dir:
+        replace(blank, model=model).save(members.sparkSession, model_dir)
+    return model.predict(test)
 
 
 def _publish(report: Report, scored: DataFrame, label: str, *outputs) -> DataFrame:
@@ -93,31 +112,43 @@ def spend_regression(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 
 @job
-def churn_decision_tree(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Predict which held-out members leave, with a single decision tree."""
-    train, test = _churn_split(spark, data_dir, standardise=False)
-    scored = Classifier.fit(classifiers.decision_tree(), train).predict(test)
+def churn_decision_tree(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Predict which held-out members leave, with a single unpruned decision tree."""
+    tree = ForestLearner(tree_count=1, randomised=False)
+    scored = _fit_and_test(tree, Scorer(USAGE_MEASURES), _churn_members(spark, data_dir), "churned", model_dir)
     return _publish(Report(spark, output_dir), scored, "churned", "prediction")
 
 
 @job
 def churn_random_forest(
-    spark: SparkSession, data_dir: str, *, trees: int = 100, max_depth: int = 6, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = 100,
+    max_depth: float = math.inf,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predict which held-out members leave, with a random forest."""
-    train, test = _churn_split(spark, data_dir, standardise=False)
-    scored = Classifier.fit(classifiers.random_forest(trees, max_depth), train).predict(test)
+    forest = ForestLearner(trees, max_depth)
+    scored = _fit_and_test(forest, Scorer(USAGE_MEASURES), _churn_members(spark, data_dir), "churned", model_dir)
     return _publish(Report(spark, output_dir), scored, "churned", "prediction")
 
 
 @job
 def churn_neural_network(
-    spark: SparkSession, data_dir: str, *, hidden_layers: Sequence[int] = (10, 20, 10), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hidden_layers: Sequence[int] = (10, 20, 10),
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Predict which held-out members leave, with a small feed-forward network."""
-    network = classifiers.neural_network([len(USAGE_MEASURES), *hidden_layers, 2])
-    train, test = _churn_split(spark, data_dir, standardise=True)
-    scored = Classifier.fit(network, train).predict(test)
+    """Predict which held-out members leave, with a small feed-forward network of rectified linear units."""
+    usable, network = _churn_members(spark, data_dir), NetworkLearner(hidden_layers)
+    scored = _fit_and_test(network, _standardising(usable, USAGE_MEASURES), usable, "churned", model_dir)
     return _publish(Report(spark, output_dir), scored, "churned", "prediction")
 
 
@@ -129,16 +160,16 @@ def churn_kernel_svm(
     c: float = 1.0,
     gamma: float = 0.25,
     landmarks: int = kernel_svm.LANDMARKS,
+    model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Predict which held-out members leave, with a support-vector classifier on a radial kernel.
 
     Every training member counts; the kernel is approximated through ``landmarks`` of them.
     """
-    train, test = _churn_split(spark, data_dir, standardise=True)
-    model = kernel_svm.fit(train, c, gamma, landmarks)
-    prediction = model.prediction() if model else F.lit(None).cast("int")
-    return _publish(Report(spark, output_dir), test, "churned", prediction.alias("prediction"))
+    usable, machine = _churn_members(spark, data_dir), kernel_svm.SvmLearner(c, gamma, landmarks)
+    scored = _fit_and_test(machine, _standardising(usable, USAGE_MEASURES), usable, "churned", model_dir)
+    return _publish(Report(spark, output_dir), scored, "churned", "prediction")
 
 
 @job
@@ -153,7 +184,7 @@ def svm_grid_search(
 ) -> DataFrame:
     """Cross-validate settings of the churn support-vector classifier, then refit the best and test it."""
     schema = "c double, gamma double, cv_accuracy double, is_best boolean, test_accuracy double"
-    train, test = _churn_split(spark, data_dir, standardise=True)
+    train, test = split_by_last_digit(_examples(_churn_members(spark, data_dir), USAGE_MEASURES, "churned"), "id")
     search = kernel_svm.grid_search(train, cs, gammas, landmarks)
     if search is None:
         return literal_table(spark, [], schema)
@@ -168,11 +199,12 @@ def svm_grid_search(
 
 
 @job
-def segment_softmax(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def segment_softmax(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Place held-out members in segments with a linear softmax model of their signals."""
     usable = _with_signals(_members(spark, data_dir).filter(F.col("true_segment").between(0, SEGMENTS - 1)))
-    train, test = split_by_last_digit(_examples(usable, SIGNALS, "true_segment", standardise=False), "id")
-    scored = Classifier.fit(classifiers.softmax(), train, SEGMENTS).predict(test)
+    scored = _fit_and_test(classifiers.softmax(SEGMENTS), Scorer(SIGNALS), usable, "true_segment", model_dir)
     return _publish(Report(spark, output_dir), scored, "true_segment", "probabilities", "prediction")
 
 
