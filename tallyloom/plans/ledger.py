@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import WEEKDAY_NAMES, Day, day_of, time_literal
 from tallyloom.functions.numeric import all_present, or_zero
-from tallyloom.operators import quantiles, sampling
+from tallyloom.operators import bootstrap, quantiles, sampling
 from tallyloom.operators.association import profile_distances, trend_lines
 from tallyloom.operators.joins import match_rows, rows_with_key
 from tallyloom.operators.ordering import rows_between, with_running_total
@@ -159,6 +159,16 @@ def sample_with_replacement(
     return stack_labelled(samples, "sample_name")
 
 
+@job
+def bootstrap_intervals(
+    spark: SparkSession, data_dir: str, *, resamples: int = 1_000, level: float = 0.95, seed: int = 101
+) -> DataFrame:
+    """Give bootstrap intervals for the mean and the deviation of each day's point changes, which are very skewed."""
+    entries = _ledger(spark, data_dir).filter(all_present("create_date", "point_change"))
+    changes = entries.select(day_of("create_date").alias("entry_date"), "point_change")
+    return bootstrap.bootstrap_intervals(changes, "point_change", ["entry_date"], resamples, level, seed)
+
+
 @job
 def apply_group_estimator(spark: SparkSession, data_dir: str, *, estimator: Estimator = F.stddev_pop) -> DataFrame:
     """Reduce each login's point changes with the caller's estimator, by default the population deviation."""
