@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import Day, DayRange
 from tallyloom.functions.numeric import is_finite, pearson
-from tallyloom.operators import distributions, peers, timeseries
+from tallyloom.operators import distributions, linkage, peers, timeseries
 from tallyloom.operators.joins import lookup
 from tallyloom.plans import job
 from tallyloom.sources.tables import read_table
@@ -86,6 +86,23 @@ def close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.peer_correlations(_quotes(spark, data_dir), "basket", *_SERIES)
 
 
+@job
+def ticker_cluster_tree(spark: SparkSession, data_dir: str, *, task_members: int = linkage.TASK_MEMBERS) -> DataFrame:
+    """Build each basket's tree of tickers that move alike, as one row per merge of two clusters.
+
+    A ticker's profile is its correlation with every ticker of the basket: 1 with itself, and 0 where none is defined.
+    Clusters are merged by the mean distance of their profiles. ``task_members`` bounds a task and changes no result.
+    """
+    correlated = close_correlation(spark, data_dir).filter(F.isnotnull("correlation"))
+    ends = [F.struct(F.col(f"ticker_{a}").alias("row"), F.col(f"ticker_{b}").alias("column")) for a, b in ("ab", "ba")]
+    tickers = _quotes(spark, data_dir).filter(F.isnotnull("basket")).select("basket", "ticker").distinct()
+    cells = correlated.select("basket", F.inline(F.array(*ends)), "correlation")
+    cells = materialize(cells.union(tickers.select("*", "ticker", F.lit(1.0))).toDF("group", "row", "column", "value"))
+    merges = linkage.average_linkage(linkage.profile_pair_distances(cells, task_members), task_members)
+    merges = merges.withColumn("distance", F.when(F.col("distance") < 1e-9, 0.0).otherwise(F.col("distance")))
+    return merges.toDF("basket", "merge_no", "cluster_a", "cluster_b", "distance", "ticker_count")
+
+
 @job
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each ticker's daily returns with its basket's mean return, which a shared trend cannot inflate."""
