@@ -1,13 +1,12 @@
 """Applying rules that the caller supplies.
 
 A rule is a function from a column to a column. One made of Spark functions runs inside the JVM. ``vectorised_rule``
-makes one of a pandas function, and ``scalar_rule``, the slowest way, of a function of single values.
+makes one of a pandas function, and ``scalar_rule``, the slowest way, of a function of single values. A
+``GeneratorRule`` turns one row into any number of them.
 """
 
 import pickle
-import tempfile
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
@@ -17,8 +16,10 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.numeric import or_zero
 from tallyloom.operators.quantiles import ranked_values
@@ -27,10 +28,12 @@ Rule = Callable[[Column], Column]
 
 _FULL_PRECISION = {"timestampFormat": "y-M-d H:m:s.SSSSSS X", "timestampNTZFormat": "y-M-d H:m:s.SSSSSS"}
 
-# A group with more distinct values than this moves from a task's memory to its disk.
-_VALUES_IN_MEMORY = 1_000_000
 _GROUPS_PER_BATCH = 10_000
 
+# Generated rows are packed a few at a time, as they may be large, and passed on once they fill a batch.
+_ROWS_AT_ONCE = 256
+_BATCH_BYTES = 1 << 20
+
 
 def vectorised_rule(function: Callable, result_type: str) -> Rule:
     """A rule that calls ``function`` on whole batches: values come and go as a series, and rows as a frame."""
@@ -52,8 +55,48 @@ def apply_to_rows(frame: DataFrame, rule: Rule) -> DataFrame:
     return frame.withColumn("_added", rule(F.struct("*"))).select(*frame.columns, "_added.*")
 
 
-def expand_rows(frame: DataFrame, rule: Rule) -> DataFrame:
-    """Replace each row by the array of structs, possibly empty or null, that the rule returns for it."""
+@dataclass(frozen=True)
+class GeneratorRule:
+    """A function that gets a ``Row`` of the named ``columns``, by default all, and yields rows of ``schema``.
+
+    It yields tuples or dicts, or Arrow record batches where it can make many rows at once. They are passed on as they
+    come, so one row may give more than fit in memory. Returning None gives no rows.
+    """
+
+    function: Callable[[Row], Iterable | None]
+    schema: str
+    columns: Sequence[str] = ("*",)
+
+    def over(self, frame: DataFrame) -> DataFrame:
+        row_type = to_arrow_type(StructType.fromDDL(self.schema))
+        return frame.select(*self.columns).mapInArrow(lambda batches: self.expand(batches, row_type), self.schema)
+
+    def expand(self, batches: Iterable[pa.RecordBatch], row_type: pa.StructType) -> Iterator[pa.RecordBatch]:
+        """What a task does: it draws on the function only as fast as its own batches are taken."""
+        waiting, size = [], 0
+        for piece in self._pieces(batches, row_type):
+            waiting.append(piece)
+            size += piece.nbytes + len(piece)
+            if size >= _BATCH_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
+
+    def _pieces(self, batches: Iterable[pa.RecordBatch], row_type: pa.StructType) -> Iterator[pa.RecordBatch]:
+        results = (self.function(Row(**row)) for batch in batches for row in batch.to_pylist())
+        made = (item for result in results if result is not None for item in result)
+        for kind, run in groupby(made, type):
+            if kind is pa.RecordBatch:
+                yield from (batch.cast(pa.schema(row_type)) for batch in run if len(batch))
+            while lot := list(islice(run, _ROWS_AT_ONCE)):
+                yield pa.RecordBatch.from_struct_array(pa.array(lot, row_type))
+
+
+def expand_rows(frame: DataFrame, rule: Rule | GeneratorRule) -> DataFrame:
+    """Replace each row by those that a generator yields, or by the array of structs, if any, that a rule returns."""
+    if isinstance(rule, GeneratorRule):
+        return rule.over(frame)
     # In a projection of its own the rule gets its unused columns pruned; the coalesce keeps it from being run twice.
     return frame.select(rule(F.struct("*")).alias("_rows")).select(F.inline(F.coalesce("_rows", F.array())))
 
@@ -120,38 +163,13 @@ class RankedEstimator:
         return found.select(group, "_count", F.col("_estimate").cast("double"))
 
 
-class _SpillingArray:
-    """An array built from pieces, which moves to a temporary file when it is long. Python objects stay in memory."""
-
-    def __init__(self):
-        self._pieces, self._length, self._file = [], 0, None
-
-    def extend(self, piece: np.ndarray) -> None:
-        self._pieces.append(piece)
-        self._length += len(piece)
-        if self._length > _VALUES_IN_MEMORY and not piece.dtype.hasobject:
-            self._file = self._file or tempfile.TemporaryFile()
-            self._file.writelines(held.tobytes() for held in self._pieces)
-            self._pieces = [piece[:0]]
-
-    def whole(self) -> np.ndarray:
-        if self._file is None:
-            return np.concatenate(self._pieces)
-        self._file.flush()
-        return np.memmap(self._file, self._pieces[0].dtype, "r")
-
-    def close(self) -> None:
-        if self._file is not None:
-            self._file.close()
-
-
 @dataclass(frozen=True)
 class WholeGroupEstimator:
     """Any function of a whole group, given as its distinct values in ascending order and how often each occurs.
 
-    Spark counts and sorts the values and streams them to the function's task, where long arrays are mapped from disk;
-    those of Python objects, such as text and decimals, must fit its memory. One call cannot be shared among tasks, so
-    prefer an aggregate, a ``MergeableEstimator`` or a ``RankedEstimator`` where the rule can be written as one.
+    Spark counts and sorts the values. At every size the function gets two ordinary arrays, which it may change, so the
+    distinct values of one group must fit a task's memory. One call cannot be shared among tasks; prefer an aggregate,
+    a ``MergeableEstimator`` or a ``RankedEstimator`` where the rule can be written as one.
     """
 
     function: Callable[[np.ndarray, np.ndarray], float]
@@ -176,13 +194,9 @@ class WholeGroupEstimator:
             yield pa.record_batch([pa.array(column) for column in zip(*lot)], ["_group", "_count", "_estimate"])
 
     def _estimate(self, run: Iterator[tuple]) -> tuple[pa.Scalar, int, float]:
-        with closing(_SpillingArray()) as values, closing(_SpillingArray()) as copies:
-            count = 0
-            for _, group, some_values, their_copies in run:
-                values.extend(some_values)
-                copies.extend(their_copies)
-                count += int(their_copies.sum())
-            return group, count, float(self.function(values.whole(), copies.whole()))
+        _, (group, *_), *pieces = zip(*run)
+        values, copies = map(np.concatenate, pieces)
+        return group, int(copies.sum()), float(self.function(values, copies))
 
 
 Estimator = Rule | MergeableEstimator | RankedEstimator | WholeGroupEstimator

@@ -11,7 +11,7 @@ from tallyloom.learning import terms
 from tallyloom.learning.naive_bayes import TextClassifier
 from tallyloom.operators import association, distributions, profiling, quantiles
 from tallyloom.operators.reshape import stack_labelled
-from tallyloom.operators.rules import Rule, expand_rows
+from tallyloom.operators.rules import GeneratorRule, Rule, expand_rows
 from tallyloom.operators.sampling import split_by_last_digit, split_where
 from tallyloom.plans import job
 from tallyloom.plans.scoring import publish_classification
@@ -53,7 +53,7 @@ def numbered_words(review: Column) -> Column:
 
 
 @job
-def flat_map_words(spark: SparkSession, data_dir: str, *, rule: Rule = numbered_words) -> DataFrame:
+def flat_map_words(spark: SparkSession, data_dir: str, *, rule: Rule | GeneratorRule = numbered_words) -> DataFrame:
     """Expand each review that has a text into rows by the caller's rule, by default one row per word."""
     return expand_rows(_texts(spark, data_dir), rule)
 

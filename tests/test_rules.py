@@ -1,15 +1,19 @@
 """Rules written as ordinary functions give the same results as the built-in ones."""
 
 import math
+from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
 
 from tallyloom.operators.quantiles import exact_quantile
 from tallyloom.operators.rules import (
+    GeneratorRule,
     MergeableEstimator,
     RankedEstimator,
     WholeGroupEstimator,
     estimate_groups,
+    expand_rows,
     scalar_rule,
     vectorised_rule,
 )
@@ -39,6 +43,35 @@ def test_a_supplied_rule_expands_rows(spark, odd_dir):
     assert_same_rows(reviews.flat_map_words(spark, odd_dir, rule=rule), expected)
 
 
+def test_a_generator_gives_the_same_rows_and_reads_only_its_columns(spark, odd_dir):
+    def numbered(review):
+        for word_no, word in enumerate(review.review_text.split(), 1):
+            yield review.review_id, word_no, word
+
+    rule = GeneratorRule(numbered, "review_id bigint, word_no int, word string", ["review_id", "review_text"])
+    found = reviews.flat_map_words(spark, odd_dir, rule=rule)
+    assert_same_rows(found, reviews.flat_map_words(spark, odd_dir).toArrow())
+    assert "ReadSchema: struct<review_id:bigint,review_text:string>" in final_plan(found)
+
+
+def test_one_row_may_give_millions_as_tuples_dicts_or_batches(spark):
+    def numbers(row):
+        yield from ((n, None) for n in range(2_000_000))
+        yield {"note": "between"}
+        yield from (pa.record_batch({"n": np.ones(100_000, int), "note": pa.nulls(100_000)}) for _ in range(100))
+
+    rule = GeneratorRule(lambda row: numbers(row) if row.id == 1 else None, "n int, note string")
+    totals = expand_rows(spark.range(3), rule).selectExpr("count(*)", "sum(n)", "max(note)")
+    assert_same_rows(totals, [(12_000_001, sum(range(2_000_000)) + 10_000_000, "between")])
+
+
+def test_an_endless_generator_of_large_rows_is_drawn_on_only_a_batch_at_a_time():
+    made = count()
+    rule = GeneratorRule(lambda row: (("x" * 10_000,) for _ in made), "text string")
+    batches = list(islice(rule.expand([pa.record_batch({"id": [1]})], pa.struct({"text": pa.string()})), 5))
+    assert next(made) == sum(map(len, batches)) and max(batch.nbytes for batch in batches) < 4 << 20
+
+
 def test_supplied_estimators_count_the_busiest_login_in_full(spark, odd_dir, many_tasks):
     power_sums = MergeableEstimator(
         summarise=lambda values: [sum(value**power for value in values.tolist()) for power in range(3)],
@@ -56,10 +89,12 @@ def test_a_group_of_any_size_reaches_the_estimator_as_counted_values(spark):
     assert_same_rows(estimate_groups(rows, ["login"], "value", mode), [("kiosk", 12_000_000, 2.3)])
 
 
-def test_a_varied_group_is_streamed_to_disk_and_reaches_the_estimator_whole(spark):
+def test_small_and_huge_groups_reach_the_estimator_whole_and_may_be_changed_in_place(spark):
     def checked_total(values, copies):
-        assert (np.diff(values) > 0).all() and isinstance(values, np.memmap) == (len(values) > 10)
-        return values @ copies
+        assert (np.diff(values) > 0).all() and type(values) is np.ndarray
+        values *= copies
+        copies[:] = 0
+        return values.sum()
 
     login = "CASE WHEN id < 10 THEN 'a' WHEN id < 20 THEN 'z' WHEN id >= 30 THEN 'kiosk' END AS login"
     rows = spark.range(1_500_000).selectExpr(login, "id AS value")
