@@ -44,6 +44,13 @@ def test_a_part_of_another_type_costs_only_that_part(spark):
     assert parsed.first().value == [None, ("12", None), (None, ("x",))]
 
 
+def test_a_repeated_key_beside_a_part_of_another_type_is_no_damage(spark):
+    sound = '[1, {"a": 1, "a": 2, "b": {"c": "x"}}]'
+    texts = literal_table(spark, zip([sound, sound[:-1], sound + "]", sound + ',"k":2']), "text string")
+    parsed = with_json(texts, "text", "array<struct<a:string, b:struct<c:string>>>", "value").dropna()
+    assert [tuple(row) for row in parsed.collect()] == [(sound, [None, ("2", ("x",))])]
+
+
 @pytest.mark.parametrize(
     ("how", "match_nulls", "kinds"),
     [
