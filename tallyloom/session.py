@@ -21,8 +21,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the call site of every column expression costs several JVM calls apiece.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An Arrow batch is held several times over, outside the heap, by the executor and by each of its workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
