@@ -1,84 +1,152 @@
 """The gap-weighted subsequence kernel (Lodhi and others, 2002) and its Nyström map (Williams and Seeger, 2001)."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyloom.llm.words import SPACE, ranges, text_bytes, text_stretches
+from tallyloom.llm.words import ranges, text_bytes
 
-_BYTES_AT_ONCE = 64 << 10
-_WORDS_AT_ONCE = 256
+_PASSAGES_AT_ONCE = 4_096
+
+# Weights are summed as whole multiples of this, so that a passage's sum does not depend on what stands before it.
+_GRAIN = 2.0**-30
+
+
+class Passages(NamedTuple):
+    """Stretches of one array of code points. They may overlap, but both ``starts`` and ``ends`` ascend."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Passages":
+        """Each of the texts, which are valid UTF-8, as one passage. Null is empty."""
+        codes = np.frombuffer(text_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<i4")
+        bounds = np.append(0, np.cumsum(pc.utf8_length(texts).fill_null(0), dtype=np.int64))
+        return cls(codes, bounds[:-1], bounds[1:])
+
+    def texts(self, numbers: np.ndarray | slice = slice(None)) -> list[str]:
+        whole = self.codes.astype("<i4").tobytes().decode("utf-32-le")
+        return [whole[start:end] for start, end in zip(self.starts[numbers].tolist(), self.ends[numbers].tolist())]
+
+    def lots(self) -> Iterator[tuple[slice, "Passages"]]:
+        for first in range(0, len(self.starts), _PASSAGES_AT_ONCE):
+            lot = slice(first, first + _PASSAGES_AT_ONCE)
+            starts, ends = self.starts[lot], self.ends[lot]
+            yield lot, Passages(self.codes[starts[0] : ends[-1]], starts - starts[0], ends - starts[0])
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Two words are alike by the byte subsequences they share, each weighted by ``decay`` for every byte it skips.
+    """Two texts are alike by the subsequences they share, each weighted by ``decay`` for every character it skips.
 
-    A word stands between two spaces, so that its ends count. Subsequences have one of ``lengths`` (seven at most) and
-    skip ``max_gap`` bytes at most. Each word is scaled by the norm that a word of its length without repeats has.
+    Subsequences have one of ``lengths`` and skip ``max_gap`` characters at most. A space is a character like any other.
     """
 
-    lengths: tuple[int, ...] = (4, 5)
+    lengths: Sequence[int] = (4, 5)
     max_gap: int = 2
     decay: float = 0.6
 
-    def occurrences(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each way to place the gaps: the word and packed bytes of every such subsequence, and their weight."""
-        letters, bounds = text_bytes(words)
-        sizes, starts = np.diff(bounds) + 2, bounds + 2 * np.arange(len(bounds))
-        padded = np.full(starts[-1], SPACE, np.int64)
-        padded[ranges(starts[:-1] + 1, sizes - 2)] = letters
-        owners = np.repeat(np.arange(len(words)), sizes)
-        room = starts[owners + 1] - np.arange(len(padded))
-        for length in self.lengths:
-            for span in range(length, length + self.max_gap + 1):
-                firsts = np.flatnonzero(room >= span)
-                word, window = owners[firsts], [padded[firsts + offset] for offset in range(span)]
-                for inner in combinations(window[1:-1], length - 2):
-                    packed = window[0]
-                    for following in (*inner, window[-1]):
-                        packed = packed << 8 | following
-                    yield word, packed, self.decay ** (span - length)
-
-    def features(self, words: pa.Array) -> pd.DataFrame:
-        """The words as sparse vectors: a ``weight`` for each ``word`` number and ``subsequence``, repeats unsummed."""
-        parts = [(word, packed, np.full(len(word), weight)) for word, packed, weight in self.occurrences(words)]
-        word, packed, weight = map(np.concatenate, zip(*parts))
-        norms = np.sqrt(np.bincount(word, weight**2))
-        return pd.DataFrame({"word": word, "subsequence": packed, "weight": weight / norms[word]})
-
-    def matrix(self, words: pa.Array, others: pa.Array) -> np.ndarray:
-        """The kernel of each word (rows) with each of the others (columns)."""
-        theirs, result = self.features(others), np.zeros((len(words), len(others)))
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            shared = self.features(words[start : start + _WORDS_AT_ONCE]).merge(theirs, on="subsequence")
-            cells = (start + shared["word_x"].to_numpy()) * len(others) + shared["word_y"].to_numpy()
-            np.add.at(result.reshape(-1), cells, (shared["weight_x"] * shared["weight_y"]).to_numpy())
+    def features(self, text: str) -> dict[str, float]:
+        weights = defaultdict(float)
+        for length, gap in product(self.lengths, range(self.max_gap + 1)):
+            for start in range(len(text) - length - gap + 1):
+                first, *middle, last = text[start : start + length + gap]
+                for inner in combinations(middle, length - 2):
+                    weights[first + "".join(inner) + last] += self.decay**gap
+        return weights
+
+
+class Landmarks:
+    """Short texts whose subsequences are kept in a trie, so that one walk along a passage finds all that it shares."""
+
+    def __init__(self, kernel: SubsequenceKernel, texts: Sequence[str]):
+        self.kernel, self.texts = kernel, list(texts)
+        features = [kernel.features(text) for text in texts]
+        letters = sorted(map(ord, set("".join(texts))))
+        self._symbols = np.zeros(max(letters, default=0) + 2, np.int64)
+        self._symbols[letters] = range(1, len(letters) + 1)
+        states = self._build_trie({key[:end] for keys in features for key in keys for end in range(1, len(key) + 1)})
+        held = sorted((states[key], holder, own[key]) for holder, own in enumerate(features) for key in own)
+        state, holders, self._weights = np.reshape(held, (-1, 3)).T
+        self._states, self._holders = state.astype(np.int64), holders.astype(np.int64)
+        self._first_holder = np.searchsorted(self._states, np.arange(len(self._targets) + 1))
+
+    def matrix(self, texts: pa.Array) -> np.ndarray:
+        """The kernel of each text (rows) with each landmark (columns)."""
+        result = np.zeros((len(texts), len(self.texts)))
+        for lot, (codes, starts, ends) in Passages.of(texts).lots():
+            owner = np.repeat(np.arange(len(starts)), ends - starts)
+            for span, weight, places, states in self._walk(codes):
+                inside = places + span <= ends[owner[places]]
+                rows, states = owner[places[inside]], states[inside]
+                counts = self._first_holder[states + 1] - self._first_holder[states]
+                held = ranges(self._first_holder[states], counts)
+                cells = np.repeat(rows * len(self.texts), counts) + self._holders[held]
+                np.add.at(result[lot].reshape(-1), cells, weight * self._weights[held])
         return result
 
-    def weighted_sum(self, words: pa.Array, factors: np.ndarray) -> pd.Series:
-        """One sparse vector whose product with a word is ``matrix(word, words) @ factors``."""
-        features = self.features(words)
-        return (features["weight"] * factors[features["word"]]).groupby(features["subsequence"]).sum()
-
-    def products(self, words: pa.Array, vector: pd.Series) -> np.ndarray:
-        """The product of each word with a sparse vector, at a cost that does not depend on the vector."""
-        weights, result = np.append(vector.to_numpy(), 0), np.zeros(len(words))
-        for stretch in text_stretches(words, _BYTES_AT_ONCE):
-            total, squares = np.zeros((2, stretch.stop - stretch.start))
-            for word, packed, weight in self.occurrences(words[stretch]):
-                total += weight * np.bincount(word, weights[vector.index.get_indexer(packed)], len(total))
-                squares += weight**2 * np.bincount(word, minlength=len(total))
-            np.divide(total, np.sqrt(squares), out=result[stretch], where=squares > 0)
+    def products(self, passages: Passages, factors: np.ndarray) -> np.ndarray:
+        """``matrix(passages) @ factors``, at a cost that depends neither on the landmarks nor on any overlap."""
+        folded = np.bincount(self._states, self._weights * factors[self._holders], len(self._first_holder)) / _GRAIN
+        result = np.zeros(len(passages.starts))
+        for lot, (codes, starts, ends) in passages.lots():
+            by_span = defaultdict(lambda: np.zeros(len(codes) + 1, np.int64))
+            for span, weight, places, states in self._walk(codes):
+                by_span[span][places + 1] += (weight * folded[states]).astype(np.int64)
+            for span, starting_here in by_span.items():
+                before = np.cumsum(starting_here)
+                result[lot] += (before[np.maximum(ends - span + 1, starts)] - before[starts]) * _GRAIN
         return result
 
+    def projection(self) -> np.ndarray:
+        """Turns kernels with the landmarks into features whose products approximate the kernel itself."""
+        values, vectors = np.linalg.eigh(self.matrix(pa.array(self.texts, pa.string())))
+        independent = values > 1e-8
+        return vectors[:, independent] / np.sqrt(values[independent])
+
+    def _build_trie(self, prefixes: set[str]) -> dict[str, int]:
+        """Number the states so that ``state + symbol`` is a cell of its own for every edge (Tarjan and Yao, 1979).
+
+        The table is then about as long as there are edges, however many letters there are. The root is state 0, and
+        symbol 0, which stands for all characters that no landmark has, labels no edge.
+        """
+        edges, states, cells, state = defaultdict(dict), {}, {}, 0
+        for prefix in prefixes:
+            edges[prefix[:-1]][int(self._symbols[ord(prefix[-1])])] = prefix
+        for prefix in sorted({"", *prefixes}, key=lambda key: (len(key), key)):
+            while any(state + symbol in cells for symbol in edges[prefix]):
+                state += 1
+            cells |= {state + symbol: (symbol, target) for symbol, target in edges[prefix].items()}
+            states[prefix], state = state, state + 1
+        self._labels, self._targets = np.full((2, state + self._symbols.max()), -1)
+        for cell, (symbol, target) in cells.items():
+            self._labels[cell], self._targets[cell] = symbol, states[target]
+        return states
+
+    def _walk(self, codes: np.ndarray) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
+        """For each way to place the gaps: its span and weight, and where which of the landmarks' subsequences start."""
+        lengths, max_gap = self.kernel.lengths, self.kernel.max_gap
+        symbols = np.pad(self._symbols.take(codes, mode="clip"), (0, max(lengths) + max_gap))
+
+        def step(places: np.ndarray, states: np.ndarray | int, offset: int) -> tuple[np.ndarray, np.ndarray]:
+            read = symbols[offset:].take(places)
+            cells = states + read
+            alive = np.flatnonzero(self._labels.take(cells) == read)
+            return places.take(alive), self._targets.take(cells.take(alive))
 
-def nystrom_projection(kernel: SubsequenceKernel, landmarks: pa.Array) -> np.ndarray:
-    """Turns kernels with the landmarks into features whose products approximate the kernel itself."""
-    values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
-    independent = values > 1e-8
-    return vectors[:, independent] / np.sqrt(values[independent])
+        pending = [(1, 0, *step(np.arange(len(codes)), 0, 0))]
+        while pending:
+            length, gap, places, states = pending.pop()
+            if length in lengths:
+                yield length + gap, self.kernel.decay**gap, places, states
+            if length < max(lengths):
+                gaps = range(gap, max_gap + 1)
+                pending += [(length + 1, wider, *step(places, states, length + wider)) for wider in gaps]

@@ -1,222 +1,80 @@
 """Toxicity by a support vector machine on the subsequence kernel, approximated with Nyström landmarks.
 
-The machine is trained on labelled sentences, and a sentence is as toxic as its worst word (Andrews and others, 2002).
-A toxic sentence stands for the word that sets it apart; a clean one, round after round, for the word that the machine
-still finds worst. The kernel compares subsequences, which survive in ``stuupid`` or ``idxiot``. Spark passes over the
-sentences and the corpus; only a system of equations as large as the set of landmarks is solved in the application.
+The machine is trained on the overlapping windows of labelled sentences, spaces included, and a sentence is as toxic as
+its worst window. The kernel compares subsequences, which survive in ``stu pid`` or ``idxiot`` and may span words. Tasks
+sum the terms of each Newton step; only a system as large as the set of landmarks is solved in the application.
 """
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import SPACED_WORD, labelled_sample, training_sample, use_small_batches
-from tallyloom.llm.string_kernel import SubsequenceKernel, nystrom_projection
-from tallyloom.llm.words import (
-    SPACE,
-    Words,
-    fold,
-    from_bytes,
-    ranges,
-    reduce_between,
-    text_bytes,
-    text_stretches,
-    words_between_spaces,
-)
-from tallyloom.operators.joins import lookup
-from tallyloom.workspace import Scratch
-
-_SENTENCE_BREAK = r"(?<=\S\S[.!?])\s+|\n"
-_STRETCH_BYTES = 6 << 20
-_TRAINING_BYTES_A_TASK = 256 << 10
-
-# A longer word, as in scripts without spaces, is read as pieces of this length that overlap by half.
-_PIECE_BYTES = 32
+from tallyloom.learning.arrays import sum_over_batches
+from tallyloom.llm.corpus import labelled_sample, training_sample, use_small_batches
+from tallyloom.llm.sentences import STRETCH_BYTES, labelled_windows, sentence_windows
+from tallyloom.llm.string_kernel import Landmarks, Passages, SubsequenceKernel
+from tallyloom.llm.words import reduce_between, text_stretches
+from tallyloom.workspace import Scratch, cached, literal_table
 
-# Cues are unbroken fragments of words that are this many times likelier in toxic texts. One needs a log-likelihood
-# ratio that chance gives once in millions of fragments, or must be the best that two toxic texts have.
-_FRAGMENTS = SubsequenceKernel(lengths=(5, 7), max_gap=0)
-_CUE_ENRICHMENT = 10
-_CUE_EVIDENCE = 15
+log = logging.getLogger(__name__)
 
-# Each round adds this many of the clean words that score highest, and of those that occur most, to the constraints.
-_CLEAN_WORDS_A_ROUND = 1_000
-
-# A toxic word that far fewer texts than this hold may be a bystander. It weighs little, unless similar words join it.
-_TRUSTED_TEXTS = 10
+_TRAINING_BYTES_A_TASK = 256 << 10
 
-# The commonest toxic words are also shown with a foreign byte inserted at each place, at this share of their weight.
-_DISGUISED_WORDS = 200
+# Each toxic window is also shown with a foreign character inserted in its cue, at this share of its weight.
 _DISGUISE_WEIGHT = 0.3
 
 # A margin of 1, where the machine wants its toxic examples, reads as a score of 0.95.
 _LOG_ODDS_PER_MARGIN = 3.0
 
+_MODEL_SCHEMA = """
+    kernel struct<lengths:array<int>, max_gap:int, decay:double>, landmarks array<string>, factors array<double>,
+    width int, window_bias double, slope double, bias double"""
 
-def _in_pieces(words: Words) -> Words:
-    letters, offsets = text_bytes(words.terms)
-    step = _PIECE_BYTES // 2
-    counts = np.maximum((np.diff(offsets) - 1) // step, 1)
-    if not (counts > 1).any():
-        return words
-    starts = np.repeat(offsets[:-1], counts) + step * ranges(np.zeros_like(counts), counts)
-    sizes = np.minimum(np.repeat(offsets[1:], counts) - starts, _PIECE_BYTES)
-    pieces = from_bytes(letters[ranges(starts, sizes)], np.append(0, np.cumsum(sizes)))
-    codes = ranges((np.cumsum(counts) - counts)[words.codes], counts[words.codes])
-    return Words(pieces, codes, np.append(0, np.cumsum(counts[words.codes]))[words.bounds])
-
-
-def undisguised_words(texts: pa.Array) -> Words:
-    """Lower-cased words without their digits and ASCII punctuation; letters spelled out one by one are joined."""
-    data, bounds = text_bytes(pc.utf8_lower(texts))
-    data = fold(data, SPACED_WORD)
-    filler = np.flatnonzero((data != SPACE) & (data < 0x80) & ((data < ord("a")) | (data > ord("z"))))
-    data, bounds = np.delete(data, filler), bounds - np.searchsorted(filler, bounds)
-    # ``apart[i]`` says that no word runs across the border before byte i.
-    is_space, is_border = data == SPACE, np.zeros(len(data) + 1, bool)
-    is_border[bounds] = True
-    apart = is_border | np.append(is_space, True) | np.append(True, is_space)
-    alone = ~is_space & apart[:-1] & apart[1:]
-    gaps = 1 + np.flatnonzero(alone[:-2] & alone[2:] & ~is_border[1:-2] & ~is_border[2:-1])
-    return _in_pieces(words_between_spaces(np.delete(data, gaps), bounds - np.searchsorted(gaps, bounds)))
-
-
-def solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights, and last the bias, that minimise their squared norm plus the squared hinge losses times ``costs``.
-
-    Newton's method with step halving; the objective is piecewise quadratic, so it ends after a few steps.
-    """
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signed @ weights, 0) ** 2
 
-    weights = np.zeros(signed.shape[1])
-    while True:
-        inside = signed @ weights < 1
-        pulls = signed[inside] * costs[inside, None]
-        step = np.linalg.solve(np.eye(len(weights)) + pulls.T @ signed[inside], pulls.sum(axis=0)) - weights
-        while objective(weights + step) >= objective(weights):
-            step /= 2
-            if np.abs(step).max() < 1e-7:
-                return weights
-        weights = weights + step
+def hinge_terms(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The weighted Gram matrix of the features, a 1 for the bias and the sign, for examples inside the margin."""
+    rows = np.column_stack([features, np.ones(len(signs)), signs]) * np.sqrt(costs)[:, None]
+    return rows.T @ rows
 
 
-@dataclass(frozen=True)
-class WordScorer:
-    """A machine whose landmarks are folded into one weight per subsequence, so scoring never visits them."""
+def solve_svm(terms: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, tolerance: float = 0.01) -> np.ndarray:
+    """The weights, and last the bias, that minimise their squared norm plus the weighted squared hinge losses.
 
-    kernel: SubsequenceKernel
-    weights: pd.Series
-    bias: float
-
-    def findings(self, text: Column) -> Column:
-        """A struct of the text's ``worst_word``, its ``margin``, and the text's ``severity``.
-
-        That is the margin, raised by all positive margins in proportion to the root of the number of words.
-        """
-
-        @F.arrow_udf("struct<worst_word:binary,margin:double,severity:double>")
-        def inspect(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._inspect(texts[part]) for part in text_stretches(texts, _STRETCH_BYTES)])
-
-        return inspect(F.make_valid_utf8(text))
-
-    def _inspect(self, texts: pa.Array) -> pa.StructArray:
-        terms, codes, bounds = undisguised_words(texts)
-        margins = self.kernel.products(terms, self.weights) + self.bias
-        # A stand-in without a word, ranked below all others, is the worst word of a text that has none.
-        ascending = pc.sort_indices(pa.table({"m": margins, "t": terms}), [("m", "ascending"), ("t", "descending")])
-        ranked = np.append(len(terms), ascending.to_numpy().astype(np.int64))
-        worst = ranked[reduce_between(np.maximum, np.argsort(ranked)[codes], bounds, 0)]
-        evidence = reduce_between(np.add, np.clip(margins, 0, 1)[codes], bounds, 0)
-        margin = np.append(margins, -1.0)[worst]
-        fields = {
-            "worst_word": pa.concat_arrays([terms.cast(pa.binary()), pa.nulls(1, pa.binary())]).take(worst),
-            "margin": margin,
-            "severity": margin + 2 * np.log1p(10 * evidence / np.sqrt(np.diff(bounds) + 1)),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _training_texts(docs: DataFrame, labels: DataFrame | None, max_bytes: int, scratch: Scratch) -> DataFrame:
-    toxic = F.when(F.col("toxic").cast("int").isin(0, 1), F.col("toxic").cast("boolean")).alias("toxic")
-    if labels is None:
-        return training_sample(docs.select("text", toxic).dropna(), max_bytes, F.col("toxic"))
-    return labelled_sample(docs, labels.select("doc_id", toxic), "toxic", max_bytes, scratch)
+    ``terms`` gives the ``hinge_terms`` at any weights. Newton's method goes on until a step promises less than the
+    share ``tolerance``. A step that overshoots shows which examples stand in the way, and their terms damp the next.
+    """
 
+    def objective(at: np.ndarray, gram: np.ndarray) -> float:
+        return at @ at + np.append(at, -1) @ gram @ np.append(at, -1)
 
-def _cue_scorer(texts: DataFrame, scratch: Scratch) -> WordScorer:
-    """A first, crude scorer that is positive for the words that hold a cue. A word counts once in each text."""
-
-    @F.arrow_udf("array<bigint>")
-    def fragments(batch: pa.Array) -> pa.Array:
-        found = (_FRAGMENTS.occurrences(undisguised_words(batch[row : row + 1]).terms) for row in range(len(batch)))
-        return pa.array([np.concatenate([packed for _, packed, _ in parts]) for parts in found], pa.list_(pa.int64()))
-
-    size, is_toxic = F.octet_length("text"), F.col("toxic")
-    toxic_share = F.lit(texts.agg(F.try_divide(F.sum(F.when(is_toxic, size)), F.sum(size))).first()[0]).cast("double")
-    toxic, clean = F.count_if(is_toxic), F.count_if(~is_toxic)
-
-    def surprise(count: Column, share: Column) -> Column:
-        return F.coalesce(count * F.log(F.try_divide(count, F.count("*") * share)), F.lit(0))
-
-    in_two_texts = F.min(F.when(is_toxic, F.col("text_no"))) < F.max(F.when(is_toxic, F.col("text_no")))
-    enriched = toxic * (1 - toxic_share) > clean * toxic_share * _CUE_ENRICHMENT
-    evidence = F.when(in_two_texts & enriched, surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
-    held = texts.select("text_no", "toxic", F.explode(fragments(F.make_valid_utf8("text"))).alias("fragment"))
-    suspects = scratch.table(held.groupBy("fragment").agg(evidence.alias("evidence")).dropna())
-    best = F.max(F.struct("evidence", "fragment"))["fragment"].alias("fragment")
-    best_of_texts = lookup(held.filter(is_toxic), suspects, "fragment").groupBy("text_no").agg(best)
-    corroborated = best_of_texts.groupBy("fragment").count().filter("count >= 2").select("fragment")
-    cues = suspects.filter(F.col("evidence") >= _CUE_EVIDENCE).select("fragment").union(corroborated)
-    return WordScorer(_FRAGMENTS, pd.Series(1.0, np.unique(cues.toArrow()["fragment"])), 0.0)
-
-
-def labelled_sentences(texts: DataFrame, cues: WordScorer) -> DataFrame:
-    """Each ``sentence`` of the clean texts as clean, and those of the toxic texts that hold a cue as toxic."""
-    sentences = texts.select("text_no", "toxic", F.explode(F.split("text", _SENTENCE_BREAK)).alias("sentence"))
-    toxic_sentence = F.when(F.col("toxic"), F.col("sentence"))
-    return sentences.filter(~F.col("toxic") | (cues.findings(toxic_sentence)["margin"] > 0))
-
-
-def _worst_words(sentences: DataFrame, scorer: WordScorer) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Of the toxic and of the clean sentences: each worst word's margin and number of ``texts``, commonest first."""
-    found = sentences.withColumn("found", scorer.findings(F.col("sentence"))).select("text_no", "toxic", "found.*")
-    measures = F.count_distinct("text_no").alias("texts"), F.max("margin").alias("margin")
-    words = found.dropna().groupBy("toxic", "worst_word").agg(*measures).toArrow().to_pandas()
-    words = words.sort_values(["texts", "worst_word"], ascending=[False, True]).set_index("worst_word")
-    return words[words["toxic"]], words[~words["toxic"]]
-
-
-def _fit_words(
-    toxic: pd.Series, clean: pd.Series, kernel: SubsequenceKernel, landmarks: int, cost: float
-) -> WordScorer:
-    """Solve the machine for words with their numbers of texts. The landmarks are the leading words of both classes."""
-    toxic = toxic**2 / (toxic + min(_TRUSTED_TEXTS, toxic.max()))
-    chosen = pa.array(list(dict.fromkeys([*toxic.index[: landmarks // 2], *clean.index]))[:landmarks])
-    disguised = [
-        (word[:place] + b"\xff" + word[place:], _DISGUISE_WEIGHT * weight / len(word))
-        for word, weight in toxic.head(_DISGUISED_WORDS).items()
-        for place in range(1, len(word))
-    ]
-    words, weights = zip(*toxic.items(), *disguised, *(-clean).items())
-    projection = nystrom_projection(kernel, chosen)
-    solution = solve_svm(kernel.matrix(pa.array(words), chosen) @ projection, np.sign(weights), cost * np.abs(weights))
-    return WordScorer(kernel, kernel.weighted_sum(chosen, projection @ solution[:-1]), solution[-1])
+    gram, damping = terms(weights), 0.0
+    while True:
+        slope = weights + gram[:-1] @ np.append(weights, -1)
+        trial = weights - np.linalg.solve(np.eye(len(weights)) + (gram + damping)[:-1, :-1], slope)
+        if objective(trial, gram) >= (1 - tolerance) * objective(weights, gram):
+            return weights
+        if objective(trial, ahead := terms(trial)) < objective(weights, gram):
+            weights, gram, damping = trial, ahead, damping / 3
+        else:
+            damping = 2 * damping + ahead / 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The word scorer, and the line that turns a text's severity into the margin of the whole text."""
+    """A machine for windows of ``width`` characters, and the line that turns a text's severity into its margin.
 
-    words: WordScorer
+    A window's margin is ``window_bias`` plus its kernels with the ``landmarks`` times their ``factors``.
+    """
+
+    landmarks: Landmarks
+    factors: np.ndarray
+    width: int
+    window_bias: float = -1.0
     slope: float = 0.0
     bias: float = -1.0
 
@@ -228,44 +86,144 @@ class ToxicityModel:
         *,
         kernel: SubsequenceKernel = SubsequenceKernel(),
         landmarks: int = 512,
-        cost: float = 10.0,
-        rounds: int = 3,
+        width: int = 16,
+        cost: float = 1.0,
         training_bytes: int = 8 << 20,
     ) -> "ToxicityModel":
         """Learn from rows of ``text`` and ``toxic`` (0 or 1). A text may be one sentence or a document of many.
 
         ``toxic`` may instead stand in a table of ``labels``, which names the documents by ``doc_id``.
-        ``training_bytes`` bounds the sample of whole texts, half for each label. Rows with a null or any other label
-        or a null text are ignored, and repeated rows count once. If a label is missing, or no fragment of a word sets
-        two toxic texts apart from the clean ones, the model scores everything 0.05.
+        ``training_bytes`` bounds the sample of whole texts, half for each label; all of its ``labelled_windows`` are
+        trained on. Rows with a null or any other label or a null text are ignored, and repeated rows count once. If a
+        label is missing, as in an empty table, or nothing sets toxic texts apart, a warning is logged and the model
+        scores everything 0.05.
         """
         use_small_batches(docs)
         tasks = min(docs.sparkSession.sparkContext.defaultParallelism, 1 + training_bytes // _TRAINING_BYTES_A_TASK)
         with Scratch() as scratch:
             sample = _training_texts(docs, labels, training_bytes, scratch)
-            numbered = sample.withColumn("text_no", F.xxhash64("text", "toxic"))
+            numbered = sample.withColumns({"text": F.make_valid_utf8("text"), "text_no": F.xxhash64("text", "toxic")})
             texts = scratch.table(numbered.repartition(tasks, "text_no").dropDuplicates(["text_no"]))
-            scorer, toxic, clean = _cue_scorer(texts, scratch), None, {}
-            if scorer.weights.empty:
-                return cls(scorer)
-            sentences = scratch.table(labelled_sentences(texts, scorer))
-            for _ in range(rounds):
-                guilty, innocent = _worst_words(sentences, scorer)
-                toxic = guilty["texts"] if toxic is None else toxic
-                hard = innocent.nlargest(_CLEAN_WORDS_A_ROUND, "margin")["texts"].to_dict()
-                clean = hard | clean | innocent["texts"].head(_CLEAN_WORDS_A_ROUND).to_dict()
-                scorer = _fit_words(toxic, pd.Series(clean, dtype=float), kernel, landmarks, cost)
-            rows = texts.select("toxic", scorer.findings(F.col("text"))["severity"]).toArrow().to_pandas()
-        signs = np.where(rows.pop("toxic"), 1.0, -1.0)
-        return cls(scorer, *solve_svm(rows.to_numpy(), signs, np.full(len(signs), cost)).tolist())
+            windows = scratch.table(labelled_windows(texts, width))
+            first_guess = _first_guess(windows, kernel, landmarks, width)
+            if not first_guess.factors.any():
+                log.warning("Nothing sets the toxic training texts apart, so every text will be scored as clean")
+                return first_guess
+            with cached(_with_disguises(windows, cost).repartition(tasks)) as examples:
+                return first_guess._trained_on(examples)._calibrated_on(texts, cost)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``score`` (0 to 1, toxic from 0.5) and ``worst_word``, from its whole text alone.
+        """Each row's ``doc_id``, ``score`` (0 to 1, toxic from 0.5) and ``worst_passage``, from its whole text alone.
 
-        A null, empty or letterless text has no worst word and scores like a plainly clean one. Of words that tie, the
-        first in byte order is named. No shuffle.
+        A null, empty or letterless text has no worst passage and scores 0.05 at most. Of passages that tie, the first
+        is named. Repeated rows each get their score, and an empty table gives no rows. No shuffle.
         """
-        found = docs.select("doc_id", self.words.findings(F.col("text")).alias("found"))
-        score = 1 / (1 + F.exp(-_LOG_ODDS_PER_MARGIN * (F.col("found.severity") * self.slope + self.bias)))
-        worst_word = F.make_valid_utf8(F.col("found.worst_word").cast("string"))
-        return found.select("doc_id", score.alias("score"), worst_word.alias("worst_word"))
+        found = docs.select("doc_id", self._findings(F.col("text")).alias("found"))
+        margin = F.col("found.severity") * self.slope + self.bias
+        margin = F.when(F.isnull("found.worst_passage"), F.least(margin, F.lit(-1.0))).otherwise(margin)
+        score = 1 / (1 + F.exp(-_LOG_ODDS_PER_MARGIN * margin))
+        return found.select("doc_id", score.alias("score"), "found.worst_passage")
+
+    def margins(self, windows: Passages) -> np.ndarray:
+        return self.landmarks.products(windows, self.factors) + self.window_bias
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        machine = astuple(self.landmarks.kernel), self.landmarks.texts, self.factors, self.width, self.window_bias
+        literal_table(spark, [(*machine, self.slope, self.bias)], _MODEL_SCHEMA).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        kernel, texts, factors, *numbers = spark.read.schema(_MODEL_SCHEMA).parquet(folder).first()
+        return cls(Landmarks(SubsequenceKernel(*kernel), texts), np.array(factors), *numbers)
+
+    def _trained_on(self, examples: DataFrame) -> "ToxicityModel":
+        projection = self.landmarks.projection()
+        to_features = np.pad(projection, (0, 2))
+        to_features[-2:, -2:] = np.eye(2)
+
+        def machine(weights: np.ndarray) -> "ToxicityModel":
+            return replace(self, factors=projection @ weights[:-1], window_bias=float(weights[-1]))
+
+        def terms(weights: np.ndarray) -> np.ndarray:
+            gram = sum_over_batches(examples, machine(weights)._hinge_terms).reshape(len(to_features), -1)
+            return to_features.T @ gram @ to_features
+
+        return machine(solve_svm(terms, np.append(np.linalg.lstsq(projection, self.factors)[0], self.window_bias)))
+
+    def _hinge_terms(self, batch: pa.RecordBatch) -> np.ndarray:
+        inside = batch.filter(batch["sign"].to_numpy() * self.margins(Passages.of(batch["window"])) < 1)
+        kernels = self.landmarks.matrix(inside["window"])
+        return hinge_terms(kernels, inside["sign"].to_numpy(), inside["cost"].to_numpy())
+
+    def _calibrated_on(self, texts: DataFrame, cost: float) -> "ToxicityModel":
+        rows = texts.select("toxic", self._findings(F.col("text"))["severity"]).toArrow()
+        signs, severities = np.where(rows[0], 1.0, -1.0), rows[1].to_numpy()
+
+        def terms(line: np.ndarray) -> np.ndarray:
+            inside = signs * np.polyval(line, severities) < 1
+            return hinge_terms(severities[inside], signs[inside], np.full(inside.sum(), cost))
+
+        slope, bias = solve_svm(terms, np.zeros(2), 1e-9).tolist()
+        return replace(self, slope=slope, bias=bias)
+
+    def _findings(self, text: Column) -> Column:
+        @F.arrow_udf("struct<worst_passage:string,severity:double>")
+        def inspect(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._inspect(texts[part]) for part in text_stretches(texts, STRETCH_BYTES)])
+
+        return inspect(F.make_valid_utf8(text))
+
+    def _inspect(self, texts: pa.Array) -> pa.StructArray:
+        """A text's severity is its worst margin, raised by all positive ones against the root of its length."""
+        windows, bounds = sentence_windows(texts, self.width)
+        margins, counts = self.margins(windows), np.diff(bounds)
+        worst = reduce_between(np.maximum, margins, bounds, self.window_bias)
+        evidence = reduce_between(np.add, np.clip(margins, 0, 1), bounds, 0)
+        at_worst = np.flatnonzero(margins == np.repeat(worst, counts))
+        named = iter(windows.texts(at_worst[np.searchsorted(at_worst, bounds[:-1][counts > 0])]))
+        passages = pa.array([next(named).strip(" ") if count else None for count in counts], pa.string())
+        severity = worst + 2 * np.log1p(10 * evidence / np.sqrt(counts + 1))
+        return pa.StructArray.from_arrays([passages, severity], ["worst_passage", "severity"])
+
+
+def _training_texts(docs: DataFrame, labels: DataFrame | None, max_bytes: int, scratch: Scratch) -> DataFrame:
+    toxic = F.when(F.col("toxic").cast("int").isin(0, 1), F.col("toxic").cast("boolean")).alias("toxic")
+    if labels is None:
+        return training_sample(docs.select("text", toxic).dropna(), max_bytes, F.col("toxic"))
+    return labelled_sample(docs, labels.select("doc_id", toxic), "toxic", max_bytes, scratch)
+
+
+def _first_guess(windows: DataFrame, kernel: SubsequenceKernel, count: int, width: int) -> ToxicityModel:
+    """Draw the landmarks from the windows' openings, and weigh them so that training starts close to its end.
+
+    Half are the commonest cues, alone and completed to whole words. The others are the clean words most like those.
+    """
+    cue = F.coalesce("cue", F.substring("window", 1, 2))
+    rest_of_word = F.regexp_extract(F.substr("window", F.length(cue)), "^[^ ]* ?", 0)
+    openings = F.array_distinct(F.array_compact(F.array("cue", F.concat(cue, F.substr(rest_of_word, F.lit(2))))))
+    counted = windows.select("toxic", F.explode(openings).alias("opening")).groupBy("toxic", "opening").count()
+
+    def best(toxic: bool, merit: Column, limit: int) -> list[str]:
+        ranked = counted.filter(F.col("toxic") == toxic).select("opening", merit.alias("merit"))
+        return [row["opening"] for row in ranked.orderBy(F.desc("merit"), "opening").limit(limit).collect()]
+
+    insults = Landmarks(kernel, best(True, F.col("count"), (count + 1) // 2))
+    projection = insults.projection()
+    factors = projection @ projection.sum(axis=0)
+
+    @F.arrow_udf("double")
+    def likeness(texts: pa.Array) -> pa.Array:
+        return pa.array(insults.products(Passages.of(texts), factors))
+
+    lookalikes = best(False, likeness("opening") * F.col("count") ** 0.25, count - len(insults.texts))
+    landmarks = Landmarks(kernel, insults.texts + lookalikes)
+    return ToxicityModel(landmarks, 3 * np.pad(factors, (0, len(lookalikes))), width, window_bias=-2.0)
+
+
+def _with_disguises(windows: DataFrame, cost: float) -> DataFrame:
+    """Every ``window`` with its ``sign`` and ``cost``. None holds a ``#``, so that stands for any foreign character."""
+    disguise = F.overlay("window", F.lit("#"), F.pmod(F.hash("window"), F.length("cue") - 2) + 3, 0)
+    disguised = windows.filter("toxic").select(disguise, F.lit(1.0), F.lit(cost * _DISGUISE_WEIGHT))
+    plain = windows.select("window", F.when(F.col("toxic"), 1.0).otherwise(-1.0), F.lit(float(cost)))
+    return plain.union(disguised).toDF("window", "sign", "cost")

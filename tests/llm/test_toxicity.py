@@ -1,102 +1,148 @@
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyloom.llm import reports
-from tallyloom.llm.string_kernel import SubsequenceKernel, nystrom_projection
-from tallyloom.llm.toxicity import ToxicityModel, solve_svm, undisguised_words
+from tallyloom.llm.sentences import sentence_windows
+from tallyloom.llm.string_kernel import Landmarks, Passages, SubsequenceKernel
+from tallyloom.llm.toxicity import ToxicityModel, hinge_terms, solve_svm
 from tallyloom.workspace import literal_table
 from tests.llm.support import corpus, with_clashing_columns, write_corpus
-from tests.support import table_rows, tuples
+from tests.support import assert_same_rows, table_rows, tuples
 
 LABELLED = "text string, toxic int"
 
-# A made-up vocabulary, with harmless words that resemble the insults.
-INSULTS = ["idiot", "stupid", "moron", "worthless"]
+# A made-up vocabulary, with harmless words that resemble the insults, and one insult made of harmless words alone.
+INSULTS = ["idiot", "stupid", "moron", "worthless", "get lost you"]
 HARMLESS = "you are such a very kind friend idiom studio student morning worth less today the work is good".split()
-WORDS = [b"banana", b"bandana", b"ab", b"a", b"nab", b"ananas"]
+HARMLESS += ["get lost in thought", "we lost you"]
+TEXTS = ["banana", "ban dana", "ab", "", "n🙂ab é", "ananas", "banana"]
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    chance = random.Random(5)
+def model(spark, tmp_path_factory):
+    chance, folder = random.Random(5), str(tmp_path_factory.mktemp("toxicity") / "model")
     rows = [(chance.choices(HARMLESS, k=6) + chance.choices(INSULTS, k=n % 2), n % 2) for n in range(300)]
     rows = [(" ".join(chance.sample(words, len(words))) + ".", toxic) for words, toxic in rows]
     useless = [(None, 1), ("friend", None), ("friend", 7), ("", 0)]
-    return ToxicityModel.fit(with_clashing_columns(literal_table(spark, rows + rows[:9] + useless, LABELLED)))
+    labelled = with_clashing_columns(literal_table(spark, rows + rows[:9] + useless, LABELLED))
+    ToxicityModel.fit(labelled, training_bytes=100_000).save(spark, folder)
+    return ToxicityModel.load(spark, folder)
 
 
-def enumerated_features(word: bytes, kernel: SubsequenceKernel) -> dict[bytes, float]:
-    padded, weights, squares = b" " + word + b" ", Counter(), 0.0
+def enumerated_features(text: str, kernel: SubsequenceKernel) -> Counter:
+    weights = Counter()
     for length in kernel.lengths:
-        for places in combinations(range(len(padded)), length):
+        for places in combinations(range(len(text)), length):
             if (gap := places[-1] - places[0] + 1 - length) <= kernel.max_gap:
-                weights[bytes(padded[place] for place in places)] += kernel.decay**gap
-                squares += kernel.decay ** (2 * gap)
-    return {subsequence: weight / math.sqrt(squares) for subsequence, weight in weights.items()}
+                weights["".join(text[place] for place in places)] += kernel.decay**gap
+    return weights
 
 
-def test_the_kernel_equals_an_enumeration_of_subsequences_and_its_folded_form():
-    kernel, words, factors = SubsequenceKernel(), pa.array(WORDS), np.arange(6.0) - 2
-    features = [enumerated_features(word, kernel) for word in WORDS]
-    expected = np.array([[sum(a[key] * b.get(key, 0) for key in a) for b in features] for a in features])
-    assert kernel.matrix(words, words) == pytest.approx(expected)
-    assert kernel.products(words, kernel.weighted_sum(words, factors)) == pytest.approx(expected @ factors)
-    mapped = expected @ nystrom_projection(kernel, words)
-    assert mapped @ mapped.T == pytest.approx(expected, abs=1e-9)
+def enumerated_kernels(texts, others, kernel) -> np.ndarray:
+    rows, columns = ([enumerated_features(text, kernel) for text in side] for side in (texts, others))
+    return np.array([[sum(a[key] * b[key] for key in a) for b in columns] for a in rows])
+
+
+def plain_windows(text: str | None, width: int) -> list[str]:
+    """With ``|`` for a space that ends a sentence."""
+    marked = re.sub(r"(?<=[.!?])[ \t]|\n", "\0", f" {(text or '').lower()}\n")
+    marked = re.sub(r"[ \t\0]+", lambda run: "|" if "\0" in run[0] else " ", re.sub(r"[!-`{-~]", "", marked))
+    marked = re.sub(r"(?<=[ |][^ |])[ |](?=[^ |][ |])", "", marked)
+    words = re.finditer(r"[ |][^ |]+", marked)
+    starts = [word.start() + shift for word in words for shift in range(max(1, len(word[0]) + 2 - width))]
+    return [marked[start : marked.index("|", start + 1) + 1][:width].replace("|", " ") for start in starts]
+
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel((2, 3), 4, 0.9)])
+def test_the_kernel_equals_an_enumeration_of_subsequences_and_its_folded_form(kernel):
+    landmarks, texts, factors = Landmarks(kernel, TEXTS), [*TEXTS, "a bandanna", "xn🙂ab  é"], np.arange(7.0) - 2
+    expected = enumerated_kernels(texts, TEXTS, kernel)
+    assert landmarks.matrix(pa.array(texts)) == pytest.approx(expected)
+    assert landmarks.products(Passages.of(pa.array(texts)), factors) == pytest.approx(expected @ factors)
+    mapped = expected[: len(TEXTS)] @ landmarks.projection()
+    assert mapped @ mapped.T == pytest.approx(expected[: len(TEXTS)], abs=1e-9)
 
 
 def test_the_machine_stops_where_its_gradient_vanishes():
     chance = np.random.default_rng(0)
     features, costs = chance.normal(size=(200, 5)), chance.uniform(1, 50, 200)
     signs = np.sign(features[:, 0] + 0.3 * chance.normal(size=200))
-    weights, signed = solve_svm(features, signs, costs), np.column_stack([features, np.ones(200)]) * signs[:, None]
+    signed = np.column_stack([features, np.ones(200)]) * signs[:, None]
+    weights = solve_svm(lambda at: hinge_terms(features, signs, costs * (signed @ at < 1)), np.zeros(6), 1e-15)
     assert weights == pytest.approx(costs * np.maximum(1 - signed @ weights, 0) @ signed, abs=1e-5)
 
 
-def test_disguises_are_undone_within_a_text_but_never_across_two():
-    terms, codes, bounds = undisguised_words(pa.array(["An I.D.I.O.T! s t u p i d x", "y ÉÉ2", None, "z" * 50]))
-    words = [terms.take(codes[start:stop]).to_pylist() for start, stop in zip(bounds, bounds[1:])]
-    assert words == [[b"an", b"idiot", b"stupidx"], [b"y", "éé".encode()], [], [b"z" * 32, b"z" * 32, b"z" * 18]]
+def test_plain_disguises_are_undone_and_no_window_crosses_a_sentence_or_a_text():
+    windows, bounds = sentence_windows(pa.array(["An I.D.I.O.T! s t u p i d x", "y ÉÉ2", None, "z" * 9]), 10)
+    assert [windows.texts(slice(*ends)) for ends in zip(bounds, bounds[1:])] == [
+        [" an idiot ", " idiot ", " stupidx "], [" y éé ", " éé "], [], [" " + "z" * 9, "z" * 9 + " "]
+    ]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.none() | st.text("aaaBé🙂  \n\t.!7-", max_size=30), min_size=1, max_size=4))
+def test_any_texts_have_the_windows_of_a_plain_reading(texts):
+    windows, bounds = sentence_windows(pa.array(texts, pa.string()), 6)
+    assert [windows.texts(slice(*ends)) for ends in zip(bounds, bounds[1:])] == [plain_windows(t, 6) for t in texts]
 
 
 def test_gapped_and_padded_insults_are_caught_and_their_lookalikes_are_not(spark, model):
-    disguised = [
-        "IDIOT", "i d i o t", "m.o.r.o.n", "stu-pid", "stuupid", "idxiot", "mo_ron", "worthlless", "wor7thless"
-    ]
-    texts = [f"you are such a {word} today" for word in [*disguised, "idiom", "student", "morning", "carpenter"]]
+    disguised = ["IDIOT", "i d i o t", "m.o.r.o.n", "stu-pid", "mo_ron", "wor7thless", "get lost you"]
+    disguised += ["stuupid", "idxiot", "worthlless", "stu pid", "mo ron", "stuuuupid"]
+    lookalikes = ["idiom", "student", "morning", "carpenter", "get lost in thought", "we lost you"]
+    texts = [f"you are such a {words} today" for words in disguised + lookalikes]
     scores = [row[1] for row in tuples(model.score(corpus(spark, enumerate(texts))))]
-    assert [score >= 0.5 for score in scores] == [True] * len(disguised) + [False] * 4
+    assert [words for words, score in zip(disguised + lookalikes, scores) if score >= 0.5] == disguised
+
+
+def test_a_score_equals_the_kernel_sums_of_its_windows(spark, model):
+    texts = ["Good morning! You are a stu pid moron.\nThe end", "kind studio", "é" * 20 + "idiot"]
+    for text, (_, score, passage) in zip(texts, tuples(model.score(corpus(spark, enumerate(texts))))):
+        windows = plain_windows(text, model.width)
+        kernels = enumerated_kernels(windows, model.landmarks.texts, model.landmarks.kernel)
+        margins = kernels @ model.factors + model.window_bias
+        severity = margins.max() + 2 * math.log1p(10 * margins.clip(0, 1).sum() / math.sqrt(len(windows) + 1))
+        assert math.log(score / (1 - score)) == pytest.approx(3 * (model.slope * severity + model.bias), abs=1e-5)
+        assert passage == windows[margins.argmax()].strip()
 
 
 def test_odd_rows_have_defined_answers_and_the_whole_text_counts(spark, model, many_tasks):
-    late_abuse = "the work is good " * 100_000 + "stupid " * 400
+    late_abuse = "the work is good " * 100_000 + ". stupid" * 400
     rows = [(0, None), (1, ""), (2, "12 ?!"), (3, late_abuse), (None, "moron"), (5, "friend"), (5, "friend")]
-    found = tuples(model.score(with_clashing_columns(corpus(spark, rows))))
-    assert [(doc_id, score >= 0.5, word) for doc_id, score, word in found] == [
+    found = tuples(model.score(with_clashing_columns(corpus(spark, [*rows, (6, "жж. ЩЩ. бб")]))))
+    assert [(doc_id, score >= 0.5, passage) for doc_id, score, passage in found] == [
         *[(None, True, "moron"), (0, False, None), (1, False, None), (2, False, None), (3, True, "stupid")],
-        *[(5, False, "friend"), (5, False, "friend")],
+        *[(5, False, "friend"), (5, False, "friend"), (6, False, "жж")],
     ]
     assert all(0 <= row[1] <= 1 for row in found)
 
 
 @pytest.mark.parametrize("label", [0, 1])
-def test_a_single_label_teaches_nothing(spark, label):
+def test_a_single_label_teaches_nothing_and_says_so(spark, caplog, label):
     blank = ToxicityModel.fit(literal_table(spark, [("an idiot", label), ("the idiot", label)], LABELLED))
     assert blank.score(corpus(spark, [(0, "idiot")])).first().score == pytest.approx(0.05, abs=0.005)
+    assert "scored as clean" in caplog.text
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert reports.toxicity_report(spark, write_corpus(tmp_path)).count() == 0
 
 
-def test_held_out_documents_are_told_apart(spark, medium_dir):
+def test_held_out_documents_are_told_apart_whatever_their_own_labels_say(spark, medium_dir, tmp_path):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(medium_dir, "labels")}
     found = reports.toxicity_report(spark, medium_dir).collect()
     outcomes = Counter((truth[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in truth)
     assert len(found) == 1_000 and outcomes[1, 1] >= 5 and outcomes[1, 0] + outcomes[0, 1] <= 2
+
+    flipped = [{"doc_id": r.doc_id, "toxic": truth[r.doc_id] ^ r.held_out} for r in found if r.doc_id in truth]
+    folder = write_corpus(tmp_path, documents=table_rows(medium_dir, "documents"), labels=flipped)
+    assert_same_rows(reports.toxicity_report(spark, folder).drop("worst_passage"), [row[:4] for row in found], 1e-6)
