@@ -6,7 +6,9 @@ settings, concatenation, and ``${name}`` or ``{name}`` inside a value.
 """
 
 import re
+from collections import deque
 from collections.abc import Iterator
+from itertools import chain, islice, pairwise, tee
 from typing import NamedTuple
 
 _BARE = r"""[^\s"'`=:,;+()\[\]{}<>\\]"""
@@ -59,11 +61,10 @@ def _tokens(text: str) -> Iterator[Token]:
         previous = token
 
 
-def _terms(tokens: list[Token], at: int) -> list[Token]:
-    """The operands of the concatenation that starts at ``at``; in brackets it may run over several lines."""
-    terms, bracketed, expected = [], tokens[at].is_mark("("), True
-    for place in range(at + bracketed, len(tokens) - 1):
-        token, following = tokens[place], tokens[place + 1]
+def _terms(tokens: Iterator[Token], bracketed: bool) -> list[Token]:
+    """The operands of the concatenation that the tokens start with; in brackets it may run over several lines."""
+    terms, expected = [], True
+    for token, following in pairwise(islice(tokens, bracketed, None)):
         if token.is_mark("+") or (token.is_mark("\n") and (bracketed or (expected and terms))):
             expected = expected or token.text == "+"
         elif token.kind not in _VALUE_KINDS or not (expected or token.kind == terms[-1].kind == "quoted"):
@@ -77,23 +78,28 @@ def _terms(tokens: list[Token], at: int) -> list[Token]:
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """Every assignment of the text, in order."""
-    tokens, announced = [_END, _END, _END, *_tokens(text), _END, _END], None
-    for at, token in enumerate(tokens):
-        if token.kind != "assign":
-            continue
-        target = tokens[at - 2] if tokens[at - 1].is_mark("]") else tokens[at - 1]
-        if _is_annotation(tokens, at):
-            continue
-        if _is_annotation(tokens, at - 2):
-            target = tokens[at - 3]
-        if target.kind not in _VALUE_KINDS:
-            continue
-        name, terms = target.text.lstrip("$-"), _terms(tokens, at + 1)
-        yield Assignment(announced if announced and name.lower() == "value" else name, terms, token.text == "+=")
-        announced = terms[0].text if terms and name.lower() in ("name", "key") else None
-
-
-def _is_annotation(tokens: list[Token], colon: int) -> bool:
-    is_type = tokens[colon + 1].text.lower() in ("str", "&str", "string", "bytes", "final")
-    return tokens[colon].text == ":" and is_type and tokens[colon + 2].text == "="
+    """Every assignment of the text, in order. Only the tokens around the current one are held."""
+    tokens, behind, announced = chain(_tokens(text), [_END, _END]), deque([_END] * 3, maxlen=3), None
+    while token := next(tokens, None):
+        if token.kind == "assign":
+            tokens, found = _assignment_at(token, tuple(behind), tokens)
+            if found:
+                yield found._replace(name=announced) if announced and found.name.lower() == "value" else found
+                announced = found.terms[0].text if found.terms and found.name.lower() in ("name", "key") else None
+        behind.append(token)
+
+
+def _assignment_at(
+    sign: Token, behind: tuple[Token, ...], ahead: Iterator[Token]
+) -> tuple[Iterator[Token], Assignment | None]:
+    """The tokens ``ahead``, unconsumed, and the assignment that ``sign`` makes, if any."""
+    ahead, next_two, value = tee(ahead, 3)
+    first, second = islice(next_two, 2)
+    target = behind[0] if _is_annotation(*behind[1:], sign) else behind[1] if behind[2].is_mark("]") else behind[2]
+    if _is_annotation(sign, first, second) or target.kind not in _VALUE_KINDS:
+        return ahead, None
+    return ahead, Assignment(target.text.lstrip("$-"), _terms(value, first.is_mark("(")), sign.text == "+=")
+
+
+def _is_annotation(colon: Token, kind: Token, sign: Token) -> bool:
+    return colon.text == ":" and kind.text.lower() in ("str", "&str", "string", "bytes", "final") and sign.text == "="

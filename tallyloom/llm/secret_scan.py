@@ -7,6 +7,8 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,10 +42,13 @@ _NAME_STEMS = ("pass", "pwd", "secret", "token", "credential", "key", "auth")
 
 _INTERPOLATION = re.compile(r"\$?\{\{? ?([\w.-]++) ?\}\}?|\$([A-Z_]\w*+)|%\((\w++)\)s")
 _IDENTIFIER = re.compile(r"\$\w+|[^\W\d]+(?:[.-][^\W\d]*)*")
-_PLACEHOLDER = re.compile(r"(?i)<.*>|.*(change_?me|example|placeholder|redacted|your[_ -]).*|none|null|true|false|todo")
+_PLACEHOLDER = re.compile(r"(?i)<.*>|none|null|true|false|todo")
+_PLACEHOLDER_WORD = re.compile(r"(?i)change_?me|example|placeholder|redacted|your[_ -]")
 
-# A value with this many bits, by its length and its variety of characters, is fully plausible.
+# A value with this many bits, by its length and its variety of characters, is fully plausible. Ten different
+# characters always make that many, so no more need be remembered.
 _PLAUSIBLE_BITS = 32
+_ENOUGH_CHARACTERS = 10
 
 FINDINGS = "array<struct<start:bigint,end:bigint,kind:string,name:string,score:double>>"
 
@@ -56,7 +61,7 @@ class Finding(NamedTuple):
     score: float = 1.0
 
 
-@dataclass
+@dataclass(slots=True)
 class _Constant:
     """A value, by its own literals and the constants it uses. It is never spelled out, as it could double each line."""
 
@@ -64,8 +69,8 @@ class _Constant:
     literals: list[Token] = field(default_factory=list)
     sources: list["_Constant"] = field(default_factory=list)
     length: int = 0
-    characters: set[str] = field(default_factory=set)
-    verdict: tuple[float, str] = (0.0, "")
+    characters: str = ""
+    is_reported: bool = False
 
     def add_source(self, source: "_Constant") -> None:
         self.sources.append(source)
@@ -73,11 +78,12 @@ class _Constant:
 
     def add_literal(self, token: Token, own_text: str) -> None:
         self.literals.append(token)
-        self._extend(len(own_text), set(own_text))
+        self._extend(len(own_text), own_text)
 
-    def _extend(self, length: int, characters: set[str]) -> None:
+    def _extend(self, length: int, characters: str) -> None:
         self.length = min(self.length + length, _PLAUSIBLE_BITS)
-        self.characters |= characters
+        if len(self.characters) < _ENOUGH_CHARACTERS:
+            self.characters = "".join(islice({*self.characters, *characters}, _ENOUGH_CHARACTERS))
 
     def plausibility(self) -> float:
         return min(1.0, self.length * math.log2(max(len(self.characters), 1)) / _PLAUSIBLE_BITS)
@@ -94,12 +100,13 @@ def _may_be_secret(term: Token, own_text: str) -> bool:
     """Not so a placeholder, a sentence, or an unquoted name whose value is unknown."""
     is_name = term.kind == "bare" and _IDENTIFIER.fullmatch(own_text)
     is_prose = own_text.count(" ") >= 2 and not any(map(str.isdigit, own_text))
-    return any(map(str.isalnum, own_text)) and not (is_name or is_prose or _PLACEHOLDER.fullmatch(own_text))
+    is_placeholder = "\n" not in own_text and (_PLACEHOLDER.fullmatch(own_text) or _PLACEHOLDER_WORD.search(own_text))
+    return any(map(str.isalnum, own_text)) and not (is_name or is_prose or is_placeholder)
 
 
-def _constants(text: str) -> list[_Constant]:
+def _constants(text: str) -> Iterator[_Constant]:
     """The value of each assignment, with names resolved to what they held at that point."""
-    known, constants = {}, []
+    known = {}
     for name, terms, appends in assignments(text):
         constant = _Constant(name)
         used = [name] if appends else []
@@ -115,18 +122,18 @@ def _constants(text: str) -> list[_Constant]:
         for source in filter(None, map(known.get, used)):
             constant.add_source(source)
         known[name] = constant
-        constants.append(constant)
-    return constants
+        yield constant
 
 
 def assigned_literals(text: str) -> Iterator[Finding]:
-    """Each literal, scored by the most sensitive name that its value reaches, times that value's plausibility."""
-    for constant in reversed(_constants(text)):
-        verdict = max(constant.verdict, (name_sensitivity(constant.name) * constant.plausibility(), constant.name))
-        for source in constant.sources:
-            source.verdict = max(source.verdict, verdict)
-        score, name = verdict
-        yield from (Finding(literal.start, literal.end, "literal", name, score) for literal in constant.literals)
+    """Each literal that reaches a sensitive name, with the best product of such a name and its value's plausibility."""
+    scored = ((name_sensitivity(value.name) * value.plausibility(), value.name, value) for value in _constants(text))
+    for score, name, *reached in sorted(filter(itemgetter(0), scored), key=itemgetter(0, 1), reverse=True):
+        while reached:
+            if not (constant := reached.pop()).is_reported:
+                constant.is_reported = True
+                reached += constant.sources
+                yield from (Finding(token.start, token.end, "literal", name, score) for token in constant.literals)
 
 
 def findings_in(text: str, min_score: float = 0.5) -> list[Finding]:
@@ -144,7 +151,8 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5) -> DataFrame:
     A finding has its ``start`` and exclusive ``end`` in code points, a ``kind``, the ``name`` assigned to, and a
     ``score``; never the secret itself. ``assign`` is a sensitive word with a value of 12 characters or more, ``access``
     a cloud access key, ``hex`` 16 or more hexadecimal digits, and ``literal`` what the lexer scores ``min_score`` or
-    more. Null and empty texts have none, and repeated rows each get their own.
+    more. Null and empty texts have none, repeated rows each get their own, and an empty table gives no rows. Time
+    and memory grow in proportion to a text's length at most.
     """
     if min_score <= 0:
         raise ValueError(f"The least score must be above 0, got {min_score}")
