@@ -1,6 +1,6 @@
 """Restoring the pages behind "304 Not Modified" revisit records, as an HTTP cache would (RFC 9111, 3.2 and 4.3.4).
 
-The as-of join runs on headers alone. A payload is shuffled once, to meet the revisits that resolve to it.
+The as-of join runs on headers alone. Only the payloads that a revisit resolves to are shuffled, and those once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.warc import canonical_url, header, header_list, parse_records
 from tallyloom.operators.copies import without_copies
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, rows_possibly_with_key
 from tallyloom.workspace import Scratch, materialize
 
 # A 304 may not change these: they describe the stored bytes, or only the connection that carried the message.
@@ -90,6 +90,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Last-Modified date, agrees with the response's; ``unverified`` if it has neither; ``validator_mismatch``; or
     ``no_earlier_response``, also if it lacks a URL or date. Only the first two get ``headers`` and a ``payload``.
     Null, damaged and other records are ignored. A repeated response counts once; a repeated revisit gives a row each.
+    A table without revisits, or without any records, gives no rows.
     """
     parsed = parse_records(records).withColumn("url", canonical_url("target_uri"))
     parsed = parsed.withColumn("is_response", F.coalesce(_is_full_response(), F.lit(False)))
@@ -100,7 +101,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         events = materialize(_with_latest_response(events.filter("is_response OR revisit IS NOT NULL"), scratch))
 
     stored = parse_records(records).select(
-        F.col("record_key").alias("response_key"),
+        # A key that cannot be null gives Spark no cause to hash each record once more for a filter.
+        F.coalesce("record_key", F.lit(b"")).alias("response_key"),
         F.col("record_id").alias("response_id"),
         F.col("captured_at").alias("response_at"),
         F.col("http_head").alias("stored_head"),
@@ -108,6 +110,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     response_keys = events.filter("is_response").select(F.col("record_key").alias("response_key"))
     revisits = events.filter("NOT is_response").select("*", "revisit.*")
+    stored = rows_possibly_with_key(stored, revisits.select("response_key"))
     paired = lookup(revisits, without_copies(stored, "response_key", response_keys), "response_key", "left")
     validator, agrees = _validation()
     outcome = F.when(F.col("response_key").isNull(), "no_earlier_response").when(~agrees, "validator_mismatch")

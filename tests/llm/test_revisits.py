@@ -9,7 +9,7 @@ from tallyloom.llm.revisits import resolve_revisits
 from tallyloom.llm.warc import canonical_url, parse_records, read_records, split_records
 from tallyloom.workspace import literal_table
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_rows, tuples
 
 SITE = "http://site.example/"
 
@@ -148,3 +148,11 @@ def test_odd_records_have_defined_answers(spark):
         ("undated", "no_earlier_response", None),
     ]
     assert resolved(spark, []).count() == 0
+
+
+def test_only_the_payloads_of_revisited_pages_are_shuffled(spark, configure):
+    pages = [response(f"r{n}", f"{SITE}{n}", 1, body=b"%d" % n) for n in range(3_000)]
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    found = resolved(spark, pages + [revisit(f"v{n}", f"{SITE}{n}", 2) for n in range(30)])
+    assert shuffled_rows(found) < 4 * 30
+    assert {row.payload for row in found.collect()} == {b"%d" % n for n in range(30)}
