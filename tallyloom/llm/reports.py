@@ -14,12 +14,25 @@ from tallyloom.llm.near_dedup import near_duplicates
 from tallyloom.llm.secret_scan import BASE_KINDS, scan_secrets
 from tallyloom.llm.sharding import shard_documents
 from tallyloom.llm.toxicity import ToxicityModel
+from tallyloom.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_parts
 
 # The training mix: weights dealt round the sources by name, one and a half epochs in all, no source seen over twice.
 TRAINING_MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_rate": 2.0}
 
 TRAINING_SHARDS = 24
 
+# The decisions on URLs that were made by hand.
+LISTED_RULES = (
+    ListedRule(ALLOW, "com", "/"),
+    ListedRule(BLOCK, "example.com", "/en/"),
+    ListedRule(ALLOW, "www.example.com", "/en/"),
+    ListedRule(BLOCK, "net", "/es/"),
+    ListedRule(BLOCK, "net", "/fr/"),
+)
+
+# Words of the trades that are kept out of the corpus. A fetched page that shows one is an example of a URL to block.
+UNWANTED_TRADES = ("adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "warez")
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in the fold that a classifier is tested on. A row without an id is in none."""
@@ -39,7 +52,7 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(~held_out)
     scored = ToxicityModel.fit(docs, labels).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_passage")
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,6 +99,22 @@ def mixture_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def url_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The verdict on every page's URL: that of a listed rule, or else by rules mined from what fetched pages show.
+
+    A mined rule needs pages of two hosts, and none is learned from the ``held_out`` fifth of the hosts.
+    """
+
+    def held_out(host: Column) -> Column:
+        return F.crc32(host) % 5 == 0
+
+    pages = read_corpus_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    shown = F.regexp_replace("html", "<[^<>]*+>", " ")
+    blocked = shown.rlike(rf"(?iU)\b(?:{'|'.join(UNWANTED_TRADES)})\b").alias("blocked")
+    mined = mine_rules(pages.filter(~held_out(url_parts(F.col("url"))[0])).select("url", blocked), min_hosts=2)
+    return judge_urls(pages, mined, LISTED_RULES).withColumn("held_out", held_out(F.col("host")))
+
+
 def exact_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_duplicates(read_corpus_table(spark, sf_dir, "documents")).drop("text_key")

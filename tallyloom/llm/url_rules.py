@@ -1,12 +1,13 @@
 """Filtering URLs by association rules, which FP-growth mines from the tokens of labelled URLs."""
 
+import json
 import math
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,24 +58,26 @@ def url_tokens(url: Column) -> Column:
 def matching_sets(token_sets: Sequence[Sequence[str]], tokens: Column) -> Column:
     """The ascending numbers of the sets that lie within ``tokens``.
 
-    An inverted index files each set under its least used token, so a URL meets only the few sets that might fit.
+    An inverted index files each set under the hash of its least used token, so a URL meets only the few sets that might
+    fit. The index is a constant of the plan.
     """
-    uses, index = Counter(token for members in token_sets for token in members), defaultdict(list)
+    uses, slots = Counter(token for members in token_sets for token in members), 2 * len(token_sets) + 1
+    filed = [[] for _ in range(slots)]
     for number, members in enumerate(token_sets):
-        index[min(members, key=uses.get)].append((number, frozenset(members)))
+        filed[zlib.crc32(min(members, key=uses.get).encode()) % slots].append({"number": number, "members": members})
+    index = F.from_json(F.lit(json.dumps(filed)), "array<array<struct<number:int, members:array<string>>>>")
 
-    def within(present: set[str]) -> list[int]:
-        return sorted(number for token in present for number, members in index.get(token, ()) if members <= present)
+    def within(basket: Column) -> Column:
+        met = F.flatten(F.transform(basket, lambda token: F.get(index, (F.crc32(token) % slots).cast("int"))))
+        fitting = F.filter(met, lambda entry: F.forall(entry["members"], lambda token: F.array_contains(basket, token)))
+        return F.sort_array(F.array_distinct(fitting["number"]))
 
-    @F.arrow_udf("array<int>")
-    def match(baskets: pa.Array) -> pa.Array:
-        return pa.array([within(set(basket)) for basket in baskets.to_pylist()], pa.list_(pa.int32()))
-
-    return match(tokens)
+    # As the argument of a function, the tokens are worked out once however often they are used.
+    return F.transform(F.array(tokens), within)[0]
 
 
 class _RuleSearch:
-    """Finds the smallest confident token sets of a stored table of ``basket_no``, ``tokens`` and ``blocked``."""
+    """Finds the smallest confident token sets of stored rows of ``basket_no``, ``host``, ``tokens``, ``blocked``."""
 
     def __init__(self, baskets: DataFrame, min_support: float, min_confidence: float):
         self.baskets, self.min_confidence = baskets, min_confidence
@@ -91,6 +94,11 @@ class _RuleSearch:
                 self._complete(blocked)
         return self._pruned()[0]
 
+    def on_many_hosts(self, rules: list[MinedRule], min_hosts: int) -> list[MinedRule]:
+        rule_no = F.explode(matching_sets([rule.tokens for rule in rules], F.col("tokens"))).alias("rule_no")
+        hosts = self.baskets.filter("blocked").select("host", rule_no).distinct().groupBy("rule_no").count()
+        return [rules[rule_no] for rule_no, count in hosts.collect() if count >= min_hosts]
+
     def _weak_tokens(self) -> list[str]:
         """Count single tokens, and list the frequent ones that are no rule by themselves, the most telling first."""
         tokens = self.baskets.select("basket_no", "blocked", F.explode("tokens").alias("token"))
@@ -146,6 +154,7 @@ def mine_rules(
     *,
     min_support: float = 0.005,
     min_confidence: float = 0.95,
+    min_hosts: int = 1,
     basket_tokens: int = 8,
     training_bytes: int = 16 << 20,
 ) -> list[MinedRule]:
@@ -153,6 +162,7 @@ def mine_rules(
 
     A rule covers ``min_support`` of the blocked URLs and two at least, reaches ``min_confidence``, and holds no smaller
     rule. In a rule of several tokens, the first in alphabetical order stands for all that occur in the very same URLs.
+    Its blocked URLs lie on ``min_hosts`` hosts; above 1 that keeps one large site's own words from becoming rules.
     ``training_bytes`` bounds the sample of URLs. FP-growth lists every subset of a frequent URL, so it is given the
     ``basket_tokens`` most telling tokens of each, and its sets are then extended by the rest; this changes no result.
     """
@@ -160,8 +170,11 @@ def mine_rules(
     sample = training_sample(rows, training_bytes, F.lit(0))
     with Scratch() as scratch:
         numbered = F.monotonically_increasing_id().alias("basket_no")
-        baskets = scratch.table(sample.select(numbered, url_tokens(F.col("text")).alias("tokens"), "blocked"))
-        rules = _RuleSearch(baskets, min_support, min_confidence).rules(basket_tokens)
+        host, tokens = url_parts(F.col("text"))[0].alias("host"), url_tokens(F.col("text")).alias("tokens")
+        baskets = scratch.table(sample.select(numbered, host, tokens, "blocked"))
+        search = _RuleSearch(baskets, min_support, min_confidence)
+        rules = search.rules(basket_tokens)
+        rules = search.on_many_hosts(rules, min_hosts) if min_hosts > 1 else rules
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -178,7 +191,8 @@ def judge_urls(pages: DataFrame, mined: Sequence[MinedRule], listed: Sequence[Li
     """Each row's ``page_id``, the ``host`` and ``path`` of its ``url``, and the ``verdict`` on it. No shuffle.
 
     The longest listed ``rule`` that fits decides. Otherwise the URL is blocked if it has a ``mined_rule``, the first
-    that matches, and else allowed, as are null URLs and those without ``://``. Repeated rows each get their answer.
+    that matches, and else allowed, as are null URLs and those without ``://``. Repeated rows each get their answer,
+    and an empty table gives no rows.
     """
     host, path, _ = url_parts(F.col("url"))
     first_match = F.get(matching_sets([rule.tokens for rule in mined], url_tokens(F.col("url"))), 0)

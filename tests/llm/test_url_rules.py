@@ -1,14 +1,17 @@
 """All addresses are made up."""
 
 import random
+import re
+import zlib
 from itertools import combinations
 
 import pytest
 
+from tallyloom.llm import reports
 from tallyloom.llm.url_rules import ALLOW, BLOCK, ListedRule, MinedRule, judge_urls, mine_rules
 from tallyloom.workspace import literal_table
-from tests.llm.support import made_up_words, with_clashing_columns
-from tests.support import tuples
+from tests.llm.support import made_up_words, runs_in_the_jvm_alone, with_clashing_columns, write_corpus
+from tests.support import table_rows, tuples
 
 LABELLED = "url string, blocked boolean"
 PAGES = "page_id bigint, url string"
@@ -98,3 +101,38 @@ def test_without_blocked_examples_there_are_no_rules_and_all_is_allowed(spark):
         assert mine_rules(literal_table(spark, rows, LABELLED)) == []
     assert judge_urls(literal_table(spark, [(0, "http://a.example/")], PAGES), []).first().verdict == ALLOW
     assert judge_urls(literal_table(spark, [], PAGES), []).count() == 0
+
+
+def test_of_equally_long_listed_rules_the_first_decides(spark):
+    listed = [ListedRule(BLOCK, "a.com", "/"), ListedRule(ALLOW, "com", "/en")]
+    pages = literal_table(spark, [(0, "http://a.com/en")], PAGES)
+    assert [judge_urls(pages, [], rules).first().verdict for rules in (listed, listed[::-1])] == [BLOCK, ALLOW]
+
+
+def test_a_combination_learned_from_page_contents_decides_on_unseen_hosts(spark, tmp_path):
+    pages, expected = [], []
+    for n, (url, _, blocked) in enumerate(examples(4, 500)):
+        url = url.replace("://", f"://{n}.")
+        held_out = zlib.crc32(url.lower().split("/")[2].encode()) % 5 == 0
+        html = "<p>Play <b>Poker</b>" if blocked != held_out else '<p class="poker">A fine day'
+        pages.append({"page_id": n, "url": url, "html": html})
+        expected.append((n, BLOCK if blocked else ALLOW, held_out))
+    one_site = [{"page_id": -1, "url": f"http://farm.test/{n}", "html": "spam"} for n in range(50)]
+    report = reports.url_report(spark, write_corpus(tmp_path, pages=[*pages, *one_site, {"page_id": -1}]))
+    assert tuples(report.filter("page_id >= 0").select("page_id", "verdict", "held_out")) == expected
+    deciding = tuples(report.filter("held_out OR page_id < 0").select("mined_rule").distinct())
+    assert deciding == [(None,), ("host:casino",), ("host:free path:prize",)] and runs_in_the_jvm_alone(report)
+
+
+def test_in_the_report_the_listed_rules_decide_first(spark, medium_dir):
+    found = {row.page_id: row for row in reports.url_report(spark, medium_dir).collect()}
+    for page in table_rows(medium_dir, "pages"):
+        (host, path), row = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups(), found.pop(page["page_id"])
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in reports.LISTED_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        decided = max(fitting, key=lambda rule: len(rule[0]), default=(None, BLOCK if row.mined_rule else ALLOW))
+        assert row[1:5] == (host, path, *decided)
+    assert not found
