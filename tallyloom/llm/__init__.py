@@ -3,6 +3,7 @@
 A corpus is a table with a ``doc_id`` and a ``text``. Its other columns are never read unless an operator names them,
 so they may be called anything. Reports have one row per input row unless they say otherwise; filters return the input's
 own columns. A document is identified by its id and its text together, so null and repeated ids are harmless.
+Given an empty corpus, every report and filter returns its usual columns and no rows.
 
 Nothing else in the library imports this package. ``sql/`` states some of the reports in DuckDB's SQL, for the tests.
 """

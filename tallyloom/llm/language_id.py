@@ -12,14 +12,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import training_sample, use_small_batches
 from tallyloom.llm.words import reduce_between, text_bytes, text_stretches
+from tallyloom.workspace import literal_table
 
 UNDETERMINED = "und"
 
+_TREE_SCHEMA = "lang string, levels array<array<struct<keys:binary, bits:binary>>>"
+
 # A context and its next byte are packed into one signed 64-bit number, the next byte lowest.
 MAX_ORDER = 6
 _STRETCH_BYTES = 750_000
@@ -148,6 +151,23 @@ class LanguageIdentifier:
         by_language = counts.set_index("gram").groupby("lang")["n"]
         return cls(order, {lang: ContextTree.from_counts(grams, order) for lang, grams in by_language})
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees to a new folder, as a Parquet table with a row per language."""
+        rows = [
+            (lang, [[(table.keys.tobytes(), table.bits.tobytes()) for table in level] for level in tree.levels])
+            for lang, tree in self.trees.items()
+        ]
+        literal_table(spark, rows, _TREE_SCHEMA).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        def level(tables: list) -> _Level:
+            return _Level(*(_BitTable(np.frombuffer(keys, np.int64), np.frombuffer(bits)) for keys, bits in tables))
+
+        rows = sorted(spark.read.schema(_TREE_SCHEMA).parquet(folder).collect())
+        order = len(rows[0]["levels"]) - 1 if rows else 0
+        return cls(order, {lang: ContextTree(tuple(map(level, levels))) for lang, levels in rows})
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of each text (rows) in each language (columns). Each distinct gram walks a tree once."""
         bits = np.zeros((len(texts), len(self.trees)))

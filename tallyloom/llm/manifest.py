@@ -78,7 +78,7 @@ class _Trees:
         return stack(levels).filter(self._is_root()).select("tree", "leaves", "height", "digest")
 
     def prove(self, leaves: DataFrame, roots: DataFrame, height: int) -> DataFrame:
-        """Give rows with a leaf's label their tree's ``subroot`` and their ``proof``, which ends with the root's own."""
+        """Give rows with a leaf's label their tree's ``subroot`` and their ``proof``, ending with the root's own."""
         # A root hangs on a parent without children, which passes its proof on and adds no step.
         anchors = roots.withColumns({"lo": F.lit(0), "hi": F.col("leaves"), "children": F.lit(None).cast(_CHILDREN)})
         proven = []

@@ -1,5 +1,6 @@
 import math
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -124,3 +125,19 @@ def test_held_out_documents_are_identified(spark, medium_dir):
     found = reports.language_report(spark, medium_dir).collect()
     hits = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out and row.lang_pred != "und"]
     assert len(found) == len(truth) and len(hits) > 300 and np.mean(hits) > 0.98
+
+
+def test_the_report_picks_the_textbook_coders_language_and_never_learns_a_held_out_label(spark, tmp_path):
+    texts = [prose(n, 4, "abcé" if n % 2 else "bcéx") for n in range(18)]
+    langs = ["held out" if zlib.crc32(b"%d" % n) % 3 == 1 else "aa" if n % 2 else "xx" for n in range(18)]
+    training = {lang: [text for text, own in zip(texts, langs) if own == lang] for lang in ALPHABETS}
+    expected = [min(training, key=lambda lang: textbook_bits(training[lang], text, 4)) for text in texts]
+    rows = [{"doc_id": n, "text": text, "lang": lang} for n, (text, lang) in enumerate(zip(texts, langs))]
+    report = reports.language_report(spark, write_corpus(tmp_path, documents=rows))
+    assert "held out" in langs and tuples(report.select("doc_id", "lang_pred")) == list(enumerate(expected))
+
+
+def test_a_saved_model_gives_the_same_code_lengths(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded, texts = LanguageIdentifier.load(spark, f"{tmp_path}/model"), pa.array(["abc xyz", "é", "never seen"])
+    assert list(loaded.trees) == ["aa", "xx"] and (loaded.code_lengths(texts) == model.code_lengths(texts)).all()

@@ -61,3 +61,22 @@ def test_the_report_comes_near_every_target(spark, medium_dir):
     assert sources.target.first().sum() == pytest.approx(1.5 * report["size"].sum()) and report.copies.max() == 2
     for _, rows in sources:
         assert abs(rows.taken.sum() - rows.target.iloc[0]) <= 2 * math.hypot(*rows["size"])
+
+
+def test_every_target_equals_that_of_sharing_the_excess_round_by_round(spark, medium_dir):
+    sizes, targets = Counter(), {}
+    for row in table_rows(medium_dir, "documents"):
+        sizes[row["source"]] += len(spaced_words(row["text"]))
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
+    while rest := {source: weight for source, weight in weights.items() if source not in targets}:
+        level = (1.5 * sizes.total() - sum(targets.values())) / sum(rest.values())
+        full = {source: 2.0 * sizes[source] for source in rest if level * rest[source] > 2 * sizes[source]}
+        targets |= full or {source: level * weight for source, weight in rest.items()}
+    expected = [(row["doc_id"], targets[row["source"]]) for row in table_rows(medium_dir, "documents")]
+    assert_same_rows(reports.mixture_report(spark, medium_dir).select("doc_id", "target"), expected)
+
+
+def test_a_callers_own_copy_number_is_replaced(spark):
+    docs = literal_table(spark, [(0, "a b", "s", "mine")], f"{SOURCED}, copy_no string")
+    mixed = mixing.mix(docs, mixing.source_rates(docs, [1], total_share=2))
+    assert tuples(mixed) == [(0, "a b", "s", 0), (0, "a b", "s", 1)]
