@@ -42,7 +42,12 @@ def hinge_terms(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> n
     return rows.T @ rows
 
 
-def solve_svm(terms: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, tolerance: float = 0.01) -> np.ndarray:
+def solve_svm(
+    terms: Callable[[np.ndarray], np.ndarray],
+    weights: np.ndarray,
+    tolerance: float = 0.01,
+    damping: np.ndarray | float = 0.0,
+) -> np.ndarray:
     """The weights, and last the bias, that minimise their squared norm plus the weighted squared hinge losses.
 
     ``terms`` gives the ``hinge_terms`` at any weights. Newton's method goes on until a step promises less than the
@@ -52,7 +57,7 @@ def solve_svm(terms: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, to
     def objective(at: np.ndarray, gram: np.ndarray) -> float:
         return at @ at + np.append(at, -1) @ gram @ np.append(at, -1)
 
-    gram, damping = terms(weights), 0.0
+    gram = terms(weights)
     while True:
         slope = weights + gram[:-1] @ np.append(weights, -1)
         trial = weights - np.linalg.solve(np.eye(len(weights)) + (gram + damping)[:-1, :-1], slope)
@@ -145,11 +150,14 @@ class ToxicityModel:
         def machine(weights: np.ndarray) -> "ToxicityModel":
             return replace(self, factors=projection @ weights[:-1], window_bias=float(weights[-1]))
 
-        def terms(weights: np.ndarray) -> np.ndarray:
-            gram = sum_over_batches(examples, machine(weights)._hinge_terms).reshape(len(to_features), -1)
-            return to_features.T @ gram @ to_features
+        def terms(weights: np.ndarray, every: int = 1) -> np.ndarray:
+            current = machine(weights)
+            gram = sum_over_batches(examples, lambda batch: current._hinge_terms(batch[::every]))
+            return to_features.T @ gram.reshape(len(to_features), -1) @ to_features
 
-        return machine(solve_svm(terms, np.append(np.linalg.lstsq(projection, self.factors)[0], self.window_bias)))
+        start = np.append(np.linalg.lstsq(projection, self.factors)[0], self.window_bias)
+        # Undamped, the first step would push nearly every example inside the margin, which makes for a costly pass.
+        return machine(solve_svm(terms, start, damping=terms(np.zeros(len(start)), every=50)))
 
     def _hinge_terms(self, batch: pa.RecordBatch) -> np.ndarray:
         inside = batch.filter(batch["sign"].to_numpy() * self.margins(Passages.of(batch["window"])) < 1)
