@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyloom.llm.string_kernel import Passages
 from tallyloom.llm.words import SPACE, ranges, text_stretches
 
-STRETCH_BYTES = 1 << 20
+# The working arrays for this much text fit a processor's cache.
+STRETCH_BYTES = 128 << 10
 
 # A cue is the opening of a window, of this many characters or more, that is this many times likelier in toxic texts.
 _SHORTEST_CUE = 4
