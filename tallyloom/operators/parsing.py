@@ -4,11 +4,11 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.html import element_bodies, inner_text
 
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 _EXACT_XML = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_bad"}
 _AROUND_ROOT = r"(?:[\s﻿]|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
@@ -23,28 +23,16 @@ def _with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def _level_by_level(text: Column, data_type: DataType) -> Column:
-    """Read sound JSON one level at a time, with its parts as text, so that a part of another type costs only itself."""
-    if isinstance(data_type, ArrayType):
-        parts = F.from_json(text, "array<string>")
-        return F.transform(parts, lambda part: _level_by_level(part, data_type.elementType))
-    if isinstance(data_type, MapType):
-        parts = F.from_json(text, "map<string, string>")
-        return F.transform_values(parts, lambda _, part: _level_by_level(part, data_type.valueType))
-    if isinstance(data_type, StructType):
-        parts = F.from_json(text, StructType([StructField(name, StringType()) for name in data_type.names]))
-        fields = (_level_by_level(parts[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(text.startswith("{"), F.struct(*fields))
-    return text.try_cast(data_type)
-
-
 def with_json(frame: DataFrame, text: ColumnOrName, data_type: str, name: str) -> DataFrame:
     """Add column ``name``: ``text`` read as ``data_type``, or null unless it is exactly one complete JSON value.
 
     A part that does not fit its declared type is null; declare leaves as strings to accept any scalar there.
     ``from_json`` alone stops reading after the first value and salvages parts of damaged text. Placing the text in an
-    envelope, which must come out with exactly its own two keys, exposes both.
+    envelope, which must come out with exactly its own two keys, exposes both. A repeated key is no damage, so the
+    session is told to allow those in variants, unless its owner has decided that.
     """
+    if frame.sparkSession.conf.get(_REPEATED_KEYS_SETTING, None) is None:
+        frame.sparkSession.conf.set(_REPEATED_KEYS_SETTING, True)
     opening, closing = _ENVELOPE_KEYS
     envelope_type = f"struct<values:map<string, {data_type}>, _bad:string>"
     wrapped = F.concat(F.lit(f'{{"values":{{"{opening}":'), text, F.lit(f',"{closing}":null}}}}'))
@@ -52,10 +40,7 @@ def with_json(frame: DataFrame, text: ColumnOrName, data_type: str, name: str) -
     # The few texts it rejects are read again as variants, which tell damaged JSON from a merely unexpected type.
     envelope = F.col(name)
     second_try = F.try_variant_get(F.try_parse_json(envelope["_bad"]), "$", envelope_type)
-    # Variants in turn reject a repeated key, which is no damage either.
-    outline = F.from_json(envelope["_bad"], "values map<string, string>, _bad string", _STRICT_JSON)
-    third_try = F.when(outline["_bad"].isNull(), _level_by_level(envelope["_bad"], DataType.fromDDL(envelope_type)))
-    frame = _with_once(frame, name, F.coalesce(F.when(envelope["_bad"].isNull(), envelope), second_try, third_try))
+    frame = _with_once(frame, name, F.when(envelope["_bad"].isNull(), envelope).otherwise(second_try))
     complete = F.map_keys(envelope["values"]) == F.lit(_ENVELOPE_KEYS)
     return frame.withColumn(name, F.when(complete, envelope["values"][opening]))
 

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An Arrow batch is held several times over, outside the heap, by the executor and by each of its workers.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # JSON that repeats a key is sound, and its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
