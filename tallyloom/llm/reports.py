@@ -102,7 +102,7 @@ def mixture_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict on every page's URL: that of a listed rule, or else by rules mined from what fetched pages show.
 
-    A mined rule needs pages of two hosts, and none is learned from the ``held_out`` fifth of the hosts.
+    A mined rule applies to other hosts only if two have shown it. The ``held_out`` fifth of the hosts teach nothing.
     """
 
     def held_out(host: Column) -> Column:

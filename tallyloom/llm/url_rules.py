@@ -20,6 +20,7 @@ ALLOW, BLOCK = "allow", "block"
 TokenSet = tuple[str, ...]
 
 _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
+_SITE = "site:"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -94,10 +95,17 @@ class _RuleSearch:
                 self._complete(blocked)
         return self._pruned()[0]
 
-    def on_many_hosts(self, rules: list[MinedRule], min_hosts: int) -> list[MinedRule]:
+    def confined(self, rules: list[MinedRule], min_hosts: int) -> list[MinedRule]:
+        """The rules, those seen on too few hosts narrowed to the sites on which they hold."""
         rule_no = F.explode(matching_sets([rule.tokens for rule in rules], F.col("tokens"))).alias("rule_no")
-        hosts = self.baskets.filter("blocked").select("host", rule_no).distinct().groupBy("rule_no").count()
-        return [rules[rule_no] for rule_no, count in hosts.collect() if count >= min_hosts]
+        sites = self.baskets.select("host", "blocked", rule_no).groupBy("rule_no", "host")
+        sites = sites.agg(F.count_if("blocked").alias("support"), F.count("*")).filter("support > 0").collect()
+        hosts = Counter(site["rule_no"] for site in sites)
+        return [rules[number] for number, count in hosts.items() if count >= min_hosts] + [
+            MinedRule((*rules[number].tokens, _SITE + host), support, support / covered)
+            for number, host, support, covered in sites
+            if hosts[number] < min_hosts and support >= max(self.min_count, self.min_confidence * covered)
+        ]
 
     def _weak_tokens(self) -> list[str]:
         """Count single tokens, and list the frequent ones that are no rule by themselves, the most telling first."""
@@ -162,7 +170,7 @@ def mine_rules(
 
     A rule covers ``min_support`` of the blocked URLs and two at least, reaches ``min_confidence``, and holds no smaller
     rule. In a rule of several tokens, the first in alphabetical order stands for all that occur in the very same URLs.
-    Its blocked URLs lie on ``min_hosts`` hosts; above 1 that keeps one large site's own words from becoming rules.
+    A rule whose blocked URLs lie on fewer than ``min_hosts`` hosts applies to those alone, through a ``site:`` token.
     ``training_bytes`` bounds the sample of URLs. FP-growth lists every subset of a frequent URL, so it is given the
     ``basket_tokens`` most telling tokens of each, and its sets are then extended by the rest; this changes no result.
     """
@@ -174,7 +182,7 @@ def mine_rules(
         baskets = scratch.table(sample.select(numbered, host, tokens, "blocked"))
         search = _RuleSearch(baskets, min_support, min_confidence)
         rules = search.rules(basket_tokens)
-        rules = search.on_many_hosts(rules, min_hosts) if min_hosts > 1 else rules
+        rules = search.confined(rules, min_hosts) if min_hosts > 1 else rules
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -195,7 +203,8 @@ def judge_urls(pages: DataFrame, mined: Sequence[MinedRule], listed: Sequence[Li
     and an empty table gives no rows.
     """
     host, path, _ = url_parts(F.col("url"))
-    first_match = F.get(matching_sets([rule.tokens for rule in mined], url_tokens(F.col("url"))), 0)
+    tokens = F.array_append(url_tokens(F.col("url")), F.concat(F.lit(_SITE), host))
+    first_match = F.get(matching_sets([rule.tokens for rule in mined], tokens), 0)
     mined_rule = F.get(F.split(F.lit("\n".join(" ".join(rule.tokens) for rule in mined)), "\n"), first_match)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), mined_rule.alias("mined_rule"))
     rule = listed_rule(listed, F.col("host"), F.col("path"))

@@ -118,9 +118,11 @@ def test_a_combination_learned_from_page_contents_decides_on_unseen_hosts(spark,
         pages.append({"page_id": n, "url": url, "html": html})
         expected.append((n, BLOCK if blocked else ALLOW, held_out))
     one_site = [{"page_id": -1, "url": f"http://farm.test/{n}", "html": "spam"} for n in range(50)]
-    report = reports.url_report(spark, write_corpus(tmp_path, pages=[*pages, *one_site, {"page_id": -1}]))
+    others = [{"page_id": -2}, {"page_id": -2, "url": "http://dairy.farm.test/"}]
+    report = reports.url_report(spark, write_corpus(tmp_path, pages=[*pages, *one_site, *others]))
     assert tuples(report.filter("page_id >= 0").select("page_id", "verdict", "held_out")) == expected
-    deciding = tuples(report.filter("held_out OR page_id < 0").select("mined_rule").distinct())
+    assert tuples(report.filter("page_id < 0").select("page_id", "verdict").distinct()) == [(-2, ALLOW), (-1, BLOCK)]
+    deciding = tuples(report.filter("held_out").select("mined_rule").distinct())
     assert deciding == [(None,), ("host:casino",), ("host:free path:prize",)] and runs_in_the_jvm_alone(report)
 
 
