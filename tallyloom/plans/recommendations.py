@@ -3,6 +3,8 @@
 The predictors share one hold-out set, the latest ratings whose id is divisible by 4, and publish their errors on it.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,13 +111,22 @@ def item_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def similar_users(
-    spark: SparkSession, data_dir: str, *, k: int = 10, block_size: int = similarity.BLOCK_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    tolerance: float = 0.03,
+    block_size: int = similarity.BLOCK_SIZE,
 ) -> DataFrame:
-    """Find about the ``k`` most similar users of every user, at a cost linear in the ratings.
+    """Find about the ``k`` most similar users of every user.
 
-    ``user_cosine_neighbours`` starts from this search and then finds what it missed.
+    Nobody who is left out beats a user's last neighbour by more than the share ``tolerance``; 0 is exact. Infinity
+    keeps to the first search in blocks, which is linear in the ratings but misses more the more raters items have.
     """
-    found = similarity.nearest_users(_latest_ratings(spark, data_dir), k, block_size)
+    ratings = _latest_ratings(spark, data_dir)
+    found = similarity.nearest_users(ratings, k, block_size)
+    if tolerance < math.inf:
+        found = prefix_join.nearest_users_within(ratings, found, k, tolerance)
     return found.select("user_id", "neighbour_rank", "neighbour_id", "cosine")
 
 

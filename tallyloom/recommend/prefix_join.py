@@ -52,27 +52,47 @@ def exact_nearest_users(
     if k < 1:
         raise ValueError(f"At least one neighbour must be asked for, got {k}")
     with Scratch() as scratch:
-        index = PrefixIndex(ratings, k, block_size, max_tail, scratch)
-        schema = "user_id bigint, neighbour_id bigint, shared_items bigint, cosine double"
-        tiles = spread(index.tiles(), *_TILE).groupBy(*_TILE)
-        found = scratch.table(tiles.applyInArrow(lambda tile: _best_in_tile(tile, k), schema))
-        matches, unmeasured = found.filter(F.isnotnull("cosine")), found.filter(F.isnull("cosine"))
-        if not unmeasured.isEmpty():
-            matches = stack([matches, _measured(unmeasured.select(*_PAIR).distinct(), index.cells)])
-        pairs = matches.groupBy(*_PAIR).agg(*(F.max(name).alias(name) for name in ("shared_items", "cosine")))
-        order = [F.round("cosine", _DECIMALS).desc(), "neighbour_id"]
-        return materialize(top_k_per_group(pairs, k, ["user_id"], order, "neighbour_rank"))
+        return _ranked(PrefixIndex(ratings, k, block_size, max_tail, scratch).matches(), k)
+
+
+def nearest_users_within(ratings: DataFrame, rough: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """Improve ``rough`` neighbours until nobody left out beats a user's ``k``-th by more than the share ``tolerance``.
+
+    The higher floors spare the search those visits that could bring only a slight gain.
+    """
+    with Scratch() as scratch:
+        rough = scratch.table(rough)
+        index = PrefixIndex(ratings, k, BLOCK_SIZE, MAX_TAIL, scratch, _floors(rough, k, tolerance))
+        return _ranked(stack([index.matches(), rough.select(*_PAIR, "cosine")]), k).drop("shared_items")
+
+
+def _floors(rough: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
+    floor = (1 + tolerance) * F.col("cosine") - _SLACK
+    return rough.filter(F.col("neighbour_rank") == k).select("user_id", floor.alias("floor"))
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    pairs = matches.groupBy(*_PAIR).agg(*(F.max(name).alias(name) for name in ("shared_items", "cosine")))
+    order = [F.round("cosine", _DECIMALS).desc(), "neighbour_id"]
+    return materialize(top_k_per_group(pairs, k, ["user_id"], order, "neighbour_rank"))
 
 
 class PrefixIndex:
     """The ratings of all items that have several raters, filed in blocks, and the visits that users pay to them."""
 
-    def __init__(self, ratings: DataFrame, k: int, block_size: int, max_tail: int, scratch: Scratch):
-        self._block_size = block_size
+    def __init__(
+        self,
+        ratings: DataFrame,
+        k: int,
+        block_size: int,
+        max_tail: int,
+        scratch: Scratch,
+        given_floors: DataFrame | None = None,
+    ):
+        self._k, self._block_size, self._scratch = k, block_size, scratch
 
         def find_floors() -> DataFrame:
-            kth = nearest_users(ratings, k).filter(F.col("neighbour_rank") == k)
-            return scratch.table(kth.select("user_id", (F.col("cosine") - _SLACK).alias("floor")))
+            return scratch.table(_floors(nearest_users(ratings, k), k)) if given_floors is None else given_floors
 
         def file_ratings() -> tuple[DataFrame, ...]:
             popularity = ratings.groupBy("item_id").agg(F.count("*").alias("raters")).filter("raters > 1")
@@ -83,9 +103,17 @@ class PrefixIndex:
             return cells, tails, postings, scratch.table(_in_blocks(postings, k, block_size))
 
         floors, tables = side_by_side(ratings.sparkSession, find_floors, file_ratings)
-        self.cells, self._tails, postings, self._filed = tables
+        self._cells, self._tails, postings, self._filed = tables
         self._visits = scratch.table(_visits(lookup(postings, floors, "user_id", "left"), self._filed))
 
+    def matches(self) -> DataFrame:
+        """Pairs that include each user's best above their floor. Of a pair's several rows the largest is true."""
+        k, schema = self._k, "user_id bigint, neighbour_id bigint, shared_items bigint, cosine double"
+        tiles = spread(self.tiles(), *_TILE).groupBy(*_TILE)
+        found = self._scratch.table(tiles.applyInArrow(lambda tile: _best_in_tile(tile, k), schema))
+        measured, unmeasured = found.filter(F.isnotnull("cosine")), found.filter(F.isnull("cosine")).select(*_PAIR)
+        return measured if unmeasured.isEmpty() else stack([measured, _measured(unmeasured.distinct(), self._cells)])
+
     def tiles(self) -> DataFrame:
         """Each visited block beside each chunk of its visitors, who are the rows with a ``floor``, all with tails."""
         block = ["item_id", "block"]

@@ -47,6 +47,15 @@ def test_no_neighbour_is_missed_however_poor_the_first_guess(spark, many_tasks,
     assert_same_rows(found, best_of_all_pairs(ratings, k))
 
 
+def test_no_place_is_filled_worse_than_the_tolerance_allows(spark):
+    ratings = lopsided_ratings(700)
+    table, truth = literal_table(spark, ratings, RATINGS), np.array([row[3] for row in best_of_all_pairs(ratings, 5)])
+    rough = similarity.nearest_users(table, 5, 8)
+    found = prefix_join.nearest_users_within(table, rough, 5, 0.05).orderBy("user_id", "neighbour_rank").toArrow()
+    shortfall = truth / found["cosine"].to_numpy()
+    assert 1 - 1e-9 < shortfall.min() and 1.001 < shortfall.max() <= 1.05 + 1e-9
+
+
 def test_few_of_the_pairs_of_a_popular_items_raters_ever_meet(spark):
     with Scratch() as scratch:
         index = prefix_join.PrefixIndex(literal_table(spark, lopsided_ratings(6_000), RATINGS), 5, 32, 256, scratch)
