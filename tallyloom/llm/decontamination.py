@@ -20,7 +20,7 @@ def overlap_in_index(
     A word is hit if it lies in an occurrence of ``window`` consecutive words of a benchmark item (``item_id``,
     ``text``), or of the whole of a shorter item. A row is contaminated if ``min_share`` of its words are hit.
     ``item_ids`` are sorted as text; rows with the same id are one item, and a null id is the empty text. Null and
-    wordless texts hit nothing and are never hit.
+    wordless texts hit nothing and are never hit. An empty corpus gives no rows.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("query_id"), "text")
     spans = index.search(items, window=window, slop=slop)

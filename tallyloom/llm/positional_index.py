@@ -1,26 +1,32 @@
 """A positional inverted index of a corpus, stored as a table, with exact phrase and proximity search.
 
 The corpus is cut into segments of a few megabytes of whole documents, and a row holds one term's positions in one
-segment. No list grows with the corpus, however common its word, and building the index needs no shuffle. A search reads
-the lists of the query terms, brings each segment's lists together, and intersects them from the rarest on.
+segment. No list grows with the corpus, however common its word, and building the index needs no shuffle. A segment's
+rows are stored side by side, so the task that reads them intersects the lists of the query terms, from the rarest on.
+Only a segment that the border between two tasks cuts through has its lists shuffled together first.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyloom.llm.corpus import PLAIN_WORD, text_key, use_small_batches
 from tallyloom.llm.words import Words, ranges, split_words, stretches, text_stretches
 from tallyloom.operators.joins import stack
-from tallyloom.workspace import literal_table, materialize
+from tallyloom.workspace import Scratch, literal_table, materialize
 
 # ``gaps`` are the steps from one position to the next. The empty term marks where each of the ``documents`` ends.
-POSTINGS = "segment bigint, term binary, gaps array<int>, documents array<struct<doc_id:bigint,text_key:bigint>>"
+_LIST = "gaps array<int>, documents array<struct<doc_id:bigint,text_key:bigint>>"
+POSTINGS = f"segment bigint, term binary, {_LIST}"
 _DOCUMENT_END = b""
 _SPANS = "segment bigint, doc_no int, doc_id bigint, query_no int, start bigint, end bigint"
 
@@ -119,6 +125,21 @@ class _Segment:
         return phrase, start, end
 
 
+def _runs_of_one_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch["segment"].to_numpy())) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *changes.tolist(), len(batch)]))
+
+    return (pa.Table.from_batches(run) for _, run in groupby(pieces(), lambda piece: piece["segment"][0].as_py()))
+
+
+def _is_whole(rows: pa.Table) -> bool:
+    """Whether the rows are all of their segment: it has as many positions as its documents have words."""
+    ends = rows.filter(pc.field("code") == -1)["gaps"].to_pylist()
+    return bool(ends) and pc.sum(rows["size"]).as_py() == len(ends[0]) + sum(ends[0])
+
+
 def _join_overlaps(spans: np.ndarray) -> np.ndarray:
     """Rows of start and end, with those that share a position made one."""
     starts, ends = spans[np.argsort(spans[:, 0])].T
@@ -164,6 +185,27 @@ class _QueryBlock(NamedTuple):
         )
 
 
+def _spans(lists: DataFrame, block: _QueryBlock, scratch: Scratch) -> DataFrame:
+    """Search each whole segment where it is read. A task passes on the lists of the others, to be put together."""
+    schema = StructType.fromDDL(f"{_SPANS}, code bigint, {_LIST}")
+    layout = to_arrow_schema(schema)
+
+    def search(rows: pa.Table) -> pa.Table:
+        return block.spans_in(rows)
+
+    def search_or_pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs_of_one_segment(batches):
+            wanted = rows.filter(pc.field("code").is_valid())
+            found = search(wanted) if _is_whole(rows) else wanted
+            columns = [found[name] if name in found.column_names else pa.nulls(len(found)) for name in layout.names]
+            yield from pa.table(columns, schema=layout).to_batches()
+
+    found = scratch.table(lists.mapInArrow(search_or_pass_on, schema))
+    passed_on = found.filter(F.isnotnull("code")).select("segment", "code", "gaps", "documents")
+    rest = passed_on.groupBy("segment").applyInArrow(search, _SPANS)
+    return found.filter(F.isnull("code")).select(rest.columns).union(rest)
+
+
 def _blocks(queries: DataFrame, block_bytes: int) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and texts, ``block_bytes`` of text at a time; a longer query is a block of its own. There is at least one."""
     ids, texts, size = [], [], 0
@@ -219,16 +261,17 @@ class PositionalIndex:
         spark, results = self.postings.sparkSession, []
         id_schema = f"query_no int, query_id {queries.schema['query_id'].dataType.simpleString()}"
         for ids, texts in _blocks(queries, block_bytes):
-            spans = self._search_block(_QueryBlock(split_words(pa.array(texts, pa.binary()), PLAIN_WORD), window, slop))
-            named = spans.join(F.broadcast(literal_table(spark, enumerate(ids), id_schema)), "query_no")
-            results.append(materialize(named.select("segment", "doc_no", "doc_id", "query_id", "start", "end")))
+            block = _QueryBlock(split_words(pa.array(texts, pa.binary()), PLAIN_WORD), window, slop)
+            names = F.broadcast(literal_table(spark, enumerate(ids), id_schema))
+            with Scratch() as scratch:
+                spans = _spans(self._lists_for(block), block, scratch).join(names, "query_no")
+                results.append(materialize(spans.select("segment", "doc_no", "doc_id", "query_id", "start", "end")))
         return stack(results)
 
-    def _search_block(self, block: _QueryBlock) -> DataFrame:
-        def search(rows: pa.Table) -> pa.Table:
-            return block.spans_in(rows)
-
+    def _lists_for(self, block: _QueryBlock) -> DataFrame:
+        """The lists of the block's terms by ``code``, in stored order. Of any other list there is only its ``size``."""
         terms = pa.concat_arrays([pa.array([_DOCUMENT_END]), block.words.terms.cast(pa.binary())])
         codes = self.postings.sparkSession.createDataFrame(pa.table({"term": terms, "code": np.arange(len(terms)) - 1}))
-        lists = self.postings.join(F.broadcast(codes), "term").drop("term")
-        return lists.groupBy("segment").applyInArrow(search, _SPANS)
+        gaps = F.when(F.isnotnull("code"), F.col("gaps")).alias("gaps")
+        lists = self.postings.join(F.broadcast(codes), "term", "left")
+        return lists.select("segment", "code", gaps, "documents", F.size("gaps").alias("size"))

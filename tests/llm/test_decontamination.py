@@ -2,12 +2,12 @@ import random
 
 import pytest
 
-from tallyloom.llm import reports
+from tallyloom.llm import positional_index, reports
 from tallyloom.llm.decontamination import benchmark_overlap, decontaminate
 from tallyloom.llm.positional_index import PositionalIndex, postings
 from tallyloom.workspace import literal_table, materialize
 from tests.llm.support import corpus, made_up_words, plain_words, prose, sql_result, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_rows, tuples
 
 ITEMS = "item_id bigint, text string"
 QUERIES = "query_id int, text string"
@@ -62,6 +62,41 @@ def test_a_stored_index_is_searched_later_and_no_match_spans_two_documents(spark
     assert tuples(found.select("doc_id", "start", "end")) == [(2, 2, 4)]
 
 
+@pytest.fixture
+def search_shuffles(configure, monkeypatch):
+    """The rows that each block of queries shuffles."""
+    configure({"spark.sql.adaptive.enabled": False})
+    counts = []
+
+    def counted(frame):
+        counts.append(shuffled_rows(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(positional_index, "materialize", counted)
+    return counts
+
+
+def test_stored_postings_are_searched_without_being_shuffled(spark, many_tasks, search_shuffles):
+    rows = [(n, prose(n, 300)) for n in range(100)]
+    index = PositionalIndex(materialize(postings(corpus(spark, rows), segment_bytes=9_000)))
+    found = index.search(literal_table(spark, rows[::2], QUERIES), window=13)
+    assert tuples(found.select("doc_id", "query_id", "start", "end")) == [(n, n, 0, 300) for n in range(0, 100, 2)]
+    assert search_shuffles == [0]
+
+
+@pytest.mark.parametrize("is_scattered", [False, True])
+def test_segments_that_several_tasks_read_lose_no_match(spark, configure, search_shuffles, tmp_path, is_scattered):
+    rows = [(n, prose(n, 300)) for n in range(60)] + [(60, None)]
+    lists = materialize(postings(corpus(spark, rows).coalesce(1), segment_bytes=5_000))
+    lists = lists.repartition(3, "term").sortWithinPartitions("segment") if is_scattered else lists
+    lists.write.option("parquet.block.size", 30_000).parquet(f"{tmp_path}/index")
+    configure({"spark.sql.files.maxPartitionBytes": 40_000})
+    found = PositionalIndex.open(spark, f"{tmp_path}/index").search(literal_table(spark, rows, QUERIES), window=13)
+    assert tuples(found.select("doc_id", "query_id", "start", "end")) == [(n, n, 0, 300) for n in range(60)]
+    share = search_shuffles[0] / lists.count()
+    assert share == 1 if is_scattered else 0 < share < 0.3
+
+
 def test_odd_rows_and_items_have_defined_answers(spark):
     item = made_up_words(1, 15, "stuvw")
     quote, too_short = " ".join(item[1:14]), " ".join(item[:12])
