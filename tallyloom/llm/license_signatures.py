@@ -205,7 +205,7 @@ _NAMES = _signatures(
             "<lgplv3|lgpl3>",
         ],
         "lppl": [f"<latex> project public {_LICENSE}", "<lppl> 1 3[abc]?"],
-        "mit-0": ["mit no <attribution>", "<identifier> mit 0"],
+        "mit-0": ["mit no <attribution>", "(license )?<identifier> mit 0"],
         "mit": [
             "mit( style)? <license|licence|licensed|licenced>",
             "<license|licence>( identifier)? mit",

@@ -91,6 +91,7 @@ def license_summary(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURE
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` cover every place of a base phrase, suppressed or not.
     ``labels`` adds those of the detections that stand, ``licenses`` has these alone, and ``score`` is the confidence of
     the best of them, else 0. A null text is empty. Rows that are equal in id and text, null or not, give one row.
+    Other columns are not read, and an empty table gives no rows.
     """
 
     def listed(condition: Column) -> Column:

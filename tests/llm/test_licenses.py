@@ -4,6 +4,7 @@ import re
 from tallyloom.llm import reports
 from tallyloom.llm.license_signatures import BASE_PHRASES, FAMILY, NAME, SIGNATURES, WORDING, Signature
 from tallyloom.llm.licenses import license_detections, license_summary
+from tests.llm.license_notices import BY_LICENSE, DENIED
 from tests.llm.support import corpus, plain_words, runs_in_the_jvm_alone, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, table_rows, tuples
 
@@ -53,6 +54,16 @@ def test_notices_get_their_most_specific_license(spark):
     assert tuples(found) == list(enumerate(NOTICES.values()))
 
 
+def test_every_signature_has_a_notice_and_each_notice_gets_only_its_own_license(spark):
+    notices = [(label, text) for label, texts in {None: DENIED, **BY_LICENSE}.items() for text in texts.split("|")]
+    docs = corpus(spark, [(n, text) for n, (_, text) in enumerate(notices)])
+    found = dict(tuples(license_summary(docs).select("doc_id", "licenses")))
+    assert [(text, found[n]) for n, (label, text) in enumerate(notices) if (found[n] or [None]) != [label]] == []
+    for signature in SIGNATURES:
+        own = (" ".join(plain_words(text)) for label, text in notices if label == signature.label)
+        assert any(re.search(f" {signature.regex()} ", f" {words} ") for words in own), signature
+
+
 def test_gating_and_sweeps_agree_with_trying_every_rule_and_pair(spark, many_tasks):
     chance = random.Random(6)
     patterns = ["<a> b", "<b|c> c", "a <b>( c)+", "<c> a b", "(b )?<a>", "b <c> a", "<a> b", "c <c> c a"]
