@@ -4,7 +4,7 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 each longer one. The statistics are frozen after training, and a text belongs to the language that codes it shortest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import training_sample, use_small_batches
+from tallyloom.llm.corpus import training_sample, unused_name, use_small_batches
 from tallyloom.llm.words import reduce_between, text_bytes, text_stretches
 from tallyloom.workspace import literal_table
 
@@ -199,21 +199,42 @@ class LanguageIdentifier:
         return F.when(_has_letter(text), shortest_code(text)).otherwise(undetermined)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id`` and the fields of ``prediction``, from its whole text and nothing else. No shuffle."""
+        """Each row's ``doc_id`` and the fields of ``prediction``, from its whole text and nothing else. No shuffle.
+
+        Repeated rows each get their answer, and an empty table gives no rows.
+        """
         return docs.select("doc_id", self.prediction(F.col("text")).alias("found")).select("doc_id", "found.*")
 
-    def accepted(self, docs: DataFrame, min_score: float = 0.5, max_bits_per_byte: float = 12.0) -> DataFrame:
-        """The rows, unchanged, that have letters and a language with at least ``min_score`` that fits them.
+    def accepted(
+        self,
+        docs: DataFrame,
+        min_score: float = 0.5,
+        max_bits_per_byte: float = 12.0,
+        *,
+        languages: Collection[str] | None = None,
+        label: str | None = None,
+    ) -> DataFrame:
+        """The rows that have letters and a language with at least ``min_score`` that fits them.
 
         The score only compares the learned languages, so one of them claims even a text in a script that none uses.
         Such a text is told by its code, which exceeds ``max_bits_per_byte``; prose in a learned language takes about 2.
-        A model that has learned nothing rejects only the texts without letters.
+        A model that has learned nothing rejects only the texts without letters. An empty table stays empty.
+
+        ``languages`` keeps only some of the learned ones. Rows are unchanged unless ``label`` names a column, new or
+        not, to receive their language. Either way each text is coded once.
         """
-        text = F.col("text")
-        if not self.trees:
-            return docs.filter(_has_letter(text))
-        found, longest_code = self.prediction(text), (F.octet_length(text) + _GRACE_BYTES) * float(max_bits_per_byte)
-        return docs.filter((found["score"] >= min_score) & (found["code_bits"] <= longest_code))
+        if unknown := set(languages or ()) - set(self.trees):
+            raise ValueError(f"The model has not learned {sorted(unknown)}; it knows {list(self.trees)}")
+        text, name = F.col("text"), unused_name(docs, "found")
+        found, longest_code = F.col(name), (F.octet_length(text) + _GRACE_BYTES) * float(max_bits_per_byte)
+        fits = (found["score"] >= min_score) & (found["code_bits"] <= longest_code) if self.trees else _has_letter(text)
+        if languages is not None:
+            fits &= found["lang_pred"].isin(*languages)
+        if label is None:
+            return docs.withColumn(name, self.prediction(text)).filter(fits).drop(name)
+        # A filter is not pushed through a generator, so it does not get a copy of the prediction for itself.
+        kept = docs.withColumn(name, F.explode(F.array(self.prediction(text)))).filter(fits)
+        return kept.withColumn(label, found["lang_pred"]).drop(*({name} - {label.lower()}))
 
 
 def _has_letter(text: Column) -> Column:

@@ -94,6 +94,22 @@ def test_an_unknown_script_is_rejected_but_not_a_rare_letter_or_a_quotation(spar
     assert tuples(kept) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("label", ["lang", "found", "language"])
+def test_chosen_languages_are_kept_and_labelled_in_one_pass(spark, model, label):
+    rows = [(0, prose(7, 30, "abcé"), "xx"), (1, prose(8, 30, "xyza"), None), (2, None, "xx"), (3, "", "xx")]
+    docs = literal_table(spark, rows, LABELLED)
+    assert tuples(model.accepted(docs, languages=["aa"])) == rows[:1]
+    kept = model.accepted(docs, languages={"xx"}, label=label)
+    assert kept.columns == list(dict.fromkeys([*docs.columns, label]))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("shortest_code(") == 1
+    assert tuples(kept.select("doc_id", label)) == [(1, "xx")]
+
+
+def test_a_language_that_was_not_learned_cannot_be_chosen(spark, model):
+    with pytest.raises(ValueError, match="zz"):
+        model.accepted(corpus(spark, []), languages=["aa", "zz"])
+
+
 def test_equal_languages_tie_to_the_first_and_are_rejected_as_unclear(spark):
     docs = literal_table(spark, [(n, "same text", lang) for n, lang in enumerate("cab")], LABELLED)
     tied = LanguageIdentifier.fit(docs)
