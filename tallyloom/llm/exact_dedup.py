@@ -107,7 +107,8 @@ def exact_duplicates(docs: DataFrame, *, fan_in: int = 8, run_rows: int = 20_000
 
     Texts are equal if they differ only in the kind and amount of white space at the same places; null is empty. The
     smallest id of a group is kept, and a row without an id only if no copy has one. Repeated rows all count and all get
-    the same answer. A task merges about ``run_rows`` entries; the number of rounds follows, and changes no result.
+    the same answer, and an empty table gives no rows. A task merges about ``run_rows`` entries; the number of rounds
+    follows, and changes no result.
     """
     if fan_in < 2:
         raise ValueError(f"A round must merge at least two runs, got {fan_in}")

@@ -50,7 +50,7 @@ def source_rates(docs: DataFrame, weights: Weights, *, total_share: float = 1.0,
     The sources share ``total_share`` times all tokens by weight. None gets more than ``max_rate`` times its size; the
     excess goes to the others. ``weights`` names the sources, and those it leaves out get nothing; or it is a list that
     is dealt round the sources in the order of their names, null last. Null is a source like any other, and a source
-    without tokens has rate 0.
+    without tokens has rate 0. An empty table has no sources.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, total_share, max_rate) < 0:
@@ -83,7 +83,8 @@ def mix(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     """Each row ``floor(rate)`` times, and once more with a probability of the rate's fraction.
 
     The draw is a hash of the seed, the id and the text, null or not, so reruns and repeated rows agree. ``copy_no``
-    numbers the copies from 0, and replaces an input column of that name. Nothing is grouped by source.
+    numbers the copies from 0, and replaces an input column of that name. Nothing is grouped by source, and an empty
+    table gives no rows.
     """
     plan = unused_name(docs, "plan")
     taken = _with_plan(docs, rates, seed, plan).filter(F.col(plan)["copies"] > 0)

@@ -203,7 +203,8 @@ def near_duplicates(docs: DataFrame, scheme: MinHash | None = None, *, chunk_shi
     Documents are linked if their sets of word shingles reach the scheme's threshold (by default five words and 0.8).
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``; a row without an id is kept
     only if none of its group has one. A null or wordless text has no shingles and is linked with nothing. Repeated rows
-    get the same answer. ``chunk_shingles`` sets how much of a bucket a task holds, and changes no result.
+    get the same answer, and an empty table gives no rows. ``chunk_shingles`` sets how much of a bucket a task holds,
+    and changes no result.
     """
     scheme = scheme or MinHash()
     docs = docs.select(F.col("doc_id").cast("bigint"), text_key(), "text")
