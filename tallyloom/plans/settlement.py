@@ -1,4 +1,7 @@
-"""Settling with the campus operators: what is due each day, who gets it, and whether it was paid."""
+"""Settling with the campus operators: what is due each day, who gets it, and whether it was paid.
+
+A job's ``source`` is a folder of tables, the app's database, or DataFrames by table name.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
@@ -19,7 +22,7 @@ from tallyloom.plans import codes, job, spend
 from tallyloom.sources.database import Database
 from tallyloom.sources.reports import Report
 from tallyloom.sources.stores import AppendTable
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 from tallyloom.workspace import new_folder
 
 PAYEE_RATIOS = {"payee_a": "0.8", "payee_b": "0.2"}
@@ -36,22 +39,22 @@ PAYEES_TYPE = "array<struct<merchant_name:string, part_from:decimal(13,12), part
 Ratios = Mapping[str, str | float | Decimal]
 
 
-def settlement_measures(spark: SparkSession, data_dir: str, days: DayRange, with_orders: bool = True) -> DataFrame:
+def settlement_measures(spark: SparkSession, source: Source, days: DayRange, with_orders: bool = True) -> DataFrame:
     """The measures of each day that has any. The amount due, ``elimination_amount``, is points plus coupons."""
-    uses, coupons = read_table(spark, data_dir, "coupon_uses", days), read_table(spark, data_dir, "coupons")
-    sources = [
-        spend.daily_point_spend(read_table(spark, data_dir, "point_ledger", days), days),
+    uses, coupons = read_table(spark, source, "coupon_uses", days), read_table(spark, source, "coupons")
+    measures = [
+        spend.daily_point_spend(read_table(spark, source, "point_ledger", days), days),
         spend.daily_coupon_deduction(uses, coupons, days),
     ]
     if with_orders:
-        sources.insert(0, spend.daily_order_summary(read_table(spark, data_dir, "app_orders", days), days))
-    daily = align_on_key(sources, "day").withColumnRenamed("day", "settle_date").fillna(0)
+        measures.insert(0, spend.daily_order_summary(read_table(spark, source, "app_orders", days), days))
+    daily = align_on_key(measures, "day").withColumnRenamed("day", "settle_date").fillna(0)
     return daily.withColumn("elimination_amount", money(F.col("top_up_amount") + F.col("deduction_amount")))
 
 
-def amounts_due(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
+def amounts_due(spark: SparkSession, source: Source, days: DayRange) -> DataFrame:
     """The amount due on every day of the range, without reading the orders."""
-    return fill_day_gaps(settlement_measures(spark, data_dir, days, with_orders=False), "settle_date", days)
+    return fill_day_gaps(settlement_measures(spark, source, days, with_orders=False), "settle_date", days)
 
 
 def payees_of(ratios: Ratios) -> Column:
@@ -136,7 +139,7 @@ def _settle(
 @job
 def daily_settlement(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Day | None = None,
     end: Day | None = None,
     *,
@@ -151,14 +154,14 @@ def daily_settlement(
     the same call also catches up after a stop.
     """
     days, store = codes.SEASON.unless_given(start, end), SettlementStore(spark, store_dir, run_time)
-    _settle(store, days, ratios, partial(settlement_measures, spark, data_dir), run_no)
+    _settle(store, days, ratios, partial(settlement_measures, spark, source), run_no)
     return store.days(days, f"{MEASURES_SCHEMA}, {STAMPS_SCHEMA}")
 
 
 @job
 def payee_split(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Day | None = None,
     end: Day | None = None,
     *,
@@ -172,15 +175,15 @@ def payee_split(
     The orders, which no share depends on, are read only for a ``store_dir``, where other jobs will look for them.
     """
     days, store = codes.SEASON.unless_given(start, end), SettlementStore(spark, store_dir, run_time)
-    _settle(store, days, ratios, partial(settlement_measures, spark, data_dir, with_orders=store_dir is not None))
+    _settle(store, days, ratios, partial(settlement_measures, spark, source, with_orders=store_dir is not None))
     return store.shares(days)
 
 
 @job
-def payout_summary(spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
+def payout_summary(spark: SparkSession, source: Source, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """Total the completed payouts per day and payee."""
     days = codes.CLOSING_MONTH.unless_given(start, end)
-    payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days)
+    payouts = spend.completed_payouts(read_table(spark, source, "payouts", days), days)
     payees = payouts.filter(F.isnotnull("merchant_name")).groupBy("settle_date", "merchant_name")
     return payees.agg(money(F.sum("amount")).alias("amount"))
 
@@ -199,7 +202,7 @@ def reconcile(settled_days: DataFrame, completed_payouts: DataFrame) -> DataFram
 @job
 def settlement_reconciliation(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Day | None = None,
     end: Day | None = None,
     *,
@@ -213,11 +216,11 @@ def settlement_reconciliation(
     days = codes.CLOSING_MONTH.unless_given(start, end)
     store = SettlementStore(spark, store_dir)
     if store_dir is None:
-        store.add_days(fill_day_gaps(settlement_measures(spark, data_dir, days), "settle_date", days))
-    payouts = spend.completed_payouts(read_table(spark, data_dir, "payouts"), days)
+        store.add_days(fill_day_gaps(settlement_measures(spark, source, days), "settle_date", days))
+    payouts = spend.completed_payouts(read_table(spark, source, "payouts", days), days)
     tables = {
         "settled_days": reconcile(store.days(days), payouts),
-        "payouts_by_payee": payout_summary(spark, data_dir, days.start, days.end),
+        "payouts_by_payee": payout_summary(spark, source, days.start, days.end),
     }
     return Report(spark, output_dir).publish_all(tables)["settled_days"]
 
@@ -225,7 +228,7 @@ def settlement_reconciliation(
 @job
 def subsidy_overview(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Day | None = None,
     end: Day | None = None,
     *,
@@ -236,16 +239,16 @@ def subsidy_overview(
     The report also holds the table sideways, with measures as rows and one column per day.
     """
     days = codes.SEASON.unless_given(start, end)
-    uses, coupons = read_table(spark, data_dir, "coupon_uses", days), read_table(spark, data_dir, "coupons")
-    sources = [
-        spend.daily_point_spend(read_table(spark, data_dir, "point_ledger", days), days),
+    uses, coupons = read_table(spark, source, "coupon_uses", days), read_table(spark, source, "coupons")
+    measures = [
+        spend.daily_point_spend(read_table(spark, source, "point_ledger", days), days),
         spend.daily_coupon_subsidy(uses, coupons, days),
-        spend.daily_order_summary(read_table(spark, data_dir, "app_orders", days), days),
+        spend.daily_order_summary(read_table(spark, source, "app_orders", days), days),
     ]
     unrounded = "decimal(20,4)"
     points, vouchers = money("top_up_amount"), money("voucher_amount")
     discounts = or_zero("discount_amount").cast(unrounded)
-    daily = align_on_key(sources, "day").select(
+    daily = align_on_key(measures, "day").select(
         F.col("day").alias("report_date"),
         points.alias("point_amount"),
         discounts.alias("discount_amount"),
@@ -264,7 +267,7 @@ def subsidy_overview(
 @job
 def settlement_overview(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     start: Day | None = None,
     end: Day | None = None,
     *,
@@ -276,27 +279,27 @@ def settlement_overview(
     """
     days = codes.CLOSING_MONTH.unless_given(start, end)
     columns = {day: f"d{number:02d}" for number, day in enumerate(days, 1)}
-    sideways = transpose(settlement_measures(spark, data_dir, days), "settle_date", columns, MONEY)
+    sideways = transpose(settlement_measures(spark, source, days), "settle_date", columns, MONEY)
     total = F.aggregate(F.array_compact(F.array(*columns.values())), money(F.lit(0)), lambda a, b: money(a + b))
     return Report(spark, output_dir).publish("settlement_overview", sideways.withColumn("total", total))
 
 
 @job
-def order_detail(spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
+def order_detail(spark: SparkSession, source: Source, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """List the campus orders behind the settlement's daily figures, for checking a disputed day."""
     days = codes.SEASON.unless_given(start, end)
-    return spend.order_details(read_table(spark, data_dir, "app_orders", days), days)
+    return spend.order_details(read_table(spark, source, "app_orders", days), days)
 
 
 @job
 def merchant_attribution(
-    spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None
+    spark: SparkSession, source: Source, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """Total campus orders by the merchant named in their content, per day and (with a null day) overall.
 
     Orders whose content names no merchant, or cannot be read, go to ``other``.
     """
-    orders = order_detail(spark, data_dir, start, end)
+    orders = order_detail(spark, source, start, end)
     orders = with_json(orders, "content_json", "struct<deviceMerchant:string>", "content")
     merchant = F.coalesce("content.deviceMerchant", F.lit("other")).alias("merchant")
     daily = orders.groupBy(merchant, "order_day").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))

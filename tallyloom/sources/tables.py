@@ -1,8 +1,15 @@
-"""The app's tables and their declared schemas."""
+"""The app's tables, their declared schemas, and the places that they can be read from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType
 
 from tallyloom.functions.dates import DayRange
+from tallyloom.sources.database import Database
 
 SCHEMAS = {
     "point_ledger": """
@@ -46,14 +53,67 @@ SCHEMAS = {
         open_price double, high_price double, low_price double, close_price double""",
 }
 
+# The column that tells the day of a row.
+DATED_BY = {
+    "point_ledger": "create_date",
+    "coupon_uses": "create_time",
+    "app_orders": "created_date",
+    "payouts": "settle_date",
+}
+
+
+@dataclass(frozen=True)
+class DatabaseTables:
+    """The app's tables in a database. ``names`` lists the tables or views that are called something else there."""
+
+    database: Database
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, name: str, days: DayRange | None = None) -> DataFrame:
+        """The database picks the rows of ``days``. A table that starts with an id is read in parallel ranges of it."""
+        schema, query = StructType.fromDDL(SCHEMAS[name]), f"SELECT * FROM {self.names.get(name, name)}"
+        if days and name in DATED_BY:
+            column, after = self.database.quoted(DATED_BY[name]), days.end + timedelta(days=1)
+            midnight = "" if schema[DATED_BY[name]].dataType == DateType() else " 00:00:00"
+            query += f" WHERE {column} >= '{days.start}{midnight}' AND {column} < '{after}{midnight}'"
+        return self.database.read_query(spark, query, schema[0].name if schema[0].dataType == LongType() else None)
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str, days: DayRange | None = None) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema.
+# A folder of Parquet tables, a JDBC URL, a database, or DataFrames by table name.
+Source = str | DatabaseTables | Mapping[str, DataFrame]
 
-    A large table should be laid out in folders ``day=<day of the row>``, because Spark cannot skip Parquet data by a
-    time without a zone. Only the folders of ``days`` are then read. Callers still filter the rows themselves.
+
+def read_table(spark: SparkSession, source: Source, name: str, days: DayRange | None = None) -> DataFrame:
+    """One of the app's tables in its declared types. ``days`` only spares reading: callers still filter the rows.
+
+    A folder holds ``<name>.parquet``, a file or a folder. A large table should be laid out there in folders
+    ``day=<day of the row>``, because Spark cannot skip Parquet data by a time without a zone.
+
+    A DataFrame or a database needs only the columns that the job uses. Its lists may be JSON text, and its times that
+    have a zone are read in the session's.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if isinstance(source, str) and source.startswith("jdbc:"):
+        source = DatabaseTables(Database(source))
+    if isinstance(source, DatabaseTables):
+        return _as_declared(source.read(spark, name, days), name)
+    if isinstance(source, Mapping):
+        if name not in source:
+            raise ValueError(f"This job also reads the table {name}, but was given only {sorted(source)}")
+        return _as_declared(source[name], name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
     if "day" not in table.columns:
         return table
     return (table.filter(days.holds_day("day")) if days else table).drop("day")
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    """A missing column stays missing, so that a job which needs it fails instead of settling nulls."""
+    given = {column.lower(): data_type for column, data_type in table.dtypes}
+
+    def converted(column: StructField) -> Column:
+        if isinstance(column.dataType, ArrayType) and given[column.name] == "string":
+            return F.from_json(column.name, column.dataType)
+        return F.col(column.name).cast(column.dataType)
+
+    declared = (column for column in StructType.fromDDL(SCHEMAS[name]) if column.name in given)
+    return table.select(*(converted(column).alias(column.name) for column in declared))
