@@ -27,7 +27,8 @@ ROWS_PER_CELL = 1_500
 # A region has at least this many cells, since dividing fewer saves less than the further shuffle costs.
 CELLS_PER_REGION = 256
 
-PAIR_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
+# ``reach`` is the shortest with which the search would have found the pair.
+PAIR_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double, reach double"
 
 _SAMPLED_PER_CELL = 50
 _BLOCK_POINTS = 10_000
@@ -65,8 +66,11 @@ def _within_reach(queries: np.ndarray, centres: np.ndarray, reach: float) -> _Mo
         homes, home_of = np.unique(distances.argmin(axis=1), return_inverse=True)
         apart = np.linalg.norm(centres - centres[homes, None], axis=2)[home_of]
         to_planes = (distances - (distances.min(axis=1) + _rounding_error(part["x"]))[:, None]) / (2 * apart + _SLACK)
-        rows, reached = np.nonzero(to_planes <= reach * np.sqrt(part["bound"])[:, None])
-        yield part[rows], reached
+        needed = to_planes / np.sqrt(part["bound"])[:, None]
+        rows, reached = np.nonzero(needed <= reach)
+        moved = part[rows]
+        moved["reach"] = np.maximum(moved["reach"], needed[rows, reached])
+        yield moved, reached
 
 
 def _in_lots(parts: Iterable[tuple], size: int) -> Iterator[list[np.ndarray]]:
@@ -101,7 +105,8 @@ def _closest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.nd
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     rows, columns = rows[best], columns[best]
     labels, neighbour_labels = queries["label"][rows].astype(np.int32), candidates["label"][columns].astype(np.int32)
-    return queries["id"][rows], labels, candidates["id"][columns], neighbour_labels, distances[best]
+    ids, neighbour_ids = queries["id"][rows], candidates["id"][columns]
+    return ids, labels, neighbour_ids, neighbour_labels, distances[best], queries["reach"][rows]
 
 
 class _Steps:
@@ -110,8 +115,8 @@ class _Steps:
     def __init__(self, pivots: np.ndarray):
         self.pivots = pivots
         self.vector = np.dtype(("<f8", pivots.shape[1:]))
-        # ``bound`` is the squared distance within which a query looks.
-        self.point = np.dtype([("id", "<i8"), ("label", "<i8"), ("bound", "<f8"), ("x", self.vector)])
+        # ``bound`` is the squared distance within which a query looks, and ``reach`` what it took to come this far.
+        self.point = np.dtype([("id", "<i8"), ("label", "<i8"), ("bound", "<f8"), ("reach", "<f8"), ("x", self.vector)])
 
     def _rows(self, batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
         layouts = [self.vector if name == "centres" else self.point for name in columns]
@@ -168,7 +173,7 @@ class _Steps:
                 yield from (_closest(near[rows], candidates, k) for rows in _slices(len(near), len(candidates)))
 
         for columns in _in_lots(found(), _BLOCK_POINTS):
-            yield pa.record_batch(columns, ["id", "label", "neighbour_id", "neighbour_label", "distance"])
+            yield pa.record_batch(columns, ["id", "label", "neighbour_id", "neighbour_label", "distance", "reach"])
 
 
 def _moved(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], _Moves], size: int = _BLOCK_POINTS) -> DataFrame:
@@ -192,10 +197,12 @@ class CellIndex:
         by_region = sample.withColumn("place", region_of("features")).groupBy("place")
         self._centres = pin(by_region.applyInArrow(lambda rows: steps.fit_region(rows), "place bigint, centres binary"))
 
-    def candidates(self, train: DataFrame, queries: DataFrame, k: int, reach: float) -> DataFrame:
+    def blocks(self, *sides: DataFrame) -> list[DataFrame]:
+        """Each table of examples, stored in blocks by cell."""
+        return side_by_side(sides[0].sparkSession, *(partial(materialize, self._by_cell(side)) for side in sides))
+
+    def candidates(self, train_blocks: DataFrame, query_blocks: DataFrame, k: int, reach: float) -> DataFrame:
         """Pairs of a query and a training example, among which are the query's ``k`` nearest within reach."""
-        packing = (partial(materialize, self._by_cell(side)) for side in (train, queries))
-        train_blocks, query_blocks = side_by_side(train.sparkSession, *packing)
         largest = top_k_per_group(train_blocks, 1, ["place"], [F.length("points").desc(), "block_no"], "rank")
         candidates = F.col("points").alias("candidates")
         at_home = lookup(query_blocks, largest.select("place", candidates), "place", "left")

@@ -1,8 +1,11 @@
 """Nearest neighbours by Euclidean distance, and classification by their votes."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numeric import uniform_hash
 from tallyloom.learning.cell_index import CELLS_PER_REGION, PAIR_SCHEMA, ROWS_PER_CELL, CellIndex
 from tallyloom.operators.ordering import top_k_per_group
 from tallyloom.workspace import literal_table
@@ -23,11 +26,51 @@ def nearest_neighbours(
     """
     count = train.count()
     if not count:
-        return literal_table(train.sparkSession, [], f"{PAIR_SCHEMA}, neighbour_rank int")
+        return _no_neighbours(train)
+    index = CellIndex(train, count, rows_per_cell, cells_per_region)
+    return _nearest(index.candidates(*index.blocks(_first_copies(train, k), queries), k, reach).drop("reach"), k)
+
+
+def neighbours_at_recall(
+    train: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float,
+    trials: int = 1_000,
+    rows_per_cell: int = ROWS_PER_CELL,
+    cells_per_region: int = CELLS_PER_REGION,
+) -> DataFrame:
+    """``nearest_neighbours`` with the shortest reach that finds about the share ``recall`` of the true neighbours.
+
+    A fixed reach finds fewer the more cells there are, so it is measured: ``trials`` queries, drawn by a hash of their
+    id, are answered exactly, and each of their neighbours tells the reach that it takes. A recall of 1 is exact.
+    """
+    if not 0 < recall <= 1:
+        raise ValueError(f"The recall must lie above 0 and not above 1, got {recall}")
+    if recall == 1:
+        return nearest_neighbours(train, queries, k, 1.0, rows_per_cell, cells_per_region)
+    count = train.count()
+    if not count:
+        return _no_neighbours(train)
     index = CellIndex(train, count, rows_per_cell, cells_per_region)
-    # Of any number of copies of one point, only the first k can ever be chosen. Two hashes identify a point.
-    train = top_k_per_group(train, k, [F.xxhash64(F.lit(salt), "features") for salt in (0, 1)], ["id"])
-    pairs = index.candidates(train, queries, k, reach)
+    drawn = queries.orderBy(uniform_hash(2, "id")).limit(trials)
+    train_blocks, query_blocks, trial_blocks = index.blocks(_first_copies(train, k), queries, drawn)
+    truth = _nearest(index.candidates(train_blocks, trial_blocks, k, 1.0), k)
+    reach = truth.agg(F.coalesce(F.percentile("reach", recall), F.lit(1.0))).first()[0]
+    logging.getLogger(__name__).info("A recall of %.3f takes a reach of %.3f", recall, reach)
+    return _nearest(index.candidates(train_blocks, query_blocks, k, reach).drop("reach"), k)
+
+
+def _no_neighbours(train: DataFrame) -> DataFrame:
+    return literal_table(train.sparkSession, [], f"{PAIR_SCHEMA}, neighbour_rank int").drop("reach")
+
+
+def _first_copies(train: DataFrame, k: int) -> DataFrame:
+    """Of any number of copies of one point, only the first ``k`` can ever be chosen. Two hashes identify a point."""
+    return top_k_per_group(train, k, [F.xxhash64(F.lit(salt), "features") for salt in (0, 1)], ["id"])
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(pairs, k, ["id"], ["distance", "neighbour_id"], "neighbour_rank")
 
 

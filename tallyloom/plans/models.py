@@ -227,10 +227,10 @@ def knn_error_curve(spark: SparkSession, data_dir: str, *, max_k: int = 39) -> D
 
 
 @job
-def approximate_neighbours(spark: SparkSession, data_dir: str, *, k: int = 23, reach: float = 0.35) -> DataFrame:
-    """Find most of each held-out member's nearest neighbours at a fraction of the exact search's cost."""
+def approximate_neighbours(spark: SparkSession, data_dir: str, *, k: int = 23, recall: float = 0.95) -> DataFrame:
+    """Find the share ``recall`` of the held-out members' nearest neighbours, for less than an exact search costs."""
     train, test = split_by_last_digit(_examples(_with_signals(_members(spark, data_dir)), SIGNALS, None), "id")
-    found = neighbours.nearest_neighbours(train, test, k, reach)
+    found = neighbours.neighbours_at_recall(train, test, k, recall)
     return found.select(F.col("id").alias("shopper_id"), "neighbour_rank", "neighbour_id", "distance")
 
 

@@ -170,6 +170,24 @@ def test_recall_over_dozens_of_cells_grows_with_the_reach(spark, medium_dir):
     assert recall(0) < 0.8 < recall(0.35) < 1
 
 
+def test_the_chosen_recall_is_met_over_many_regions(spark):
+    train, queries = np.split(np.random.default_rng(5).normal(size=(14_000, 10)), [12_000])
+    truth = {(number, neighbour) for number, query in enumerate(queries) for neighbour in nearest(train, query, 23)[0]}
+    frames = [
+        literal_table(spark, [(n, 0, x) for n, x in enumerate(side.tolist())], EXAMPLES) for side in (train, queries)
+    ]
+    for recall in (0.92, 0.99):
+        found = neighbours.neighbours_at_recall(*frames, 23, recall, trials=500, rows_per_cell=100, cells_per_region=12)
+        pairs = set(tuples(found.select("id", "neighbour_id")))
+        assert len(pairs) == len(truth) and len(pairs & truth) / len(truth) == pytest.approx(recall, abs=0.01)
+
+
+def test_a_search_at_a_recall_needs_neither_queries_nor_enough_training_rows(spark):
+    few = literal_table(spark, [(n, 0, [float(n)]) for n in range(2)], EXAMPLES)
+    counts = [neighbours.neighbours_at_recall(few, queries, 5, 0.9).count() for queries in (few, few.limit(0))]
+    assert counts == [4, 0] and neighbours.neighbours_at_recall(few.limit(0), few, 5, 0.9).count() == 0
+
+
 def test_a_short_reach_still_finds_most_neighbours(spark, medium_dir):
     members, points, held_out = with_signals(medium_dir)
     ids = np.array([row["shopper_id"] for row in members])
