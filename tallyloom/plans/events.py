@@ -1,5 +1,6 @@
 """Mining the event archive: push tokens for the profile service, and device scans that still have to be reported."""
 
+import math
 import time
 from collections.abc import Sequence
 from functools import partial
@@ -15,7 +16,7 @@ from tallyloom.operators.parsing import may_mention, with_json
 from tallyloom.operators.patches import latest_row
 from tallyloom.plans import codes, job
 from tallyloom.sources.archive import numbered_lines
-from tallyloom.sources.delivery import Channel, Transport
+from tallyloom.sources.delivery import Channel, Outbox, Transport
 from tallyloom.sources.files import read_csv, write_csv
 from tallyloom.sources.reports import Report
 from tallyloom.sources.stores import UpsertTable
@@ -28,6 +29,7 @@ PAIR_LEDGER_SCHEMA = "loginId string, facility_code string"
 # The order in which lines were archived; the events' own clocks are not trusted.
 ARCHIVE_ORDER = ("archive_day", "object_key", "line_no")
 _TOKEN_LIST = "array<struct<loginId:string, iosDeviceToken:string>>"
+MIN_LANES = 8
 
 
 def token_lines(archive: DataFrame) -> DataFrame:
@@ -54,12 +56,12 @@ def latest_token_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def token_requests(tokens: DataFrame, list_size: int, lanes: int) -> DataFrame:
-    """Each day's tokens as JSON lists of up to about ``list_size``. A login always travels in the same lane.
+    """Each day's tokens as JSON lists of up to about ``list_size``. A login keeps to one lane, such as ``3/8``.
 
     A list is keyed by the lines that it comes from, so a token that changes and changes back is sent again.
     """
     item = F.struct(F.col("login_id").alias("loginId"), F.col("ios_device_token").alias("iosDeviceToken"))
-    laned = tokens.withColumn("lane", F.pmod(F.xxhash64("login_id"), F.lit(lanes)).cast("string"))
+    laned = tokens.withColumn("lane", F.concat_ws("/", F.pmod(F.xxhash64("login_id"), F.lit(lanes)), F.lit(lanes)))
     stream = ["archive_day", "lane"]
     lists = with_chunks(laned, stream, "login_id", list_size).groupBy(*stream, "chunk_no")
     lists = lists.agg(F.sort_array(F.collect_list(F.struct(item.alias("item"), *ARCHIVE_ORDER))).alias("entries"))
@@ -71,11 +73,24 @@ def token_requests(tokens: DataFrame, list_size: int, lanes: int) -> DataFrame:
     )
 
 
+def _lane_count(news: DataFrame, outbox: Outbox, list_size: int, wanted: int | None) -> int:
+    """The ``wanted`` number, or a lane per list of the busiest day.
+
+    While lists are waiting, their number of lanes stands: in another lane a login's token could overtake its last one.
+    """
+    if waiting := outbox.undelivered().select("lane").first():
+        return int(waiting.lane.partition("/")[2] or wanted or MIN_LANES)
+    if wanted:
+        return wanted
+    busiest = news.groupBy("archive_day").count().agg(F.max("count")).first()[0] or 0
+    return max(MIN_LANES, math.ceil(busiest / list_size))
+
+
 def _without_readable_text(archive: DataFrame) -> DataFrame:
     return token_lines(archive).withColumn("raw_line", F.when(~F.col("readable"), F.col("raw_line")))
 
 
-def _sync_tokens(lines: DataFrame, report: Report, channel: Channel, list_size: int, lanes: int) -> DataFrame:
+def _sync_tokens(lines: DataFrame, report: Report, channel: Channel, list_size: int, lanes: int | None) -> DataFrame:
     """Publish each day's winning lines and the unreadable ones, and send the winners that are news for their login."""
     tables = {
         "device_tokens": latest_tokens(lines, ["archive_day", "login_id"]).filter(F.col("ios_device_token") != ""),
@@ -88,7 +103,7 @@ def _sync_tokens(lines: DataFrame, report: Report, channel: Channel, list_size:
         compared = lookup(tokens, newest, "login_id", "left")
         news = materialize(compared.filter(F.isnull("newest") | (F.struct(*ARCHIVE_ORDER) > F.col("newest"))))
     # A token counts as sent once it is in the outbox, so a run that fails halfway never has an old day sent again.
-    channel.outbox.enqueue(token_requests(news, list_size, lanes))
+    channel.outbox.enqueue(token_requests(news, list_size, _lane_count(news, channel.outbox, list_size, lanes)))
     sent.upsert(latest_tokens(news, ["login_id"]))
     channel.flush(in_order=True)
     return tokens
@@ -107,7 +122,7 @@ def device_token_sync(
     *,
     topic: str = codes.PRODUCTION_TOPIC,
     list_size: int = 1_000,
-    lanes: int = 8,
+    lanes: int | None = None,
     store_dir: str | None = None,
     output_dir: str | None = None,
     transport: Transport | None = None,
@@ -115,7 +130,8 @@ def device_token_sync(
     """Find each login's last push token in each archived day, by default all days, and send them as JSON lists.
 
     Lists go to ``transport``, by default ``received/tokens`` in the store, in ``lanes`` parallel streams that each keep
-    the days in order. A rerun sends only tokens from lines later than the last one sent for their login. A failed
+    the days in order. By default there is a lane for each list of the busiest day, so a refused list holds back only
+    about a list a day. A rerun sends only tokens from lines later than the last one sent for their login. A failed
     delivery fails the run. Lines that are not JSON objects are published as ``unreadable_lines``.
     """
     archive = read_table(spark, data_dir, "event_archive").filter(F.col("topic") == topic)
@@ -136,7 +152,7 @@ def deliver_archived_tokens(
     *,
     topic: str = codes.PRODUCTION_TOPIC,
     list_size: int = 1_000,
-    lanes: int = 8,
+    lanes: int | None = None,
     store_dir: str | None = None,
     output_dir: str | None = None,
     transport: Transport | None = None,

@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 
 from tallyloom.plans import events, profiles
-from tallyloom.sources.delivery import DeliveryError, FolderTransport
+from tallyloom.sources.delivery import DeliveryError, FolderTransport, Outbox
+from tallyloom.sources.sending import Refusal
 from tests.support import archive_lines, text_lines, tuples, write_tables
 
 
@@ -128,6 +129,36 @@ def test_a_token_that_changes_back_is_delivered_but_nothing_old_is_sent_again(sp
     assert [json.loads(row.body)[0]["iosDeviceToken"] for row in arrivals] == list("aba")
 
 
+def test_lanes_grow_with_the_tokens_but_not_while_a_list_is_waiting(spark, tmp_path):
+    store = f"{tmp_path}/s"
+    folder, outbox = FolderTransport(spark, f"{store}/received/tokens"), Outbox(spark, f"{store}/outbox/tokens")
+
+    def choosy(batch):
+        if any('"1:7"' in body for body in batch.values()):
+            raise Refusal("a bad token")
+        folder(batch)
+
+    def sync(day, logins, transport):
+        lines = archive_lines([token_line(f"u{n}", f"{day}:{n}") for n in range(logins)], day=day)
+        data = write_tables(tmp_path / str(day), event_archive=lines)
+        events.device_token_sync(spark, data, list_size=10, store_dir=store, transport=transport)
+
+    def arrived():
+        lists = folder.arrivals(spark).orderBy("arrival").collect()
+        return [item["iosDeviceToken"] for row in lists for item in json.loads(row.body)]
+
+    for day, logins in [(1, 600), (2, 900)]:
+        with pytest.raises(DeliveryError):
+            sync(day, logins, choosy)
+    assert outbox.requests().select("lane").distinct().count() == 60
+    tokens = arrived()
+    assert len(tokens) > 1_450 and not {"1:7", "2:7"} & set(tokens)
+
+    sync(3, 10, folder)
+    tokens = arrived()
+    assert len(tokens) == 1_510 and [token for token in tokens if token.endswith(":7")] == ["1:7", "2:7", "3:7"]
+
+
 def test_jobs_that_share_a_store_do_not_send_each_others_requests(spark, tmp_path):
     data = write_tables(tmp_path, event_archive=archive_lines([token_line("u", "a")]))
     with pytest.raises(DeliveryError):
