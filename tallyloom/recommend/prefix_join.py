@@ -11,6 +11,7 @@ never too large. So each item is searched by itself, and three things keep a pop
 - Of raters with one and the same tail, only the first ``k + 1`` can be anybody's neighbours through that item.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -197,36 +198,47 @@ class _Tails(NamedTuple):
         return matrix
 
 
-def _products(left: _Tails, right: _Tails) -> tuple[np.ndarray, np.ndarray]:
-    """Of each left and each right tail: the dot product and the number of items in both."""
-    dots, shared = np.zeros((2, left.count, right.count))
+def _on_common_items(left: _Tails, right: _Tails) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both sides as dense matrices, a bounded number of columns at a time."""
     common = np.intersect1d(left.items, right.items)
-    for start in range(0, len(common), _COLUMNS_AT_ONCE):
-        a, b = (side.dense(common[start : start + _COLUMNS_AT_ONCE]) for side in (left, right))
-        dots += a @ b.T
-        shared += np.sign(a) @ np.sign(b).T
-    return dots, shared
+    for columns in np.split(common, range(_COLUMNS_AT_ONCE, len(common), _COLUMNS_AT_ONCE)):
+        yield left.dense(columns), right.dense(columns)
+
+
+def _products(left: _Tails, right: _Tails) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The dot product of each left and each right tail, and per side a row of bits for each tail's common items."""
+    dots, bits = None, []
+    for a, b in _on_common_items(left, right):
+        dots = a @ b.T if dots is None else dots + a @ b.T
+        bits.append([np.packbits(side > 0, axis=1) for side in (a, b)])
+    return dots, *map(np.hstack, zip(*bits))
 
 
 def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
-    """Each visitor's best ``k`` above their floor, and without a cosine the pairs that a cut tail leaves open."""
+    """Each visitor's best ``k`` above their floor, and without a cosine the pairs that a cut tail leaves open.
+
+    All pairs get one product and one comparison. The rest is worked out only for those that pass.
+    """
     visitors = tile.filter(pc.is_valid(tile["floor"]))
     hosts = tile.filter(pc.is_null(tile["floor"])).sort_by("user_id")
-
-    def each_pair(operation: np.ufunc, name: str) -> np.ndarray:
-        return operation.outer(visitors[name].to_numpy(), hosts[name].to_numpy())
-
-    dots, shared = _products(_Tails.of(visitors), _Tails.of(hosts))
-    cosines, is_open = np.minimum(dots / each_pair(np.multiply, "length"), 1), each_pair(np.logical_or, "is_cut")
-    at_most = cosines + is_open * each_pair(np.multiply, "beyond") if is_open.any() else cosines
-    rows, columns = np.nonzero((at_most >= visitors["floor"].to_numpy()[:, None]) & each_pair(np.not_equal, "user_id"))
-    order = np.lexsort((columns, -cosines[rows, columns].round(_DECIMALS), is_open[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-    kept = is_open[rows, columns] | (np.arange(len(rows)) - np.searchsorted(rows, rows) < k)
-    pairs = rows[kept], columns[kept]
-    found = {"user_id": visitors["user_id"].take(pairs[0]), "neighbour_id": hosts["user_id"].take(pairs[1])}
-    measures = {"shared_items": shared[pairs].astype(np.int64), "cosine": pa.array(cosines[pairs], mask=is_open[pairs])}
-    return pa.table(found | measures)
+    ids, length, beyond, is_cut = (
+        (visitors[name].to_numpy(), hosts[name].to_numpy()) for name in ("user_id", "length", "beyond", "is_cut")
+    )
+    dots, visitor_items, host_items = _products(_Tails.of(visitors), _Tails.of(hosts))
+    needed = np.outer(visitors["floor"].to_numpy() * length[0], length[1])
+    if is_cut[0].any() or is_cut[1].any():
+        needed -= np.logical_or.outer(*is_cut) * np.outer(beyond[0] * length[0], beyond[1] * length[1])
+    rows, columns = np.divmod(np.flatnonzero(dots >= needed), len(hosts))
+    is_other = ids[0][rows] != ids[1][columns]
+    rows, columns = rows[is_other], columns[is_other]
+    cosines = np.minimum(dots[rows, columns] / (length[0][rows] * length[1][columns]), 1)
+    is_open = is_cut[0][rows] | is_cut[1][columns]
+    order = np.lexsort((columns, -cosines.round(_DECIMALS), is_open, rows))
+    kept = order[is_open[order] | (np.arange(len(rows)) - np.searchsorted(rows, rows) < k)]
+    rows, columns = rows[kept], columns[kept]
+    shared = np.bitwise_count(visitor_items[rows] & host_items[columns]).sum(axis=1, dtype=np.int64)
+    found = {"user_id": ids[0][rows], "neighbour_id": ids[1][columns], "shared_items": shared}
+    return pa.table({**found, "cosine": pa.array(cosines[kept], mask=is_open[kept])})
 
 
 def _measured(pairs: DataFrame, cells: DataFrame) -> DataFrame:
