@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Callable
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +110,12 @@ class EventTable:
             return literal_table(self.spark, [], self.SCHEMA)
         return _read(self.spark, "parquet", self.SCHEMA, self.path, paths)
 
-    def load(self, archive_folder: str, days: DayRange | None = None) -> None:
-        """Append the archive files that are not loaded yet, in one pass. The others are listed but never opened."""
+    def load(self, archive_folder: str, days: DayRange | None = None, files_at_once: int = 10_000) -> None:
+        """Append the archive files that are not loaded yet, oldest day first. The others are listed but never opened.
+
+        Each lot of ``files_at_once`` is stored and recorded before the next begins, so a long backfill that stops
+        keeps what it has done.
+        """
         folders = _day_folders(self.spark, archive_folder, days)
         if not folders:
             return
@@ -117,11 +123,19 @@ class EventTable:
         listed = _read(self.spark, "binaryFile", _LISTING, archive_folder, folders)
         listed = listed.select("path", *_file_columns())
         new_files = pin(lookup(listed, manifest.read(listed.select(_FILE).schema), _FILE, "anti"))
-        if paths := [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", row.path) for row in new_files.select("path").collect()]:
-            text = _read(self.spark, "text", f"value string, {_FOLDERS}", archive_folder, paths)
-            lines = text.filter(F.trim("value") != "").select(*_file_columns(), F.col("value").alias("raw_line"))
-            # A run may have stopped after storing a file's lines and before listing the file.
-            stored = lookup(self.read(days), new_files, _FILE, "semi").select("line_kind", *_FILE).distinct()
-            fresh = lookup(typed_lines(lines), pin(stored), stored.columns, "anti")
-            appending(fresh).partitionBy("line_kind", "archive_day").parquet(self.path)
-            manifest.append_missing(new_files.select(_FILE))
+        waiting = new_files.orderBy(*_FILE, "path").toLocalIterator()
+        # Files of one name in different subfolders are one entry of the manifest, and so must share a lot.
+        entries = (list(rows) for _, rows in groupby(waiting, itemgetter(*_FILE)))
+        while lot := list(chain.from_iterable(islice(entries, files_at_once))):
+            files = literal_table(self.spark, lot, new_files.schema)
+            self._append(archive_folder, [row.path for row in lot], files, days)
+            manifest.append_missing(files.select(_FILE))
+
+    def _append(self, archive_folder: str, paths: list[str], files: DataFrame, days: DayRange | None) -> None:
+        literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        text = _read(self.spark, "text", f"value string, {_FOLDERS}", archive_folder, literal_paths)
+        lines = text.filter(F.trim("value") != "").select(*_file_columns(), F.col("value").alias("raw_line"))
+        # A run may have stopped after storing a file's lines and before listing the file.
+        stored = lookup(self.read(days), files, _FILE, "semi").select("line_kind", *_FILE).distinct()
+        fresh = lookup(typed_lines(lines), pin(stored), stored.columns, "anti")
+        appending(fresh).partitionBy("line_kind", "archive_day").parquet(self.path)

@@ -83,6 +83,21 @@ def test_archives_load_by_day_and_only_once(spark, tmp_path):
     assert tuples(stored.select("login_id", "event_time_ms").dropna()) == [("7", 5)]
 
 
+def test_a_backfill_that_fails_keeps_the_lots_before_the_damage(spark, tmp_path):
+    files = [tmp_path / "archive" / f"archive_day=2019-02-0{day}" / "topic=t" / "a[1].gz" for day in (1, 2, 3)]
+    for file in files:
+        file.parent.mkdir(parents=True)
+        file.write_bytes(gzip.compress(b"{}"))
+    files[2].write_bytes(b"made-up damage")
+    table = EventTable(spark, f"{tmp_path}/events")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.load(f"{tmp_path}/archive", files_at_once=2)
+    assert table.read().count() == 2
+    files[2].write_bytes(gzip.compress(b"{}"))
+    table.load(f"{tmp_path}/archive", files_at_once=2)
+    assert tuples(table.read().select("archive_day")) == [(date(2019, 2, day),) for day in (1, 2, 3)]
+
+
 def test_orders_pass_through_an_embedded_database_unchanged(spark, tmp_path):
     last_moment = datetime(2019, 2, 28, 23, 59, 59, 9)
     order = {"flow_number": "1", "order_type": 2, "specific_type": 4, "created_date": last_moment}
