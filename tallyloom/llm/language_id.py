@@ -4,6 +4,7 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 each longer one. The statistics are frozen after training, and a text belongs to the language that codes it shortest.
 """
 
+import logging
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -128,10 +129,14 @@ class LanguageIdentifier:
     trees: dict[str, ContextTree]
 
     @classmethod
-    def fit(cls, docs: DataFrame, *, order: int = 4, training_bytes: int = 16 << 20) -> "LanguageIdentifier":
+    def fit(
+        cls, docs: DataFrame, *, order: int = 4, training_bytes: int = 16 << 20, max_languages: int = 500
+    ) -> "LanguageIdentifier":
         """Learn a tree per ``lang`` from ``text``. Rows in which either is null, and empty texts, teach nothing.
 
         ``training_bytes`` bounds the sample of whole texts, in equal shares per language, and so the model's size.
+        Every language keeps at least one text, so free text in ``lang`` would defeat that bound. The sample therefore
+        takes the ``max_languages`` commonest labels, ties in alphabetical order, and warns if there are more.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must lie between 0 and {MAX_ORDER}, got {order}")
@@ -144,7 +149,11 @@ class LanguageIdentifier:
                         yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
         use_small_batches(docs)
-        labelled = docs.select("lang", "text").filter(F.col("lang").isNotNull() & (F.col("text") != ""))
+        commonest = docs.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang")
+        labels = [lang for lang, _ in commonest.take(max_languages + 1)]
+        if len(labels) > max_languages:
+            logging.getLogger(__name__).warning("Only the %d commonest values of lang are learned", max_languages)
+        labelled = docs.select("lang", "text").filter(F.col("lang").isin(labels[:max_languages])).filter("text != ''")
         sample = training_sample(labelled, training_bytes, F.col("lang"))
         partial = sample.mapInArrow(count_grams, "lang string, gram bigint, n bigint")
         counts = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()

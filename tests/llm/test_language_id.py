@@ -125,6 +125,12 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_are_reje
     assert reports.language_report(spark, write_corpus(tmp_path)).count() == 0
 
 
+def test_stray_labels_do_not_swell_the_model(spark, caplog):
+    stray = [(n, prose(n, 40), f"note {n:03}") for n in range(300)]
+    fitted = LanguageIdentifier.fit(literal_table(spark, TRAINING + stray, LABELLED), max_languages=3)
+    assert list(fitted.trees) == ["aa", "note 000", "xx"] and "3 commonest" in caplog.text
+
+
 def test_a_training_sample_keeps_its_bound_whole_texts_and_rare_classes(spark):
     common = [(n, prose(n, 20), "common") for n in range(600)] + [(0, prose(0, 20), "common")] * 300
     docs = literal_table(spark, [*common, (1, "rare one", "rare"), (2, "x" * 50_000, "huge")], LABELLED)
