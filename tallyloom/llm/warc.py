@@ -10,10 +10,12 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import use_small_batches
+from tallyloom.operators.joins import stack
 
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})")
@@ -58,21 +60,30 @@ def _in_batches(records: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"record": pa.array(batch, pa.binary())})
 
 
-def split_records(content: bytes, skip_damaged: bool = False) -> Iterator[bytes]:
-    """The records of one file, plain or gzipped. Bytes between records are skipped."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    try:
-        yield from _records_in(stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        if not skip_damaged:
-            raise
+def split_records(content: bytes | pa.NativeFile, skip_damaged: bool = False) -> Iterator[bytes]:
+    """The records of one file, plain or gzipped, given whole or as an open stream. Bytes between them are skipped."""
+    with io.BufferedReader(io.BytesIO(content) if isinstance(content, bytes) else content) as stream:
+        try:
+            yield from _records_in(gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            if not skip_damaged:
+                raise
 
 
-def read_records(spark: SparkSession, path: str, *, skip_damaged: bool = False) -> DataFrame:
-    """Each binary ``record`` of the files under ``path``.
+def _opened(uri: str) -> pa.NativeFile:
+    # Arrow's file systems know Hadoop's s3a scheme as s3.
+    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return file_system.open_input_stream(path, compression=None)
 
-    A file named ``*.gz`` flows through its task a few megabytes at a time, and may have any size. Any other is held
-    whole, as Spark would split it at places where a record cannot be told from a payload that quotes one.
+
+def read_records(
+    spark: SparkSession, path: str, *, skip_damaged: bool = False, max_held_bytes: int = 64 << 20
+) -> DataFrame:
+    """Each binary ``record`` of the files under ``path``, which may have any size.
+
+    A file named ``*.gz`` flows through its task a few megabytes at a time. Spark would split any other at places where
+    a record cannot be told from a payload that quotes one. So it hands those over whole up to ``max_held_bytes``, and
+    a task streams a larger one itself, through Arrow's file systems.
     A cut-off or corrupt gzip file fails the job; with ``skip_damaged`` it gives the records before the damage.
     """
 
@@ -82,13 +93,16 @@ def read_records(spark: SparkSession, path: str, *, skip_damaged: bool = False)
         return _in_batches(record for file in files for record in _records_in(io.BufferedReader(file)))
 
     def from_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (content.as_py() for batch in batches for content in batch["content"])
+        rows = (row for batch in batches for row in zip(batch["uri"].to_pylist(), batch["content"]))
+        contents = (content.as_py() if content.is_valid else _opened(uri) for uri, content in rows)
         return _in_batches(record for content in contents for record in split_records(content, skip_damaged))
 
     is_gzip = F.col("_metadata.file_name").endswith(".gz")
     lines = spark.read.option("ignoreCorruptFiles", skip_damaged).text(path, lineSep=_BLANK_LINE).filter(is_gzip)
     pieces = lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
-    contents = spark.read.format("binaryFile").load(path).filter(~is_gzip).select("content")
+    others = spark.read.format("binaryFile").load(path).filter(~is_gzip).withColumn("uri", F.col("_metadata.file_path"))
+    is_held = F.col("length") <= max_held_bytes
+    contents = stack([others.filter(is_held).select("uri", "content"), others.filter(~is_held).select("uri")])
     use_small_batches(pieces)
     return pieces.mapInArrow(from_pieces, "record binary").union(contents.mapInArrow(from_contents, "record binary"))
 

@@ -55,6 +55,17 @@ def test_gzipped_files_are_never_held_whole_and_do_not_run_into_each_other(spark
     assert tuples(read_records(spark, str(tmp_path))) == sorted(zip(expected))
 
 
+def test_large_files_of_any_name_are_streamed_by_their_task(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": 1_000})
+    chance = random.Random(8)
+    records = [response(str(n), SITE, 1, body=b"\r\n\r\nWARC/1.1\r\n" + chance.randbytes(9_000)) for n in range(40)]
+    records.append(response("small", SITE, 1))
+    (tmp_path / "a 100%.warc").write_bytes(b"\r\n\r\n".join(records[:20]))
+    (tmp_path / "packed.warc").write_bytes(gzip.compress(b"\r\n\r\n".join(records[20:40])))
+    (tmp_path / "small.warc").write_bytes(records[40])
+    assert tuples(read_records(spark, str(tmp_path), max_held_bytes=1_000)) == sorted(zip(records))
+
+
 def test_a_damaged_file_fails_unless_the_records_before_the_damage_are_asked_for(spark, tmp_path):
     first, second = (gzip.compress(response(name, SITE, 1) + b"\r\n\r\n") for name in ("first", "second"))
     for number, tail in enumerate([second[:40], second[:10] + b"\xff" * 50, b"not gzip"]):
