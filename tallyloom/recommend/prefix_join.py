@@ -3,11 +3,13 @@
 This is a similarity join on a prefix index (Bayardo, Ma and Srikant, 2007) with norm bounds (Anastasiu and Karypis,
 2015). Items are ordered from rare to popular, and a user's *tail* at an item is their vector from that item on. Two
 users' cosine is the product of their tails at the rarest item they share; at any later one that product is too small,
-never too large. So each item is searched by itself, and three things keep a popular one cheap:
+never too large. So each item is searched by itself, and four things keep a popular one cheap:
 
 - An approximate search first gives every user a ``floor``, a cosine that ``k`` others are known to reach.
 - A product is at most that of the tails' norms, their ``rest``. An item's raters are filed in blocks by falling rest,
   and a user visits only the blocks that could reach their floor. At popular items little is left of most vectors.
+- Blocks are large, so that few tails travel. A task cuts its block into strips of like norms, and multiplies a strip
+  only with the visitors for whom Hölder's inequality leaves hope.
 - Of raters with one and the same tail, only the first ``k + 1`` can be anybody's neighbours through that item.
 """
 
@@ -27,7 +29,7 @@ from tallyloom.recommend.matrix import CELL, with_lengths
 from tallyloom.recommend.similarity import nearest_users
 from tallyloom.workspace import Scratch, materialize, side_by_side, spread
 
-BLOCK_SIZE = 1_024
+BLOCK_SIZE = 4_096
 
 # A tail of more items than this does not travel. The few pairs that it might complete are measured by a join instead.
 MAX_TAIL = 256
@@ -37,6 +39,7 @@ _DECIMALS = 9
 _SLACK = 1e-8
 
 _REST_STEPS = 32
+_STRIP_HOSTS = 256
 _COLUMNS_AT_ONCE = 1_024
 _PAIR = ("user_id", "neighbour_id")
 _TILE = ("item_id", "block", "chunk_no")
@@ -214,13 +217,51 @@ def _products(left: _Tails, right: _Tails) -> tuple[np.ndarray, np.ndarray, np.n
     return dots, *map(np.hstack, zip(*bits))
 
 
+def _norms(users: pa.Table) -> np.ndarray:
+    """The 1-, 2- and maximum norm of each user's tail, as parts of a unit vector. Of a cut tail they are bounds."""
+    tails, is_cut = _Tails.of(users), users["is_cut"].to_numpy()
+    weights = tails.ratings / users["length"].to_numpy()[tails.rows]
+    starts, unseen = np.searchsorted(tails.rows, np.arange(tails.count)), is_cut * users["beyond"].to_numpy()
+    total = np.where(is_cut, np.inf, np.add.reduceat(weights, starts))
+    rest = np.sqrt(np.add.reduceat(weights**2, starts) + unseen**2)
+    return np.column_stack([total, rest, np.maximum(np.maximum.reduceat(weights, starts), unseen)])
+
+
+def _strips(norms: np.ndarray, hosts: np.ndarray, axis: int = 1) -> Iterator[np.ndarray]:
+    """Halve the hosts, by their 2-norm and their 1-norm in turn, until they fit a strip."""
+    if len(hosts) <= _STRIP_HOSTS:
+        yield hosts
+        return
+    for half in np.array_split(hosts[np.argsort(norms[hosts, axis])], 2):
+        yield from _strips(norms, half, 1 - axis)
+
+
+def meetings(tile: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The visitors and the hosts of each strip of a tile. No other pair of the tile can reach its visitor's floor."""
+    visitors, hosts = tile.filter(pc.is_valid(tile["floor"])), tile.filter(pc.is_null(tile["floor"]))
+    if len(hosts) <= _STRIP_HOSTS:
+        yield visitors, hosts
+        return
+    floors, visitor_norms, host_norms = visitors["floor"].to_numpy(), _norms(visitors), _norms(hosts)
+    for strip in _strips(host_norms, np.arange(len(hosts))):
+        dual_norms = host_norms[strip].max(axis=0)[::-1]
+        yield visitors.filter((visitor_norms * dual_norms).min(axis=1) >= floors), hosts.take(strip)
+
+
 def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
-    """Each visitor's best ``k`` above their floor, and without a cosine the pairs that a cut tail leaves open.
+    """Each visitor's best ``k`` above their floor, and without a cosine the pairs that a cut tail leaves open."""
+    found = (_best_in_strip(visitors, hosts, k) for visitors, hosts in meetings(tile))
+    users, neighbours, shared, cosines = map(np.concatenate, zip(*found))
+    pairs = {"user_id": users, "neighbour_id": neighbours, "shared_items": shared}
+    pairs["cosine"] = pa.array(cosines, mask=np.isnan(cosines))
+    return pa.table(pairs).take(_best_places(users, neighbours, cosines, k))
+
+
+def _best_in_strip(visitors: pa.Table, hosts: pa.Table, k: int) -> tuple[np.ndarray, ...]:
+    """The users, neighbours, shared items and cosines of the best pairs; the cosine of an open pair is NaN.
 
     All pairs get one product and one comparison. The rest is worked out only for those that pass.
     """
-    visitors = tile.filter(pc.is_valid(tile["floor"]))
-    hosts = tile.filter(pc.is_null(tile["floor"])).sort_by("user_id")
     ids, length, beyond, is_cut = (
         (visitors[name].to_numpy(), hosts[name].to_numpy()) for name in ("user_id", "length", "beyond", "is_cut")
     )
@@ -232,13 +273,18 @@ def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     is_other = ids[0][rows] != ids[1][columns]
     rows, columns = rows[is_other], columns[is_other]
     cosines = np.minimum(dots[rows, columns] / (length[0][rows] * length[1][columns]), 1)
-    is_open = is_cut[0][rows] | is_cut[1][columns]
-    order = np.lexsort((columns, -cosines.round(_DECIMALS), is_open, rows))
-    kept = order[is_open[order] | (np.arange(len(rows)) - np.searchsorted(rows, rows) < k)]
+    cosines[is_cut[0][rows] | is_cut[1][columns]] = np.nan
+    kept = _best_places(rows, ids[1][columns], cosines, k)
     rows, columns = rows[kept], columns[kept]
     shared = np.bitwise_count(visitor_items[rows] & host_items[columns]).sum(axis=1, dtype=np.int64)
-    found = {"user_id": ids[0][rows], "neighbour_id": ids[1][columns], "shared_items": shared}
-    return pa.table({**found, "cosine": pa.array(cosines[kept], mask=is_open[kept])})
+    return ids[0][rows], ids[1][columns], shared, cosines[kept]
+
+
+def _best_places(users: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray, k: int) -> np.ndarray:
+    """Where each user's best ``k`` pairs stand, and all their open ones."""
+    order = np.lexsort((neighbours, -cosines.round(_DECIMALS), users))
+    ranks = np.arange(len(order)) - np.searchsorted(users[order], users[order])
+    return order[np.isnan(cosines[order]) | (ranks < k)]
 
 
 def _measured(pairs: DataFrame, cells: DataFrame) -> DataFrame:

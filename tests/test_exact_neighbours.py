@@ -63,3 +63,32 @@ def test_few_of_the_pairs_of_a_popular_items_raters_ever_meet(spark):
         tiles = tiles.agg((F.count("floor") * F.count_if(F.isnull("floor"))).alias("pairs"), F.count("*").alias("rows"))
         pairs, largest = tiles.agg(F.sum("pairs"), F.max("rows")).first()
     assert 0 < pairs < 6_000**2 / 100 and largest < 100
+
+
+def ratings_with_many_hits(users: int, hits: int) -> list[tuple]:
+    """Every user rates a few of the equally popular hits, and any number of rare items."""
+    chance = random.Random(12)
+    return [
+        (user, item, float(chance.randint(1, 5)))
+        for user in range(users)
+        for pool, most in ((range(hits), 6), (range(hits, users // 2), 20))
+        for item in chance.sample(pool, chance.randint(1, most))
+    ]
+
+
+@pytest.mark.parametrize("max_tail", [256, 5])
+def test_no_neighbour_is_missed_among_many_hits_whose_blocks_are_cut_into_strips(spark, max_tail):
+    ratings = ratings_with_many_hits(2_000, 8)
+    found = prefix_join.exact_nearest_users(literal_table(spark, ratings, RATINGS), 4, max_tail=max_tail)
+    assert_same_rows(found, best_of_all_pairs(ratings, 4))
+
+
+def test_most_pairs_of_a_hits_tile_are_never_multiplied(spark):
+    ratings = literal_table(spark, ratings_with_many_hits(5_000, 8), RATINGS)
+    with Scratch() as scratch:
+        index = prefix_join.PrefixIndex(ratings, 4, prefix_join.BLOCK_SIZE, prefix_join.MAX_TAIL, scratch)
+        rows = index.tiles().filter("item_id < 8").toArrow()
+    tiles = [rows.filter(rows["item_id"].to_numpy() == hit) for hit in range(8)]
+    pairs = sum(tile["floor"].null_count * (len(tile) - tile["floor"].null_count) for tile in tiles)
+    multiplied = sum(len(visitors) * len(hosts) for tile in tiles for visitors, hosts in prefix_join.meetings(tile))
+    assert 0 < multiplied < pairs / 2
