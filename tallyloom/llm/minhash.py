@@ -41,17 +41,26 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield ordered[is_new]
 
 
-def parity_bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+def parity_bitmaps(sets: Sequence[np.ndarray], typical_size: float) -> np.ndarray:
     """A row of bits per set, each flipped by the shingles that hash to it (Sandes, Teodoro and Melo, 2020).
 
     Two sets differ in at least as many shingles as their rows differ in bits, which is far cheaper to count.
     """
     members = np.concatenate(sets)
-    bits = 64 * math.ceil(_BITS_PER_SHINGLE * len(members) / len(sets) / 64)
+    bits = 64 * math.ceil(_BITS_PER_SHINGLE * typical_size / 64)
     cells = np.repeat(np.arange(len(sets)) * bits, list(map(len, sets))) + (members % np.uint64(bits)).astype(np.int64)
     return np.packbits(np.bincount(cells, minlength=len(sets) * bits) & 1).view(np.uint64).reshape(len(sets), -1)
 
 
+def differing_shingles(shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+    """For each of the other sorted sets, how many shingles only it or only the first one has. Any may be empty."""
+    sizes, theirs = np.array([len(other) for other in others]), np.concatenate(others)
+    if not len(shingles):
+        return sizes
+    shared = np.flatnonzero(shingles.take(np.searchsorted(shingles, theirs), mode="clip") == theirs)
+    return len(shingles) + sizes - 2 * np.diff(np.searchsorted(shared, np.cumsum(sizes)), prepend=0)
+
+
 class MinHash:
     """The hash functions, bands and tests that find sets with a Jaccard similarity of ``threshold`` or more.
 
@@ -93,12 +102,9 @@ class MinHash:
         result[result] = ~earlier[result].all(axis=2).any(axis=1)
         return result
 
-    def similar(self, shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
-        """Which of the other sets reach the threshold, counted on the full sets in whole numbers. None is empty."""
-        sizes, theirs = np.array([len(other) for other in others]), np.concatenate(others)
-        is_shared = shingles.take(np.searchsorted(shingles, theirs), mode="clip") == theirs
-        shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
-        return self.reaches_threshold(shared, len(shingles) + sizes - shared)
+    def similar(self, total: np.ndarray, differing: np.ndarray) -> np.ndarray:
+        """Whether two sets whose sizes add up to ``total``, and that differ in so many shingles, are similar enough."""
+        return self.reaches_threshold(total - differing, total + differing)
 
     def reaches_threshold(self, intersection, union):
         """Works on numbers, arrays and Spark columns alike."""

@@ -4,13 +4,16 @@ Documents with the same shingle set become one node. The members of a bucket are
 
 1. Each is compared with the bucket's leader only. That connects nearly every group of copies, in linear time.
 2. In a bucket that still holds several components, a member with too many shingles all its own is proved to have no
-   partner. The rest meet in tiles of bounded size, so no link is lost however full a bucket is.
+   partner. The rest meet in tiles of bounded size, so no link is lost however full a bucket is. What a member sends
+   to its tiles is not its text but the few shingles in which it differs from one of them, the pivot. Two sets differ
+   exactly where those differences do, so the count is still that of the full sets.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +21,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import clip, each_below
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.corpus import kept_once, precedence, text_key, use_small_batches
-from tallyloom.llm.minhash import MINIMUM, MinHash, parity_bitmaps, shingle_sets
+from tallyloom.llm.minhash import MINIMUM, MinHash, differing_shingles, parity_bitmaps, shingle_sets
 from tallyloom.llm.words import text_bytes
 from tallyloom.operators.joins import lookup
 from tallyloom.workspace import Scratch, broadcast_if_few, materialize
 
 _SKETCHES = "doc_id bigint, text_key bigint, n_shingles bigint, set_digest binary, signature binary"
+_MEMBER = ("contest", "chunk", "partners", "band", "node", "n_shingles", "component", "is_probe")
 
 
 def _sketches(docs: DataFrame, scheme: MinHash) -> DataFrame:
@@ -79,8 +83,10 @@ class _LinkSearch:
         self.texts = scratch.table(found.select("node", "text").dropDuplicates(["node"]).join(signatures, "node"))
 
     def components(self) -> DataFrame:
-        near_leaders = connected_components(self._links(self._leader_contests()), self.scratch)
-        others = self.scratch.table(self._links(self._remaining_contests(broadcast_if_few(near_leaders))))
+        with_texts = lookup(_tiles(self._chunks(self._leader_contests())), self.texts, "node")
+        near_leaders = connected_components(self._links(with_texts, _whole_sets), self.scratch)
+        remaining = self._chunks(self._remaining_contests(broadcast_if_few(near_leaders)))
+        others = self.scratch.table(self._links(_tiles(self._with_differences(remaining)), _differences))
         return near_leaders if others.isEmpty() else connected_components(near_leaders.union(others), self.scratch)
 
     def _with_sizes(self, members: DataFrame) -> DataFrame:
@@ -138,61 +144,97 @@ class _LinkSearch:
         possible = lookup(members, private, "node", "left").filter(self.scheme.reaches_threshold(shared, least_union))
         return self.scratch.table(possible.drop("private", "smallest"))
 
-    def _links(self, members: DataFrame) -> DataFrame:
+    def _chunks(self, members: DataFrame) -> DataFrame:
+        """Deal each contest into ``chunks``, probes first. A member must meet the first so many, its ``partners``.
+
+        Few probes are cheap to copy, so the others are then cut finer, over more tasks. A small contest is one tile.
+        Only there may probes and others share a chunk, since a tile starts from the probes of its first chunk alone.
+        The pivot is the smallest set, so that no difference from it is more than twice its own set.
+        """
+        is_probe, chunk_weight = F.col("is_probe"), self.chunk_shingles
+        probes, others = F.sum(F.when(is_probe, self.weight)), F.sum(F.when(~is_probe, self.weight))
+        other_weight = clip(probes, chunk_weight / 16, chunk_weight)
+        is_split = (others > other_weight) | (probes > chunk_weight)
+        counts = members.groupBy("contest").agg(
+            F.ceil(probes / chunk_weight).alias("probe_chunks"),
+            F.when(is_split, F.ceil(others / other_weight)).otherwise(0).alias("other_chunks"),
+            F.min(F.struct("n_shingles", "node"))["node"].alias("pivot"),
+        )
+        probe_chunks, other_chunks, draw = F.col("probe_chunks"), F.col("other_chunks"), F.xxhash64("node")
+        with_probes = is_probe | (other_chunks == 0)
+        chunk = F.when(with_probes, F.pmod(draw, probe_chunks)).otherwise(probe_chunks + F.pmod(draw, other_chunks))
+        dealt = {
+            "chunk": chunk,
+            "chunks": probe_chunks + other_chunks,
+            "partners": probe_chunks + F.when(with_probes, other_chunks).otherwise(0),
+            "is_pivot": F.col("node") == F.col("pivot"),
+        }
+        return lookup(members, counts, "contest").withColumns(dealt).select(*_MEMBER, "chunks", "is_pivot")
+
+    def _with_differences(self, members: DataFrame) -> DataFrame:
+        """Add each member's ``signature`` and its ``difference`` from the pivot, which visits every chunk for that."""
+        scheme, kept = self.scheme, [*_MEMBER, "signature"]
+
+        def subtract(chunk: pa.Table) -> pa.Table:
+            sets = _whole_sets(chunk, scheme)
+            pivot = sets[chunk["is_pivot"].to_numpy().argmax()]
+            differences = [np.setxor1d(shingles, pivot, assume_unique=True).tobytes() for shingles in sets]
+            rows = chunk.select(kept).append_column("difference", pa.array(differences, pa.binary()))
+            return rows.filter(pc.equal(chunk["seat"], chunk["chunk"]))
+
+        seats = F.when(F.col("is_pivot"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("chunk"))
+        seated = lookup(members.withColumn("seat", F.explode(seats)), self.texts, "node")
+        schema = seated.select(*kept, F.lit(b"").alias("difference")).schema
+        return seated.groupBy("contest", "seat").applyInArrow(subtract, schema)
+
+    def _links(self, tiles: DataFrame, sets_of: Callable[[pa.Table, MinHash], list[np.ndarray]]) -> DataFrame:
         """Links between components, from comparing each ``is_probe`` member of a ``contest`` with all its members."""
         scheme = self.scheme
 
         def search(tile: pa.Table) -> pa.Table:
-            links = np.array(list(_spanning_links(tile, scheme)), np.int64).reshape(-1, 2)
+            tile = tile.sort_by([("chunk", "ascending"), ("is_probe", "descending"), ("node", "ascending")])
+            links = np.array(list(_spanning_links(tile, sets_of(tile, scheme), scheme)), np.int64).reshape(-1, 2)
             return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
-        tiles = lookup(_tiles(members, self.weight, self.chunk_shingles), self.texts, "node")
         return tiles.groupBy("contest", "probe_chunk", "target_chunk").applyInArrow(search, "one bigint, other bigint")
 
 
-def _tiles(members: DataFrame, weight: Column, chunk_weight: int) -> DataFrame:
-    """Deal each contest into chunks, probes first, and copy a member to each pair of chunks in which it meets a probe.
+def _tiles(members: DataFrame) -> DataFrame:
+    """Copy a member to each pair of chunks in which it meets a probe."""
+    copies = members.withColumn("partner", each_below(F.col("partners")))
+    tile = {"probe_chunk": F.least("chunk", "partner"), "target_chunk": F.greatest("chunk", "partner")}
+    return copies.withColumns(tile).drop("partner", "partners", "chunks", "is_pivot")
 
-    Few probes are cheap to copy, so the others are then cut finer, over more tasks. A small contest is one tile.
-    Only there may probes and others share a chunk, since a tile starts from the probes of its first chunk alone.
-    """
-    probes, others = F.sum(F.when(F.col("is_probe"), weight)), F.sum(F.when(~F.col("is_probe"), weight))
-    other_weight = clip(probes, chunk_weight / 16, chunk_weight)
-    is_split = (others > other_weight) | (probes > chunk_weight)
-    counts = members.groupBy("contest").agg(
-        F.ceil(probes / chunk_weight).alias("probe_chunks"),
-        F.when(is_split, F.ceil(others / other_weight)).otherwise(0).alias("other_chunks"),
-    )
-    probe_chunks, other_chunks, draw = F.col("probe_chunks"), F.col("other_chunks"), F.xxhash64("node")
-    with_probes = F.col("is_probe") | (other_chunks == 0)
-    chunk = F.when(with_probes, F.pmod(draw, probe_chunks)).otherwise(probe_chunks + F.pmod(draw, other_chunks))
-    partner = each_below(probe_chunks + F.when(with_probes, other_chunks).otherwise(0))
-    copies = lookup(members, counts, "contest").withColumn("chunk", chunk).withColumn("partner", partner)
-    tile = F.least("chunk", "partner").alias("probe_chunk"), F.greatest("chunk", "partner").alias("target_chunk")
-    return copies.select("contest", *tile, "chunk", "band", "node", "component", "is_probe")
-
-
-def _spanning_links(tile: pa.Table, scheme: MinHash) -> Iterator[tuple[int, int]]:
+
+def _whole_sets(rows: pa.Table, scheme: MinHash) -> list[np.ndarray]:
+    return list(shingle_sets(rows["text"].combine_chunks(), scheme.shingle_words))
+
+
+def _differences(rows: pa.Table, _: MinHash) -> list[np.ndarray]:
+    return [np.frombuffer(difference, np.uint64) for difference in rows["difference"].to_pylist()]
+
+
+def _spanning_links(tile: pa.Table, sets: list[np.ndarray], scheme: MinHash) -> Iterator[tuple[int, int]]:
     """Confirmed links that join the tile's components; members that are already connected are not compared.
 
-    A pair must pass an exact bound from bitmaps, then the test of signatures, and last the count on full sets.
+    ``sets`` are the members' shingles, or their differences from any one set. A pair must pass an exact bound from
+    bitmaps, then the test of signatures, and last the count of all shingles in which the two differ.
     """
-    tile = tile.sort_by([("chunk", "ascending"), ("is_probe", "descending"), ("node", "ascending")])
     signatures = text_bytes(tile["signature"].combine_chunks())[0].view(MINIMUM).reshape(len(tile), -1)
-    sets = list(shingle_sets(tile["text"].combine_chunks(), scheme.shingle_words))
-    sizes, bitmaps = np.array(list(map(len, sets))), parity_bitmaps(sets)
+    sizes = tile["n_shingles"].to_numpy()
+    bitmaps = parity_bitmaps(sets, sizes.mean())
     components, chunks, band = tile["component"].to_numpy().copy(), tile["chunk"].to_numpy(), tile["band"][0].as_py()
     first_target = np.searchsorted(chunks, tile["target_chunk"][0].as_py())
     for probe in np.flatnonzero(tile["is_probe"].to_numpy() & (chunks == tile["probe_chunk"][0].as_py())):
         start = max(probe + 1, first_target)
-        total = sizes[start:] + sizes[probe]
         differing = np.bitwise_count(bitmaps[start:] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
-        possible = scheme.reaches_threshold(total - differing, total + differing)
+        possible = scheme.similar(sizes[start:] + sizes[probe], differing)
         targets = start + np.flatnonzero(possible & (components[start:] != components[probe]))
         if len(targets):
             targets = targets[scheme.promising(signatures[probe], signatures[targets], band)]
         if len(targets):
-            for component in set(components[targets[scheme.similar(sets[probe], [sets[n] for n in targets])]]):
+            differing = differing_shingles(sets[probe], [sets[n] for n in targets])
+            for component in set(components[targets[scheme.similar(sizes[targets] + sizes[probe], differing)]]):
                 yield components[probe], component
                 components[components == component] = components[probe]
 

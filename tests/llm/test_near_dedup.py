@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallyloom.llm import near_dedup, reports
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.minhash import MinHash, shingle_sets
+from tallyloom.llm.minhash import MinHash, differing_shingles, parity_bitmaps, shingle_sets
 from tallyloom.workspace import Scratch, literal_table
 from tests.llm.support import (
     corpus,
@@ -45,6 +45,17 @@ def test_hashed_shingle_sets_overlap_exactly_as_the_real_ones(texts, width):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 200), max_size=40), min_size=1, max_size=6), st.integers(0, 5))
+def test_sets_differ_exactly_as_their_differences_from_any_one_of_them(sets, pivot_no):
+    differences = [np.array(sorted(members ^ sets[pivot_no % len(sets)]), np.uint64) for members in sets]
+    bitmaps = parity_bitmaps(differences, 10)
+    for members, difference, bitmap in zip(sets, differences, bitmaps):
+        expected = [len(members ^ other) for other in sets]
+        assert differing_shingles(difference, differences).tolist() == expected
+        assert (np.bitwise_count(bitmaps ^ bitmap).sum(axis=1) <= expected).all()
+
+
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_signature_test():
     scheme, chance, agreements = MinHash(threshold=0.8), np.random.default_rng(0), []
     for _ in range(2_000):
@@ -99,6 +110,23 @@ def test_single_links_into_a_small_component_are_found_from_every_chunk_of_probe
     assert_same_rows(found.drop("text_key"), expected)
 
 
+def test_a_crowd_sends_short_differences_to_its_tiles_and_no_texts(spark, monkeypatch):
+    rows, tiles, deal = list(enumerate(original_and_lone_copies(0)))[1:], [], near_dedup._tiles
+
+    def recorded(members):
+        tiles.append(deal(members).toArrow())
+        return deal(members)
+
+    monkeypatch.setattr(near_dedup, "_tiles", recorded)
+    # Each made-up edit also stands in a longer twin, so that no text is ruled out by shingles all its own.
+    rows += [(100 + doc_id, f"{text} end") for doc_id, text in rows]
+    found = near_dedup.near_duplicates(corpus(spark, rows), MinHash(3, 0.85), chunk_shingles=4_000)
+    assert_same_rows(found.drop("text_key"), all_pairs_answer(rows, 3, 85))
+    crowd = tiles[-1]
+    assert len(crowd) > 3 * len(rows) and "text" not in crowd.column_names
+    assert max(map(len, crowd["difference"].to_pylist())) <= 8 * 25
+
+
 def test_odd_rows_have_defined_answers_and_one_row_of_each_group_stays(spark):
     words, long_text = made_up_words(5, 24), prose(6, 300_000)
     at_threshold, below = " ".join(words[:20]), " ".join(words[5:])
