@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.llm.corpus import read_corpus_table
+from tallyloom.llm.corpus import read_corpus_table, use_small_batches
 from tallyloom.llm.decontamination import decontaminate
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
 from tallyloom.llm.language_id import LanguageIdentifier
@@ -25,6 +25,7 @@ from tallyloom.workspace import Scratch, materialize
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without letters, and those that no language learned from ``docs`` clearly claims."""
+    use_small_batches(spark)
     return LanguageIdentifier.fit(docs).accepted(docs)
 
 
@@ -35,11 +36,13 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group linked by 80% of their five-word shingles; wordless rows stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows of which a twentieth or more quotes the folder's ``benchmark``; wordless rows stay."""
+    use_small_batches(spark)
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

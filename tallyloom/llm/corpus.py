@@ -33,11 +33,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def use_small_batches(frame: DataFrame) -> None:
-    """Make the frame's session send texts to tasks a few megabytes at a time, unless its owner has chosen a size."""
-    settings = frame.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session send texts to tasks a few megabytes at a time, unless its owner has chosen a size.
+
+    Whole jobs call this, in case their session is not from ``build_session``. The operators never change a setting.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
 
 
 def text_or_empty() -> Column:

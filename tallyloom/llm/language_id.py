@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import training_sample, unused_name, use_small_batches
+from tallyloom.llm.corpus import training_sample, unused_name
 from tallyloom.llm.words import reduce_between, text_bytes, text_stretches
 from tallyloom.workspace import literal_table
 
@@ -148,7 +148,6 @@ class LanguageIdentifier:
                         grams, counts = np.unique(lot, return_counts=True)
                         yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
-        use_small_batches(docs)
         commonest = docs.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang")
         labels = [lang for lang, _ in commonest.take(max_languages + 1)]
         if len(labels) > max_languages:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import read_corpus_table
+from tallyloom.llm.corpus import read_corpus_table, use_small_batches
 from tallyloom.llm.decontamination import benchmark_overlap
 from tallyloom.llm.exact_dedup import exact_duplicates
 from tallyloom.llm.language_id import LanguageIdentifier
@@ -41,6 +41,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the ``held_out`` third."""
+    use_small_batches(spark)
     docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(1, 3)
     found = LanguageIdentifier.fit(docs.filter(~held_out)).identify(docs)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
@@ -48,6 +49,7 @@ def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that has not seen the labels of the ``held_out`` fifth."""
+    use_small_batches(spark)
     docs, held_out = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
     labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(~held_out)
     scored = ToxicityModel.fit(docs, labels).score(docs)
@@ -63,6 +65,7 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The credentials in every document as ``kind:start:end``, with counts and a digest of the base kinds."""
+    use_small_batches(spark)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -80,6 +83,7 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document quotes the benchmark, in runs of 13 words, with a digest of the items quoted."""
+    use_small_batches(spark)
     docs, benchmark = read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark")
     return benchmark_overlap(docs, benchmark).select(
         "doc_id",
@@ -122,6 +126,7 @@ def exact_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its group, where documents that share 85% of their three-word shingles are linked."""
+    use_small_batches(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     return near_duplicates(docs, MinHash(shingle_words=3, threshold=0.85)).drop("text_key")
 

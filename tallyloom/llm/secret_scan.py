@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.assignments import Token, assignments
-from tallyloom.llm.corpus import use_small_batches
 
 # Kinds of finding, in the order in which those with the same start are listed. The last is the lexer's.
 BASE_KINDS = ("assign", "access", "hex")
@@ -163,5 +162,4 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([findings_in(text.as_py() or "", min_score) for text in texts], findings_type)
 
-    use_small_batches(docs)
     return docs.select("doc_id", scan(F.make_valid_utf8("text")).alias("findings"))

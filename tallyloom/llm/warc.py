@@ -14,7 +14,6 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import use_small_batches
 from tallyloom.operators.joins import stack
 
 _BLANK_LINE = "\r\n\r\n"
@@ -103,7 +102,6 @@ def read_records(
     others = spark.read.format("binaryFile").load(path).filter(~is_gzip).withColumn("uri", F.col("_metadata.file_path"))
     is_held = F.col("length") <= max_held_bytes
     contents = stack([others.filter(is_held).select("uri", "content"), others.filter(~is_held).select("uri")])
-    use_small_batches(pieces)
     return pieces.mapInArrow(from_pieces, "record binary").union(contents.mapInArrow(from_contents, "record binary"))
 
 

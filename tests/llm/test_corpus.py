@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
 from tallyloom import workspace
-from tallyloom.llm.corpus import labelled_sample, training_sample
+from tallyloom.llm.corpus import TEXT_BATCH_BYTES, labelled_sample, training_sample
+from tallyloom.llm.reports import secret_report
+from tallyloom.llm.secret_scan import scan_secrets
 from tallyloom.workspace import Scratch, literal_table, materialize
 from tests.llm.support import corpus, prose, with_clashing_columns
 from tests.support import final_plan, tuples
@@ -27,3 +29,19 @@ def test_null_rows_are_not_sampled_and_repeated_labels_count_once(spark):
     with Scratch() as scratch:
         assert tuples(labelled_sample(docs, labels, "toxic", 100, scratch)) == [("", False), ("b", True), ("c", True)]
         assert labelled_sample(docs, labels.limit(0), "toxic", 100, scratch).count() == 0
+
+
+def test_only_a_whole_job_sets_the_batch_size_and_only_where_none_is_chosen(spark, small_dir):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    original = spark.conf.get(setting)
+    try:
+        spark.conf.unset(setting)
+        scan_secrets(corpus(spark, [(0, "text")]))
+        assert spark.conf.get(setting, None) is None
+        secret_report(spark, small_dir)
+        assert spark.conf.get(setting) == str(TEXT_BATCH_BYTES)
+        spark.conf.set(setting, "1m")
+        secret_report(spark, small_dir)
+        assert spark.conf.get(setting) == "1m"
+    finally:
+        spark.conf.set(setting, original)
