@@ -5,10 +5,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyloom.learning.neighbours import nearest_neighbours
 from tallyloom.learning.projections import Hashes, hashed_neighbours
 from tallyloom.plans.embeddings import embedding_neighbours
 from tallyloom.workspace import literal_table
-from tests.support import table_rows, tuples
+from tests.support import assert_same_rows, table_rows, tuples
 
 
 def examples(spark, points):
@@ -63,3 +64,11 @@ def test_odd_vectors_take_no_part(spark, tmp_path):
         (folder := tmp_path / str(rows)).mkdir()
         pq.write_table(pa.table(table)[:rows], folder / "embeddings.parquet")
         assert tuples(embedding_neighbours(spark, str(folder))) == expected
+
+
+@pytest.mark.parametrize("train_rows", [0, 5])
+def test_the_hashed_search_has_the_columns_and_rows_of_the_search_by_cells(spark, train_rows):
+    points = np.arange(10.0).reshape(5, 2)
+    sides = examples(spark, points[:train_rows]), examples(spark, points)
+    train, queries = (side.fillna({"label": 0}) for side in sides)
+    assert_same_rows(hashed_neighbours(train, queries, 2).neighbours, nearest_neighbours(train, queries, 2).toArrow())
