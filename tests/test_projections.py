@@ -72,3 +72,11 @@ def test_the_hashed_search_has_the_columns_and_rows_of_the_search_by_cells(spark
     sides = examples(spark, points[:train_rows]), examples(spark, points)
     train, queries = (side.fillna({"label": 0}) for side in sides)
     assert_same_rows(hashed_neighbours(train, queries, 2).neighbours, nearest_neighbours(train, queries, 2).toArrow())
+
+
+def test_the_embedding_job_gives_each_neighbour_once_at_its_true_distance(spark, medium_dir):
+    points = {row["vec_id"]: np.array(row["embedding"]) for row in table_rows(medium_dir, "embeddings")}
+    found = tuples(embedding_neighbours(spark, medium_dir, k=3))
+    assert [row[:2] for row in found] == [(n, rank) for n in sorted(points) if n % 20 == 0 for rank in (1, 2, 3)]
+    assert len({(query, other) for query, _, other, _ in found}) == len(found)
+    assert [row[3] for row in found] == pytest.approx([np.linalg.norm(points[a] - points[b]) for a, _, b, _ in found])
