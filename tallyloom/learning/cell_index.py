@@ -3,42 +3,60 @@
 Sampled pivots divide space into regions, and within each region a task fits k-means centres that divide it into cells.
 A point meets the pivots and one region's centres, each about the root of the number of cells. A query's own cell bounds
 the distance to its k-th neighbour, and it then visits only the regions and cells whose border lies within that bound.
-Points travel in blocks of bounded size, so neither side is broadcast and a crowded cell is shared by many tasks.
+
+A task holds a *shelf*: the cells of one region, or a bounded share of a crowded one. Queries stream past it, so they
+travel once per shelf and not once per cell, and at most k pairs leave for each. They search their own shelf first,
+which narrows the radius with which they go on to others.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import uniform_hash
+from tallyloom.functions.numeric import each_below, uniform_hash
 from tallyloom.learning.arrays import squared_distances, to_matrix
-from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordering import top_k_per_group
-from tallyloom.workspace import materialize, pin, side_by_side, spread
+from tallyloom.operators.joins import lookup, stack
+from tallyloom.workspace import literal_table, materialize, pin, side_by_side
 
 ROWS_PER_CELL = 1_500
 
 # A region has at least this many cells, since dividing fewer saves less than the further shuffle costs.
 CELLS_PER_REGION = 256
 
+# A task holds about this many training points at most, and about this many queries share one copy of them.
+SHELF_POINTS = 600_000
+LOT_QUERIES = 250_000
+
 # ``reach`` is the shortest with which the search would have found the pair.
 PAIR_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double, reach double"
 
 _SAMPLED_PER_CELL = 50
 _BLOCK_POINTS = 10_000
 _MATRIX_CELLS = 250_000
+_MIN_LOT_QUERIES = 500
 _SLACK = 1e-9
 
+# The cells within this share of a query's radius are searched first. What they hold rules out many of the others.
+_NEAR_SHARE = 0.2
+
 # A ``place`` is a region's number above this many bits, and below them the number of a cell in it, or 0 for all of it.
 _CELL_BITS = 32
 _BLOCK_SCHEMA = "place bigint, block_no bigint, points binary"
 
+# A search gives rows of two kinds: pairs, and blocks of queries whose ``place`` is a shelf that they have yet to visit.
+_PAIR_COLUMNS = ["id", "label", "neighbour_id", "neighbour_label", "distance", "reach"]
+_BLOCK_COLUMNS = ["place", "block_no", "points"]
+_OUTCOME_TYPES = ["int64", "int32", "int64", "int32", "double", "double", "int64", "int64", "binary"]
+
+# What a searching task reads, in this order.
+_CENTRES, _CANDIDATES, _QUERIES = range(3)
+
 # Points with the place that each goes to.
 _Moves = Iterable[tuple[np.ndarray, np.ndarray]]
 
@@ -59,18 +77,27 @@ def _rounding_error(points: np.ndarray) -> np.ndarray:
     return _SLACK * (1 + np.einsum("ij,ij->i", points, points))
 
 
-def _within_reach(queries: np.ndarray, centres: np.ndarray, reach: float) -> _Moves:
-    """Each query repeated for the centres within reach. A centre's points lie beyond the plane halfway to any other."""
-    for part in (queries[rows] for rows in _slices(len(queries), len(centres))):
-        distances = squared_distances(part["x"], centres)
+def _gaps(points: np.ndarray, centres: np.ndarray, wanted: Sequence[int]) -> np.ndarray:
+    """By ``wanted`` centre and point, the least distance to the centre's own: they lie beyond the plane halfway."""
+    gaps = np.empty((len(wanted), len(points)))
+    for rows in _slices(len(points), len(centres)):
+        distances = squared_distances(points[rows], centres)
         homes, home_of = np.unique(distances.argmin(axis=1), return_inverse=True)
-        apart = np.linalg.norm(centres - centres[homes, None], axis=2)[home_of]
-        to_planes = (distances - (distances.min(axis=1) + _rounding_error(part["x"]))[:, None]) / (2 * apart + _SLACK)
-        needed = to_planes / np.sqrt(part["bound"])[:, None]
-        rows, reached = np.nonzero(needed <= reach)
-        moved = part[rows]
-        moved["reach"] = np.maximum(moved["reach"], needed[rows, reached])
-        yield moved, reached
+        apart = np.linalg.norm(centres[wanted] - centres[homes, None], axis=2)[home_of]
+        to_home = distances.min(axis=1) + _rounding_error(points[rows])
+        gaps[:, rows] = ((distances[:, wanted] - to_home[:, None]) / (2 * apart + _SLACK)).T
+    return gaps
+
+
+def _within_reach(queries: np.ndarray, gaps: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which queries must cross their gap, and the reach that it takes each."""
+    needed = gaps / queries["bound"]
+    return (needed <= reach) & (gaps <= queries["radius"]), np.maximum(queries["reach"], needed)
+
+
+def _radius(points: np.ndarray, squared_distance: np.ndarray) -> np.ndarray:
+    """A radius around each point that takes in everything at that distance, whatever the rounding."""
+    return np.sqrt(np.abs(squared_distance) * (1 + _SLACK) + _rounding_error(points))
 
 
 def _in_lots(parts: Iterable[tuple], size: int) -> Iterator[list[np.ndarray]]:
@@ -86,9 +113,9 @@ def _in_lots(parts: Iterable[tuple], size: int) -> Iterator[list[np.ndarray]]:
         yield [np.concatenate(column) for column in zip(*waiting)]
 
 
-def _packed(moves: _Moves, size: int = _BLOCK_POINTS) -> Iterator[pa.RecordBatch]:
+def _packed(moves: _Moves) -> Iterator[pa.RecordBatch]:
     """Blocks of points with one place. A block is numbered by its smallest id."""
-    for points, places in _in_lots(moves, size):
+    for points, places in _in_lots(moves, _BLOCK_POINTS):
         order = np.argsort(places, kind="stable")
         names, starts = np.unique(places[order], return_index=True)
         blocks = [block.tobytes() for block in np.split(points[order], starts[1:])]
@@ -96,17 +123,70 @@ def _packed(moves: _Moves, size: int = _BLOCK_POINTS) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"place": names, "block_no": numbers, "points": blocks})
 
 
-def _closest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    near = squared_distances(queries["x"], candidates["x"]) <= queries["bound"][:, None]
-    rows, columns = np.divmod(np.flatnonzero(near), len(candidates))
-    # Computed again from the differences, so that equal points are at exactly equal distances.
-    distances = np.linalg.norm(queries["x"][rows] - candidates["x"][columns], axis=1)
-    order = np.lexsort((candidates["id"][columns], distances, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    rows, columns = rows[best], columns[best]
-    labels, neighbour_labels = queries["label"][rows].astype(np.int32), candidates["label"][columns].astype(np.int32)
-    ids, neighbour_ids = queries["id"][rows], candidates["id"][columns]
-    return ids, labels, neighbour_ids, neighbour_labels, distances[best], queries["reach"][rows]
+def _outcome(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Pairs or blocks, with nulls in the columns of the other kind."""
+    nulls = {name: pa.nulls(len(batch), kind) for name, kind in zip(_PAIR_COLUMNS + _BLOCK_COLUMNS, _OUTCOME_TYPES)}
+    return pa.record_batch(nulls | dict(zip(batch.column_names, batch.columns)))
+
+
+def _best(pairs: Sequence[np.ndarray], k: int) -> list[np.ndarray]:
+    """Each query's first ``k`` pairs, in order. The columns begin with the query's row, the distance and the id."""
+    rows, distances, ids = pairs[:3]
+    key = rows * len(rows) + np.unique(distances, return_inverse=True)[1]
+    order = np.argsort(key)
+    equal = np.diff(key[order]) == 0
+    tied = np.flatnonzero(np.append(equal, False) | np.append(False, equal))
+    order[tied] = order[tied][np.lexsort((ids[order[tied]], key[order[tied]]))]
+    kept = np.append(order[:k], order[k:][rows[order[k:]] != rows[order[:-k]]])
+    return [column[kept] for column in pairs]
+
+
+class _Shelf:
+    """The ``blocks`` of training points that one task holds, each with its place, and their region's ``centres``."""
+
+    def __init__(self, centres: np.ndarray, blocks: Sequence[tuple[int, np.ndarray]]):
+        self._centres, self._blocks = centres, [points for _, points in blocks]
+        self._cells = [place % (1 << _CELL_BITS) for place, _ in blocks]
+        self._largest = dict(sorted(blocks, key=lambda block: len(block[1])))
+
+    def bounded(self, queries: np.ndarray, place: int, k: int) -> np.ndarray:
+        """Bound each query by the k-th nearest candidate at home; with fewer there it must look everywhere."""
+        queries, candidates = queries.copy(), self._largest.get(place, ())
+        queries["bound"] = np.inf
+        for part in (queries[rows] for rows in _slices(len(queries), len(candidates)) if len(candidates) >= k):
+            kth = np.partition(squared_distances(part["x"], candidates["x"]), k - 1, axis=1)[:, k - 1]
+            part["bound"] = _radius(part["x"], kth)
+        queries["radius"] = queries["bound"]
+        return queries
+
+    def search(self, queries: np.ndarray, k: int, reach: float) -> Iterator[pa.RecordBatch]:
+        """Each query's best ``k`` pairs within reach. Its ``radius`` is narrowed in place as they are found."""
+        gaps, best = _gaps(queries["x"], self._centres, self._cells), None
+        is_near = gaps <= _NEAR_SHARE * queries["radius"]
+        for is_due in (is_near, ~is_near):
+            for more in _in_lots(self._pairs(queries, gaps, is_due, k, reach), 2 * k * len(queries)):
+                best = _best([*map(np.append, best, more)] if best else more, k)
+                counts = np.bincount(best[0], minlength=len(queries))
+                kth = best[1][np.cumsum(counts)[counts == k] - 1]
+                queries["radius"][counts == k] = _radius(queries["x"][counts == k], kth**2)
+        if best:
+            rows, distances, ids, labels, reaches = best
+            own = queries["id"][rows], queries["label"][rows].astype(np.int32)
+            yield pa.record_batch([*own, ids, labels.astype(np.int32), distances, reaches], _PAIR_COLUMNS)
+
+    def _pairs(self, queries: np.ndarray, gaps: np.ndarray, is_due: np.ndarray, k: int, reach: float) -> Iterator:
+        points = np.ascontiguousarray(queries["x"])
+        for candidates, to_cell, due_here in zip(self._blocks, gaps, is_due):
+            must_visit, reaches = _within_reach(queries, to_cell, reach)
+            visitors, offered = np.flatnonzero(must_visit & due_here), np.asfortranarray(candidates["x"])
+            for some in (visitors[part] for part in _slices(len(visitors), len(candidates))):
+                near = squared_distances(points[some], offered) <= queries["radius"][some, None] ** 2
+                rows, columns = np.divmod(np.flatnonzero(near), len(candidates))
+                rows, met = some[rows], candidates.take(columns)
+                # Computed again from the differences, so that equal points are at exactly equal distances.
+                distances = np.linalg.norm(points[rows] - met["x"], axis=1)
+                pairs = rows, distances, met["id"].copy(), met["label"].copy(), reaches[rows]
+                yield _best(pairs, k) if len(rows) > 2 * k * len(some) else pairs
 
 
 class _Steps:
@@ -115,8 +195,10 @@ class _Steps:
     def __init__(self, pivots: np.ndarray):
         self.pivots = pivots
         self.vector = np.dtype(("<f8", pivots.shape[1:]))
-        # ``bound`` is the squared distance within which a query looks, and ``reach`` what it took to come this far.
-        self.point = np.dtype([("id", "<i8"), ("label", "<i8"), ("bound", "<f8"), ("reach", "<f8"), ("x", self.vector)])
+        # ``bound`` is the distance to a query's k-th neighbour in its own cell, of which a reach is a share.
+        # ``radius`` is that to the k-th found so far, and ``reach`` what it took to come this far.
+        search_state = [(name, "<f8") for name in ("bound", "radius", "reach")]
+        self.point = np.dtype([("id", "<i8"), ("label", "<i8"), *search_state, ("x", self.vector)])
 
     def _rows(self, batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
         layouts = [self.vector if name == "centres" else self.point for name in columns]
@@ -147,37 +229,39 @@ class _Steps:
         for place, pieces in groupby(self._rows(blocks, "points"), lambda row: row[0]):
             yield from _packed((points, np.full(len(points), place)) for _, points in pieces)
 
-    def to_near_regions(self, k: int, reach: float, blocks: Iterator[pa.RecordBatch]) -> _Moves:
-        """Bound each query by the k-th nearest candidate at home; with fewer there it must look everywhere."""
-        for _, queries, candidates in self._rows(blocks, "points", "candidates"):
-            queries = queries.copy()
-            queries["bound"] = np.inf
-            for part in (queries[rows] for rows in _slices(len(queries), len(candidates)) if len(candidates) >= k):
-                kth = np.partition(squared_distances(part["x"], candidates["x"]), k - 1, axis=1)[:, k - 1]
-                part["bound"] = np.abs(kth) * (1 + _SLACK) + _rounding_error(part["x"])
-            yield from ((moved, regions << _CELL_BITS) for moved, regions in _within_reach(queries, self.pivots, reach))
-
-    def to_near_cells(self, reach: float, blocks: Iterator[pa.RecordBatch]) -> _Moves:
-        for region, queries, centres in self._rows(blocks, "points", "centres"):
-            visits = _within_reach(queries, centres if len(centres) else self.pivots[:1], reach)
-            yield from ((moved, region + cells) for moved, cells in visits)
-
-    def search(self, k: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each visitor's best ``k`` candidates within its bound. One that cannot reach the block's sphere is spared."""
-
-        def found() -> Iterator[tuple]:
-            for _, queries, candidates in self._rows(blocks, "points", "candidates"):
-                middle = candidates["x"].mean(axis=0)
-                radius = np.linalg.norm(candidates["x"] - middle, axis=1).max() * (1 + _SLACK)
-                near = queries[np.linalg.norm(queries["x"] - middle, axis=1) <= radius + np.sqrt(queries["bound"])]
-                yield from (_closest(near[rows], candidates, k) for rows in _slices(len(near), len(candidates)))
-
-        for columns in _in_lots(found(), _BLOCK_POINTS):
-            yield pa.record_batch(columns, ["id", "label", "neighbour_id", "neighbour_label", "distance", "reach"])
-
-
-def _moved(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], _Moves], size: int = _BLOCK_POINTS) -> DataFrame:
-    return rows.mapInArrow(lambda batches: _packed(step(batches), size), _BLOCK_SCHEMA)
+    def search(
+        self, regions: np.ndarray, k: int, reach: float, at_home: bool, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Search one shelf. Queries ``at_home`` are then sent on to other shelves, whose ``regions`` are given."""
+        names, centres, blocks = ("shelf", "kind", "place", "points"), self.pivots[:1], []
+        rows = (row for batch in batches for row in zip(*(batch[name] for name in names)))
+        for (number, kind), group in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+            layout = self.vector if kind == _CENTRES else self.point
+            pieces = ((place.as_py(), np.frombuffer(points.as_py(), layout)) for *_, place, points in group)
+            if kind == _CENTRES:
+                _, centres = next(pieces)
+            elif kind == _CANDIDATES:
+                blocks = list(pieces)
+            else:
+                shelf = _Shelf(centres, blocks)
+                asking = ((shelf.bounded(points, place, k) if at_home else points,) for place, points in pieces)
+                for (queries,) in _in_lots(asking, _MATRIX_CELLS // max(k, 32)):
+                    yield from map(_outcome, shelf.search(queries, k, reach))
+                    if at_home:
+                        yield from map(_outcome, _packed(self._to_other_shelves(queries, number, regions, reach)))
+
+    def _to_other_shelves(self, queries: np.ndarray, own: int, regions: np.ndarray, reach: float) -> _Moves:
+        for part in (queries[rows] for rows in _slices(len(queries), len(regions))):
+            must_visit, reaches = _within_reach(part, _gaps(part["x"], self.pivots, regions), reach)
+            must_visit[own] = False
+            shelves, rows = np.nonzero(must_visit)
+            moved = part[rows]
+            moved["reach"] = reaches[shelves, rows]
+            yield moved, shelves
+
+
+def _moved(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], _Moves]) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _packed(step(batches)), _BLOCK_SCHEMA)
 
 
 class CellIndex:
@@ -203,14 +287,49 @@ class CellIndex:
 
     def candidates(self, train_blocks: DataFrame, query_blocks: DataFrame, k: int, reach: float) -> DataFrame:
         """Pairs of a query and a training example, among which are the query's ``k`` nearest within reach."""
-        largest = top_k_per_group(train_blocks, 1, ["place"], [F.length("points").desc(), "block_no"], "rank")
-        candidates = F.col("points").alias("candidates")
-        at_home = lookup(query_blocks, largest.select("place", candidates), "place", "left")
-        bounded = _moved(spread(at_home, "place", "block_no"), partial(self._steps.to_near_regions, k, reach))
-        in_regions = self._with_centres(bounded)
-        in_cells = self._gathered(_moved(in_regions, partial(self._steps.to_near_cells, reach), _MATRIX_CELLS))
-        visits = lookup(in_cells, train_blocks.select("place", candidates), "place")
-        return visits.mapInArrow(partial(self._steps.search, k), PAIR_SCHEMA)
+        region = F.shiftright("place", _CELL_BITS)
+        sizes = self._points_by(train_blocks, region)
+        shares = [math.ceil(sizes.get(number, 1) / SHELF_POINTS) for number in range(len(self._steps.pivots))]
+        layout = zip(range(len(shares)), accumulate(shares, initial=0), shares)
+        layout = literal_table(train_blocks.sparkSession, layout, "region bigint, first_shelf bigint, shelves int")
+
+        def shelved(blocks: DataFrame, share: Column) -> DataFrame:
+            placed = lookup(blocks.withColumn("region", region), layout, "region").withColumn("share", share)
+            return placed.select(*blocks.columns, (F.col("first_shelf") + F.col("share")).alias("shelf"))
+
+        # Only a crowded cell has full blocks, and these are dealt over all the shelves of its region.
+        dealt_by = F.when(self._block_size() >= _BLOCK_POINTS, F.xxhash64("block_no")).otherwise(F.col("place"))
+        centres = shelved(self._centres.withColumnRenamed("centres", "points"), each_below(F.col("shelves")))
+        points = shelved(train_blocks, F.pmod(dealt_by, "shelves"))
+        shelves = stack([centres.withColumn("kind", F.lit(_CENTRES)), points.withColumn("kind", F.lit(_CANDIDATES))])
+        search = partial(self._steps.search, np.repeat(np.arange(len(shares)), shares), k, reach)
+        at_home = self._searched(shelves, shelved(query_blocks, F.pmod("place", "shelves")), partial(search, True))
+        if sum(shares) == 1:
+            return at_home.select(_PAIR_COLUMNS)
+        at_home = materialize(at_home)
+        visitors = at_home.filter(F.isnotnull("place")).select(*_BLOCK_COLUMNS, F.col("place").alias("shelf"))
+        elsewhere = self._searched(shelves, visitors, partial(search, False))
+        return at_home.filter(F.isnull("place")).union(elsewhere).select(_PAIR_COLUMNS)
+
+    def _searched(self, shelves: DataFrame, queries: DataFrame, search: Callable) -> DataFrame:
+        """Deal each shelf's queries into lots, enough for all cores. A task gets one lot and a copy of its shelf."""
+        spark, sizes = queries.sparkSession, self._points_by(queries, F.col("shelf"))
+        lot_size = np.clip(sum(sizes.values()) / spark.sparkContext.defaultParallelism, _MIN_LOT_QUERIES, LOT_QUERIES)
+        counts = [max(1, round(size / lot_size)) for size in sizes.values()]
+        lots = zip(sizes, accumulate(counts, initial=0), counts)
+        lots = literal_table(spark, lots, "shelf bigint, first_task int, lots int")
+        dealt = lookup(queries, lots, "shelf").withColumn("lot", F.pmod(F.hash("block_no"), "lots"))
+        copies = lookup(shelves, lots, "shelf").withColumn("lot", each_below(F.col("lots")))
+        rows = stack([copies, dealt.withColumn("kind", F.lit(_QUERIES))])
+        tasks = rows.repartitionById(max(1, sum(counts)), F.col("first_task") + F.col("lot"))
+        ordered = tasks.sortWithinPartitions("kind", "place", "block_no")
+        return ordered.mapInArrow(search, f"{PAIR_SCHEMA}, {_BLOCK_SCHEMA}")
+
+    def _block_size(self) -> Column:
+        return F.length("points") / self._steps.point.itemsize
+
+    def _points_by(self, blocks: DataFrame, key: Column) -> dict[int, float]:
+        return dict(sorted(blocks.groupBy(key).agg(F.sum(self._block_size())).collect()))
 
     def _by_cell(self, examples: DataFrame) -> DataFrame:
         in_regions = self._with_centres(_moved(examples.select("id", "label", "features"), self._steps.to_own_region))
