@@ -26,3 +26,13 @@ def test_only_the_k_nearest_leave_a_region_however_many_cells_a_query_visits(spa
     train, queries = np.split(np.random.default_rng(0).normal(size=(2_100, 10)), [2_000])
     truth = [(query, other) for query, others in enumerate(true_neighbours(train, queries, 9)) for other in others]
     assert candidate_pairs(spark, train, queries, 9, 256) == sorted(truth)
+
+
+def test_votes_are_exact_when_crowded_regions_and_cells_are_shared_by_tasks(spark, many_tasks, monkeypatch):
+    for name, value in {"SHELF_POINTS": 150, "LOT_QUERIES": 60, "_BLOCK_POINTS": 40}.items():
+        monkeypatch.setattr(cell_index, name, value)
+    train, queries = np.split(np.random.default_rng(1).integers(0, 4, (900, 5)) / 3, [800])
+    found = neighbours.nearest_neighbours(examples(spark, train), examples(spark, queries), 7, 1.0, 100, 4)
+    tallies = [np.bincount(others % 3) for others in true_neighbours(train, queries, 7)]
+    expected = [(query, query % 3, tally.argmax(), tally.max()) for query, tally in enumerate(tallies)]
+    assert tuples(neighbours.majority_vote(found)) == expected
