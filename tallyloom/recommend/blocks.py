@@ -1,38 +1,61 @@
-"""The rating matrix cut into blocks once, to be multiplied many times by tables of vectors.
+"""The rating matrix cut into strips once, to be multiplied many times by tables of vectors.
 
-Users and items are hashed into blocks. A table of vectors has a row per block: ``block``, its ascending ``ids`` and
-their ``vectors``, both as raw bytes. A multiplication moves only such rows, and never a row per rating.
+A *strip* has the ratings of some users, or of some items, and is the work of one task. The ids of the other side are
+hashed into blocks, and a *tile* is what a strip has of one block. A table of vectors has a row per block: ``block``,
+its ascending ``ids`` and their ``vectors``, both as raw bytes. A vector travels once to each strip that needs it,
+however many of the strip's ratings do.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.learning.arrays import to_lists
-from tallyloom.operators.joins import lookup, with_chunks
+from tallyloom.learning.arrays import to_lists, to_matrix
+from tallyloom.operators.joins import stack
+from tallyloom.workspace import Scratch
 
 BLOCK_IDS = 4_096
-STRIP_RATINGS = 200_000
+
+# A strip holds about this many ratings, and this many ids of its own side, at most.
+STRIP_RATINGS = 3_000_000
+STRIP_IDS = 250_000
+
+# The vectors of this many ratings fit a processor cache.
+RUN_LENGTH = 2_048
+
 VECTOR_BLOCKS = "block int, ids binary, vectors binary"
 
+# ``place`` is where the other side's id stands among those of the tile.
+_CELL_TYPE = np.dtype([("id", "<i8"), ("rating", "<f8"), ("place", "<i4")])
+
 Block = tuple[int, np.ndarray, np.ndarray]
 
 
+class Tile(NamedTuple):
+    """The ``ids`` of a block that a strip refers to, their ``vectors``, and its ``cells`` by ascending own id."""
+
+    block: int
+    ids: np.ndarray
+    vectors: np.ndarray
+    cells: np.ndarray
+
+
 def packed(block: int, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {"block": pa.array([block], pa.int32()), "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]}
     )
 
 
-def unpacked(batch: pa.RecordBatch) -> Iterator[Block]:
+def unpacked(batch: pa.RecordBatch | pa.Table, precision: type = np.float64) -> Iterator[Block]:
     for block, ids, vectors in zip(batch["block"], batch["ids"], batch["vectors"]):
         ids = np.frombuffer(ids.as_buffer(), np.int64)
-        yield block.as_py(), ids, np.frombuffer(vectors.as_buffer()).reshape(len(ids), -1)
+        yield block.as_py(), ids, np.frombuffer(vectors.as_buffer(), precision).reshape(len(ids), -1)
 
 
 def as_rows(blocks: DataFrame, key: str) -> DataFrame:
@@ -45,61 +68,121 @@ def as_rows(blocks: DataFrame, key: str) -> DataFrame:
     return blocks.mapInArrow(unpack, f"{key} bigint, vector array<double>")
 
 
-def block_counts(ratings: DataFrame, sides: Sequence[str]) -> dict[str, int]:
-    """For each side, enough blocks to keep each small."""
-    sizes = ratings.agg(*map(F.approx_count_distinct, sides)).first()
-    return {side: math.ceil(size / BLOCK_IDS) for side, size in zip(sides, sizes)}
+def times(blocks: DataFrame, mixture: np.ndarray, precision: type = np.float64) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, ids, vectors in (block for batch in batches for block in unpacked(batch)):
+            yield packed(block, ids, (vectors @ mixture).astype(precision))
 
+    return blocks.mapInArrow(apply, VECTOR_BLOCKS)
 
-def strips(ratings: DataFrame, source: str, target: str, counts: dict[str, int]) -> DataFrame:
-    """The ratings packed by the ``block`` of their ``source``; a block with very many has several strips."""
-    own, other = (F.pmod(F.hash(side), F.lit(counts[side])) for side in (source, target))
-    cell = F.struct(other, F.col(target).alias("target"), F.col(source).alias("source"), "rating")
-    cells = with_chunks(ratings.select(own.alias("block"), cell.alias("cell")), ["block"], "cell", STRIP_RATINGS)
-    return cells.groupBy("block", "chunk_no").agg(F.sort_array(F.collect_list("cell")).alias("cells")).drop("chunk_no")
 
+def beside_sums(blocks: DataFrame, parts: DataFrame, precision: type) -> DataFrame:
+    """Each id's vector followed by the sum of its ``parts``, in double precision. A task holds one part at a time."""
 
-def times(blocks: DataFrame, mixture: np.ndarray) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (packed(block, ids, vectors @ mixture) for batch in batches for block, ids, vectors in unpacked(batch))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = (part for batch in batches for part in unpacked(batch, precision))
+        for block, same_block in groupby(received, lambda part: part[0]):
+            _, ids, vectors = next(same_block)
+            sums = np.zeros(vectors.shape)
+            for _, some_ids, part in same_block:
+                sums[np.searchsorted(ids, some_ids)] += part
+            yield packed(block, ids, np.hstack([vectors, sums]))
 
-    return blocks.mapInArrow(apply, VECTOR_BLOCKS)
+    rows = blocks.withColumn("is_part", F.lit(False)).union(parts.withColumn("is_part", F.lit(True)))
+    return rows.repartition("block").sortWithinPartitions("block", "is_part").mapInArrow(add, VECTOR_BLOCKS)
 
 
-def partial_products(
-    rating_strips: DataFrame, blocks: DataFrame, mixture: np.ndarray | None = None, leading_zeros: int = 0
-) -> DataFrame:
-    """Per strip and target block: each target's sum of its sources' vectors, weighted by rating.
+def equal_runs(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of each run of equal ``keys``, in small matrices with a row per run.
 
-    The vectors are first multiplied by ``mixture``, and the sums are placed after ``leading_zeros`` columns.
+    A run that is longer than ``RUN_LENGTH`` comes in several matrices.
     """
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    lengths = np.diff(starts, append=len(keys))
+    order = np.argsort(lengths, kind="stable")
+    distinct, firsts = np.unique(lengths[order], return_index=True)
+    for length, alike in zip(distinct.tolist(), np.split(starts[order], firsts[1:])):
+        step = max(1, RUN_LENGTH // length)
+        for first, offset in product(range(0, len(alike), step), range(0, length, RUN_LENGTH)):
+            yield alike[first : first + step, None] + np.arange(offset, min(length, offset + RUN_LENGTH))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cells, (_, ids, vectors) in zip(batch["cells"], unpacked(batch)):
-                homes, targets, sources, ratings = (field.to_numpy() for field in cells.values.flatten())
-                starts = np.flatnonzero(np.append(True, targets[1:] != targets[:-1]))
-                places, vectors = np.searchsorted(ids, sources), vectors if mixture is None else vectors @ mixture
-                columns = [np.add.reduceat(column[places] * ratings, starts) for column in vectors.T]
-                sums = np.column_stack([np.zeros((len(starts), leading_zeros)), *columns])
-                names, firsts = np.unique(homes[starts], return_index=True)
-                yield from map(packed, names, np.split(targets[starts], firsts[1:]), np.split(sums, firsts[1:]))
 
-    return lookup(rating_strips, blocks, "block").mapInArrow(multiply, VECTOR_BLOCKS)
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[number : number + 1] for batch in batches for number in range(len(batch)))
 
 
-def added(parts: DataFrame) -> DataFrame:
-    """Add up the rows of each block, id by id. A task holds one block's sum and one part at a time."""
+def _packed_tile(ratings: pa.Table) -> pa.Table:
+    ids, places = np.unique(ratings["other"], return_inverse=True)
+    cells = np.empty(len(ratings), _CELL_TYPE)
+    cells["id"], cells["rating"], cells["place"] = ratings["own"], ratings["rating"], places
+    content = {"ids": [ids.astype(np.int64).tobytes()], "cells": [cells[np.lexsort((places, cells["id"]))].tobytes()]}
+    return pa.table({"strip": ratings["strip"][:1], "block": ratings["block"][:1], **content})
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, same_block in groupby((part for batch in batches for part in unpacked(batch)), lambda part: part[0]):
-            _, ids, total = next(same_block)
-            for _, more_ids, more in same_block:
-                all_ids = np.union1d(ids, more_ids)
-                sums = np.zeros((len(all_ids), total.shape[1]))
-                sums[np.searchsorted(all_ids, ids)] = total
-                sums[np.searchsorted(all_ids, more_ids)] += more
-                ids, total = all_ids, sums
-            yield packed(block, ids, total)
-
-    return parts.repartition("block").sortWithinPartitions("block").mapInArrow(add, VECTOR_BLOCKS)
+
+class Strips:
+    """The ratings, stored in strips by a hash of the columns ``by``, of which the first is their own side.
+
+    ``other`` names the side of the vectors. There are ``at_least`` so many strips, for work that needs the cores.
+    """
+
+    def __init__(self, ratings: DataFrame, by: Sequence[str], other: str, scratch: Scratch, at_least: int = 1):
+        size, own_ids, other_ids = ratings.agg(F.count("*"), *map(F.approx_count_distinct, (by[0], other))).first()
+        self._count = max(at_least, math.ceil(size / STRIP_RATINGS), math.ceil(own_ids / STRIP_IDS))
+        self._other = F.col(other).cast("bigint").alias("other")
+        self._block = F.pmod(F.hash(F.col(other).cast("bigint")), F.lit(other_ids // BLOCK_IDS + 1)).alias("block")
+        strip = F.pmod(F.xxhash64(*by), F.lit(self._count)).cast("int").alias("strip")
+        cells = ratings.select(strip, self._block, F.col(by[0]).alias("own"), self._other, "rating")
+        tiles = cells.dropna(subset=["own", "other"]).groupBy("strip", "block")
+        self._tiles = scratch.table(tiles.applyInArrow(_packed_tile, "strip int, block int, ids binary, cells binary"))
+
+    def noise(self, width: int) -> DataFrame:
+        """Blocks with a random vector for each id of the other side."""
+
+        def draw(rows: pa.Table) -> pa.Table:
+            block = rows["block"][0].as_py()
+            ids = np.unique(np.frombuffer(b"".join(rows["ids"].to_pylist()), np.int64))
+            return pa.table(packed(block, ids, np.random.default_rng(block).normal(size=(len(ids), width))))
+
+        return self._tiles.select("block", "ids").groupBy("block").applyInArrow(draw, VECTOR_BLOCKS)
+
+    def as_blocks(self, vectors: DataFrame) -> DataFrame:
+        """The reverse of ``as_rows``, for the other side. Nothing is shuffled, so a block may come in pieces."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                names, starts = np.unique(batch["block"], return_index=True)
+                columns = batch["other"].to_numpy(), to_matrix(batch["vector"])
+                yield from map(packed, names, *(np.split(column, starts[1:]) for column in columns))
+
+        rows = vectors.select(self._block, self._other, "vector")
+        return rows.sortWithinPartitions("block").mapInArrow(pack, VECTOR_BLOCKS)
+
+    def map(
+        self,
+        blocks: DataFrame,
+        work: Callable[[Iterator[Tile]], Iterator[pa.RecordBatch]],
+        schema: str,
+        precision: type = np.float64,
+    ) -> DataFrame:
+        """Apply ``work`` to the tiles of each strip, in the order of their blocks. Every id must have its vector."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for is_given, rows in groupby(_single_rows(batches), lambda row: row["vectors"][0].is_valid):
+                if is_given:
+                    ids, vectors = map(np.concatenate, zip(*(next(unpacked(row, precision))[1:] for row in rows)))
+                    ids, vectors = np.sort(ids), vectors[np.argsort(ids)]
+                    continue
+                for row in rows:
+                    needed = vectors[np.searchsorted(ids, np.frombuffer(row["ids"][0].as_buffer(), np.int64))]
+                    yield row.select(["strip", "block", "ids"]).append_column("vectors", pa.array([needed.tobytes()]))
+
+        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+            rows = _single_rows(batches)
+            for sent, tile in zip(rows, rows):
+                yield Tile(*next(unpacked(sent, precision)), np.frombuffer(tile["cells"][0].as_py(), _CELL_TYPE))
+
+        vectors_first = "block", F.isnull("vectors")
+        requests = stack([blocks, self._tiles.drop("cells")]).repartition("block")
+        sent = requests.sortWithinPartitions(*vectors_first).mapInArrow(send, f"strip int, {VECTOR_BLOCKS}")
+        strips = stack([sent, self._tiles.drop("ids")]).repartitionById(self._count, "strip")
+        return strips.sortWithinPartitions(*vectors_first).mapInArrow(lambda batches: work(receive(batches)), schema)

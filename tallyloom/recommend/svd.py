@@ -2,13 +2,14 @@
 
 The leading right singular vectors are found by Chebyshev-accelerated subspace iteration on ``R.T @ R`` (Rutishauser,
 1970). The subspace's basis has a row per item. While it is small enough to broadcast, a step is one pass over the
-ratings without a shuffle. For a larger catalogue the ratings are cut into blocks once, a step moves only blocks of
-vectors, and only square matrices as wide as the subspace leave the executors.
+ratings without a shuffle. For a larger catalogue the ratings are cut into strips of users once. A step sends each
+strip the vectors of its items and gets their images back, so no vector per user or rating is moved, and only square
+matrices as wide as the subspace leave the executors.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,26 @@ from tallyloom.functions.numeric import dot, or_zero
 from tallyloom.learning.arrays import sum_over_batches, to_lists
 from tallyloom.operators.joins import lookup
 from tallyloom.recommend import blocks
-from tallyloom.recommend.matrix import CELL
-from tallyloom.workspace import Scratch, cached, literal_table, materialize, side_by_side
+from tallyloom.workspace import Scratch, cached, literal_table, materialize
 
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_STEPS = 300
+TOLERANCE = 1e-4
 
 # Shifting by these shares of the smallest kept eigenvalue, in turn, damps all smaller ones as fast as possible.
 _CHEBYSHEV_ROOTS = tuple((1 + math.cos(math.pi * odd / 8)) / 2 for odd in (5, 3, 7, 1))
 _VECTOR_SCHEMA = "item_id bigint, vector array<double>"
 
+# Vectors travel in single precision while they converge, which is far finer than the tolerance. Sums are in double.
+_IN_TRANSIT = np.float32
+
 
 def user_and_item_vectors(ratings: DataFrame, rank: int, **options) -> tuple[DataFrame, DataFrame]:
     """A ``vector`` per user and per item, whose products make up the nearest matrix of at most that rank."""
-    items = right_singular_vectors(ratings, rank, **options)
+    with _singular_basis(ratings, rank, **options) as basis:
+        items = basis.table() if basis else literal_table(ratings.sparkSession, [], _VECTOR_SCHEMA)
+        if isinstance(basis, _TableBasis):
+            return basis.user_table(), items
     sums = ", ".join(f"sum(rating * vector[{column}])" for column in range(rank))
     return lookup(ratings, items, "item_id").groupBy("user_id").agg(F.expr(f"array({sums})").alias("vector")), items
 
@@ -47,24 +54,34 @@ def predict_from_svd(train: DataFrame, wanted: DataFrame, rank: int = 20, **opti
 
 
 def right_singular_vectors(
-    ratings: DataFrame, rank: int, tolerance: float = 1e-4, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ratings: DataFrame, rank: int, tolerance: float = TOLERANCE, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Each item's ``vector`` of ``rank`` coordinates; those beyond the matrix's own rank are 0.
 
     ``tolerance`` bounds the estimated sine of the angle between each computed vector and the true subspace.
     """
+    with _singular_basis(ratings, rank, tolerance, max_broadcast_bytes) as basis:
+        return basis.table() if basis else literal_table(ratings.sparkSession, [], _VECTOR_SCHEMA)
+
+
+@contextmanager
+def _singular_basis(
+    ratings: DataFrame, rank: int, tolerance: float = TOLERANCE, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> Iterator["_BroadcastBasis | _TableBasis | None"]:
+    """The converged basis, for the length of the block; None without ratings."""
     width = 3 * rank + 4
     max_items = max_broadcast_bytes // (8 * width)
     items = ratings.select("item_id").distinct().limit(max_items + 1).toArrow()["item_id"].to_numpy()
     if len(items) == 0:
-        return literal_table(ratings.sparkSession, [], _VECTOR_SCHEMA)
-    if len(items) > max_items:
+        yield None
+    elif len(items) > max_items:
         with Scratch() as scratch:
-            return _iterate(_TableBasis(ratings, width, scratch), rank, width, tolerance)
-    # A user's row is no longer than the catalogue, whose size was just checked.
-    user_rows = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("cells"))
-    with cached(user_rows.select("cells.item_id", "cells.rating")) as rows:
-        return _iterate(_BroadcastBasis(rows, np.sort(items), width), rank, width, tolerance)
+            yield _iterate(_TableBasis(ratings, width, scratch), rank, width, tolerance)
+    else:
+        # A user's row is no longer than the catalogue, whose size was just checked.
+        user_rows = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("cells"))
+        with cached(user_rows.select("cells.item_id", "cells.rating")) as rows:
+            yield _iterate(_BroadcastBasis(rows, np.sort(items), width), rank, width, tolerance)
 
 
 class _BroadcastBasis:
@@ -98,32 +115,60 @@ class _BroadcastBasis:
         return self._user_rows.sparkSession.createDataFrame(vectors, _VECTOR_SCHEMA)
 
 
+def _add_rated(sums: np.ndarray, rows: np.ndarray, vectors: np.ndarray, places: np.ndarray, ratings: np.ndarray):
+    """Add each rating's multiple of the vector at its place to its row of ``sums``. Equal rows stand together."""
+    for runs in blocks.equal_runs(rows):
+        sums[rows[runs[:, 0]]] += np.einsum("rc,rcw->rw", ratings[runs], vectors[places[runs]])
+
+
+def _user_scores(tiles: Iterator[blocks.Tile]) -> tuple[np.ndarray, np.ndarray, list[blocks.Tile]]:
+    """A strip's users, their rows of R times the vectors, and its tiles without the vectors."""
+    users, rows, scores, emptied = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0)), []
+    for tile in tiles:
+        ids, vectors = np.ascontiguousarray(tile.cells["id"]), tile.vectors.astype(np.float64)
+        new = np.unique(ids[np.searchsorted(users, ids) == np.searchsorted(users, ids, "right")])
+        at = np.searchsorted(users, new)
+        users, rows = np.insert(users, at, new), np.insert(rows, at, len(rows) + np.arange(len(new)))
+        if len(users) > len(scores):
+            scores = np.pad(scores, [(0, len(users)), (0, vectors.shape[1] - scores.shape[1])])
+        _add_rated(scores, rows[np.searchsorted(users, ids)], vectors, tile.cells["place"], tile.cells["rating"])
+        emptied.append(tile._replace(ids=tile.ids.copy(), vectors=None))
+    return users, scores[rows], emptied
+
+
+def _strip_image(tiles: Iterator[blocks.Tile]) -> Iterator[pa.RecordBatch]:
+    """A strip's share of ``R.T @ R`` times the vectors."""
+    users, scores, tiles = _user_scores(tiles)
+    for block, ids, _, cells in tiles:
+        image, order = np.zeros((len(ids), scores.shape[1])), np.argsort(cells["place"], kind="stable")
+        raters = np.searchsorted(users, cells["id"])
+        _add_rated(image, cells["place"][order], scores, raters[order], cells["rating"][order])
+        yield blocks.packed(block, ids, image.astype(_IN_TRANSIT))
+
+
+def _user_vectors(tiles: Iterator[blocks.Tile]) -> Iterator[pa.RecordBatch]:
+    users, scores, _ = _user_scores(tiles)
+    if len(users):
+        yield from pa.table({"user_id": users, "vector": to_lists(scores)}).to_batches(blocks.BLOCK_IDS)
+
+
 class _TableBasis:
     """A basis held as stored blocks of vectors times a small ``mixture``. Each step's table replaces the last."""
 
     def __init__(self, ratings: DataFrame, width: int, scratch: Scratch):
-        def noise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, cells in (row for batch in batches for row in zip(batch["block"], batch["cells"])):
-                ids, chance = np.unique(cells.values.field("source")), np.random.default_rng(block.as_py())
-                yield blocks.packed(block.as_py(), ids, chance.normal(size=(len(ids), width)))
-
-        counts = blocks.block_counts(ratings, CELL)
-        packing = (partial(scratch.table, blocks.strips(ratings, *sides, counts)) for sides in (CELL, CELL[::-1]))
-        self._by_user, self._by_item = side_by_side(ratings.sparkSession, *packing)
+        self._strips = blocks.Strips(ratings, ["user_id"], "item_id", scratch)
         self._scratch, self._width, self._mixture = scratch, width, np.eye(width)
-        self._stored = scratch.table(blocks.added(self._by_item.mapInArrow(noise, blocks.VECTOR_BLOCKS)))
+        self._stored = scratch.table(self._strips.noise(width))
 
     def gram_with_image(self) -> np.ndarray:
         def gram(batch: pa.RecordBatch) -> np.ndarray:
             return sum(vectors.T @ vectors for _, _, vectors in blocks.unpacked(batch)).ravel()
 
-        width, previous = self._width, self._stored
-        scores = blocks.added(blocks.partial_products(self._by_item, previous, self._mixture))
-        image = blocks.partial_products(self._by_user, scores, leading_zeros=width)
-        basis = blocks.times(previous, np.pad(self._mixture, [(0, 0), (0, width)]))
-        self._stored = self._scratch.table(blocks.added(basis.union(image)))
+        previous, basis = self._stored, blocks.times(self._stored, self._mixture, _IN_TRANSIT)
+        image = self._strips.map(basis, _strip_image, blocks.VECTOR_BLOCKS, _IN_TRANSIT)
+        self._stored = self._scratch.table(blocks.beside_sums(basis, image, _IN_TRANSIT))
         self._scratch.release(previous)
-        return sum_over_batches(self._stored, gram).reshape(2 * width, -1)
+        return sum_over_batches(self._stored, gram).reshape(2 * self._width, -1)
 
     def recombine(self, mixture: np.ndarray) -> None:
         self._mixture = mixture
@@ -131,15 +176,22 @@ class _TableBasis:
     def table(self) -> DataFrame:
         return materialize(blocks.as_rows(blocks.times(self._stored, self._mixture), "item_id"))
 
+    def user_table(self) -> DataFrame:
+        basis = blocks.times(self._stored, self._mixture)
+        return materialize(self._strips.map(basis, _user_vectors, "user_id bigint, vector array<double>"))
+
+
+_Basis = _BroadcastBasis | _TableBasis
+
 
-def _iterate(basis: _BroadcastBasis | _TableBasis, rank: int, width: int, tolerance: float) -> DataFrame:
+def _iterate(basis: _Basis, rank: int, width: int, tolerance: float) -> _Basis:
     """Each step sets the basis beside its image under ``R.T @ R`` and mixes their columns into the next basis."""
     for step in range(MAX_STEPS):
         values, rotation, residuals = _ritz_pairs(basis.gram_with_image(), width)
         gaps = np.maximum(values - values[-1], 0.01 * values)
         if np.all((residuals <= tolerance * gaps + 1e-13 * values[0])[:rank]):
             basis.recombine(np.vstack([rotation, np.zeros_like(rotation)])[:, :rank])
-            return basis.table()
+            return basis
         shift = _CHEBYSHEV_ROOTS[step % len(_CHEBYSHEV_ROOTS)] * values[-1] if step else 0.0
         rotation /= np.where(values > 0, np.hypot(values - shift, residuals), 1.0)
         basis.recombine(np.vstack([-shift * rotation, rotation]))
@@ -156,7 +208,8 @@ def _ritz_pairs(gram: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, n
     lengths, directions = np.linalg.eigh(overlap)
     independent = lengths > 1e-14 * lengths[-1]
     orthonormal = directions[:, independent] / np.sqrt(lengths[independent])
-    found, vectors = np.linalg.eigh(orthonormal.T @ cross @ orthonormal)
+    # A rounded image leaves ``cross`` slightly asymmetric, and the residuals would show the root of that error.
+    found, vectors = np.linalg.eigh(orthonormal.T @ (cross + cross.T) @ orthonormal / 2)
     values, rotation = np.zeros(width), np.zeros((width, width))
     values[: len(found)], rotation[:, : len(found)] = found[::-1], orthonormal @ vectors[:, ::-1]
     negligible = values < 1e-12 * values[0]

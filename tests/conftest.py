@@ -3,10 +3,11 @@ from functools import partial
 
 import pytest
 
+from tallyloom import workspace
 from tallyloom.session import build_session
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.workspace import side_by_side
-from tests.support import sample_dir, table_rows, write_tables
+from tests.support import sample_dir, shuffled_bytes, table_rows, write_tables
 
 # Columns that the app always fills, and the tables in which a row may be repeated.
 REQUIRED = {
@@ -70,6 +71,20 @@ def many_tasks(configure):
     )
 
 
+@pytest.fixture
+def shuffles(configure, monkeypatch):
+    """The bytes shuffled for each intermediate table. Joins shuffle both sides, as they do on large data."""
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    sizes, write = [], workspace._write_intermediate
+
+    def measured_write(frame):
+        sizes.append(shuffled_bytes(frame))
+        return write(frame)
+
+    monkeypatch.setattr(workspace, "_write_intermediate", measured_write)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return sample_dir("sf0.001")

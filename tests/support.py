@@ -105,9 +105,17 @@ def final_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """Run a plan that is not adaptive, and count the rows written by all of its shuffles."""
+    return _shuffled(frame, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a plan that is not adaptive, and count the bytes written by all of its shuffles."""
+    return _shuffled(frame, "shuffleBytesWritten")
+
+
+def _shuffled(frame: DataFrame, metric: str) -> int:
     def below(node) -> int:
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        written, children = node.metrics().get(metric), node.children()
         own = written.get().value() if written.isDefined() else 0
         return own + sum(below(children.apply(number)) for number in range(children.size()))
 
