@@ -21,7 +21,7 @@ from tallyloom.learning.arrays import to_lists, to_matrix
 from tallyloom.learning.training import with_likeliest_class
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.reports import Report
-from tallyloom.workspace import Scratch, cached, literal_table, materialize, spread
+from tallyloom.workspace import Scratch, cached, literal_table, materialize
 
 TASK_ROWS = 200_000
 MAX_SHIPPED_BYTES = 32 << 20
@@ -30,19 +30,58 @@ MAX_SHIPPED_BYTES = 32 << 20
 _BINS = 128
 _QUANTILE_SAMPLE = 10_000
 
+# Rows go down the crowns in chunks of this many, whose histograms are far smaller than they are.
+_CHUNK_ROWS = 150_000
+
+# So few subtrees share a task that their rows are sorted in memory.
+_SUBTREES_PER_TASK = 16
+
 _SUBTREE = ("tree", "node")
 _SUBTREE_SCHEMA = "tree int, node int, nodes binary"
 _CROWN_SCHEMA = "tree int, classes int, nodes binary"
 _POISSON_BOUNDS = np.cumsum([1 / (math.e * math.factorial(draws)) for draws in range(17)])
 
+# The draws that a hash's leading bits stand for, or -1 where a bound falls among the hashes that share them.
+_LEAD_BITS = 12
+_DRAWS_AT_STEPS = np.searchsorted(_POISSON_BOUNDS, np.linspace(0, 1, (1 << _LEAD_BITS) + 1))
+_DRAWS_BY_LEAD = np.where(np.diff(_DRAWS_AT_STEPS), -1, _DRAWS_AT_STEPS[:-1]).astype(np.int8)
+
 
 def _bootstrap_draws(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often a tree draws each row: Poisson with mean 1, by a hash, so that every pass sees the same sample."""
     salt, *multipliers = np.random.SeedSequence([seed, tree]).generate_state(4, np.uint64) | np.uint64(1)
     mixed = ids.astype(np.uint64) + salt
     for multiplier in multipliers:
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * multiplier
-    return np.searchsorted(_POISSON_BOUNDS, mixed / 2.0**64)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= multiplier
+    draws = _DRAWS_BY_LEAD.take((mixed >> np.uint64(64 - _LEAD_BITS)).view(np.int64))
+    unsettled = np.flatnonzero(draws < 0)
+    draws[unsettled] = np.searchsorted(_POISSON_BOUNDS, mixed[unsettled] / 2.0**64)
+    return draws.view(np.uint8)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Batches of examples joined up, with their features as a row per example and as a row per feature."""
+
+    def joined() -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        chunk = pa.Table.from_batches(waiting)
+        points = to_matrix(chunk["features"]).astype(np.float64)
+        return chunk, points, np.ascontiguousarray(points.T)
+
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (rows := rows + len(batch)) >= _CHUNK_ROWS:
+            yield joined()
+            waiting, rows = [], 0
+    if rows:
+        yield joined()
+
+
+def _add_votes(votes: np.ndarray, nodes: np.ndarray, points: np.ndarray, rows: np.ndarray) -> None:
+    reached = trees.descend(nodes, points.take(rows, axis=0))
+    for total, given in zip(votes.T, nodes["votes"].T):
+        total[rows] += given[reached]
 
 
 def _keyed_by_subtree(tree: int, nodes: Sequence[int], **columns) -> pa.RecordBatch:
@@ -73,22 +112,22 @@ class ForestLearner:
                 depths, ends = self._grow_crowns(rows, crowns)
             schema = "tree int, node int, points binary, tallies binary"
             blocks = rows.mapInArrow(lambda batches: self._blocks(batches, crowns, depths), schema)
-            tasks = spread(blocks, *_SUBTREE).groupBy(*_SUBTREE)
+            task_count = max(spark.sparkContext.defaultParallelism, len(depths) // _SUBTREES_PER_TASK)
+            tasks = blocks.repartition(task_count, *_SUBTREE).groupBy(*_SUBTREE)
             grown = tasks.applyInArrow(lambda group: self._grow_subtree(group, depths), _SUBTREE_SCHEMA)
             return Forest(crowns, materialize(grown.union(literal_table(spark, ends, _SUBTREE_SCHEMA))))
 
     def _tried(self, width: int) -> int:
         return math.isqrt(width) if self.randomised else width
 
-    def _samples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each batch and tree, the drawn points and their class weights."""
-        for batch in batches:
-            ids, points = batch["id"].to_numpy(), to_matrix(batch["features"]).astype(np.float64)
-            labels = np.eye(self.classes, dtype=np.uint8)[batch["label"].to_numpy()]
-            for tree in range(self.tree_count):
-                draws = _bootstrap_draws(ids, self.seed, tree) if self.randomised else np.ones(len(ids))
-                drawn = np.flatnonzero(draws)
-                yield tree, points[drawn], labels[drawn] * draws[drawn, None].astype(np.uint8)
+    def _samples(self, chunk: pa.Table, columns: np.ndarray, crowns: list[np.ndarray], wanted: Collection) -> Iterator:
+        """For each tree: how often it draws each row, and the drawn rows at each of its ``wanted`` leaves."""
+        ids = chunk["id"].to_numpy()
+        for tree in sorted({tree for tree, _ in wanted}):
+            draws = _bootstrap_draws(ids, self.seed, tree) if self.randomised else np.ones(len(ids), np.uint8)
+            reached = trees.by_leaf(crowns[tree], columns, np.flatnonzero(draws > 0))
+            if found := {node: rows for node, rows in reached if (tree, node) in wanted}:
+                yield tree, draws, found
 
     def _grow_crowns(self, rows: DataFrame, crowns: list[np.ndarray]) -> tuple[dict, list]:
         """Extend the crowns in place. Returns the depth of each leaf that a task is to finish, and the final leaves."""
@@ -122,22 +161,29 @@ class ForestLearner:
     def _histograms(
         self, batches: Iterator[pa.RecordBatch], crowns: list[np.ndarray], undecided: list[list[int]], edges: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        for tree, points, tallies in self._samples(batches):
-            reached = trees.descend(crowns[tree], points)
-            wanted = np.flatnonzero(np.isin(reached, undecided[tree]))
-            for feature, column in enumerate(points[wanted].T if len(wanted) else ()):
-                cells = reached[wanted] * _BINS + np.searchsorted(edges[feature], column)
-                order = np.argsort(cells)
-                cells, starts = np.unique(cells[order], return_index=True)
-                sums = np.add.reduceat(tallies[wanted[order]], starts, dtype=np.int64)
+        wanted = {(tree, node) for tree, nodes in enumerate(undecided) for node in nodes}
+        for chunk, _, columns in _chunks(batches):
+            bins, labels = np.array([*map(np.searchsorted, edges, columns)]), chunk["label"].to_numpy()
+            cells = bins + _BINS * np.arange(self.classes)[labels]
+            for tree, draws, found in self._samples(chunk, columns, crowns, wanted):
+                rows, shape = np.concatenate([*found.values()]), (len(columns), len(found), self.classes, _BINS)
+                offsets = np.repeat(np.arange(len(found)) * self.classes * _BINS, [*map(len, found.values())])
+                sums, low, high = (np.full((shape[0], math.prod(shape[1:])), start) for start in (0, np.inf, -np.inf))
+                weights = draws.take(rows).astype(np.int64)
+                for feature, column in enumerate(columns):
+                    at, values = cells[feature].take(rows) + offsets, column.take(rows)
+                    np.add.at(sums[feature], at, weights)
+                    np.minimum.at(low[feature], at, values)
+                    np.maximum.at(high[feature], at, values)
+                features, nodes, numbers = filled = np.nonzero(sums.reshape(shape).any(axis=2))
                 yield _keyed_by_subtree(
                     tree,
-                    cells // _BINS,
-                    feature=np.full(len(cells), feature),
-                    bin=cells % _BINS,
-                    low=np.minimum.reduceat(column[order], starts),
-                    high=np.maximum.reduceat(column[order], starts),
-                    **{f"weight_{label}": weights for label, weights in enumerate(sums.T)},
+                    np.array([*found])[nodes],
+                    feature=features,
+                    bin=numbers,
+                    low=low.reshape(shape).min(axis=2)[filled],
+                    high=high.reshape(shape).max(axis=2)[filled],
+                    **{f"weight_{label}": sums.reshape(shape)[:, :, label][filled] for label in range(self.classes)},
                 )
 
     def _best_cut(self, bins: pa.Table) -> pa.Table:
@@ -156,9 +202,11 @@ class ForestLearner:
         return pa.table({"tree": bins["tree"][:1], "node": bins["node"][:1], **cut, "tallies": total})
 
     def _blocks(self, batches: Iterator[pa.RecordBatch], crowns: list[np.ndarray], depths: dict) -> Iterator:
-        for tree, points, tallies in self._samples(batches):
-            if found := {node: rows for node, rows in trees.by_leaf(crowns[tree], points) if (tree, node) in depths}:
-                packed = ([part[rows].tobytes() for rows in found.values()] for part in (points, tallies))
+        for chunk, points, columns in _chunks(batches):
+            labels = np.eye(self.classes, dtype=np.uint8)[chunk["label"].to_numpy()]
+            for tree, draws, found in self._samples(chunk, columns, crowns, depths):
+                tallies = labels * draws[:, None]
+                packed = ([part.take(rows, axis=0).tobytes() for rows in found.values()] for part in (points, tallies))
                 yield _keyed_by_subtree(tree, list(found), **dict(zip(("points", "tallies"), packed)))
 
     def _grow_subtree(self, blocks: pa.Table, depths: dict) -> pa.Table:
@@ -210,11 +258,11 @@ class Forest:
         @F.arrow_udf("array<bigint>")
         def vote(features: pa.Array) -> pa.Array:
             points, votes = to_matrix(features), np.zeros((len(features), classes), np.int64)
+            columns = np.ascontiguousarray(points.T, np.float64)
             for tree, crown in enumerate(crowns):
-                for node, rows in trees.by_leaf(crown, points):
+                for node, rows in trees.by_leaf(crown, columns):
                     if (tree, node) in subtrees:
-                        nodes = np.frombuffer(subtrees[tree, node], crown.dtype)
-                        votes[rows] += nodes["votes"][trees.descend(nodes, points[rows])]
+                        _add_votes(votes, np.frombuffer(subtrees[tree, node], crown.dtype), points, rows)
             return to_lists(votes)
 
         return examples.withColumn("_votes", vote("features"))
@@ -227,7 +275,7 @@ class Forest:
             for batch in batches:
                 ids, points = batch["id"].to_numpy(), to_matrix(batch["features"]).astype(np.float64)
                 for tree, crown in enumerate(crowns):
-                    nodes, rows = zip(*trees.by_leaf(crown, points))
+                    nodes, rows = zip(*trees.by_leaf(crown, np.ascontiguousarray(points.T)))
                     packed = ([part[some].tobytes() for some in rows] for part in (ids, points))
                     yield _keyed_by_subtree(tree, nodes, **dict(zip(("ids", "points"), packed)))
 

@@ -25,20 +25,42 @@ def leaves(tallies: np.ndarray) -> np.ndarray:
 
 def descend(nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The leaf that each point reaches."""
-    child, feature, threshold = (nodes[name] for name in ("child", "feature", "threshold"))
-    reached, moving = np.zeros(len(points), np.int64), np.arange(len(points))
-    while len(moving := moving[child[reached[moving]] > 0]):
-        at = reached[moving]
-        reached[moving] = child[at] + (points[moving, feature[at]] > threshold[at])
+    child, feature, threshold = nodes["child"].astype(np.intp), nodes["feature"].copy(), nodes["threshold"].copy()
+    values, width = np.ravel(points), points.shape[1]
+    reached, moving = np.zeros(len(points), np.intp), np.arange(len(points) if child[0] else 0)
+    at = reached[moving]
+    while len(moving):
+        at = child.take(at) + (values.take(moving * width + feature.take(at)) > threshold.take(at))
+        if len(going_on := np.flatnonzero(child.take(at) > 0)) < len(at):
+            reached[moving] = at
+            moving, at = moving.take(going_on), at.take(going_on)
     return reached
 
 
-def by_leaf(nodes: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf that is reached, with the numbers of its points."""
-    reached = descend(nodes, points)
-    order = np.argsort(reached, kind="stable")
-    found, starts = np.unique(reached[order], return_index=True)
-    return zip(found.tolist(), np.split(order, starts[1:]))
+def by_leaf(nodes: np.ndarray, columns: np.ndarray, rows: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf of a small tree that is reached, from left to right, with the numbers of its points.
+
+    ``columns`` has a row of values for each feature. Only the points ``rows`` take part, if they are given.
+    """
+    waiting = [(0, np.arange(columns.shape[1]) if rows is None else rows)]
+    while waiting:
+        node, rows = waiting.pop()
+        threshold, feature, child, _ = nodes.item(node)
+        if len(rows) and child:
+            is_right = columns[feature].take(rows) > threshold
+            waiting += [(child + 1, rows.compress(is_right)), (child, rows.compress(~is_right))]
+        elif len(rows):
+            yield node, rows
+
+
+def left_to_right(nodes: np.ndarray) -> np.ndarray:
+    """Each node's position in a walk that finishes a left branch before the right one."""
+    walk, waiting = [], [0]
+    while waiting:
+        walk.append(waiting.pop())
+        if child := nodes["child"][walk[-1]]:
+            waiting += [child + 1, child]
+    return np.argsort(walk)
 
 
 def between(low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyloom.learning import forest, trees
@@ -86,3 +87,17 @@ def test_a_saved_forest_votes_alike_in_place_and_at_its_subtrees_and_keeps_its_d
     sizes = loaded.subtrees.groupBy("tree").agg({"nodes": "collect_list"}).collect()
     leaves = [(np.frombuffer(b"".join(parts), trees.node_type(3))["child"] == 0).sum() for _, parts in sizes]
     assert len(leaves) == 9 and 4 < max(leaves) <= 2**4
+
+
+def test_a_task_adds_up_the_histograms_of_its_batches():
+    points = np.random.default_rng(3).normal(size=(20_000, 2))
+    ids, labels = np.arange(len(points)), (points[:, 0] > 0).astype(int)
+    batches = pa.table({"id": ids, "label": labels, "features": points.tolist()}).to_batches(500)
+    edges = np.quantile(points, np.arange(1, 128) / 128, axis=0).T
+    found = ForestLearner(1, seed=7)._histograms(iter(batches), [trees.leaves(np.zeros((1, 2)))], [[0]], edges)
+    bins = pa.Table.from_batches(found).sort_by([("feature", "ascending"), ("bin", "ascending")])
+    assert len(bins) == 2 * 128
+    draws, numbers = forest._bootstrap_draws(ids, 7, 0), np.searchsorted(edges[0], points[:, 0])
+    assert bins["weight_1"][:128].to_pylist() == np.bincount(numbers, draws * labels).tolist()
+    assert bins["low"][:128].to_pylist() == [points[(numbers == n) & (draws > 0), 0].min() for n in range(128)]
+    assert np.bincount(draws)[:4] / len(ids) == pytest.approx(np.array([1, 1, 1 / 2, 1 / 6]) / math.e, abs=0.01)
