@@ -3,12 +3,14 @@
 The *crown* of a tree, the nodes with more rows than one task should hold, is split a level at a time from histograms
 that all trees gather in the same pass. Each leaf of a crown then sends its rows to one task, which grows the subtree to
 the end. Such trees grow with the data, so the subtrees are a table: scoring ships them to the rows while they are
-small, and the rows to them beyond that.
+small, and beyond that streams them past large lots of rows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,16 @@ from tallyloom.functions.numeric import each_below
 from tallyloom.learning import trees
 from tallyloom.learning.arrays import to_lists, to_matrix
 from tallyloom.learning.training import with_likeliest_class
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, stack
 from tallyloom.sources.reports import Report
 from tallyloom.workspace import Scratch, cached, literal_table, materialize
 
 TASK_ROWS = 200_000
 MAX_SHIPPED_BYTES = 32 << 20
 
+# A task that scores with a larger forest holds rows with about this many feature values at most.
+LOT_VALUES = 8_000_000
+
 # Crowns are cut between this many quantiles of each feature, which are read off a sample. Subtrees try every cut.
 _BINS = 128
 _QUANTILE_SAMPLE = 10_000
@@ -268,31 +273,51 @@ class Forest:
         return examples.withColumn("_votes", vote("features"))
 
     def _vote_at_subtrees(self, examples: DataFrame) -> DataFrame:
-        """Rows travel in blocks. A subtree that very many of them reach is copied to several lots."""
-        crowns, labels = self.crowns, [f"votes_{label}" for label in range(self._classes)]
+        """Rows that lie close together form a lot, which is sent the subtrees that it reaches.
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids, points = batch["id"].to_numpy(), to_matrix(batch["features"]).astype(np.float64)
-                for tree, crown in enumerate(crowns):
-                    nodes, rows = zip(*trees.by_leaf(crown, np.ascontiguousarray(points.T)))
-                    packed = ([part[some].tobytes() for some in rows] for part in (ids, points))
-                    yield _keyed_by_subtree(tree, nodes, **dict(zip(("ids", "points"), packed)))
-
-        def vote(blocks: pa.Table, subtree: pa.Table) -> pa.Table:
-            nodes = np.frombuffer(subtree["nodes"][0].as_py(), crowns[0].dtype)
-            ids = np.frombuffer(b"".join(blocks["ids"].to_pylist()), np.int64)
-            points = np.frombuffer(b"".join(blocks["points"].to_pylist())).reshape(len(ids), -1)
-            return pa.table([ids, *nodes["votes"][trees.descend(nodes, points)].astype(np.int32).T], ["id", *labels])
+        A task holds one lot and adds up its votes. With fewer lots than cores, several tasks share a lot's trees.
+        """
+        crowns, labels = self.crowns, [f"votes_{label}" for label in range(self._classes)]
+        positions = trees.left_to_right(crowns[0])
+
+        @F.arrow_udf("bigint")
+        def position(features: pa.Array) -> pa.Array:
+            return pa.array(positions[trees.descend(crowns[0], to_matrix(features))])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, points, columns in _chunks(batches):
+                reached = [[node for node, _ in trees.by_leaf(crown, columns)] for crown in crowns]
+                content = {"ids": [chunk["id"].to_numpy().tobytes()], "points": [points.tobytes()]}
+                yield pa.record_batch({"lot": [chunk["lot"][0].as_py()], **content, "reached": [reached]})
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            votes, received = None, (row for batch in batches for row in batch.to_pylist())
+            for tree, group in groupby(received, itemgetter("tree")):
+                if tree is None:
+                    ids, points = map(b"".join, zip(*map(itemgetter("ids", "points"), group)))
+                    ids = np.frombuffer(ids, np.int64)
+                    points = np.frombuffer(points).reshape(len(ids), -1)
+                    columns, votes = np.ascontiguousarray(points.T), np.zeros((len(ids), len(labels)), np.int64)
+                    continue
+                reached = dict(trees.by_leaf(crowns[tree], columns))
+                for row in group:
+                    _add_votes(votes, np.frombuffer(row["nodes"], crowns[0].dtype), points, reached[row["node"]])
+            if votes is not None:
+                yield from pa.table([ids, *votes.T], ["id", *labels]).to_batches(_CHUNK_ROWS)
 
         with Scratch() as scratch:
-            wanted = examples.select(F.col("id").cast("bigint"), "features")
-            blocks = scratch.table(wanted.mapInArrow(route, "tree int, node int, ids binary, points binary"))
-            lots = blocks.groupBy(*_SUBTREE).agg(F.ceil(F.sum(F.length("ids")) / (8 * TASK_ROWS)).alias("lots"))
-            lots = scratch.table(lookup(lots, self.subtrees.select(*_SUBTREE), _SUBTREE, "semi"))
-            dealt = lookup(blocks, lots, _SUBTREE).withColumn("lot", F.pmod(F.xxhash64("ids"), "lots")).drop("lots")
-            copies = lookup(self.subtrees, lots, _SUBTREE).withColumn("lot", each_below(F.col("lots"))).drop("lots")
-            meetings = dealt.groupBy(*_SUBTREE, "lot").cogroup(copies.groupBy(*_SUBTREE, "lot"))
-            votes = meetings.applyInArrow(vote, ", ".join(["id bigint", *(f"{name} int" for name in labels)]))
+            wanted = scratch.table(examples.select(F.col("id").cast("bigint"), "features"))
+            lots = math.ceil((wanted.agg(F.sum(F.size("features"))).first()[0] or 1) / LOT_VALUES)
+            shares = min(len(crowns), math.ceil(examples.sparkSession.sparkContext.defaultParallelism / lots))
+            ranges = wanted.withColumn("position", position("features")).repartitionByRange(lots, "position", "id")
+            schema = "lot bigint, ids binary, points binary, reached array<array<bigint>>"
+            blocks = scratch.table(ranges.withColumn("lot", F.spark_partition_id()).mapInArrow(pack, schema))
+            needed = blocks.select("lot", F.posexplode("reached").alias(*_SUBTREE))
+            sent = lookup(needed.withColumn("node", F.explode("node")).distinct(), self.subtrees, _SUBTREE)
+            copies = blocks.drop("reached").withColumn("share", each_below(shares))
+            tasks = stack([copies, sent.withColumn("share", F.col("tree") % shares)])
+            tasks = tasks.repartitionById(lots * shares, (F.col("lot") * shares + F.col("share")).cast("int"))
+            schema = ", ".join(f"{name} bigint" for name in ("id", *labels))
+            votes = tasks.sortWithinPartitions(F.asc_nulls_first("tree")).mapInArrow(vote, schema)
             totals = materialize(votes.groupBy("id").agg(F.array(*map(F.sum, labels)).alias("_votes")))
         return examples.join(totals, "id", "left").select(*examples.columns, "_votes")

@@ -101,3 +101,16 @@ def test_a_task_adds_up_the_histograms_of_its_batches():
     assert bins["weight_1"][:128].to_pylist() == np.bincount(numbers, draws * labels).tolist()
     assert bins["low"][:128].to_pylist() == [points[(numbers == n) & (draws > 0), 0].min() for n in range(128)]
     assert np.bincount(draws)[:4] / len(ids) == pytest.approx(np.array([1, 1, 1 / 2, 1 / 6]) / math.e, abs=0.01)
+
+
+def test_scoring_with_a_large_forest_does_not_move_a_row_for_every_tree(spark, shuffles, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(2_000, 4))
+    rows = examples(spark, points, (points.sum(axis=1) > 0).astype(int))
+    model = ForestLearner(60, max_depth=3, task_rows=1_000).fit(rows)
+    in_place = tuples(model.predict(rows))
+    shuffles.clear()
+    assert tuples(model.predict(rows, max_shipped_bytes=0)) == in_place
+    assert sum(shuffles) < 25 * points.nbytes
+    monkeypatch.setattr(forest, "LOT_VALUES", 2_000)
+    assert tuples(model.predict(rows, max_shipped_bytes=0)) == in_place
+    assert model.predict(rows.limit(0), max_shipped_bytes=0).count() == 0
