@@ -28,3 +28,11 @@ def test_a_step_of_the_decomposition_moves_no_vector_per_user(spark, matrix, shu
     u, s, vt = np.linalg.svd(matrix, full_matrices=False)
     assert users @ items.T == pytest.approx(u[:, :2] * s[:2] @ vt[:2], abs=2e-3)
     assert max(shuffles) < 30 * np.count_nonzero(matrix)
+
+
+def test_a_large_catalogue_of_low_rank_is_predicted_whole_without_a_vector_per_user(spark, matrix, shuffles):
+    low_rank = np.tile(matrix[:3], (200, 1)) * np.linspace(0.4, 1, 600)[:, None]
+    train = ratings(spark, low_rank)
+    predictions = svd.predict_from_svd(train, train, max_broadcast_bytes=0)
+    assert_same_rows(predictions, [(*row, row[2]) for row in tuples(train)], 1e-3)
+    assert max(shuffles) < 30 * np.count_nonzero(low_rank)
