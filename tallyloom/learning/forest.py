@@ -197,7 +197,7 @@ class ForestLearner:
         feature, low, high = (bins[name].to_numpy() for name in ("feature", "low", "high"))
         tallies, starts = to_matrix(bins["tallies"]), np.flatnonzero(np.diff(feature, prepend=-1))
         varying = low[starts] < np.maximum.reduceat(high, starts)
-        purity, last = trees.best_cuts(feature, low, tallies)
+        purity, last = trees.best_cuts(np.diff(starts, append=len(low)), low, tallies.T)
         tried = trees.features_to_try(varying, self._tried(len(starts)), self._chance(bins))
         best = tried[purity[tried].argmax()]
         # A node within one bin is cut halfway across, so that it shrinks all the same.

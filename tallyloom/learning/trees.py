@@ -69,19 +69,30 @@ def between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.where((low <= halfway) & (halfway < high), halfway, low)
 
 
-def best_cuts(run: np.ndarray, values: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by ``run`` (0, 1, ...) and value: each run's greatest purity, and the last row left of that cut.
+def best_cuts(sizes: np.ndarray, values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of ``sizes`` ascending values: each run's greatest purity, and the last value left of that cut.
 
-    Purity is the run's weight less its weighted Gini impurity after the cut; it is negative if all values are equal.
+    ``weights`` has a row for each class. Purity is the run's weight less its weighted Gini impurity after the cut; it
+    is negative if all values are equal.
     """
-    starts = np.flatnonzero(np.diff(run, prepend=-1))
-    running = np.cumsum(tallies, axis=0, dtype=np.float64)
-    left = running - (running[starts] - tallies[starts])[run]
-    right = np.add.reduceat(tallies, starts)[run] - left
-    purity = sum(np.einsum("ij,ij->i", side, side) / np.maximum(np.einsum("ij->i", side), 1) for side in (left, right))
-    purity[np.append((run[1:] != run[:-1]) | (values[1:] == values[:-1]), True)] = -1
+    ends = np.cumsum(sizes) - 1
+    starts = ends + 1 - sizes
+    left = np.cumsum(weights, axis=1, dtype=np.float64)
+    right = np.repeat(left[:, ends], sizes, axis=1)
+    right -= left
+    left -= np.repeat(left[:, starts] - weights[:, starts], sizes, axis=1)
+    purity = _purity(left)
+    purity += _purity(right)
+    np.putmask(purity[:-1], values[1:] == values[:-1], -1)
+    purity[ends] = -1
     best = np.maximum.reduceat(purity, starts)
-    return best, np.minimum.reduceat(np.where(purity == best[run], np.arange(len(run)), len(run)), starts)
+    at_best = np.flatnonzero(purity == np.repeat(best, sizes))
+    return best, at_best[np.searchsorted(at_best, starts)]
+
+
+def _purity(weights: np.ndarray) -> np.ndarray:
+    squares, total = np.einsum("ij,ij->j", weights, weights), weights.sum(axis=0)
+    return np.divide(squares, np.maximum(total, 1, out=total), out=squares)
 
 
 def features_to_try(varying: np.ndarray, count: int, chance: np.random.Generator) -> np.ndarray:
@@ -96,31 +107,41 @@ def grow(
 
     Growth ends only at ``max_depth``, or where a node holds one class or one point.
     """
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in points.T])
-    rows, node, levels, made = np.arange(len(points)), np.zeros(len(points), np.int64), [], 0
+    count, width = points.shape
+    # A *slot* is a point's position in the features' sorted orders, laid end to end. Sorting slots sorts by value.
+    row_at = np.argsort(np.ascontiguousarray(points.T), axis=1)
+    value_at, weights_at = np.take_along_axis(points.T, row_at, axis=1).ravel(), tallies.T.take(row_at.ravel(), axis=1)
+    slot_of = np.empty((count, width), np.int32)
+    slot_of[row_at, np.arange(width)[:, None]] = np.arange(count * width).reshape(width, count)
+    slots, sizes, levels, made = np.arange(count), np.array([count]), [], 0
     while True:
-        starts = np.flatnonzero(np.diff(node, prepend=-1))
-        totals = np.add.reduceat(tallies[rows], starts)
-        varying = np.minimum.reduceat(ranks[rows], starts) < np.maximum.reduceat(ranks[rows], starts)
+        starts, own = np.cumsum(sizes) - sizes, slot_of.take(row_at.take(slots), axis=0)
+        totals = np.add.reduceat(weights_at.take(slots, axis=1), starts, axis=1).T
+        varying = value_at[np.minimum.reduceat(own, starts)] < value_at[np.maximum.reduceat(own, starts)]
         splits = (np.count_nonzero(totals, axis=1) > 1) & varying.any(axis=1) & (len(levels) < max_depth)
         levels.append(level := leaves(totals))
         made += len(level)
         if not splits.any():
             return np.concatenate(levels)
 
-        rows, node = rows[splits[node]], (np.cumsum(splits) - 1)[node[splits[node]]]
-        options = []
+        firsts, sizes = np.flatnonzero(np.repeat(splits, sizes)) * width, sizes[splits]
+        node, options, orders = np.repeat(np.arange(len(sizes)) << 32, sizes), [], []
         for feature in features_to_try(varying[splits], tried, chance).T:
-            ordered = rows[np.argsort(node * len(points) + ranks[rows, feature[node]])]
-            values = points[ordered, feature[node]]
-            purity, last = best_cuts(node, values, tallies[ordered])
-            options.append((purity, feature, between(values[last], values[last + 1])))
-        purities, features, thresholds = map(np.array, zip(*options))
-        winners = purities.argmax(axis=0), np.arange(splits.sum())
-        feature, threshold = features[winners], thresholds[winners]
-        level["feature"][splits], level["threshold"][splits] = feature, threshold
+            ordered = node + own.take(firsts + np.repeat(feature, sizes))
+            ordered.sort()
+            ordered -= node
+            values = value_at.take(ordered)
+            purity, last = best_cuts(sizes, values, weights_at.take(ordered, axis=1))
+            options.append((purity, feature, between(values[last], values[last + 1]), last))
+            orders.append(ordered)
+        purities, features, thresholds, lasts = map(np.array, zip(*options))
+        winners = purities.argmax(axis=0), np.arange(len(sizes))
+        level["feature"][splits], level["threshold"][splits] = features[winners], thresholds[winners]
         level["child"][splits] = made + 2 * winners[1]
 
-        child = 2 * node + (points[rows, feature[node]] > threshold[node])
-        order = np.argsort(child, kind="stable")
-        rows, node = rows[order], child[order]
+        # In the order of the winning feature, a node's left child comes first and its right child after it.
+        slots = orders[0]
+        for option, ordered in enumerate(orders[1:], 1):
+            np.putmask(slots, np.repeat(winners[0] == option, sizes), ordered)
+        right_sizes = np.cumsum(sizes) - 1 - lasts[winners]
+        sizes = np.column_stack([sizes - right_sizes, right_sizes]).ravel()

@@ -114,3 +114,12 @@ def test_scoring_with_a_large_forest_does_not_move_a_row_for_every_tree(spark, s
     monkeypatch.setattr(forest, "LOT_VALUES", 2_000)
     assert tuples(model.predict(rows, max_shipped_bytes=0)) == in_place
     assert model.predict(rows.limit(0), max_shipped_bytes=0).count() == 0
+
+
+def test_the_points_of_a_deep_tree_are_ranked_only_once(monkeypatch):
+    chance, ranked, argsort = np.random.default_rng(5), [], np.argsort
+    points, labels = chance.normal(size=(5_000, 4)), chance.integers(0, 2, 5_000)
+    monkeypatch.setattr(np, "argsort", lambda values, **how: ranked.append(values.size) or argsort(values, **how))
+    nodes = trees.grow(points, np.eye(2)[labels], 2, math.inf, chance)
+    assert (nodes["votes"][trees.descend(nodes, points)].argmax(axis=1) == labels).all()
+    assert sum(ranked) < 2 * points.size
