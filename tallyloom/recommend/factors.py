@@ -1,10 +1,12 @@
 """A factor model of the observed ratings, by alternating least squares (Zhou, Wilkinson, Schreiber and Pan, 2008).
 
 Each user and item has one vector, the solution of its normal equations. These are sums over its ratings, so those of
-one with very many are added up in parts by several tasks and then solved once.
+one with very many are added up in parts by several tasks and then solved once. The ratings are cut into strips
+once for each side, so that a vector travels once per strip and not once per rating.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,71 +15,82 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import clip, dot, or_zero, uniform_hash
 from tallyloom.learning.arrays import to_lists, to_matrix
+from tallyloom.learning.training import LIGHT_WORK
 from tallyloom.operators.joins import lookup
+from tallyloom.recommend import blocks
 from tallyloom.recommend.matrix import CELL
-from tallyloom.workspace import Scratch, materialize, pin
+from tallyloom.workspace import Scratch, materialize, pin, side_by_side
 
 # One task adds up about this many ratings of a user or item at most. It changes no result.
 RATINGS_PER_PART = 100_000
 
-_RATINGS_AT_ONCE = 2_000
-_Sums = tuple[np.ndarray, np.ndarray]
-
-
-def _added_by_id(parts: Iterable[_Sums]) -> Iterator[_Sums]:
-    """Add up neighbouring rows with equal ids, also from one part to the next."""
-    held = None
-    for ids, rows in parts:
-        starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-        ids, rows = ids[starts], np.add.reduceat(rows, starts)
-        if held and held[0][-1] == ids[0]:
-            rows[0] += held[1][-1]
-            held = held[0][:-1], held[1][:-1]
-        if held and len(held[0]):
-            yield held
-        held = ids, rows
-    if held:
-        yield held
+_IDS_AT_ONCE = 5_000
+
+
+def _solved(equations: np.ndarray) -> np.ndarray:
+    """Each id's equations are its penalised matrix with the right-hand side beside it."""
+    return np.linalg.solve(equations[:, :, :-1], equations[:, :, -1:])[:, :, 0]
+
+
+def _solve_strip(penalty: float, busy: np.ndarray, tiles: Iterator[blocks.Tile]) -> Iterator[pa.RecordBatch]:
+    """The ``vector`` of each id of a strip. For the ``busy`` ids it holds the strip's part of their equations."""
+    if not (tiles := list(tiles)):
+        return
+    offsets = np.cumsum([0, *(len(tile.ids) for tile in tiles)])
+    places = np.concatenate([tile.cells["place"] + offset for tile, offset in zip(tiles, offsets)])
+    owners, ratings = (np.concatenate([tile.cells[name] for tile in tiles]) for name in ("id", "rating"))
+    rank = tiles[0].vectors.shape[1]
+    vectors = np.empty((offsets[-1], rank))
+    while tiles:
+        tile = tiles.pop()
+        vectors[offsets[len(tiles)] : offsets[len(tiles) + 1]] = tile.vectors
+    order = np.argsort(owners, kind="stable")
+    ids, counts = np.unique(owners, return_counts=True)
+    owners, is_part = np.repeat(np.arange(len(ids)), counts), np.isin(ids, busy)
+    is_whole, solutions, sums = ~is_part & (counts <= blocks.RUN_LENGTH), np.empty((len(ids), rank)), {}
+    for runs in blocks.equal_runs(owners):
+        rows, known = owners[runs[:, 0]], vectors[places[order[runs]]]
+        equations = known.transpose(0, 2, 1) @ np.concatenate([known, ratings[order[runs], None]], axis=2)
+        equations += penalty * runs.shape[1] * np.eye(rank, rank + 1)
+        solutions[rows[is_whole[rows]]] = _solved(equations[is_whole[rows]])
+        for row, part in zip(rows[~is_whole[rows]].tolist(), equations[~is_whole[rows]]):
+            sums[row] = sums.get(row, 0) + part
+    for row, equations in sums.items():
+        if is_part[row]:
+            yield pa.record_batch({"id": ids[[row]], "vector": to_lists(equations.reshape(1, -1)), "is_part": [True]})
+        else:
+            solutions[row] = _solved(equations[None])
+    solved = {"id": ids[~is_part], "vector": to_lists(solutions[~is_part]), "is_part": is_part[~is_part]}
+    yield from pa.table(solved).to_batches(_IDS_AT_ONCE)
+
+
+def _solve_parts(parts: pa.Table) -> pa.Table:
+    sums = to_matrix(parts["vector"]).sum(axis=0)
+    return pa.table({"id": parts["id"][:1], "vector": to_lists(_solved(sums.reshape(1, int(np.sqrt(len(sums))), -1)))})
 
 
 class _Side:
-    """Solves the vectors of one side, users or items, from those of the other."""
+    """Solves the vectors of one side, users or items, from those of the other. Each solution replaces the last."""
 
-    def __init__(self, ratings: DataFrame, own: str, other: str, penalty: float, part_size: int):
+    def __init__(self, ratings: DataFrame, own: str, other: str, penalty: float, part_size: int, scratch: Scratch):
         sizes = ratings.groupBy(own).agg(F.ceil(F.count("*") / part_size).alias("parts"))
-        busy = pin(sizes.filter("parts > 1"))
-        self.own, self.other, self.penalty, self.has_parts = own, other, penalty, not busy.isEmpty()
-        self.ratings = lookup(ratings, busy, own, "left").withColumn("part", F.pmod(F.hash(other), "parts"))
+        busy = pin(sizes.filter("parts > 1").dropna())
+        in_parts = lookup(ratings, busy, own, "left").withColumn("part", F.pmod(F.hash(other), "parts"))
+        cores = min(ratings.sparkSession.sparkContext.defaultParallelism, ratings.count() // LIGHT_WORK)
+        self._strips = blocks.Strips(in_parts, [own, "part"], other, scratch, at_least=cores)
+        self._solve = partial(_solve_strip, penalty, busy.toArrow()[own].to_numpy())
+        self._own, self._has_parts, self._scratch, self._stored = own, not busy.isEmpty(), scratch, None
 
     def solved_from(self, vectors: DataFrame) -> DataFrame:
-        own, penalty, schema = self.own, self.penalty, f"{self.own} bigint, vector array<double>"
-
-        def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sums]:
-            """Each rating's share of its id's equations: the penalised matrix with the right-hand side beside it."""
-            for batch in batches:
-                for rows in (batch[at : at + _RATINGS_AT_ONCE] for at in range(0, len(batch), _RATINGS_AT_ONCE)):
-                    known = to_matrix(rows["vector"])
-                    products = known[:, :, None] * np.column_stack([known, rows["rating"]])[:, None, :]
-                    products += penalty * np.eye(*products.shape[1:])
-                    yield rows[own].to_numpy(), products.reshape(len(rows), -1)
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, sums in _added_by_id(terms(batches)):
-                yield pa.record_batch({own: ids, "vector": to_lists(sums)})
-
-        def received(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sums]:
-            return ((batch[own].to_numpy(), to_matrix(batch["vector"])) for batch in batches)
-
-        def solutions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, sums in _added_by_id(read(batches)):
-                equations = sums.reshape(len(ids), int(np.sqrt(sums.shape[1])), -1)
-                solved = np.linalg.solve(equations[:, :, :-1], equations[:, :, -1:])
-                yield pa.record_batch({own: ids, "vector": to_lists(solved[:, :, 0])})
-
-        rows, read = lookup(self.ratings, vectors, self.other).repartition(own, "part"), terms
-        if self.has_parts:
-            rows, read = rows.sortWithinPartitions(own).mapInArrow(partial_sums, schema).repartition(own), received
-        return rows.sortWithinPartitions(own).mapInArrow(solutions, schema)
+        schema, previous = "id bigint, vector array<double>, is_part boolean", self._stored
+        self._stored = self._scratch.table(self._strips.map(self._strips.as_blocks(vectors), self._solve, schema))
+        if previous is not None:
+            self._scratch.release(previous)
+        solved = self._stored.filter("NOT is_part").drop("is_part")
+        if self._has_parts:
+            parts = self._stored.filter("is_part").groupBy("id")
+            solved = solved.union(parts.applyInArrow(_solve_parts, "id bigint, vector array<double>"))
+        return solved.toDF(self._own, "vector")
 
 
 def predict_from_factors(
@@ -99,15 +112,14 @@ def predict_from_factors(
     if mean is None:
         return wanted.withColumn("prediction", F.lit(None).cast("double"))
     deviations = train.select(*CELL, (F.col("rating") - mean).alias("rating"))
-    sides = [_Side(deviations, own, other, penalty, part_size) for own, other in (CELL, CELL[::-1])]
     noise = F.array(*((uniform_hash(seed + n, "item_id") - 0.5) * (12 / rank) ** 0.5 for n in range(rank)))
     with Scratch() as scratch:
-        tables = [scratch.table(train.select("item_id").distinct().withColumn("vector", noise))]
-        for side in sides * iterations:
-            tables.append(scratch.table(side.solved_from(tables[-1])))
-            if len(tables) > 2:
-                scratch.release(tables.pop(0))
-        users, items = tables
+        sides = (partial(_Side, deviations, *names, penalty, part_size, scratch) for names in (CELL, CELL[::-1]))
+        by_user, by_item = side_by_side(train.sparkSession, *sides)
+        items = train.select("item_id").distinct().dropna().withColumn("vector", noise)
+        for _ in range(iterations):
+            users = by_user.solved_from(items)
+            items = by_item.solved_from(users)
         scored = lookup(wanted, items.toDF("item_id", "item_factors"), "item_id", "left")
         scored = lookup(scored, users.toDF("user_id", "user_factors"), "user_id", "left")
         prediction = clip(mean + or_zero(dot("user_factors", "item_factors")), *scale)

@@ -36,3 +36,21 @@ def test_a_large_catalogue_of_low_rank_is_predicted_whole_without_a_vector_per_u
     predictions = svd.predict_from_svd(train, train, max_broadcast_bytes=0)
     assert_same_rows(predictions, [(*row, row[2]) for row in tuples(train)], 1e-3)
     assert max(shuffles) < 30 * np.count_nonzero(low_rank)
+
+
+def test_factors_equal_plain_least_squares_and_no_vector_moves_per_rating(spark, matrix, shuffles, monkeypatch):
+    monkeypatch.setattr(blocks, "RUN_LENGTH", 100)
+    given, solve = [], factors._Side.solved_from
+    monkeypatch.setattr(factors._Side, "solved_from", lambda side, rows: given.append(rows) or solve(side, rows))
+    train, mean = ratings(spark, matrix), matrix[matrix > 0].mean()
+    predictions = factors.predict_from_factors(train, train.filter("user_id < 5"), iterations=1)
+
+    def solved(own, others):
+        known = others[own > 0]
+        return np.linalg.solve(known.T @ known + 0.12 * len(known) * np.eye(20), known.T @ (own[own > 0] - mean))
+
+    start = np.array([vector for _, vector in tuples(given[0])])
+    users = np.array([solved(row, start) for row in matrix])
+    expected = np.clip(mean + users @ np.array([solved(column, users) for column in matrix.T]).T, 1, 5)
+    assert_same_rows(predictions, [(*cell, matrix[cell], expected[cell]) for cell in zip(*np.nonzero(matrix[:5]))])
+    assert max(shuffles) < 30 * np.count_nonzero(matrix)
