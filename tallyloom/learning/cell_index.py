@@ -1,12 +1,12 @@
 """A two-level division of space for the search of nearest neighbours (after Lu, Shen, Chen and Ooi, 2012).
 
-Sampled pivots divide space into regions, and within each region a task fits k-means centres that divide it into cells.
+Pivots divide space into regions, and centres divide each region into cells. Both are fitted to samples by k-means.
 A point meets the pivots and one region's centres, each about the root of the number of cells. A query's own cell bounds
 the distance to its k-th neighbour, and it then visits only the regions and cells whose border lies within that bound.
 
 A task holds a *shelf*: the cells of one region, or a bounded share of a crowded one. Queries stream past it, so they
 travel once per shelf and not once per cell, and at most k pairs leave for each. They search their own shelf first,
-which narrows the radius with which they go on to others.
+which narrows the radius with which they go on to others. In between a query is stored once, wherever it has to go.
 """
 
 import math
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import each_below, uniform_hash
 from tallyloom.learning.arrays import squared_distances, to_matrix
 from tallyloom.operators.joins import lookup, stack
-from tallyloom.workspace import literal_table, materialize, pin, side_by_side
+from tallyloom.workspace import is_pinned, literal_table, materialize, pin, side_by_side
 
 ROWS_PER_CELL = 1_500
 
@@ -37,6 +37,7 @@ LOT_QUERIES = 250_000
 PAIR_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double, reach double"
 
 _SAMPLED_PER_CELL = 50
+_SAMPLED_PER_REGION = 200
 _BLOCK_POINTS = 10_000
 _MATRIX_CELLS = 250_000
 _MIN_LOT_QUERIES = 500
@@ -49,7 +50,7 @@ _NEAR_SHARE = 0.2
 _CELL_BITS = 32
 _BLOCK_SCHEMA = "place bigint, block_no bigint, points binary"
 
-# A search gives rows of two kinds: pairs, and blocks of queries whose ``place`` is a shelf that they have yet to visit.
+# A search gives rows of two kinds: pairs, and blocks of queries that must go on, whose ``place`` is their own shelf.
 _PAIR_COLUMNS = ["id", "label", "neighbour_id", "neighbour_label", "distance", "reach"]
 _BLOCK_COLUMNS = ["place", "block_no", "points"]
 _OUTCOME_TYPES = ["int64", "int32", "int64", "int32", "double", "double", "int64", "int64", "binary"]
@@ -72,6 +73,15 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(points[part], centres).argmin(axis=1) for part in parts])
 
 
+def _fitted(points: np.ndarray, count: int, steps: int) -> np.ndarray:
+    """At most ``count`` k-means centres, starting from the first points. They decide only how fast the search is."""
+    centres = points[:count]
+    for _ in range(steps):
+        _, members, sizes = np.unique(_nearest(points, centres), return_inverse=True, return_counts=True)
+        centres = np.column_stack([np.bincount(members, column) / sizes for column in points.T])
+    return centres
+
+
 def _rounding_error(points: np.ndarray) -> np.ndarray:
     """A generous limit on the error of ``squared_distances`` from each point to those around it."""
     return _SLACK * (1 + np.einsum("ij,ij->i", points, points))
@@ -207,12 +217,9 @@ class _Steps:
                 yield place, *map(np.frombuffer, (block.as_buffer() or b"" for block in blocks), layouts)
 
     def fit_region(self, sample: pa.Table) -> pa.Table:
-        """A few k-means steps on the region's part of the sample. The centres decide only how fast the search is."""
+        """A few k-means steps on the region's part of the sample."""
         points = to_matrix(sample.sort_by("luck")["features"])
-        centres = points[: math.ceil(len(points) / _SAMPLED_PER_CELL)]
-        for _ in range(3):
-            _, members, sizes = np.unique(_nearest(points, centres), return_inverse=True, return_counts=True)
-            centres = np.column_stack([np.bincount(members, column) / sizes for column in points.T])
+        centres = _fitted(points, math.ceil(len(points) / _SAMPLED_PER_CELL), steps=3)
         return pa.table({"place": sample["place"][:1], "centres": [centres.tobytes()]})
 
     def to_own_region(self, examples: Iterator[pa.RecordBatch]) -> _Moves:
@@ -232,7 +239,7 @@ class _Steps:
     def search(
         self, regions: np.ndarray, k: int, reach: float, at_home: bool, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Search one shelf. Queries ``at_home`` are then sent on to other shelves, whose ``regions`` are given."""
+        """Search one shelf. Queries ``at_home`` are kept if they must visit others, whose ``regions`` are given."""
         names, centres, blocks = ("shelf", "kind", "place", "points"), self.pivots[:1], []
         rows = (row for batch in batches for row in zip(*(batch[name] for name in names)))
         for (number, kind), group in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
@@ -248,16 +255,27 @@ class _Steps:
                 for (queries,) in _in_lots(asking, _MATRIX_CELLS // max(k, 32)):
                     yield from map(_outcome, shelf.search(queries, k, reach))
                     if at_home:
-                        yield from map(_outcome, _packed(self._to_other_shelves(queries, number, regions, reach)))
-
-    def _to_other_shelves(self, queries: np.ndarray, own: int, regions: np.ndarray, reach: float) -> _Moves:
+                        yield from map(_outcome, _packed(self._unfinished(queries, number, regions, reach)))
+
+    def to_other_shelves(self, regions: np.ndarray, reach: float, blocks: Iterator[pa.RecordBatch]) -> _Moves:
+        for own, queries in self._rows(blocks, "points"):
+            for part, must_visit, reaches in self._visits(queries, own, regions, reach):
+                shelves, rows = np.nonzero(must_visit)
+                moved = part[rows]
+                moved["reach"] = reaches[shelves, rows]
+                yield moved, shelves
+
+    def _unfinished(self, queries: np.ndarray, own: int, regions: np.ndarray, reach: float) -> _Moves:
+        for part, must_visit, _ in self._visits(queries, own, regions, reach):
+            leaving = part[must_visit.any(axis=0)]
+            yield leaving, np.full(len(leaving), own)
+
+    def _visits(self, queries: np.ndarray, own: int, regions: np.ndarray, reach: float) -> Iterator[tuple]:
+        """Some queries at a time, and by shelf and query whether a visit is due and the reach that it takes."""
         for part in (queries[rows] for rows in _slices(len(queries), len(regions))):
             must_visit, reaches = _within_reach(part, _gaps(part["x"], self.pivots, regions), reach)
             must_visit[own] = False
-            shelves, rows = np.nonzero(must_visit)
-            moved = part[rows]
-            moved["reach"] = reaches[shelves, rows]
-            yield moved, shelves
+            yield part, must_visit, reaches
 
 
 def _moved(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], _Moves]) -> DataFrame:
@@ -265,14 +283,16 @@ def _moved(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], _Moves])
 
 
 class CellIndex:
-    """The regions and cells for ``count`` training examples. The application holds only one sampled point a region."""
+    """The regions and cells for ``count`` training examples. The application holds only a small sample a region."""
 
     def __init__(self, train: DataFrame, count: int, rows_per_cell: int, cells_per_region: int):
         cells = math.ceil(count / rows_per_cell)
         drawn = train.filter(uniform_hash(0, "id") < _SAMPLED_PER_CELL * cells / count)
         sample = drawn.select("features").distinct().withColumn("luck", uniform_hash(1, "features"))
         regions = math.ceil(cells / max(cells_per_region, math.isqrt(cells)))
-        self._steps = steps = _Steps(to_matrix(sample.orderBy("luck").limit(regions).toArrow()["features"]))
+        # Regions around random points are uneven and cut through clusters, so that queries have to visit more of them.
+        points = to_matrix(sample.orderBy("luck").limit(_SAMPLED_PER_REGION * regions).toArrow()["features"])
+        self._steps = steps = _Steps(_fitted(points, regions, steps=20))
 
         @F.arrow_udf("bigint")
         def region_of(features: pa.Array) -> pa.Array:
@@ -285,8 +305,14 @@ class CellIndex:
         """Each table of examples, stored in blocks by cell."""
         return side_by_side(sides[0].sparkSession, *(partial(materialize, self._by_cell(side)) for side in sides))
 
-    def candidates(self, train_blocks: DataFrame, query_blocks: DataFrame, k: int, reach: float) -> DataFrame:
-        """Pairs of a query and a training example, among which are the query's ``k`` nearest within reach."""
+    def candidates(
+        self, train_blocks: DataFrame, query_blocks: DataFrame, k: int, reach: float, with_reach: bool = False
+    ) -> DataFrame:
+        """Pairs of a query and a training example, among which are the query's ``k`` nearest within reach.
+
+        Only ``with_reach`` is each pair's own ``reach`` stored and returned.
+        """
+        columns = [name for name in _PAIR_COLUMNS if with_reach or name != "reach"]
         region = F.shiftright("place", _CELL_BITS)
         sizes = self._points_by(train_blocks, region)
         shares = [math.ceil(sizes.get(number, 1) / SHELF_POINTS) for number in range(len(self._steps.pivots))]
@@ -302,14 +328,16 @@ class CellIndex:
         centres = shelved(self._centres.withColumnRenamed("centres", "points"), each_below(F.col("shelves")))
         points = shelved(train_blocks, F.pmod(dealt_by, "shelves"))
         shelves = stack([centres.withColumn("kind", F.lit(_CENTRES)), points.withColumn("kind", F.lit(_CANDIDATES))])
-        search = partial(self._steps.search, np.repeat(np.arange(len(shares)), shares), k, reach)
+        regions = np.repeat(np.arange(len(shares)), shares)
+        search = partial(self._steps.search, regions, k, reach)
         at_home = self._searched(shelves, shelved(query_blocks, F.pmod("place", "shelves")), partial(search, True))
         if sum(shares) == 1:
-            return at_home.select(_PAIR_COLUMNS)
-        at_home = materialize(at_home)
-        visitors = at_home.filter(F.isnotnull("place")).select(*_BLOCK_COLUMNS, F.col("place").alias("shelf"))
-        elsewhere = self._searched(shelves, visitors, partial(search, False))
-        return at_home.filter(F.isnull("place")).union(elsewhere).select(_PAIR_COLUMNS)
+            return at_home.select(columns)
+        at_home = materialize(at_home.select(*columns, *_BLOCK_COLUMNS))
+        unfinished = at_home.filter(F.isnotnull("place")).select(_BLOCK_COLUMNS)
+        visitors = _moved(unfinished, partial(self._steps.to_other_shelves, regions, reach))
+        elsewhere = self._searched(shelves, visitors.withColumn("shelf", F.col("place")), partial(search, False))
+        return at_home.filter(F.isnull("place")).select(columns).union(elsewhere.select(columns))
 
     def _searched(self, shelves: DataFrame, queries: DataFrame, search: Callable) -> DataFrame:
         """Deal each shelf's queries into lots, enough for all cores. A task gets one lot and a copy of its shelf."""
@@ -339,10 +367,11 @@ class CellIndex:
         return lookup(self._gathered(blocks), self._centres, "place", "left")
 
     def _gathered(self, pieces: DataFrame) -> DataFrame:
-        """With a single region the pieces are large as they are."""
-        return self._joined_up(pieces) if len(self._steps.pivots) > 1 else pieces
+        """With a single region the pieces are large as they are. Broadcast centres meet them in their own task."""
+        return self._joined_up(pieces, is_pinned(self._centres)) if len(self._steps.pivots) > 1 else pieces
 
-    def _joined_up(self, pieces: DataFrame) -> DataFrame:
+    def _joined_up(self, pieces: DataFrame, within_tasks: bool = False) -> DataFrame:
         """Join the pieces of each place into full blocks, so that what they meet is shipped once per block."""
-        ordered = pieces.hint("rebalance", "place").sortWithinPartitions("place", "block_no")
+        dealt = pieces if within_tasks else pieces.hint("rebalance", "place")
+        ordered = dealt.sortWithinPartitions("place", "block_no")
         return ordered.mapInArrow(partial(self._steps.joined_up), _BLOCK_SCHEMA)

@@ -36,3 +36,23 @@ def test_votes_are_exact_when_crowded_regions_and_cells_are_shared_by_tasks(spar
     tallies = [np.bincount(others % 3) for others in true_neighbours(train, queries, 7)]
     expected = [(query, query % 3, tally.argmax(), tally.max()) for query, tally in enumerate(tallies)]
     assert tuples(neighbours.majority_vote(found)) == expected
+
+
+def test_points_are_shuffled_once_on_the_way_to_their_cells_however_many_regions_there_are(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cell_index, "materialize", lambda frame: frame.explain())
+    train = examples(spark, np.random.default_rng(2).normal(size=(2_000, 10)))
+    for cells_per_region in (256, 4):
+        cell_index.CellIndex(train, 2_000, 100, cells_per_region).blocks(train)
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_a_query_is_stored_once_however_many_regions_it_visits(spark, monkeypatch):
+    stored, store = [], cell_index.materialize
+    monkeypatch.setattr(cell_index, "materialize", lambda frame: stored.append(store(frame)) or stored[-1])
+    train, queries = np.split(np.random.default_rng(3).normal(size=(2_100, 10)), [2_000])
+    truth = {(query, other) for query, others in enumerate(true_neighbours(train, queries, 9)) for other in others}
+    pairs = candidate_pairs(spark, train, queries, 9, 5)
+    assert truth < set(pairs) and len(set(pairs)) == len(pairs)
+    waiting = b"".join(stored[-1].toArrow()["points"].drop_null().to_pylist())
+    ids = np.frombuffer(waiting, cell_index._Steps(train).point)["id"]
+    assert 0 < len(ids) == len(set(ids))
