@@ -2,17 +2,20 @@
 
 A *strip* has the ratings of some users, or of some items, and is the work of one task. The ids of the other side are
 hashed into blocks, and a *tile* is what a strip has of one block. A table of vectors has a row per block: ``block``,
-its ascending ``ids`` and their ``vectors``, both as raw bytes. A vector travels once to each strip that needs it,
-however many of the strip's ratings do.
+its ascending ``ids`` and their ``vectors``, both as compressed bytes. A vector travels once to each strip that needs
+it, however many of the strip's ratings do. Rounded to a *grid*, a spacing for each column, it takes only the bits that
+its multiples of that spacing need.
 """
 
 import math
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,12 @@ VECTOR_BLOCKS = "block int, ids binary, vectors binary"
 # ``place`` is where the other side's id stands among those of the tile.
 _CELL_TYPE = np.dtype([("id", "<i8"), ("rating", "<f8"), ("place", "<i4")])
 
+# Encoded vectors begin with the type of their values and their width.
+_HEADER = "<3s xI"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+
 Block = tuple[int, np.ndarray, np.ndarray]
+Grid = np.ndarray | float | None
 
 
 class Tile(NamedTuple):
@@ -46,16 +54,51 @@ class Tile(NamedTuple):
     cells: np.ndarray
 
 
-def packed(block: int, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+def _compressed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second and so on: in that order, unused digits compress to nothing."""
+    planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def _expanded(data: bytes, kind: DTypeLike = np.int64) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return np.stack(np.split(planes, np.dtype(kind).itemsize), axis=1).view(kind).ravel()
+
+
+def _encoded(vectors: np.ndarray, grid: Grid) -> bytes:
+    """The header, the grid (zeros for none) and the values, column by column."""
+    values, spacing = vectors.astype(np.float64, copy=False), np.zeros(vectors.shape[1])
+    if grid is not None:
+        spacing = np.maximum(grid, np.spacing(np.abs(values).max(axis=0)))
+        multiples = np.rint(values / spacing).astype(np.int64)
+        # The sign becomes the lowest bit, so that small negative numbers are short too.
+        folded = (multiples << 1) ^ (multiples >> 63)
+        values = folded.astype(np.min_scalar_type(folded.max()))
+    return struct.pack(_HEADER, values.dtype.str.encode(), len(spacing)) + spacing.tobytes() + _compressed(values.T)
+
+
+def _grid_of(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.float64, struct.unpack_from(_HEADER, data)[1], _HEADER_BYTES)
+
+
+def _decoded(data: bytes) -> np.ndarray:
+    (kind, width), grid = struct.unpack_from(_HEADER, data), _grid_of(data)
+    values = _expanded(data[_HEADER_BYTES + grid.nbytes :], kind.decode()).reshape(width, -1).T.copy()
+    if values.dtype.kind == "f":
+        return values
+    return ((values >> 1) ^ -(values & 1)).view(f"i{values.itemsize}") * grid
+
+
+def packed(block: int, ids: np.ndarray, vectors: np.ndarray, grid: Grid = None) -> pa.RecordBatch:
+    """One row of a table of vectors. Without a ``grid`` nothing is rounded."""
     return pa.record_batch(
-        {"block": pa.array([block], pa.int32()), "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]}
+        {"block": pa.array([block], pa.int32()), "ids": [_compressed(ids)], "vectors": [_encoded(vectors, grid)]}
     )
 
 
-def unpacked(batch: pa.RecordBatch | pa.Table, precision: type = np.float64) -> Iterator[Block]:
+def unpacked(batch: pa.RecordBatch | pa.Table) -> Iterator[Block]:
     for block, ids, vectors in zip(batch["block"], batch["ids"], batch["vectors"]):
-        ids = np.frombuffer(ids.as_buffer(), np.int64)
-        yield block.as_py(), ids, np.frombuffer(vectors.as_buffer(), precision).reshape(len(ids), -1)
+        yield block.as_py(), _expanded(ids.as_py()), _decoded(vectors.as_py())
 
 
 def as_rows(blocks: DataFrame, key: str) -> DataFrame:
@@ -68,25 +111,26 @@ def as_rows(blocks: DataFrame, key: str) -> DataFrame:
     return blocks.mapInArrow(unpack, f"{key} bigint, vector array<double>")
 
 
-def times(blocks: DataFrame, mixture: np.ndarray, precision: type = np.float64) -> DataFrame:
+def times(blocks: DataFrame, mixture: np.ndarray, grid: Grid = None) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, ids, vectors in (block for batch in batches for block in unpacked(batch)):
-            yield packed(block, ids, (vectors @ mixture).astype(precision))
+            yield packed(block, ids, vectors @ mixture, grid)
 
     return blocks.mapInArrow(apply, VECTOR_BLOCKS)
 
 
-def beside_sums(blocks: DataFrame, parts: DataFrame, precision: type) -> DataFrame:
-    """Each id's vector followed by the sum of its ``parts``, in double precision. A task holds one part at a time."""
+def beside_sums(blocks: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each id's vector followed by the sum of its ``parts``, on their coarsest grid. A task holds a part at a time."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = (part for batch in batches for part in unpacked(batch, precision))
+        received = ((*next(unpacked(row)), _grid_of(row["vectors"][0].as_py())) for row in _single_rows(batches))
         for block, same_block in groupby(received, lambda part: part[0]):
-            _, ids, vectors = next(same_block)
-            sums = np.zeros(vectors.shape)
-            for _, some_ids, part in same_block:
+            _, ids, vectors, own_grid = next(same_block)
+            sums, coarsest = np.zeros(vectors.shape), np.zeros(len(own_grid))
+            for _, some_ids, part, grid in same_block:
                 sums[np.searchsorted(ids, some_ids)] += part
-            yield packed(block, ids, np.hstack([vectors, sums]))
+                coarsest = np.maximum(coarsest, grid)
+            yield packed(block, ids, np.hstack([vectors, sums]), np.append(own_grid, coarsest))
 
     rows = blocks.withColumn("is_part", F.lit(False)).union(parts.withColumn("is_part", F.lit(True)))
     return rows.repartition("block").sortWithinPartitions("block", "is_part").mapInArrow(add, VECTOR_BLOCKS)
@@ -115,7 +159,8 @@ def _packed_tile(ratings: pa.Table) -> pa.Table:
     ids, places = np.unique(ratings["other"], return_inverse=True)
     cells = np.empty(len(ratings), _CELL_TYPE)
     cells["id"], cells["rating"], cells["place"] = ratings["own"], ratings["rating"], places
-    content = {"ids": [ids.astype(np.int64).tobytes()], "cells": [cells[np.lexsort((places, cells["id"]))].tobytes()]}
+    cells = cells[np.lexsort((places, cells["id"]))]
+    content = {"ids": [_compressed(ids.astype(np.int64))], "cells": [_compressed(cells)]}
     return pa.table({"strip": ratings["strip"][:1], "block": ratings["block"][:1], **content})
 
 
@@ -123,11 +168,13 @@ class Strips:
     """The ratings, stored in strips by a hash of the columns ``by``, of which the first is their own side.
 
     ``other`` names the side of the vectors. There are ``at_least`` so many strips, for work that needs the cores.
+    ``other_ids`` is about the number of ids on that side.
     """
 
     def __init__(self, ratings: DataFrame, by: Sequence[str], other: str, scratch: Scratch, at_least: int = 1):
         size, own_ids, other_ids = ratings.agg(F.count("*"), *map(F.approx_count_distinct, (by[0], other))).first()
         self._count = max(at_least, math.ceil(size / STRIP_RATINGS), math.ceil(own_ids / STRIP_IDS))
+        self.other_ids = other_ids
         self._other = F.col(other).cast("bigint").alias("other")
         self._block = F.pmod(F.hash(F.col(other).cast("bigint")), F.lit(other_ids // BLOCK_IDS + 1)).alias("block")
         strip = F.pmod(F.xxhash64(*by), F.lit(self._count)).cast("int").alias("strip")
@@ -135,13 +182,13 @@ class Strips:
         tiles = cells.dropna(subset=["own", "other"]).groupBy("strip", "block")
         self._tiles = scratch.table(tiles.applyInArrow(_packed_tile, "strip int, block int, ids binary, cells binary"))
 
-    def noise(self, width: int) -> DataFrame:
+    def noise(self, width: int, grid: Grid = None) -> DataFrame:
         """Blocks with a random vector for each id of the other side."""
 
         def draw(rows: pa.Table) -> pa.Table:
             block = rows["block"][0].as_py()
-            ids = np.unique(np.frombuffer(b"".join(rows["ids"].to_pylist()), np.int64))
-            return pa.table(packed(block, ids, np.random.default_rng(block).normal(size=(len(ids), width))))
+            ids = np.unique(np.concatenate([_expanded(ids) for ids in rows["ids"].to_pylist()]))
+            return pa.table(packed(block, ids, np.random.default_rng(block).normal(size=(len(ids), width)), grid))
 
         return self._tiles.select("block", "ids").groupBy("block").applyInArrow(draw, VECTOR_BLOCKS)
 
@@ -162,24 +209,27 @@ class Strips:
         blocks: DataFrame,
         work: Callable[[Iterator[Tile]], Iterator[pa.RecordBatch]],
         schema: str,
-        precision: type = np.float64,
+        grid: Grid = None,
     ) -> DataFrame:
-        """Apply ``work`` to the tiles of each strip, in the order of their blocks. Every id must have its vector."""
+        """Apply ``work`` to the tiles of each strip, in the order of their blocks. Every id must have its vector.
+
+        ``grid`` is the one that the vectors lie on, if any.
+        """
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for is_given, rows in groupby(_single_rows(batches), lambda row: row["vectors"][0].is_valid):
                 if is_given:
-                    ids, vectors = map(np.concatenate, zip(*(next(unpacked(row, precision))[1:] for row in rows)))
+                    ids, vectors = map(np.concatenate, zip(*(next(unpacked(row))[1:] for row in rows)))
                     ids, vectors = np.sort(ids), vectors[np.argsort(ids)]
                     continue
                 for row in rows:
-                    needed = vectors[np.searchsorted(ids, np.frombuffer(row["ids"][0].as_buffer(), np.int64))]
-                    yield row.select(["strip", "block", "ids"]).append_column("vectors", pa.array([needed.tobytes()]))
+                    needed = _encoded(vectors[np.searchsorted(ids, _expanded(row["ids"][0].as_py()))], grid)
+                    yield row.select(["strip", "block", "ids"]).append_column("vectors", pa.array([needed]))
 
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
             rows = _single_rows(batches)
             for sent, tile in zip(rows, rows):
-                yield Tile(*next(unpacked(sent, precision)), np.frombuffer(tile["cells"][0].as_py(), _CELL_TYPE))
+                yield Tile(*next(unpacked(sent)), _expanded(tile["cells"][0].as_py(), _CELL_TYPE))
 
         vectors_first = "block", F.isnull("vectors")
         requests = stack([blocks, self._tiles.drop("cells")]).repartition("block")

@@ -4,12 +4,14 @@ The leading right singular vectors are found by Chebyshev-accelerated subspace i
 1970). The subspace's basis has a row per item. While it is small enough to broadcast, a step is one pass over the
 ratings without a shuffle. For a larger catalogue the ratings are cut into strips of users once. A step sends each
 strip the vectors of its items and gets their images back, so no vector per user or rating is moved, and only square
-matrices as wide as the subspace leave the executors.
+matrices as wide as the subspace leave the executors. The vectors travel with no more digits than the step can use:
+few at first, more as they converge. The test of convergence allows for the most that this rounding could hide.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,8 @@ TOLERANCE = 1e-4
 _CHEBYSHEV_ROOTS = tuple((1 + math.cos(math.pi * odd / 8)) / 2 for odd in (5, 3, 7, 1))
 _VECTOR_SCHEMA = "item_id bigint, vector array<double>"
 
-# Vectors travel in single precision while they converge, which is far finer than the tolerance. Sums are in double.
-_IN_TRANSIT = np.float32
+# The share of its length by which rounding may change a travelling column, at first and at least. Sums are in double.
+_COARSEST, _FINEST = 1e-2, 1e-15
 
 
 def user_and_item_vectors(ratings: DataFrame, rank: int, **options) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +82,9 @@ def _singular_basis(
     else:
         # A user's row is no longer than the catalogue, whose size was just checked.
         user_rows = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("cells"))
-        with cached(user_rows.select("cells.item_id", "cells.rating")) as rows:
+        # Each task returns an image of the whole catalogue, however few rows it has, so there is only one per core.
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        with cached(user_rows.select("cells.item_id", "cells.rating").coalesce(cores)) as rows:
             yield _iterate(_BroadcastBasis(rows, np.sort(items), width), rank, width, tolerance)
 
 
@@ -88,6 +92,7 @@ class _BroadcastBasis:
     """A basis held as one matrix, whose rows follow the sorted ``items``."""
 
     def __init__(self, user_rows: DataFrame, items: np.ndarray, width: int):
+        self.rounding = 0.0
         self._user_rows = user_rows
         self._items = items
         self._basis = self._with_image = np.random.default_rng(0).standard_normal((len(items), width))
@@ -125,25 +130,26 @@ def _user_scores(tiles: Iterator[blocks.Tile]) -> tuple[np.ndarray, np.ndarray,
     """A strip's users, their rows of R times the vectors, and its tiles without the vectors."""
     users, rows, scores, emptied = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0)), []
     for tile in tiles:
-        ids, vectors = np.ascontiguousarray(tile.cells["id"]), tile.vectors.astype(np.float64)
+        ids, vectors = np.ascontiguousarray(tile.cells["id"]), tile.vectors
         new = np.unique(ids[np.searchsorted(users, ids) == np.searchsorted(users, ids, "right")])
         at = np.searchsorted(users, new)
         users, rows = np.insert(users, at, new), np.insert(rows, at, len(rows) + np.arange(len(new)))
         if len(users) > len(scores):
             scores = np.pad(scores, [(0, len(users)), (0, vectors.shape[1] - scores.shape[1])])
         _add_rated(scores, rows[np.searchsorted(users, ids)], vectors, tile.cells["place"], tile.cells["rating"])
-        emptied.append(tile._replace(ids=tile.ids.copy(), vectors=None))
+        emptied.append(tile._replace(vectors=None))
     return users, scores[rows], emptied
 
 
-def _strip_image(tiles: Iterator[blocks.Tile]) -> Iterator[pa.RecordBatch]:
-    """A strip's share of ``R.T @ R`` times the vectors."""
+def _strip_image(grid: float, tiles: Iterator[blocks.Tile]) -> Iterator[pa.RecordBatch]:
+    """A strip's share of ``R.T @ R`` times the vectors. Their ``grid`` is stretched as much as each column is."""
     users, scores, tiles = _user_scores(tiles)
+    stretched = grid * np.einsum("uw,uw->w", scores, scores)
     for block, ids, _, cells in tiles:
         image, order = np.zeros((len(ids), scores.shape[1])), np.argsort(cells["place"], kind="stable")
         raters = np.searchsorted(users, cells["id"])
         _add_rated(image, cells["place"][order], scores, raters[order], cells["rating"][order])
-        yield blocks.packed(block, ids, image.astype(_IN_TRANSIT))
+        yield blocks.packed(block, ids, image, stretched)
 
 
 def _user_vectors(tiles: Iterator[blocks.Tile]) -> Iterator[pa.RecordBatch]:
@@ -153,20 +159,26 @@ def _user_vectors(tiles: Iterator[blocks.Tile]) -> Iterator[pa.RecordBatch]:
 
 
 class _TableBasis:
-    """A basis held as stored blocks of vectors times a small ``mixture``. Each step's table replaces the last."""
+    """A basis held as stored blocks of vectors times a small ``mixture``. Each step's table replaces the last.
+
+    Its columns have length 1. The image of a column ``b`` is off by at most ``rounding`` times ``b @ R.T @ R @ b``.
+    """
 
     def __init__(self, ratings: DataFrame, width: int, scratch: Scratch):
+        self.rounding = _COARSEST
         self._strips = blocks.Strips(ratings, ["user_id"], "item_id", scratch)
-        self._scratch, self._width, self._mixture = scratch, width, np.eye(width)
-        self._stored = scratch.table(self._strips.noise(width))
+        self._typical_entry = 1 / math.sqrt(max(1, self._strips.other_ids))
+        self._scratch, self._width, self._mixture = scratch, width, self._typical_entry * np.eye(width)
+        self._stored = scratch.table(self._strips.noise(width, self.rounding))
 
     def gram_with_image(self) -> np.ndarray:
         def gram(batch: pa.RecordBatch) -> np.ndarray:
             return sum(vectors.T @ vectors for _, _, vectors in blocks.unpacked(batch)).ravel()
 
-        previous, basis = self._stored, blocks.times(self._stored, self._mixture, _IN_TRANSIT)
-        image = self._strips.map(basis, _strip_image, blocks.VECTOR_BLOCKS, _IN_TRANSIT)
-        self._stored = self._scratch.table(blocks.beside_sums(basis, image, _IN_TRANSIT))
+        grid = self.rounding * self._typical_entry
+        previous, basis = self._stored, blocks.times(self._stored, self._mixture, grid)
+        image = self._strips.map(basis, partial(_strip_image, grid), blocks.VECTOR_BLOCKS, grid)
+        self._stored = self._scratch.table(blocks.beside_sums(basis, image))
         self._scratch.release(previous)
         return sum_over_batches(self._stored, gram).reshape(2 * self._width, -1)
 
@@ -187,17 +199,35 @@ _Basis = _BroadcastBasis | _TableBasis
 def _iterate(basis: _Basis, rank: int, width: int, tolerance: float) -> _Basis:
     """Each step sets the basis beside its image under ``R.T @ R`` and mixes their columns into the next basis."""
     for step in range(MAX_STEPS):
-        values, rotation, residuals = _ritz_pairs(basis.gram_with_image(), width)
-        gaps = np.maximum(values - values[-1], 0.01 * values)
-        if np.all((residuals <= tolerance * gaps + 1e-13 * values[0])[:rank]):
+        gram = basis.gram_with_image()
+        values, rotation, residuals = _ritz_pairs(gram, width)
+        if values[-1] == 0 and basis.rounding > _FINEST:
+            # A weak direction may only have drowned in the rounding. It is not given up before a closer look.
+            basis.rounding = max(_FINEST, basis.rounding**2)
+            basis.recombine(np.eye(2 * width, width))
+            continue
+        allowed = tolerance * np.maximum(values - values[-1], 0.01 * values) + 1e-13 * values[0]
+        hidden = basis.rounding * np.abs(gram.diagonal(width)) @ np.abs(rotation)
+        if np.all((residuals + hidden <= allowed)[:rank]):
             basis.recombine(np.vstack([rotation, np.zeros_like(rotation)])[:, :rank])
             return basis
+        basis.rounding = _finer(basis.rounding, values[:rank], residuals[:rank], allowed[:rank])
         shift = _CHEBYSHEV_ROOTS[step % len(_CHEBYSHEV_ROOTS)] * values[-1] if step else 0.0
         rotation /= np.where(values > 0, np.hypot(values - shift, residuals), 1.0)
         basis.recombine(np.vstack([-shift * rotation, rotation]))
     raise RuntimeError(f"The singular vectors did not converge in {MAX_STEPS} steps")
 
 
+def _finer(rounding: float, values: np.ndarray, residuals: np.ndarray, allowed: np.ndarray) -> float:
+    """The next step's rounding: far below the residuals, but not needlessly far below those that are ``allowed``.
+
+    It shrinks even if the residuals do not, in case it is what holds them up.
+    """
+    found = values > 0
+    left, goal = np.max(residuals[found] / values[found]), np.min(allowed[found] / values[found])
+    return min(rounding, max(_FINEST, min(0.8 * rounding, max(0.01 * left, 0.1 * goal))))
+
+
 def _ritz_pairs(gram: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the Gram matrix of a basis beside its image: the best eigenpairs within the basis, largest first.
 

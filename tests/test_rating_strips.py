@@ -54,3 +54,57 @@ def test_factors_equal_plain_least_squares_and_no_vector_moves_per_rating(spark,
     expected = np.clip(mean + users @ np.array([solved(column, users) for column in matrix.T]).T, 1, 5)
     assert_same_rows(predictions, [(*cell, matrix[cell], expected[cell]) for cell in zip(*np.nonzero(matrix[:5]))])
     assert max(shuffles) < 30 * np.count_nonzero(matrix)
+
+
+def nearest_of_rank(matrix, rank):
+    u, s, vt = np.linalg.svd(matrix, full_matrices=False)
+    return u[:, :rank] * s[:rank] @ vt[:rank]
+
+
+def decomposed(spark, matrix, rank, **options):
+    sides = svd.user_and_item_vectors(ratings(spark, matrix), rank, **options)
+    users, items = (np.array([vector for _, vector in tuples(side)]) for side in sides)
+    return users @ items.T
+
+
+def test_vectors_stay_exact_without_a_grid_and_within_half_a_spacing_on_one():
+    ids, grid = np.arange(-500, 500) << 40, np.array([0.1, 1e-3, 1e-6, 1e-12, 0.0])
+    vectors = np.random.default_rng(1).normal(size=(1_000, 5)) * (grid > 0)
+    ((_, same_ids, same),) = blocks.unpacked(blocks.packed(0, ids, vectors))
+    assert np.array_equal(same_ids, ids) and np.array_equal(same, vectors)
+    for width in range(1, 6):
+        ((*_, rounded),) = blocks.unpacked(blocks.packed(0, ids, vectors[:, :width], grid[:width]))
+        assert np.all(np.abs(rounded - vectors[:, :width]) <= 0.501 * grid[:width])
+
+
+def test_strips_that_all_rate_a_long_tail_exchange_under_two_bytes_a_coordinate(spark, shuffles, monkeypatch):
+    chance, strips, items, width = np.random.default_rng(2), 4, 2_000, 3 * 10 + 4
+    matrix = np.zeros((2_000, items))
+    matrix[:, :12] = chance.integers(1, 6, (2_000, 12)) * (chance.random((2_000, 12)) < np.linspace(0.6, 0.2, 12))
+    matrix[chance.integers(0, 2_000, (6, items)), np.arange(items)] = 1
+    monkeypatch.setattr(blocks, "STRIP_RATINGS", np.count_nonzero(matrix) // strips + 1)
+    found = decomposed(spark, matrix, 10, max_broadcast_bytes=0)
+    assert np.abs(found - nearest_of_rank(matrix, 10)).max() < 2e-3
+    # A step moves the basis twice for itself, and once to and from each strip.
+    assert np.mean(shuffles[2:-2]) < 2 * (2 + 2 * strips) * items * width
+
+
+def test_faint_tastes_beside_one_that_everybody_shares_survive_the_rounding(spark):
+    matrix = np.full((200, 60), 5.0)
+    matrix[np.arange(12), np.arange(12)] -= np.linspace(0.3, 0.05, 12)
+    assert np.abs(decomposed(spark, matrix, 4, max_broadcast_bytes=0) - nearest_of_rank(matrix, 4)).max() < 1e-4
+
+
+def test_a_broadcast_basis_has_one_image_per_core_however_many_partitions_there_are(
+    spark, matrix, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": 40})
+    tasks, add = [], svd.sum_over_batches
+
+    def counted(rows, statistic):
+        tasks.append(rows.rdd.getNumPartitions())
+        return add(rows, statistic)
+
+    monkeypatch.setattr(svd, "sum_over_batches", counted)
+    assert decomposed(spark, matrix, 2) == pytest.approx(nearest_of_rank(matrix, 2), abs=2e-3)
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
