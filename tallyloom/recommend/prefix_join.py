@@ -11,6 +11,9 @@ never too large. So each item is searched by itself, and four things keep a popu
 - Blocks are large, so that few tails travel. A task cuts its block into strips of like norms, and multiplies a strip
   only with the visitors for whom Hölder's inequality leaves hope.
 - Of raters with one and the same tail, only the first ``k + 1`` can be anybody's neighbours through that item.
+
+An item that is not *crowded*, whose raters fit one strip, needs none of the filing. It is one tile, to which each
+rater's tail travels once, as host and visitor in one row.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import each_below, or_zero
 from tallyloom.operators.joins import lookup, stack, with_chunks
 from tallyloom.operators.ordering import top_k_per_group, with_running_total
+from tallyloom.operators.reshape import stack_labelled
 from tallyloom.recommend.matrix import CELL, with_lengths
 from tallyloom.recommend.similarity import nearest_users
 from tallyloom.workspace import Scratch, materialize, side_by_side, spread
@@ -44,6 +48,9 @@ _COLUMNS_AT_ONCE = 1_024
 _PAIR = ("user_id", "neighbour_id")
 _TILE = ("item_id", "block", "chunk_no")
 
+# A seat stands for a tail: by its depth in the user's longest one or, if it is cut, by one rating and the unseen norm.
+_SEAT = (*CELL, "depth", "rating", "unseen")
+
 
 def exact_nearest_users(
     ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_tail: int = MAX_TAIL
@@ -82,7 +89,7 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 
 
 class PrefixIndex:
-    """The ratings of all items that have several raters, filed in blocks, and the visits that users pay to them."""
+    """The ratings of all items that have several raters; those of crowded items in blocks, with the visits to them."""
 
     def __init__(
         self,
@@ -101,14 +108,18 @@ class PrefixIndex:
         def file_ratings() -> tuple[DataFrame, ...]:
             popularity = ratings.groupBy("item_id").agg(F.count("*").alias("raters")).filter("raters > 1")
             cells = lookup(with_lengths(ratings, "user_id"), popularity, "item_id")
-            cells = scratch.table(cells.select(*CELL, "rating", "length", "degree", (-F.col("raters")).alias("rarity")))
+            is_crowded = F.col("raters") > min(block_size, _STRIP_HOSTS)
+            cells = cells.withColumns({"rarity": -F.col("raters"), "is_crowded": is_crowded})
+            cells = scratch.table(cells.select(*CELL, "rating", "length", "degree", "rarity", "is_crowded"))
             tails = scratch.table(_longest_tails(cells, max_tail))
             postings = scratch.table(_postings(cells, tails, max_tail))
-            return cells, tails, postings, scratch.table(_in_blocks(postings, k, block_size))
+            return cells, tails, postings, scratch.table(_in_blocks(postings.filter("is_crowded"), k, block_size))
 
-        floors, tables = side_by_side(ratings.sparkSession, find_floors, file_ratings)
+        self._floors, tables = side_by_side(ratings.sparkSession, find_floors, file_ratings)
         self._cells, self._tails, postings, self._filed = tables
-        self._visits = scratch.table(_visits(lookup(postings, floors, "user_id", "left"), self._filed))
+        self._unfiled = postings.filter(~F.col("is_crowded")).select(*_SEAT)
+        visitors = lookup(postings.filter("is_crowded"), self._floors, "user_id", "left")
+        self._visits = scratch.table(_visits(visitors, self._filed))
 
     def matches(self) -> DataFrame:
         """Pairs that include each user's best above their floor. Of a pair's several rows the largest is true."""
@@ -119,67 +130,89 @@ class PrefixIndex:
         return measured if unmeasured.isEmpty() else stack([measured, _measured(unmeasured.distinct(), self._cells)])
 
     def tiles(self) -> DataFrame:
-        """Each visited block beside each chunk of its visitors, who are the rows with a ``floor``, all with tails."""
+        """Each visited block beside each chunk of its visitors, and each unfiled item's raters, all with tails.
+
+        Visitors are the rows with a ``floor``, and hosts those marked ``is_host``.
+        """
         block = ["item_id", "block"]
         visitors = with_chunks(self._visits, block, "user_id", self._block_size)
         chunks = self._visits.groupBy(*block).agg(F.ceil(F.count("*") / self._block_size).cast("int").alias("chunks"))
         hosts = lookup(self._filed, chunks, block).withColumn("chunk_no", each_below(F.col("chunks")))
-        seats = lookup(stack([visitors, hosts]), self._tails, "user_id")
+        unfiled = self._unfiled.withColumns({"block": F.lit(0), "chunk_no": F.lit(0)})
+        seats = stack_labelled({"visitor": visitors, "host": hosts, "both": unfiled}, "role")
+        seats = lookup(seats, self._tails.join(self._floors, "user_id", "left"), "user_id")
+        floor = F.when(F.col("role") != "host", _floor_or_zero()).alias("floor")
+        is_host = (F.col("role") != "visitor").alias("is_host")
         is_cut = F.isnull("depth")
         tail = F.when(is_cut, F.array(F.struct("item_id", "rating"))).otherwise(F.slice("tail", 1, F.col("depth")))
         vector = tail["item_id"].alias("items"), tail["rating"].alias("ratings")
-        return seats.select(*_TILE, "user_id", "floor", "length", "beyond", is_cut.alias("is_cut"), *vector)
+        return seats.select(*_TILE, "user_id", floor, is_host, "length", "unseen", is_cut.alias("is_cut"), *vector)
+
+
+def _floor_or_zero() -> Column:
+    return F.greatest(or_zero("floor"), F.lit(0.0))
 
 
 def _longest_tails(cells: DataFrame, max_tail: int) -> DataFrame:
-    """Each user's ratings of their most popular items, the most popular first."""
+    """Each user's ratings of their most popular items, the most popular first; the first so many are ``crowded``."""
     kept = top_k_per_group(cells, max_tail, ["user_id"], ["rarity", "item_id"], "depth")
     entries = F.sort_array(F.collect_list(F.struct("depth", F.struct("item_id", "rating").alias("entry"))))
-    return kept.groupBy("user_id").agg(F.max("length").alias("length"), entries["entry"].alias("tail"))
+    return kept.groupBy("user_id").agg(
+        F.max("length").alias("length"), F.count_if("is_crowded").alias("crowded"), entries["entry"].alias("tail")
+    )
 
 
 def _postings(cells: DataFrame, tails: DataFrame, max_tail: int) -> DataFrame:
-    """Each rating with its ``rest``, what lies ``beyond`` it, and a travelling tail's ``depth`` and ``shape``."""
+    """Each rating as a seat, and for filing it under a crowded item its ``rest`` and a travelling tail's ``shape``."""
 
-    def norms(squares: Column) -> tuple[Column, Column]:
-        beyond = F.greatest(squares - F.col("rating") ** 2, F.lit(0.0))
-        return (F.sqrt(squares) / F.col("length")).alias("rest"), (F.sqrt(beyond) / F.col("length")).alias("beyond")
+    def norm(squares: Column) -> Column:
+        return F.sqrt(F.greatest(squares, F.lit(0.0))) / F.col("length")
 
     depth = F.col("pos") + 1
-    tail = F.slice("tail", 1, depth)
+    tail, is_crowded = F.slice("tail", 1, depth), depth <= F.col("crowded")
     shape = F.struct(*(F.xxhash64(F.lit(name), tail, "length").alias(name) for name in "ab"))
     squares = F.aggregate(tail, F.lit(0.0), lambda total, entry: total + entry["rating"] * entry["rating"])
-    short = tails.select("*", F.posexplode("tail")).select("*", "col.*", squares.alias("squares"))
-    short = short.select(*CELL, "rating", *norms(F.col("squares")), depth.alias("depth"), shape.alias("shape"))
+    short = tails.select("*", F.posexplode("tail")).select(
+        "user_id",
+        "col.item_id",
+        depth.alias("depth"),
+        F.lit(None).cast("double").alias("rating"),
+        F.lit(0.0).alias("unseen"),
+        is_crowded.alias("is_crowded"),
+        F.when(is_crowded, norm(squares)).alias("rest"),
+        F.when(is_crowded, shape).alias("shape"),
+    )
     of_busy_users = cells.filter(F.col("degree") > max_tail)
     if of_busy_users.isEmpty():
         return short
     squared = of_busy_users.withColumn("square", F.col("rating") ** 2)
     summed = with_running_total(squared, ["user_id"], ["rarity", "item_id"], "square")
     travelling = tails.filter(F.size("tail") == max_tail).select("user_id", F.explode("tail.item_id").alias("item_id"))
-    long = lookup(summed, travelling, CELL, "anti").select(*CELL, "rating", *norms(F.col("running_total")))
-    return stack([short, long])
+    long = lookup(summed, travelling, CELL, "anti").withColumns(
+        {"rest": norm(F.col("running_total")), "unseen": norm(F.col("running_total") - F.col("square"))}
+    )
+    return stack([short, long.select(*CELL, "rating", "unseen", "is_crowded", "rest")])
 
 
 def _in_blocks(postings: DataFrame, k: int, block_size: int) -> DataFrame:
     twins = ["item_id", "shape", F.when(F.isnull("shape"), F.col("user_id"))]
-    filed = top_k_per_group(postings, k + 1, twins, ["user_id"]).drop("shape", "place")
-    filed = filed.withColumns({"shortfall": 1 - F.col("rest"), "one": F.lit(1)})
-    placed = with_running_total(filed, ["item_id"], ["shortfall", "user_id"], "one")
+    filed = top_k_per_group(postings, k + 1, twins, ["user_id"])
+    filed = filed.select(*_SEAT, (-F.col("rest")).alias("minus_rest"), F.lit(1).alias("one"))
+    placed = with_running_total(filed, ["item_id"], ["minus_rest", "user_id"], "one")
     block = F.floor((F.col("running_total") - 1) / block_size).alias("block")
-    return placed.select(*CELL, block, "rating", "rest", "beyond", "depth")
+    return placed.select(*_SEAT, block, (-F.col("minus_rest")).alias("rest"))
 
 
 def _visits(postings: DataFrame, filed: DataFrame) -> DataFrame:
     """Each posting once per block that it must visit: the first so many, as a short array per item tells."""
     blocks = filed.groupBy("item_id", "block").agg(F.floor(F.max("rest") * _REST_STEPS).alias("step"))
     reaching = F.array(*(F.count_if(F.col("step") >= step) for step in range(_REST_STEPS)))
-    floor = F.greatest(or_zero("floor"), F.lit(0.0))
-    hopeful = postings.withColumn("floor", floor).filter(F.col("rest") > F.col("floor"))
+    hopeful = postings.withColumn("floor", _floor_or_zero()).filter(F.col("rest") > F.col("floor"))
+    hopeful = hopeful.select(*_SEAT, F.floor(F.col("floor") / F.col("rest") * _REST_STEPS).cast("int").alias("step"))
     hopeful = lookup(hopeful, blocks.groupBy("item_id").agg(reaching.alias("reaching")), "item_id")
-    count = F.get("reaching", F.floor(F.col("floor") / F.col("rest") * _REST_STEPS).cast("int"))
+    count = F.get("reaching", F.col("step"))
     visited = F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))).alias("block")
-    return hopeful.select(*CELL, visited, "rating", "beyond", "depth", "floor")
+    return hopeful.select(*_SEAT, visited)
 
 
 class _Tails(NamedTuple):
@@ -221,12 +254,20 @@ def _norms(users: pa.Table) -> np.ndarray:
     """The 1-, 2- and maximum norm of each user's tail, as parts of a unit vector. Of a cut tail they are bounds."""
     tails, is_cut = _Tails.of(users), users["is_cut"].to_numpy()
     weights = tails.ratings / users["length"].to_numpy()[tails.rows]
-    starts, unseen = np.searchsorted(tails.rows, np.arange(tails.count)), is_cut * users["beyond"].to_numpy()
+    starts, unseen = np.searchsorted(tails.rows, np.arange(tails.count)), users["unseen"].to_numpy()
     total = np.where(is_cut, np.inf, np.add.reduceat(weights, starts))
     rest = np.sqrt(np.add.reduceat(weights**2, starts) + unseen**2)
     return np.column_stack([total, rest, np.maximum(np.maximum.reduceat(weights, starts), unseen)])
 
 
+def _beyond(users: pa.Table) -> np.ndarray:
+    """The Euclidean length of each user's whole tail without the tile's own item."""
+    tails = _Tails.of(users)
+    is_other = tails.items != users["item_id"].to_numpy()[tails.rows]
+    seen = np.sqrt(np.bincount(tails.rows, is_other * tails.ratings**2, tails.count))
+    return seen + users["unseen"].to_numpy() * users["length"].to_numpy()
+
+
 def _strips(norms: np.ndarray, hosts: np.ndarray, axis: int = 1) -> Iterator[np.ndarray]:
     """Halve the hosts, by their 2-norm and their 1-norm in turn, until they fit a strip."""
     if len(hosts) <= _STRIP_HOSTS:
@@ -238,7 +279,7 @@ def _strips(norms: np.ndarray, hosts: np.ndarray, axis: int = 1) -> Iterator[np.
 
 def meetings(tile: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
     """The visitors and the hosts of each strip of a tile. No other pair of the tile can reach its visitor's floor."""
-    visitors, hosts = tile.filter(pc.is_valid(tile["floor"])), tile.filter(pc.is_null(tile["floor"]))
+    visitors, hosts = tile.filter(pc.is_valid(tile["floor"])), tile.filter(tile["is_host"])
     if len(hosts) <= _STRIP_HOSTS:
         yield visitors, hosts
         return
@@ -262,13 +303,13 @@ def _best_in_strip(visitors: pa.Table, hosts: pa.Table, k: int) -> tuple[np.ndar
 
     All pairs get one product and one comparison. The rest is worked out only for those that pass.
     """
-    ids, length, beyond, is_cut = (
-        (visitors[name].to_numpy(), hosts[name].to_numpy()) for name in ("user_id", "length", "beyond", "is_cut")
+    ids, length, is_cut = (
+        (visitors[name].to_numpy(), hosts[name].to_numpy()) for name in ("user_id", "length", "is_cut")
     )
     dots, visitor_items, host_items = _products(_Tails.of(visitors), _Tails.of(hosts))
     needed = np.outer(visitors["floor"].to_numpy() * length[0], length[1])
     if is_cut[0].any() or is_cut[1].any():
-        needed -= np.logical_or.outer(*is_cut) * np.outer(beyond[0] * length[0], beyond[1] * length[1])
+        needed -= np.logical_or.outer(*is_cut) * np.outer(_beyond(visitors), _beyond(hosts))
     rows, columns = np.divmod(np.flatnonzero(dots >= needed), len(hosts))
     is_other = ids[0][rows] != ids[1][columns]
     rows, columns = rows[is_other], columns[is_other]

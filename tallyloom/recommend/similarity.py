@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import uniform_hash
@@ -18,7 +18,7 @@ BLOCK_SIZE = 512
 _SPARSE_RATERS = 8
 
 _PAIR = ("user_id", "neighbour_id")
-_MATCH_SCHEMA = "user_id bigint, neighbour_id bigint, cosine double"
+_MATCH_SCHEMA = "user_id bigint, neighbour_id bigint, cosine double, is_partial boolean"
 
 
 def item_cosines(ratings: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -51,7 +51,8 @@ def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_
     def best_of(matches: DataFrame) -> DataFrame:
         return top_k_per_group(matches, k, ["user_id"], [F.desc("cosine"), "neighbour_id"], "neighbour_rank")
 
-    best = best_of(_block_matches(cells, k, block_size).groupBy(*_PAIR).agg(F.max("cosine").alias("cosine")))
+    contenders = _contenders(_block_matches(cells, k, block_size), k)
+    best = best_of(contenders.groupBy(*_PAIR).agg(F.max("cosine").alias("cosine")))
     split_users = cells.filter(F.col("pieces") > 1).select("user_id", "pieces")
     if split_users.isEmpty():
         return best
@@ -61,8 +62,9 @@ def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_
 def _block_matches(cells: DataFrame, k: int, block_size: int) -> DataFrame:
     """Each user's best ``k`` matches in every block that they sit in."""
     entries = F.sort_array(F.collect_list(F.struct("draw", "item_id", "weight")))
+    is_split = (F.max("pieces") > 1).alias("is_split")
     vectors = cells.groupBy("user_id", F.pmod(F.hash("item_id"), "pieces").alias("piece"))
-    vectors = materialize(vectors.agg(entries["item_id"].alias("items"), entries["weight"].alias("weights")))
+    vectors = materialize(vectors.agg(entries["item_id"].alias("items"), entries["weight"].alias("weights"), is_split))
 
     first_pick, second_pick = F.get("items", 0), F.get("items", 1)
     other_item = F.when(first_pick == F.col("item_id"), second_pick).otherwise(first_pick)
@@ -76,6 +78,18 @@ def _block_matches(cells: DataFrame, k: int, block_size: int) -> DataFrame:
     return spread(seated, "block").groupBy("block").applyInArrow(lambda rows: _best_in_block(rows, k), _MATCH_SCHEMA)
 
 
+def _contenders(matches: DataFrame, k: int) -> DataFrame:
+    """The matches that can be among their user's best ``k``. Each task drops the others before it shuffles.
+
+    Two users may meet in many blocks, so distinct cosines are counted, in a precision that hides rounding errors and
+    with a place to spare for a pair that rounds both ways. The cosine of a piece differs from block to block, so such
+    a pair competes only with itself, which also spreads a split user's matches over all tasks.
+    """
+    rivals = Window.partitionBy("user_id", F.when(F.col("is_partial"), F.col("neighbour_id")))
+    place = F.dense_rank().over(rivals.orderBy(F.col("cosine").cast("float").desc()))
+    return matches.withColumn("place", place).filter(F.col("place") <= k + 1)
+
+
 def _measured_in_full(matches: DataFrame, cells: DataFrame, split_users: DataFrame) -> DataFrame:
     """Recompute the matches that involve a split user, by looking up the shorter vector's items in the longer one."""
     matches = lookup(matches, split_users, "user_id", "left")
@@ -92,7 +106,8 @@ def _measured_in_full(matches: DataFrame, cells: DataFrame, split_users: DataFra
 
 def _best_in_block(block: pa.Table, k: int) -> pa.Table:
     block = block.sort_by([("user_id", "ascending"), ("piece", "ascending")])
-    users, user_of_piece = np.unique(block["user_id"].to_numpy(), return_inverse=True)
+    users, first_piece, user_of_piece = np.unique(block["user_id"].to_numpy(), return_index=True, return_inverse=True)
+    is_split = block["is_split"].to_numpy()[first_piece]
     items, weights = block["items"].combine_chunks(), pc.list_flatten(block["weights"]).to_numpy()
     rows = user_of_piece[pc.list_parent_indices(items)]
     cosines = _gram_matrix(len(users), rows, items.flatten().to_numpy(), weights)
@@ -101,7 +116,8 @@ def _best_in_block(block: pa.Table, k: int) -> pa.Table:
     others = np.argpartition(cosines, -k, axis=1)[:, -k:].ravel()
     rows = np.repeat(np.arange(len(users)), k)
     best = np.minimum(cosines[rows, others], 1)
-    return pa.table({"user_id": users[rows], "neighbour_id": users[others], "cosine": best}).filter(best > 0)
+    matches = {"user_id": users[rows], "neighbour_id": users[others], "cosine": best}
+    return pa.table(matches | {"is_partial": is_split[rows] | is_split[others]}).filter(best > 0)
 
 
 def _gram_matrix(size: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.plans import recommendations
 from tallyloom.recommend import prefix_join, similarity
 from tallyloom.workspace import Scratch, literal_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows, write_tables
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 
@@ -92,3 +93,37 @@ def test_most_pairs_of_a_hits_tile_are_never_multiplied(spark):
     pairs = sum(tile["floor"].null_count * (len(tile) - tile["floor"].null_count) for tile in tiles)
     multiplied = sum(len(visitors) * len(hosts) for tile in tiles for visitors, hosts in prefix_join.meetings(tile))
     assert 0 < multiplied < pairs / 2
+
+
+def even_ratings(users: int, items: int, each: int) -> list[tuple]:
+    chance = random.Random(13)
+    return [(user, item, chance.uniform(1, 5)) for user in range(users) for item in chance.sample(range(items), each)]
+
+
+def test_a_tail_travels_once_to_an_item_with_few_raters(spark):
+    ratings = even_ratings(100, 40, 10)
+    with Scratch() as scratch:
+        index = prefix_join.PrefixIndex(literal_table(spark, ratings, RATINGS), 4, prefix_join.BLOCK_SIZE, 256, scratch)
+        assert index.tiles().count() == len(ratings)
+
+
+def test_the_first_guess_drops_beaten_matches_before_it_shuffles_them(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    ratings, k = even_ratings(1_000, 600, 60), 10
+    found = similarity.nearest_users(literal_table(spark, ratings, RATINGS), k, block_size=64)
+    assert shuffled_rows(found) < len(ratings) * k / 2
+    assert found.count() == 1_000 * k
+
+
+def test_equal_users_tie_by_id_and_reviews_without_a_key_or_rating_find_nobody(spark, tmp_path):
+    cells = [(user, 1, 4.0) for user in range(1, 6)]
+    cells += [(6, 1, 3.0), (6, None, 4.0), (None, 1, 5.0), (7, 1, None), (8, 2, 5.0), (9, None, 5.0)]
+    reviews = [dict(zip(("review_id", "user_id", "item_id", "rating"), (n, *cell))) for n, cell in enumerate(cells)]
+    found = recommendations.user_cosine_neighbours(spark, write_tables(tmp_path, reviews=reviews * 2), k=2)
+    nearest = {1: (2, 3), 2: (1, 3), 3: (1, 2), 4: (1, 2), 5: (1, 2), 6: (1, 2)}
+    expected = [
+        (user, rank, other, 1, 0.6 if user == 6 else 1.0)
+        for user, others in nearest.items()
+        for rank, other in enumerate(others, 1)
+    ]
+    assert_same_rows(found, expected)
