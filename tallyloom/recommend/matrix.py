@@ -2,16 +2,19 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import each_below
 from tallyloom.operators.joins import lookup, stack
-from tallyloom.workspace import pin, spread
+from tallyloom.workspace import materialize, pin, spread
 
 # A user with more items than this is cut into tiles, so that one task pairs up at most about its square.
 TILE_SIZE = 1_000
 
+# So many of the most popular items count as hits. Their products with each other are 32,896 rows at most.
+HITS = 256
+
 CELL = ("user_id", "item_id")
 
 
@@ -50,13 +53,17 @@ class UserTiles:
         )
 
 
-def item_products(cells: DataFrame, tiles: UserTiles) -> DataFrame:
-    """The dot ``product`` and ``shared_users`` of every two items with a common user, for ``item_a <= item_b``."""
+def _item_pairs(cells: DataFrame, tiles: UserTiles) -> DataFrame:
+    """Each user's ``share`` in the dot product of every two of their items, for ``item_a <= item_b``."""
     left, right = (cells.select(*CELL, "weight").toDF("user_id", f"item_{side}", f"weight_{side}") for side in "ab")
     pairs = tiles.pair_up(left, right).filter(F.col("item_a") <= F.col("item_b"))
-    return pairs.groupBy("item_a", "item_b").agg(
-        F.count("*").alias("shared_users"), F.sum(F.col("weight_a") * F.col("weight_b")).alias("product")
-    )
+    return pairs.select("item_a", "item_b", (F.col("weight_a") * F.col("weight_b")).alias("share"))
+
+
+def item_products(cells: DataFrame, tiles: UserTiles) -> DataFrame:
+    """The dot ``product`` and ``shared_users`` of every two items with a common user, for ``item_a <= item_b``."""
+    pairs = _item_pairs(cells, tiles).groupBy("item_a", "item_b")
+    return pairs.agg(F.count("*").alias("shared_users"), F.sum("share").alias("product"))
 
 
 def sampled_triple_product(
@@ -92,6 +99,7 @@ def sampled_triple_product(
 
 
 def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles) -> DataFrame:
+    """Pairs of two hits are frequent, but few, so their products are broadcast. All other pairs are shuffled once."""
     targets = wanted.select("user_id", F.col("item_id").alias("item_a"))
     rated = first.select("user_id", F.col("item_id").alias("item_b"), "weight")
     needed = tiles.pair_up(targets, rated).select(
@@ -101,10 +109,41 @@ def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles
         F.greatest("item_a", "item_b").alias("item_b"),
         "weight",
     )
-    terms = lookup(needed, item_products(second, tiles), ["item_a", "item_b"])
+    hits = _most_popular_items(stack([wanted.select("item_id"), second.select("item_id")]))
+    hit_products = materialize(item_products(second.filter(F.col("item_id").isin(hits)), tiles).drop("shared_users"))
+    among_hits = lookup(needed, F.broadcast(hit_products), ["item_a", "item_b"])
+    terms = stack([among_hits, _beside_products(needed, _item_pairs(second, tiles), hits)])
     return terms.select(*CELL, (F.col("weight") * F.col("product")).alias("term"))
 
 
+def _most_popular_items(cells: DataFrame) -> list[int]:
+    popularity = cells.filter(F.isnotnull("item_id")).groupBy("item_id").count()
+    return [row.item_id for row in popularity.orderBy(F.desc("count"), "item_id").take(HITS)]
+
+
+def _beside_products(needed: DataFrame, shares: DataFrame, hits: list[int]) -> DataFrame:
+    """The ``needed`` pairs that are not two hits, each with its ``product``, which is the sum of its ``shares``.
+
+    Both kinds of rows meet at the pair's ``home``, an item of it that is no hit. A user's pairs with one home travel
+    side by side and compress well. No home has more than one in ``HITS`` of the ratings, and where there are more
+    tasks than that, its pairs are dealt over several lanes.
+    """
+    spark = needed.sparkSession
+    # A task sorts both kinds of rows, so there are twice the usual tasks.
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    a, b, home, away = (F.col(name) for name in ("item_a", "item_b", "home", "away"))
+    pairs = stack([needed, shares]).withColumn("is_swapped", a.isin(hits)).filter(~(F.col("is_swapped") & b.isin(hits)))
+    pairs = pairs.withColumns(
+        {"home": F.when(F.col("is_swapped"), b).otherwise(a), "away": F.when(F.col("is_swapped"), a).otherwise(b)}
+    )
+    lane = F.pmod(F.hash(away), F.lit(math.ceil(tasks / HITS))).alias("lane")
+    pairs = pairs.select("user_id", (F.col("item_id") == home).alias("wants_home"), home, lane, "weight", "share", away)
+    product = F.sum("share").over(Window.partitionBy("away", "home", "lane"))
+    summed = pairs.repartition(tasks, "home", "lane").withColumn("product", product)
+    item = F.when(F.col("wants_home"), home).when(~F.col("wants_home"), away).alias("item_id")
+    return summed.filter(F.isnotnull("user_id") & F.isnotnull("product")).select("user_id", item, "weight", "product")
+
+
 def _through_users(wanted: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
     """One of the two matrices holds only giants, who are few, so a popular item adds few pairs per rater."""
     others = second.select(F.col("user_id").alias("other_id"), "item_id", F.col("weight").alias("other_weight"))
