Pair up items after the shuffle in predict_item_cf

Symptom: predict_item_cf shuffled 198 MB for 16 MB of reviews (587,000 ratings).
Evidence: One exchange carried 130 MB of that: 9.7 million rows, one for every two items of a user, each repeating the user, both items and a computed weight.
Fix: A rating now travels with a list of its partner items and is expanded into pairs where it arrives, so that exchange has 548,000 rows. Pairs of two hits are filtered before their join. Lists stay within a tile, and nothing that grows with the ratings is broadcast. predict_user_cf shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 854 -> 823 s, shuffle 3.42 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.01 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 369 -> 135 MB; at 6 GB of input CPU 2502 -> 2266 s, shuffle 21.85 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 5.57 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 739 -> 675 s, shuffle 2.04 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.19 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 352 -> 135 MB.

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import each_below
+from tallyloom.functions.numeric import each_below, or_zero
 from tallyloom.operators.joins import lookup, stack
-from tallyloom.workspace import materialize, pin, spread
+from tallyloom.workspace import literal_table, materialize, pin, spread
 
 # A user with more items than this is cut into tiles, so that one task pairs up at most about its square.
 TILE_SIZE = 1_000
@@ -17,6 +17,11 @@ HITS = 256
 
 CELL = ("user_id", "item_id")
 
+_TILE = ("user_id", "strip_a", "strip_b")
+
+# Which of the three matrices of a triple product a row comes from.
+_WANTED, _FIRST, _SECOND = range(3)
+
 
 def with_lengths(ratings: DataFrame, side: str) -> DataFrame:
     """Add the ``length`` (Euclidean), ``total`` and ``degree`` of the whole vector of the row's user or item."""
@@ -43,6 +48,15 @@ class UserTiles:
             keys += ["strip_a", "strip_b"]
         return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys)
 
+    def deal(self, cells: DataFrame) -> DataFrame:
+        """Partition cells by tile. Each goes to all tiles whose ``strip_a`` or ``strip_b`` is its own ``strip``."""
+        if self.busy.isEmpty():
+            return spread(cells, "user_id").withColumns(dict.fromkeys(("strip", "strip_a", "strip_b"), F.lit(0)))
+        across = self._across_strip(cells.withColumn("item_a", F.col("item_id")), "a", "b")
+        across = across.withColumn("strip", F.col("strip_a")).drop("item_a")
+        down = across.filter("strip_a != strip_b").withColumns({"strip_a": F.col("strip_b"), "strip_b": F.col("strip")})
+        return spread(stack([across, down]), *_TILE)
+
     def _across_strip(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one strip of the grid, and copy it to every tile of that strip."""
         return (
@@ -99,7 +113,31 @@ def sampled_triple_product(
 
 
 def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles) -> DataFrame:
-    """Pairs of two hits are frequent, but few, so their products are broadcast. All other pairs are shuffled once."""
+    """Pairs of two hits are frequent, but few, so their products are broadcast.
+
+    Any other pair is summed at its ``home``, an item of it that is no hit, and becomes a row only once it is there.
+    """
+    spark = wanted.sparkSession
+    # A task sorts both the shares in a product and the rows that need it, so there are twice the usual tasks.
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    items = stack([wanted.select("item_id"), second.select("item_id")])
+    popular = _most_popular_items(items, max(HITS, tasks))
+    # A null item stands for whichever item it is paired with, so like a hit it is never a home.
+    is_hit = F.col("item_id").isin([item for item, _ in popular[:HITS]]) | F.isnull("item_id")
+    among_hits = _among_hits(wanted.filter(is_hit), first.filter(is_hit), second.filter(is_hit), tiles)
+    homes = _in_lanes(_with_partners(wanted, first, second, tiles, is_hit), popular[HITS:], items, tasks)
+    terms = stack([among_hits, _beside_products(homes, tasks)])
+    return terms.select(*CELL, (F.col("weight") * F.col("product")).alias("term"))
+
+
+def _most_popular_items(cells: DataFrame, count: int) -> list[tuple[int, int]]:
+    """So many items, each with its number of cells, the most popular first."""
+    popularity = cells.filter(F.isnotnull("item_id")).groupBy("item_id").count()
+    return popularity.orderBy(F.desc("count"), "item_id").take(count)
+
+
+def _among_hits(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles) -> DataFrame:
+    """Each wanted cell with the ``weight`` of each of its user's cells in ``first``, and the two items' ``product``."""
     targets = wanted.select("user_id", F.col("item_id").alias("item_a"))
     rated = first.select("user_id", F.col("item_id").alias("item_b"), "weight")
     needed = tiles.pair_up(targets, rated).select(
@@ -109,39 +147,78 @@ def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles
         F.greatest("item_a", "item_b").alias("item_b"),
         "weight",
     )
-    hits = _most_popular_items(stack([wanted.select("item_id"), second.select("item_id")]))
-    hit_products = materialize(item_products(second.filter(F.col("item_id").isin(hits)), tiles).drop("shared_users"))
-    among_hits = lookup(needed, F.broadcast(hit_products), ["item_a", "item_b"])
-    terms = stack([among_hits, _beside_products(needed, _item_pairs(second, tiles), hits)])
-    return terms.select(*CELL, (F.col("weight") * F.col("product")).alias("term"))
-
-
-def _most_popular_items(cells: DataFrame) -> list[int]:
-    popularity = cells.filter(F.isnotnull("item_id")).groupBy("item_id").count()
-    return [row.item_id for row in popularity.orderBy(F.desc("count"), "item_id").take(HITS)]
+    products = materialize(item_products(second, tiles).drop("shared_users"))
+    return lookup(needed, F.broadcast(products), ["item_a", "item_b"])
 
 
-def _beside_products(needed: DataFrame, shares: DataFrame, hits: list[int]) -> DataFrame:
-    """The ``needed`` pairs that are not two hits, each with its ``product``, which is the sum of its ``shares``.
+def _with_partners(
+    wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles, is_hit: Column
+) -> DataFrame:
+    """Each cell that is no hit as a ``home``, with a list of its ``partners`` and one of their ``weights``.
 
-    Both kinds of rows meet at the pair's ``home``, an item of it that is no hit. A user's pairs with one home travel
-    side by side and compress well. No home has more than one in ``HITS`` of the ratings, and where there are more
-    tasks than that, its pairs are dealt over several lanes.
+    The partners are the user's hits and their other items from the home upwards, one strip of a tile at most. A wanted
+    cell has them in ``first`` and the other way round; a cell of ``second`` has them in ``second``.
     """
-    spark = needed.sparkSession
-    # A task sorts both kinds of rows, so there are twice the usual tasks.
-    tasks = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    a, b, home, away = (F.col(name) for name in ("item_a", "item_b", "home", "away"))
-    pairs = stack([needed, shares]).withColumn("is_swapped", a.isin(hits)).filter(~(F.col("is_swapped") & b.isin(hits)))
-    pairs = pairs.withColumns(
-        {"home": F.when(F.col("is_swapped"), b).otherwise(a), "away": F.when(F.col("is_swapped"), a).otherwise(b)}
+    source, item, weight = F.col("source"), F.col("item_id"), F.col("weight")
+    cells = stack(
+        [
+            wanted.select(*CELL, F.lit(1.0).alias("weight"), F.lit(_WANTED).alias("source")),
+            first.select(*CELL, weight, F.lit(_FIRST).alias("source")),
+            second.filter(item.isNotNull()).select(*CELL, weight, F.lit(_SECOND).alias("source")),
+        ]
+    )
+    cells = tiles.deal(cells.filter(F.isnotnull("user_id")))
+    cells = cells.withColumns({"is_hit": is_hit, "is_second": source == _SECOND})
+    # With the source in the order, an item that is both wanted and in ``first`` is paired with itself only once.
+    so_far = Window.partitionBy(*_TILE, "is_second").orderBy(F.desc("is_hit"), item.desc_nulls_first(), source)
+
+    def of_partners(value: Column) -> Column:
+        def listed(matrix: int) -> Column:
+            return F.collect_list(F.when((source == matrix) & (F.col("strip") == F.col("strip_b")), value)).over(so_far)
+
+        across = F.when(source == _WANTED, listed(_FIRST)).when(source == _FIRST, listed(_WANTED))
+        # A list leaves null items out. Their weights go last, where zipping the two lists puts the nulls back.
+        return F.reverse(across.otherwise(listed(_SECOND)))
+
+    homes = cells.withColumns({"partners": of_partners(item), "weights": of_partners(or_zero("weight"))})
+    homes = homes.filter(~F.col("is_hit") & (F.col("strip") == F.col("strip_a")) & (F.size("weights") > 0))
+    return homes.select("user_id", item.alias("home"), source, weight.alias("home_weight"), "partners", "weights")
+
+
+def _in_lanes(homes: DataFrame, popular: list[tuple[int, int]], cells: DataFrame, tasks: int) -> DataFrame:
+    """If a ``popular`` home has more than a task's share of the ``cells``, deal its partners over several lanes."""
+    total = cells.count() if popular else 0
+    crowded = [(item, math.ceil(count * tasks / total)) for item, count in popular if count * tasks > total]
+    if not crowded:
+        return homes
+    schema = f"home {dict(homes.dtypes)['home']}, lanes int"
+    homes = lookup(homes, literal_table(homes.sparkSession, crowded, schema), "home", "left").fillna({"lanes": 1})
+
+    def is_in_lane(pair: Column) -> Column:
+        return F.pmod(F.hash(F.coalesce(pair["partners"], "home")), "lanes") == F.col("lane")
+
+    homes = homes.withColumn("lane", each_below(F.col("lanes")))
+    homes = homes.withColumn("own", F.filter(F.arrays_zip("partners", "weights"), is_in_lane))
+    return homes.select("user_id", "home", "lane", "source", "home_weight", "own.partners", "own.weights")
+
+
+def _beside_products(homes: DataFrame, tasks: int) -> DataFrame:
+    """Each pair of a wanted cell and one of ``first``, with its items' ``product`` over the pairs of ``second``."""
+    place = ["home", "lane"] if "lane" in homes.columns else ["home"]
+    source, home, away, weight = (F.col(name) for name in ("source", "home", "away", "weight"))
+    each_partner = F.inline(F.arrays_zip("partners", "weights")).alias("away", "weight")
+    pairs = homes.repartition(tasks, *place).select("*", each_partner)
+    # A pair of ``second`` is only a share in the product, and has no user.
+    pairs = pairs.select(
+        F.when(source != _SECOND, F.col("user_id")).alias("user_id"),
+        F.when(source == _WANTED, home).otherwise(away).alias("item_id"),
+        *place,
+        F.coalesce(away, home).alias("away"),
+        (F.col("home_weight") * weight).alias("weight"),
     )
-    lane = F.pmod(F.hash(away), F.lit(math.ceil(tasks / HITS))).alias("lane")
-    pairs = pairs.select("user_id", (F.col("item_id") == home).alias("wants_home"), home, lane, "weight", "share", away)
-    product = F.sum("share").over(Window.partitionBy("away", "home", "lane"))
-    summed = pairs.repartition(tasks, "home", "lane").withColumn("product", product)
-    item = F.when(F.col("wants_home"), home).when(~F.col("wants_home"), away).alias("item_id")
-    return summed.filter(F.isnotnull("user_id") & F.isnotnull("product")).select("user_id", item, "weight", "product")
+    product = F.sum(F.when(F.isnull("user_id"), weight)).over(Window.partitionBy(away, *place))
+    needed = pairs.withColumn("product", product).filter(F.isnotnull("user_id") & F.isnotnull("product"))
+    return needed.select(*CELL, weight, "product")
 
 
 def _through_users(wanted: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
