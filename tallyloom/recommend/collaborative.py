Shuffle plain ratings in predict_user_cf and scale them afterwards

Symptom: predict_user_cf shuffled 178 MB for 16 MB of reviews (587,000 ratings).
Evidence: 105 MB were the item pairs. Every rating travelled already divided by its user's length, or with that length and the user's total beside it; such numbers compress badly, and plain ratings well.
Fix: Ratings travel as they are. The triple product takes the user's scale apart and sends it once per list of partners, and a user's sums are divided by their length at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 773 -> 821 s, shuffle 3.28 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.89 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 369 -> 135 MB; at 6 GB of input CPU 2715 -> 2347 s, shuffle 21.46 -> 10.82 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 5.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 405 -> 371 MB; with hot keys, at 1 GB of input CPU 636 -> 763 s, shuffle 1.78 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.00 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 352 -> 268 MB.

@@ -27,26 +27,33 @@ def _matrix_size(train: DataFrame, wanted: DataFrame) -> tuple[int, int, float]:
     return users, max(items, 1), total or 0.0
 
 
-def _with_products(wanted: DataFrame, first: DataFrame, second: DataFrame, tile_size: int) -> DataFrame:
-    return align_on_key([wanted, sampled_triple_product(wanted, first, second, tile_size)], *CELL)
+def _with_products(
+    wanted: DataFrame, first: DataFrame, second: DataFrame, tile_size: int, scale: Column | float = 1.0
+) -> DataFrame:
+    return align_on_key([wanted, sampled_triple_product(wanted, first, second, tile_size, scale)], *CELL)
 
 
 def predict_from_users(train: DataFrame, wanted: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Add to each wanted cell the user's mean plus the weighted mean of all users' deviations from their own mean."""
     users, items, grand_total = _matrix_size(train, wanted)
     cells = materialize(with_lengths(train, "user_id"))
-    unit, mean = F.col("rating") / F.col("length"), F.col("total") / items
+    rating = F.col("rating")
+    unit, mean = rating / F.col("length"), F.col("total") / items
     per_item = cells.groupBy("item_id").agg(
         F.sum("rating").alias("item_total"), F.sum(unit).alias("units"), F.sum(unit * mean).alias("unit_means")
     )
-    per_user = lookup(cells, per_item, "item_id").groupBy("user_id").agg(
-        F.max(mean).alias("mean"),
-        F.sum(unit * F.col("units")).alias("cosines"),
-        F.sum(unit * F.col("unit_means")).alias("cosine_means"),
+    # Plain ratings take the least room in a shuffle, so a user's sums are divided by their length only at the end.
+    cosine_sums = lookup(cells, per_item, "item_id").groupBy("user_id").agg(
+        F.sum(rating * F.col("units")).alias("cosines"), F.sum(rating * F.col("unit_means")).alias("cosine_means")
     )
-    halves = cells.withColumn("weight", F.col("rating") / F.sqrt("length"))
-    sums = _with_products(wanted, cells.withColumn("weight", unit), halves, tile_size)
-    sums = lookup(lookup(sums, per_user, "user_id", "left"), per_item, "item_id", "left")
+    sizes = cells.groupBy("user_id").agg(
+        F.max("length").alias("length"), F.max(F.when(F.isnotnull("item_id"), mean)).alias("mean")
+    )
+    per_user = lookup(sizes, cosine_sums, "user_id", "left")
+    plain = cells.withColumn("weight", rating)
+    sums = _with_products(wanted, plain, plain, tile_size, scale=1 / F.sqrt("length"))
+    sums = lookup(lookup(sums, per_item, "item_id", "left"), per_user, "user_id", "left")
+    sums = sums.withColumns({name: F.col(name) / F.col("length") for name in ("product", "cosines", "cosine_means")})
     # A user without training ratings resembles only themselves.
     sums = sums.fillna({"cosines": 1.0}).fillna(0.0, ["product", "mean", "cosine_means", "item_total"])
 

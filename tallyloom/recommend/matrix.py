@@ -81,14 +81,18 @@ def item_products(cells: DataFrame, tiles: UserTiles) -> DataFrame:
 
 
 def sampled_triple_product(
-    wanted: DataFrame, first: DataFrame, second: DataFrame, tile_size: int = TILE_SIZE
+    wanted: DataFrame, first: DataFrame, second: DataFrame, tile_size: int = TILE_SIZE, scale: Column | float = 1.0
 ) -> DataFrame:
     """The ``wanted`` cells of ``first @ second.T @ second`` as ``product``; cells that are 0 may be absent.
 
     Going through item products costs the square of a user's degree, however popular the items are. Going through user
     products costs up to the whole matrix per user. Each user goes the cheaper way, which keeps the work within the
     matrix size to the power 1.5 even if one user or item holds a large share of it (Yuster and Zwick, 2005).
+
+    The weights of ``second`` count times ``scale``, which must be the same for all cells of a user. Given apart, it
+    leaves the weights plain ratings, which repeat and so take far less room in a shuffle.
     """
+    second = second.select(*CELL, "weight", F.lit(scale).alias("scale"))
     involved = stack([wanted.select(*CELL), second.select(*CELL)])
     tiles = UserTiles(involved, tile_size)
     giants = tiles.busy
@@ -106,12 +110,16 @@ def sampled_triple_product(
     else:
         terms = [
             _through_items(of_others(wanted), of_others(first), of_others(second), tiles),
-            _through_users(of_giants(wanted), of_giants(first), of_others(second)),
-            _through_users(wanted, first, of_giants(second)),
+            _through_users(of_giants(wanted), of_giants(first), of_others(_scaled(second))),
+            _through_users(wanted, first, of_giants(_scaled(second))),
         ]
     return stack(terms).groupBy(*CELL).agg(F.sum("term").alias("product"))
 
 
+def _scaled(cells: DataFrame) -> DataFrame:
+    return cells.select(*CELL, (F.col("weight") * F.col("scale")).alias("weight"))
+
+
 def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles: UserTiles) -> DataFrame:
     """Pairs of two hits are frequent, but few, so their products are broadcast.
 
@@ -124,7 +132,7 @@ def _through_items(wanted: DataFrame, first: DataFrame, second: DataFrame, tiles
     popular = _most_popular_items(items, max(HITS, tasks))
     # A null item stands for whichever item it is paired with, so like a hit it is never a home.
     is_hit = F.col("item_id").isin([item for item, _ in popular[:HITS]]) | F.isnull("item_id")
-    among_hits = _among_hits(wanted.filter(is_hit), first.filter(is_hit), second.filter(is_hit), tiles)
+    among_hits = _among_hits(wanted.filter(is_hit), first.filter(is_hit), _scaled(second).filter(is_hit), tiles)
     homes = _in_lanes(_with_partners(wanted, first, second, tiles, is_hit), popular[HITS:], items, tasks)
     terms = stack([among_hits, _beside_products(homes, tasks)])
     return terms.select(*CELL, (F.col("weight") * F.col("product")).alias("term"))
@@ -164,7 +172,7 @@ def _with_partners(
         [
             wanted.select(*CELL, F.lit(1.0).alias("weight"), F.lit(_WANTED).alias("source")),
             first.select(*CELL, weight, F.lit(_FIRST).alias("source")),
-            second.filter(item.isNotNull()).select(*CELL, weight, F.lit(_SECOND).alias("source")),
+            second.filter(item.isNotNull()).select(*CELL, weight, F.lit(_SECOND).alias("source"), "scale"),
         ]
     )
     cells = tiles.deal(cells.filter(F.isnotnull("user_id")))
@@ -182,7 +190,9 @@ def _with_partners(
 
     homes = cells.withColumns({"partners": of_partners(item), "weights": of_partners(or_zero("weight"))})
     homes = homes.filter(~F.col("is_hit") & (F.col("strip") == F.col("strip_a")) & (F.size("weights") > 0))
-    return homes.select("user_id", item.alias("home"), source, weight.alias("home_weight"), "partners", "weights")
+    # The home carries the scale for both cells of a pair.
+    home_weight = weight * F.coalesce(F.col("scale") ** 2, F.lit(1.0))
+    return homes.select("user_id", item.alias("home"), source, home_weight.alias("home_weight"), "partners", "weights")
 
 
 def _in_lanes(homes: DataFrame, popular: list[tuple[int, int]], cells: DataFrame, tasks: int) -> DataFrame:

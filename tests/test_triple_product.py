@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.plans import recommendations
-from tallyloom.recommend import matrix
+from tallyloom.recommend import collaborative, matrix
 from tallyloom.workspace import literal_table
 from tests.support import assert_same_rows, shuffled_rows, write_tables
 
@@ -77,3 +78,41 @@ def test_item_predictions_from_odd_reviews(spark, monkeypatch, odd_reviews_dir):
         (6, 4, 1.0, 0.0, 0.0),
     ]
     assert_same_rows(recommendations.predict_item_cf(spark, odd_reviews_dir), expected, 1e-6)
+
+
+def test_user_predictions_from_odd_reviews(spark, monkeypatch, odd_reviews_dir):
+    monkeypatch.setattr(matrix, "HITS", 1)
+    expected = [
+        (None, 2, 4.0, -0.125, 0.0),
+        (1, 2, 5.0, 0.675481, 6.47619),
+        (2, None, 3.0, -1.891447, 3.571429),
+        (2, 3, 1.0, 0.924342, 0.734694),
+        (3, 1, 2.0, 1.798295, 1.297297),
+        (4, 1, 2.0, -1.375, 5.0),
+        (6, 4, 1.0, -1.875, 0.0),
+    ]
+    assert_same_rows(recommendations.predict_user_cf(spark, odd_reviews_dir), expected, 1e-6)
+
+
+@pytest.mark.parametrize("tile_size", [matrix.TILE_SIZE, 5])
+def test_a_users_scale_counts_for_hits_other_items_and_giants_alike(spark, monkeypatch, tile_size):
+    monkeypatch.setattr(matrix, "HITS", 8)
+    wanted, first, second = (random_weights(seed, 40, 50, 0.1) for seed in range(3))
+    second[1] = 2
+    scaled = second / np.arange(1, 41)[:, None]
+    frames = (cells_of(spark, weights) for weights in (wanted, first, second))
+    found = matrix.sampled_triple_product(*frames, tile_size, scale=1 / (F.col("user_id") + 1))
+    assert_same_rows(found, rows_of(first @ scaled.T @ scaled * (wanted > 0)))
+
+
+def test_user_predictions_pair_up_plain_ratings(spark, monkeypatch):
+    weights = set()
+
+    def watched_product(wanted, first, second, *settings):
+        weights.update(row.weight for cells in (first, second) for row in cells.collect())
+        return matrix.sampled_triple_product(wanted, first, second, *settings)
+
+    monkeypatch.setattr(collaborative, "sampled_triple_product", watched_product)
+    train, wanted = (cells_of(spark, random_weights(seed, 10, 20, 0.3)).toDF(*matrix.CELL, "rating") for seed in (6, 7))
+    collaborative.predict_from_users(train, wanted)
+    assert weights == {1, 2, 3, 4, 5}
