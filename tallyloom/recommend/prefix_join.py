@@ -29,8 +29,8 @@ from tallyloom.functions.numeric import each_below, or_zero
 from tallyloom.operators.joins import lookup, stack, with_chunks
 from tallyloom.operators.ordering import top_k_per_group, with_running_total
 from tallyloom.operators.reshape import stack_labelled
-from tallyloom.recommend.matrix import CELL, with_lengths
-from tallyloom.recommend.similarity import nearest_users
+from tallyloom.recommend.matrix import CELL
+from tallyloom.recommend.similarity import nearest_users, with_sizes
 from tallyloom.workspace import Scratch, materialize, side_by_side, spread
 
 BLOCK_SIZE = 4_096
@@ -101,16 +101,15 @@ class PrefixIndex:
         given_floors: DataFrame | None = None,
     ):
         self._k, self._block_size, self._scratch = k, block_size, scratch
+        # The first guess and the index start from the same table.
+        ratings = scratch.table(with_sizes(ratings))
 
         def find_floors() -> DataFrame:
             return scratch.table(_floors(nearest_users(ratings, k), k)) if given_floors is None else given_floors
 
         def file_ratings() -> tuple[DataFrame, ...]:
-            popularity = ratings.groupBy("item_id").agg(F.count("*").alias("raters")).filter("raters > 1")
-            cells = lookup(with_lengths(ratings, "user_id"), popularity, "item_id")
             is_crowded = F.col("raters") > min(block_size, _STRIP_HOSTS)
-            cells = cells.withColumns({"rarity": -F.col("raters"), "is_crowded": is_crowded})
-            cells = scratch.table(cells.select(*CELL, "rating", "length", "degree", "rarity", "is_crowded"))
+            cells = ratings.filter("raters > 1").withColumns({"rarity": -F.col("raters"), "is_crowded": is_crowded})
             tails = scratch.table(_longest_tails(cells, max_tail))
             postings = scratch.table(_postings(cells, tails, max_tail))
             return cells, tails, postings, scratch.table(_in_blocks(postings.filter("is_crowded"), k, block_size))

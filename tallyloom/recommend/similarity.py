@@ -28,6 +28,15 @@ def item_cosines(ratings: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     return products.filter(F.col("item_a") < F.col("item_b")).withColumnRenamed("product", "cosine")
 
 
+def with_sizes(ratings: DataFrame) -> DataFrame:
+    """Each rating with its user's ``length`` and ``degree`` and its item's ``raters``, unless it has them already."""
+    columns = [*CELL, "rating", "length", "degree", "raters"]
+    if ratings.columns == columns:
+        return ratings
+    popularity = ratings.groupBy("item_id").agg(F.count("*").alias("raters"))
+    return lookup(with_lengths(ratings, "user_id"), popularity, "item_id").select(columns)
+
+
 def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_vector: int = TILE_SIZE) -> DataFrame:
     """About the ``k`` most similar users of each user, with their true ``cosine`` and ``neighbour_rank``.
 
@@ -37,9 +46,8 @@ def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_
     have ratings, and larger blocks find more. A vector longer than ``max_vector`` travels in pieces; the matches found
     through those are measured again in full.
     """
-    popularity = ratings.groupBy("item_id").agg(F.count("*").alias("raters"))
     rating = F.col("rating")
-    cells = lookup(with_lengths(ratings, "user_id"), popularity, "item_id").select(
+    cells = with_sizes(ratings).select(
         *CELL,
         (rating / F.col("length")).alias("weight"),
         F.ceil(F.col("degree") / max_vector).alias("pieces"),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom import workspace
 from tallyloom.plans import recommendations
 from tallyloom.recommend import prefix_join, similarity
 from tallyloom.workspace import Scratch, literal_table
@@ -115,6 +116,19 @@ def test_the_first_guess_drops_beaten_matches_before_it_shuffles_them(spark, con
     assert found.count() == 1_000 * k
 
 
+def test_the_first_guess_and_the_index_share_one_pass_over_the_ratings(spark, monkeypatch):
+    ratings = workspace.materialize(literal_table(spark, even_ratings(100, 40, 10), RATINGS))
+    read_files, write = [], workspace._write_intermediate
+
+    def watched_write(frame):
+        read_files.extend(frame.inputFiles())
+        return write(frame)
+
+    monkeypatch.setattr(workspace, "_write_intermediate", watched_write)
+    prefix_join.exact_nearest_users(ratings, 4)
+    assert read_files.count(ratings.inputFiles()[0]) == 1
+
+
 def test_equal_users_tie_by_id_and_reviews_without_a_key_or_rating_find_nobody(spark, tmp_path):
     cells = [(user, 1, 4.0) for user in range(1, 6)]
     cells += [(6, 1, 3.0), (6, None, 4.0), (None, 1, 5.0), (7, 1, None), (8, 2, 5.0), (9, None, 5.0)]
