@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import uniform_hash
@@ -49,7 +49,8 @@ def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_
     rating = F.col("rating")
     cells = with_sizes(ratings).select(
         *CELL,
-        (rating / F.col("length")).alias("weight"),
+        rating.cast("double"),
+        "length",
         F.ceil(F.col("degree") / max_vector).alias("pieces"),
         # A weighted min-hash: two users tend to draw the same item first in proportion to how much it links them.
         (-F.log1p(-uniform_hash(0, "item_id")) / (F.col("raters") * rating * rating)).alias("draw"),
@@ -67,22 +68,33 @@ def nearest_users(ratings: DataFrame, k: int, block_size: int = BLOCK_SIZE, max_
     return best_of(_measured_in_full(materialize(best), cells, split_users.distinct()))
 
 
+def _unit_weight() -> Column:
+    return (F.col("rating") / F.col("length")).alias("weight")
+
+
 def _block_matches(cells: DataFrame, k: int, block_size: int) -> DataFrame:
     """Each user's best ``k`` matches in every block that they sit in."""
-    entries = F.sort_array(F.collect_list(F.struct("draw", "item_id", "weight")))
-    is_split = (F.max("pieces") > 1).alias("is_split")
-    vectors = cells.groupBy("user_id", F.pmod(F.hash("item_id"), "pieces").alias("piece"))
-    vectors = materialize(vectors.agg(entries["item_id"].alias("items"), entries["weight"].alias("weights"), is_split))
+    # A vector is copied to many blocks. Plain ratings in order take a fraction of the room of a unit vector's weights.
+    entries = F.sort_array(F.collect_list(F.struct("rating", "item_id", "draw")))
+    by_draw = F.sort_array(F.arrays_zip(entries["draw"].alias("draw"), entries["item_id"].alias("item_id")))
+    vectors = cells.groupBy("user_id", F.pmod(F.hash("item_id"), "pieces").alias("piece")).agg(
+        entries["item_id"].alias("items"),
+        entries["rating"].alias("ratings"),
+        F.max("length").alias("length"),
+        (F.max("pieces") > 1).alias("is_split"),
+        F.slice(by_draw["item_id"], 1, 2).alias("picks"),
+    )
+    vectors = materialize(vectors)
 
-    first_pick, second_pick = F.get("items", 0), F.get("items", 1)
+    first_pick, second_pick = F.get("picks", 0), F.get("picks", 1)
     other_item = F.when(first_pick == F.col("item_id"), second_pick).otherwise(first_pick)
-    line = vectors.select("*", F.inline(F.arrays_zip("items", "weights")).alias("item_id", "weight"))
-    line = line.select("item_id", other_item.alias("other_item"), "weight", "user_id", "piece")
+    line = vectors.select("*", F.inline(F.arrays_zip("items", "ratings")).alias("item_id", "rating"))
+    line = line.select("item_id", other_item.alias("other_item"), _unit_weight(), "user_id", "piece")
     block = F.floor(F.col("row_position") / block_size)
     seats = with_position(line, line.columns).select("user_id", "piece", block.alias("block"))
 
     seated = seats.groupBy("user_id", "piece").agg(F.collect_set("block").alias("blocks"))
-    seated = vectors.join(seated, ["user_id", "piece"]).withColumn("block", F.explode("blocks")).drop("blocks")
+    seated = vectors.join(seated, ["user_id", "piece"]).withColumn("block", F.explode("blocks")).drop("blocks", "picks")
     return spread(seated, "block").groupBy("block").applyInArrow(lambda rows: _best_in_block(rows, k), _MATCH_SCHEMA)
 
 
@@ -105,7 +117,7 @@ def _measured_in_full(matches: DataFrame, cells: DataFrame, split_users: DataFra
     is_partial = F.greatest("pieces", "other_pieces") > 1
     by_length = F.when(F.col("pieces") <= F.col("other_pieces"), F.array(*_PAIR)).otherwise(F.reverse(F.array(*_PAIR)))
     terms = matches.filter(is_partial).select(*_PAIR, by_length[0].alias("shorter"), by_length[1].alias("longer"))
-    weights = cells.select(*CELL, "weight")
+    weights = cells.select(*CELL, _unit_weight())
     terms = lookup(terms, weights.toDF("shorter", "item_id", "weight"), "shorter")
     terms = lookup(terms, weights.toDF("longer", "item_id", "other_weight"), ["longer", "item_id"])
     measured = terms.groupBy(*_PAIR).agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
@@ -116,8 +128,9 @@ def _best_in_block(block: pa.Table, k: int) -> pa.Table:
     block = block.sort_by([("user_id", "ascending"), ("piece", "ascending")])
     users, first_piece, user_of_piece = np.unique(block["user_id"].to_numpy(), return_index=True, return_inverse=True)
     is_split = block["is_split"].to_numpy()[first_piece]
-    items, weights = block["items"].combine_chunks(), pc.list_flatten(block["weights"]).to_numpy()
-    rows = user_of_piece[pc.list_parent_indices(items)]
+    items, ratings = block["items"].combine_chunks(), pc.list_flatten(block["ratings"]).to_numpy()
+    pieces = pc.list_parent_indices(items).to_numpy()
+    rows, weights = user_of_piece[pieces], ratings / block["length"].to_numpy()[pieces]
     cosines = _gram_matrix(len(users), rows, items.flatten().to_numpy(), weights)
     np.fill_diagonal(cosines, 0)
     k = min(k, len(users))

@@ -129,6 +129,19 @@ def test_the_first_guess_and_the_index_share_one_pass_over_the_ratings(spark, mo
     assert read_files.count(ratings.inputFiles()[0]) == 1
 
 
+def test_vectors_travel_to_their_blocks_as_plain_ratings_in_order(spark, monkeypatch):
+    sent = []
+
+    def watched_spread(seated, *keys):
+        sent.extend(seated.select("user_id", "items", "ratings").collect())
+        return workspace.spread(seated, *keys)
+
+    monkeypatch.setattr(similarity, "spread", watched_spread)
+    found = similarity.nearest_users(literal_table(spark, [(1, 1, 4.0), (1, 2, 3.0), (2, 1, 2.0)], RATINGS), 1)
+    assert_same_rows(sent, [(1, [2, 1], [3.0, 4.0]), (2, [1], [2.0])])
+    assert_same_rows(found, [(1, 2, 0.8, 1), (2, 1, 0.8, 1)])
+
+
 def test_equal_users_tie_by_id_and_reviews_without_a_key_or_rating_find_nobody(spark, tmp_path):
     cells = [(user, 1, 4.0) for user in range(1, 6)]
     cells += [(6, 1, 3.0), (6, None, 4.0), (None, 1, 5.0), (7, 1, None), (8, 2, 5.0), (9, None, 5.0)]
